@@ -1,0 +1,34 @@
+"""The standard models and the settings that the jobs share."""
+
+# Keys in the order in which their effects are fitted.
+MOVIE = ("movie_id",)
+USER = ("user_id",)
+MOVIE_USER = ("movie_id", "user_id")
+MOVIE_USER_AGE = ("movie_id", "user_id", "age")
+MOVIE_USER_WEEK_GENRES = ("movie_id", "user_id", "rating_week", "genres")
+
+# Where genres come from the catalogue, a known movie has known genres, so these keys cover all four.
+MOVIE_USER_WEEK = ("movie_id", "user_id", "rating_week")
+
+# Ordered keys, for which a level that training lacks borrows the effect of the nearest one.
+NEAREST_KEYS = ("age",)
+
+# The penalty of models with several effects, that of the movie effect alone, and the grid for tuning.
+PENALTY = 5.5
+MOVIE_PENALTY = 3.0
+PENALTY_GRID = tuple(step / 4 for step in range(41))
+
+# The error in stars that a model has to stay below.
+TARGET_RMSE = 0.87
+
+_TERMS = {"movie_id": "movie", "user_id": "user", "rating_week": "week"}
+
+
+def term_name(key: str) -> str:
+    """What reports call the effect of a key column."""
+    return _TERMS.get(key, key)
+
+
+def model_name(keys: tuple[str, ...]) -> str:
+    """What reports call the model with these keys, such as "movie+user"."""
+    return "+".join(map(term_name, keys)) or "mean"
