@@ -82,7 +82,8 @@ class ModelFamily:
         stage = _stage(spec)
         if len(spec.keys) == 1:
             return f"`{stage}_total` / (`{stage}_n` + {sql_double(spec.penalty)})"
-        return f"`{stage}_effects`[{self._members[stage].index(spec)}]"
+        members = self._members[stage]
+        return f"`{stage}_effects`" + (f"[{members.index(spec)}]" if len(members) > 1 else "")
 
     def support(self, spec: Spec) -> str:
         """The number of training rows behind :meth:`effect`."""
@@ -141,9 +142,10 @@ class ModelFamily:
             f"sum(`{self.label}` - ({self.prediction(model)})) / (count(*) + {sql_double(model.penalty)})"
             for model in earlier_models
         )
+        stored = f"array({effects})" if len(earlier_models) > 1 else effects
         table = (
             self._train.attach(*(table for name, table in self._tables.items() if name in needed), how="inner")
             .groupBy(self._key(stage))
-            .agg(F.count("*").alias(f"{stage}_n"), F.expr(f"array({effects})").alias(f"{stage}_effects"))
+            .agg(F.count("*").alias(f"{stage}_n"), F.expr(stored).alias(f"{stage}_effects"))
         )
         return Dimension.stored(table, self._key(stage))

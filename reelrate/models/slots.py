@@ -58,7 +58,7 @@ class SlotModels:
 
     def _total_movies(self, trains_on: Sequence[Sequence[int]]) -> Dimension:
         def per_model(column: str) -> str:
-            sums = (f"sum(if(array_contains({_int_array(slots)}, slot), {column}, 0))" for slots in trains_on)
+            sums = (f"sum(if(slot IN ({', '.join(map(str, slots)) or 'NULL'}), {column}, 0))" for slots in trains_on)
             return f"array({', '.join(sums)})"
 
         totals = (

@@ -22,7 +22,7 @@ from reelrate.functions.titles import release_year
 from reelrate.models.bias import BiasModel, BiasRegressor
 from reelrate.models.defaults import PENALTY
 from reelrate.models.slots import SlotModels, other_folds
-from reelrate.operators.frames import concurrently
+from reelrate.operators.frames import concurrently, shuffle_partitions
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.sources.tables import rated
 from reelrate.storage import files
@@ -92,10 +92,9 @@ def fit_trees(ratings: DataFrame, movies: DataFrame, ensemble: Estimator) -> Tre
     inputs = _inputs(genres)
     baseline = F.expr("_x_movie_effect + _x_user_effect") + bias.mean
     # The trees scan these rows once per level, so they are spread evenly first.
-    partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     examples = (
         _with_catalogue(out_of_fold, movies, genres)
-        .repartition(partitions)
+        .repartition(shuffle_partitions(ratings.sparkSession))
         .selectExpr("rating", *inputs.values())
         .withColumn("_residual", F.col("rating") - baseline)
     )

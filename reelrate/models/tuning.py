@@ -1,17 +1,17 @@
-"""Choosing penalties and comparing additive models."""
+"""Choosing penalties, and measuring the error under them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrate.functions.numbers import sql_double, sql_doubles
 from reelrate.functions.times import rating_year
 from reelrate.models.defaults import MOVIE, MOVIE_USER, NEAREST_KEYS, PENALTY, PENALTY_GRID
 from reelrate.models.family import ModelFamily, Spec
-from reelrate.models.metrics import best_first, mark_best, strictly
+from reelrate.models.metrics import mark_best
 from reelrate.models.slots import SlotModels, other_folds
 from reelrate.operators.frames import small_table
 from reelrate.sources.tables import rated
@@ -33,30 +33,6 @@ def penalty_sweep(
     return mark_best(family.errors(test).select("penalty", "n_scored", "rmse"))
 
 
-def score_lineup(train: DataFrame, test: DataFrame, lineup: Mapping[str, Sequence[Spec]]) -> DataFrame:
-    """Fit and score every candidate of every named model: ``(run_order, model, penalty, n_rows, n_scored, rmse)``."""
-    entries = [(order, name, spec) for order, (name, specs) in enumerate(lineup.items(), 1) for spec in specs]
-    family = ModelFamily(train, [spec for _, _, spec in entries], nearest=NEAREST_KEYS)
-    run_order = F.expr(f"array({', '.join(str(order) for order, _, _ in entries)})[position]")
-    return (
-        family.errors(test)
-        .withColumn("run_order", run_order)
-        .withColumn("model", F.element_at(F.lit(list(lineup)), F.col("run_order")))
-        .select("run_order", "model", "penalty", "n_rows", "n_scored", "rmse")
-    )
-
-
-def leaderboard(scores: DataFrame) -> DataFrame:
-    """Each model's best candidate from :func:`score_lineup`; its error is null if it left rows unscored."""
-    place = F.row_number().over(Window.partitionBy("run_order").orderBy(*best_first("penalty")))
-    return strictly(scores).withColumn("place", place).where("place = 1").drop("place").orderBy("run_order")
-
-
-def tuning_curve(scores: DataFrame, model: str) -> DataFrame:
-    """``(penalty, rmse, is_best)`` for the candidates of one model from :func:`score_lineup`."""
-    return mark_best(strictly(scores).where(F.col("model") == model).select("penalty", "rmse"))
-
-
 def cross_validate(ratings: DataFrame, n_folds: int = 5, penalties: Sequence[float] = PENALTY_GRID) -> DataFrame:
     """The movie and user model's tuning curve over all folds together.
 
@@ -94,16 +70,23 @@ def penalty_pairs(train: DataFrame, test: DataFrame, penalties: Sequence[float]
     and t² per count therefore give the error under any user penalty, at the cost of a single sweep.
     """
     family = ModelFamily(train, penalty_grid(MOVIE_USER, penalties))
-    count = family.support(family.specs[0])
-    parts = ", ".join(
-        f"struct({sql_double(spec.penalty)} AS movie_penalty,"
-        f" rating - ({family.prediction(Spec(MOVIE, spec.penalty))}) AS e, {family.effect(spec)} AS effect)"
-        for spec in family.specs
-    )
+    first = Spec(MOVIE, penalties[0])
     moments = (
         family.attach(rated(test), how="inner")
-        .selectExpr(f"{count} AS n", f"inline(array({parts}))")
-        .withColumn("t", F.expr("effect * (n + movie_penalty)"))
+        .selectExpr(
+            f"rating - {sql_double(family.mean)} AS centred",
+            f"{family.support(first)} AS movie_count",
+            f"{family.effect(first)} * (movie_count + {sql_double(first.penalty)}) AS movie_total",
+            f"{family.support(family.specs[0])} AS n",
+            f"array({', '.join(map(family.effect, family.specs))}) AS user_effects",
+        )
+        .selectExpr("*", "posexplode(user_effects) AS (position, user_effect)")
+        .selectExpr(
+            "n",
+            f"{sql_doubles(penalties)}[position] AS movie_penalty",
+            "centred - movie_total / (movie_count + movie_penalty) AS e",
+            "user_effect * (n + movie_penalty) AS t",
+        )
         .groupBy("movie_penalty", "n")
         .agg(*map(F.expr, ["count(*) AS n_scored", "sum(e * e) AS ee", "sum(e * t) AS et", "sum(t * t) AS tt"]))
     )

@@ -50,6 +50,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones don't leave the cluster idle."""
     if len(steps) < 2:

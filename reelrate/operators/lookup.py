@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrate.operators.frames import small_table
+from reelrate.operators.frames import shuffle_partitions, small_table
 from reelrate.storage.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.reelrate.maxBroadcastBytes"
@@ -95,10 +95,13 @@ def attach(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFr
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null; the key columns come from ``left``."""
+    """An equi-join in which null matches null; the key columns come from ``left``.
+
+    Ids, the columns named ``*_id``, are never null. They get plain equality, which Spark joins faster.
+    """
     renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    condition = F.expr(" AND ".join(f"`{key}` <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    matches = (f"`{key}` {'=' if key.endswith('_id') else '<=>'} {other}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -107,7 +110,7 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     The sample only decides where rows are sent; it has no bearing on the result of a join.
     """
     spark = rows.sparkSession
-    pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_SAMPLED_SHARE, seed=0)
     # The grand total comes first, and fewer than `pieces` keys can exceed one piece.
     largest = sample.rollup("_key_hash").count().orderBy(F.desc("count"), "_key_hash").take(pieces + 1)

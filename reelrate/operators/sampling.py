@@ -1,26 +1,30 @@
 """Stratified draws of an exact size that don't depend on how the rows are ordered or partitioned.
 
+The strata are the right-closed intervals between the distinct extremes and quartiles of a label.
 ``sampleBy`` gives approximate sizes and follows the partitioning. Here every row gets a seeded hash
-as its ticket, and each stratum draws its lowest tickets. The strata are not sorted for that: a
-count per ticket prefix shows in which of 4,096 prefixes the quota runs out, and only the rows with
-that prefix are ranked.
+as its ticket, and each stratum draws its lowest tickets. The strata are not sorted for that: a count
+per first byte of the ticket shows where the quota runs out, and only the rows there are ranked.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrate.functions.numbers import sql_double
+from reelrate.operators.frames import shuffle_partitions
 from reelrate.operators.ordering import with_running_totals
 from reelrate.operators.quantiles import quantile, with_positions
 from reelrate.storage.scratch import materialize
 
-_MOST_STRATA = 4
-_COPIES_PER_ROW = 10_000
+_COPIES_PER_PIECE = 10_000
 
 
 def draw_at_random(rows: DataFrame, label: str, share: Fraction, seed: int) -> DataFrame:
@@ -29,8 +33,7 @@ def draw_at_random(rows: DataFrame, label: str, share: Fraction, seed: int) -> D
     Every row has the same chance. Exact copies are numbered first, so that each has its own ticket.
     """
     ticket = F.xxhash64(F.lit(seed), *rows.columns, "_copy")
-    ticketed = number_copies(rows, "_copy").withColumn("_prefix", F.shiftright(ticket, 52))
-    return _draw_lowest(ticketed, label, share, [ticket]).drop("_copy")
+    return _draw_lowest(number_copies(rows, "_copy"), label, share, F.shiftright(ticket, 56), [ticket]).drop("_copy")
 
 
 def draw_by_md5(
@@ -41,65 +44,59 @@ def draw_by_md5(
     Rows are drawn in the order of the MD5 of ``seed|value|value|…`` over ``hashed``, and ``then``.
     """
     digest = F.md5(F.concat_ws("|", F.lit(str(seed)), *(F.col(name).cast("string") for name in hashed)))
-    # Hashing costs more than everything that follows, so it is done once and its prefix stored.
-    ticketed = materialize(rows.withColumn("_prefix", F.substring(digest, 1, 3)))
-    return _draw_lowest(ticketed, label, share, [digest, *then])
-
-
-def quartile_stratum(rows: DataFrame, label: str) -> Column:
-    """Number from 1 the right-closed intervals between the label's distinct extremes and quartiles."""
-    counts = rows.groupBy(label).agg(F.count("*").alias("n"))
-    points = with_positions(counts, label).agg(*(quantile(label, p) for p in (0, 0.25, 0.5, 0.75, 1))).first()
-    inner_cuts = sorted({point for point in points if point is not None})[1:-1]
-    return F.expr(" + ".join(["1", *(f"int(`{label}` > {sql_double(cut)})" for cut in inner_cuts)]))
+    return _draw_lowest(rows, label, share, F.conv(F.substring(digest, 1, 2), 16, 10), [digest, *then])
 
 
 def number_copies(rows: DataFrame, number: str) -> DataFrame:
-    """Number the exact copies of each row from 1. Large groups are unfolded by many tasks."""
+    """Number the exact copies of each row from 1. A large group is unfolded by many tasks."""
     groups = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_last")))
-    is_small = F.col("_last") <= _COPIES_PER_ROW
-    pieces = (
-        groups.where(~is_small)
-        .withColumn("_first", F.expr(f"explode(sequence(1, _last, {_COPIES_PER_ROW}))"))
-        .withColumn("_last", F.expr(f"least(_last, _first + {_COPIES_PER_ROW - 1})"))
-        .repartition(*rows.columns, "_first")
+    singles = groups.where("_last = 1").withColumnRenamed("_last", number)
+    copies = (
+        groups.where("_last > 1")
+        .withColumn("_first", F.expr(f"explode(sequence(1, _last, {_COPIES_PER_PIECE}))"))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
+        .withColumn(number, F.expr(f"explode(sequence(_first, least(_last, _first + {_COPIES_PER_PIECE - 1})))"))
     )
-    spans = groups.where(is_small).withColumn("_first", F.lit(1)).unionByName(pieces)
-    return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(number))
+    return singles.unionByName(copies.drop("_first", "_last"))
 
 
-def _draw_lowest(ticketed: DataFrame, label: str, share: Fraction, order: Sequence[Column | str]) -> DataFrame:
+def _draw_lowest(
+    rows: DataFrame, label: str, share: Fraction, first_byte: Column, order: Sequence[Column | str]
+) -> DataFrame:
     if not 0 < share <= 1:
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
-    columns = [name for name in ticketed.columns if name != "_prefix"]
-    marked = ticketed.withColumn("stratum", quartile_stratum(ticketed, label))
-    prefix = F.col("_prefix")
-    last_prefix, still_needed = _where_quotas_end(marked, share)
-
-    settled = marked.where(prefix != last_prefix).select(*columns, "stratum", (prefix < last_prefix).alias("drawn"))
+    # Making the tickets costs more than all that follows, so it is done once.
+    ticketed = materialize(rows.withColumn("_byte", first_byte.cast("int")))
+    counts = with_positions(ticketed.groupBy(label, "_byte").agg(F.count("*").alias("n")), label)
+    stratum = _quartile_stratum(counts, label)
+    last_byte, still_needed = _where_quotas_end(counts.withColumn("stratum", stratum), share)
+
+    marked = ticketed.withColumn("stratum", stratum)
+    settled = marked.where(f"_byte != {last_byte}").withColumn("drawn", F.expr(f"_byte < {last_byte}"))
     # Where a row came from is the last tie-break, so that a huge group of copies can span several ranges.
-    contested = marked.where(prefix == last_prefix).withColumn("_origin", F.spark_partition_id())
-    ranked = with_running_totals(contested, [*order, *columns, "_origin"], {"_rank": F.lit(1)}, by=["stratum"])
-    decided = ranked.select(*columns, "stratum", (F.col("_rank") <= still_needed).alias("drawn"))
-    return settled.unionByName(materialize(decided))
-
-
-def _where_quotas_end(marked: DataFrame, share: Fraction) -> tuple[Column, Column]:
-    """For a row's stratum: the last prefix to draw from, and how many rows to draw from it."""
-    stratum = Window.partitionBy("stratum")
-    ends = (
-        marked.groupBy("stratum", "_prefix")
-        .agg(F.count("*").alias("n"))
-        .withColumn("before", F.sum("n").over(stratum.orderBy("_prefix")) - F.col("n"))
-        .withColumn("size", F.sum("n").over(stratum).cast("decimal(20, 0)"))
-        .withColumn("quota", F.expr(f"(size * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"))
-        .where("before < quota AND quota <= before + n")
-        .selectExpr("stratum", "_prefix", "quota - before AS needed")
-        .take(_MOST_STRATA)
-    )
+    contested = marked.where(f"_byte = {last_byte}").withColumn("_origin", F.spark_partition_id())
+    ranked = with_running_totals(contested, [*order, *rows.columns, "_origin"], {"_rank": F.lit(1)}, by=["stratum"])
+    decided = ranked.withColumn("drawn", F.expr(f"_rank <= {still_needed}"))
+    columns = [*rows.columns, "stratum", "drawn"]
+    return settled.select(*columns).unionByName(materialize(decided.select(*columns)))
+
+
+def _quartile_stratum(counts: DataFrame, label: str) -> Column:
+    points = counts.agg(*(quantile(label, probability) for probability in (0, 0.25, 0.5, 0.75, 1))).first()
+    inner_cuts = sorted({point for point in points if point is not None})[1:-1]
+    return F.expr(" + ".join(["1", *(f"int(`{label}` > {sql_double(cut)})" for cut in inner_cuts)]))
 
-    def by_stratum(field: str) -> Column:
-        cases = (F.when(F.col("stratum") == end["stratum"], F.lit(end[field])) for end in ends)
-        return F.coalesce(*cases, F.lit(None))
 
-    return by_stratum("_prefix"), by_stratum("needed")
+def _where_quotas_end(counts: DataFrame, share: Fraction) -> tuple[str, str]:
+    """SQL for a row's stratum: the last ticket byte to draw from, and how many rows to draw from that one."""
+    # At most four strata times 256 bytes.
+    cells = sorted(counts.groupBy("stratum", "_byte").agg(F.sum("n").alias("n")).collect())
+    last_byte = still_needed = "0"
+    for stratum, group in groupby(cells, itemgetter("stratum")):
+        in_order = list(group)
+        before = [0, *accumulate(cell["n"] for cell in in_order)]
+        quota = math.ceil(before[-1] * share)
+        last = bisect_left(before, quota) - 1
+        last_byte = f"if(stratum = {stratum}, {in_order[last]['_byte']}, {last_byte})"
+        still_needed = f"if(stratum = {stratum}, {quota - before[last]}, {still_needed})"
+    return last_byte, still_needed

@@ -16,18 +16,22 @@ from reelrate.features import movie_cells, with_features
 from reelrate.models.bias import BiasModel, BiasRegressor, movie_effects
 from reelrate.models.defaults import (
     MOVIE,
-    MOVIE_PENALTY,
     MOVIE_USER,
     MOVIE_USER_AGE,
     MOVIE_USER_WEEK,
     MOVIE_USER_WEEK_GENRES,
     TARGET_RMSE,
-    USER,
-    model_name,
 )
-from reelrate.models.family import Spec
+from reelrate.models.lineup import (
+    PLAIN_MODELS,
+    REGULARIZED_MOVIE,
+    leaderboard,
+    plain,
+    score_lineup,
+    tuned,
+    tuning_curve,
+)
 from reelrate.models.metrics import rmse
-from reelrate.models.tuning import leaderboard, penalty_grid, score_lineup, tuning_curve
 from reelrate.operators.coverage import assign_splits
 from reelrate.operators.sampling import draw_by_md5
 from reelrate.plans.export import HASHED_COLUMNS, ExportJob, parts
@@ -36,13 +40,6 @@ from reelrate.sources.tables import PACKAGED_RATINGS, VOTE_COLUMNS, paths, rated
 from reelrate.storage.job_folder import JobFolder
 
 
-def _unpenalized(*models: tuple[str, ...]) -> dict[str, list[Spec]]:
-    return {model_name(keys): [Spec(keys)] for keys in models}
-
-
-_PLAIN_MODELS = _unpenalized((), MOVIE, USER, MOVIE_USER, MOVIE_USER_AGE)
-
-
 def model_comparison_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From the text export to a leaderboard of five plain models and the tuned movie and user model.
 
@@ -50,14 +47,13 @@ def model_comparison_run(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     job = ExportJob(spark, "model_comparison_run", data_dir, output_dir)
     train, validation = parts(job.modelling_split(), "train", "validation")
-    tuned = f"tuned:{model_name(MOVIE_USER)}"
     scores, _ = job.tables(
-        scores=lambda: score_lineup(train, validation, {**_PLAIN_MODELS, tuned: penalty_grid(MOVIE_USER)}),
+        scores=lambda: score_lineup(train, validation, PLAIN_MODELS | tuned(MOVIE_USER)),
         top_movie_effects=lambda: largest_effects(movie_effects(train, 0), job.movies, 10),
     )
     board, _ = job.tables(
         leaderboard=lambda: leaderboard(scores).select("run_order", "model", "penalty", "rmse"),
-        tuning_curve=lambda: tuning_curve(scores, tuned),
+        tuning_curve=lambda: tuning_curve(scores),
     )
     return board
 
@@ -70,10 +66,9 @@ def report_results_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     job = ExportJob(spark, "report_results_run", data_dir, output_dir)
     train, validation = parts(job.modelling_split(), "train", "validation")
-    tuned = f"tuned:{model_name(MOVIE_USER_AGE)}"
     checks = {name: RANGE_CHECKS[name] for name in ("off_scale", "rating_year_range", "release_year_range")}
     scores, _ = job.tables(
-        scores=lambda: score_lineup(train, validation, {**_PLAIN_MODELS, tuned: penalty_grid(MOVIE_USER_AGE)}),
+        scores=lambda: score_lineup(train, validation, PLAIN_MODELS | tuned(MOVIE_USER_AGE)),
         range_checks=lambda: failure_counts(train, checks),
     )
     board = leaderboard(scores).select(
@@ -81,7 +76,7 @@ def report_results_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
     results, *_ = job.tables(
         results=lambda: board,
-        tuning_curve=lambda: tuning_curve(scores, tuned),
+        tuning_curve=lambda: tuning_curve(scores),
         verdict=lambda: board.selectExpr(
             "count(rmse) = count(*) AND max(rmse) FILTER (WHERE model != 'mean')"
             " < min(rmse) FILTER (WHERE model = 'mean') AS every_model_beats_mean",
@@ -140,12 +135,7 @@ def packaged_comparison_run(spark: SparkSession, data_dir: str, output_dir: str
         return assign_splits(draw, MOVIE_USER_WEEK_GENRES, held_out="test", cold="dropped").drop("stratum", "drawn")
 
     split = job.table("split", split_off_test_rows, partition_by="split_name")
-    tuned = f"tuned:{model_name(MOVIE_USER_WEEK_GENRES)}"
-    lineup = {
-        **_unpenalized((), MOVIE, MOVIE_USER),
-        f"regularized:{model_name(MOVIE)}": [Spec(MOVIE, MOVIE_PENALTY)],
-        tuned: penalty_grid(MOVIE_USER_WEEK_GENRES),
-    }
+    lineup = plain((), MOVIE, MOVIE_USER) | REGULARIZED_MOVIE | tuned(MOVIE_USER_WEEK_GENRES)
     scores, _ = job.tables(
         scores=lambda: score_lineup(*parts(split, "train", "test"), lineup),
         counts=lambda: split.selectExpr(
@@ -156,6 +146,6 @@ def packaged_comparison_run(spark: SparkSession, data_dir: str, output_dir: str
     )
     board, _ = job.tables(
         leaderboard=lambda: leaderboard(scores).selectExpr("run_order", "model", "penalty", "n_rows AS test_rows", "rmse"),
-        tuning_curve=lambda: tuning_curve(scores, tuned),
+        tuning_curve=lambda: tuning_curve(scores),
     )
     return board

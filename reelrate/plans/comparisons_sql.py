@@ -7,36 +7,14 @@ _KEPT = "(SELECT * FROM split WHERE NOT (drawn AND known))"
 _UNDRAWN = "(SELECT * FROM split WHERE NOT drawn)"
 _HELD_OUT = "(SELECT * FROM split WHERE drawn AND known)"
 
+MODEL_COMPARISON_RUN = f"""
+WITH split AS MATERIALIZED {sql.held_out(EXPORT_VOTES, 1, 10, sql.MOVIE_USER)}
+SELECT * EXCLUDE (test_rows) FROM {sql.leaderboard(_KEPT, _HELD_OUT, [*sql.PLAIN_MODELS, "tuned:movie+user"])}"""
 
-def _leaderboard(split: str, train: str, models: list[tuple[str, tuple[str, ...], str]], columns: str) -> str:
-    entries = " UNION ALL ".join(
-        f"""(SELECT {order} AS run_order, '{name}' AS model, penalty, n_rows, if(n_scored = n_rows, rmse, NULL) AS error
-             FROM {sql.errors(train, _HELD_OUT, keys, penalties)}
-             ORDER BY round(error, 12) NULLS LAST, penalty LIMIT 1)"""
-        for order, (name, keys, penalties) in enumerate(models, 1)
-    )
-    return f"WITH split AS MATERIALIZED {split} SELECT run_order, model, penalty, {columns} FROM ({entries})"
-
-
-_EXPORT_SPLIT = sql.held_out(EXPORT_VOTES, 1, 10, sql.MOVIE_USER)
-_PLAIN_MODELS = [
-    ("mean", (), "[0]"),
-    ("movie", ("movie_id",), "[0]"),
-    ("user", ("user_id",), "[0]"),
-    ("movie+user", sql.MOVIE_USER, "[0]"),
-    ("movie+user+age", sql.MOVIE_USER_AGE, "[0]"),
-]
-
-MODEL_COMPARISON_RUN = _leaderboard(
-    _EXPORT_SPLIT, _KEPT, [*_PLAIN_MODELS, ("tuned:movie+user", sql.MOVIE_USER, sql.GRID)], "error AS rmse"
-)
-
-REPORT_RESULTS_RUN = _leaderboard(
-    _EXPORT_SPLIT,
-    _KEPT,
-    [*_PLAIN_MODELS, ("tuned:movie+user+age", sql.MOVIE_USER_AGE, sql.GRID)],
-    "error AS rmse, error < 0.87 AS meets_target",
-)
+REPORT_RESULTS_RUN = f"""
+WITH split AS MATERIALIZED {sql.held_out(EXPORT_VOTES, 1, 10, sql.MOVIE_USER)}
+SELECT * EXCLUDE (test_rows), rmse < 0.87 AS meets_target
+FROM {sql.leaderboard(_KEPT, _HELD_OUT, [*sql.PLAIN_MODELS, "tuned:movie+user+age"])}"""
 
 FOUR_EFFECT_RUN = f"""
 WITH split AS MATERIALIZED {sql.held_out(EXPORT_VOTES, 1, 10, sql.MOVIE_USER_WEEK_GENRES)}
@@ -47,16 +25,8 @@ FROM {sql.errors(_KEPT, _HELD_OUT, sql.MOVIE_USER_WEEK_GENRES)}"""
 _PACKAGED_VOTES = f"""(
     SELECT *, {sql.RATING_WEEK} AS rating_week FROM packaged_ratings
     WHERE rating IS NOT NULL AND rated_at IS NOT NULL)"""
+_PACKAGED_MODELS = ("mean", "movie", "movie+user", "regularized:movie", "tuned:movie+user+week+genres")
 
-PACKAGED_COMPARISON_RUN = _leaderboard(
-    sql.held_out(_PACKAGED_VOTES, 755, 5, sql.MOVIE_USER_WEEK_GENRES),
-    _UNDRAWN,
-    [
-        ("mean", (), "[0]"),
-        ("movie", ("movie_id",), "[0]"),
-        ("movie+user", sql.MOVIE_USER, "[0]"),
-        ("regularized:movie", ("movie_id",), "[3]"),
-        ("tuned:movie+user+week+genres", sql.MOVIE_USER_WEEK_GENRES, sql.GRID),
-    ],
-    "n_rows AS test_rows, error AS rmse",
-)
+PACKAGED_COMPARISON_RUN = f"""
+WITH split AS MATERIALIZED {sql.held_out(_PACKAGED_VOTES, 755, 5, sql.MOVIE_USER_WEEK_GENRES)}
+SELECT * FROM {sql.leaderboard(_UNDRAWN, _HELD_OUT, _PACKAGED_MODELS)}"""

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrate.analysis.distributions import MIN_RATINGS_FOR_MEAN, activity, density_beside_normal
-from reelrate.analysis.profile import means_by_age, overview, range_summary, rating_shares
+from reelrate.analysis.profile import means_by_age, overview, range_summary, rating_counts, rating_shares, table_shapes
 from reelrate.analysis.sketches import heavy_hitters
 from reelrate.features import movie_cells
+from reelrate.operators.ordering import top_with_ties
 from reelrate.operators.support import group_means
-from reelrate.sources.tables import MOVIES, PACKAGED_RATINGS, RATINGS, rated
+from reelrate.sources.tables import MOVIES, PACKAGED_RATINGS, PROBE_RATINGS, RATING_FEED, RATINGS, rated
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the loaded tables: every column's type, with the numbers of rows and missing values."""
+    tables = (RATINGS, MOVIES, PROBE_RATINGS, RATING_FEED, PACKAGED_RATINGS)
+    return table_shapes({table.name: table.read(spark, data_dir) for table in tables})
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +34,23 @@ def rating_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_shares(RATINGS.read(spark, data_dir))
 
 
+def top_rating_values(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """The rating values that are given most often, with all that tie for the last place."""
+    return top_with_ties(rating_counts(RATINGS.read(spark, data_dir)), k, "n_ratings")
+
+
 def active_user_means(spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS_FOR_MEAN) -> DataFrame:
     """The mean rating of every user with enough ratings to tell harsh from generous."""
     return group_means(RATINGS.read(spark, data_dir), "user_id", min_ratings)
 
 
+def supported_movie_means(
+    spark: SparkSession, data_dir: str, *, min_ratings: int = MIN_RATINGS_FOR_MEAN, min_movies: int = 0
+) -> DataFrame:
+    """The mean rating of every movie with enough ratings to trust it; none unless ``min_movies`` qualify."""
+    return group_means(RATINGS.read(spark, data_dir), "movie_id", min_ratings, min_movies)
+
+
 def mean_rating_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ratings and their mean, by the movie's age when it was rated."""
     ratings, movies = RATINGS.read(spark, data_dir), MOVIES.read(spark, data_dir)

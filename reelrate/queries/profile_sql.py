@@ -2,6 +2,25 @@
 
 from reelrate import sql_fragments as sql
 
+_VOTE = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "rated_at": "bigint"}
+_TEXT = {"title": "string", "genres": "string"}
+_COLUMNS = {
+    "ratings": _VOTE,
+    "movies": {"movie_id": "bigint", **_TEXT},
+    "probe_ratings": {"probe_id": "bigint", **_VOTE},
+    "rating_feed": {"event_id": "bigint", **_VOTE, "logged_at": "bigint"},
+    "packaged_ratings": {**_VOTE, **_TEXT},
+}
+
+TABLE_SHAPE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {position} AS position, '{column}' AS column_name, '{kind}' AS data_type,
+           count(*) AS n_rows, count(*) - count({column}) AS n_missing
+    FROM {table}"""
+    for table, columns in _COLUMNS.items()
+    for position, (column, kind) in enumerate(columns.items(), 1)
+)
+
 DATASET_OVERVIEW = f"""
 SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
        (SELECT count(*) FROM (
@@ -26,10 +45,18 @@ SELECT rating, count(*) AS n_ratings, count(*) / sum(count(*)) OVER () AS share,
        rating = floor(rating) AS whole_star
 FROM {sql.TRAIN} GROUP BY rating"""
 
+TOP_RATING_VALUES = f"""
+SELECT rating, count(*) AS n_ratings, rank() OVER (ORDER BY count(*) DESC) AS place
+FROM {sql.TRAIN} GROUP BY rating QUALIFY place <= 5"""
+
 ACTIVE_USER_MEANS = f"""
 SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM {sql.TRAIN}
 GROUP BY user_id HAVING count(*) >= 100"""
 
+SUPPORTED_MOVIE_MEANS = f"""
+SELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM {sql.TRAIN}
+GROUP BY movie_id HAVING count(*) >= 100"""
+
 MEAN_RATING_BY_AGE = f"""
 SELECT age, count(*) AS n_ratings, avg(rating) AS mean_rating FROM {sql.featured(sql.TRAIN)} GROUP BY age"""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrate.features import movie_cells, with_features
 from reelrate.models.defaults import MOVIE_USER, MOVIE_USER_WEEK
-from reelrate.operators.coverage import flag_unseen, keep_known
+from reelrate.operators.coverage import flag_unseen, keep_known, rows_not_in
 from reelrate.operators.nearest import with_nearest
 from reelrate.operators.sampling import draw_at_random
 from reelrate.plans.export import VALIDATION_SEED, VALIDATION_SHARE
@@ -27,6 +27,11 @@ def keep_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return known.select("probe_id", "user_id", "movie_id", "rating", "rating_week", "genres")
 
 
+def removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probe rows that :func:`keep_known_keys` leaves out, which a split would give back to training."""
+    return rows_not_in(PROBE_RATINGS.read(spark, data_dir), keep_known_keys(spark, data_dir))
+
+
 def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe rows whose user or movie has no rating in training."""
     probe = PROBE_RATINGS.read(spark, data_dir)

@@ -9,6 +9,8 @@ WHERE movie_id IN (SELECT movie_id FROM train) AND user_id IN (SELECT user_id FR
   AND EXISTS (SELECT 1 FROM train t WHERE t.rating_week IS NOT DISTINCT FROM p.rating_week)
   AND EXISTS (SELECT 1 FROM train t WHERE t.genres IS NOT DISTINCT FROM p.genres)"""
 
+REMOVED_ROWS = f"SELECT * FROM probe_ratings WHERE probe_id NOT IN (SELECT probe_id FROM ({KEEP_KNOWN_KEYS}))"
+
 COLD_START_ROWS = f"""
 SELECT * FROM (
     SELECT *, user_id NOT IN (SELECT user_id FROM {sql.TRAIN}) AS new_user,

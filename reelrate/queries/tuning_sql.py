@@ -3,6 +3,7 @@
 from itertools import permutations
 
 from reelrate import sql_fragments as sql
+from reelrate.queries.splits_sql import KEEP_KNOWN_KEYS
 
 _TRAIN = sql.featured(sql.TRAIN)
 _PROBE = sql.featured("probe_ratings")
@@ -16,6 +17,12 @@ def _rows(condition: str) -> str:
     return f"(SELECT * FROM {sql.TRAIN} WHERE {condition})"
 
 
+_TUNED_MODELS = ("tuned:movie+user", "tuned:movie+user+age", "tuned:movie+user+week+genres")
+
+MODEL_LEADERBOARD = f"""
+WITH test AS MATERIALIZED (SELECT * FROM {_PROBE} WHERE probe_id IN (SELECT probe_id FROM ({KEEP_KNOWN_KEYS})))
+SELECT * FROM {sql.leaderboard(_TRAIN, "test", [*sql.PLAIN_MODELS, "regularized:movie", *_TUNED_MODELS])}"""
+
 PENALTY_SWEEP_MOVIE_USER = _sweep(sql.MOVIE_USER)
 
 PENALTY_SWEEP_AGE = _sweep(sql.MOVIE_USER_AGE)

@@ -12,6 +12,8 @@ GRID = "list_transform(range(41), lambda step: step / 4)"
 MOVIE_USER = ("movie_id", "user_id")
 MOVIE_USER_AGE = (*MOVIE_USER, "age")
 MOVIE_USER_WEEK_GENRES = (*MOVIE_USER, "rating_week", "genres")
+PLAIN_MODELS = ("mean", "movie", "user", "movie+user", "movie+user+age")
+_KEYS = {"movie": "movie_id", "user": "user_id", "age": "age", "week": "rating_week", "genres": "genres"}
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 TRIMMED_TITLE = f"regexp_replace(title, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
@@ -112,11 +114,27 @@ def errors(train: str, test: str, keys: Sequence[str], penalties: str = "[5.5]")
         LEFT JOIN {scored(test, keys, penalties)} USING (penalty) GROUP BY penalty)"""
 
 
+def leaderboard(train: str, test: str, models: Sequence[str]) -> str:
+    """``(run_order, model, penalty, test_rows, rmse)`` for models named like "movie+user" or "tuned:movie"."""
+    entries = []
+    for order, model in enumerate(models, 1):
+        kind, _, terms = model.rpartition(":")
+        keys = [_KEYS[term] for term in terms.split("+") if term != "mean"]
+        penalties = {"": "[0]", "regularized": "[3]", "tuned": GRID}[kind]
+        entries.append(f"""(
+            SELECT * FROM (
+                SELECT {order} AS run_order, '{model}' AS model, penalty, n_rows AS test_rows,
+                       if(n_scored = n_rows, rmse, NULL) AS rmse
+                FROM {errors(train, test, keys, penalties)})
+            ORDER BY round(rmse, 12) NULLS LAST, penalty LIMIT 1)""")
+    return f"({' UNION ALL '.join(entries)})"
+
+
 def model_terms(train: str, keys: Sequence[str], level: str = "level_id", kind: str = "BIGINT") -> str:
     """The mean and every effect of a model, as one table."""
-    names = {"movie_id": "movie", "user_id": "user", "rating_week": "week"}
+    terms = {key: term for term, key in _KEYS.items()}
     levels = "".join(
-        f" UNION ALL SELECT '{names.get(key, key)}', CAST({key} AS {kind}), n_ratings, effect FROM {key}_effects"
+        f" UNION ALL SELECT '{terms[key]}', CAST({key} AS {kind}), n_ratings, effect FROM {key}_effects"
         for key in keys
     )
     return f"""WITH {fitted(train, keys)}

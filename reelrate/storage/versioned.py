@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrate.operators.frames import small_table, union_all
+from reelrate.operators.frames import small_table
 from reelrate.storage import files
 
 
@@ -65,7 +65,7 @@ class KeyedTable:
     ) -> None:
         self.keys = list(keys)
         self.snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
-        self.changes = BatchLog(spark, f"{folder}/changes", schema)
+        self.changes = BatchLog(spark, f"{folder}/changes", f"{schema}, version BIGINT")
         self._snapshot_every = snapshot_every
 
     def latest_version(self) -> int | None:
@@ -77,7 +77,7 @@ class KeyedTable:
         latest = self.latest_version()
         if latest is not None and version <= latest:
             return
-        self.changes.append(version, rows)
+        self.changes.append(version, rows.withColumn("version", F.lit(version)))
         if len(self._layers()[1]) >= self._snapshot_every:
             self.snapshots.append(version, self.read())
 
@@ -87,10 +87,10 @@ class KeyedTable:
         base = self.snapshots.read(snapshot)
         if not batches:
             return base
-        changed = union_all(self.changes.read([version]).withColumn("_version", F.lit(version)) for version in batches)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        newest = changed.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
-        return newest.unionByName(base.join(self.changes.read(batches), self.keys, "left_anti"))
+        changed = self.changes.read(batches)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        newest = changed.withColumn("_age", age).where("_age = 1").drop("_age", "version")
+        return newest.unionByName(base.join(changed, self.keys, "left_anti")) if snapshot else newest
 
     def _layers(self) -> tuple[list[int], list[int]]:
         """The last snapshot, if any, and the batches after it."""
