@@ -14,6 +14,8 @@ from reelrate.operators.lookup import Dimension, attach
 
 # 2^14 registers give a standard error of 0.8%, so 5% is six standard errors.
 _SKETCH_BITS = 14
+# By default Spark sorts a task's rows once it holds 128 sketched groups; this many take 32 MB at most.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
 
 def audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -3,21 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps trimming linear on titles with long inner runs of white space.
-_PADDING = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+_SPACE = r"\p{IsWhite_Space}"
+# The look-behind keeps the search linear on titles with long inner runs of white space.
+_TRAILING_SPACE = rf"(?<!{_SPACE}){_SPACE}++\z"
 _CLOSING_BRACKET = r" \([0-9 -]*+\)\z"
-_CLOSING_YEAR = r" \( *+([0-9]{1,4}) *+(?:-[0-9 -]*+)?\)\z"
-
-
-def _trimmed(title: str) -> Column:
-    return F.regexp_replace(title, _PADDING, "")
+_CLOSING_YEAR = rf" \( *+([0-9]{{1,4}}) *+(?:-[0-9 -]*+)?\){_SPACE}*+\z"
 
 
 def movie_name(title: str = "title") -> Column:
     """The trimmed title without its closing bracket of digits, spaces and hyphens, if it has one."""
-    return F.regexp_replace(_trimmed(title), _CLOSING_BRACKET, "")
+    trimmed = F.regexp_replace(_without_leading_space(title), _TRAILING_SPACE, "")
+    return F.regexp_replace(trimmed, _CLOSING_BRACKET, "")
 
 
 def release_year(title: str = "title") -> Column:
-    """The year in the closing bracket, the first one of a range, or null if there is none."""
-    return F.regexp_extract(_trimmed(title), _CLOSING_YEAR, 1).try_cast("int")
+    """The year in the trimmed title's closing bracket, the first one of a range, or null if there is none."""
+    return F.regexp_extract(_without_leading_space(title), _CLOSING_YEAR, 1).try_cast("int")
+
+
+def _without_leading_space(title: str) -> Column:
+    """Spark's ``ltrim`` would leave tabs and other Unicode white space."""
+    return F.regexp_replace(title, rf"\A{_SPACE}++", "")

@@ -81,19 +81,32 @@ class FactorModel:
 def fit_factors(ratings: DataFrame, settings: FactorSettings) -> FactorModel:
     """Fit the model. A user's repeated votes on a movie are averaged, so they weigh as one opinion."""
     bias = BiasRegressor(unseenAsAverage=True).fit(ratings)
-    residuals = bias.transform(rated(ratings)).groupBy("user_id", "movie_id").agg(F.expr("avg(rating - prediction) AS residual"))
-    pairs = Facts(materialize(residuals))
+    scored = bias.transform(rated(ratings))
+    pairs = scored.groupBy("user_id", "movie_id").agg(F.expr("avg(rating - prediction) AS residual"))
+    by_user = _sorted_copy(pairs, "user_id", "movie_id")
+    by_movie = _sorted_copy(by_user.rows, "movie_id", "user_id")
 
     # Movies start from a hash of their id, spread evenly from -0.5 to 0.5.
     start = ", ".join(f"xxhash64({settings.seed}, {axis}, movie_id) / pow(2, 64)" for axis in range(settings.rank))
-    with_movies = pairs.rows.withColumn("factors", F.expr(f"array({start})"))
+    with_movies = by_user.rows.withColumn("factors", F.expr(f"array({start})"))
     for _ in range(settings.iterations):
         users = _refit(with_movies, "user_id", settings)
-        movies = _refit(pairs.attach(users, how="inner"), "movie_id", settings)
-        with_movies = pairs.attach(movies, how="inner")
+        movies = _refit(_with_factors(by_movie, users, "movie_id"), "movie_id", settings)
+        with_movies = _with_factors(by_user, movies, "user_id")
     return FactorModel(bias, users.rows, movies.rows)
 
 
+def _sorted_copy(pairs: DataFrame, *order: str) -> Facts:
+    """With an id's pairs side by side, a task completes its sums. The second column divides a hot id."""
+    return Facts(materialize(pairs.repartitionByRange(*order).sortWithinPartitions(*order)))
+
+
+def _with_factors(pairs: Facts, other_side: Dimension, key: str) -> DataFrame:
+    """Join the other side's factors, and restore the grouping by ``key`` if that takes a shuffle."""
+    joined = pairs.attach(other_side, how="inner")
+    return pairs.gather(joined, key) if other_side.broadcast_side is None else joined
+
+
 def _refit(pairs: DataFrame, key: str, settings: FactorSettings) -> Dimension:
     """For every value of ``key``, the ridge regression of ``residual`` on the other side's ``factors``."""
     rank, penalty = settings.rank, settings.penalty

@@ -27,6 +27,8 @@ from reelrate.operators.lookup import Dimension, Facts
 from reelrate.operators.nearest import attach_nearest
 from reelrate.storage.scratch import materialize
 
+_FEW_MODELS = 8
+
 
 @dataclass(frozen=True)
 class Spec:
@@ -143,9 +145,10 @@ class ModelFamily:
             for model in earlier_models
         )
         stored = f"array({effects})" if len(earlier_models) > 1 else effects
-        table = (
-            self._train.attach(*(table for name, table in self._tables.items() if name in needed), how="inner")
-            .groupBy(self._key(stage))
-            .agg(F.count("*").alias(f"{stage}_n"), F.expr(stored).alias(f"{stage}_effects"))
-        )
-        return Dimension.stored(table, self._key(stage))
+        key = self._key(stage)
+        rows = self._train.attach(*(table for name, table in self._tables.items() if name in needed), how="inner")
+        # Rows that carry only first effects are much narrower than their sums under a whole grid.
+        if len(earlier_models) > _FEW_MODELS and len(earlier_models[0].keys) == 1:
+            rows = self._train.gather(rows, key)
+        table = rows.groupBy(key).agg(F.count("*").alias(f"{stage}_n"), F.expr(stored).alias(f"{stage}_effects"))
+        return Dimension.stored(table, key)

@@ -76,9 +76,10 @@ class SlotModels:
             f"sum(rating - mean - {self._movie_effect(penalty)}) / (count(*) + {sql_double(penalty)})"
             for penalty in self.penalties
         )
-        repeated = self._rows.attach(self._movies, how="inner").withColumn(
-            "slot", F.expr(f"explode(array({trained})[slot])")
-        )
+        rows = self._rows.attach(self._movies, how="inner")
+        if len(self.penalties) > 1:
+            rows = self._rows.gather(rows, "user_id")
+        repeated = rows.withColumn("slot", F.expr(f"explode(array({trained})[slot])"))
         users = (
             self._with_movie_totals(repeated)
             .groupBy("user_id", "slot")

@@ -26,9 +26,10 @@ from reelrate.operators.frames import concurrently, shuffle_partitions
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.sources.tables import rated
 from reelrate.storage import files
+from reelrate.storage.scratch import materialize
 
 _FOLDS = 5
-_GENRE_FEATURES = 20
+_GENRE_FEATURES = 8
 # What stands in for a missing value: no effect and no support, or a time outside the possible range.
 _MISSING = {
     "movie_effect": 0,
@@ -42,13 +43,13 @@ _MISSING = {
 _TREE_COLUMNS = {"featuresCol": "_features", "labelCol": "_residual", "predictionCol": "_correction"}
 
 
-def boosted_trees(n_trees: int = 8, depth: int = 4, step: float = 0.4, seed: int = 1) -> Estimator:
+def boosted_trees(n_trees: int = 6, depth: int = 4, step: float = 0.5, seed: int = 1) -> Estimator:
     """Gradient-boosted trees for :func:`fit_trees`."""
     # Spark fits each later tree to twice the residual, the gradient of the squared error.
     return GBTRegressor(maxIter=n_trees, maxDepth=depth, stepSize=step / 2, minInstancesPerNode=50, seed=seed, **_TREE_COLUMNS)
 
 
-def random_forest(n_trees: int = 16, depth: int = 6, seed: int = 1) -> Estimator:
+def random_forest(n_trees: int = 10, depth: int = 6, seed: int = 1) -> Estimator:
     """A random forest for :func:`fit_trees`."""
     return RandomForestRegressor(numTrees=n_trees, maxDepth=depth, minInstancesPerNode=50, seed=seed, **_TREE_COLUMNS)
 
@@ -91,13 +92,13 @@ def fit_trees(ratings: DataFrame, movies: DataFrame, ensemble: Estimator) -> Tre
 
     inputs = _inputs(genres)
     baseline = F.expr("_x_movie_effect + _x_user_effect") + bias.mean
-    # The trees scan these rows once per level, so they are spread evenly first.
     examples = (
         _with_catalogue(out_of_fold, movies, genres)
-        .repartition(shuffle_partitions(ratings.sparkSession))
         .selectExpr("rating", *inputs.values())
-        .withColumn("_residual", F.col("rating") - baseline)
+        .select(*inputs, (F.col("rating") - baseline).alias("_residual"))
     )
+    # MLlib reads its input several times and keeps its partitioning, so the rows are stored evenly spread.
+    examples = materialize(examples.repartition(shuffle_partitions(ratings.sparkSession)))
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features")
     return TreeModel(bias, genres, Pipeline(stages=[assembler, ensemble]).fit(examples))
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrate.operators.frames import union_all
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.storage.scratch import materialize
 
@@ -51,11 +52,10 @@ def _any_unseen(keys: Sequence[str]) -> Column:
 
 
 def _flag(rows: DataFrame, levels: DataFrame, keys: Sequence[str], trains: Column) -> DataFrame:
+    """Flag the rows whose value of a key occurs in ``levels``, but never where ``trains`` holds."""
+    flags = {key: f"unseen_{key}" for key in keys}
     unseen = materialize(
-        levels.groupingSets([[key] for key in keys], *keys)
-        .agg(F.bool_or(trains).alias("_seen"), *((F.grouping(key) == 0).alias(f"unseen_{key}") for key in keys))
-        .where("NOT _seen")
+        union_all(levels.groupBy(key).agg(F.bool_and(~trains).alias(flag)).where(F.col(flag)) for key, flag in flags.items())
     )
-    flags = {key: f"unseen_{key}" for key in keys}
     dimensions = [Dimension(unseen.where(F.col(flag)).select(key, flag), key) for key, flag in flags.items()]
     return attach(rows, *dimensions).fillna(False, subset=list(flags.values()))

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrate.operators.frames import shuffle_partitions, small_table
@@ -24,6 +24,10 @@ _SAMPLED_SHARE = 0.01  # of the rows, when looking for hot keys
 _FEWEST_SAMPLED_ROWS = 10  # that make a key hot; fewer say nothing about its share
 _PIECES_PER_TASK = 4  # a hot key is cut into pieces of a quarter of an average task
 
+# The partition id also separates exact copies, and unlike rand() it is the same when a task is retried.
+_SPREAD = "pmod(spark_partition_id(), coalesce(_pieces, 1))"
+_COPIED = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
+
 
 class Dimension:
     """A table with at most one row per key, to look values up in. A null key matches a null key.
@@ -83,6 +87,17 @@ class Facts:
                 joined = null_safe_join(joined, dimension.rows, dimension.keys, how)
         return joined
 
+    def gather(self, joined: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle a result of :meth:`attach` so that the rows of a key lie together, a hot key's in pieces.
+
+        Do this before an aggregation with dozens of sums over a key with few rows each. Where those
+        rows are scattered, partial aggregation would shuffle all the sums for nearly every row.
+        """
+        partitions = shuffle_partitions(joined.sparkSession)
+        if (hot := self._hot(keys)) is None:
+            return joined.repartition(partitions, *keys)
+        return _salted(joined, keys, hot, _SPREAD).repartition(partitions, *keys, "_salt").drop("_salt")
+
     def _hot(self, keys: tuple[str, ...]) -> DataFrame | None:
         if keys not in self._hot_keys:
             self._hot_keys[keys] = _find_hot_keys(self.rows, keys)
@@ -122,12 +137,14 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return small_table(spark, hot, "_key_hash BIGINT, _pieces INT") if hot else None
 
 
-def _salted_join(rows: DataFrame, dimension: Dimension, hot: DataFrame, how: str) -> DataFrame:
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot), F.xxhash64(*dimension.keys) == F.col("_key_hash"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_pieces")
+def _salted(rows: DataFrame, keys: Sequence[Column | str], hot: DataFrame, salt: str) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+    return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_pieces")
+
 
-    # The partition id also separates exact copies, and unlike rand() it is the same when a task is retried.
-    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_pieces, 1))")
-    copied = salted(dimension.rows, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+def _salted_join(rows: DataFrame, dimension: Dimension, hot: DataFrame, how: str) -> DataFrame:
+    spread = _salted(rows, dimension.keys, hot, _SPREAD)
+    # Both sides must agree on which keys are hot, and equal numbers of different types hash differently.
+    alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in dimension.keys]
+    copied = _salted(dimension.rows, alike, hot, _COPIED)
     return null_safe_join(spread, copied, [*dimension.keys, "_salt"], how).drop("_salt")

@@ -49,7 +49,7 @@ def draw_by_md5(
 
 def number_copies(rows: DataFrame, number: str) -> DataFrame:
     """Number the exact copies of each row from 1. A large group is unfolded by many tasks."""
-    groups = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_last")))
+    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_last"))
     singles = groups.where("_last = 1").withColumnRenamed("_last", number)
     copies = (
         groups.where("_last > 1")

@@ -15,13 +15,14 @@ from reelrate.analysis.profile import (
     failure_counts,
     rating_counts,
 )
-from reelrate.analysis.sketches import audience, audience_sketches
+from reelrate.analysis.sketches import SKETCH_SETTINGS, audience, audience_sketches
 from reelrate.features import movie_cells, with_features
 from reelrate.functions.genres import genre_pieces
 from reelrate.operators.frames import small_table, union_all
 from reelrate.operators.ordering import top_with_ties, with_shared_places
 from reelrate.operators.quantiles import summarize, value_counts
 from reelrate.operators.support import group_means
+from reelrate.session import unless_set
 from reelrate.sources.tables import MOVIES, RATINGS, paths, rated
 from reelrate.storage.job_folder import JobFolder
 
@@ -107,5 +108,7 @@ def approx_audience_by_genre(spark: SparkSession, data_dir: str, output_dir: str
     other span of years without the ratings.
     """
     job = JobFolder(spark, "approx_audience_by_genre", output_dir, paths(data_dir, RATINGS, MOVIES))
-    sketches = job.table("sketches", lambda: audience_sketches(RATINGS.read(spark, data_dir), MOVIES.read(spark, data_dir)))
+    ratings, movies = RATINGS.read(spark, data_dir), MOVIES.read(spark, data_dir)
+    with unless_set(spark, SKETCH_SETTINGS):
+        sketches = job.table("sketches", lambda: audience_sketches(ratings, movies))
     return union_all([audience(sketches, "genre", "rating_year"), audience(sketches, "genre")])

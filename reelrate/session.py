@@ -1,8 +1,9 @@
-"""A Spark session for command-line runs. The library itself works with any session."""
+"""Spark sessions and their settings. The library works with any session; :func:`get_session` is a convenience."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,16 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Return the running session or start one; without ``master``, ``spark-submit`` decides where."""
     builder = SparkSession.builder.appName("reelrate").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session leaves open."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

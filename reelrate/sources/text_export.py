@@ -72,21 +72,19 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     The status is "field_count" without exactly four fields, "bad_number" if one isn't a plain
     number, "off_scale" above five stars, and otherwise "ok". The first two leave all fields null.
     """
-    split = F.split("raw_line", SEPARATOR)
+    # Splitting at a single character avoids the regex engine; the fields are then every other piece.
+    pieces = F.when(F.col("raw_line").rlike(rf"\A{_RATING_LINE}\z"), F.split("raw_line", ":"))
     fields = {
-        field.name: F.get("_fields", index).cast(field.dataType) for index, field in enumerate(RATINGS.schema)
+        field.name: F.get("_pieces", 2 * index).cast(field.dataType) for index, field in enumerate(RATINGS.schema)
     }
     status = (
         F.when(F.col("rating") <= HIGHEST_RATING, "ok")
         .when(F.col("rating").isNotNull(), "off_scale")
-        .when(F.size(split) == len(fields), "bad_number")
+        .when(F.size(F.split("raw_line", SEPARATOR)) == len(fields), "bad_number")
         .otherwise("field_count")
     )
-    return (
-        lines.withColumn("_fields", F.when(F.col("raw_line").rlike(rf"\A{_RATING_LINE}\z"), split))
-        .withColumns(fields)
-        .select(*lines.columns, status.alias("status"), *fields)
-    )
+    parsed = lines.withColumn("_pieces", pieces).withColumns(fields)
+    return parsed.select(*lines.columns, status.alias("status"), *fields)
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelrate.session import unless_set
 from reelrate.sources.feed import stream_feed, write_in_batches
 from reelrate.sources.tables import RATING_FEED
 from reelrate.storage.job_folder import JobFolder
@@ -59,7 +59,8 @@ class LiveTable(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._take)
         )
-        with _unless_set(stream.sparkSession, STATE_SETTINGS):
+        # A query keeps the settings that it was started with.
+        with unless_set(stream.sparkSession, STATE_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -97,16 +98,3 @@ def files_per_batch(spark: SparkSession, path: str, n_batches: int) -> int:
     """How many of the files at ``path`` a batch must take for ``n_batches`` to cover them."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
     return max(1, math.ceil(len(found) / n_batches))
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query keeps the ones it was started with."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

@@ -15,7 +15,7 @@ def skewed(session):
     """Exact copies with the key 7 make up a third of the rows, and null keys another third."""
     rows = session.range(N_ROWS, numPartitions=12).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END AS k")
     names = {key: f"name {key}" for key in [None, *range(40)]}
-    return rows, names, Dimension(small_table(session, list(names.items()), "k BIGINT, name STRING"), "k")
+    return rows, names, Dimension(small_table(session, list(names.items()), "k INT, name STRING"), "k")
 
 
 @pytest.mark.parametrize("session", ["spark", "at_scale"])
