@@ -42,7 +42,7 @@ def genre_reach(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def indicator_totals(cells: DataFrame, names: Sequence[str] = FLAGGED_GENRES) -> DataFrame:
     """One row from movie cells: ``n_rows``, and per name the rows whose genre string contains it."""
     weights = {"n_rows": F.lit(1), **genre_indicators(names)}
-    return cells.agg(*(F.coalesce(F.sum(F.col("n_rows") * weight), F.lit(0)).alias(name) for name, weight in weights.items()))
+    return cells.agg(*(F.sum(F.col("n_rows") * weight).alias(name) for name, weight in weights.items())).fillna(0)
 
 
 def combination_stats(cells: DataFrame) -> DataFrame:
@@ -73,7 +73,11 @@ def yearly_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return (
         movie_cells(dated, movies, ["genres"], by=["rating_year", "whole"])
         .groupBy("rating_year", "genres")
-        .agg(F.sum("n_ratings").alias("n"), F.sum("stars").alias("stars"), F.expr("sum(if(whole, n_ratings, 0)) AS whole"))
+        .agg(
+            F.sum("n_ratings").alias("n"),
+            F.sum("stars").alias("stars"),
+            F.expr("sum(if(whole, n_ratings, 0)) AS whole"),
+        )
         .withColumn("genre", F.explode(genres_and_all))
         .groupBy("rating_year", "genre")
         .agg(

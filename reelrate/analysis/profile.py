@@ -49,13 +49,15 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
             for position, (column, kind) in enumerate(table.dtypes, 1)
         ]
-        return table.agg(F.array(*columns).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        counted = table.agg(F.array(*columns).alias("columns"))
+        return counted.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
     return union_all(shape(name, table) for name, table in tables.items())
 
 
 def overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: exact numbers of rows, users, movies and single genres, and the ratings' moments."""
+    catalogue = catalogue_size(movie_cells(ratings, movies, ["genres"]))
     return (
         ratings.agg(
             F.count("*").alias("n_rows"),
@@ -64,7 +66,7 @@ def overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
             F.stddev_samp("rating").alias("sd_rating"),
             F.avg(is_whole_star().cast("int")).alias("whole_star_share"),
         )
-        .withColumn("catalogue", catalogue_size(movie_cells(ratings, movies, ["genres"])).select(F.struct("*")).scalar())
+        .withColumn("catalogue", catalogue.select(F.struct("*")).scalar())
         .select("n_rows", "n_users", "catalogue.*", "mean_rating", "sd_rating", "whole_star_share")
     )
 

@@ -45,11 +45,11 @@ def audience(sketches: DataFrame, *by: str) -> DataFrame:
 def heavy_hitters(ratings: DataFrame, one_in: int = 1000) -> DataFrame:
     """The movies and users that hold at least one in ``one_in`` rows: ``(kind, entity_id, approx_rows)``.
 
-    A frequent-items summary names at most ``one_in`` candidates per kind and misses none. Only these
+    A frequent-items summary names about ``one_in`` candidates per kind and misses none. Only these
     are then counted, which removes the false alarms.
     """
     kinds = ("movie", "user")
-    candidates = ratings.freqItems([f"{kind}_id" for kind in kinds], 1 / one_in).first()
+    candidates = ratings.freqItems([f"{kind}_id" for kind in kinds], 1 / (one_in + 1)).first()
     # All other ids are counted together under null, to get the total.
     listed = [
         F.expr(f"if({kind}_id IN ({', '.join(['NULL', *map(str, ids)])}), {kind}_id, NULL) AS {kind}")

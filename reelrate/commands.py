@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", nargs="?", help="the folder with the input tables or the text export")
     parser.add_argument("output_dir", nargs="?", help="where to write; a job resumes if it finds its own work there")
     parser.add_argument(
-        "--set", dest="settings", action="append", default=[], type=_setting, metavar="OPTION=VALUE", help="such as k=20"
+        "--set", dest="settings", action="append", default=[], type=_setting, metavar="OPTION=VALUE", help="as in k=20"
     )
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")

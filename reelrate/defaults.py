@@ -1,5 +1,7 @@
 """The standard models and the settings that the jobs share."""
 
+from fractions import Fraction
+
 # Keys in the order in which their effects are fitted.
 MOVIE = ("movie_id",)
 USER = ("user_id",)
@@ -21,6 +23,14 @@ PENALTY_GRID = tuple(step / 4 for step in range(41))
 # The error in stars that a model has to stay below.
 TARGET_RMSE = 0.87
 
+# The share and seed of the draw of validation rows, and of test rows from the stored joined table.
+VALIDATION_SHARE = Fraction(1, 10)
+VALIDATION_SEED = 1
+TEST_SHARE = Fraction(1, 5)
+TEST_SEED = 755
+# The columns whose MD5 decides a draw that other tools must be able to repeat.
+HASHED_COLUMNS = ("user_id", "movie_id", "rated_at")
+
 _TERMS = {"movie_id": "movie", "user_id": "user", "rating_week": "week"}
 
 

@@ -11,6 +11,8 @@ from reelrate.functions.genres import cleaned_genres
 from reelrate.functions.times import rating_week, rating_year
 from reelrate.functions.titles import release_year
 from reelrate.operators.lookup import Dimension, attach
+from reelrate.sources.tables import rated
+from reelrate.storage.scratch import materialize
 
 MODELLING_COLUMNS = ("user_id", "movie_id", "rating", "release_year", "genres", "rating_year", "age")
 
@@ -35,19 +37,25 @@ def with_features(votes: DataFrame, movies: DataFrame | None, names: Sequence[st
     ``rating_year`` and ``rating_week`` come from ``rated_at``. ``age`` is the rating year minus the
     release year, and brings both along.
     """
-    wanted = {*names, *(("rating_year", "release_year") if "age" in names else ())} - set(votes.columns)
-    if unknown := wanted - _FROM_CATALOGUE.keys() - _FROM_ROW.keys():
-        raise ValueError(f"no such features: {', '.join(sorted(unknown))}")
-    if looked_up := [make().alias(name) for name, make in _FROM_CATALOGUE.items() if name in wanted]:
-        if movies is None:
-            raise ValueError("these features need the catalogue")
-        votes = attach(votes, Dimension(movies.select("movie_id", *looked_up), "movie_id"))
+    wanted = _missing(votes, names)
+    if wanted & _FROM_CATALOGUE.keys():
+        votes = attach(votes, _catalogue(movies, wanted))
     for name, make in _FROM_ROW.items():
         if name in wanted:
             votes = votes.withColumn(name, make())
     return votes
 
 
+def training_table(ratings: DataFrame, movies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rated rows' ``keys`` and ``rating``, for a fit that reads them once per key.
+
+    If the catalogue is too large to broadcast, the joined rows are stored rather than shuffled each time.
+    """
+    catalogue = _catalogue(movies, _missing(ratings, keys))
+    rows = with_features(attach(rated(ratings), catalogue), None, keys).select(*keys, "rating")
+    return materialize(rows) if catalogue.broadcast_side is None else rows
+
+
 def modelling_table(votes: DataFrame, movies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` and ``MODELLING_COLUMNS``, with null in place of the no-genres marker."""
     featured = with_features(votes, movies, MODELLING_COLUMNS)
@@ -64,4 +72,19 @@ def movie_cells(votes: DataFrame, movies: DataFrame, names: Sequence[str], by: S
         .groupBy("movie_id", *by)
         .agg(F.count("*").alias("n_rows"), F.count("rating").alias("n_ratings"), F.sum("rating").alias("stars"))
     )
-    return with_features(totals, movies, names)
+    described = totals.join(_catalogue(movies, _missing(totals, names)).rows, "movie_id", "left")
+    return with_features(described, None, names)
+
+
+def _missing(rows: DataFrame, names: Sequence[str]) -> set[str]:
+    wanted = {*names, *(("rating_year", "release_year") if "age" in names else ())} - set(rows.columns)
+    if unknown := wanted - _FROM_CATALOGUE.keys() - _FROM_ROW.keys():
+        raise ValueError(f"no such features: {', '.join(sorted(unknown))}")
+    return wanted
+
+
+def _catalogue(movies: DataFrame | None, wanted: set[str]) -> Dimension:
+    if movies is None:
+        raise ValueError("these features need the catalogue")
+    columns = [make().alias(name) for name, make in _FROM_CATALOGUE.items() if name in wanted]
+    return Dimension(movies.select("movie_id", *columns), "movie_id")

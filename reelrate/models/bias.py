@@ -12,8 +12,8 @@ from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.defaults import MOVIE, MOVIE_USER, NEAREST_KEYS, PENALTY, term_name
 from reelrate.functions.numbers import sql_double
-from reelrate.models.defaults import MOVIE, MOVIE_USER, NEAREST_KEYS, PENALTY, term_name
 from reelrate.models.family import ModelFamily, Spec
 from reelrate.operators.frames import concurrently, small_table, union_all
 from reelrate.operators.lookup import Dimension

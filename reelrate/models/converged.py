@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrate.defaults import PENALTY
 from reelrate.functions.numbers import sql_double
 from reelrate.models.bias import BiasModel
-from reelrate.models.defaults import PENALTY
 from reelrate.operators.lookup import Dimension, Facts
 from reelrate.sources.tables import rated
 from reelrate.storage.scratch import materialize
@@ -67,8 +67,8 @@ class _MovieSystem:
     """The linear system in the movie effects, held as counts and totals per user-movie pair."""
 
     def __init__(self, ratings: DataFrame, penalty: float) -> None:
-        totals = rated(ratings).groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-        totals = materialize(totals)
+        pairs = rated(ratings).groupBy("user_id", "movie_id")
+        totals = materialize(pairs.agg(F.count("*").alias("n"), F.sum("rating").alias("stars")))
         self.n_ratings, self.mean = totals.selectExpr("coalesce(sum(n), 0)", "try_divide(sum(stars), sum(n))").first()
         self._pairs = Facts(totals.withColumn("total", F.expr(f"stars - n * {sql_double(self.mean)}")))
         self._penalty = sql_double(penalty)
@@ -110,6 +110,9 @@ class _MovieSystem:
         users = (
             self._pairs.attach(Dimension(movies.select("movie_id", "effect"), "movie_id"), how="inner")
             .groupBy("user_id")
-            .agg(F.sum("n").alias("n_ratings"), F.expr(f"sum(total - n * effect) / (sum(n) + {self._penalty}) AS effect"))
+            .agg(
+                F.sum("n").alias("n_ratings"),
+                F.expr(f"sum(total - n * effect) / (sum(n) + {self._penalty}) AS effect"),
+            )
         )
         return materialize(users)

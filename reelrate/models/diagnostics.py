@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrate.defaults import MOVIE, MOVIE_USER
 from reelrate.functions.genres import genre_set
 from reelrate.functions.numbers import denoised, sql_double
 from reelrate.models.bias import BiasModel
-from reelrate.models.defaults import MOVIE, MOVIE_USER
 from reelrate.models.family import ModelFamily, Spec
 from reelrate.models.metrics import rmse
 from reelrate.operators.ordering import first_rows
@@ -64,7 +64,8 @@ def errors_by_genre(model: BiasModel, test: DataFrame, movies: DataFrame) -> Dat
 def worst_predictions(model: BiasModel, probe: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows that are furthest off, with the title and the training counts that help explain them."""
     scored = model.decompose(rated(probe)).where("prediction IS NOT NULL")
-    worst = first_rows(scored.withColumn("miss", denoised(F.expr("abs(prediction - rating)"))), k, F.desc("miss"), "probe_id")
+    misses = scored.withColumn("miss", denoised(F.expr("abs(prediction - rating)")))
+    worst = first_rows(misses, k, F.desc("miss"), "probe_id")
     return worst.join(movies.select("movie_id", "title"), "movie_id", "left").select(
         "place", "probe_id", "title", "rating", "prediction", "movie_ratings", "user_ratings"
     )

@@ -57,7 +57,8 @@ class FactorModel:
             Dimension(self.users.withColumnRenamed("factors", "_user"), "user_id"),
         )
         taste = F.coalesce(dot("_user", "_movie"), F.lit(0.0))
-        return self.bias.transform(with_factors).select(*rows.columns, (F.col("prediction") + taste).alias("prediction"))
+        additive = self.bias.transform(with_factors)
+        return additive.select(*rows.columns, (F.col("prediction") + taste).alias("prediction"))
 
     def save(self, path: str) -> None:
         """Write the additive model and both factor tables to a new folder."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrate.models.defaults import MOVIE, MOVIE_PENALTY, MOVIE_USER, MOVIE_USER_AGE, NEAREST_KEYS, USER, model_name
+from reelrate.defaults import MOVIE, MOVIE_PENALTY, MOVIE_USER, MOVIE_USER_AGE, NEAREST_KEYS, USER, model_name
 from reelrate.models.family import ModelFamily, Spec
 from reelrate.models.metrics import best_first, mark_best, strictly
 from reelrate.models.tuning import penalty_grid
@@ -40,9 +40,10 @@ def score_lineup(train: DataFrame, test: DataFrame, lineup: Lineup) -> DataFrame
 
 
 def leaderboard(scores: DataFrame) -> DataFrame:
-    """Each model's best candidate from :func:`score_lineup`; its error is null if it left rows unscored."""
+    """Each model's best candidate: ``(run_order, model, penalty, test_rows, rmse)``; no error if rows are unscored."""
     place = F.row_number().over(Window.partitionBy("run_order").orderBy(*best_first("penalty")))
-    return strictly(scores).withColumn("place", place).where("place = 1").drop("place").orderBy("run_order")
+    best = strictly(scores).withColumn("place", place).where("place = 1")
+    return best.selectExpr("run_order", "model", "penalty", "n_rows AS test_rows", "rmse").orderBy("run_order")
 
 
 def tuning_curve(scores: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ def recommend_by_effects(model: BiasModel, ratings: DataFrame, k: int) -> DataFr
 
     avid = first_block.where(F.size("gaps") < k).withColumn("depth", F.expr(f"least(n_ratings + {k}, {n_movies})"))
     their_votes = attach(votes, Dimension(avid.select("user_id", "depth"), "user_id"), how="inner")
+    their_votes = materialize(their_votes.distinct())
     followed = (
         _gaps(avid, ranks_of(their_votes, ranked).where("rank < depth"), n_movies, k)
         .select("user_id", F.explode("gaps").alias("rank"))

@@ -28,10 +28,10 @@ class SlotModels:
         self.penalties = penalties
         self._rows = Facts(rows)
         self._movies = self._total_movies(trains_on)
-        self.n_ratings, self.means = self._movies.rows.selectExpr(
-            f"array({', '.join(f'coalesce(sum(_counts[{slot}]), 0)' for slot in range(len(trains_on)))})",
-            f"array({', '.join(f'try_divide(sum(_stars[{slot}]), sum(_counts[{slot}]))' for slot in range(len(trains_on)))})",
-        ).first()
+        slots = range(len(trains_on))
+        counts = ", ".join(f"coalesce(sum(_counts[{slot}]), 0)" for slot in slots)
+        means = ", ".join(f"try_divide(sum(_stars[{slot}]), sum(_counts[{slot}]))" for slot in slots)
+        self.n_ratings, self.means = self._movies.rows.selectExpr(f"array({counts})", f"array({means})").first()
         self._users = self._fit_users(trains_on)
 
     def decomposed(self, penalty: float) -> DataFrame:

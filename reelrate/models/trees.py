@@ -16,11 +16,11 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.defaults import PENALTY
 from reelrate.features import with_features
 from reelrate.functions.genres import genre_set
 from reelrate.functions.titles import release_year
 from reelrate.models.bias import BiasModel, BiasRegressor
-from reelrate.models.defaults import PENALTY
 from reelrate.models.slots import SlotModels, other_folds
 from reelrate.operators.frames import concurrently, shuffle_partitions
 from reelrate.operators.lookup import Dimension, attach
@@ -40,18 +40,23 @@ _MISSING = {
     "rated_at": -1,
     "age": -10_000,
 }
-_TREE_COLUMNS = {"featuresCol": "_features", "labelCol": "_residual", "predictionCol": "_correction"}
+_TREE_SETTINGS = {
+    "featuresCol": "_features",
+    "labelCol": "_residual",
+    "predictionCol": "_correction",
+    "minInstancesPerNode": 50,
+}
 
 
 def boosted_trees(n_trees: int = 6, depth: int = 4, step: float = 0.5, seed: int = 1) -> Estimator:
     """Gradient-boosted trees for :func:`fit_trees`."""
     # Spark fits each later tree to twice the residual, the gradient of the squared error.
-    return GBTRegressor(maxIter=n_trees, maxDepth=depth, stepSize=step / 2, minInstancesPerNode=50, seed=seed, **_TREE_COLUMNS)
+    return GBTRegressor(maxIter=n_trees, maxDepth=depth, stepSize=step / 2, seed=seed, **_TREE_SETTINGS)
 
 
 def random_forest(n_trees: int = 10, depth: int = 6, seed: int = 1) -> Estimator:
     """A random forest for :func:`fit_trees`."""
-    return RandomForestRegressor(numTrees=n_trees, maxDepth=depth, minInstancesPerNode=50, seed=seed, **_TREE_COLUMNS)
+    return RandomForestRegressor(numTrees=n_trees, maxDepth=depth, seed=seed, **_TREE_SETTINGS)
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrate.defaults import MOVIE, MOVIE_USER, NEAREST_KEYS, PENALTY, PENALTY_GRID
 from reelrate.functions.numbers import sql_double, sql_doubles
 from reelrate.functions.times import rating_year
-from reelrate.models.defaults import MOVIE, MOVIE_USER, NEAREST_KEYS, PENALTY, PENALTY_GRID
 from reelrate.models.family import ModelFamily, Spec
 from reelrate.models.metrics import mark_best
 from reelrate.models.slots import SlotModels, other_folds
@@ -48,7 +48,8 @@ def backtest(ratings: DataFrame, first_year: int, last_year: int, penalty: float
     # Slot 0 gathers everything before the first test year.
     origin = first_year - 1
     slots = range(last_year - origin + 1)
-    rows = rated(ratings).where(rating_year() <= last_year).withColumn("slot", F.greatest(rating_year() - origin, F.lit(0)))
+    year = rating_year()
+    rows = rated(ratings).where(year <= last_year).withColumn("slot", F.greatest(year - origin, F.lit(0)))
     models = SlotModels(rows, [range(slot) for slot in slots], [penalty])
     years = small_table(
         ratings.sparkSession, [(slot, models.n_ratings[slot]) for slot in slots[1:]], "slot INT, n_train BIGINT"

@@ -54,8 +54,7 @@ def _any_unseen(keys: Sequence[str]) -> Column:
 def _flag(rows: DataFrame, levels: DataFrame, keys: Sequence[str], trains: Column) -> DataFrame:
     """Flag the rows whose value of a key occurs in ``levels``, but never where ``trains`` holds."""
     flags = {key: f"unseen_{key}" for key in keys}
-    unseen = materialize(
-        union_all(levels.groupBy(key).agg(F.bool_and(~trains).alias(flag)).where(F.col(flag)) for key, flag in flags.items())
-    )
+    per_key = (levels.groupBy(key).agg(F.bool_and(~trains).alias(flag)) for key, flag in flags.items())
+    unseen = materialize(union_all(per_key).where(_any_unseen(keys)))
     dimensions = [Dimension(unseen.where(F.col(flag)).select(key, flag), key) for key, flag in flags.items()]
     return attach(rows, *dimensions).fillna(False, subset=list(flags.values()))

@@ -56,6 +56,11 @@ class Dimension:
         limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         return F.broadcast(self.rows) if measure_bytes(self.rows) <= limit else None
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The table for a plain join with rows that have no hot key: broadcast if it is small enough."""
+        return self.rows if self.broadcast_side is None else self.broadcast_side
+
 
 def measure_bytes(rows: DataFrame) -> int:
     """Count the bytes that a table of numbers, texts and arrays of numbers takes in memory."""
@@ -93,10 +98,9 @@ class Facts:
         Do this before an aggregation with dozens of sums over a key with few rows each. Where those
         rows are scattered, partial aggregation would shuffle all the sums for nearly every row.
         """
-        partitions = shuffle_partitions(joined.sparkSession)
         if (hot := self._hot(keys)) is None:
-            return joined.repartition(partitions, *keys)
-        return _salted(joined, keys, hot, _SPREAD).repartition(partitions, *keys, "_salt").drop("_salt")
+            return joined.repartition(*keys)
+        return _salted(joined, keys, hot, _SPREAD).repartition(*keys, "_salt").drop("_salt")
 
     def _hot(self, keys: tuple[str, ...]) -> DataFrame | None:
         if keys not in self._hot_keys:

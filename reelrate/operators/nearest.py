@@ -63,14 +63,12 @@ def _nearest_by_range(rows: DataFrame, levels: DataFrame, key: str, matched: str
     )
     chunks = ordered_chunks(points, "point")
     # One row per chunk: the closest known values outside it.
+    earlier = Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(F.desc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
     outside = (
         chunks.groupBy(CHUNK)
         .agg(F.min("known").alias("lowest"), F.max("known").alias("highest"))
-        .select(
-            CHUNK,
-            F.max("highest").over(Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-            F.min("lowest").over(Window.orderBy(F.desc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)).alias("after"),
-        )
+        .select(CHUNK, F.max("highest").over(earlier).alias("before"), F.min("lowest").over(later).alias("after"))
     )
     inside = Window.partitionBy(CHUNK)
     return (

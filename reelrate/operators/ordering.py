@@ -74,4 +74,6 @@ def with_shared_places(counts: DataFrame, count: str, place: str = "place") -> D
 
 def top_with_ties(counts: DataFrame, k: int, count: str) -> DataFrame:
     """The rows with the ``k`` largest counts and all that tie with the last of them, with their places."""
-    return with_shared_places(counts, count).where(F.col("place") <= k)
+    # Spark applies the limit on the rank in every task before it gathers the rows.
+    ranked = counts.withColumn("place", F.rank().over(Window.orderBy(F.desc(count))))
+    return ranked.where(F.col("place") <= k).withColumn("place", F.col("place").cast("long"))

@@ -50,14 +50,15 @@ def draw_by_md5(
 def number_copies(rows: DataFrame, number: str) -> DataFrame:
     """Number the exact copies of each row from 1. A large group is unfolded by many tasks."""
     groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_last"))
-    singles = groups.where("_last = 1").withColumnRenamed("_last", number)
-    copies = (
-        groups.where("_last > 1")
+    is_small = F.col("_last") <= _COPIES_PER_PIECE
+    pieces = (
+        groups.where(~is_small)
         .withColumn("_first", F.expr(f"explode(sequence(1, _last, {_COPIES_PER_PIECE}))"))
+        .withColumn("_last", F.expr(f"least(_last, _first + {_COPIES_PER_PIECE - 1})"))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
-        .withColumn(number, F.expr(f"explode(sequence(_first, least(_last, _first + {_COPIES_PER_PIECE - 1})))"))
     )
-    return singles.unionByName(copies.drop("_first", "_last"))
+    spans = groups.where(is_small).withColumn("_first", F.lit(1)).unionByName(pieces)
+    return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(number))
 
 
 def _draw_lowest(

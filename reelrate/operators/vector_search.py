@@ -172,8 +172,9 @@ def _search_shards(visits: DataFrame, items: DataFrame, excluded: DataFrame, k:
             scores[skipped_rows, np.searchsorted(item_ids, batch["skipped"].flatten())] = -np.inf
             for _ in range(min(k, len(shard))):
                 best = scores.argmax(axis=1)
-                matches = pa.table({"query_id": batch["query_id"], "item_id": item_ids[best], "score": scores[rows, best]})
-                found.append(matches.filter(scores[rows, best] > -np.inf))
+                score = scores[rows, best]
+                matches = pa.table({"query_id": batch["query_id"], "item_id": item_ids[best], "score": score})
+                found.append(matches.filter(score > -np.inf))
                 scores[rows, best] = -np.inf
         return pa.concat_tables(found).combine_chunks()
 
@@ -186,7 +187,8 @@ def _search_shards(visits: DataFrame, items: DataFrame, excluded: DataFrame, k:
         .agg(F.collect_set("item_id").alias("skipped"))
     )
     slabs = Dimension(visits.groupBy(*shard).agg(F.expr(f"int(ceil(count(*) / {_SLAB_SIZE})) AS slabs")), *shard)
-    visitors = attach(visits, slabs).join(skipped, visit, "left").withColumn("slab", F.expr("int(pmod(xxhash64(query_id), slabs))"))
+    own_slab = F.expr("int(pmod(xxhash64(query_id), slabs))")
+    visitors = attach(visits, slabs).join(skipped, visit, "left").withColumn("slab", own_slab)
     copies = attach(items, slabs, how="inner").withColumn("slab", F.expr("explode(sequence(0, slabs - 1))"))
     block = "struct(cell, shard, slab) AS block"
     return (

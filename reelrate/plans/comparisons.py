@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from reelrate.analysis.genres import indicator_totals
 from reelrate.analysis.profile import RANGE_CHECKS, failure_counts, overview
 from reelrate.analysis.rankings import largest_effects, most_rated
-from reelrate.features import movie_cells, with_features
-from reelrate.models.bias import BiasModel, BiasRegressor, movie_effects
-from reelrate.models.defaults import (
+from reelrate.defaults import (
+    HASHED_COLUMNS,
     MOVIE,
     MOVIE_USER,
     MOVIE_USER_AGE,
     MOVIE_USER_WEEK,
     MOVIE_USER_WEEK_GENRES,
     TARGET_RMSE,
+    TEST_SEED,
+    TEST_SHARE,
 )
+from reelrate.features import movie_cells, with_features
+from reelrate.models.bias import BiasModel, BiasRegressor, movie_effects
 from reelrate.models.lineup import (
     PLAIN_MODELS,
     REGULARIZED_MOVIE,
@@ -34,8 +37,7 @@ from reelrate.models.lineup import (
 from reelrate.models.metrics import rmse
 from reelrate.operators.coverage import assign_splits
 from reelrate.operators.sampling import draw_by_md5
-from reelrate.plans.export import HASHED_COLUMNS, ExportJob, parts
-from reelrate.plans.holdouts import TEST_SEED, TEST_SHARE
+from reelrate.plans.export import ExportJob, parts
 from reelrate.sources.tables import PACKAGED_RATINGS, VOTE_COLUMNS, paths, rated
 from reelrate.storage.job_folder import JobFolder
 
@@ -52,7 +54,7 @@ def model_comparison_run(spark: SparkSession, data_dir: str, output_dir: str | N
         top_movie_effects=lambda: largest_effects(movie_effects(train, 0), job.movies, 10),
     )
     board, _ = job.tables(
-        leaderboard=lambda: leaderboard(scores).select("run_order", "model", "penalty", "rmse"),
+        leaderboard=lambda: leaderboard(scores).drop("test_rows"),
         tuning_curve=lambda: tuning_curve(scores),
     )
     return board
@@ -71,9 +73,7 @@ def report_results_run(spark: SparkSession, data_dir: str, output_dir: str | Non
         scores=lambda: score_lineup(train, validation, PLAIN_MODELS | tuned(MOVIE_USER_AGE)),
         range_checks=lambda: failure_counts(train, checks),
     )
-    board = leaderboard(scores).select(
-        "run_order", "model", "penalty", "rmse", (F.col("rmse") < TARGET_RMSE).alias("meets_target")
-    )
+    board = leaderboard(scores).drop("test_rows").withColumn("meets_target", F.col("rmse") < TARGET_RMSE)
     results, *_ = job.tables(
         results=lambda: board,
         tuning_curve=lambda: tuning_curve(scores),
@@ -145,7 +145,7 @@ def packaged_comparison_run(spark: SparkSession, data_dir: str, output_dir: str
         ),
     )
     board, _ = job.tables(
-        leaderboard=lambda: leaderboard(scores).selectExpr("run_order", "model", "penalty", "n_rows AS test_rows", "rmse"),
+        leaderboard=lambda: leaderboard(scores),
         tuning_curve=lambda: tuning_curve(scores),
     )
     return board

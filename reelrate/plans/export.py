@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrate.analysis.profile import RANGE_MEASURES
+from reelrate.defaults import HASHED_COLUMNS, MOVIE_USER, VALIDATION_SEED, VALIDATION_SHARE
 from reelrate.features import modelling_table, with_features
-from reelrate.models.defaults import MOVIE_USER
 from reelrate.operators.coverage import assign_splits, flag_unseen
 from reelrate.operators.quantiles import summarize, value_counts
 from reelrate.operators.sampling import draw_by_md5
@@ -18,16 +17,12 @@ from reelrate.sources.tables import VOTE_COLUMNS
 from reelrate.sources.text_export import MOVIE_FILES, RATING_FILES, catalogue_of, parse_movie_lines, parse_rating_lines
 from reelrate.storage.job_folder import JobFolder
 
-VALIDATION_SHARE = Fraction(1, 10)
-VALIDATION_SEED = 1
-HASHED_COLUMNS = ("user_id", "movie_id", "rated_at")
-
 
 class ExportJob(JobFolder):
     """A job that starts by loading an export. The text is parsed once, and no line is lost.
 
     ``ratings`` are the accepted rating lines and ``movies`` is the catalogue. The table
-    ``quarantine`` holds every other line with its file and the reason.
+    ``quarantine`` holds every rejected line with its file and the reason.
     """
 
     def __init__(self, spark: SparkSession, job: str, export_dir: str, output_dir: str | None) -> None:

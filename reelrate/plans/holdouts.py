@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.defaults import (
+    MOVIE_USER,
+    MOVIE_USER_WEEK,
+    MOVIE_USER_WEEK_GENRES,
+    TEST_SEED,
+    TEST_SHARE,
+    VALIDATION_SEED,
+    VALIDATION_SHARE,
+    term_name,
+)
 from reelrate.features import with_features
-from reelrate.models.defaults import MOVIE_USER, MOVIE_USER_WEEK, MOVIE_USER_WEEK_GENRES, term_name
 from reelrate.operators.coverage import assign_splits
 from reelrate.operators.frames import union_all
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.operators.sampling import draw_at_random
 from reelrate.operators.support import mutual_support
-from reelrate.plans.export import VALIDATION_SEED, VALIDATION_SHARE
 from reelrate.sources.tables import MOVIES, PACKAGED_RATINGS, RATINGS, VOTE_COLUMNS, paths, rated
 from reelrate.storage.job_folder import JobFolder
 
-TEST_SHARE = Fraction(1, 5)
-TEST_SEED = 755
-
 
 def holdout_return_cold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = VALIDATION_SEED

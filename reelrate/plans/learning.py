@@ -12,7 +12,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrate.models.defaults import TARGET_RMSE
+from reelrate.defaults import TARGET_RMSE
 from reelrate.models.factors import FactorModel, FactorSettings, fit_factors
 from reelrate.models.metrics import rmse
 from reelrate.models.trees import TreeModel, boosted_trees, fit_trees, random_forest
@@ -57,9 +57,8 @@ def _predict_with_trees(job: JobFolder, data_dir: str, ensemble: Estimator) -> D
 def _predict_probe(
     job: JobFolder, data_dir: str, predict: Callable[[DataFrame], DataFrame], mean: float | None
 ) -> DataFrame:
-    predictions = job.table(
-        "predictions", lambda: predict(PROBE_RATINGS.read(job.spark, data_dir)).select("probe_id", "rating", "prediction")
-    )
+    probe = PROBE_RATINGS.read(job.spark, data_dir)
+    predictions = job.table("predictions", lambda: predict(probe).select("probe_id", "rating", "prediction"))
     job.table(
         "error",
         lambda: predictions.agg(

@@ -12,7 +12,9 @@ from reelrate.sources.tables import MOVIES, RATINGS, paths
 from reelrate.storage.job_folder import JobFolder
 
 
-def recommend_top_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 10) -> DataFrame:
+def recommend_top_movies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 10
+) -> DataFrame:
     """Write every user's ``recommendations``: the unrated movies that the movie and user model rates highest."""
     job = JobFolder(spark, "recommend_top_movies", output_dir, paths(data_dir, RATINGS), k=k)
     ratings = RATINGS.read(spark, data_dir)

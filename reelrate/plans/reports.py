@@ -35,7 +35,7 @@ def ratings_fact_sheet(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     ratings, movies = RATINGS.read(spark, data_dir), MOVIES.read(spark, data_dir)
     job = JobFolder(spark, "ratings_fact_sheet", output_dir, paths(data_dir, RATINGS, MOVIES))
-    columns = [(RATINGS.name, *column) for column in ratings.dtypes] + [(MOVIES.name, *column) for column in movies.dtypes]
+    columns = [(name, *column) for name, rows in (("ratings", ratings), ("movies", movies)) for column in rows.dtypes]
     per_movie, per_value, votes, _ = job.tables(
         movie_counts=lambda: movie_cells(ratings, movies, ["title", "genres"]).selectExpr(
             "movie_id", "title", "genres", "n_rows AS n"
@@ -50,10 +50,10 @@ def ratings_fact_sheet(spark: SparkSession, data_dir: str, output_dir: str | Non
         columns=lambda: small_table(spark, columns, "table_name STRING, column_name STRING, data_type STRING"),
     )
     totals = votes.withColumn("movies", per_movie.agg(F.count("*")).scalar())
-    per_genre = per_movie.withColumn("label", F.explode_outer(genre_pieces())).groupBy("label").agg(F.sum("n").alias("n"))
+    pieces = per_movie.withColumn("label", F.explode_outer(genre_pieces()))
     sections = job.tables(
         totals=lambda: totals.unpivot([], totals.columns, "label", "n"),
-        genres=lambda: with_shared_places(per_genre, "n"),
+        genres=lambda: with_shared_places(pieces.groupBy("label").agg(F.sum("n").alias("n")), "n"),
         movies=lambda: with_shared_places(per_movie.selectExpr("title AS label", "movie_id", "n"), "n"),
         rating_values=lambda: top_with_ties(per_value, 5, "n"),
     )

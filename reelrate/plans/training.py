@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrate.features import with_features
+from reelrate.defaults import MOVIE_USER, MOVIE_USER_AGE, MOVIE_USER_WEEK_GENRES, PENALTY, term_name
+from reelrate.features import training_table, with_features
 from reelrate.models.bias import BiasModel, BiasRegressor
 from reelrate.models.converged import fit_converged
-from reelrate.models.defaults import MOVIE_USER, MOVIE_USER_AGE, MOVIE_USER_WEEK_GENRES, PENALTY, term_name
 from reelrate.models.metrics import best_first, rmse
 from reelrate.models.tuning import penalty_pairs, penalty_sweep
 from reelrate.operators.frames import small_table
@@ -22,8 +22,9 @@ def saved_model(job: JobFolder, data_dir: str, keys: tuple[str, ...], penalty: f
 
     def fit() -> BiasModel:
         ratings = RATINGS.read(job.spark, data_dir)
-        movies = None if set(keys) <= set(ratings.columns) else MOVIES.read(job.spark, data_dir)
-        return BiasRegressor(keys, penalty).fit(with_features(ratings, movies, keys))
+        if not set(keys) <= set(ratings.columns):
+            ratings = training_table(ratings, MOVIES.read(job.spark, data_dir), keys)
+        return BiasRegressor(keys, penalty).fit(ratings)
 
     return job.model(BiasModel, fit)
 
@@ -61,8 +62,8 @@ def predict_week_genre_model(
     inputs = paths(data_dir, RATINGS, MOVIES, PROBE_RATINGS)
     job = JobFolder(spark, "predict_week_genre_model", output_dir, inputs, penalty=penalty)
     model = saved_model(job, data_dir, MOVIE_USER_WEEK_GENRES, penalty)
-    effects = [f"{term_name(key)}_effect" for key in model.effects]
-    return job.table("predictions", lambda: _decomposed_probe(model, data_dir).select("probe_id", *effects, "prediction"))
+    columns = ["probe_id", *(f"{term_name(key)}_effect" for key in model.effects), "prediction"]
+    return job.table("predictions", lambda: _decomposed_probe(model, data_dir).select(*columns))
 
 
 def tune_then_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +87,8 @@ def tune_then_test(spark: SparkSession, data_dir: str, output_dir: str | None =
 def search_separate_penalties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the best movie penalty and user penalty on the probe rows, and write all ``pairs`` tried."""
     job = JobFolder(spark, "search_separate_penalties", output_dir, paths(data_dir, RATINGS, PROBE_RATINGS))
-    pairs = job.table("pairs", lambda: penalty_pairs(RATINGS.read(spark, data_dir), PROBE_RATINGS.read(spark, data_dir)))
+    ratings, probe = RATINGS.read(spark, data_dir), PROBE_RATINGS.read(spark, data_dir)
+    pairs = job.table("pairs", lambda: penalty_pairs(ratings, probe))
     return pairs.orderBy(*best_first("movie_penalty", "user_penalty")).limit(1)
 
 
@@ -97,7 +99,8 @@ def converged_bias_model(
     job = JobFolder(spark, "converged_bias_model", output_dir, paths(data_dir, RATINGS), penalty=penalty)
     model = job.model(BiasModel, lambda: fit_converged(RATINGS.read(spark, data_dir), penalty))
     report = [model.details[name] for name in ("iterations", "error_bound", "converged")]
-    job.table("convergence", lambda: small_table(spark, [report], "iterations INT, error_bound DOUBLE, converged BOOLEAN"))
+    schema = "iterations INT, error_bound DOUBLE, converged BOOLEAN"
+    job.table("convergence", lambda: small_table(spark, [report], schema))
     return model.terms().where("term != 'mean'").withColumn("adjusted_mean", F.col("effect") + F.lit(model.mean))
 
 

@@ -9,25 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.defaults import MOVIE_USER, PENALTY
 from reelrate.models.bias import BiasModel, BiasRegressor
-from reelrate.models.defaults import MOVIE_USER, PENALTY
 from reelrate.models.updates import refreshed
-from reelrate.sources.feed import DEFAULT_BATCHES, batches_since, distinct_events
+from reelrate.operators.lookup import Dimension
+from reelrate.sources.feed import (
+    DEFAULT_BATCHES,
+    LATEST_VOTE_SCHEMA,
+    PAIR,
+    batches_since,
+    distinct_events,
+    latest_votes,
+    precedence,
+)
 from reelrate.sources.tables import RATING_FEED, RATINGS, paths, rated
 from reelrate.storage import files
 from reelrate.storage.job_folder import JobFolder
+from reelrate.storage.scratch import materialized
 from reelrate.storage.versioned import BatchLog, KeyedTable, list_versions, version_path
 
-PAIR = ["user_id", "movie_id"]
-STANDING_VOTE_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT, event_id BIGINT"
-# The greatest wins. Null sorts first, so an undated vote is the earliest and a stored row loses to an event.
-_PRECEDENCE = ("rated_at", "event_id", "rating")
-
-
-def latest_votes(votes: DataFrame) -> DataFrame:
-    """The winning vote of every user and movie, which may be a withdrawal. Works on streams too."""
-    winners = votes.groupBy(*PAIR).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
-    return winners.select(*PAIR, "winner.rating", "winner.rated_at", "winner.event_id")
+_CHANGE = "CASE WHEN rating IS NULL THEN 'delete' WHEN held.rating IS NULL THEN 'insert' ELSE 'update' END"
 
 
 class CurrentRatings:
@@ -38,26 +39,28 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, STANDING_VOTE_SCHEMA, PAIR)
+        self.table = KeyedTable(spark, folder, f"{LATEST_VOTE_SCHEMA}, change STRING", PAIR)
 
     def create(self, ratings: DataFrame) -> None:
         """Store version 0, unless it is there."""
         stored = rated(ratings).withColumn("event_id", F.lit(None).cast("long"))
-        self.table.snapshots.append(0, latest_votes(stored))
+        self.table.snapshots.append(0, latest_votes(stored).withColumn("change", F.lit("insert")))
 
     def apply(self, version: int, events: DataFrame) -> None:
         """Merge a batch of events. Those that are applied already, or are outdated, change nothing."""
-        held = self.table.read().join(events.select(*PAIR).distinct(), PAIR, "left_semi")
-        changes = (
-            latest_votes(events)
-            .join(held.select(*PAIR, F.struct(*_PRECEDENCE).alias("held")), PAIR, "left")
-            .where(F.col("held").isNull() | (F.struct(*_PRECEDENCE) > F.col("held")))
-        )
-        self.table.upsert(version, changes)
+        with materialized(latest_votes(events), events.sparkSession) as votes:
+            # While the batch is small enough to broadcast, the table is scanned but not shuffled.
+            held = self.table.read().join(Dimension(votes.select(*PAIR), *PAIR).join_side, PAIR, "left_semi")
+            changes = (
+                votes.join(held.select(*PAIR, precedence().alias("held")), PAIR, "left")
+                .where(F.col("held").isNull() | (precedence() > F.col("held")))
+                .withColumn("change", F.expr(_CHANGE))
+            )
+            self.table.upsert(version, changes)
 
     def read(self) -> DataFrame:
         """The standing ratings of the last complete version."""
-        return rated(self.table.read())
+        return self.table.read().where("change != 'delete'").drop("change")
 
 
 class ModelHistory:
@@ -67,7 +70,8 @@ class ModelHistory:
         self.spark = ratings.sparkSession
         self._ratings = ratings
         self._models = f"{folder}/models"
-        self._events = BatchLog(self.spark, f"{folder}/events", "event_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+        schema = "event_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE"
+        self._events = BatchLog(self.spark, f"{folder}/events", schema)
 
     def versions(self) -> list[int]:
         """The saved versions, oldest first."""
@@ -88,9 +92,10 @@ class ModelHistory:
         if version <= earlier[-1]:
             return
         known = self._events.read(earlier[1:])
+        votes = distinct_events(rated(events))
         # Matching the known events against the batch first leaves them unshuffled while the batch is small.
-        repeats = known.join(events.select("event_id").distinct(), "event_id", "left_semi")
-        self._events.append(version, distinct_events(rated(events)).join(repeats, "event_id", "left_anti"))
+        repeats = known.join(Dimension(votes.select("event_id"), "event_id").join_side, "event_id", "left_semi")
+        self._events.append(version, votes.join(repeats, "event_id", "left_anti"))
         history = self._ratings.unionByName(known, allowMissingColumns=True)
         self._save(version, refreshed(self.latest(), history, self._events.read([version])))
 

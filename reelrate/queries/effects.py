@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.defaults import MOVIE, MOVIE_PENALTY, PENALTY, USER
 from reelrate.functions.numbers import zero_if_noise
 from reelrate.models.bias import BiasRegressor, movie_effects
-from reelrate.models.defaults import MOVIE, MOVIE_PENALTY, PENALTY, USER
 from reelrate.models.updates import fold_in
 from reelrate.operators.coverage import flag_unseen
 from reelrate.operators.histogram import Bins, histogram

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrate.analysis.sketches import approximate_quantiles
+from reelrate.defaults import MOVIE_USER, PENALTY
 from reelrate.models.bias import BiasModel, BiasRegressor
-from reelrate.models.defaults import MOVIE_USER, PENALTY
 from reelrate.models.diagnostics import errors_by_genre, errors_by_novelty, errors_by_support, worst_predictions
 from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATINGS, rated
 

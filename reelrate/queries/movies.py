@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrate.analysis.rankings import best_per_genre, largest_effects, most_rated, popularity_ranking, titles_in_use
+from reelrate.defaults import MOVIE_PENALTY
 from reelrate.models.bias import movie_effects
-from reelrate.models.defaults import MOVIE_PENALTY
 from reelrate.sources.tables import MOVIES, PACKAGED_RATINGS, RATINGS
 
 
@@ -30,6 +30,8 @@ def top_movie_effects(spark: SparkSession, data_dir: str, *, k: int = 10, penalt
     return largest_effects(movie_effects(RATINGS.read(spark, data_dir), penalty), MOVIES.read(spark, data_dir), k)
 
 
-def best_movies_per_genre(spark: SparkSession, data_dir: str, *, k: int = 10, penalty: float = MOVIE_PENALTY) -> DataFrame:
+def best_movies_per_genre(
+    spark: SparkSession, data_dir: str, *, k: int = 10, penalty: float = MOVIE_PENALTY
+) -> DataFrame:
     """Each genre's best movies by shrunk effect, so that a few votes can't top the list."""
     return best_per_genre(movie_effects(RATINGS.read(spark, data_dir), penalty), MOVIES.read(spark, data_dir), k)

@@ -63,11 +63,13 @@ def movie_lookup(spark: SparkSession, data_dir: str, *, movie_id: int = 296) ->
     """All ratings of one movie, with its title. The id reaches both scans as a filter."""
     wanted = F.col("movie_id") == movie_id
     title = MOVIES.read(spark, data_dir).where(wanted).select("title").scalar()
-    return RATINGS.read(spark, data_dir).where(wanted).select("movie_id", title.alias("title"), "user_id", "rating", "rated_at")
+    votes = RATINGS.read(spark, data_dir).where(wanted)
+    return votes.select("movie_id", title.alias("title"), "user_id", "rating", "rated_at")
 
 
 def ratings_preview(spark: SparkSession, data_dir: str, *, k: int = 6) -> DataFrame:
     """The first ratings by user, movie, time and stars, with title and genres."""
     order = map(F.asc_nulls_last, ("user_id", "movie_id", "rated_at", "rating"))
     first = first_rows(RATINGS.read(spark, data_dir), k, *order, place="row_no")
-    return first.join(MOVIES.read(spark, data_dir), "movie_id", "left").select("row_no", *VOTE_COLUMNS, "title", "genres")
+    described = first.join(MOVIES.read(spark, data_dir), "movie_id", "left")
+    return described.select("row_no", *VOTE_COLUMNS, "title", "genres")

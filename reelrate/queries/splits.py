@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrate.defaults import MOVIE_USER, MOVIE_USER_WEEK, VALIDATION_SEED, VALIDATION_SHARE
 from reelrate.features import movie_cells, with_features
-from reelrate.models.defaults import MOVIE_USER, MOVIE_USER_WEEK
 from reelrate.operators.coverage import flag_unseen, keep_known, rows_not_in
 from reelrate.operators.nearest import with_nearest
 from reelrate.operators.sampling import draw_at_random
-from reelrate.plans.export import VALIDATION_SEED, VALIDATION_SHARE
 from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATINGS, rated
 
 

@@ -6,29 +6,20 @@ from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrate.features import with_features
-from reelrate.models.defaults import (
-    MOVIE_USER,
-    MOVIE_USER_AGE,
-    MOVIE_USER_WEEK,
-    MOVIE_USER_WEEK_GENRES,
-    PENALTY,
-    model_name,
-)
+from reelrate.defaults import MOVIE_USER, MOVIE_USER_AGE, MOVIE_USER_WEEK, MOVIE_USER_WEEK_GENRES, PENALTY, model_name
+from reelrate.features import training_table
 from reelrate.models.family import Spec
 from reelrate.models.lineup import PLAIN_MODELS, REGULARIZED_MOVIE, leaderboard, score_lineup, tuned
 from reelrate.models.tuning import backtest, cross_validate, penalty_sweep
 from reelrate.operators.coverage import keep_known
-from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATINGS, rated
+from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATINGS
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All nine standard models side by side, on the probe rows whose movie, user and week training knows."""
-    train, probe = map(rated, _train_and_probe(spark, data_dir, (*MOVIE_USER_WEEK_GENRES, "age")))
+    train, probe = _train_and_probe(spark, data_dir, (*MOVIE_USER_WEEK_GENRES, "age"))
     lineup = PLAIN_MODELS | REGULARIZED_MOVIE | tuned(MOVIE_USER, MOVIE_USER_AGE, MOVIE_USER_WEEK_GENRES)
-    known_keys = with_features(rated(RATINGS.read(spark, data_dir)), None, MOVIE_USER_WEEK)
-    scores = score_lineup(train, keep_known(probe, known_keys, MOVIE_USER_WEEK), lineup)
-    return leaderboard(scores).selectExpr("run_order", "model", "penalty", "n_rows AS test_rows", "rmse")
+    return leaderboard(score_lineup(train, keep_known(probe, train, MOVIE_USER_WEEK), lineup))
 
 
 def penalty_sweep_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +55,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str, *, first_year: int = 199
     return backtest(RATINGS.read(spark, data_dir), first_year, last_year)
 
 
-def _train_and_probe(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> list[DataFrame]:
+def _train_and_probe(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     movies = MOVIES.read(spark, data_dir)
-    return [with_features(table.read(spark, data_dir), movies, keys) for table in (RATINGS, PROBE_RATINGS)]
+    ratings, probe = RATINGS.read(spark, data_dir), PROBE_RATINGS.read(spark, data_dir)
+    return training_table(ratings, movies, keys), training_table(probe, movies, keys)

@@ -4,19 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrate.sources.tables import RATING_FEED
 
 DEFAULT_BATCHES = 3
 
+PAIR = ["user_id", "movie_id"]
+LATEST_VOTE_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT, event_id BIGINT"
+
 
 def distinct_events(feed: DataFrame) -> DataFrame:
     """Every event of a stored feed once."""
     return feed.dropDuplicates(["event_id"])
 
 
+def precedence() -> Column:
+    """Of two votes the greater wins. Null sorts first: an undated vote is the earliest, and no event the weakest."""
+    return F.struct("rated_at", "event_id", "rating")
+
+
+def latest_votes(votes: DataFrame) -> DataFrame:
+    """The winning vote of every user and movie, which may be a withdrawal. Works on streams too."""
+    winners = votes.groupBy(*PAIR).agg(F.max(precedence()).alias("winner"))
+    return winners.select(*PAIR, "winner.rating", "winner.rated_at", "winner.event_id")
+
+
 def batch_ends(feed: DataFrame, n_batches: int) -> list[int]:
     """Rising, exclusive limits of ``logged_at`` that cut the feed into batches of about equal size."""
     shares = [number / n_batches for number in range(1, n_batches + 1)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrate.operators.frames import small_table
+from reelrate.operators.lookup import Dimension
 from reelrate.storage import files
 
 
@@ -90,7 +91,10 @@ class KeyedTable:
         changed = self.changes.read(batches)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         newest = changed.withColumn("_age", age).where("_age = 1").drop("_age", "version")
-        return newest.unionByName(base.join(changed, self.keys, "left_anti")) if snapshot else newest
+        if not snapshot:
+            return newest
+        replaced = Dimension(changed.select(*self.keys).distinct(), *self.keys)
+        return newest.unionByName(base.join(replaced.join_side, self.keys, "left_anti"))
 
     def _layers(self) -> tuple[list[int], list[int]]:
         """The last snapshot, if any, and the batches after it."""

@@ -90,7 +90,8 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def replayed_feed(job: JobFolder, data_dir: str, n_batches: int) -> DataFrame:
     """The stored feed as a stream of about ``n_batches`` batches, from files in the job's folder ``landing``."""
-    landing = job.step("landing", lambda folder: write_in_batches(RATING_FEED.read(job.spark, data_dir), folder, n_batches))
+    feed = RATING_FEED.read(job.spark, data_dir)
+    landing = job.step("landing", lambda folder: write_in_batches(feed, folder, n_batches))
     return stream_feed(job.spark, landing, files_per_batch(job.spark, landing, n_batches))
 
 

@@ -47,7 +47,8 @@ class LoadedFiles(LiveTable):
         return parse_rating_lines(stream).withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)"))
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.joined.append(version, with_features(batch.where("status = 'ok'"), self.movies, ["title", "genres", "listed"]))
+        accepted = batch.where("status = 'ok'")
+        self.joined.append(version, with_features(accepted, self.movies, ["title", "genres", "listed"]))
         self.quarantine.append(version, batch.where("status != 'ok'").withColumnRenamed("status", "reason"))
         written = self.joined.read([version]).unionByName(self.quarantine.read([version]), allowMissingColumns=True)
         entries = written.groupBy("file_name").agg(

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.defaults import MOVIE_USER, MOVIE_USER_AGE, PENALTY, TARGET_RMSE
 from reelrate.features import with_features
 from reelrate.functions.times import rating_week
 from reelrate.models.bias import BiasModel
-from reelrate.models.defaults import MOVIE_USER, MOVIE_USER_AGE, PENALTY, TARGET_RMSE
 from reelrate.plans.training import saved_model
 from reelrate.sources.feed import DEFAULT_BATCHES
 from reelrate.sources.tables import MOVIES, RATING_FEED, RATINGS, VOTE_COLUMNS, paths, rated

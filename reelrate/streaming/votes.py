@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.defaults import MOVIE_PENALTY
 from reelrate.functions.times import DAY_SECONDS, rating_week
-from reelrate.models.defaults import MOVIE_PENALTY
 from reelrate.operators.lookup import Dimension, attach
-from reelrate.plans.updates import PAIR, STANDING_VOTE_SCHEMA, latest_votes
-from reelrate.sources.feed import DEFAULT_BATCHES
+from reelrate.sources.feed import DEFAULT_BATCHES, LATEST_VOTE_SCHEMA, PAIR, latest_votes
 from reelrate.sources.tables import RATING_FEED, paths, rated
 from reelrate.storage.job_folder import JobFolder
 from reelrate.storage.versioned import KeyedTable
@@ -32,11 +31,14 @@ class MovieFigures(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, penalty: float = MOVIE_PENALTY) -> None:
         super().__init__(spark, folder)
         self.penalty = penalty
-        self.movies = KeyedTable(spark, f"{folder}/movies", "movie_id BIGINT, n_ratings BIGINT, stars DOUBLE", ["movie_id"])
+        schema = "movie_id BIGINT, n_ratings BIGINT, mean_rating DOUBLE, stars DOUBLE"
+        self.movies = KeyedTable(spark, f"{folder}/movies", schema, ["movie_id"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
         events = first_occurrences(rated(stream).select("event_id", "movie_id", "rating"), ["event_id"])
-        return events.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("stars"))
+        return events.groupBy("movie_id").agg(
+            F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"), F.sum("rating").alias("stars")
+        )
 
     def commit(self, batch: DataFrame, version: int) -> None:
         self.movies.upsert(version, batch)
@@ -45,7 +47,7 @@ class MovieFigures(LiveTable):
         movies = self.movies.read()
         mean = movies.selectExpr("try_divide(sum(stars), sum(n_ratings))").scalar()
         effect = (F.col("stars") - F.col("n_ratings") * mean) / (F.col("n_ratings") + self.penalty)
-        return movies.select("movie_id", "n_ratings", F.expr("stars / n_ratings AS mean_rating"), effect.alias("effect"))
+        return movies.select("movie_id", "n_ratings", "mean_rating", effect.alias("effect"))
 
 
 class WeeklyFigures(LiveTable):
@@ -90,7 +92,7 @@ class UserFigures(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.votes = KeyedTable(spark, f"{folder}/votes", STANDING_VOTE_SCHEMA, PAIR)
+        self.votes = KeyedTable(spark, f"{folder}/votes", LATEST_VOTE_SCHEMA, PAIR)
         schema = "user_id BIGINT, n_standing BIGINT, n_withdrawn BIGINT, mean_rating DOUBLE"
         self.users = KeyedTable(spark, f"{folder}/users", schema, ["user_id"])
 

@@ -27,12 +27,12 @@ TITLES = [
     "Long Number (19999)",
     "Series (2001-2003)",
     "Open ( 2007 - )",
-    "\t Padded (1999)　 ",
+    "\t Padded (1999)\u3000\u00a0",
     "Two (1980) (1932)",
     '"Quoted": Part::2 (1998)',
     "Ancient (7)",
     "Future (2150)",
-    "Жув é \U0001f39e (1987)",
+    "Жув e\u0301 \U0001f39e (1987)",
 ]
 GENRES = [
     None,
@@ -65,13 +65,21 @@ DAMAGED_RATING_LINES = [
     " 1::2::3::4",
     "1:::2::3::4",
     "::::::",
-    "١::2::3::4",
+    "\u0661::2::3::4",
     "1234567890123456789::2::3::4",
     "1::2::3::12345678901",
     "1::2::5.5::4",
 ]
 UNUSUAL_RATING_LINES = ["007::0296::4.50::0000000001", "999999999999999999::3::0::9999999999"]
-DAMAGED_MOVIE_LINES = ["", "movie::title::genres", "m5::Bad (1990)::Drama", "3", "4::Short", "5::A (1950)::b::c", "006:::x"]
+DAMAGED_MOVIE_LINES = [
+    "",
+    "movie::title::genres",
+    "m5::Bad (1990)::Drama",
+    "3",
+    "4::Short",
+    "5::A (1950)::b::c",
+    "006:::x",
+]
 
 
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:

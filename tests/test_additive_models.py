@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 
+from reelrate.defaults import MOVIE, MOVIE_USER, PENALTY, USER
 from reelrate.models.bias import BiasModel, BiasRegressor
 from reelrate.models.converged import fit_converged
-from reelrate.models.defaults import MOVIE, MOVIE_USER, PENALTY, USER
 from reelrate.models.family import Spec
 from reelrate.models.lineup import leaderboard, plain, score_lineup
 from reelrate.models.metrics import rmse

@@ -30,10 +30,8 @@ def test_a_job_fills_the_output_folder_itself(odd_dir, tmp_path):
     assert {"columns", "totals", "genres", "movies", "rating_values"} <= {path.name for path in tmp_path.iterdir()}
 
 
-@pytest.mark.parametrize(
-    "arguments", [["nothing", "x"], ["genre_counts"], ["genre_counts", "x", "--set", "k=1"], ["genre_counts", "x", "--set", "k"]]
-)
-def test_mistakes_end_with_a_usage_message(arguments, capsys):
+@pytest.mark.parametrize("line", ["nothing x", "genre_counts", "genre_counts x --set k=1", "genre_counts x --set k"])
+def test_mistakes_end_with_a_usage_message(line, capsys):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(line.split())
     assert "usage:" in capsys.readouterr().err

@@ -26,7 +26,7 @@ def test_titles_split_into_name_and_year(spark):
         "A (2007-)": ("A", 2007),
         "A ( 12 - 3)": ("A", 12),
         "A  (1999)": ("A ", 1999),
-        "\t　A (1999) \u0085": ("A", 1999),
+        "\t\u3000A (1999)\u00a0\u0085": ("A", 1999),
         "Two\nLines (1999)": ("Two\nLines", 1999),
         "A ()": ("A", None),
         "A (-1999)": ("A", None),
@@ -36,8 +36,8 @@ def test_titles_split_into_name_and_year(spark):
         " (1999)": ("(1999)", None),
         "A (c. 1950)": ("A (c. 1950)", None),
         "A (2001–2003)": ("A (2001–2003)", None),
-        "A (١٩)": ("A (١٩)", None),
-        "A (1999)​": ("A (1999)​", None),
+        "A (\u0661\u0669)": ("A (\u0661\u0669)", None),
+        "A (1999)\u200b": ("A (1999)\u200b", None),
         "  ": ("", None),
         None: (None, None),
     }

@@ -7,7 +7,12 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from reelrate.plans.comparisons import four_effect_run, model_comparison_run, packaged_comparison_run, report_results_run
+from reelrate.plans.comparisons import (
+    four_effect_run,
+    model_comparison_run,
+    packaged_comparison_run,
+    report_results_run,
+)
 from reelrate.plans.export import load_ratings_export
 from reelrate.plans.reports import exploration_report, ratings_range_audit
 from reelrate.plans.updates import CurrentRatings, ModelHistory, merge_rating_feed, refresh_movie_user_model

@@ -32,9 +32,14 @@ def taste_dir(tmp_path_factory) -> str:
     odd = [(WIDE, WIDE, None, 0), (WIDE + 1, WIDE + 1, 10.0, None), *[votes[0]] * 50]
     cold = [(-1, WIDE, 3.0, None), (WIDE, -1, 3.0, 0), (-1, -1, None, None), (*votes[-1][:2], None, votes[-1][3])]
     # The titles are made up for the test.
-    movies = [(WIDE + movie, f"Film {movie} ({1950 + movie})" if movie % 9 else None, "AB"[movie % 2]) for movie in range(55)]
+    movies = [(WIDE + n, f"Film {n} ({1950 + n})" if n % 9 else None, "AB"[n % 2]) for n in range(55)]
     probe = [(probe_id, *row) for probe_id, row in enumerate(votes[4400:] + cold)]
-    return write_tables(tmp_path_factory.mktemp("taste"), ratings=votes[:4400] + odd, probe_ratings=probe, movies=movies)
+    folder = tmp_path_factory.mktemp("taste")
+    return write_tables(folder, ratings=votes[:4400] + odd, probe_ratings=probe, movies=movies)
+
+
+def shrunk_mean(residuals: pd.Series) -> float:
+    return residuals.sum() / (len(residuals) + 5.5)
 
 
 def held_out_errors(predictions, data_dir) -> dict[str, float]:
@@ -45,12 +50,13 @@ def held_out_errors(predictions, data_dir) -> dict[str, float]:
     assert (scored.groupby(["user_id", "movie_id", "rated_at"]).prediction.nunique() == 1).all()
 
     mean = train.rating.mean()
-    movie = (train.rating - mean).groupby(train.movie_id).agg(lambda x: x.sum() / (len(x) + 5.5))
-    user = (train.rating - mean - train.movie_id.map(movie)).groupby(train.user_id).agg(lambda x: x.sum() / (len(x) + 5.5))
+    movie = (train.rating - mean).groupby(train.movie_id).agg(shrunk_mean)
+    user = (train.rating - mean - train.movie_id.map(movie)).groupby(train.user_id).agg(shrunk_mean)
     scored["additive"] = mean + scored.movie_id.map(movie) + scored.user_id.map(user)
     scored["movie_mean"] = scored.movie_id.map(train.groupby("movie_id").rating.mean())
     known = scored.dropna(subset=["rating", "additive"])
-    return {name: np.sqrt(np.mean((known[name] - known.rating) ** 2)) for name in ("prediction", "additive", "movie_mean")}
+    models = ("prediction", "additive", "movie_mean")
+    return {name: np.sqrt(np.mean((known[name] - known.rating) ** 2)) for name in models}
 
 
 @pytest.mark.parametrize(("tables", "gain"), [("taste_dir", 0.8), ("small_dir", 0.97)])
@@ -73,7 +79,8 @@ def best_unrated(scores: pd.DataFrame, rated_pairs, k: int) -> list[tuple]:
     skipped, lists = set(rated_pairs), []
     for query, row in scores.iterrows():
         ranked = sorted((-round(score, 10), movie) for movie, score in row.items() if (query, movie) not in skipped)
-        lists += [(query, place, movie, pytest.approx(-score, abs=1e-9)) for place, (score, movie) in enumerate(ranked[:k], 1)]
+        for place, (score, movie) in enumerate(ranked[:k], 1):
+            lists.append((query, place, movie, pytest.approx(-score, abs=1e-9)))
     return lists
 
 
@@ -92,21 +99,23 @@ def random_model(at_scale, monkeypatch):
         return small_table(at_scale, list(enumerate(values.tolist())), f"{key} BIGINT, {column}")
 
     # Users 0, 1 and 2 have rated every movie, all but three, and the better two thirds.
-    pairs = [(user, int(movie)) for user, count in enumerate([300, 297, 200]) for movie in np.argsort(-movie_effects)[:count]]
+    best_first = np.argsort(-movie_effects).tolist()
+    pairs = [(user, movie) for user, count in enumerate([300, 297, 200]) for movie in best_first[:count]]
     pairs += [(user, int(movie)) for user in range(3, 60) for movie in rng.integers(0, 300, 20)]
     ratings = small_table(at_scale, [(*pair, 3.0) for pair in pairs], "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     effects = {
         key: ratings.groupBy(key).count().toDF(key, "n_ratings").join(table(key, "effect DOUBLE", values), key)
         for key, values in (("movie_id", movie_effects), ("user_id", user_effects))
     }
-    factors = [table(key, "factors ARRAY<DOUBLE>", values) for key, values in (("user_id", users), ("movie_id", movies))]
+    factors = table("user_id", "factors ARRAY<DOUBLE>", users), table("movie_id", "factors ARRAY<DOUBLE>", movies)
     model = FactorModel(BiasModel(at_scale, len(pairs), 3.0, effects, 0), *factors)
     return model, ratings, pairs, users, movies, 3 + user_effects[:, None] + movie_effects
 
 
 def test_additive_recommendations_are_exact(random_model):
     model, ratings, pairs, _, _, additive = random_model
-    assert sorted(recommend_by_effects(model.bias, ratings, 10).collect()) == best_unrated(pd.DataFrame(additive), pairs, 10)
+    found = recommend_by_effects(model.bias, ratings, 10)
+    assert sorted(found.collect()) == best_unrated(pd.DataFrame(additive), pairs, 10)
 
 
 def test_factor_recommendations_are_exact(random_model):
@@ -130,9 +139,9 @@ def test_recommendations_follow_from_the_saved_model(spark, taste_dir, tmp_path)
         return pd.read_parquet(tmp_path / "model" / name).set_index(key).sort_index()[column]
 
     users, movies = (saved(f"bias/effects/{key}", key, "effect") for key in ("user_id", "movie_id"))
-    tastes = np.stack(saved("user_factors", "user_id", "factors")) @ np.stack(saved("movie_factors", "movie_id", "factors")).T
+    p, q = (np.stack(saved(f"{kind}_factors", f"{kind}_id", "factors")) for kind in ("user", "movie"))
     train = read_rated(taste_dir)
-    scores = pd.DataFrame(train.rating.mean() + tastes, users.index, movies.index).add(users, axis=0) + movies
+    scores = pd.DataFrame(train.rating.mean() + p @ q.T, users.index, movies.index).add(users, axis=0) + movies
     assert sorted(found.collect()) == best_unrated(scores, zip(train.user_id, train.movie_id, strict=True), 3)
 
 

@@ -33,7 +33,8 @@ def test_audiences_per_year_over_all_years_and_for_any_span(request, spark, tmp_
 
     span = "rating_year BETWEEN 1999 AND 2003"
     exact = f"SELECT genre, {EXACT} FROM {GENRE_VOTES} WHERE {span} GROUP BY genre"
-    assert_close_counts(audience(spark.read.parquet(str(tmp_path / "sketches")).where(span), "genre"), run_sql(exact, data_dir))
+    sketches = spark.read.parquet(str(tmp_path / "sketches"))
+    assert_close_counts(audience(sketches.where(span), "genre"), run_sql(exact, data_dir))
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])

@@ -29,7 +29,8 @@ def strata(ratings: pd.Series) -> np.ndarray:
 
 def assert_exact_draw(result: pd.DataFrame, drawn: pd.Series, source: pd.DataFrame, one_in: int) -> None:
     columns = list(VOTE_COLUMNS)
-    pd.testing.assert_frame_equal(*(table[columns].sort_values(columns, ignore_index=True) for table in (result, source)))
+    kept, given = (table[columns].sort_values(columns, ignore_index=True) for table in (result, source))
+    pd.testing.assert_frame_equal(kept, given)
     for _, flags in drawn.groupby(strata(result.rating)):
         assert flags.sum() == math.ceil(len(flags) / one_in)
 

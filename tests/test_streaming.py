@@ -88,5 +88,5 @@ def test_a_second_run_loads_only_new_files(spark, tmp_path):
         ("ratings-1.dat", 2, 1, 1, 3.0),
         ("ratings-2.dat", 0, 1, 0, None),
     ]
-    joined = LoadedFiles(spark, output, None).joined.read()
-    assert sorted(joined.select("movie_id", "title", "genres").collect()) == [(2, "Kite (1990)", "Drama"), (3, None, None)]
+    joined = LoadedFiles(spark, output, None).joined.read().select("movie_id", "title", "genres")
+    assert sorted(joined.collect()) == [(2, "Kite (1990)", "Drama"), (3, None, None)]
