@@ -28,8 +28,8 @@ from reelrate.storage.scratch import materialize
 class FactorSettings:
     """The length of the factor vectors, the penalty on their squares, and the number of alternations."""
 
-    rank: int = 6
-    penalty: float = 10.0
+    rank: int = 4
+    penalty: float = 8.0
     iterations: int = 5
     seed: int = 1
 

@@ -85,11 +85,14 @@ def recommend_by_factors(model: FactorModel, ratings: DataFrame, k: int, cell_si
         "movie_id AS item_id", "array_append(factors, effect) AS vector"
     )
     already_rated = rated(ratings).selectExpr("user_id AS query_id", "movie_id AS item_id")
+    # Scores that differ in their last bit can give equal predictions, so those are ranked again.
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id"))
     return (
         top_matches(users, PotentialTiers(movies, users, cell_size), k, already_rated)
         .withColumnsRenamed({"query_id": "user_id", "item_id": "movie_id"})
         .join(model.bias.effects["user_id"], "user_id")
-        .selectExpr("user_id", "place", "movie_id", f"{sql_double(model.bias.mean)} + effect + score AS prediction")
+        .withColumn("prediction", F.expr(f"{sql_double(model.bias.mean)} + effect + score"))
+        .select("user_id", place.alias("place"), "movie_id", "prediction")
     )
 
 

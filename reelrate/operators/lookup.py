@@ -104,7 +104,7 @@ class Facts:
 
     def _hot(self, keys: tuple[str, ...]) -> DataFrame | None:
         if keys not in self._hot_keys:
-            self._hot_keys[keys] = _find_hot_keys(self.rows, keys)
+            self._hot_keys[keys] = None if self.rows.isStreaming else _find_hot_keys(self.rows, keys)
         return self._hot_keys[keys]
 
 

@@ -12,6 +12,10 @@ from reelrate.storage.scratch import materialize
 
 CHUNK = "_chunk"
 
+_BEFORE = (Window.unboundedPreceding, -1)
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def ordered_chunks(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Cut ``rows`` into consecutive ranges of ``order``, numbered upward in the column ``CHUNK``.
@@ -26,30 +30,32 @@ def with_running_totals(
 ) -> DataFrame:
     """Add two columns per entry of ``sums``, both within the groups of ``by``.
 
-    ``name`` is the sum up to and including the row, and ``name_total`` that of the whole group.
+    ``name`` is the sum up to and including the row, and ``name_total`` that of the whole group; the
+    values must not be null.
+
     Each range of the order is summed by its own task and then shifted by the ranges before it, so
     the only window over a whole group sees one row per range.
     """
     chunks = ordered_chunks(rows, *by, *order)
+    chunk = Window.partitionBy(*by, CHUNK).orderBy(*order)
+    so_far = {name: F.sum(value).over(chunk.rowsBetween(*_UP_TO_HERE)) for name, value in sums.items()}
+    if len(chunks.inputFiles()) <= 1:
+        totals = {f"{name}_total": F.sum(value).over(chunk.rowsBetween(*_ALL)) for name, value in sums.items()}
+        return chunks.withColumns(so_far | totals).drop(CHUNK)
+
     group = Window.partitionBy(*by).orderBy(CHUNK)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         chunks.groupBy(*by, CHUNK)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .select(
             *by,
             CHUNK,
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in sums),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in sums),
+            *(F.coalesce(F.sum(name).over(group.rowsBetween(*_BEFORE)), F.lit(0)).alias(name) for name in sums),
+            *(F.sum(name).over(group.rowsBetween(*_ALL)).alias(f"{name}_total") for name in sums),
         )
     )
-    so_far = Window.partitionBy(*by, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        null_safe_join(chunks, offsets, [*by, CHUNK], "left")
-        .withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in sums.items()})
-        .drop(CHUNK)
-    )
+    shifted = {name: F.col(name) + within_chunk for name, within_chunk in so_far.items()}
+    return null_safe_join(chunks, offsets, [*by, CHUNK], "left").withColumns(shifted).drop(CHUNK)
 
 
 def first_rows(rows: DataFrame, k: int, *order: Column | str, place: str = "place") -> DataFrame:
@@ -63,7 +69,7 @@ def with_shared_places(counts: DataFrame, count: str, place: str = "place") -> D
     Only the distinct counts are ranked. Counts that add up to N take fewer than sqrt(2N) distinct
     values, a few million for trillions of ratings. ``counts`` is read twice.
     """
-    larger = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    larger = Window.orderBy(F.desc(count)).rowsBetween(*_BEFORE)
     places = (
         counts.groupBy(count)
         .agg(F.count("*").alias("_ties"))

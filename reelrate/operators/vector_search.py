@@ -53,7 +53,8 @@ class PotentialTiers:
         measured = items.withColumns({"offset": F.element_at("vector", -1), "reach": self._reach()})
         potential = F.col("offset") + typical * F.col("reach")
         ranked = with_running_totals(measured, [potential.desc(), "item_id"], {"rank": F.lit(1)})
-        self.items = materialize(ranked.withColumn("cell", F.expr(f"int(log2((rank - 1) DIV {cell_size} + 1))")))
+        tier = F.expr(f"int(log2((rank - 1) DIV {cell_size} + 1)) AS cell")
+        self.items = materialize(ranked.select(*measured.columns, tier))
         self._lengths = [typical * scale for scale in (0, 0.25, 0.5, 0.75, 1, 1.5, 2, 3, 4)]
         ceilings = ", ".join(f"max(offset + {sql_double(step)} * reach)" for step in self._lengths)
         # Doubling sizes leave fewer than 64 tiers.
@@ -129,17 +130,14 @@ def top_matches(queries: DataFrame, index: Index, k: int, excluded: DataFrame) -
 
     The pairs ``(query_id, item_id)`` in ``excluded`` are skipped. ``queries`` is read several times.
     """
-    # One row per cell, and an index has a bounded number of those.
-    shards = F.broadcast(index.items.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {_SHARD_SIZE})) AS shards")))
-    items = index.items.join(shards, "cell").selectExpr(
-        "item_id", "vector", "cell", "int(pmod(xxhash64(item_id), shards)) AS shard"
-    )
-    items = materialize(items)
+    # An index has a bounded number of cells.
+    sizes = dict(index.items.groupBy("cell").count().collect())
+    per_cell = (math.ceil(sizes.get(cell, 1) / _SHARD_SIZE) for cell in range(max(sizes, default=0) + 1))
+    shards = f"get(array({', '.join(map(str, per_cell))}), cell)"
+    items = index.items.selectExpr("item_id", "vector", "cell", f"int(pmod(xxhash64(item_id), {shards})) AS shard")
 
     def search(visitors: DataFrame) -> DataFrame:
-        visits = visitors.join(shards, "cell").selectExpr(
-            "query_id", "vector", "cell", "explode(sequence(0, shards - 1)) AS shard"
-        )
+        visits = visitors.selectExpr("query_id", "vector", "cell", f"explode(sequence(0, {shards} - 1)) AS shard")
         return _search_shards(materialize(visits), items, excluded, k)
 
     at_home = materialize(_best(search(queries.withColumn("cell", index.home())), k))

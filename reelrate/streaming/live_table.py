@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrate.session import unless_set
+from reelrate.session import is_local, unless_set
 from reelrate.sources.feed import stream_feed, write_in_batches
 from reelrate.sources.tables import RATING_FEED
 from reelrate.storage.job_folder import JobFolder
@@ -60,7 +60,7 @@ class LiveTable(ABC):
             .foreachBatch(self._take)
         )
         # A query keeps the settings that it was started with.
-        with unless_set(stream.sparkSession, STATE_SETTINGS):
+        with unless_set(stream.sparkSession, STATE_SETTINGS | _local_settings(stream.sparkSession)):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -99,3 +99,9 @@ def files_per_batch(spark: SparkSession, path: str, n_batches: int) -> int:
     """How many of the files at ``path`` a batch must take for ``n_batches`` to cover them."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
     return max(1, math.ceil(len(found) / n_batches))
+
+
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """Streams never merge small partitions, and Spark's default of 200 state stores swamps one machine."""
+    context = spark.sparkContext
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local(spark) else {}
