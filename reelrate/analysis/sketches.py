@@ -12,6 +12,8 @@ from reelrate.functions.numbers import sql_doubles
 from reelrate.functions.times import rating_year
 from reelrate.operators.lookup import Dimension, attach
 
+# One task merges the summaries of all partitions, so their number must not grow with the data.
+_MOST_SUMMARIES = 8192
 # 2^14 registers give a standard error of 0.8%, so 5% is six standard errors.
 _SKETCH_BITS = 14
 # By default Spark sorts a task's rows once it holds 128 sketched groups; this many take 32 MB at most.
@@ -23,6 +25,7 @@ def audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     catalogue = Dimension(movies.select("movie_id", genre_set().alias("names")), "movie_id")
     return (
         attach(ratings.where("rated_at IS NOT NULL").withColumn("rating_year", rating_year()), catalogue, how="inner")
+        .coalesce(_MOST_SUMMARIES)
         .withColumn("genre", F.explode("names"))
         .groupBy("genre", "rating_year")
         .agg(
@@ -49,7 +52,7 @@ def heavy_hitters(ratings: DataFrame, one_in: int = 1000) -> DataFrame:
     are then counted, which removes the false alarms.
     """
     kinds = ("movie", "user")
-    candidates = ratings.freqItems([f"{kind}_id" for kind in kinds], 1 / (one_in + 1)).first()
+    candidates = ratings.coalesce(_MOST_SUMMARIES).freqItems([f"{kind}_id" for kind in kinds], 1 / (one_in + 1)).first()
     # All other ids are counted together under null, to get the total.
     listed = [
         F.expr(f"if({kind}_id IN ({', '.join(['NULL', *map(str, ids)])}), {kind}_id, NULL) AS {kind}")
@@ -70,8 +73,10 @@ def approximate_quantiles(
 ) -> DataFrame:
     """``(probability, n_values, value)``, each value within ``1 / accuracy`` of its rank."""
     wanted = sql_doubles(probabilities)
-    return rows.agg(
-        F.count(value).alias("n_values"), F.percentile_approx(value, F.expr(wanted), accuracy).alias("found")
-    ).selectExpr("n_values", "found", f"posexplode({wanted}) AS (position, probability)").selectExpr(
-        "probability", "n_values", "found[position] AS value"
+    found = F.percentile_approx(value, F.expr(wanted), accuracy)
+    return (
+        rows.coalesce(_MOST_SUMMARIES)
+        .agg(F.count(value).alias("n_values"), found.alias("found"))
+        .selectExpr("n_values", "found", f"posexplode({wanted}) AS (position, probability)")
+        .selectExpr("probability", "n_values", "found[position] AS value")
     )

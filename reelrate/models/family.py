@@ -4,8 +4,8 @@ An additive model predicts the training mean plus one effect per key. The effect
 each, in order: a level's effect is the sum of what the earlier terms left unexplained in its rows,
 divided by the number of those rows plus a penalty. The penalty shrinks thinly supported levels.
 
-Models that reach the same key at the same depth share one aggregation and one table, which holds an
-array with an effect for each of them. A grid of 41 penalties thus takes as many passes as a single
+Models that reach the same key at the same depth share a stage: one aggregation, and one table with an
+effect for each of them. A grid of 41 penalties thus takes as many passes over the ratings as a single
 fit, and the ratings are never multiplied by the grid. The arithmetic is assembled as SQL text,
 since hundreds of terms take seconds to build from ``Column`` objects.
 """
@@ -13,6 +13,7 @@ since hundreds of terms take seconds to build from ``Column`` objects.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,7 @@ from reelrate.operators.lookup import Dimension, Facts
 from reelrate.operators.nearest import attach_nearest
 from reelrate.storage.scratch import materialize
 
+# With more models than this in one aggregation, its sums are far wider than a rating.
 _FEW_MODELS = 8
 
 
@@ -73,8 +75,10 @@ class ModelFamily:
             self._members.setdefault(_stage(term), []).append(term)
 
         self._tables: dict[str, Dimension] = {}
+        self._carried: set[str] = set()
         self.n_ratings, self.mean = self._fit_first_effects()
         for depth in range(2, max(len(spec.keys) for spec in self.specs) + 1):
+            self._carry_large_tables(depth)
             stages = self._stages_at(depth)
             fits = [partial(self._fit_later_effects, stage) for stage in stages]
             self._tables.update(zip(stages, concurrently(train.sparkSession, fits), strict=True))
@@ -118,6 +122,25 @@ class ModelFamily:
     def _key(self, stage: str) -> str:
         return self._members[stage][0].keys[-1]
 
+    def _inputs(self, stage: str) -> list[str]:
+        """The earlier stages that a stage builds on and that the training rows don't carry yet."""
+        earlier = {_stage(term) for member in self._members[stage] for term in member.prefixes()[:-1]}
+        return sorted(earlier - self._carried)
+
+    def _carry_large_tables(self, depth: int) -> None:
+        """Store the training rows with each narrow table that several stages would otherwise shuffle them for."""
+        uses = Counter(name for stage in self._members if stage not in self._tables for name in self._inputs(stage))
+        large = [
+            stage
+            for stage in self._stages_at(depth - 1)
+            if uses[stage] > 1
+            and (depth == 2 or len(self._members[stage]) <= _FEW_MODELS)
+            and self._tables[stage].broadcast_side is None
+        ]
+        if large:
+            self._train = Facts(materialize(self._train.attach(*map(self._tables.get, large), how="inner")))
+            self._carried.update(large)
+
     def _fit_first_effects(self) -> tuple[int, float | None]:
         """Fit the effects that follow the mean directly, and return the training count and mean.
 
@@ -139,14 +162,13 @@ class ModelFamily:
 
     def _fit_later_effects(self, stage: str) -> Dimension:
         earlier_models = [Spec(member.keys[:-1], member.penalty) for member in self._members[stage]]
-        needed = {_stage(term) for model in earlier_models for term in model.prefixes()}
         effects = ", ".join(
             f"sum(`{self.label}` - ({self.prediction(model)})) / (count(*) + {sql_double(model.penalty)})"
             for model in earlier_models
         )
         stored = f"array({effects})" if len(earlier_models) > 1 else effects
         key = self._key(stage)
-        rows = self._train.attach(*(table for name, table in self._tables.items() if name in needed), how="inner")
+        rows = self._train.attach(*map(self._tables.get, self._inputs(stage)), how="inner")
         # Rows that carry only first effects are much narrower than their sums under a whole grid.
         if len(earlier_models) > _FEW_MODELS and len(earlier_models[0].keys) == 1:
             rows = self._train.gather(rows, key)

@@ -37,15 +37,16 @@ class Index(Protocol):
     def home(self) -> Column:
         """The most promising cell for a query's ``vector``."""
 
-    def reachable(self) -> Column:
-        """All cells that may hold a score of at least ``threshold`` for a query's ``vector``."""
+    def with_reachable(self, queries: DataFrame) -> DataFrame:
+        """Add ``cells``: all that may hold a score of at least ``threshold`` for the query's ``vector``."""
 
 
 class PotentialTiers:
     """For items ``(factors…, offset)`` and queries ``(factors…, 1)``, where a few items outshine the rest.
 
     An item can score at most its offset plus the product of the two lengths. The items are ranked by
-    that potential for a typical query, and each tier is twice as large as the one before.
+    that potential for a typical query, and each tier is twice as large as the one before. A tier keeps
+    its highest potential for a few query lengths, and its longest item to extend those to any length.
     """
 
     def __init__(self, items: DataFrame, queries: DataFrame, cell_size: int = CELL_SIZE) -> None:
@@ -62,22 +63,23 @@ class PotentialTiers:
 
     @staticmethod
     def _reach() -> Column:
+        """The length of the factors."""
         return length(F.expr("slice(vector, 1, size(vector) - 1)"))
 
     def home(self) -> Column:
         return F.lit(0)
 
-    def reachable(self) -> Column:
+    def with_reachable(self, queries: DataFrame) -> DataFrame:
         def bound(longest: float, ceilings: list[float]) -> str:
             steps = (
-                f"{sql_double(ceiling + _SLACK)} + greatest(r - {sql_double(step)}, 0) * {sql_double(longest)}"
+                f"{sql_double(ceiling + _SLACK)} + greatest(reach - {sql_double(step)}, 0) * {sql_double(longest)}"
                 for step, ceiling in zip(self._lengths, ceilings, strict=True)
             )
             return f"least({', '.join(steps)})"
 
         cells = ["0", *(f"if({bound(*tier)} >= threshold, {cell}, NULL)" for cell, *tier in self._tiers)]
-        reach = "sqrt(aggregate(slice(vector, 1, size(vector) - 1), 0D, (sum, x) -> sum + x * x))"
-        return F.expr(f"transform(array({reach}), r -> array_compact(array({', '.join(cells)})))[0]")
+        in_reach = F.expr(f"array_compact(array({', '.join(cells)}))")
+        return queries.withColumn("reach", self._reach()).withColumn("cells", in_reach)
 
 
 class SphereCells:
@@ -105,7 +107,7 @@ class SphereCells:
 
         return nearest_centre("vector")
 
-    def reachable(self) -> Column:
+    def with_reachable(self, queries: DataFrame) -> DataFrame:
         centres = self._centres
 
         @F.arrow_udf("array<int>")
@@ -122,7 +124,7 @@ class SphereCells:
             offsets = np.concatenate(counts).cumsum().astype(np.int32)
             return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
 
-        return cells_in_reach("vector", "threshold")
+        return queries.withColumn("cells", cells_in_reach("vector", "threshold"))
 
 
 def top_matches(queries: DataFrame, index: Index, k: int, excluded: DataFrame) -> DataFrame:
@@ -142,11 +144,8 @@ def top_matches(queries: DataFrame, index: Index, k: int, excluded: DataFrame) -
 
     at_home = materialize(_best(search(queries.withColumn("cell", index.home())), k))
     thresholds = at_home.where(F.col("place") == k).selectExpr("query_id", "score AS threshold")
-    travellers = (
-        queries.join(thresholds, "query_id", "left")
-        .fillna(-math.inf, subset=["threshold"])
-        .withColumn("cell", F.explode_outer(F.array_remove(index.reachable(), index.home())))
-    )
+    challenged = queries.join(thresholds, "query_id", "left").fillna(-math.inf, subset=["threshold"])
+    travellers = index.with_reachable(challenged).withColumn("cell", F.explode(F.array_remove("cells", index.home())))
     return _best(at_home.drop("place").unionByName(search(travellers)), k)
 
 
