@@ -42,8 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.name is None:
-        for name, command in commands.items():
-            print(f"{name:30} {inspect.getdoc(command).splitlines()[0]}")
+        print("\n".join(f"{name:30} {inspect.getdoc(command).splitlines()[0]}" for name, command in commands.items()))
         return
     if options.name not in commands or options.data_dir is None:
         parser.error("give one of the names that a run without arguments lists, and a data folder")
