@@ -10,6 +10,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -57,6 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except TypeError as problem:
         parser.error(f"{options.name} {problem}")
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelrate").setLevel(logging.INFO)
     spark = get_session(options.master)
     result = command(spark, options.data_dir, **settings)
     if options.output_dir and not writes_itself:

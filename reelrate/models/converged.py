@@ -12,6 +12,8 @@ and the fit stops on that guarantee rather than on a small step.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,8 @@ def fit_converged(
         size, error_bound = _residual_size(state)
         state = state.withColumn("direction", F.expr("residual / diagonal") + size / size_before * F.col("direction"))
         iterations += 1
+    if error_bound > tolerance:
+        warnings.warn(f"effects may be off by {error_bound:.2g} after {iterations} iterations", stacklevel=2)
 
     movies = state.select("movie_id", "n_ratings", "effect")
     effects = {"movie_id": movies, "user_id": system.user_effects(movies)}

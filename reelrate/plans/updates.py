@@ -1,7 +1,8 @@
 """Jobs that take in the vote feed batch by batch.
 
 A version is numbered by the ``logged_at`` up to which it is complete. Run again on the same folder,
-a job goes on from there, whether it was stopped or the feed has grown since.
+a job goes on from there, whether it was stopped or the feed has grown since. The feed must therefore
+grow only at its end; a feed that doesn't is a case for :mod:`reelrate.streaming`.
 """
 
 from __future__ import annotations

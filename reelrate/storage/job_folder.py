@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -14,6 +15,8 @@ from reelrate.operators.frames import concurrently
 from reelrate.storage import files
 from reelrate.storage.scratch import shared_folder
 
+_log = logging.getLogger(__name__)
+
 
 class Saveable(Protocol):
     """A model that can be written to a folder and read from it again."""
@@ -57,9 +60,12 @@ class JobFolder:
     def step(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill the folder ``name`` unless that is done already, and return its path."""
         path = self.path_of(name)
-        if not files.exists(self.spark, path):
+        if files.exists(self.spark, path):
+            _log.info("kept %s", path)
+        else:
             with files.publishing(self.spark, path) as draft:
                 write(draft)
+            _log.info("wrote %s", path)
         return path
 
     def table(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:

@@ -113,5 +113,6 @@ def test_converged_model_is_within_its_bound_of_the_exact_optimum(spark, odd_dir
 
 
 def test_a_fit_that_is_cut_short_says_so(at_scale, odd_dir):
-    model = fit_converged(RATINGS.read(at_scale, odd_dir), tolerance=1e-12, max_iterations=1)
+    with pytest.warns(UserWarning, match="after 1 iterations"):
+        model = fit_converged(RATINGS.read(at_scale, odd_dir), tolerance=1e-12, max_iterations=1)
     assert (model.details["iterations"], model.details["converged"]) == (1, False)
