@@ -77,6 +77,7 @@ class SlotModels:
             for penalty in self.penalties
         )
         rows = self._rows.attach(self._movies, how="inner")
+        # Under a grid of penalties, a row's sums are far wider than the row.
         if len(self.penalties) > 1:
             rows = self._rows.gather(rows, "user_id")
         repeated = rows.withColumn("slot", F.expr(f"explode(array({trained})[slot])"))
@@ -88,7 +89,7 @@ class SlotModels:
         return Dimension.stored(users, "user_id", "slot")
 
     def _scored(self) -> DataFrame:
-        return self._with_movie_totals(self._rows.attach(self._movies, self._users))
+        return self._rows.attach(self._users, onto=self._with_movie_totals(self._rows.attach(self._movies)))
 
     def _with_movie_totals(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(

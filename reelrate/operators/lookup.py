@@ -7,7 +7,6 @@ spread over several tasks and only those keys' table rows copied.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -80,9 +79,12 @@ class Facts:
         self.rows = rows
         self._hot_keys: dict[tuple[str, ...], DataFrame | None] = {}
 
-    def attach(self, *dimensions: Dimension, how: str = "left") -> DataFrame:
-        """Join each dimension on its keys; ``how`` is "left", "inner", "left_semi" or "left_anti"."""
-        joined = self.rows
+    def attach(self, *dimensions: Dimension, how: str = "left", onto: DataFrame | None = None) -> DataFrame:
+        """Join each dimension on its keys; ``how`` is "left", "inner", "left_semi" or "left_anti".
+
+        ``onto`` continues from something derived from the rows, without computing it to find hot keys.
+        """
+        joined = self.rows if onto is None else onto
         for dimension in dimensions:
             if dimension.broadcast_side is not None:
                 joined = null_safe_join(joined, dimension.broadcast_side, dimension.keys, how)
@@ -131,13 +133,10 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_SAMPLED_SHARE, seed=0)
-    # The grand total comes first, and fewer than `pieces` keys can exceed one piece.
-    largest = sample.rollup("_key_hash").count().orderBy(F.desc("count"), "_key_hash").take(pieces + 1)
-    hot = [
-        (key_hash, math.ceil(count * pieces / largest[0]["count"]))
-        for key_hash, count in largest[1:]
-        if count >= _FEWEST_SAMPLED_ROWS and count * pieces > largest[0]["count"]
-    ]
+    counts = sample.groupBy("_key_hash").count()
+    needed = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())
+    # Fewer than `pieces` keys can fill more than one piece. Collecting them gives both sides the same list.
+    hot = counts.where((F.col("count") >= _FEWEST_SAMPLED_ROWS) & (needed > 1)).select("_key_hash", needed).collect()
     return small_table(spark, hot, "_key_hash BIGINT, _pieces INT") if hot else None
 
 

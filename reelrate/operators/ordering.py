@@ -55,7 +55,16 @@ def with_running_totals(
         )
     )
     shifted = {name: F.col(name) + within_chunk for name, within_chunk in so_far.items()}
-    return null_safe_join(chunks, offsets, [*by, CHUNK], "left").withColumns(shifted).drop(CHUNK)
+    keys = [*by, CHUNK]
+    return null_safe_join(chunks, Dimension(offsets, *keys).join_side, keys, "left").withColumns(shifted).drop(CHUNK)
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 1 in ``order`` and then by all their columns, within the groups of ``by``."""
+    # Where a row came from is the last tie-break, so that a huge group of copies can span several ranges.
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    numbered = with_running_totals(traced, [*order, *traced.columns], {name: F.lit(1)}, by)
+    return numbered.select(*rows.columns, name)
 
 
 def first_rows(rows: DataFrame, k: int, *order: Column | str, place: str = "place") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelrate.functions.numbers import sql_double
 from reelrate.operators.frames import shuffle_partitions
-from reelrate.operators.ordering import with_running_totals
+from reelrate.operators.ordering import with_row_numbers
 from reelrate.operators.quantiles import quantile, with_positions
 from reelrate.storage.scratch import materialize
 
@@ -74,9 +74,7 @@ def _draw_lowest(
 
     marked = ticketed.withColumn("stratum", stratum)
     settled = marked.where(f"_byte != {last_byte}").withColumn("drawn", F.expr(f"_byte < {last_byte}"))
-    # Where a row came from is the last tie-break, so that a huge group of copies can span several ranges.
-    contested = marked.where(f"_byte = {last_byte}").withColumn("_origin", F.spark_partition_id())
-    ranked = with_running_totals(contested, [*order, *rows.columns, "_origin"], {"_rank": F.lit(1)}, by=["stratum"])
+    ranked = with_row_numbers(marked.where(f"_byte = {last_byte}"), order, "_rank", by=["stratum"])
     decided = ranked.withColumn("drawn", F.expr(f"_rank <= {still_needed}"))
     columns = [*rows.columns, "stratum", "drawn"]
     return settled.select(*columns).unionByName(materialize(decided.select(*columns)))

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrate.analysis.profile import RANGE_MEASURES
+from reelrate.analysis.profile import RANGE_MEASURES, table_shapes
 from reelrate.defaults import HASHED_COLUMNS, MOVIE_USER, VALIDATION_SEED, VALIDATION_SHARE
 from reelrate.features import modelling_table, with_features
 from reelrate.operators.coverage import assign_splits, flag_unseen
+from reelrate.operators.ordering import with_row_numbers
 from reelrate.operators.quantiles import summarize, value_counts
 from reelrate.operators.sampling import draw_by_md5
-from reelrate.sources.tables import VOTE_COLUMNS
+from reelrate.sources.tables import MOVIES, PACKAGED_RATINGS, PROBE_RATINGS, RATINGS, VOTE_COLUMNS
 from reelrate.sources.text_export import MOVIE_FILES, RATING_FILES, catalogue_of, parse_movie_lines, parse_rating_lines
 from reelrate.storage.job_folder import JobFolder
 
@@ -89,6 +90,25 @@ def prepare_train_validation(spark: SparkSession, data_dir: str, output_dir: str
     return split
 
 
+def export_to_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the text export into a data folder for the other queries, and describe its tables.
+
+    The training rows become ``ratings``, the validation rows ``probe_ratings``, and the catalogue
+    ``movies``; ``packaged_ratings`` has all rows with their titles and genres.
+    """
+    job = ExportJob(spark, "export_to_tables", data_dir, output_dir)
+    split = job.table("split", lambda: job.hold_out(MOVIE_USER).select("split_name", *VOTE_COLUMNS), "split_name")
+    train, validation = parts(split, "train", "validation")
+    builds = {
+        RATINGS.name: lambda: train,
+        MOVIES.name: lambda: job.movies,
+        PROBE_RATINGS.name: lambda: with_row_numbers(validation, [], "probe_id").select(*PROBE_RATINGS.schema.names),
+        PACKAGED_RATINGS.name: lambda: with_features(job.ratings, job.movies, ["title", "genres"]),
+    }
+    tables = job.tables(**{f"{name}.parquet": build for name, build in builds.items()})
+    return table_shapes(dict(zip(builds, tables, strict=True)))
+
+
 def _rejected(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
     ratings = rating_lines.where("status != 'ok'").selectExpr(
         "'ratings' AS export", "file_name", "raw_line", "status AS reason"

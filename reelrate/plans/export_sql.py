@@ -10,3 +10,13 @@ PREPARE_TRAIN_VALIDATION = f"""
 SELECT if(drawn AND known, 'validation', 'train') AS split_name, user_id, movie_id, rating, release_year,
        {sql.CLEAN_GENRES} AS genres, rating_year, age
 FROM {sql.held_out(EXPORT_VOTES, 1, 10, sql.MOVIE_USER)}"""
+
+_TABLES = {
+    "ratings": "(SELECT * FROM split WHERE NOT (drawn AND known))",
+    "movies": sql.EXPORT_CATALOGUE,
+    "probe_ratings": "(SELECT row_number() OVER () AS probe_id, * FROM split WHERE drawn AND known)",
+    "packaged_ratings": "split",
+}
+
+EXPORT_TO_TABLES = f"""
+WITH split AS MATERIALIZED {sql.held_out(EXPORT_VOTES, 1, 10, sql.MOVIE_USER)} {sql.table_shapes(_TABLES)}"""

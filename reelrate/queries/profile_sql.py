@@ -2,24 +2,7 @@
 
 from reelrate import sql_fragments as sql
 
-_VOTE = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "rated_at": "bigint"}
-_TEXT = {"title": "string", "genres": "string"}
-_COLUMNS = {
-    "ratings": _VOTE,
-    "movies": {"movie_id": "bigint", **_TEXT},
-    "probe_ratings": {"probe_id": "bigint", **_VOTE},
-    "rating_feed": {"event_id": "bigint", **_VOTE, "logged_at": "bigint"},
-    "packaged_ratings": {**_VOTE, **_TEXT},
-}
-
-TABLE_SHAPE = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, {position} AS position, '{column}' AS column_name, '{kind}' AS data_type,
-           count(*) AS n_rows, count(*) - count({column}) AS n_missing
-    FROM {table}"""
-    for table, columns in _COLUMNS.items()
-    for position, (column, kind) in enumerate(columns.items(), 1)
-)
+TABLE_SHAPE = sql.table_shapes({name: name for name in sql.TABLE_COLUMNS})
 
 DATASET_OVERVIEW = f"""
 SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,

@@ -6,7 +6,7 @@ the library's code. The tests compare the two.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 GRID = "list_transform(range(41), lambda step: step / 4)"
 MOVIE_USER = ("movie_id", "user_id")
@@ -15,6 +15,16 @@ MOVIE_USER_WEEK_GENRES = (*MOVIE_USER, "rating_week", "genres")
 PLAIN_MODELS = ("mean", "movie", "user", "movie+user", "movie+user+age")
 _KEYS = {"movie": "movie_id", "user": "user_id", "age": "age", "week": "rating_week", "genres": "genres"}
 
+_VOTE = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "rated_at": "bigint"}
+_TEXT = {"title": "string", "genres": "string"}
+TABLE_COLUMNS = {
+    "ratings": _VOTE,
+    "movies": {"movie_id": "bigint", **_TEXT},
+    "probe_ratings": {"probe_id": "bigint", **_VOTE},
+    "rating_feed": {"event_id": "bigint", **_VOTE, "logged_at": "bigint"},
+    "packaged_ratings": {**_VOTE, **_TEXT},
+}
+
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
 TRIMMED_TITLE = f"regexp_replace(title, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 RELEASE_YEAR = f"TRY_CAST(regexp_extract({TRIMMED_TITLE}, ' [(] *([0-9]{{1,4}}) *(-[0-9 -]*)?[)]$', 1) AS INTEGER)"
@@ -55,6 +65,18 @@ EXPORT_CATALOGUE = f"""(
 EXPORT_RATINGS = f"(SELECT user_id, movie_id, rating, rated_at FROM {PARSED_RATING_LINES} WHERE status = 'ok')"
 
 
+def table_shapes(sources: Mapping[str, str]) -> str:
+    """The type, rows and missing values of every column of the named tables, whose rows come from ``sources``."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, {position} AS position, '{column}' AS column_name, '{kind}' AS data_type,
+               count(*) AS n_rows, count(*) - count({column}) AS n_missing
+        FROM {source}"""
+        for table, source in sources.items()
+        for position, (column, kind) in enumerate(TABLE_COLUMNS[table].items(), 1)
+    )
+
+
 def featured(votes: str, movies: str = "movies") -> str:
     """The votes with their movie's text and every derived feature."""
     return f"""(

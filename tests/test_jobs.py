@@ -13,10 +13,11 @@ from reelrate.plans.comparisons import (
     packaged_comparison_run,
     report_results_run,
 )
-from reelrate.plans.export import load_ratings_export
+from reelrate.plans.export import export_to_tables, load_ratings_export
 from reelrate.plans.reports import exploration_report, ratings_range_audit
 from reelrate.plans.updates import CurrentRatings, ModelHistory, merge_rating_feed, refresh_movie_user_model
 from reelrate.queries.genres_sql import TOP_GENRES_BY_MEAN
+from reelrate.queries.tuning import penalty_sweep_movie_user
 from reelrate.sources.tables import RATING_FEED, RATINGS
 from tests.compare import assert_same_table, run_sql, statement_of
 from tests.odd_tables import read_rated, write_tables
@@ -55,6 +56,15 @@ def test_every_line_is_loaded_or_quarantined(spark, odd_dir, tmp_path):
     assert reasons["movies", "movie::title::genres"] == "bad_id"
 
 
+def test_tables_made_from_an_export_give_the_same_tuning_as_the_export_itself(spark, odd_dir, tmp_path):
+    export_to_tables(spark, odd_dir, str(tmp_path))
+    probe_ids = written(tmp_path, "probe_ratings.parquet").probe_id
+    assert sorted(probe_ids) == list(range(1, len(probe_ids) + 1))
+    best = penalty_sweep_movie_user(spark, str(tmp_path)).where("is_best").first()
+    tuned = run_sql(statement_of(model_comparison_run), odd_dir).sort_by("run_order").to_pylist()[-1]
+    assert (best.penalty, best.rmse) == pytest.approx((tuned["penalty"], tuned["rmse"]))
+
+
 def test_model_comparison(spark, small_dir, tmp_path):
     board = stop_and_restart(spark, model_comparison_run, small_dir, tmp_path, "leaderboard").set_index("model")
     curve = written(tmp_path, "tuning_curve")
