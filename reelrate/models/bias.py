@@ -110,7 +110,8 @@ class BiasModel(Model, _BiasParams):
         return looked_up.withColumn(self.getPredictionCol(), F.expr(" + ".join([sql_double(self.mean), *terms])))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.decompose(dataset).select(*dataset.columns, self.getPredictionCol())
+        rows = dataset.drop(self.getPredictionCol())
+        return self.decompose(rows).select(*rows.columns, self.getPredictionCol())
 
     def terms(self, level: str = "level_id", level_type: str = "bigint") -> DataFrame:
         """The whole model as one table ``(term, level, n_ratings, effect)``, with a row for the mean."""

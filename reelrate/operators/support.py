@@ -7,9 +7,12 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrate.operators.lookup import Dimension, Facts
+from reelrate.operators.lookup import Dimension, attach
 from reelrate.storage.scratch import materialize
 
+# Keeps the chain of filters on the pairs short.
+_PASSES_PER_REWRITE = 8
+
 
 def group_means(ratings: DataFrame, key: str, min_ratings: int = 1, min_groups: int = 0) -> DataFrame:
     """The count and mean of the non-null ratings of every group that has ``min_ratings`` of them.
@@ -30,17 +33,18 @@ def group_means(ratings: DataFrame, key: str, min_ratings: int = 1, min_groups:
 def mutual_support(rows: DataFrame, first: str, second: str, minimum: int) -> dict[str, DataFrame]:
     """The largest sets of ids in which each is paired with ``minimum`` kept ids of the other column.
 
-    Returns ``(id, n_partners)`` for each of the two columns. The sides are pruned in turn until one
-    of them loses nothing. The pairs are written once; a pass only writes the ids that it keeps.
+    Returns ``(id, n_partners)`` for each of the two columns. The sides lose their weak ids in turn
+    until one has none. After the first passes those are few, and are filtered out without a shuffle.
     """
-    pairs = Facts(materialize(rows.select(first, second).distinct()))
-    kept: dict[str, DataFrame] = {}
-    sizes: dict[str, int] = {}
-    for side, other in cycle([(first, second), (second, first)]):
-        partners = [Dimension(kept[other].select(other), other)] if other in kept else []
-        counts = pairs.attach(*partners, how="left_semi").groupBy(side).agg(F.count("*").alias("n_partners"))
-        kept[side] = materialize(counts.where(F.col("n_partners") >= minimum))
-        before, sizes[side] = sizes.get(side), kept[side].count()
-        if sizes[side] == before:
+    pairs = materialize(rows.select(first, second).distinct())
+    is_weak = F.col("n_partners") < minimum
+    counts: dict[str, DataFrame] = {}
+    for number, side in enumerate(cycle([first, second]), 1):
+        counts[side] = materialize(pairs.groupBy(side).agg(F.count("*").alias("n_partners")))
+        weak = Dimension(counts[side].where(is_weak).select(side), side)
+        if number > 1 and weak.rows.isEmpty():
             break
-    return kept
+        pairs = attach(pairs, weak, how="left_anti")
+        if weak.broadcast_side is None or number % _PASSES_PER_REWRITE == 0:
+            pairs = materialize(pairs)
+    return {side: table.where(~is_weak) for side, table in counts.items()}

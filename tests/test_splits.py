@@ -110,13 +110,13 @@ def test_support_per_group_and_for_the_whole_table(spark):
     assert group_means(ratings, "user_id", min_groups=100).count() == 0
 
 
-@pytest.mark.parametrize("minimum", [2, 4])
-def test_mutual_support_follows_a_chain_of_removals(at_scale, tmp_path, minimum):
+@pytest.mark.parametrize(("session", "minimum"), [("spark", 2), ("at_scale", 2), ("at_scale", 4)])
+def test_mutual_support_follows_a_chain_of_removals(request, tmp_path, session, minimum):
     core = [(user, movie) for user in range(3) for movie in range(3)]
     tail = [(3, 2), (3, 3), (4, 3), (4, 4), (5, 4), (5, 4), (5, 4)]
     votes = [(user, movie, 3.0, None) for user, movie in core + core[:2] + tail] + [(5, 0, None, 1)]
     data_dir = write_tables(tmp_path / "data", ratings=votes)
-    members = mutual_support_filter(at_scale, data_dir, str(tmp_path / "out"), minimum=minimum)
+    members = mutual_support_filter(request.getfixturevalue(session), data_dir, str(tmp_path / "out"), minimum=minimum)
     survives = minimum <= 3
     assert sorted(members.collect()) == [(kind, id_, 3) for kind in ("movie", "user") for id_ in range(3) if survives]
     assert len(pd.read_parquet(tmp_path / "out/ratings")) == (11 if survives else 0)
