@@ -6,12 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrate.session import is_local
+from reelrate.session import is_local, unless_set
 from reelrate.storage import files
 
+# Once a step is written, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -42,16 +46,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, new_scratch_folder(rows.sparkSession), rows.sparkSession)
 
 
+class Scratch:
+    """The intermediate tables of one computation. Those not kept are removed at the end of its ``with`` block."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the table and the shuffle files behind it are given back early."""
+        folder = new_scratch_folder(self.spark)
+        with unless_set(rows.sparkSession, _DROP_SHUFFLE_FILES):
+            table = _stored(rows, folder, self.spark)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Store ``table`` unless that is done, and let it stay until the application ends."""
+        table = table if table in self._folders else self.store(table)
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove those of the tables that were stored here; any other is left alone."""
+        for table in tables:
+            if (folder := self._folders.pop(table, None)) is not None:
+                file_system, hadoop_path = files.resolve(self.spark, folder)
+                file_system.delete(hadoop_path, True)
+                file_system.cancelDeleteOnExit(hadoop_path)
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like :func:`materialize`, read through ``spark`` and removed at the end of the block."""
-    folder = new_scratch_folder(spark)
-    try:
-        yield _stored(rows, folder, spark)
-    finally:
-        file_system, hadoop_path = files.resolve(spark, folder)
-        file_system.delete(hadoop_path, True)
-        file_system.cancelDeleteOnExit(hadoop_path)
+    with Scratch(spark) as scratch:
+        yield scratch.store(rows)
 
 
 def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
