@@ -131,12 +131,12 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_B
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
-    """A column function that hands ``compute`` whole texts in bounded batches."""
+    """A column function that hands ``compute`` whole texts in bounded batches, with invalid bytes replaced."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[start:end]) for start, end in _cuts(texts, BATCH_BYTES)])
 
-    return F.arrow_udf(apply, returns)
+    return lambda column: F.arrow_udf(apply, returns)(F.make_valid_utf8(column))
 
 
 def streamed_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:

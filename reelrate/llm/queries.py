@@ -7,12 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrate.llm.inputs import DOCUMENTS
+from reelrate.llm.embedding_dedup import embedding_groups
+from reelrate.llm.hamming_search import nearest_codes, sign_code
+from reelrate.llm.html_text import with_visible_text
+from reelrate.llm.inputs import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, is_held_out
 from reelrate.llm.jaccard import near_duplicate_groups
+from reelrate.llm.mixing import DomainClassifier, fit_domain_classifier, fit_rates, with_copies
 from reelrate.llm.packing import pack_pieces, token_pieces
+from reelrate.llm.quality import QualityClassifier, fit_quality, site_posteriors, url_levels
 from reelrate.llm.repeats import remove_repeats
+from reelrate.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# The share of the training tokens that each language should have.
+DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+QUERY_EVERY = 20
 
 
 def default_tokenizer() -> str:
@@ -20,6 +29,75 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _training_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir).where(~is_held_out())
+
+
+def trained_quality(spark: SparkSession, folder: str) -> QualityClassifier:
+    """The quality classifier of a data folder, fitted to the labels that aren't held out."""
+    return fit_quality(*_training_rows(spark, folder))
+
+
+def trained_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The toxicity model of a data folder, fitted to the labels that aren't held out."""
+    return fit_toxicity(*_training_rows(spark, folder))
+
+
+def trained_domains(spark: SparkSession, folder: str) -> DomainClassifier:
+    """The domain classifier of a data folder, fitted to the languages of its labelled documents."""
+    docs, labels = _training_rows(spark, folder)
+    languages = docs.select("doc_id", F.col("lang").alias("domain")).join(labels, "doc_id", "left_semi")
+    return fit_domain_classifier(docs, languages, list(DOMAIN_WEIGHTS))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with its source as the host and its language as the path within it."""
+    evidence = trained_quality(spark, data_dir).probability("text")
+    levels = {"host": F.col("source"), "path": F.col("lang")}
+    scored = site_posteriors(DOCUMENTS.read(spark, data_dir), "doc_id", evidence, levels)
+    return scored.withColumn("held_out", is_held_out())
+
+
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every web page's visible text, with the host and path of its URL."""
+    evidence = trained_quality(spark, data_dir).probability("text")
+    return site_posteriors(page_text(spark, data_dir), "page_id", evidence, url_levels("url"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every web page as the text that a reader sees."""
+    return with_visible_text(PAGES.read(spark, data_dir)).drop("html")
+
+
+def domain_mixture(spark: SparkSession, data_dir: str, budget: float = 1.0, max_rate: float = 4.0) -> DataFrame:
+    """How often to draw each document so that the languages get their target shares of the tokens."""
+    posteriors = trained_domains(spark, data_dir).posteriors(DOCUMENTS.read(spark, data_dir))
+    return with_copies(fit_rates(posteriors, DOMAIN_WEIGHTS, budget, max_rate))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is 0.93 or more."""
+    return embedding_groups(EMBEDDINGS.read(spark, data_dir))
+
+
+def nearest_sign_codes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every twentieth embedding, the ten of all others whose signs differ from its own in the fewest places."""
+    codes = EMBEDDINGS.read(spark, data_dir).select("vec_id", sign_code("embedding").alias("code"))
+    return nearest_codes(codes, codes.where(F.col("vec_id") % QUERY_EVERY == 0), k)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and give the offsets of the offending words."""
+    found = trained_toxicity(spark, data_dir).assess("text")
+    return DOCUMENTS.read(spark, data_dir).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        found["score"].alias("score"),
+        (found["score"] >= THRESHOLD).cast("int").alias("predicted"),
+        found["spans"].alias("spans"),
+    )
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to repeated 200-byte strings, and a digest of what is left."""
     cut = remove_repeats(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
