@@ -98,7 +98,8 @@ def fit_rates(
     others, and without any supply all rates equal ``budget``. Equal posteriors get equal rates.
 
     Each step of the accelerated projected gradient is one aggregation. Weighting documents by their
-    tokens makes the step size 1. The fit ends when the rates move less than ``tolerance`` on average.
+    tokens makes the step size 1. The fit ends once the root mean squared miss, as a share of the supply,
+    is provably within ``tolerance`` of the least possible.
     """
     if min(weights.values(), default=-1) < 0 or not sum(weights.values()) or min(budget, max_rate) < 0:
         raise ValueError("weights, budget and max_rate must not be negative, and some weight must be positive")
@@ -108,16 +109,20 @@ def fit_rates(
         corpus, *supplies = _token_sums(stored, [F.lit(1.0), *shares.values()])
         supply = {domain: tokens for domain, tokens in zip(weights, supplies) if tokens > 0}
         scale = budget * corpus / (sum(weights[domain] for domain in supply) or 1)
+        # In these units a domain's total is its mean rate, and the gradient is the excess over the wanted one.
+        wanted = [weights[domain] * scale / tokens for domain, tokens in supply.items()]
+
+        def inner(first: Sequence[float], second: Sequence[float]) -> float:
+            return sum(tokens / corpus * a * b for tokens, a, b in zip(supply.values(), first, second))
 
         start = float(min(budget, max_rate))
         rates = stored.withColumns({"rate": F.lit(start), "before": F.lit(start)})
-        totals = earlier = [start * tokens for tokens in supply.values()]
+        excess = earlier = [start - rate for rate in wanted]
+        least_possible = 0.0
         for step in range(_MOST_STEPS):
             momentum = step / (step + 3)
-            gradient = sum(
-                shares[domain] * ((now + momentum * (now - then) - weights[domain] * scale) / supply[domain])
-                for domain, now, then in zip(supply, totals, earlier)
-            )
+            ahead = [now + momentum * (now - then) for now, then in zip(excess, earlier)]
+            gradient = sum((shares[domain] * value for domain, value in zip(supply, ahead)), F.lit(0.0))
             moved = F.col("rate") + momentum * (F.col("rate") - F.col("before")) - gradient
             projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
             rates = rates.withColumns({"rate": projected, "before": F.col("rate")})
@@ -125,9 +130,14 @@ def fit_rates(
                 rates = scratch.store(rates)
                 scratch.release(stored)
                 stored = rates
-            measures = [(F.col("rate") - F.col("before")) ** 2, *(shares[domain] * F.col("rate") for domain in supply)]
-            earlier, (movement, *totals) = totals, _token_sums(rates, measures)
-            if movement <= corpus * tolerance**2:
+
+            measures = [F.least(gradient, F.lit(0.0)) * max_rate, *(shares[domain] * F.col("rate") for domain in supply)]
+            steepest, *totals = _token_sums(rates, measures)
+            earlier, excess = excess, [total / tokens - rate for total, tokens, rate in zip(totals, supply.values(), wanted)]
+            # The squared miss is convex, so no allowed rates take it below the lowest point of its tangent plane.
+            tangent = 2 * steepest / (corpus or 1) - 2 * inner(ahead, wanted) - inner(ahead, ahead)
+            least_possible = max(least_possible, tangent)
+            if math.sqrt(inner(excess, excess)) - math.sqrt(least_possible) <= tolerance:
                 return scratch.keep(rates.drop("before"))
     raise RuntimeError(f"the rates didn't settle in {_MOST_STEPS} steps; the classifier barely tells the domains apart")
 

@@ -58,7 +58,7 @@ class ToxicityModel:
             words = Words(texts)
             marginals = _marginals(self.tagger, words)
             score = sigmoid(_evidence(words, marginals) @ self.weights + self.intercept)
-            return records(score=score, spans=_spans(words, marginals >= 0.5))
+            return records(score=score, spans=_spans(words, marginals > 0.5))
 
         return text_function(compute, f"score DOUBLE, spans {_SPANS}")(text)
 
