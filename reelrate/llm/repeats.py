@@ -4,7 +4,7 @@ Suffixes that agree on ``min_length`` bytes reach the same trigger at the same d
 array falls into one independent block per trigger:
 
 1. Parse all texts and count the triggers. One that occurs once is a block with nothing to compare.
-2. Send each other phrase to its block, with the bytes after it that its suffixes reach.
+2. Send each other phrase to its block, with the bytes after it that its suffixes reach. Equal ones merge.
 3. Cut crowded blocks by a longer shared core, so that no task holds more than a bounded number.
 4. Sort each block's suffixes from its dictionary and parse, and compare neighbours byte by byte.
 
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrate.llm.batches import Texts, bounded, offsets_of, records, unfold, whole_groups
+from reelrate.llm.batches import Texts, bounded, offsets_of, records, run_offsets, unfold, whole_groups
 from reelrate.llm.inputs import one_per_id
 from reelrate.llm.prefix_free import HASHED_BYTES, parse, repeated_starts, window_for
 from reelrate.operators.frames import union_all
@@ -34,7 +34,7 @@ from reelrate.storage.scratch import Scratch
 _EXCERPT = "block BIGINT, excerpt BINARY, suffixes INT, trigger_at INT, copies BIGINT, doc_id BIGINT, start INT"
 _CUT_TEXT = "removed ARRAY<STRUCT<start: INT, end: INT>>, kept_bytes BINARY, kept_text STRING"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_EXCERPTS_AT_ONCE = 2048
+_EXCERPTS_SORTED_AT_ONCE, _EXCERPTS_COPIED_AT_ONCE = 2048, 32_768
 _SUFFIXES_PER_CUT = (16, 1)
 
 
@@ -78,13 +78,14 @@ def _edges_of_repeats(texts: DataFrame, length: int, block_rows: int) -> DataFra
             .agg(F.collect_list("phrase").alias("lone"))
         )
         marked = texts.join(lone, "doc_id", "left")
-        excerpts = scratch.store(marked.mapInArrow(partial(_excerpts, length=length), _EXCERPT))
+        shared = scratch.store(marked.mapInArrow(partial(_shared_phrases, length=length), _EXCERPT))
+        excerpts = shared.where("block IS NOT NULL")
         unique = (
             _merged(_in_bounded_blocks(excerpts, length, block_rows, scratch).repartition("block"))
             .sortWithinPartitions("block")
             .mapInArrow(partial(_unique_suffixes, length=length), "doc_id BIGINT, start INT, suffixes INT")
         )
-        ranges = excerpts.select(*unique.columns).unionByName(unique)
+        ranges = shared.where("block IS NULL").select(*unique.columns).unionByName(unique)
         points = F.flatten(F.collect_list(F.array("start", F.col("start") + F.col("suffixes"))))
         return scratch.keep(ranges.groupBy("doc_id").agg(points.alias("points")))
 
@@ -111,7 +112,7 @@ def _merged(excerpts: DataFrame) -> DataFrame:
 
 
 def _cut(excerpts: DataFrame, size: int, length: int) -> DataFrame:
-    """Split excerpts into runs of ``size`` suffixes, counted back from the trigger, and key each by their common bytes."""
+    """Split excerpts into runs of ``size`` suffixes, counted back from the trigger and keyed by their common bytes."""
     run = F.expr(f"explode(sequence(int((trigger_at - suffixes) div {size}), int((trigger_at - 1) div {size})))")
     nearest = F.col("trigger_at") - 1 - F.col("run") * size
     first, last = F.greatest(nearest - size + 1, F.lit(0)), F.least(nearest, F.col("suffixes") - 1)
@@ -147,31 +148,40 @@ def _triggers(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         )
 
 
-def _excerpts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _shared_phrases(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The excerpts of all phrases but the ``lone`` ones and, in rows without a block, the stretches that they form."""
     for batch in bounded(batches, "text"):
         texts = Texts.of(batch["text"])
         phrases = _phrases(texts, length)
-        first_phrase = offsets_of(texts.counts(phrases[1]))
+        first_phrase = offsets_of(texts.counts(phrases[1]))[:-1]
         lone_counts = pc.list_value_length(batch["lone"]).fill_null(0).to_numpy()
-        lone = np.repeat(first_phrase[:-1], lone_counts) + batch["lone"].flatten().to_numpy()
-        shared = np.delete(np.arange(first_phrase[-1]), lone)
-        for part in np.array_split(shared, len(shared) // (16 * _EXCERPTS_AT_ONCE) + 1):
-            owner, starts, triggers, suffixes = (values[part] for values in phrases)
-            yield pa.record_batch(
-                {
-                    "block": texts.hashes(triggers, triggers + window_for(length)).view(np.int64),
-                    "excerpt": texts.slices(starts, starts + suffixes + length - 1),
-                    "suffixes": suffixes.astype(np.int32),
-                    "trigger_at": (triggers - starts).astype(np.int32),
-                    "copies": np.ones(len(part), np.int64),
-                    "doc_id": batch["doc_id"].take(owner),
-                    "start": (starts - texts.offsets[owner]).astype(np.int32),
-                }
+        lone = np.repeat(first_phrase, lone_counts) + batch["lone"].flatten().to_numpy()
+        shared = np.delete(phrases, lone, axis=1)
+        for at in range(0, shared.shape[1], _EXCERPTS_COPIED_AT_ONCE):
+            owner, starts, triggers, suffixes = shared[:, at : at + _EXCERPTS_COPIED_AT_ONCE]
+            content = {
+                "block": texts.hashes(triggers, triggers + window_for(length)).view(np.int64),
+                "excerpt": texts.slices(starts, starts + suffixes + length - 1),
+                "suffixes": suffixes.astype(np.int32),
+                "trigger_at": (triggers - starts).astype(np.int32),
+            }
+            place = {"doc_id": batch["doc_id"].take(owner), "start": (starts - texts.offsets[owner]).astype(np.int32)}
+            # Periodic text has a trigger in every period, and nearly all of its excerpts are equal.
+            excerpts = (
+                pa.table(content | place)
+                .group_by(list(content), use_threads=False)
+                .aggregate([([], "count_all"), ("doc_id", "min"), ("start", "min")])
+                .rename_columns([*content, "copies", *place])
             )
+            before = offsets_of(suffixes)
+            runs = run_offsets(starts - before[:-1])
+            sizes = pa.array(np.diff(before[runs]), pa.int32())
+            stretches = pa.table(place).take(runs[:-1]).append_column("suffixes", sizes)
+            yield from pa.concat_tables([excerpts, stretches], promote_options="default").to_batches()
 
 
 def _unique_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for blocks in whole_groups(batches, "block", _EXCERPTS_AT_ONCE):
+    for blocks in whole_groups(batches, "block", _EXCERPTS_SORTED_AT_ONCE):
         texts, counts = Texts.of(blocks["excerpt"]), blocks["suffixes"].to_numpy()
         unique = np.zeros(len(texts.bytes), bool)
         excerpt, skipped = unfold(counts * (blocks["copies"].to_numpy() == 1))
