@@ -70,7 +70,9 @@ def embedding_groups(
     )
 
 
-def _compare_tiles(distinct: DataFrame, threshold: float, tile_rows: int, sample_rows: int, scratch: Scratch) -> DataFrame:
+def _compare_tiles(
+    distinct: DataFrame, threshold: float, tile_rows: int, sample_rows: int, scratch: Scratch
+) -> DataFrame:
     """Per pair of tiles and linked vector, its number of ``links`` there and the ``root`` that they lead to."""
     count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     sample = distinct.select("embedding").sample(min(1.0, sample_rows / max(count, 1)), seed=0).limit(sample_rows)
@@ -174,7 +176,8 @@ def similar_rows(x: Tile, rows: np.ndarray, y: Tile, columns: np.ndarray, thresh
         products += x.rotated[rows, done:upto] @ y.rotated[columns, done:upto].T
         possible = products + np.outer(x.suffix_norms[rows, upto], y.suffix_norms[columns, upto]) >= threshold - _SLACK
         live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-        rows, columns, products, done = rows[live_rows], columns[live_columns], products[live_rows][:, live_columns], upto
+        rows, columns, products = rows[live_rows], columns[live_columns], products[live_rows][:, live_columns]
+        done = upto
     first, second = np.nonzero(x.units[rows] @ y.units[columns].T >= threshold)
     return rows[first], columns[second]
 

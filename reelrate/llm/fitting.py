@@ -18,7 +18,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def minimize(objective: Objective, start: np.ndarray, tolerance: float = 1e-6) -> np.ndarray:
-    """L-BFGS on a convex function that returns its value and gradient, until a step gains less than ``tolerance`` of it."""
+    """L-BFGS on a convex function's value and gradient, until a step gains less than ``tolerance`` of the value."""
     point, (value, gradient) = start, objective(start)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     while True:

@@ -42,7 +42,7 @@ def with_visible_text(pages: DataFrame, html: str = "html", name: str = "text")
 
 def visible_text(html: str | None) -> str:
     """Render one page. Inline styles and the ``hidden`` attribute are heeded, style sheets and scripts are not."""
-    return "\n".join(_lines_of(build_tree((html or "").removeprefix("﻿").replace("\0", "")), _Style()))
+    return "\n".join(_lines_of(build_tree((html or "").removeprefix("\ufeff").replace("\0", "")), _Style()))
 
 
 class _Style(NamedTuple):

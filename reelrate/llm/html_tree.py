@@ -82,7 +82,7 @@ def build_tree(html: str) -> Element:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 class _Builder:
@@ -118,7 +118,9 @@ class _Builder:
             self.start(tag)
         elif tag in _TABLE_PARTS or tag == "table":
             self._close((tag,), ("table", "template"))
-        elif not self._close(HEADINGS if tag in HEADINGS else (tag,), () if tag == "template" else _SCOPE) and tag == "p":
+        elif tag == "template":
+            self._close((tag,), ())
+        elif not self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE) and tag == "p":
             self.add(Element("p"))
 
     def _start_table_part(self, element: Element) -> bool:

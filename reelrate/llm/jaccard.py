@@ -162,7 +162,7 @@ def _overlap(first: np.ndarray, second: np.ndarray, needed: int) -> int | None:
 
 
 def overlap_bound(first: np.ndarray, second: np.ndarray, depth: int) -> int:
-    """The suffix filter: cut two sorted sets at the same token, and on either side they share at most the shorter part."""
+    """The suffix filter: cut at the same token, two sorted sets share at most the shorter part on either side."""
     if depth == 0 or not len(first) or not len(second):
         return min(len(first), len(second))
     middle = len(first) // 2

@@ -52,10 +52,11 @@ _PARAGRAPHS = {
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "LGPL-2.1": _GNU.format("Lesser General Public", 2.1),
     "LGPL-3.0": _GNU.format("Lesser General Public", 3),
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation
-        the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
-        to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+        Software, and to permit persons to whom the Software is furnished to do so, subject to the following
+        conditions:""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",

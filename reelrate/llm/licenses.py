@@ -62,7 +62,8 @@ def scan_licenses(
 def _nearest_grants(scanned: DataFrame) -> Dimension:
     """Per folder, the licence file that governs it. Only distinct folders are joined to their ancestors."""
     preference = F.struct(-F.coalesce("score", F.lit(0.0)), "path", "license", "score")
-    grants = Dimension.stored(scanned.where("governs").groupBy("folder").agg(F.min(preference).alias("grant")), "folder")
+    preferred = scanned.where("governs").groupBy("folder").agg(F.min(preference).alias("grant"))
+    grants = Dimension.stored(preferred, "folder")
     chain = F.expr("transform(sequence(0, size(folders)), depth -> array_join(slice(folders, 1, depth), '/'))")
     folders = scanned.where("folders IS NOT NULL").select("folders").distinct()
     ancestors = folders.select(F.array_join("folders", "/").alias("own"), F.posexplode(chain).alias("depth", "folder"))

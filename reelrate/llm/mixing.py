@@ -131,9 +131,9 @@ def fit_rates(
                 scratch.release(stored)
                 stored = rates
 
-            measures = [F.least(gradient, F.lit(0.0)) * max_rate, *(shares[domain] * F.col("rate") for domain in supply)]
-            steepest, *totals = _token_sums(rates, measures)
-            earlier, excess = excess, [total / tokens - rate for total, tokens, rate in zip(totals, supply.values(), wanted)]
+            mean_rates = (shares[domain] * F.col("rate") / tokens for domain, tokens in supply.items())
+            steepest, *reached = _token_sums(rates, [F.least(gradient, F.lit(0.0)) * max_rate, *mean_rates])
+            earlier, excess = excess, [now - goal for now, goal in zip(reached, wanted)]
             # The squared miss is convex, so no allowed rates take it below the lowest point of its tangent plane.
             tangent = 2 * steepest / (corpus or 1) - 2 * inner(ahead, wanted) - inner(ahead, ahead)
             least_possible = max(least_possible, tangent)

@@ -24,7 +24,7 @@ def window_for(longest_phrase: int) -> int:
 
 
 def parse(texts: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start and end of every phrase. A text's first phrase lacks the opening trigger, its last the closing one."""
+    """The text, start and end of every phrase. The edges of a text stand in for its first and last triggers."""
     opens = np.zeros(len(texts.bytes) + 1, bool)
     reach = window - HASHED_BYTES
     rolling = ((texts.eights * GOLDEN) >> 32).astype(np.uint32)

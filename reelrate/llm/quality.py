@@ -1,4 +1,4 @@
-"""Document quality by hierarchical empirical Bayes: what a text shows, weighed with what its site's other texts show."""
+"""Document quality by hierarchical empirical Bayes: a text's own evidence, weighed with that of its site."""
 
 from __future__ import annotations
 
@@ -95,9 +95,8 @@ def site_posteriors(docs: DataFrame, key: str, evidence: Column, levels: Mapping
         strength = _prior_strength(groups.rows.where(known & (n > 0)), n, good, rate, variance)
         rate = F.when(known, (good + strength * rate) / (n + strength)).otherwise(rate)
         others_good, others = good - F.coalesce("evidence", F.lit(0.0)), n - F.col("evidence").isNotNull().cast("int")
-        prior = priors[f"{name}_prior"] = F.when(known, (others_good + strength * prior) / (others + strength)).otherwise(
-            prior
-        )
+        prior = F.when(known, (others_good + strength * prior) / (others + strength)).otherwise(prior)
+        priors[f"{name}_prior"] = prior
 
     odds = _odds(own) * _odds(prior) / _odds(F.lit(mean))
     joined = rows if groups is None else attach(rows, groups)

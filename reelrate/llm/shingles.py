@@ -81,8 +81,8 @@ def rare_first_sets(
         .agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    representative = F.coalesce("representative", "doc_id").alias("representative")
-    members = scratch.store(documents.join(copied, "fingerprint", "left").select("doc_id", "n_shingles", representative))
+    columns = "doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")
+    members = scratch.store(documents.join(copied, "fingerprint", "left").select(*columns))
 
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(spark), total // _POSTINGS_PER_BUCKET)

@@ -182,5 +182,5 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = pc.list_parent_indices(batch["spans"]).to_numpy() << 32
         begun, ended = (np.sort(text | edge.to_numpy()).searchsorted(at, "right") for edge in spans.flatten())
         bounds = np.append(np.flatnonzero(unfold(words.counts)[1] % _WINDOW_WORDS == 0), len(at))
-        slots = _slots(words).astype(np.int32)
-        yield pa.record_batch({"slots": lists(bounds * len(slots), slots.T.ravel()), "tags": lists(bounds, begun > ended)})
+        slots, tags = _slots(words).astype(np.int32), begun > ended
+        yield pa.record_batch({"slots": lists(bounds * len(slots), slots.T.ravel()), "tags": lists(bounds, tags)})

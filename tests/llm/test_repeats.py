@@ -9,7 +9,6 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -83,7 +82,7 @@ def test_repeats_of_just_the_minimum_length_go_and_shorter_ones_stay(spark):
     texts = []
     for size in [199, 200, 201, 230] * 25:
         passage = prose(rng, 80, "abcdefgh")[:size]
-        texts += [f"{prose(rng, rng.randrange(30))}{mark}{passage}{mark}{prose(rng, rng.randrange(30))}" for mark in "<>"]
+        texts += [mark.join([prose(rng, rng.randrange(30)), passage, prose(rng, rng.randrange(30))]) for mark in "<>"]
     found = assert_matches_brute_force(spark, texts, 200)
     assert [sum(span.end - span.start for span in found[doc].removed) for doc in (0, 2, 4)] == [0, 200, 201]
 
