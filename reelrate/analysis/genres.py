@@ -29,7 +29,8 @@ def genre_reach(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .groupBy("genre")
         .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("movie_id").alias("n_movies"))
     )
-    catalogue = Dimension(movies.select("movie_id", F.array_distinct(pieces).alias("pieces")), "movie_id")
+    described = movies.select("movie_id", F.array_distinct(pieces).alias("pieces"))
+    catalogue = Dimension(described, "movie_id", never_null=["movie_id"])
     audience = (
         attach(ratings, catalogue)
         .select("user_id", F.explode_outer("pieces").alias("genre"))

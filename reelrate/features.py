@@ -11,7 +11,7 @@ from reelrate.functions.genres import cleaned_genres
 from reelrate.functions.times import rating_week, rating_year
 from reelrate.functions.titles import release_year
 from reelrate.operators.lookup import Dimension, attach
-from reelrate.sources.tables import rated
+from reelrate.sources.tables import IDS, rated
 from reelrate.storage.scratch import materialize
 
 MODELLING_COLUMNS = ("user_id", "movie_id", "rating", "release_year", "genres", "rating_year", "age")
@@ -51,7 +51,7 @@ def training_table(ratings: DataFrame, movies: DataFrame, keys: Sequence[str]) -
 
     If the catalogue is too large to broadcast, the joined rows are stored rather than shuffled each time.
     """
-    catalogue = _catalogue(movies, _missing(ratings, keys))
+    catalogue = catalogue_for(ratings, movies, keys)
     rows = with_features(attach(rated(ratings), catalogue), None, keys).select(*keys, "rating")
     return materialize(rows) if catalogue.broadcast_side is None else rows
 
@@ -72,10 +72,15 @@ def movie_cells(votes: DataFrame, movies: DataFrame, names: Sequence[str], by: S
         .groupBy("movie_id", *by)
         .agg(F.count("*").alias("n_rows"), F.count("rating").alias("n_ratings"), F.sum("rating").alias("stars"))
     )
-    described = totals.join(_catalogue(movies, _missing(totals, names)).rows, "movie_id", "left")
+    described = totals.join(catalogue_for(totals, movies, names).rows, "movie_id", "left")
     return with_features(described, None, names)
 
 
+def catalogue_for(votes: DataFrame, movies: DataFrame, names: Sequence[str]) -> Dimension:
+    """Just those columns of the catalogue that ``votes`` lacks for the named features."""
+    return _catalogue(movies, _missing(votes, names))
+
+
 def _missing(rows: DataFrame, names: Sequence[str]) -> set[str]:
     wanted = {*names, *(("rating_year", "release_year") if "age" in names else ())} - set(rows.columns)
     if unknown := wanted - _FROM_CATALOGUE.keys() - _FROM_ROW.keys():
@@ -87,4 +92,4 @@ def _catalogue(movies: DataFrame | None, wanted: set[str]) -> Dimension:
     if movies is None:
         raise ValueError("these features need the catalogue")
     columns = [make().alias(name) for name, make in _FROM_CATALOGUE.items() if name in wanted]
-    return Dimension(movies.select("movie_id", *columns), "movie_id")
+    return Dimension(movies.select("movie_id", *columns), "movie_id", never_null=IDS)

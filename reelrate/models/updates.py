@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrate.functions.numbers import sql_double
 from reelrate.models.bias import BiasModel
 from reelrate.operators.lookup import Dimension, attach
-from reelrate.sources.tables import rated
+from reelrate.sources.tables import IDS, rated
 from reelrate.storage.scratch import materialize
 
 
@@ -17,7 +17,8 @@ def fold_in(model: BiasModel, votes: DataFrame) -> DataFrame:
 
     Only votes on movies that the model knows are used; a user without any gets the effect 0.
     """
-    movies = Dimension(model.effects["movie_id"].selectExpr("movie_id", "effect AS movie_effect"), "movie_id")
+    effects = model.effects["movie_id"].selectExpr("movie_id", "effect AS movie_effect")
+    movies = Dimension(effects, "movie_id", never_null=IDS)
     total = f"sum(rating - {sql_double(model.mean)} - movie_effect)"
     weight = f"count(movie_effect) + {sql_double(model.getPenalty())}"
     return (

@@ -27,6 +27,11 @@ def keep_known(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFr
     return flag_unseen(rows, train, keys).where(~_any_unseen(keys)).select(*rows.columns)
 
 
+def keep_unseen(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that :func:`keep_known` leaves out."""
+    return flag_unseen(rows, train, keys).where(_any_unseen(keys)).select(*rows.columns)
+
+
 def assign_splits(draw: DataFrame, keys: Sequence[str], held_out: str, cold: str) -> DataFrame:
     """Add ``split_name`` to a draw.
 

@@ -7,7 +7,7 @@ spread over several tasks and only those keys' table rows copied.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,6 @@ _SAMPLED_SHARE = 0.01  # of the rows, when looking for hot keys
 _FEWEST_SAMPLED_ROWS = 10  # that make a key hot; fewer say nothing about its share
 _PIECES_PER_TASK = 4  # a hot key is cut into pieces of a quarter of an average task
 
-# The partition id also separates exact copies, and unlike rand() it is the same when a task is retried.
-_SPREAD = "pmod(spark_partition_id(), coalesce(_pieces, 1))"
 _COPIED = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
 
 
@@ -32,16 +30,18 @@ class Dimension:
     """A table with at most one row per key, to look values up in. A null key matches a null key.
 
     ``rows`` may be read more than once, so it should be cheap; use :meth:`stored` otherwise.
+    The keys that the caller declares ``never_null`` get plain equality, which Spark joins faster.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, never_null: Collection[str] = ()) -> None:
         self.rows = rows
         self.keys = keys
+        self.never_null = never_null
 
     @classmethod
-    def stored(cls, rows: DataFrame, *keys: str) -> Dimension:
+    def stored(cls, rows: DataFrame, *keys: str, never_null: Collection[str] = ()) -> Dimension:
         """Compute ``rows`` now and look values up in the written result."""
-        return cls(materialize(rows), *keys)
+        return cls(materialize(rows), *keys, never_null=never_null)
 
     @cached_property
     def broadcast_side(self) -> DataFrame | None:
@@ -62,13 +62,16 @@ class Dimension:
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """Count the bytes that a table of numbers, texts and arrays of numbers takes in memory."""
+    """Count the bytes that a table of numbers, texts, vectors and arrays of numbers takes in memory."""
     sizes = [f"{8 * (len(rows.columns) + 2)}L"]
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length(`{name}`), 0)")
         elif kind.startswith("array"):
             sizes.append(f"coalesce(16 + 8L * array_size(`{name}`), 0)")
+        elif kind == "vector":
+            rows = rows.withColumn(name, F.unwrap_udt(name))
+            sizes.append(f"coalesce(64 + 12L * array_size(`{name}`.values), 0)")
     return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
@@ -87,11 +90,11 @@ class Facts:
         joined = self.rows if onto is None else onto
         for dimension in dimensions:
             if dimension.broadcast_side is not None:
-                joined = null_safe_join(joined, dimension.broadcast_side, dimension.keys, how)
+                joined = null_safe_join(joined, dimension.broadcast_side, dimension.keys, how, dimension.never_null)
             elif (hot := self._hot(dimension.keys)) is not None:
                 joined = _salted_join(joined, dimension, hot, how)
             else:
-                joined = null_safe_join(joined, dimension.rows, dimension.keys, how)
+                joined = null_safe_join(joined, dimension.rows, dimension.keys, how, dimension.never_null)
         return joined
 
     def gather(self, joined: DataFrame, *keys: str) -> DataFrame:
@@ -102,7 +105,7 @@ class Facts:
         """
         if (hot := self._hot(keys)) is None:
             return joined.repartition(*keys)
-        return _salted(joined, keys, hot, _SPREAD).repartition(*keys, "_salt").drop("_salt")
+        return _spread(joined, keys, hot).repartition(*keys, "_salt").drop("_salt")
 
     def _hot(self, keys: tuple[str, ...]) -> DataFrame | None:
         if keys not in self._hot_keys:
@@ -115,13 +118,12 @@ def attach(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFr
     return Facts(rows).attach(*dimensions, how=how)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null; the key columns come from ``left``.
-
-    Ids, the columns named ``*_id``, are never null. They get plain equality, which Spark joins faster.
-    """
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, never_null: Collection[str] = ()
+) -> DataFrame:
+    """An equi-join in which null matches null; the key columns come from ``left``."""
     renamed = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    matches = (f"`{key}` {'=' if key.endswith('_id') else '<=>'} {other}" for key, other in renamed.items())
+    matches = (f"`{key}` {'=' if key in never_null else '<=>'} {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
@@ -145,9 +147,19 @@ def _salted(rows: DataFrame, keys: Sequence[Column | str], hot: DataFrame, salt:
     return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_pieces")
 
 
+def _spread(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Salt a hot key's rows by their ids and times, and exact copies by their partition.
+
+    Unlike rand() or a computed fraction, both are the same when a task is retried.
+    """
+    exact = "".join(f", `{name}`" for name, kind in rows.dtypes if kind == "bigint" and name not in keys)
+    return _salted(rows, keys, hot, f"int(pmod(bigint(hash(0{exact})) + spark_partition_id(), coalesce(_pieces, 1)))")
+
+
 def _salted_join(rows: DataFrame, dimension: Dimension, hot: DataFrame, how: str) -> DataFrame:
-    spread = _salted(rows, dimension.keys, hot, _SPREAD)
+    spread = _spread(rows, dimension.keys, hot)
     # Both sides must agree on which keys are hot, and equal numbers of different types hash differently.
     alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in dimension.keys]
     copied = _salted(dimension.rows, alike, hot, _COPIED)
-    return null_safe_join(spread, copied, [*dimension.keys, "_salt"], how).drop("_salt")
+    keys, never_null = [*dimension.keys, "_salt"], [*dimension.never_null, "_salt"]
+    return null_safe_join(spread, copied, keys, how, never_null).drop("_salt")

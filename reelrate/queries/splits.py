@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrate.defaults import MOVIE_USER, MOVIE_USER_WEEK, VALIDATION_SEED, VALIDATION_SHARE
 from reelrate.features import movie_cells, with_features
-from reelrate.operators.coverage import flag_unseen, keep_known, rows_not_in
+from reelrate.operators.coverage import flag_unseen, keep_known, keep_unseen
 from reelrate.operators.nearest import with_nearest
 from reelrate.operators.sampling import draw_at_random
 from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATINGS, rated
@@ -20,15 +20,14 @@ def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = VALIDATI
 
 def keep_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe rows that the four-effect model can score: training has their movie, user, week and genres."""
-    train = with_features(rated(RATINGS.read(spark, data_dir)), None, MOVIE_USER_WEEK)
-    probe = with_features(PROBE_RATINGS.read(spark, data_dir), None, MOVIE_USER_WEEK)
-    known = with_features(keep_known(probe, train, MOVIE_USER_WEEK), MOVIES.read(spark, data_dir), ["genres"])
+    known = keep_known(*_probe_and_train(spark, data_dir), MOVIE_USER_WEEK)
+    known = with_features(known, MOVIES.read(spark, data_dir), ["genres"])
     return known.select("probe_id", "user_id", "movie_id", "rating", "rating_week", "genres")
 
 
 def removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe rows that :func:`keep_known_keys` leaves out, which a split would give back to training."""
-    return rows_not_in(PROBE_RATINGS.read(spark, data_dir), keep_known_keys(spark, data_dir))
+    return keep_unseen(*_probe_and_train(spark, data_dir), MOVIE_USER_WEEK).select(*PROBE_RATINGS.schema.names)
 
 
 def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +46,8 @@ def nearest_age_match(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = movie_cells(rated(RATINGS.read(spark, data_dir)), movies, ["age"], by=["rating_year"])
     probe = with_features(PROBE_RATINGS.read(spark, data_dir), movies, ["age"])
     return with_nearest(probe, trained, "age", "matched_age").select("probe_id", "age", "matched_age")
+
+
+def _probe_and_train(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    tables = PROBE_RATINGS.read(spark, data_dir), rated(RATINGS.read(spark, data_dir))
+    return [with_features(votes, None, MOVIE_USER_WEEK) for votes in tables]

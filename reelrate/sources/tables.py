@@ -35,6 +35,8 @@ _MOVIE_TEXT = {"title": StringType(), "genres": StringType()}
 _LINE = {"file_name": StringType(), "raw_line": StringType()}
 
 VOTE_COLUMNS = tuple(_VOTE)
+# No stored vote, catalogue row or fitted effect has a null in these.
+IDS = ("user_id", "movie_id")
 
 RATINGS = _table("ratings", **_VOTE)
 MOVIES = _table("movies", movie_id=LongType(), **_MOVIE_TEXT)

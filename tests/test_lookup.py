@@ -39,6 +39,13 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(at_scale):
     assert loads.max() < N_ROWS / 5
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(at_scale):
+    at_scale.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = at_scale.range(N_ROWS, numPartitions=3).selectExpr(f"if(id < {N_ROWS // 3}, 7, id) AS k", "id")
+    loads = attach(rows, skewed(at_scale)[2]).withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    assert loads.max() < N_ROWS / 10
+
+
 def test_a_table_is_broadcast_only_within_the_measured_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")

@@ -103,6 +103,11 @@ def test_rows_not_in_compares_the_shared_columns_and_keeps_repeats(spark):
     assert rows_not_in(rows, others).collect() == [(2, "a", "y")] * 2
 
 
+def test_rows_not_in_matches_nulls_whatever_their_column_is_called(spark):
+    rows = small_table(spark, [(1, None), (None, 2)], "movie_id BIGINT, event_id BIGINT")
+    assert rows_not_in(rows, rows).collect() == []
+
+
 def test_support_per_group_and_for_the_whole_table(spark):
     ratings = spark.range(99 * 200).selectExpr("id % 99 AS user_id", "if(id = 0, NULL, 3D) AS rating")
     assert group_means(ratings, "user_id", min_ratings=200).count() == 98
