@@ -1,4 +1,8 @@
-"""Estimates from summaries of a fixed size, for when exact answers would shuffle every id."""
+"""Estimates from summaries of a fixed size, for when exact answers would shuffle every id.
+
+Every task summarizes its own rows. The summaries are merged in two levels, first per team of tasks, so
+that no task has to merge those of all the others.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,12 @@ from reelrate.functions.genres import genre_set
 from reelrate.functions.numbers import sql_doubles
 from reelrate.functions.times import rating_year
 from reelrate.operators.lookup import Dimension, attach
+from reelrate.sources.tables import IDS
 
-# One task merges the summaries of all partitions, so their number must not grow with the data.
-_MOST_SUMMARIES = 8192
+# A million tasks leave about a thousand summaries to each merge on either level.
+_TEAMS = 1024
+# A frequent-items summary errs by less than a quarter of the threshold if it tracks this many times the hits.
+_TRACKED_PER_HIT = 12
 # 2^14 registers give a standard error of 0.8%, so 5% is six standard errors.
 _SKETCH_BITS = 14
 # By default Spark sorts a task's rows once it holds 128 sketched groups; this many take 32 MB at most.
@@ -22,17 +29,19 @@ SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold":
 
 def audience_sketches(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre and rating year: the row count, and HyperLogLog sketches of the users and the movies."""
-    catalogue = Dimension(movies.select("movie_id", genre_set().alias("names")), "movie_id")
+    catalogue = Dimension(movies.select("movie_id", genre_set().alias("names")), "movie_id", never_null=IDS)
+    dated = ratings.where("rated_at IS NOT NULL").withColumn("rating_year", rating_year())
     return (
-        attach(ratings.where("rated_at IS NOT NULL").withColumn("rating_year", rating_year()), catalogue, how="inner")
-        .coalesce(_MOST_SUMMARIES)
+        _with_team(attach(dated, catalogue, how="inner"))
         .withColumn("genre", F.explode("names"))
-        .groupBy("genre", "rating_year")
+        .groupBy("genre", "rating_year", "_team")
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
             F.hll_sketch_agg("movie_id", _SKETCH_BITS).alias("movies"),
         )
+        .groupBy("genre", "rating_year")
+        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(name).alias(name) for name in ("users", "movies")))
     )
 
 
@@ -48,15 +57,23 @@ def audience(sketches: DataFrame, *by: str) -> DataFrame:
 def heavy_hitters(ratings: DataFrame, one_in: int = 1000) -> DataFrame:
     """The movies and users that hold at least one in ``one_in`` rows: ``(kind, entity_id, approx_rows)``.
 
-    A frequent-items summary names about ``one_in`` candidates per kind and misses none. Only these
+    A frequent-items summary names up to twice ``one_in`` candidates per kind and misses none. Only these
     are then counted, which removes the false alarms.
     """
     kinds = ("movie", "user")
-    candidates = ratings.coalesce(_MOST_SUMMARIES).freqItems([f"{kind}_id" for kind in kinds], 1 / (one_in + 1)).first()
+    tracked = _TRACKED_PER_HIT * one_in
+    found = (
+        _with_team(ratings.unpivot([], [F.col(f"{kind}_id").alias(kind) for kind in kinds], "kind", "entity_id"))
+        .groupBy("kind", "_team")
+        .agg(F.expr(f"approx_top_k_accumulate(entity_id, {tracked}) AS summary"))
+        .groupBy("kind")
+        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {2 * one_in}).item"))
+    )
+    candidates = dict(found.collect())
     # All other ids are counted together under null, to get the total.
     listed = [
         F.expr(f"if({kind}_id IN ({', '.join(['NULL', *map(str, ids)])}), {kind}_id, NULL) AS {kind}")
-        for kind, ids in zip(kinds, candidates, strict=True)
+        for kind, ids in (dict.fromkeys(kinds, ()) | candidates).items()
     ]
     return (
         ratings.unpivot([], listed, "kind", "entity_id")
@@ -68,15 +85,19 @@ def heavy_hitters(ratings: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
-def approximate_quantiles(
-    rows: DataFrame, value: Column, probabilities: Sequence[float], accuracy: int = 10_000
-) -> DataFrame:
-    """``(probability, n_values, value)``, each value within ``1 / accuracy`` of its rank."""
+def approximate_quantiles(rows: DataFrame, value: Column, probabilities: Sequence[float], k: int = 20_000) -> DataFrame:
+    """``(probability, n_values, value)`` from KLL sketches. A rank is off by less than ``3 / k`` in 99 of 100 cases."""
     wanted = sql_doubles(probabilities)
-    found = F.percentile_approx(value, F.expr(wanted), accuracy)
     return (
-        rows.coalesce(_MOST_SUMMARIES)
-        .agg(F.count(value).alias("n_values"), found.alias("found"))
+        _with_team(rows)
+        .groupBy("_team")
+        .agg(F.count(value).alias("n_values"), F.kll_sketch_agg_double(value, k).alias("sketch"))
+        .agg(F.expr("coalesce(sum(n_values), 0) AS n_values"), F.kll_merge_agg_double("sketch", k).alias("sketch"))
+        .withColumn("found", F.expr(f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {wanted}), NULL)"))
         .selectExpr("n_values", "found", f"posexplode({wanted}) AS (position, probability)")
         .selectExpr("probability", "n_values", "found[position] AS value")
     )
+
+
+def _with_team(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_team", F.spark_partition_id() % _TEAMS)

@@ -2,79 +2,99 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrate.functions.numbers import denoised, sql_double
 from reelrate.functions.vectors import length, unit
 from reelrate.models.bias import BiasModel
 from reelrate.models.factors import FactorModel
+from reelrate.operators.frames import shuffle_partitions
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.operators.ordering import with_running_totals
 from reelrate.operators.vector_search import CELL_SIZE, PotentialTiers, SphereCells, top_matches
-from reelrate.sources.tables import rated
+from reelrate.sources.tables import IDS, rated
 from reelrate.storage.scratch import materialize
 
 _BITS = 64
+_BLOCKS_PER_ROW = 1024
 # The factor length at which a movie's direction is half trusted; few ratings give short factors.
 SIMILARITY_DAMPING = 0.25
 
 
 def recommend_by_effects(model: BiasModel, ratings: DataFrame, k: int) -> DataFrame:
-    """Every user's ``k`` best unrated movies under a movie and user model: ``(user_id, place, movie_id, prediction)``.
+    """Each user's ``k`` best unrated movies by a movie and user model: ``(user_id, place, movie_id, prediction)``."""
+    movies = model.effects["movie_id"].selectExpr("movie_id", "effect AS movie_effect")
+    users = model.effects["user_id"].select("user_id", "effect")
+    lists = first_unrated(movies, [denoised("movie_effect").desc()], users, rated(ratings), k)
+    prediction = f"{sql_double(model.mean)} + movie_effect + effect AS prediction"
+    return lists.selectExpr("user_id", "place", "movie_id", prediction)
+
+
+def first_unrated(movies: DataFrame, order: Sequence[Column], users: DataFrame, votes: DataFrame, k: int) -> DataFrame:
+    """Each user's first ``k`` movies in ``order`` without a vote of theirs: ``place`` and the columns of both.
 
-    All users share one ranking of the movies, so the task is to find each user's first ``k`` gaps
-    in it. One bit mask over the first 64 ranks settles nearly everyone. The few who have rated most
-    of those movies are followed down to their own number of ratings plus ``k``, which must suffice.
+    All users share one ranking, ties going to the smaller id, so the task is to find each user's first
+    ``k`` gaps in it. One bit mask over the first 64 ranks settles nearly everyone. The few who have rated
+    most of those are followed down to their own number of distinct movies plus ``k``, which must suffice.
     """
-    order = [denoised("effect").desc(), "movie_id"]
-    ranked = with_running_totals(model.effects["movie_id"], order, {"rank": F.lit(1)})
-    ranked = materialize(ranked.selectExpr("movie_id", "effect AS movie_effect", "rank - 1 AS rank"))
+    ranked = with_running_totals(movies, [*order, "movie_id"], {"rank": F.lit(1)})
+    ranked = materialize(ranked.selectExpr(*movies.columns, "rank - 1 AS rank"))
     n_movies = ranked.count()
     leaders = ranked.where(F.col("rank") < _BITS)
-    votes = rated(ratings).select("user_id", "movie_id")
-    users = model.effects["user_id"]
+    votes = votes.select(*IDS)
 
-    def ranks_of(rows: DataFrame, movies: DataFrame) -> DataFrame:
-        return attach(rows, Dimension(movies.select("movie_id", "rank"), "movie_id"), how="inner")
+    def ranks_of(rows: DataFrame, known: DataFrame) -> DataFrame:
+        return attach(rows, Dimension(known.select("movie_id", "rank"), "movie_id", never_null=IDS), how="inner")
 
-    def movies_at(places: DataFrame, movies: DataFrame) -> DataFrame:
-        prediction = f"{sql_double(model.mean)} + movie_effect + effect AS prediction"
-        return attach(places, Dimension(movies, "rank")).selectExpr("user_id", "place", "movie_id", prediction)
+    def movies_at(places: DataFrame, known: DataFrame) -> DataFrame:
+        listed = attach(places, Dimension(known, "rank", never_null=["rank"]))
+        return listed.select(*users.columns, "place", *movies.columns)
 
-    first_block = materialize(_gaps(users.withColumn("depth", F.lit(1)), ranks_of(votes, leaders), n_movies, k))
+    first_block = materialize(_gaps(users.withColumn("block", F.lit(0)), ranks_of(votes, leaders), n_movies, k))
     settled = (
         first_block.where(F.size("gaps") == k)
-        .selectExpr("user_id", "effect", "posexplode(gaps) AS (position, rank)")
+        .selectExpr(*users.columns, "posexplode(gaps) AS (position, rank)")
         .withColumn("place", F.col("position") + 1)
     )
 
-    avid = first_block.where(F.size("gaps") < k).withColumn("depth", F.expr(f"least(n_ratings + {k}, {n_movies})"))
-    their_votes = attach(votes, Dimension(avid.select("user_id", "depth"), "user_id"), how="inner")
-    their_votes = materialize(their_votes.distinct())
+    avid = first_block.where(F.size("gaps") < k).drop("gaps")
+    their_votes = attach(votes, Dimension(avid.select("user_id"), "user_id", never_null=IDS), how="left_semi")
+    their_movies = materialize(their_votes.distinct())
+    # A shared account may have rated most of the catalogue, so its blocks are unfolded by many tasks.
+    blocks = (
+        avid.join(their_movies.groupBy("user_id").agg(F.count("*").alias("_seen")), "user_id", "left")
+        .selectExpr("user_id", f"(least(coalesce(_seen, 0) + {k}, {n_movies}) - 1) DIV {_BITS} AS last")
+        .selectExpr("*", f"explode(sequence(0, last, {_BLOCKS_PER_ROW})) AS start")
+        .repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
+        .selectExpr("user_id", f"explode(sequence(start, least(last, start + {_BLOCKS_PER_ROW - 1}))) AS block")
+    )
     followed = (
-        _gaps(avid, ranks_of(their_votes, ranked).where("rank < depth"), n_movies, k)
+        _gaps(blocks, ranks_of(their_movies, ranked), n_movies, k)
         .select("user_id", F.explode("gaps").alias("rank"))
         .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("rank")))
         .where(F.col("place") <= k)
-        .join(avid.select("user_id", "effect"), "user_id")
+        .join(avid, "user_id")
     )
     return movies_at(settled, leaders).unionByName(movies_at(followed, ranked))
 
 
-def _gaps(users: DataFrame, seen: DataFrame, n_movies: int, k: int) -> DataFrame:
-    """Per user and block of 64 ranks that starts above the user's ``depth``: the first ``k`` ranks not ``seen``."""
-    blocks = users.selectExpr(
-        "user_id", "n_ratings", "effect", f"explode(sequence(0, (depth - 1) DIV {_BITS})) AS block", "0L AS mask"
-    )
+def _gaps(blocks: DataFrame, seen: DataFrame, n_movies: int, k: int) -> DataFrame:
+    """Per user and ``block`` of 64 ranks, the first ``k`` ranks not ``seen``, beside the user's other columns."""
     marks = seen.selectExpr("user_id", f"rank DIV {_BITS} AS block", f"shiftleft(1L, int(rank % {_BITS})) AS mask")
-    ranks = f"sequence(block * {_BITS}, least((block + 1) * {_BITS}, {n_movies}) - 1)"
+    ranks = f"sequence(block * {_BITS}, (block + 1) * {_BITS} - 1)"
+    is_gap = f"r < {n_movies} AND bit_get(coalesce(mask, 0), int(r % {_BITS})) = 0"
+    blocks = blocks.withColumn("_asked", F.lit(True))
+    carried = (F.max(name).alias(name) for name in blocks.drop("user_id", "block").columns)
     return (
         blocks.unionByName(marks, allowMissingColumns=True)
         .groupBy("user_id", "block")
-        .agg(F.max("n_ratings").alias("n_ratings"), F.max("effect").alias("effect"), F.bit_or("mask").alias("mask"))
-        .withColumn("gaps", F.expr(f"slice(filter({ranks}, r -> bit_get(mask, int(r % {_BITS})) = 0), 1, {k})"))
-        .drop("block", "mask")
+        .agg(F.bit_or("mask").alias("mask"), *carried)
+        .where("_asked")
+        .withColumn("gaps", F.expr(f"slice(filter({ranks}, r -> {is_gap}), 1, {k})"))
+        .drop("block", "mask", "_asked")
     )
 
 
@@ -102,7 +122,7 @@ def alike_movies(model: FactorModel, k: int, cell_size: int = CELL_SIZE) -> Data
     Similarity is the cosine of the two movies' factors, times l / sqrt(l² + ``SIMILARITY_DAMPING``²)
     for a neighbour whose factors have length l, so that a chance alignment of a barely rated movie
     can't lead a list. One more coordinate turns that into the inner product of two unit vectors.
-    A movie whose factors are exactly zero resembles nothing and gets no list.
+    A movie whose factors are exactly zero has the similarity 0 to all, so its list holds the smallest ids.
     """
     queries = model.movies.where(length("factors") > 0).select(
         F.col("movie_id").alias("query_id"), F.array_append(unit("factors"), 0.0).alias("vector")
@@ -117,4 +137,8 @@ def alike_movies(model: FactorModel, k: int, cell_size: int = CELL_SIZE) -> Data
     )
     themselves = model.movies.selectExpr("movie_id AS query_id", "movie_id AS item_id")
     matches = top_matches(queries, SphereCells(items, cell_size), k, themselves)
+    smallest = [movie for (movie,) in model.movies.select("movie_id").orderBy("movie_id").take(k + 1)]
+    others = F.slice(F.array_remove(F.lit(smallest).cast("array<bigint>"), F.col("movie_id")), 1, k)
+    blank = model.movies.where(length("factors") == 0).select("movie_id", F.posexplode(others))
+    matches = matches.union(blank.selectExpr("movie_id", "pos + 1", "col", "0D"))
     return matches.toDF("movie_id", "place", "similar_movie_id", "similarity")

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,11 @@ from reelrate.models.bias import BiasModel, BiasRegressor
 from reelrate.models.slots import SlotModels, other_folds
 from reelrate.operators.frames import concurrently, shuffle_partitions
 from reelrate.operators.lookup import Dimension, attach
-from reelrate.sources.tables import rated
+from reelrate.sources.tables import IDS, rated
 from reelrate.storage import files
 from reelrate.storage.scratch import materialize
 
 _FOLDS = 5
-_GENRE_FEATURES = 8
 # What stands in for a missing value: no effect and no support, or a time outside the possible range.
 _MISSING = {
     "movie_effect": 0,
@@ -40,6 +40,7 @@ _MISSING = {
     "rated_at": -1,
     "age": -10_000,
 }
+_INPUTS = {f"_x_{name}": f"double(coalesce({name}, {missing})) AS _x_{name}" for name, missing in _MISSING.items()}
 _TREE_SETTINGS = {
     "featuresCol": "_features",
     "labelCol": "_residual",
@@ -61,7 +62,7 @@ def random_forest(n_trees: int = 10, depth: int = 6, seed: int = 1) -> Estimator
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The additive model, the genres that have a feature, and the trees. Every row gets a prediction."""
+    """The additive model, the names of all genres, and the trees. Every row gets a prediction."""
 
     bias: BiasModel
     genres: Sequence[str]
@@ -70,7 +71,7 @@ class TreeModel:
     def transform(self, rows: DataFrame, movies: DataFrame) -> DataFrame:
         """Add ``prediction``."""
         described = self.bias.decompose(_with_catalogue(rows, movies, self.genres))
-        corrected = self.trees.transform(described.selectExpr("*", *_inputs(self.genres).values()))
+        corrected = self.trees.transform(described.selectExpr("*", *_INPUTS.values()))
         return corrected.select(*rows.columns, F.expr("prediction + _correction AS prediction"))
 
     def save(self, path: str) -> None:
@@ -91,39 +92,34 @@ def fit_trees(ratings: DataFrame, movies: DataFrame, ensemble: Estimator) -> Tre
     bias = BiasRegressor(unseenAsAverage=True).fit(ratings)
     if not bias.n_ratings:
         raise ValueError("there are no ratings to learn from")
-    genres = _commonest_genres(movies)
+    genres = _all_genres(movies)
     folded = rated(ratings).withColumn("slot", F.expr(f"int(pmod(xxhash64(user_id, movie_id), {_FOLDS}))"))
     out_of_fold = SlotModels(folded, other_folds(_FOLDS), [PENALTY]).decomposed(PENALTY)
 
-    inputs = _inputs(genres)
+    # Scoring sees the counts of all folds, so those of the other folds are scaled up to match.
+    counts = {name: F.col(name) * _FOLDS / (_FOLDS - 1) for name in ("movie_ratings", "user_ratings")}
     baseline = F.expr("_x_movie_effect + _x_user_effect") + bias.mean
     examples = (
-        _with_catalogue(out_of_fold, movies, genres)
-        .selectExpr("rating", *inputs.values())
-        .select(*inputs, (F.col("rating") - baseline).alias("_residual"))
+        _with_catalogue(out_of_fold.withColumns(counts), movies, genres)
+        .selectExpr("rating", "_genres", *_INPUTS.values())
+        .select(*_INPUTS, "_genres", (F.col("rating") - baseline).alias("_residual"))
     )
     # MLlib reads its input several times and keeps its partitioning, so the rows are stored evenly spread.
     examples = materialize(examples.repartition(shuffle_partitions(ratings.sparkSession)))
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features")
+    assembler = VectorAssembler(inputCols=[*_INPUTS, "_genres"], outputCol="_features")
     return TreeModel(bias, genres, Pipeline(stages=[assembler, ensemble]).fit(examples))
 
 
-def _commonest_genres(movies: DataFrame) -> list[str]:
-    counts = movies.select(F.explode(genre_set()).alias("genre")).groupBy("genre").count()
-    return [row["genre"] for row in counts.orderBy(F.desc("count"), "genre").take(_GENRE_FEATURES)]
+def _all_genres(movies: DataFrame) -> list[str]:
+    return sorted(name for (name,) in movies.select(F.explode(genre_set())).distinct().collect())
 
 
 def _with_catalogue(rows: DataFrame, movies: DataFrame, genres: Sequence[str]) -> DataFrame:
-    """Add the release year, the age, and the movie's genres as the bits of one number."""
-    bits = (F.when(F.array_contains("names", name), 1 << bit).otherwise(0) for bit, name in enumerate(genres))
-    described = movies.withColumn("names", genre_set()).select(
-        "movie_id", release_year().alias("release_year"), sum(bits, F.lit(0)).alias("_genre_bits")
-    )
-    return with_features(attach(rows, Dimension(described, "movie_id")), None, ["age"])
-
-
-def _inputs(genres: Sequence[str]) -> dict[str, str]:
-    """The name of every input of the trees, with the SQL that selects it."""
-    values = {name: f"coalesce({name}, {missing})" for name, missing in _MISSING.items()}
-    values |= {f"genre_{bit}": f"bit_get(coalesce(_genre_bits, 0), {bit})" for bit in range(len(genres))}
-    return {f"_x_{name}": f"double({value}) AS _x_{name}" for name, value in values.items()}
+    """Add the release year, the age, and a sparse vector of genre indicators, which is built once per movie."""
+    vocabulary = list(genres) or [""]  # MLlib refuses an empty one
+    indicators = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="names", outputCol="_genres")
+    described = indicators.transform(movies.withColumn("names", F.coalesce(genre_set(), F.array())))
+    catalogue = described.select("movie_id", release_year().alias("release_year"), "_genres")
+    unlisted = array_to_vector(F.array_repeat(F.lit(0.0), len(vocabulary)))
+    joined = attach(rows, Dimension(catalogue, "movie_id", never_null=IDS))
+    return with_features(joined.withColumn("_genres", F.coalesce("_genres", unlisted)), None, ["age"])

@@ -8,12 +8,14 @@ Queries are ``(query_id, vector)`` and items ``(item_id, vector)``.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from reelrate.functions.numbers import sql_double
 from reelrate.functions.vectors import length
@@ -24,21 +26,20 @@ from reelrate.storage.scratch import materialize
 CELL_SIZE = 1024
 _SHARD_SIZE = 4096
 _SLAB_SIZE = 8192
-_MOST_CENTRES = 4096
 _BLOCK = 256  # rows per matrix product, to stay within the processor's cache
 _SLACK = 1e-9  # keeps floating-point noise from ruling out a cell
 
 
 class Index(Protocol):
-    """Items divided into a bounded number of cells."""
+    """Items divided into cells."""
 
     items: DataFrame  # stored, with a column "cell"
 
-    def home(self) -> Column:
-        """The most promising cell for a query's ``vector``."""
+    def at_home(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, vector, cell)`` with the most promising cell of each query."""
 
-    def with_reachable(self, queries: DataFrame) -> DataFrame:
-        """Add ``cells``: all that may hold a score of at least ``threshold`` for the query's ``vector``."""
+    def in_reach(self, queries: DataFrame) -> DataFrame:
+        """``(query_id, vector, home, cell)`` for all cells that may hold a score of a query's ``threshold``."""
 
 
 class PotentialTiers:
@@ -66,10 +67,10 @@ class PotentialTiers:
         """The length of the factors."""
         return length(F.expr("slice(vector, 1, size(vector) - 1)"))
 
-    def home(self) -> Column:
-        return F.lit(0)
+    def at_home(self, queries: DataFrame) -> DataFrame:
+        return queries.select("query_id", "vector", F.lit(0).alias("cell"))
 
-    def with_reachable(self, queries: DataFrame) -> DataFrame:
+    def in_reach(self, queries: DataFrame) -> DataFrame:
         def bound(longest: float, ceilings: list[float]) -> str:
             steps = (
                 f"{sql_double(ceiling + _SLACK)} + greatest(reach - {sql_double(step)}, 0) * {sql_double(longest)}"
@@ -78,75 +79,95 @@ class PotentialTiers:
             return f"least({', '.join(steps)})"
 
         cells = ["0", *(f"if({bound(*tier)} >= threshold, {cell}, NULL)" for cell, *tier in self._tiers)]
-        in_reach = F.expr(f"array_compact(array({', '.join(cells)}))")
-        return queries.withColumn("reach", self._reach()).withColumn("cells", in_reach)
+        cell = f"explode(array_compact(array({', '.join(cells)}))) AS cell"
+        return queries.withColumn("reach", self._reach()).selectExpr("query_id", "vector", "home", cell)
 
 
 class SphereCells:
     """For unit vectors, where the best match is the nearest one. An item belongs to its nearest centre.
 
-    A cell is ruled out if the plane between its centre and the query's home centre is further away
-    than the query's k-th neighbour so far.
+    There are two levels of centres. The first, as many as the root of the number of cells, divides the
+    sphere into regions. The second stays in a table and divides each region into cells. On either level, a
+    centre is ruled out if the plane between it and the query's nearest centre is further away than the
+    query's k-th neighbour so far.
     """
 
     def __init__(self, items: DataFrame, cell_size: int = CELL_SIZE) -> None:
-        items = materialize(items)
-        n_centres = min(math.ceil(items.count() / cell_size), _MOST_CENTRES)
-        picked = items.orderBy(F.xxhash64("item_id")).select("vector").take(n_centres)
-        self._centres = np.unique([row["vector"] for row in picked], axis=0)
-        self.items = materialize(items.withColumn("cell", self.home()))
-
-    def home(self) -> Column:
-        centres = self._centres
-
-        @F.arrow_udf("int")
-        def nearest_centre(vector: pa.Array) -> pa.Array:
-            points = vector.flatten().to_numpy().reshape(len(vector), -1)
-            blocks = np.array_split(points, len(points) // _BLOCK + 1)
-            return pa.array(np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks]), pa.int32())
-
-        return nearest_centre("vector")
-
-    def with_reachable(self, queries: DataFrame) -> DataFrame:
-        centres = self._centres
-
-        @F.arrow_udf("array<int>")
-        def cells_in_reach(vector: pa.Array, threshold: pa.Array) -> pa.Array:
-            points = vector.flatten().to_numpy().reshape(len(vector), -1)
-            radius = np.sqrt(np.clip(2 - 2 * threshold.to_numpy(), 0, 4) + _SLACK)
-            counts, cells = [[0]], []
-            for start in range(0, len(points), _BLOCK):
-                closeness = points[start : start + _BLOCK] @ centres.T
-                apart = np.sqrt(np.maximum(2 - 2 * centres[closeness.argmax(axis=1)] @ centres.T, 0) + _SLACK)
-                within = closeness.max(axis=1)[:, None] - closeness <= radius[start : start + _BLOCK, None] * apart
-                counts.append(within.sum(axis=1))
-                cells.append(within.nonzero()[1])
-            offsets = np.concatenate(counts).cumsum().astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
-
-        return queries.withColumn("cells", cells_in_reach("vector", "threshold"))
+        items = materialize(items.selectExpr("item_id AS query_id", "vector"))
+        picked = items.orderBy(F.xxhash64("query_id")).take(math.isqrt(items.count() // cell_size) + 1)
+        self._regions = np.unique([row["vector"] for row in picked], axis=0)
+        # A region's own centre is among those of its cells, so none is left without.
+        is_centre = F.col("query_id").isin([row["query_id"] for row in picked]) | (F.hash("query_id") % cell_size == 0)
+        self._centres = materialize(self._in_regions(items.where(is_centre)))
+        self.items = materialize(self.at_home(items).withColumnRenamed("query_id", "item_id"))
+
+    def at_home(self, queries: DataFrame) -> DataFrame:
+        return self._in_cells(queries.select("query_id", "vector"))
+
+    def in_reach(self, queries: DataFrame) -> DataFrame:
+        return self._in_cells(queries.select("query_id", "vector", "home", "threshold")).drop("threshold")
+
+    def _in_regions(self, points: DataFrame) -> DataFrame:
+        regions, route = self._regions, _router()
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from route(pa.table(batch), regions, np.arange(len(regions)))
+
+        return points.mapInArrow(place, f"{points.schema.toDDL()}, cell BIGINT").withColumnRenamed("cell", "region")
+
+    def _in_cells(self, points: DataFrame) -> DataFrame:
+        route, columns = _router(), points.columns
+
+        def place(visitors: pa.Table, centres: pa.Table) -> pa.Table:
+            centres = centres.sort_by("query_id")
+            matrix = centres["vector"].combine_chunks().flatten().to_numpy().reshape(len(centres), -1)
+            return pa.Table.from_batches(route(visitors.select(columns), matrix, centres["query_id"].to_numpy()))
+
+        visitors = materialize(self._in_regions(points))
+        blocks = _in_slabs(visitors, self._centres, _slabs(visitors, "region"))
+        return blocks.applyInArrow(place, f"{points.schema.toDDL()}, cell BIGINT")
+
+
+def _router() -> Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]:
+    """The function is local so that tasks get a copy of it and need not import the library."""
+    block_rows, slack = _BLOCK, _SLACK
+
+    def route(points: pa.Table, centres: np.ndarray, names: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Each point with the ``cell`` of its nearest centre or, given a ``threshold``, of every one in reach."""
+        for block in points.to_batches(block_rows):
+            closeness = block["vector"].flatten().to_numpy().reshape(len(block), -1) @ centres.T
+            rows, cells = np.arange(len(block)), closeness.argmax(axis=1)
+            if "threshold" in block.schema.names:
+                radius = np.sqrt(np.clip(2 - 2 * block["threshold"].to_numpy(), 0, 4) + slack)
+                apart = np.sqrt(np.maximum(2 - 2 * centres[cells] @ centres.T, 0) + slack)
+                rows, cells = np.nonzero(closeness.max(axis=1)[:, None] - closeness <= radius[:, None] * apart)
+            yield block.take(rows).append_column("cell", pa.array(names[cells]))
+
+    return route
 
 
 def top_matches(queries: DataFrame, index: Index, k: int, excluded: DataFrame) -> DataFrame:
     """``(query_id, place, item_id, score)`` for each query's ``k`` best items, the smaller id on ties.
 
-    The pairs ``(query_id, item_id)`` in ``excluded`` are skipped. ``queries`` is read several times.
+    The pairs ``(query_id, item_id)`` in ``excluded`` are skipped.
     """
-    # An index has a bounded number of cells.
-    sizes = dict(index.items.groupBy("cell").count().collect())
-    per_cell = (math.ceil(sizes.get(cell, 1) / _SHARD_SIZE) for cell in range(max(sizes, default=0) + 1))
-    shards = f"get(array({', '.join(map(str, per_cell))}), cell)"
-    items = index.items.selectExpr("item_id", "vector", "cell", f"int(pmod(xxhash64(item_id), {shards})) AS shard")
+    sizes = index.items.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {_SHARD_SIZE})) AS shards"))
+    shards = Dimension.stored(sizes, "cell", never_null=["cell"])
+    own_shard = "int(pmod(xxhash64(item_id), shards)) AS shard"
+    items = attach(index.items, shards).selectExpr("item_id", "vector", "cell", own_shard)
 
-    def search(visitors: DataFrame) -> DataFrame:
-        visits = visitors.selectExpr("query_id", "vector", "cell", f"explode(sequence(0, {shards} - 1)) AS shard")
-        return _search_shards(materialize(visits), items, excluded, k)
+    def visits(visitors: DataFrame) -> DataFrame:
+        each_shard = "explode(sequence(0, shards - 1)) AS shard"
+        return materialize(attach(visitors, shards, how="inner").selectExpr("query_id", "vector", "cell", each_shard))
 
-    at_home = materialize(_best(search(queries.withColumn("cell", index.home())), k))
+    first = visits(index.at_home(queries))
+    at_home = materialize(_best(_search_shards(first, items, excluded, k), k))
     thresholds = at_home.where(F.col("place") == k).selectExpr("query_id", "score AS threshold")
-    challenged = queries.join(thresholds, "query_id", "left").fillna(-math.inf, subset=["threshold"])
-    travellers = index.with_reachable(challenged).withColumn("cell", F.explode(F.array_remove("cells", index.home())))
-    return _best(at_home.drop("place").unionByName(search(travellers)), k)
+    settled = first.where("shard = 0").withColumnRenamed("cell", "home")
+    challenged = settled.join(thresholds, "query_id", "left").fillna(-math.inf, subset=["threshold"])
+    further = visits(index.in_reach(challenged).where("cell != home"))
+    return _best(at_home.drop("place").unionByName(_search_shards(further, items, excluded, k)), k)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -177,20 +198,28 @@ def _search_shards(visits: DataFrame, items: DataFrame, excluded: DataFrame, k:
 
     shard = ["cell", "shard"]
     visit = ["query_id", *shard]
-    located = attach(excluded, Dimension(items.select("item_id", *shard), "item_id"), how="inner")
+    places = Dimension(items.select("item_id", *shard), "item_id", never_null=["item_id"])
+    located = attach(excluded, places, how="inner")
     skipped = (
         attach(located, Dimension(visits.select(*visit), *visit), how="left_semi")
         .groupBy(*visit)
         .agg(F.collect_set("item_id").alias("skipped"))
     )
-    slabs = Dimension(visits.groupBy(*shard).agg(F.expr(f"int(ceil(count(*) / {_SLAB_SIZE})) AS slabs")), *shard)
-    own_slab = F.expr("int(pmod(xxhash64(query_id), slabs))")
-    visitors = attach(visits, slabs).join(skipped, visit, "left").withColumn("slab", own_slab)
-    copies = attach(items, slabs, how="inner").withColumn("slab", F.expr("explode(sequence(0, slabs - 1))"))
-    block = "struct(cell, shard, slab) AS block"
-    return (
-        visitors.selectExpr(block, "query_id", "vector", "skipped")
-        .groupBy("block")
-        .cogroup(copies.selectExpr(block, "item_id", "vector").groupBy("block"))
-        .applyInArrow(score_block, "query_id BIGINT, item_id BIGINT, score DOUBLE")
+    blocks = _in_slabs(visits.join(skipped, visit, "left"), items, _slabs(visits, *shard))
+    return blocks.applyInArrow(score_block, "query_id BIGINT, item_id BIGINT, score DOUBLE")
+
+
+def _slabs(visitors: DataFrame, *place: str) -> Dimension:
+    """Into how many slabs the visitors of each place must be cut."""
+    return Dimension(visitors.groupBy(*place).agg(F.expr(f"int(ceil(count(*) / {_SLAB_SIZE})) AS slabs")), *place)
+
+
+def _in_slabs(visitors: DataFrame, residents: DataFrame, slabs: Dimension) -> PandasCogroupedOps:
+    """Each slab of a place's visitors together with a copy of its residents."""
+    own = attach(visitors, slabs).withColumn("slab", F.expr("int(pmod(xxhash64(query_id), slabs))"))
+    copies = attach(residents, slabs, how="inner").withColumn("slab", F.expr("explode(sequence(0, slabs - 1))"))
+    first, second = (
+        rows.withColumn("block", F.struct(*slabs.keys, "slab")).drop(*slabs.keys, "slabs", "slab").groupBy("block")
+        for rows in (own, copies)
     )
+    return first.cogroup(second)

@@ -74,6 +74,24 @@ def test_trees_find_the_drift_that_additive_effects_miss(spark, taste_dir, job):
     assert errors["prediction"] < 0.95 * errors["additive"] < 0.95 * errors["movie_mean"]
 
 
+@pytest.mark.parametrize("job", [boosted_trees_ratings, random_forest_ratings])
+def test_trees_learn_from_the_rarest_of_seventy_genres(spark, tmp_path, job):
+    rng = np.random.default_rng(6)
+    names = [[f"g{number}" for number in rng.choice(69, 6, replace=False)] for _ in range(3000)]
+    movies = [(movie, None, "|".join(own + ["Rare"] * (movie % 25 == 0))) for movie, own in enumerate(names)]
+    votes = [(movie, movie, 5.0 if movie % 25 == 0 else 2.0, LATER) for movie in range(3000)]
+    probe = [(vote[0], *vote) for vote in votes[2800:]]
+    data_dir = write_tables(tmp_path, ratings=votes[:2800], probe_ratings=probe, movies=movies)
+    predicted = job(spark, data_dir).toPandas().groupby("rating").prediction.mean()
+    assert predicted[5.0] - predicted[2.0] > 1.5
+
+
+@pytest.mark.parametrize("job", [boosted_trees_ratings, random_forest_ratings])
+def test_trees_beat_movie_means_by_two_percent(spark, medium_dir, job):
+    errors = held_out_errors(job(spark, medium_dir), medium_dir)
+    assert errors["prediction"] < 0.98 * errors["movie_mean"]
+
+
 def best_unrated(scores: pd.DataFrame, rated_pairs, k: int) -> list[tuple]:
     """Brute force over a table of scores with a row per query and a column per movie."""
     skipped, lists = set(rated_pairs), []
@@ -127,7 +145,7 @@ def test_factor_recommendations_are_exact(random_model):
 def test_alike_movies_are_exact(random_model):
     model, _, _, _, movies, _ = random_model
     lengths = np.linalg.norm(movies, axis=1)
-    scores = pd.DataFrame(movies @ movies.T / np.hypot(lengths, SIMILARITY_DAMPING)).div(lengths, axis=0).drop(7)
+    scores = pd.DataFrame(movies @ movies.T / np.hypot(lengths, SIMILARITY_DAMPING)).div(lengths, axis=0).fillna(0)
     found = alike_movies(model, 5, cell_size=20)
     assert sorted(found.collect()) == best_unrated(scores, [(movie, movie) for movie in range(300)], 5)
 

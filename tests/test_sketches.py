@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelrate import sql_fragments as sql
-from reelrate.analysis.sketches import audience, heavy_hitters
+from reelrate.analysis.sketches import approximate_quantiles, audience, heavy_hitters
 from reelrate.plans.reports import approx_audience_by_genre
 from reelrate.queries.errors import RESIDUAL_PROBABILITIES, approx_residual_quantiles
 from tests.compare import run_sql
@@ -55,3 +56,11 @@ def test_heavy_hitters_at_the_very_threshold_are_found_in_a_long_tail(spark):
         "CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 1000 = 1 AND id > 1 THEN -2 ELSE id END AS movie_id", "id AS user_id"
     )
     assert heavy_hitters(votes).collect() == [("movie", -1, 100)]
+    assert heavy_hitters(votes.limit(0)).collect() == []
+
+
+def test_quantiles_keep_their_bound_when_many_full_sketches_are_merged(spark):
+    rows, value = spark.range(3_000_000, numPartitions=12), F.col("id").cast("double")
+    found = approximate_quantiles(rows, value, [0.01, 0.5, 0.99]).collect()
+    assert [row.value / row.n_values for row in found] == pytest.approx([0.01, 0.5, 0.99], abs=0.001)
+    assert approximate_quantiles(rows.limit(0), value, [0.5]).collect() == [(0.5, 0, None)]
