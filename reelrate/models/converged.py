@@ -12,7 +12,8 @@ and the fit stops on that guarantee rather than on a small step.
 
 from __future__ import annotations
 
-import warnings
+import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,43 +22,49 @@ from reelrate.defaults import PENALTY
 from reelrate.functions.numbers import sql_double
 from reelrate.models.bias import BiasModel
 from reelrate.operators.lookup import Dimension, Facts
-from reelrate.sources.tables import rated
-from reelrate.storage.scratch import materialize
+from reelrate.sources.tables import IDS, rated
+from reelrate.storage.scratch import Scratch
 
 
 def fit_converged(
-    ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-3, max_iterations: int = 200
+    ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-3, patience: int = 100
 ) -> BiasModel:
     """Fit until every effect is within ``tolerance`` of the optimum, holding the mean fixed.
 
-    The model's ``details`` give the ``iterations`` used, the ``error_bound`` reached and whether it
-    has ``converged``.
+    The model's ``details`` give the ``iterations`` used and the ``error_bound`` reached. No model is ever
+    returned short of that: the fit fails if ``patience`` iterations in a row don't lower the bound.
     """
     if penalty <= 0:
         raise ValueError("the joint optimum is unique only under a positive penalty")
-    system = _MovieSystem(ratings, penalty)
-    state = system.start()
-    size, error_bound = _residual_size(state)
-    iterations = 0
-    while error_bound > tolerance and iterations < max_iterations:
-        state = system.with_response(state)
-        step = size / state.selectExpr("sum(direction * response)").first()[0]
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("response"),
-            }
-        )
-        size_before = size
+    with Scratch(ratings.sparkSession) as scratch:
+        system = _MovieSystem(ratings, penalty, scratch)
+        state = stored = system.start()
         size, error_bound = _residual_size(state)
-        state = state.withColumn("direction", F.expr("residual / diagonal") + size / size_before * F.col("direction"))
-        iterations += 1
-    if error_bound > tolerance:
-        warnings.warn(f"effects may be off by {error_bound:.2g} after {iterations} iterations", stacklevel=2)
-
-    movies = state.select("movie_id", "n_ratings", "effect")
-    effects = {"movie_id": movies, "user_id": system.user_effects(movies)}
-    details = {"iterations": iterations, "error_bound": error_bound, "converged": error_bound <= tolerance}
+        lowest_bound, lowered_at = math.inf, 0
+        for iterations in count():
+            if error_bound <= tolerance:
+                break
+            if error_bound < lowest_bound:
+                lowest_bound, lowered_at = error_bound, iterations
+            elif iterations - lowered_at >= patience:
+                raise RuntimeError(f"the fit has stalled with effects that may be off by {lowest_bound:.2g}")
+            superseded, stored = stored, system.with_response(state)
+            scratch.release(superseded)
+            step = size / stored.selectExpr("sum(direction * response)").first()[0]
+            state = stored.withColumns(
+                {
+                    "effect": F.col("effect") + step * F.col("direction"),
+                    "residual": F.col("residual") - step * F.col("response"),
+                }
+            )
+            size_before, (size, error_bound) = size, _residual_size(state)
+            direction = F.expr("residual / diagonal") + size / size_before * F.col("direction")
+            state = state.withColumn("direction", direction)
+
+        scratch.keep(stored)
+        movies = state.select("movie_id", "n_ratings", "effect")
+        effects = {"movie_id": movies, "user_id": scratch.keep(system.user_effects(movies))}
+    details = {"iterations": iterations, "error_bound": error_bound, "converged": True}
     return BiasModel(ratings.sparkSession, system.n_ratings, system.mean, effects, penalty, details)
 
 
@@ -70,9 +77,10 @@ def _residual_size(state: DataFrame) -> tuple[float, float]:
 class _MovieSystem:
     """The linear system in the movie effects, held as counts and totals per user-movie pair."""
 
-    def __init__(self, ratings: DataFrame, penalty: float) -> None:
+    def __init__(self, ratings: DataFrame, penalty: float, scratch: Scratch) -> None:
+        self._scratch = scratch
         pairs = rated(ratings).groupBy("user_id", "movie_id")
-        totals = materialize(pairs.agg(F.count("*").alias("n"), F.sum("rating").alias("stars")))
+        totals = scratch.store(pairs.agg(F.count("*").alias("n"), F.sum("rating").alias("stars")))
         self.n_ratings, self.mean = totals.selectExpr("coalesce(sum(n), 0)", "try_divide(sum(stars), sum(n))").first()
         self._pairs = Facts(totals.withColumn("total", F.expr(f"stars - n * {sql_double(self.mean)}")))
         self._penalty = sql_double(penalty)
@@ -83,7 +91,7 @@ class _MovieSystem:
             F.expr(f"sum(n) + {self._penalty} AS user_weight"), F.sum("total").alias("user_total")
         )
         movies = (
-            self._pairs.attach(Dimension.stored(users, "user_id"), how="inner")
+            self._pairs_with(self._scratch.store(users), "user_id")
             .groupBy("movie_id")
             .agg(
                 F.sum("n").alias("n_ratings"),
@@ -92,31 +100,31 @@ class _MovieSystem:
                 F.expr(f"{self._penalty} * (1 + sum(n / user_weight)) AS row_sum"),
             )
         )
-        return materialize(movies).selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
+        return self._scratch.store(movies.selectExpr("*", "0D AS effect", "residual / diagonal AS direction"))
 
     def with_response(self, state: DataFrame) -> DataFrame:
         """Set ``response`` to the product of the matrix with the column ``direction``."""
-        pulls = (
-            self._pairs.attach(Dimension(state.select("movie_id", "direction"), "movie_id"), how="inner")
+        pulls = self._scratch.store(
+            self._pairs_with(state.select("movie_id", "direction"), "movie_id")
             .groupBy("user_id")
             .agg(F.expr(f"sum(n * direction) / (sum(n) + {self._penalty}) AS pull"))
         )
-        absorbed = (
-            self._pairs.attach(Dimension.stored(pulls, "user_id"), how="inner")
-            .groupBy("movie_id")
-            .agg(F.expr("sum(n * pull) AS absorbed"))
-        )
+        absorbed = self._pairs_with(pulls, "user_id").groupBy("movie_id").agg(F.expr("sum(n * pull) AS absorbed"))
         response = F.expr(f"(n_ratings + {self._penalty}) * direction - absorbed")
-        return materialize(state.join(absorbed, "movie_id").withColumn("response", response).drop("absorbed"))
+        stored = self._scratch.store(state.join(absorbed, "movie_id").withColumn("response", response).drop("absorbed"))
+        self._scratch.release(pulls)
+        return stored
 
     def user_effects(self, movies: DataFrame) -> DataFrame:
         """The best user effects under the given movie effects."""
-        users = (
-            self._pairs.attach(Dimension(movies.select("movie_id", "effect"), "movie_id"), how="inner")
+        return (
+            self._pairs_with(movies.select("movie_id", "effect"), "movie_id")
             .groupBy("user_id")
             .agg(
                 F.sum("n").alias("n_ratings"),
                 F.expr(f"sum(total - n * effect) / (sum(n) + {self._penalty}) AS effect"),
             )
         )
-        return materialize(users)
+
+    def _pairs_with(self, values: DataFrame, key: str) -> DataFrame:
+        return self._pairs.attach(Dimension(values, key, never_null=IDS), how="inner")

@@ -19,9 +19,9 @@ from reelrate.functions.vectors import dot
 from reelrate.models.bias import BiasModel, BiasRegressor
 from reelrate.operators.frames import concurrently
 from reelrate.operators.lookup import Dimension, Facts, attach
-from reelrate.sources.tables import rated
+from reelrate.sources.tables import IDS, rated
 from reelrate.storage import files
-from reelrate.storage.scratch import materialize
+from reelrate.storage.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,8 @@ class FactorModel:
         """Add ``prediction``."""
         with_factors = attach(
             rows,
-            Dimension(self.movies.withColumnRenamed("factors", "_movie"), "movie_id"),
-            Dimension(self.users.withColumnRenamed("factors", "_user"), "user_id"),
+            Dimension(self.movies.withColumnRenamed("factors", "_movie"), "movie_id", never_null=IDS),
+            Dimension(self.users.withColumnRenamed("factors", "_user"), "user_id", never_null=IDS),
         )
         taste = F.coalesce(dot("_user", "_movie"), F.lit(0.0))
         additive = self.bias.transform(with_factors)
@@ -84,31 +84,36 @@ def fit_factors(ratings: DataFrame, settings: FactorSettings) -> FactorModel:
     bias = BiasRegressor(unseenAsAverage=True).fit(ratings)
     scored = bias.transform(rated(ratings))
     pairs = scored.groupBy("user_id", "movie_id").agg(F.expr("avg(rating - prediction) AS residual"))
-    by_user = _sorted_copy(pairs, "user_id", "movie_id")
-    by_movie = _sorted_copy(by_user.rows, "movie_id", "user_id")
-
-    # Movies start from a hash of their id, spread evenly from -0.5 to 0.5.
-    start = ", ".join(f"xxhash64({settings.seed}, {axis}, movie_id) / pow(2, 64)" for axis in range(settings.rank))
-    with_movies = by_user.rows.withColumn("factors", F.expr(f"array({start})"))
-    for _ in range(settings.iterations):
-        users = _refit(with_movies, "user_id", settings)
-        movies = _refit(_with_factors(by_movie, users, "movie_id"), "movie_id", settings)
-        with_movies = _with_factors(by_user, movies, "user_id")
-    return FactorModel(bias, users.rows, movies.rows)
-
-
-def _sorted_copy(pairs: DataFrame, *order: str) -> Facts:
+    with Scratch(ratings.sparkSession) as scratch:
+        by_user = Facts(scratch.store(_in_order(pairs, "user_id", "movie_id")))
+        by_movie = Facts(scratch.store(_in_order(by_user.rows, "movie_id", "user_id")))
+
+        # Movies start from a hash of their id, spread evenly from -0.5 to 0.5.
+        start = ", ".join(f"xxhash64({settings.seed}, {axis}, movie_id) / pow(2, 64)" for axis in range(settings.rank))
+        with_movies = by_user.rows.withColumn("factors", F.expr(f"array({start})"))
+        users = scratch.store(_refit(with_movies, "user_id", settings))
+        for remaining in reversed(range(settings.iterations)):
+            movies = scratch.store(_refit(_with_factors(by_movie, users, "movie_id"), "movie_id", settings))
+            if remaining:
+                scratch.release(users)
+                users = scratch.store(_refit(_with_factors(by_user, movies, "user_id"), "user_id", settings))
+                scratch.release(movies)
+        return FactorModel(bias, scratch.keep(users), scratch.keep(movies))
+
+
+def _in_order(pairs: DataFrame, *order: str) -> DataFrame:
     """With an id's pairs side by side, a task completes its sums. The second column divides a hot id."""
-    return Facts(materialize(pairs.repartitionByRange(*order).sortWithinPartitions(*order)))
+    return pairs.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _with_factors(pairs: Facts, other_side: Dimension, key: str) -> DataFrame:
-    """Join the other side's factors, and restore the grouping by ``key`` if that takes a shuffle."""
+def _with_factors(pairs: Facts, factors: DataFrame, key: str) -> DataFrame:
+    """Join the other side's ``(id, factors)``, and restore the grouping by ``key`` if that takes a shuffle."""
+    other_side = Dimension(factors, factors.columns[0], never_null=IDS)
     joined = pairs.attach(other_side, how="inner")
     return pairs.gather(joined, key) if other_side.broadcast_side is None else joined
 
 
-def _refit(pairs: DataFrame, key: str, settings: FactorSettings) -> Dimension:
+def _refit(pairs: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
     """For every value of ``key``, the ridge regression of ``residual`` on the other side's ``factors``."""
     rank, penalty = settings.rank, settings.penalty
     rows, columns = np.triu_indices(rank)
@@ -124,4 +129,4 @@ def _refit(pairs: DataFrame, key: str, settings: FactorSettings) -> Dimension:
     moments = [f"sum(factors[{axis}] * residual)" for axis in range(rank)]
     products = [f"sum(factors[{row}] * factors[{column}])" for row, column in zip(rows, columns, strict=True)]
     equations = pairs.groupBy(key).agg(F.expr(f"array({', '.join(moments + products)}) AS sums"))
-    return Dimension.stored(equations.select(key, solve("sums").alias("factors")), key)
+    return equations.select(key, solve("sums").alias("factors"))

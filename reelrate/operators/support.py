@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrate.operators.lookup import Dimension, attach
-from reelrate.storage.scratch import materialize
+from reelrate.storage.scratch import Scratch, materialize
 
 # Keeps the chain of filters on the pairs short.
 _PASSES_PER_REWRITE = 8
@@ -36,15 +36,17 @@ def mutual_support(rows: DataFrame, first: str, second: str, minimum: int) -> di
     Returns ``(id, n_partners)`` for each of the two columns. The sides lose their weak ids in turn
     until one has none. After the first passes those are few, and are filtered out without a shuffle.
     """
-    pairs = materialize(rows.select(first, second).distinct())
     is_weak = F.col("n_partners") < minimum
     counts: dict[str, DataFrame] = {}
-    for number, side in enumerate(cycle([first, second]), 1):
-        counts[side] = materialize(pairs.groupBy(side).agg(F.count("*").alias("n_partners")))
-        weak = Dimension(counts[side].where(is_weak).select(side), side)
-        if number > 1 and weak.rows.isEmpty():
-            break
-        pairs = attach(pairs, weak, how="left_anti")
-        if weak.broadcast_side is None or number % _PASSES_PER_REWRITE == 0:
-            pairs = materialize(pairs)
-    return {side: table.where(~is_weak) for side, table in counts.items()}
+    with Scratch(rows.sparkSession) as scratch:
+        pairs = scratch.store(rows.select(first, second).distinct())
+        for number, side in enumerate(cycle([first, second]), 1):
+            counts[side] = scratch.store(pairs.groupBy(side).agg(F.count("*").alias("n_partners")))
+            weak = Dimension(counts[side].where(is_weak).select(side), side)
+            if number > 1 and weak.rows.isEmpty():
+                break
+            pairs = attach(pairs, weak, how="left_anti")
+            if weak.broadcast_side is None or number % _PASSES_PER_REWRITE == 0:
+                pairs = scratch.store(pairs)
+                scratch.release_all(but=[pairs, counts[side]])
+        return {side: scratch.keep(table).where(~is_weak) for side, table in counts.items()}

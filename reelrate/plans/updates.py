@@ -1,8 +1,8 @@
 """Jobs that take in the vote feed batch by batch.
 
-A version is numbered by the ``logged_at`` up to which it is complete. Run again on the same folder,
-a job goes on from there, whether it was stopped or the feed has grown since. The feed must therefore
-grow only at its end; a feed that doesn't is a case for :mod:`reelrate.streaming`.
+Each batch makes one version, and the folder ``batches`` records its span of ``logged_at``. Run again on
+the same folder, a job goes on from there, whether it was stopped or the feed has grown since. The feed
+may grow in its last second and after it; one that grows elsewhere is a case for :mod:`reelrate.streaming`.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from reelrate.sources.feed import (
     DEFAULT_BATCHES,
     LATEST_VOTE_SCHEMA,
     PAIR,
-    batches_since,
     distinct_events,
     latest_votes,
+    pending_batches,
     precedence,
 )
 from reelrate.sources.tables import RATING_FEED, RATINGS, paths, rated
@@ -45,13 +45,12 @@ class CurrentRatings:
     def create(self, ratings: DataFrame) -> None:
         """Store version 0, unless it is there."""
         stored = rated(ratings).withColumn("event_id", F.lit(None).cast("long"))
-        self.table.snapshots.append(0, latest_votes(stored).withColumn("change", F.lit("insert")))
+        self.table.write_snapshot(0, latest_votes(stored).withColumn("change", F.lit("insert")))
 
     def apply(self, version: int, events: DataFrame) -> None:
         """Merge a batch of events. Those that are applied already, or are outdated, change nothing."""
         with materialized(latest_votes(events), events.sparkSession) as votes:
-            # While the batch is small enough to broadcast, the table is scanned but not shuffled.
-            held = self.table.read().join(Dimension(votes.select(*PAIR), *PAIR).join_side, PAIR, "left_semi")
+            held = self.table.read(only=votes)
             changes = (
                 votes.join(held.select(*PAIR, precedence().alias("held")), PAIR, "left")
                 .where(F.col("held").isNull() | (precedence() > F.col("held")))
@@ -112,7 +111,8 @@ def merge_rating_feed(
     job = JobFolder(spark, "merge_rating_feed", output_dir, paths(data_dir, RATINGS))
     current = CurrentRatings(spark, job.path_of("current_ratings"))
     current.create(RATINGS.read(spark, data_dir))
-    for version, events in batches_since(RATING_FEED.read(spark, data_dir), current.table.latest_version(), n_batches):
+    feed = RATING_FEED.read(spark, data_dir)
+    for version, events in pending_batches(feed, job.path_of("batches"), current.table.latest_version(), n_batches):
         current.apply(version, events)
     return current.read()
 
@@ -129,6 +129,7 @@ def refresh_movie_user_model(
     job = JobFolder(spark, "refresh_movie_user_model", output_dir, paths(data_dir, RATINGS), penalty=penalty)
     history = ModelHistory(job.path, RATINGS.read(spark, data_dir))
     history.create(penalty)
-    for version, events in batches_since(RATING_FEED.read(spark, data_dir), history.versions()[-1], n_batches):
+    feed = RATING_FEED.read(spark, data_dir)
+    for version, events in pending_batches(feed, job.path_of("batches"), history.versions()[-1], n_batches):
         history.apply(version, events)
     return history.latest().terms()

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrate.sources.tables import RATING_FEED
+from reelrate.storage import files
+from reelrate.storage.versioned import list_versions, version_path
 
 DEFAULT_BATCHES = 3
 
@@ -38,15 +40,28 @@ def batch_ends(feed: DataFrame, n_batches: int) -> list[int]:
     return [] if last is None else sorted({moment + 1 for moment in [*cuts[:-1], last]})
 
 
-def batches_since(feed: DataFrame, start: int, n_batches: int) -> Iterator[tuple[int, DataFrame]]:
-    """The rows logged at ``start`` or later, batch by batch, each with the ``start`` of what follows it.
+def pending_batches(feed: DataFrame, folder: str, applied: int, n_batches: int) -> Iterator[tuple[int, DataFrame]]:
+    """The batches of the feed that follow number ``applied``, each with its own number.
 
-    A job that numbers its versions by that time needs no other record of how far it has come.
+    A batch's span of ``logged_at`` is recorded in ``folder`` before it is handed out, so an unfinished
+    one comes again with the same span. If the feed has grown since, the last recorded second is read once
+    more, as it may have gained events. Whoever applies the batches must ignore the events it has already.
     """
+    spark = feed.sparkSession
+    number = max(list_versions(spark, folder), default=0)
+    span = files.read_json(spark, version_path(folder, number)) if number else {"last": 0, "feed_rows": None}
+    if number > applied:
+        yield number, feed.where(F.col("logged_at").between(span["first"], span["last"]))
+
+    feed_rows = feed.count()
+    first = span["last"] + (span["feed_rows"] == feed_rows)
     for end in batch_ends(feed, n_batches):
-        if end > start:
-            yield end, feed.where(f"logged_at >= {start} AND logged_at < {end}")
-            start = end
+        if end > first:
+            number += 1
+            with files.publishing(spark, version_path(folder, number)) as draft:
+                files.write_json(spark, draft, {"first": first, "last": end - 1, "feed_rows": feed_rows})
+            yield number, feed.where(F.col("logged_at").between(first, end - 1))
+            first = end
 
 
 def write_in_batches(feed: DataFrame, folder: str, n_batches: int) -> None:

@@ -21,6 +21,8 @@ from reelrate.storage.scratch import new_scratch_folder
 SEPARATOR = "::"
 _ID = "[0-9]{1,18}"
 _RATING_LINE = SEPARATOR.join([_ID, _ID, r"[0-9]++(?:\.[0-9]++)?", "[0-9]{1,10}"])
+# The text reader drops a byte order mark at the start of a file, so unpacking puts an escape before it.
+_BYTE_ORDER_MARK, _ESCAPE = "\ufeff", "\x1b"
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,11 @@ class ExportFiles:
     def read(self, spark: SparkSession, export_dir: str) -> DataFrame:
         """Every line as ``(file_name, raw_line)``."""
         path = self.path(spark, export_dir)
-        if path == self.archive.path(export_dir):
-            path = new_scratch_folder(spark)
-            unpack_lines(self.archive.read(spark, export_dir), path)
-        return read_lines(spark, path)
+        if path != self.archive.path(export_dir):
+            return read_lines(spark.read, path)
+        folder = new_scratch_folder(spark)
+        unpack_lines(self.archive.read(spark, export_dir), folder)
+        return read_unpacked(spark.read, folder)
 
 
 RATING_FILES = ExportFiles("ratings*.dat", RATING_LINES)
@@ -50,17 +53,20 @@ MOVIE_FILES = ExportFiles("movies*.dat", MOVIE_LINES)
 
 def unpack_lines(archive: DataFrame, folder: str) -> None:
     """Write archived lines out as text. Each file becomes a folder of parts, so no task gets a whole file."""
-    archive.select("file_name", "raw_line").write.mode("append").partitionBy("file_name").text(folder)
+    line = F.col("raw_line")
+    escaped = F.when(line.startswith(_BYTE_ORDER_MARK) | line.startswith(_ESCAPE), F.concat(F.lit(_ESCAPE), line))
+    archive.select("file_name", F.coalesce(escaped, line)).write.mode("append").partitionBy("file_name").text(folder)
 
 
-def read_lines(
-    spark: SparkSession, path: str, reader: DataFrameReader | DataStreamReader | None = None
-) -> DataFrame:
-    """Text files or an unpacked archive as ``(file_name, raw_line)``; a stream ``reader`` gives a stream."""
-    reader = reader or spark.read
-    if any(name.startswith("file_name=") for name in files.list_names(spark, path)):
-        lines = reader.schema("value STRING, file_name STRING").text(path)
-        return lines.selectExpr("coalesce(file_name, '') AS file_name", "value AS raw_line")
+def read_unpacked(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """What :func:`unpack_lines` wrote, as ``(file_name, raw_line)``; a stream ``reader`` gives a stream."""
+    line = F.when(F.col("value").startswith(_ESCAPE), F.substr("value", F.lit(2))).otherwise(F.col("value"))
+    lines = reader.schema("value STRING, file_name STRING").text(folder)
+    return lines.select(F.expr("coalesce(file_name, '') AS file_name"), line.alias("raw_line"))
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Text files as ``(file_name, raw_line)``; a stream ``reader`` gives a stream."""
     # Spark reports file names in URL form, in which a plus sign stands for itself.
     name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
     return reader.schema("value STRING").text(path).selectExpr(name, "value AS raw_line")

@@ -10,6 +10,7 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -33,11 +34,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of everything that a path or glob pattern matches."""
+def listing(spark: SparkSession, pattern: str) -> DataFrame:
+    """``(path, length, modificationTime)`` of every data file at or below a path or glob pattern."""
+    return spark.read.load(pattern, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, pattern: str) -> str | None:
+    """A text that changes with the path, length or modification time of any file of :func:`listing`."""
     file_system, hadoop_path = resolve(spark, pattern)
-    matches = file_system.globStatus(hadoop_path) or []
-    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+    if not (matches := file_system.globStatus(hadoop_path)):
+        return None
+    if len(matches) == 1 and (status := matches[0]).isFile():
+        return f"{status.getPath().toString()}, {status.getLen()} bytes, written {status.getModificationTime()}"
+    count, digest = listing(spark, pattern).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{count} files, digest {digest}"
 
 
 @contextmanager

@@ -32,7 +32,7 @@ class JobFolder:
 
     A step's output appears under its name only when it is complete, so a job that is started again
     on the same folder reads what is finished and computes the rest. The folder remembers the job,
-    its settings and the size of its inputs, and refuses a run that differs in any of them.
+    its settings and the names, sizes and times of its input files, and refuses a run that differs in any.
     Without ``path``, a new folder is made below ``spark.checkpoint.dir``.
     """
 
@@ -41,8 +41,8 @@ class JobFolder:
     ) -> None:
         self.spark = spark
         self.path = path or f"{shared_folder(spark)}/reelrate-output/{job}-{uuid.uuid4().hex}"
-        sizes = [files.total_bytes(spark, pattern) for pattern in inputs]
-        self._claim({"job": job, "input_bytes": sizes, "settings": settings})
+        found = [files.fingerprint(spark, pattern) for pattern in inputs]
+        self._claim({"job": job, "inputs": found, "settings": settings})
 
     def _claim(self, description: dict[str, Any]) -> None:
         description = json.loads(json.dumps(description, default=str))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Self
 
@@ -57,7 +57,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.release(*self._folders)
+        self.release_all()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, but the table and the shuffle files behind it are given back early."""
@@ -73,6 +73,10 @@ class Scratch:
         del self._folders[table]
         return table
 
+    def release_all(self, but: Collection[DataFrame] = ()) -> None:
+        """Remove every table that is neither kept nor among ``but``."""
+        self.release(*self._folders.keys() - set(but))
+
     def release(self, *tables: DataFrame) -> None:
         """Remove those of the tables that were stored here; any other is left alone."""
         for table in tables:

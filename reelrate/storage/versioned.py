@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrate.operators.frames import small_table
+from reelrate.operators.frames import shuffle_partitions, small_table
 from reelrate.operators.lookup import Dimension
 from reelrate.storage import files
 
@@ -58,45 +58,81 @@ class KeyedTable:
     """A table with one row per non-null key, where a batch replaces the rows with its keys.
 
     A batch writes only its own rows. Every ``snapshot_every`` batches the table is written out whole,
-    so that a reader never has more than that many batches to lay over a snapshot.
+    so that a reader never has more than that many batches to lay over a snapshot. Snapshots are divided
+    into buckets by key, one per shuffle partition, and a lookup reads only the buckets of its keys.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 24
     ) -> None:
+        self.spark = spark
         self.keys = list(keys)
-        self.snapshots = BatchLog(spark, f"{folder}/snapshots", schema)
         self.changes = BatchLog(spark, f"{folder}/changes", f"{schema}, version BIGINT")
+        self._schema = StructType.fromDDL(schema)
+        self._snapshots = f"{folder}/snapshots"
         self._snapshot_every = snapshot_every
 
+    def snapshot_versions(self) -> list[int]:
+        """The versions that are stored whole, oldest first."""
+        return list_versions(self.spark, self._snapshots)
+
     def latest_version(self) -> int | None:
         """The number of the last complete version, if there is one."""
-        return max(self.snapshots.versions() + self.changes.versions(), default=None)
+        return max(self.snapshot_versions() + self.changes.versions(), default=None)
+
+    def has_reached(self, version: int) -> bool:
+        """Whether this version or a later one is stored."""
+        return (latest := self.latest_version()) is not None and version <= latest
+
+    def write_snapshot(self, version: int, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole table at this version, unless that is done."""
+        path, buckets = version_path(self._snapshots, version), shuffle_partitions(self.spark)
+        if not files.exists(self.spark, path):
+            with files.publishing(self.spark, path) as draft:
+                # A bucket is just what a shuffle by key gives one task, so each gets a single file.
+                dealt = rows.to(self._schema).repartition(buckets, *self.keys)
+                files.write_table(dealt.withColumn("bucket", self._bucket(buckets)), draft, "bucket")
+                files.write_json(self.spark, f"{draft}/_buckets.json", buckets)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys, unless the table has reached this version."""
-        latest = self.latest_version()
-        if latest is not None and version <= latest:
+        if self.has_reached(version):
             return
         self.changes.append(version, rows.withColumn("version", F.lit(version)))
         if len(self._layers()[1]) >= self._snapshot_every:
-            self.snapshots.append(version, self.read())
+            self.write_snapshot(version, self.read())
 
-    def read(self) -> DataFrame:
-        """The last complete version."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The last complete version, or just its rows with the keys of ``only``, which has each of them once."""
+        wanted = None if only is None else only.to(StructType([self._schema[key] for key in self.keys]))
         snapshot, batches = self._layers()
-        base = self.snapshots.read(snapshot)
+        base, changed = self._read_snapshot(snapshot, wanted), self.changes.read(batches)
+        if wanted is not None:
+            keys = Dimension(wanted, *self.keys).join_side
+            base, changed = (rows.join(keys, self.keys, "left_semi") for rows in (base, changed))
         if not batches:
             return base
-        changed = self.changes.read(batches)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         newest = changed.withColumn("_age", age).where("_age = 1").drop("_age", "version")
-        if not snapshot:
+        if snapshot is None:
             return newest
         replaced = Dimension(changed.select(*self.keys).distinct(), *self.keys)
         return newest.unionByName(base.join(replaced.join_side, self.keys, "left_anti"))
 
-    def _layers(self) -> tuple[list[int], list[int]]:
+    def _read_snapshot(self, version: int | None, wanted: DataFrame | None) -> DataFrame:
+        if version is None:
+            return self.changes.read([]).drop("version")
+        path = version_path(self._snapshots, version)
+        rows = files.read_table(self.spark, path)
+        if wanted is not None:
+            touched = wanted.select(self._bucket(files.read_json(self.spark, f"{path}/_buckets.json"))).distinct()
+            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched.collect()]))
+        return rows.drop("bucket")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+
+    def _layers(self) -> tuple[int | None, list[int]]:
         """The last snapshot, if any, and the batches after it."""
-        snapshot = self.snapshots.versions()[-1:]
-        return snapshot, [version for version in self.changes.versions() if not snapshot or version > snapshot[0]]
+        snapshot = max(self.snapshot_versions(), default=None)
+        return snapshot, [version for version in self.changes.versions() if snapshot is None or version > snapshot]

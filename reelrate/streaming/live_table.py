@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrate.session import is_local, unless_set
 from reelrate.sources.feed import stream_feed, write_in_batches
 from reelrate.sources.tables import RATING_FEED
+from reelrate.storage import files
 from reelrate.storage.job_folder import JobFolder
 from reelrate.storage.scratch import materialized
+from reelrate.storage.versioned import KeyedTable
 
 # No event is too late to count, so state is never dropped and has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -74,6 +76,24 @@ class LiveTable(ABC):
             self.commit(rows, version)
 
 
+class LiveTotals(LiveTable):
+    """Running totals that Spark's state holds. The rows that a batch changes go straight into ``table``."""
+
+    table: KeyedTable
+
+    def commit(self, batch: DataFrame, version: int) -> None:
+        self.table.upsert(version, batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _take(self, batch: DataFrame, version: int) -> None:
+        if self.table.has_reached(version):
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.commit(batch, version)
+
+
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass each key on once, however late it comes again. Rows with the same key must be copies.
 
@@ -97,8 +117,7 @@ def replayed_feed(job: JobFolder, data_dir: str, n_batches: int) -> DataFrame:
 
 def files_per_batch(spark: SparkSession, path: str, n_batches: int) -> int:
     """How many of the files at ``path`` a batch must take for ``n_batches`` to cover them."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).inputFiles()
-    return max(1, math.ceil(len(found) / n_batches))
+    return max(1, math.ceil(files.listing(spark, path).count() / n_batches))
 
 
 def _local_settings(spark: SparkSession) -> dict[str, str]:

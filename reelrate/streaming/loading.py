@@ -15,6 +15,7 @@ from reelrate.sources.text_export import (
     parse_movie_lines,
     parse_rating_lines,
     read_lines,
+    read_unpacked,
     unpack_lines,
 )
 from reelrate.storage.job_folder import JobFolder
@@ -75,8 +76,9 @@ def stream_load_rating_lines(
     inputs = [RATING_LINES.path(data_dir), MOVIE_FILES.path(spark, data_dir)]
     job = JobFolder(spark, "stream_load_rating_lines", output_dir, inputs)
     movies = job.table("catalogue", lambda: catalogue_of(parse_movie_lines(MOVIE_FILES.read(spark, data_dir))))
-    landing = RATING_FILES.path(spark, data_dir)
+    landing, read = RATING_FILES.path(spark, data_dir), read_lines
     if landing == RATING_LINES.path(data_dir):
         landing = job.step("landing", lambda folder: unpack_lines(RATING_LINES.read(spark, data_dir), folder))
+        read = read_unpacked
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(spark, landing, n_batches))
-    return LoadedFiles(spark, job.path, movies).catch_up(read_lines(spark, landing, reader))
+    return LoadedFiles(spark, job.path, movies).catch_up(read(reader, landing))

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from reelrate.defaults import MOVIE_PENALTY
 from reelrate.functions.times import DAY_SECONDS, rating_week
-from reelrate.operators.lookup import Dimension, attach
+from reelrate.operators.frames import union_all
 from reelrate.sources.feed import DEFAULT_BATCHES, LATEST_VOTE_SCHEMA, PAIR, latest_votes
 from reelrate.sources.tables import RATING_FEED, paths, rated
 from reelrate.storage.job_folder import JobFolder
 from reelrate.storage.versioned import KeyedTable
-from reelrate.streaming.live_table import LiveTable, first_occurrences, replayed_feed
+from reelrate.streaming.live_table import LiveTable, LiveTotals, first_occurrences, replayed_feed
 
 # A vote is late if it is logged more than this many seconds after it was given.
 LATE_SECONDS = DAY_SECONDS
 
 
-class MovieFigures(LiveTable):
+class MovieFigures(LiveTotals):
     """Every movie's count, mean and shrunk effect.
 
     All effects move with the overall mean, so they are derived from the stored totals on reading.
@@ -32,7 +32,7 @@ class MovieFigures(LiveTable):
         super().__init__(spark, folder)
         self.penalty = penalty
         schema = "movie_id BIGINT, n_ratings BIGINT, mean_rating DOUBLE, stars DOUBLE"
-        self.movies = KeyedTable(spark, f"{folder}/movies", schema, ["movie_id"])
+        self.table = KeyedTable(spark, f"{folder}/movies", schema, ["movie_id"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
         events = first_occurrences(rated(stream).select("event_id", "movie_id", "rating"), ["event_id"])
@@ -40,23 +40,20 @@ class MovieFigures(LiveTable):
             F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"), F.sum("rating").alias("stars")
         )
 
-    def commit(self, batch: DataFrame, version: int) -> None:
-        self.movies.upsert(version, batch)
-
     def read(self) -> DataFrame:
-        movies = self.movies.read()
+        movies = self.table.read()
         mean = movies.selectExpr("try_divide(sum(stars), sum(n_ratings))").scalar()
         effect = (F.col("stars") - F.col("n_ratings") * mean) / (F.col("n_ratings") + self.penalty)
         return movies.select("movie_id", "n_ratings", "mean_rating", effect.alias("effect"))
 
 
-class WeeklyFigures(LiveTable):
+class WeeklyFigures(LiveTotals):
     """Every week's ratings, exact number of raters, mean and late votes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "rating_week DATE, n_ratings BIGINT, n_users BIGINT, mean_rating DOUBLE, n_late BIGINT"
-        self.weeks = KeyedTable(spark, f"{folder}/weeks", schema, ["rating_week"])
+        self.table = KeyedTable(spark, f"{folder}/weeks", schema, ["rating_week"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
         # Streams have no distinct count, so a vote is also a sighting of its user, and both count once.
@@ -77,44 +74,46 @@ class WeeklyFigures(LiveTable):
             )
         )
 
-    def commit(self, batch: DataFrame, version: int) -> None:
-        self.weeks.upsert(version, batch)
-
-    def read(self) -> DataFrame:
-        return self.weeks.read()
-
 
 class UserFigures(LiveTable):
     """Every user's standing and withdrawn ratings, and the mean of the standing ones.
 
-    The state is kept per user and movie, so a shared account with millions of votes is spread out.
+    The state is kept per user and movie, so a shared account with millions of votes is spread out. A user's
+    totals move by the difference between the old and the new vote of each pair in a batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.votes = KeyedTable(spark, f"{folder}/votes", LATEST_VOTE_SCHEMA, PAIR)
-        schema = "user_id BIGINT, n_standing BIGINT, n_withdrawn BIGINT, mean_rating DOUBLE"
+        schema = "user_id BIGINT, n_standing BIGINT, n_withdrawn BIGINT, mean_rating DOUBLE, stars DOUBLE"
         self.users = KeyedTable(spark, f"{folder}/users", schema, ["user_id"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
         return latest_votes(stream)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.votes.upsert(version, batch)
-        voters = Dimension(batch.select("user_id").distinct(), "user_id")
+        voters = self.users.read(only=batch.select("user_id").distinct())
         figures = (
-            attach(self.votes.read(), voters, how="left_semi")
+            union_all([voters, _counted(self.votes.read(only=batch), -1), _counted(batch, 1)])
             .groupBy("user_id")
-            .agg(
-                F.count("rating").alias("n_standing"),
-                F.count_if(F.isnull("rating")).alias("n_withdrawn"),
-                F.avg("rating").alias("mean_rating"),
-            )
+            .agg(*(F.sum(name).alias(name) for name in ("n_standing", "n_withdrawn", "stars")))
+            .withColumn("mean_rating", F.try_divide("stars", "n_standing"))
         )
+        # In this order, a batch that is repeated after a stop still finds the old votes if it needs them.
         self.users.upsert(version, figures)
+        self.votes.upsert(version, batch)
 
     def read(self) -> DataFrame:
-        return self.users.read()
+        return self.users.read().drop("stars")
+
+
+def _counted(votes: DataFrame, sign: int) -> DataFrame:
+    return votes.selectExpr(
+        "user_id",
+        f"{sign} * bigint(rating IS NOT NULL) AS n_standing",
+        f"{sign} * bigint(rating IS NULL) AS n_withdrawn",
+        f"{sign} * rating AS stars",
+    )
 
 
 def stream_movie_effects(

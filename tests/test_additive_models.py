@@ -1,20 +1,21 @@
 """Additive models against hand calculations and numpy."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 
 from reelrate.defaults import MOVIE, MOVIE_USER, PENALTY, USER
+from reelrate.models import converged
 from reelrate.models.bias import BiasModel, BiasRegressor
-from reelrate.models.converged import fit_converged
 from reelrate.models.family import Spec
 from reelrate.models.lineup import leaderboard, plain, score_lineup
 from reelrate.models.metrics import rmse
 from reelrate.models.tuning import penalty_sweep
 from reelrate.operators.frames import small_table
 from reelrate.plans.training import converged_bias_model, search_separate_penalties
-from reelrate.sources.tables import RATINGS
 from tests.odd_tables import read_rated
 
 SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE"
@@ -112,7 +113,10 @@ def test_converged_model_is_within_its_bound_of_the_exact_optimum(spark, odd_dir
     np.testing.assert_allclose(found.adjusted_mean - found.effect, train.rating.mean())
 
 
-def test_a_fit_that_is_cut_short_says_so(at_scale, odd_dir):
-    with pytest.warns(UserWarning, match="after 1 iterations"):
-        model = fit_converged(RATINGS.read(at_scale, odd_dir), tolerance=1e-12, max_iterations=1)
-    assert (model.details["iterations"], model.details["converged"]) == (1, False)
+def test_a_stalled_fit_fails_and_leaves_no_model(spark, odd_dir, tmp_path, monkeypatch):
+    measure = converged._residual_size
+    monkeypatch.setattr(converged, "_residual_size", lambda state: (measure(state)[0], 0.5))
+    monkeypatch.setattr("reelrate.plans.training.fit_converged", partial(converged.fit_converged, patience=2))
+    with pytest.raises(RuntimeError, match="stalled with effects that may be off by 0.5"):
+        converged_bias_model(spark, odd_dir, str(tmp_path))
+    assert not (tmp_path / "model").exists()

@@ -3,12 +3,17 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
+from reelrate.models.converged import fit_converged
+from reelrate.models.factors import FactorSettings, fit_factors
 from reelrate.operators.frames import small_table
+from reelrate.operators.support import mutual_support
+from reelrate.sources.tables import RATINGS
 from reelrate.storage import files
 from reelrate.storage.job_folder import JobFolder
-from reelrate.storage.scratch import materialize, materialized, shared_folder
+from reelrate.storage.scratch import Scratch, materialize, materialized, shared_folder
 from reelrate.storage.versioned import KeyedTable
 
 
@@ -30,6 +35,39 @@ def test_a_temporary_table_is_removed_after_its_block(spark):
     assert not files.exists(spark, path)
 
 
+def test_scratch_removes_only_its_own_tables_that_are_not_kept(spark):
+    foreign = materialize(spark.range(1))
+    with Scratch(spark) as scratch:
+        tables = [foreign, scratch.keep(scratch.store(spark.range(2))), scratch.store(spark.range(3))]
+        paths = [table.inputFiles()[0] for table in tables]
+        scratch.release(foreign)
+    assert [files.exists(spark, path) for path in paths] == [True, True, False]
+
+
+@pytest.mark.parametrize(
+    "loop",
+    [
+        lambda ratings: fit_factors(ratings, FactorSettings(rank=1, iterations=4)),
+        fit_converged,
+        lambda ratings: mutual_support(
+            ratings.sparkSession.range(14).selectExpr("id DIV 2 AS a", "(id + 1) DIV 2 AS b"), "a", "b", 2
+        ),
+    ],
+)
+def test_scratch_does_not_grow_with_the_passes_of_a_loop(at_scale, odd_dir, tmp_path, monkeypatch, loop):
+    store, sizes = Scratch.store, []
+
+    def watched(self, rows):
+        table = store(self, rows)
+        sizes.append(len(list(tmp_path.glob("*/*"))))
+        return table
+
+    monkeypatch.setattr("reelrate.storage.scratch.shared_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr(Scratch, "store", watched)
+    loop(RATINGS.read(at_scale, odd_dir))
+    assert len(sizes) >= 10 and max(sizes) <= 6
+
+
 def test_a_failed_write_leaves_nothing(spark, tmp_path):
     with pytest.raises(InterruptedError), files.publishing(spark, str(tmp_path / "table")) as draft:
         spark.range(3).write.parquet(draft)
@@ -63,6 +101,29 @@ def test_a_folder_refuses_another_job_other_settings_and_other_input(spark, tmp_
             JobFolder(spark, job, output, [str(source)], k=k)
 
 
+@pytest.mark.parametrize("pattern", ["input/a.dat", "input/*.dat", "input"])
+def test_a_folder_refuses_input_that_changed_without_changing_its_size(spark, tmp_path, pattern):
+    (tmp_path / "input").mkdir()
+    for name in ("a.dat", "b.dat"):
+        (tmp_path / "input" / name).write_text("1::2::4::10")
+    for _ in range(2):
+        JobFolder(spark, "job", str(tmp_path / "output"), [f"{tmp_path}/{pattern}"])
+    (tmp_path / "input/a.dat").write_text("1::2::1::10")
+    with pytest.raises(ValueError, match="use a new folder"):
+        JobFolder(spark, "job", str(tmp_path / "output"), [f"{tmp_path}/{pattern}"])
+
+
+def test_a_lookup_of_one_key_reads_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k BIGINT, v BIGINT", ["k"])
+    table.write_snapshot(0, spark.range(200).selectExpr("id AS k", "-id AS v"))
+    table.upsert(1, small_table(spark, [(8, 8)], "k INT, v INT"))
+    others = [path for path in tmp_path.glob("snapshots/*/*/*.parquet") if 7 not in set(pd.read_parquet(path).k)]
+    assert len(others) == 7
+    for path in others:
+        path.write_text("damaged on purpose, so that reading it would fail")
+    assert table.read(only=small_table(spark, [(7,)], "k INT")).collect() == [(7, -7)]
+
+
 def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k INT, v INT", ["k"], snapshot_every=2)
     assert table.read().collect() == []
@@ -72,7 +133,8 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         table.upsert(version, small_table(spark, [(1, -1)], "k INT, v INT"))
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert table.snapshots.versions() == [1, 3]
+        assert table.read(only=small_table(spark, [(1,), (9,)], "k INT")).collect() == [(1, expected[1])]
+    assert table.snapshot_versions() == [1, 3]
 
     # What a writer leaves behind when it is killed is not a version.
     (Path(table.changes.folder) / "_draft-0").mkdir()

@@ -5,10 +5,16 @@ from datetime import date
 import pytest
 
 from reelrate.sources.feed import stream_feed
-from reelrate.streaming.live_table import STATE_SETTINGS
+from reelrate.streaming.live_table import STATE_SETTINGS, LiveTotals
 from reelrate.streaming.loading import LoadedFiles, stream_load_rating_lines
 from reelrate.streaming.scoring import ErrorMonitor, stream_error_monitor, stream_predict_ratings
-from reelrate.streaming.votes import UserFigures, WeeklyFigures, stream_current_ratings, stream_movie_effects
+from reelrate.streaming.votes import (
+    UserFigures,
+    WeeklyFigures,
+    stream_current_ratings,
+    stream_movie_effects,
+    stream_weekly_ratings,
+)
 from tests.compare import assert_same_table, run_sql, statement_of
 from tests.odd_tables import write_tables
 from tests.stops import stopped_at
@@ -20,7 +26,9 @@ YEAR = 365 * 86_400
     ("job", "output"),
     [
         (stream_movie_effects, "movies/changes"),
+        (stream_weekly_ratings, "weeks/changes"),
         (stream_current_ratings, "users/changes"),
+        (stream_current_ratings, "votes/changes"),
         (stream_predict_ratings, "predictions"),
         (stream_load_rating_lines, "quarantine"),
     ],
@@ -32,8 +40,9 @@ def test_a_stop_inside_a_batch(at_scale, odd_dir, tmp_path, job, output):
     assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) > 1
 
 
-def test_a_stop_between_storing_a_batch_and_recording_it(spark, odd_dir, tmp_path, monkeypatch):
-    commit = ErrorMonitor.commit
+@pytest.mark.parametrize(("job", "table"), [(stream_error_monitor, ErrorMonitor), (stream_movie_effects, LiveTotals)])
+def test_a_stop_between_storing_a_batch_and_recording_it(spark, odd_dir, tmp_path, monkeypatch, job, table):
+    commit = table.commit
 
     def commit_and_stop(self, batch, version):
         commit(self, batch, version)
@@ -41,10 +50,10 @@ def test_a_stop_between_storing_a_batch_and_recording_it(spark, odd_dir, tmp_pat
             raise InterruptedError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(ErrorMonitor, "commit", commit_and_stop)
-        stream_error_monitor(spark, odd_dir, str(tmp_path))
-    result = stream_error_monitor(spark, odd_dir, str(tmp_path))
-    assert_same_table(result.toArrow(), run_sql(statement_of(stream_error_monitor), odd_dir))
+        patch.setattr(table, "commit", commit_and_stop)
+        job(spark, odd_dir, str(tmp_path))
+    result = job(spark, odd_dir, str(tmp_path))
+    assert_same_table(result.toArrow(), run_sql(statement_of(job), odd_dir))
 
 
 def deliver(spark, table, landing, name, events):
