@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrate.operators.frames import union_all
+from reelrate.storage.scratch import materialize
+
+# Spark generates no code for an aggregation with more than 100 fields.
+_MOST_SUMS = 70
 # Errors that agree to this many decimals differ only by the order in which rows were summed.
 _ERROR_DECIMALS = 12
 
@@ -24,21 +29,31 @@ def error_table(
     label: str = "rating",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Measure many predictions in one pass: ``(*by, position, n_rows, n_scored, rmse)``.
+    """Measure many predictions together: ``(*by, position, n_rows, n_scored, rmse)``.
 
     ``predictions`` are SQL expressions, and ``position`` counts them from 0. ``scorable`` gives for
     each a cheap SQL condition that holds just where it isn't null. Rows without a label are left out.
     """
+    labelled = scored.where(f"`{label}` IS NOT NULL")
+    if len(predictions) > _MOST_SUMS:
+        labelled = materialize(labelled)
+    groups = (slice(start, start + _MOST_SUMS) for start in range(0, len(predictions), _MOST_SUMS))
+    return union_all(_errors(labelled, predictions[some], scorable[some], label, by, some.start) for some in groups)
+
+
+def _errors(
+    labelled: DataFrame, predictions: Sequence[str], scorable: Sequence[str], label: str, by: Sequence[str], first: int
+) -> DataFrame:
     squared = ", ".join(f"sum(pow({prediction} - `{label}`, 2))" for prediction in predictions)
     conditions = list(dict.fromkeys(scorable))
     counts = ", ".join(f"count_if({condition})" for condition in conditions)
     count_of = ", ".join(str(conditions.index(condition)) for condition in scorable)
     return (
-        scored.where(f"`{label}` IS NOT NULL")
-        .groupBy(*by)
+        labelled.groupBy(*by)
         .agg(F.count("*").alias("n_rows"), F.expr(f"array({squared}) AS squared"), F.expr(f"array({counts}) AS counts"))
         .selectExpr(*by, "n_rows", "counts", "posexplode(squared) AS (position, total)")
         .withColumn("n_scored", F.expr(f"counts[array({count_of})[position]]"))
+        .withColumn("position", F.col("position") + first)
         .selectExpr(*by, "position", "n_rows", "n_scored", "sqrt(try_divide(total, n_scored)) AS rmse")
     )
 

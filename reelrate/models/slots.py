@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from reelrate.functions.numbers import sql_double, sql_doubles
 from reelrate.models.metrics import error_table
 from reelrate.operators.lookup import Dimension, Facts
+from reelrate.sources.tables import IDS
+from reelrate.storage.scratch import materialize
 
 
 class SlotModels:
@@ -32,6 +34,10 @@ class SlotModels:
         counts = ", ".join(f"coalesce(sum(_counts[{slot}]), 0)" for slot in slots)
         means = ", ".join(f"try_divide(sum(_stars[{slot}]), sum(_counts[{slot}]))" for slot in slots)
         self.n_ratings, self.means = self._movies.rows.selectExpr(f"array({counts})", f"array({means})").first()
+        self._joined = self._rows.attach(self._movies, how="inner")
+        if self._movies.broadcast_side is None:
+            # The join scatters each user's rows. They are gathered again, once, for both fitting and scoring.
+            self._joined = materialize(self._rows.gather(self._joined, "user_id").sortWithinPartitions("user_id"))
         self._users = self._fit_users(trains_on)
 
     def decomposed(self, penalty: float) -> DataFrame:
@@ -67,7 +73,7 @@ class SlotModels:
             .groupBy("movie_id")
             .agg(F.expr(per_model("n")).alias("_counts"), F.expr(per_model("stars")).alias("_stars"))
         )
-        return Dimension.stored(totals, "movie_id")
+        return Dimension.stored(totals, "movie_id", never_null=IDS)
 
     def _fit_users(self, trains_on: Sequence[Sequence[int]]) -> Dimension:
         slots = range(len(trains_on))
@@ -76,9 +82,9 @@ class SlotModels:
             f"sum(rating - mean - {self._movie_effect(penalty)}) / (count(*) + {sql_double(penalty)})"
             for penalty in self.penalties
         )
-        rows = self._rows.attach(self._movies, how="inner")
+        rows = self._joined
         # Under a grid of penalties, a row's sums are far wider than the row.
-        if len(self.penalties) > 1:
+        if len(self.penalties) > 1 and self._movies.broadcast_side is not None:
             rows = self._rows.gather(rows, "user_id")
         repeated = rows.withColumn("slot", F.expr(f"explode(array({trained})[slot])"))
         users = (
@@ -86,10 +92,10 @@ class SlotModels:
             .groupBy("user_id", "slot")
             .agg(F.count("*").alias("user_ratings"), F.expr(f"array({effects}) AS _user_effects"))
         )
-        return Dimension.stored(users, "user_id", "slot")
+        return Dimension.stored(users, "user_id", "slot", never_null=["user_id", "slot"])
 
     def _scored(self) -> DataFrame:
-        return self._rows.attach(self._users, onto=self._with_movie_totals(self._rows.attach(self._movies)))
+        return self._rows.attach(self._users, onto=self._with_movie_totals(self._joined))
 
     def _with_movie_totals(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reelrate.models.metrics import error_table
 from reelrate.queries.genres import genre_flag_totals
 from reelrate.queries.movies import best_movies_per_genre, most_rated_movies
 from reelrate.queries.profile import mean_rating_by_age
@@ -34,7 +35,7 @@ def test_row_queries_need_neither_a_shuffle_nor_python(spark, plan_of, query):
 
 
 def test_a_large_catalogue_is_joined_with_salt(at_scale, plan_of):
-    assert re.search(r"SortMergeJoin \[movie_id#\d+L, coalesce\(_salt", plan_of(enrich_ratings, at_scale))
+    assert re.search(r"SortMergeJoin \[movie_id#\d+L, _salt", plan_of(enrich_ratings, at_scale))
 
 
 @pytest.mark.parametrize("query", [genre_flag_totals, mean_rating_by_age])
@@ -45,3 +46,12 @@ def test_ratings_are_totalled_before_they_meet_the_catalogue(at_scale, plan_of,
 
 def test_each_genre_is_cut_to_its_top_before_the_shuffle(at_scale, plan_of):
     assert re.search(r"WindowGroupLimit \[genre.*Partial", plan_of(best_movies_per_genre, at_scale))
+
+
+def test_the_errors_of_a_long_lineup_are_summed_in_generated_code(at_scale, capsys):
+    at_scale.conf.set("spark.sql.adaptive.enabled", "false")
+    errors = error_table(at_scale.range(5).selectExpr("0D AS rating"), [f"{n}D" for n in range(129)], ["true"] * 129)
+    errors.explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\*\(\d+\) HashAggregate", plan)) == plan.count("HashAggregate") > 0
+    assert sorted(errors.select("position", "rmse").collect()) == [(n, n) for n in range(129)]
