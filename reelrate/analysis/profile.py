@@ -55,9 +55,12 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(shape(name, table) for name, table in tables.items())
 
 
-def overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row: exact numbers of rows, users, movies and single genres, and the ratings' moments."""
-    catalogue = catalogue_size(movie_cells(ratings, movies, ["genres"]))
+def overview(ratings: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row: exact numbers of rows, users, movies and single genres, and the ratings' moments.
+
+    ``cells`` are the ratings' totals per movie, with its genres.
+    """
+    catalogue = catalogue_size(cells)
     return (
         ratings.agg(
             F.count("*").alias("n_rows"),

@@ -29,9 +29,8 @@ def popularity_ranking(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def most_rated(ratings: DataFrame, movies: DataFrame, k: int) -> DataFrame:
-    """The ``k`` movies with the most rows, whether or not those carry a rating."""
-    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("n_rows"))
+def most_rated(counts: DataFrame, movies: DataFrame, k: int) -> DataFrame:
+    """The ``k`` movies with the most ``n_rows`` in ``counts``, with their titles."""
     top = first_rows(counts, k, F.desc("n_rows"), "movie_id")
     return _with_titles(top, movies).select("place", "movie_id", "title", "n_rows")
 

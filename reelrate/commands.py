@@ -81,9 +81,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _setting(text: str) -> tuple[str, float]:
-    name, _, value = text.partition("=")
+def _setting(text: str) -> tuple[str, object]:
+    """A value is read as JSON, which covers numbers, lists and mappings, or else as plain text."""
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected OPTION=VALUE, not {text!r}")
     try:
         return name, json.loads(value)
     except ValueError:
-        raise argparse.ArgumentTypeError(f"expected OPTION=NUMBER, not {text!r}") from None
+        return name, value

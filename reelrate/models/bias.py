@@ -18,6 +18,7 @@ from reelrate.models.family import ModelFamily, Spec
 from reelrate.operators.frames import concurrently, small_table, union_all
 from reelrate.operators.lookup import Dimension
 from reelrate.operators.nearest import attach_nearest
+from reelrate.sources.tables import IDS
 from reelrate.storage import files
 
 
@@ -40,7 +41,10 @@ class _BiasParams(HasLabelCol, HasPredictionCol):
 
 
 class BiasRegressor(Estimator, _BiasParams):
-    """Fits the mean and one shrunk effect per key. Rows without a label are ignored."""
+    """Fits the mean and one shrunk effect per key. Rows without a label are ignored.
+
+    Given the catalogue ``movies``, the keys after the first may be features that the rows don't have yet.
+    """
 
     def __init__(
         self,
@@ -51,8 +55,10 @@ class BiasRegressor(Estimator, _BiasParams):
         unseenAsAverage: bool = False,
         labelCol: str = "rating",
         predictionCol: str = "prediction",
+        movies: DataFrame | None = None,
     ) -> None:
         super().__init__()
+        self._movies = movies
         self._set(
             keyCols=keyCols,
             penalty=penalty,
@@ -64,13 +70,8 @@ class BiasRegressor(Estimator, _BiasParams):
 
     def _fit(self, dataset: DataFrame) -> BiasModel:
         spec = Spec(tuple(self.getOrDefault(self.keyCols)), self.getPenalty())
-        family = ModelFamily(dataset, [spec], self.getLabelCol())
-        effects = {
-            key: family.levels(term).selectExpr(
-                f"`{key}`", f"{family.support(term)} AS n_ratings", f"{family.effect(term)} AS effect"
-            )
-            for key, term in zip(spec.keys, spec.prefixes(), strict=True)
-        }
+        family = ModelFamily(dataset, [spec], self.getLabelCol(), movies=self._movies)
+        effects = {term.keys[-1]: family.effects(term) for term in spec.prefixes()}
         return self._copyValues(BiasModel(dataset.sparkSession, family.n_ratings, family.mean, effects, spec.penalty))
 
 
@@ -97,7 +98,7 @@ class BiasModel(Model, _BiasParams):
         self.effects = dict(effects)
         self.details = dict(details or {})
         self._lookups = [
-            Dimension(table.toDF(key, f"{term_name(key)}_ratings", f"{term_name(key)}_effect"), key)
+            Dimension(table.toDF(key, f"{term_name(key)}_ratings", f"{term_name(key)}_effect"), key, never_null=IDS)
             for key, table in effects.items()
         ]
 

@@ -21,11 +21,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrate.defaults import MOVIE
+from reelrate.features import catalogue_for, with_features
 from reelrate.functions.numbers import sql_double, sql_doubles
 from reelrate.models.metrics import error_table
 from reelrate.operators.frames import concurrently
 from reelrate.operators.lookup import Dimension, Facts
 from reelrate.operators.nearest import attach_nearest
+from reelrate.sources.tables import IDS
 from reelrate.storage.scratch import materialize
 
 # With more models than this in one aggregation, its sums are far wider than a rating.
@@ -60,11 +63,17 @@ class ModelFamily:
 
     :meth:`attach` joins the fitted tables to rows; :meth:`effect`, :meth:`support` and
     :meth:`prediction` give SQL expressions over the result. For the keys in ``nearest``, a level that
-    training lacks is replaced by the closest one that it has.
+    training lacks is replaced by the closest one that it has. Given the catalogue ``movies``, the keys
+    after a model's first may also be features that ``train`` doesn't have yet.
     """
 
     def __init__(
-        self, train: DataFrame, specs: Iterable[Spec], label: str = "rating", nearest: Sequence[str] = ()
+        self,
+        train: DataFrame,
+        specs: Iterable[Spec],
+        label: str = "rating",
+        nearest: Sequence[str] = (),
+        movies: DataFrame | None = None,
     ) -> None:
         self.specs = list(specs)
         self.label = label
@@ -77,6 +86,8 @@ class ModelFamily:
         self._tables: dict[str, Dimension] = {}
         self._carried: set[str] = set()
         self.n_ratings, self.mean = self._fit_first_effects()
+        if movies is not None:
+            self._add_features(movies)
         for depth in range(2, max(len(spec.keys) for spec in self.specs) + 1):
             self._carry_large_tables(depth)
             stages = self._stages_at(depth)
@@ -103,6 +114,11 @@ class ModelFamily:
         """A row per trained level of the model's last key, for :meth:`effect` and :meth:`support`."""
         return self._tables[_stage(spec)].rows
 
+    def effects(self, spec: Spec) -> DataFrame:
+        """``(key, n_ratings, effect)`` for every trained level of the model's last key."""
+        columns = f"`{spec.keys[-1]}`", f"{self.support(spec)} AS n_ratings", f"{self.effect(spec)} AS effect"
+        return self.levels(spec).selectExpr(*columns)
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join all fitted tables. With ``how="inner"``, only rows that every model can score remain."""
         return attach_nearest(rows, list(self._tables.values()), self.nearest, how)
@@ -127,6 +143,19 @@ class ModelFamily:
         earlier = {_stage(term) for member in self._members[stage] for term in member.prefixes()[:-1]}
         return sorted(earlier - self._carried)
 
+    def _add_features(self, movies: DataFrame) -> None:
+        """A large catalogue meets the movie totals first, so that one shuffle of the ratings brings both."""
+        keys = list(dict.fromkeys(key for spec in self.specs for key in spec.keys))
+        catalogue, stage = catalogue_for(self._train.rows, movies, keys), _stage(Spec(MOVIE))
+        is_large, carried = catalogue.broadcast_side is None, []
+        if is_large and stage in self._tables:
+            totals = self._tables[stage].rows
+            catalogue = Dimension(totals.join(catalogue.rows, "movie_id", "left"), "movie_id", never_null=IDS)
+            carried = totals.drop("movie_id").columns
+            self._carried.add(stage)
+        rows = with_features(self._train.attach(catalogue), None, keys).select(*keys, self.label, *carried)
+        self._train = Facts(materialize(rows) if is_large else rows)
+
     def _carry_large_tables(self, depth: int) -> None:
         """Store the training rows with each narrow table that several stages would otherwise shuffle them for."""
         uses = Counter(name for stage in self._members if stage not in self._tables for name in self._inputs(stage))
@@ -157,7 +186,8 @@ class ModelFamily:
         for stage, table in zip(stages, totals, strict=True):
             key = self._key(stage)
             centred = f"_total - _n * {sql_double(mean)} AS `{stage}_total`"
-            self._tables[stage] = Dimension(table.selectExpr(f"`{key}`", f"_n AS `{stage}_n`", centred), key)
+            levels = table.selectExpr(f"`{key}`", f"_n AS `{stage}_n`", centred)
+            self._tables[stage] = Dimension(levels, key, never_null=IDS)
         return n_ratings, mean
 
     def _fit_later_effects(self, stage: str) -> Dimension:
@@ -173,4 +203,4 @@ class ModelFamily:
         if len(earlier_models) > _FEW_MODELS and len(earlier_models[0].keys) == 1:
             rows = self._train.gather(rows, key)
         table = rows.groupBy(key).agg(F.count("*").alias(f"{stage}_n"), F.expr(stored).alias(f"{stage}_effects"))
-        return Dimension.stored(table, key)
+        return Dimension.stored(table, key, never_null=IDS)

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrate.defaults import MOVIE, MOVIE_PENALTY, MOVIE_USER, MOVIE_USER_AGE, NEAREST_KEYS, USER, model_name
+from reelrate.defaults import (
+    MOVIE,
+    MOVIE_PENALTY,
+    MOVIE_USER,
+    MOVIE_USER_AGE,
+    NEAREST_KEYS,
+    PENALTY_GRID,
+    USER,
+    model_name,
+)
 from reelrate.models.family import ModelFamily, Spec
 from reelrate.models.metrics import best_first, mark_best, strictly
 from reelrate.models.tuning import penalty_grid
@@ -18,18 +29,27 @@ def plain(*models: tuple[str, ...]) -> Lineup:
     return {model_name(keys): [Spec(keys)] for keys in models}
 
 
-def tuned(*models: tuple[str, ...]) -> Lineup:
+def tuned(*models: tuple[str, ...], grid: Sequence[float] = PENALTY_GRID) -> Lineup:
     """The models with these keys, each under its best penalty of the grid."""
-    return {f"tuned:{model_name(keys)}": penalty_grid(keys) for keys in models}
+    return {f"tuned:{model_name(keys)}": penalty_grid(keys, grid) for keys in models}
 
 
 PLAIN_MODELS = plain((), MOVIE, USER, MOVIE_USER, MOVIE_USER_AGE)
 REGULARIZED_MOVIE: Lineup = {"regularized:movie": [Spec(MOVIE, MOVIE_PENALTY)]}
 
 
+def fit_lineup(train: DataFrame, lineup: Lineup) -> ModelFamily:
+    """Fit all candidates together."""
+    return ModelFamily(train, [spec for specs in lineup.values() for spec in specs], nearest=NEAREST_KEYS)
+
+
 def score_lineup(train: DataFrame, test: DataFrame, lineup: Lineup) -> DataFrame:
-    """Fit and score all candidates together: ``(run_order, model, penalty, n_rows, n_scored, rmse)``."""
-    family = ModelFamily(train, [spec for specs in lineup.values() for spec in specs], nearest=NEAREST_KEYS)
+    """Fit all candidates and give their :func:`lineup_scores`."""
+    return lineup_scores(fit_lineup(train, lineup), test, lineup)
+
+
+def lineup_scores(family: ModelFamily, test: DataFrame, lineup: Lineup) -> DataFrame:
+    """``(run_order, model, penalty, n_rows, n_scored, rmse)`` for every candidate of a fitted lineup."""
     run_orders = ", ".join(str(order) for order, specs in enumerate(lineup.values(), 1) for _ in specs)
     return (
         family.errors(test)
@@ -46,6 +66,6 @@ def leaderboard(scores: DataFrame) -> DataFrame:
     return best.selectExpr("run_order", "model", "penalty", "n_rows AS test_rows", "rmse").orderBy("run_order")
 
 
-def tuning_curve(scores: DataFrame) -> DataFrame:
-    """``(model, penalty, rmse, is_best)`` from the scores of a lineup with one tuned model."""
-    return mark_best(strictly(scores).where("model LIKE 'tuned:%'").select("model", "penalty", "rmse"))
+def tuning_curve(scores: DataFrame, *labels: str) -> DataFrame:
+    """``(*labels, model, penalty, rmse, is_best)`` from the scores of a lineup with one tuned model."""
+    return mark_best(strictly(scores).where("model LIKE 'tuned:%'").select(*labels, "model", "penalty", "rmse"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrate.defaults import MOVIE, MOVIE_USER, NEAREST_KEYS, PENALTY, PENALTY_GRID
+from reelrate.features import with_features
 from reelrate.functions.numbers import sql_double, sql_doubles
 from reelrate.functions.times import rating_year
 from reelrate.models.family import ModelFamily, Spec
@@ -18,19 +19,26 @@ from reelrate.sources.tables import rated
 
 
 def penalty_grid(keys: Sequence[str], penalties: Sequence[float] = PENALTY_GRID) -> list[Spec]:
-    """The same model under each penalty."""
-    return [Spec(tuple(keys), penalty) for penalty in penalties]
+    """The same model under each distinct penalty."""
+    if not penalties:
+        raise ValueError("the grid needs at least one penalty")
+    return [Spec(tuple(keys), penalty) for penalty in dict.fromkeys(penalties)]
 
 
 def penalty_sweep(
-    train: DataFrame, test: DataFrame, keys: Sequence[str], penalties: Sequence[float] = PENALTY_GRID
+    train: DataFrame,
+    test: DataFrame,
+    keys: Sequence[str],
+    penalties: Sequence[float] = PENALTY_GRID,
+    movies: DataFrame | None = None,
 ) -> DataFrame:
     """The tuning curve ``(penalty, n_scored, rmse, is_best)`` over the test rows whose levels are all known.
 
-    The best error is optimistic, since the same rows choose the penalty and measure it.
+    The best error is optimistic, since the same rows choose the penalty and measure it. With the
+    catalogue ``movies``, keys that the rows lack are derived.
     """
-    family = ModelFamily(train, penalty_grid(keys, penalties), nearest=NEAREST_KEYS)
-    return mark_best(family.errors(test).select("penalty", "n_scored", "rmse"))
+    family = ModelFamily(train, penalty_grid(keys, penalties), nearest=NEAREST_KEYS, movies=movies)
+    return mark_best(family.errors(with_features(test, movies, keys)).select("penalty", "n_scored", "rmse"))
 
 
 def cross_validate(ratings: DataFrame, n_folds: int = 5, penalties: Sequence[float] = PENALTY_GRID) -> DataFrame:

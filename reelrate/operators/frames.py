@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -32,12 +31,6 @@ def require_columns(rows: DataFrame, schema: StructType, table: str) -> DataFram
     return rows.select(*schema.names)
 
 
-def conform(rows: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Bring a table from elsewhere into ``schema``. A value that doesn't convert becomes null."""
-    renamed = rows.withColumnsRenamed(dict(renames or {}))
-    return renamed.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema))
-
-
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few literal rows as a DataFrame. Going through Arrow spares starting Python workers for them."""
     struct = StructType.fromDDL(schema)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelrate.functions.numbers import sql_double
 from reelrate.operators.frames import shuffle_partitions
+from reelrate.operators.lookup import Dimension, Facts
 from reelrate.operators.ordering import with_row_numbers
 from reelrate.operators.quantiles import quantile, with_positions
 from reelrate.storage.scratch import materialize
@@ -33,22 +34,52 @@ def draw_at_random(rows: DataFrame, label: str, share: Fraction, seed: int) -> D
     Every row has the same chance. Exact copies are numbered first, so that each has its own ticket.
     """
     ticket = F.xxhash64(F.lit(seed), *rows.columns, "_copy")
-    return _draw_lowest(number_copies(rows, "_copy"), label, share, F.shiftright(ticket, 56), [ticket]).drop("_copy")
+    ticketed = number_copies(rows, "_copy").withColumn("_byte", F.shiftright(ticket, 56).cast("int"))
+    return _draw_lowest(ticketed, label, share, [ticket]).drop("_copy")
 
 
 def draw_by_md5(
-    rows: DataFrame, label: str, share: Fraction, seed: int, hashed: Sequence[str], then: Sequence[Column | str] = ()
+    rows: DataFrame,
+    label: str,
+    share: Fraction,
+    seed: int,
+    hashed: Sequence[str],
+    then: Sequence[Column | str] = (),
+    stored_byte: str | None = None,
 ) -> DataFrame:
     """Like :func:`draw_at_random`, by a rule that any other tool can reproduce and without shuffling ``rows``.
 
-    Rows are drawn in the order of the MD5 of ``seed|value|value|…`` over ``hashed``, and ``then``.
+    Rows are drawn in the order of the MD5 of ``seed|value|value|…`` over ``hashed``, and ``then``. The
+    digests cost more than all that follows, so the rows are stored with their :func:`md5_byte`, unless
+    they come with it in the column ``stored_byte``.
     """
-    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), *(F.col(name).cast("string") for name in hashed)))
-    return _draw_lowest(rows, label, share, F.conv(F.substring(digest, 1, 2), 16, 10), [digest, *then])
+    if stored_byte is None:
+        ticketed = materialize(rows.withColumn("_byte", md5_byte(seed, hashed)))
+    else:
+        ticketed = rows.withColumnRenamed(stored_byte, "_byte")
+    return _draw_lowest(ticketed, label, share, [_md5(seed, hashed), *then])
+
+
+def md5_byte(seed: int, hashed: Sequence[str]) -> Column:
+    """The first byte of a row's ticket in :func:`draw_by_md5`."""
+    return F.conv(F.substring(_md5(seed, hashed), 1, 2), 16, 10).cast("int")
+
+
+def _md5(seed: int, hashed: Sequence[str]) -> Column:
+    return F.md5(F.concat_ws("|", F.lit(str(seed)), *(F.col(name).cast("string") for name in hashed)))
 
 
 def number_copies(rows: DataFrame, number: str) -> DataFrame:
-    """Number the exact copies of each row from 1. A large group is unfolded by many tasks."""
+    """Number the exact copies of each row from 1. Of most rows, only a hash is shuffled to see that it is single."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    counts = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
+    repeated, facts = Dimension.stored(counts.where("_copies > 1"), "_hash", never_null=["_hash"]), Facts(hashed)
+    single, copies = (facts.attach(repeated, how=how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return single.withColumn(number, F.lit(1)).unionByName(materialize(_numbered_in_groups(copies, number)))
+
+
+def _numbered_in_groups(rows: DataFrame, number: str) -> DataFrame:
+    """A large group of copies is unfolded by many tasks."""
     groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_last"))
     is_small = F.col("_last") <= _COPIES_PER_PIECE
     pieces = (
@@ -61,13 +92,11 @@ def number_copies(rows: DataFrame, number: str) -> DataFrame:
     return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(number))
 
 
-def _draw_lowest(
-    rows: DataFrame, label: str, share: Fraction, first_byte: Column, order: Sequence[Column | str]
-) -> DataFrame:
+def _draw_lowest(ticketed: DataFrame, label: str, share: Fraction, order: Sequence[Column | str]) -> DataFrame:
+    """Draw the rows that come first in ``order``, whose leading byte is in the column ``_byte``."""
+    share = Fraction(str(share))
     if not 0 < share <= 1:
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
-    # Making the tickets costs more than all that follows, so it is done once.
-    ticketed = materialize(rows.withColumn("_byte", first_byte.cast("int")))
     counts = with_positions(ticketed.groupBy(label, "_byte").agg(F.count("*").alias("n")), label)
     stratum = _quartile_stratum(counts, label)
     last_byte, still_needed = _where_quotas_end(counts.withColumn("stratum", stratum), share)
@@ -76,7 +105,7 @@ def _draw_lowest(
     settled = marked.where(f"_byte != {last_byte}").withColumn("drawn", F.expr(f"_byte < {last_byte}"))
     ranked = with_row_numbers(marked.where(f"_byte = {last_byte}"), order, "_rank", by=["stratum"])
     decided = ranked.withColumn("drawn", F.expr(f"_rank <= {still_needed}"))
-    columns = [*rows.columns, "stratum", "drawn"]
+    columns = [*ticketed.drop("_byte").columns, "stratum", "drawn"]
     return settled.select(*columns).unionByName(materialize(decided.select(*columns)))
 
 

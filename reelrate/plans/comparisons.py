@@ -1,11 +1,17 @@
 """End-to-end model runs: split the ratings, fit additive models on one part and score them on the other.
 
 A tuned model's penalty is chosen on the rows that also give its error, so that error is a little
-optimistic; :func:`reelrate.plans.training.tune_then_test` gives an untouched one.
+optimistic; :func:`reelrate.plans.training.tune_then_test` gives an untouched one. Every run takes the
+``seed`` of its split, the ``share`` to hold out, and its ``grid`` of penalties or fixed ``penalty``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from fractions import Fraction
+from functools import cache, partial
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +25,23 @@ from reelrate.defaults import (
     MOVIE_USER_AGE,
     MOVIE_USER_WEEK,
     MOVIE_USER_WEEK_GENRES,
+    PENALTY,
+    PENALTY_GRID,
     TARGET_RMSE,
     TEST_SEED,
     TEST_SHARE,
+    VALIDATION_SEED,
+    VALIDATION_SHARE,
 )
-from reelrate.features import movie_cells, with_features
-from reelrate.models.bias import BiasModel, BiasRegressor, movie_effects
+from reelrate.features import with_features
+from reelrate.models.bias import BiasModel, BiasRegressor
+from reelrate.models.family import Spec
 from reelrate.models.lineup import (
     PLAIN_MODELS,
     REGULARIZED_MOVIE,
+    fit_lineup,
     leaderboard,
+    lineup_scores,
     plain,
     score_lineup,
     tuned,
@@ -36,41 +49,58 @@ from reelrate.models.lineup import (
 )
 from reelrate.models.metrics import rmse
 from reelrate.operators.coverage import assign_splits
+from reelrate.operators.frames import union_all
 from reelrate.operators.sampling import draw_by_md5
 from reelrate.plans.export import ExportJob, parts
 from reelrate.sources.tables import PACKAGED_RATINGS, VOTE_COLUMNS, paths, rated
 from reelrate.storage.job_folder import JobFolder
 
 
-def model_comparison_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_comparison_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = VALIDATION_SEED,
+    share: Fraction = VALIDATION_SHARE,
+    grid: Sequence[float] = PENALTY_GRID,
+) -> DataFrame:
     """From the text export to a leaderboard of five plain models and the tuned movie and user model.
 
     Writes ``split``, ``top_movie_effects``, ``tuning_curve`` and ``leaderboard``, and returns the last.
     """
-    job = ExportJob(spark, "model_comparison_run", data_dir, output_dir)
-    train, validation = parts(job.modelling_split(), "train", "validation")
-    scores, _ = job.tables(
-        scores=lambda: score_lineup(train, validation, PLAIN_MODELS | tuned(MOVIE_USER)),
-        top_movie_effects=lambda: largest_effects(movie_effects(train, 0), job.movies, 10),
-    )
-    board, _ = job.tables(
+    job = ExportJob(spark, "model_comparison_run", data_dir, output_dir, [seed], share=share, grid=grid)
+    train, validation = parts(job.modelling_split(seed, share), "train", "validation")
+    lineup = PLAIN_MODELS | tuned(MOVIE_USER, grid=grid)
+    family = cache(lambda: fit_lineup(train, lineup))
+    scores = job.table("scores", lambda: lineup_scores(family(), validation, lineup))
+    board, *_ = job.tables(
         leaderboard=lambda: leaderboard(scores).drop("test_rows"),
         tuning_curve=lambda: tuning_curve(scores),
+        top_movie_effects=lambda: largest_effects(family().effects(Spec(MOVIE)), job.movies, 10),
     )
     return board
 
 
-def report_results_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_results_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = VALIDATION_SEED,
+    share: Fraction = VALIDATION_SHARE,
+    grid: Sequence[float] = PENALTY_GRID,
+) -> DataFrame:
     """Judge five plain models and the tuned movie, user and age model against the target, from the text export.
 
     Writes ``split``, the training rows' ``range_checks``, ``tuning_curve``, a ``verdict`` on whether
     every model beats the mean, and ``results``, which it returns.
     """
-    job = ExportJob(spark, "report_results_run", data_dir, output_dir)
-    train, validation = parts(job.modelling_split(), "train", "validation")
+    job = ExportJob(spark, "report_results_run", data_dir, output_dir, [seed], share=share, grid=grid)
+    train, validation = parts(job.modelling_split(seed, share), "train", "validation")
     checks = {name: RANGE_CHECKS[name] for name in ("off_scale", "rating_year_range", "release_year_range")}
     scores, _ = job.tables(
-        scores=lambda: score_lineup(train, validation, PLAIN_MODELS | tuned(MOVIE_USER_AGE)),
+        scores=lambda: score_lineup(train, validation, PLAIN_MODELS | tuned(MOVIE_USER_AGE, grid=grid)),
         range_checks=lambda: failure_counts(train, checks),
     )
     board = leaderboard(scores).drop("test_rows").withColumn("meets_target", F.col("rmse") < TARGET_RMSE)
@@ -87,22 +117,33 @@ def report_results_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return results
 
 
-def four_effect_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def four_effect_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = VALIDATION_SEED,
+    share: Fraction = VALIDATION_SHARE,
+    penalty: float = PENALTY,
+) -> DataFrame:
     """From the text export to the validation error of the movie, user, week and genres model.
 
     Writes ``split``, ``training_overview``, ``genre_totals``, ``most_rated_movies``, ``model``,
     ``predictions`` and the one-row ``result``, which it returns.
     """
-    job = ExportJob(spark, "four_effect_run", data_dir, output_dir)
+    job = ExportJob(spark, "four_effect_run", data_dir, output_dir, [seed], share=share, penalty=penalty)
 
     def split_with_genres() -> DataFrame:
-        split = with_features(job.hold_out(MOVIE_USER_WEEK), job.movies, ["genres"])
+        split = with_features(job.hold_out(MOVIE_USER_WEEK, seed, share), job.movies, ["genres"])
         return split.select("split_name", *VOTE_COLUMNS, "rating_week", "genres")
 
     train, validation = parts(job.table("split", split_with_genres, partition_by="split_name"), "train", "validation")
+    model = job.model(BiasModel, lambda: BiasRegressor(MOVIE_USER_WEEK_GENRES, penalty).fit(train))
+    # Every training row has a rating, so the model has already counted each movie's rows.
+    counts = model.effects["movie_id"].selectExpr("movie_id", "n_ratings AS n_rows")
+    cells = counts.join(job.movies.select("movie_id", "genres"), "movie_id", "left")
 
     def result() -> DataFrame:
-        model = job.model(BiasModel, lambda: BiasRegressor(MOVIE_USER_WEEK_GENRES).fit(train))
         return job.table("predictions", lambda: model.transform(validation)).agg(
             F.lit(model.n_ratings).cast("long").alias("train_rows"),
             F.count("*").alias("validation_rows"),
@@ -112,30 +153,39 @@ def four_effect_run(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     outcome, *_ = job.tables(
         result=result,
-        training_overview=lambda: overview(train, job.movies),
-        genre_totals=lambda: indicator_totals(movie_cells(train, job.movies, ["genres"])),
-        most_rated_movies=lambda: most_rated(train, job.movies, 10),
+        training_overview=lambda: overview(train, cells),
+        genre_totals=lambda: indicator_totals(cells),
+        most_rated_movies=lambda: most_rated(counts, job.movies, 10),
     )
     return outcome
 
 
-def packaged_comparison_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def packaged_comparison_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = TEST_SEED,
+    share: Fraction = TEST_SHARE,
+    grid: Sequence[float] = PENALTY_GRID,
+) -> DataFrame:
     """From the stored joined table to a leaderboard, on an 80/20 split that discards cold test rows.
 
     Writes ``split``, ``counts``, ``tuning_curve`` and ``leaderboard``, and returns the last.
     """
     packaged = PACKAGED_RATINGS.read(spark, data_dir)
-    job = JobFolder(spark, "packaged_comparison_run", output_dir, paths(data_dir, PACKAGED_RATINGS))
+    inputs = paths(data_dir, PACKAGED_RATINGS)
+    job = JobFolder(spark, "packaged_comparison_run", output_dir, inputs, seed=seed, share=share, grid=grid)
 
     def split_off_test_rows() -> DataFrame:
         votes = rated(packaged).where("rated_at IS NOT NULL").drop("title")
         tie_break = ["rating", F.asc_nulls_last("genres")]
-        draw = draw_by_md5(votes, "rating", TEST_SHARE, TEST_SEED, HASHED_COLUMNS, tie_break)
+        draw = draw_by_md5(votes, "rating", share, seed, HASHED_COLUMNS, tie_break)
         draw = with_features(draw, None, ["rating_week"])
         return assign_splits(draw, MOVIE_USER_WEEK_GENRES, held_out="test", cold="dropped").drop("stratum", "drawn")
 
     split = job.table("split", split_off_test_rows, partition_by="split_name")
-    lineup = plain((), MOVIE, MOVIE_USER) | REGULARIZED_MOVIE | tuned(MOVIE_USER_WEEK_GENRES)
+    lineup = plain((), MOVIE, MOVIE_USER) | REGULARIZED_MOVIE | tuned(MOVIE_USER_WEEK_GENRES, grid=grid)
     scores, _ = job.tables(
         scores=lambda: score_lineup(*parts(split, "train", "test"), lineup),
         counts=lambda: split.selectExpr(
@@ -149,3 +199,49 @@ def packaged_comparison_run(spark: SparkSession, data_dir: str, output_dir: str
         tuning_curve=lambda: tuning_curve(scores),
     )
     return board
+
+
+def split_sensitivity_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seeds: Sequence[int] = (VALIDATION_SEED, TEST_SEED),
+    percentages: Sequence[int] = (10, 20),
+    grid: Sequence[float] = PENALTY_GRID,
+    penalty: float = PENALTY,
+) -> DataFrame:
+    """Tune the movie and user model under several seeds and held-out shares, to see how much the split matters.
+
+    Writes each split's scores, all ``tuning_curves``, and the ``results`` with the settings used. Returns
+    a row per split, with the error of the mean, at the fixed ``penalty`` and at the best one of the ``grid``.
+    """
+    settings = {"percentages": percentages, "grid": grid, "penalty": penalty}
+    job = ExportJob(spark, "split_sensitivity_run", data_dir, output_dir, seeds, with_catalogue=False, **settings)
+    lineup = plain(()) | {"fixed": [Spec(MOVIE_USER, penalty)]} | tuned(MOVIE_USER, grid=grid)
+    split_columns = ["seed", "holdout_percent"]
+
+    def scores_of(seed: int, percent: int) -> DataFrame:
+        train, validation = parts(job.hold_out(MOVIE_USER, seed, Fraction(percent, 100)), "train", "validation")
+        family = fit_lineup(train, lineup)
+        labels = f"{seed}L AS seed", f"{percent} AS holdout_percent", f"{family.n_ratings}L AS train_rows"
+        return lineup_scores(family, validation, lineup).selectExpr(*labels, "*")
+
+    splits = product(seeds, percentages)
+    scores = job.tables(**{f"scores_{seed}_{percent}": partial(scores_of, seed, percent) for seed, percent in splits})
+    curves = job.table("tuning_curves", lambda: union_all(tuning_curve(one, *split_columns) for one in scores))
+
+    def results() -> DataFrame:
+        best = curves.where("is_best").selectExpr(*split_columns, "penalty AS best_penalty", "rmse AS best_rmse")
+        return (
+            union_all(scores)
+            .groupBy(*split_columns, "train_rows", F.col("n_rows").alias("validation_rows"))
+            .agg(
+                F.expr("max(rmse) FILTER (WHERE model = 'mean') AS baseline_rmse"),
+                F.expr("max(rmse) FILTER (WHERE model = 'fixed') AS fixed_rmse"),
+            )
+            .join(best, split_columns, "left")
+            .withColumns({"fixed_penalty": F.lit(float(penalty)), "grid": F.lit(list(map(float, grid)))})
+        )
+
+    return job.table("results", results).drop("fixed_penalty", "grid")

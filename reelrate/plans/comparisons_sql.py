@@ -30,3 +30,20 @@ _PACKAGED_MODELS = ("mean", "movie", "movie+user", "regularized:movie", "tuned:m
 PACKAGED_COMPARISON_RUN = f"""
 WITH split AS MATERIALIZED {sql.held_out(_PACKAGED_VOTES, 755, 5, sql.MOVIE_USER_WEEK_GENRES)}
 SELECT * FROM {sql.leaderboard(_UNDRAWN, _HELD_OUT, _PACKAGED_MODELS)}"""
+
+
+def _split_errors(seed: int, percent: int) -> str:
+    votes = f"(SELECT *, NULL AS genres FROM {sql.EXPORT_RATINGS})"
+    return f"""(
+        WITH split AS MATERIALIZED {sql.held_out(votes, seed, 100 // percent, sql.MOVIE_USER)},
+        curve AS MATERIALIZED (
+            SELECT *, {sql.IS_BEST} AS is_best FROM {sql.errors(_KEPT, _HELD_OUT, sql.MOVIE_USER, sql.GRID)})
+        SELECT CAST({seed} AS BIGINT) AS seed, {percent} AS holdout_percent,
+               (SELECT count(*) FROM {_KEPT}) AS train_rows, max(n_rows) AS validation_rows,
+               (SELECT rmse FROM {sql.errors(_KEPT, _HELD_OUT, ())}) AS baseline_rmse,
+               max(rmse) FILTER (penalty = 5.5) AS fixed_rmse,
+               max(penalty) FILTER (is_best) AS best_penalty, max(rmse) FILTER (is_best) AS best_rmse
+        FROM curve)"""
+
+
+SPLIT_SENSITIVITY_RUN = " UNION ALL ".join(_split_errors(seed, percent) for seed in (1, 755) for percent in (10, 20))

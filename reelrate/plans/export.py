@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from reelrate.features import modelling_table, with_features
 from reelrate.operators.coverage import assign_splits, flag_unseen
 from reelrate.operators.ordering import with_row_numbers
 from reelrate.operators.quantiles import summarize, value_counts
-from reelrate.operators.sampling import draw_by_md5
+from reelrate.operators.sampling import draw_by_md5, md5_byte
 from reelrate.sources.tables import MOVIES, PACKAGED_RATINGS, PROBE_RATINGS, RATINGS, VOTE_COLUMNS
 from reelrate.sources.text_export import MOVIE_FILES, RATING_FILES, catalogue_of, parse_movie_lines, parse_rating_lines
 from reelrate.storage.job_folder import JobFolder
@@ -22,37 +24,57 @@ from reelrate.storage.job_folder import JobFolder
 class ExportJob(JobFolder):
     """A job that starts by loading an export. The text is parsed once, and no line is lost.
 
-    ``ratings`` are the accepted rating lines and ``movies`` is the catalogue. The table
-    ``quarantine`` holds every rejected line with its file and the reason.
+    ``ratings`` are the accepted rating lines and ``movies`` is the catalogue, unless the job does without.
+    The table ``quarantine`` holds every rejected line with its file and the reason. The parsed ratings
+    are stored with their tickets for each of the ``seeds`` that the job will split them by.
     """
 
-    def __init__(self, spark: SparkSession, job: str, export_dir: str, output_dir: str | None) -> None:
-        inputs = [source.path(spark, export_dir) for source in (RATING_FILES, MOVIE_FILES)]
-        super().__init__(spark, job, output_dir, inputs)
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: str,
+        export_dir: str,
+        output_dir: str | None,
+        seeds: Sequence[int] = (),
+        with_catalogue: bool = True,
+        **settings: Any,
+    ) -> None:
+        sources = (RATING_FILES, MOVIE_FILES) if with_catalogue else (RATING_FILES,)
+        inputs = [source.path(spark, export_dir) for source in sources]
+        super().__init__(spark, job, output_dir, inputs, seeds=seeds, **settings)
+        self._tickets = {seed: f"ticket_{index}" for index, seed in enumerate(seeds)}
 
         def parsed_ratings() -> DataFrame:
             lines = parse_rating_lines(RATING_FILES.read(spark, export_dir))
-            return lines.withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)"))
-
-        rating_lines, movie_lines = self.tables(
-            parsed_ratings=parsed_ratings,
-            parsed_movies=lambda: parse_movie_lines(MOVIE_FILES.read(spark, export_dir)),
-        )
-        self.ratings = rating_lines.where("status = 'ok'").select(*VOTE_COLUMNS)
-        self.movies, _ = self.tables(
-            catalogue=lambda: catalogue_of(movie_lines), quarantine=lambda: _rejected(rating_lines, movie_lines)
-        )
-
-    def hold_out(self, keys: Sequence[str]) -> DataFrame:
-        """The ratings with ``split_name``: a tenth is "validation", less the rows with a key the rest lacks."""
-        draw = draw_by_md5(self.ratings, "rating", VALIDATION_SHARE, VALIDATION_SEED, HASHED_COLUMNS, ["rating"])
+            tickets = {name: md5_byte(seed, HASHED_COLUMNS) for seed, name in self._tickets.items()}
+            return lines.withColumns({"raw_line": F.expr("if(status = 'ok', NULL, raw_line)"), **tickets})
+
+        if with_catalogue:
+            rating_lines, movie_lines = self.tables(
+                parsed_ratings=parsed_ratings,
+                parsed_movies=lambda: parse_movie_lines(MOVIE_FILES.read(spark, export_dir)),
+            )
+            self.movies, _ = self.tables(
+                catalogue=lambda: catalogue_of(movie_lines),
+                quarantine=lambda: _rejected_ratings(rating_lines).unionByName(_rejected_movies(movie_lines)),
+            )
+        else:
+            rating_lines = self.table("parsed_ratings", parsed_ratings)
+            self.table("quarantine", lambda: _rejected_ratings(rating_lines))
+        self._accepted = rating_lines.where("status = 'ok'")
+        self.ratings = self._accepted.select(*VOTE_COLUMNS)
+
+    def hold_out(self, keys: Sequence[str], seed: int, share: Fraction) -> DataFrame:
+        """The ratings with ``split_name``: ``share`` is "validation", less the rows with a key that the rest lacks."""
+        votes = self._accepted.select(*VOTE_COLUMNS, ticket := self._tickets[seed])
+        draw = draw_by_md5(votes, "rating", share, seed, HASHED_COLUMNS, ["rating"], stored_byte=ticket)
         return assign_splits(with_features(draw, None, keys), keys, held_out="validation", cold="train")
 
-    def modelling_split(self) -> DataFrame:
+    def modelling_split(self, seed: int, share: Fraction) -> DataFrame:
         """The stored table ``split`` with its features, in one partition each for training and validation."""
         return self.table(
             "split",
-            lambda: modelling_table(self.hold_out(MOVIE_USER), self.movies, keep=["split_name"]),
+            lambda: modelling_table(self.hold_out(MOVIE_USER, seed, share), self.movies, keep=["split_name"]),
             partition_by="split_name",
         )
 
@@ -71,13 +93,20 @@ def load_ratings_export(spark: SparkSession, data_dir: str, output_dir: str | No
     return job.table("joined_ratings", lambda: with_features(job.ratings, job.movies, ["title", "genres"]))
 
 
-def prepare_train_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_train_validation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = VALIDATION_SEED,
+    share: Fraction = VALIDATION_SHARE,
+) -> DataFrame:
     """Split the text export 90/10 for modelling, so that every validation user and movie is in training.
 
     Writes ``split``, the ``ranges`` of its numeric columns and the ``coverage`` check, and returns the first.
     """
-    job = ExportJob(spark, "prepare_train_validation", data_dir, output_dir)
-    split = job.modelling_split()
+    job = ExportJob(spark, "prepare_train_validation", data_dir, output_dir, [seed], share=share)
+    split = job.modelling_split(seed, share)
     train, validation = parts(split, "train", "validation")
     coverage, _ = job.tables(
         coverage=lambda: flag_unseen(validation, train, MOVIE_USER).selectExpr(
@@ -90,14 +119,21 @@ def prepare_train_validation(spark: SparkSession, data_dir: str, output_dir: str
     return split
 
 
-def export_to_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_to_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = VALIDATION_SEED,
+    share: Fraction = VALIDATION_SHARE,
+) -> DataFrame:
     """Turn the text export into a data folder for the other queries, and describe its tables.
 
     The training rows become ``ratings``, the validation rows ``probe_ratings``, and the catalogue
     ``movies``; ``packaged_ratings`` has all rows with their titles and genres.
     """
-    job = ExportJob(spark, "export_to_tables", data_dir, output_dir)
-    split = job.table("split", lambda: job.hold_out(MOVIE_USER).select("split_name", *VOTE_COLUMNS), "split_name")
+    job = ExportJob(spark, "export_to_tables", data_dir, output_dir, [seed], share=share)
+    split = job.table("split", lambda: job.hold_out(MOVIE_USER, seed, share).drop("stratum", "drawn"), "split_name")
     train, validation = parts(split, "train", "validation")
     builds = {
         RATINGS.name: lambda: train,
@@ -109,11 +145,10 @@ def export_to_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     return table_shapes(dict(zip(builds, tables, strict=True)))
 
 
-def _rejected(rating_lines: DataFrame, movie_lines: DataFrame) -> DataFrame:
-    ratings = rating_lines.where("status != 'ok'").selectExpr(
-        "'ratings' AS export", "file_name", "raw_line", "status AS reason"
-    )
-    movies = movie_lines.where("movie_id IS NULL").selectExpr(
-        "'movies' AS export", "file_name", "raw_line", "'bad_id' AS reason"
-    )
-    return ratings.unionByName(movies)
+def _rejected_ratings(lines: DataFrame) -> DataFrame:
+    return lines.where("status != 'ok'").selectExpr("'ratings' AS export", "file_name", "raw_line", "status AS reason")
+
+
+def _rejected_movies(lines: DataFrame) -> DataFrame:
+    rejected = lines.where("movie_id IS NULL")
+    return rejected.selectExpr("'movies' AS export", "file_name", "raw_line", "'bad_id' AS reason")

@@ -1,12 +1,15 @@
-"""Jobs that fit an additive model on the stored ratings, save it as ``model``, and use the saved copy."""
+"""Jobs that fit an additive model on the stored ratings, save it as ``model``, and use the saved copy.
+
+Given ``model_dir``, the output folder of an earlier fit, the predicting jobs use that model and fit nothing.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrate.defaults import MOVIE_USER, MOVIE_USER_AGE, MOVIE_USER_WEEK_GENRES, PENALTY, term_name
-from reelrate.features import training_table, with_features
+from reelrate.defaults import MOVIE_USER, MOVIE_USER_AGE, MOVIE_USER_WEEK_GENRES, PENALTY, model_name, term_name
+from reelrate.features import with_features
 from reelrate.models.bias import BiasModel, BiasRegressor
 from reelrate.models.converged import fit_converged
 from reelrate.models.metrics import best_first, rmse
@@ -14,21 +17,36 @@ from reelrate.models.tuning import penalty_pairs, penalty_sweep
 from reelrate.operators.frames import small_table
 from reelrate.sources.feed import distinct_events
 from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATING_FEED, RATINGS, paths, rated
+from reelrate.storage import files
 from reelrate.storage.job_folder import JobFolder
 
 
-def saved_model(job: JobFolder, data_dir: str, keys: tuple[str, ...], penalty: float) -> BiasModel:
-    """Fit the model with these keys on the stored ratings, save it in the job's folder, and load it."""
+def saved_model(
+    job: JobFolder, data_dir: str, keys: tuple[str, ...], penalty: float, model_dir: str | None = None
+) -> BiasModel:
+    """The model with these keys from ``model_dir``, or else fitted on the ratings, saved by the job and loaded."""
+    if model_dir is not None:
+        model = load_model(job.spark, model_dir)
+        if tuple(model.effects) != keys:
+            raise ValueError(f"{model_dir} holds the model {model_name(tuple(model.effects))}, not {model_name(keys)}")
+        return model
 
     def fit() -> BiasModel:
         ratings = RATINGS.read(job.spark, data_dir)
-        if not set(keys) <= set(ratings.columns):
-            ratings = training_table(ratings, MOVIES.read(job.spark, data_dir), keys)
-        return BiasRegressor(keys, penalty).fit(ratings)
+        movies = None if set(keys) <= set(ratings.columns) else MOVIES.read(job.spark, data_dir)
+        return BiasRegressor(keys, penalty, movies=movies).fit(ratings)
 
     return job.model(BiasModel, fit)
 
 
+def load_model(spark: SparkSession, folder: str) -> BiasModel:
+    """The additive model that a job saved in its output ``folder``, or that was saved to the folder itself."""
+    for path in (f"{folder}/model", folder):
+        if files.exists(spark, f"{path}/model.json"):
+            return BiasModel.load(spark, path)
+    raise FileNotFoundError(f"{folder} holds no finished model")
+
+
 def fit_age_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalty: float = PENALTY
 ) -> DataFrame:
@@ -46,22 +64,32 @@ def fit_week_genre_model(
 
 
 def predict_age_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalty: float = PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalty: float = PENALTY,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Write the movie, user and age model's ``predictions`` of the probe rows; an unseen age takes the nearest."""
-    inputs = paths(data_dir, RATINGS, MOVIES, PROBE_RATINGS)
+    inputs = [model_dir or RATINGS.path(data_dir), *paths(data_dir, MOVIES, PROBE_RATINGS)]
     job = JobFolder(spark, "predict_age_model", output_dir, inputs, penalty=penalty)
-    model = saved_model(job, data_dir, MOVIE_USER_AGE, penalty)
+    model = saved_model(job, data_dir, MOVIE_USER_AGE, penalty, model_dir)
     return job.table("predictions", lambda: _decomposed_probe(model, data_dir).select("probe_id", "prediction"))
 
 
 def predict_week_genre_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, penalty: float = PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    penalty: float = PENALTY,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Write the four-effect model's ``predictions`` of the probe rows, with what each effect contributes."""
-    inputs = paths(data_dir, RATINGS, MOVIES, PROBE_RATINGS)
+    inputs = [model_dir or RATINGS.path(data_dir), *paths(data_dir, MOVIES, PROBE_RATINGS)]
     job = JobFolder(spark, "predict_week_genre_model", output_dir, inputs, penalty=penalty)
-    model = saved_model(job, data_dir, MOVIE_USER_WEEK_GENRES, penalty)
+    model = saved_model(job, data_dir, MOVIE_USER_WEEK_GENRES, penalty, model_dir)
     columns = ["probe_id", *(f"{term_name(key)}_effect" for key in model.effects), "prediction"]
     return job.table("predictions", lambda: _decomposed_probe(model, data_dir).select(*columns))
 

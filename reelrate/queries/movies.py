@@ -22,7 +22,8 @@ def movie_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_rated_movies(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The movies with the most ratings."""
-    return most_rated(RATINGS.read(spark, data_dir), MOVIES.read(spark, data_dir), k)
+    counts = RATINGS.read(spark, data_dir).groupBy("movie_id").count().withColumnRenamed("count", "n_rows")
+    return most_rated(counts, MOVIES.read(spark, data_dir), k)
 
 
 def top_movie_effects(spark: SparkSession, data_dir: str, *, k: int = 10, penalty: float = 0) -> DataFrame:

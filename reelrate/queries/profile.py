@@ -21,7 +21,8 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings in one row: size, users, movies, genres, mean, spread and share of whole stars."""
-    return overview(RATINGS.read(spark, data_dir), MOVIES.read(spark, data_dir))
+    ratings = RATINGS.read(spark, data_dir)
+    return overview(ratings, movie_cells(ratings, MOVIES.read(spark, data_dir), ["genres"]))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrate.defaults import MOVIE_USER, MOVIE_USER_AGE, MOVIE_USER_WEEK, MOVIE_USER_WEEK_GENRES, PENALTY, model_name
+from reelrate.defaults import (
+    MOVIE_USER,
+    MOVIE_USER_AGE,
+    MOVIE_USER_WEEK,
+    MOVIE_USER_WEEK_GENRES,
+    PENALTY,
+    PENALTY_GRID,
+    model_name,
+)
 from reelrate.features import training_table
 from reelrate.models.family import Spec
 from reelrate.models.lineup import PLAIN_MODELS, REGULARIZED_MOVIE, leaderboard, score_lineup, tuned
@@ -22,19 +31,19 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(score_lineup(train, keep_known(probe, train, MOVIE_USER_WEEK), lineup))
 
 
-def penalty_sweep_movie_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probe error of the movie and user model under 41 penalties, with the best one marked."""
-    return penalty_sweep(RATINGS.read(spark, data_dir), PROBE_RATINGS.read(spark, data_dir), MOVIE_USER)
+def penalty_sweep_movie_user(spark: SparkSession, data_dir: str, *, grid: Sequence[float] = PENALTY_GRID) -> DataFrame:
+    """The probe error of the movie and user model under each penalty, with the best one marked."""
+    return penalty_sweep(RATINGS.read(spark, data_dir), PROBE_RATINGS.read(spark, data_dir), MOVIE_USER, grid)
 
 
-def penalty_sweep_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probe error of the movie, user and age model under 41 penalties, with the best one marked."""
-    return penalty_sweep(*_train_and_probe(spark, data_dir, MOVIE_USER_AGE), MOVIE_USER_AGE)
+def penalty_sweep_age(spark: SparkSession, data_dir: str, *, grid: Sequence[float] = PENALTY_GRID) -> DataFrame:
+    """The probe error of the movie, user and age model under each penalty, with the best one marked."""
+    return _sweep_with_catalogue(spark, data_dir, MOVIE_USER_AGE, grid)
 
 
-def penalty_sweep_week_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probe error of the movie, user, week and genres model under 41 penalties, with the best one marked."""
-    return penalty_sweep(*_train_and_probe(spark, data_dir, MOVIE_USER_WEEK_GENRES), MOVIE_USER_WEEK_GENRES)
+def penalty_sweep_week_genre(spark: SparkSession, data_dir: str, *, grid: Sequence[float] = PENALTY_GRID) -> DataFrame:
+    """The probe error of the movie, user, week and genres model under each penalty, with the best one marked."""
+    return _sweep_with_catalogue(spark, data_dir, MOVIE_USER_WEEK_GENRES, grid)
 
 
 def cross_validated_penalty(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:
@@ -59,3 +68,8 @@ def _train_and_probe(spark: SparkSession, data_dir: str, keys: tuple[str, ...])
     movies = MOVIES.read(spark, data_dir)
     ratings, probe = RATINGS.read(spark, data_dir), PROBE_RATINGS.read(spark, data_dir)
     return training_table(ratings, movies, keys), training_table(probe, movies, keys)
+
+
+def _sweep_with_catalogue(spark: SparkSession, data_dir: str, keys: Sequence[str], grid: Sequence[float]) -> DataFrame:
+    ratings, probe, movies = (table.read(spark, data_dir) for table in (RATINGS, PROBE_RATINGS, MOVIES))
+    return penalty_sweep(ratings, probe, keys, grid, movies)

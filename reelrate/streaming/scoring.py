@@ -1,7 +1,8 @@
 """A fixed model against live votes: a prediction per event, and the weekly error.
 
 The model is joined batch by batch rather than inside the stream, so that its tables are broadcast
-only while they are small and a batch's hot keys are spread out otherwise.
+only while they are small and a batch's hot keys are spread out otherwise. The jobs fit their model first,
+unless ``model_dir`` names the folder of a saved one.
 """
 
 from __future__ import annotations
@@ -85,19 +86,31 @@ def _scored(votes: DataFrame, model: BiasModel, movies: DataFrame | None) -> Dat
 
 
 def stream_predict_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_batches: int = DEFAULT_BATCHES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Stream the stored feed through the saved movie, user and age model, predicting each event once."""
-    job = JobFolder(spark, "stream_predict_ratings", output_dir, paths(data_dir, RATINGS, MOVIES, RATING_FEED))
-    model = saved_model(job, data_dir, MOVIE_USER_AGE, PENALTY)
+    inputs = [model_dir or RATINGS.path(data_dir), *paths(data_dir, MOVIES, RATING_FEED)]
+    job = JobFolder(spark, "stream_predict_ratings", output_dir, inputs)
+    model = saved_model(job, data_dir, MOVIE_USER_AGE, PENALTY, model_dir)
     predictions = Predictions(spark, job.path, model, MOVIES.read(spark, data_dir))
     return predictions.catch_up(replayed_feed(job, data_dir, n_batches))
 
 
 def stream_error_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_batches: int = DEFAULT_BATCHES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Stream the stored feed past the saved movie and user model, and hold its weekly error against the target."""
-    job = JobFolder(spark, "stream_error_monitor", output_dir, paths(data_dir, RATINGS, RATING_FEED))
-    model = saved_model(job, data_dir, MOVIE_USER, PENALTY)
+    inputs = [model_dir or RATINGS.path(data_dir), RATING_FEED.path(data_dir)]
+    job = JobFolder(spark, "stream_error_monitor", output_dir, inputs)
+    model = saved_model(job, data_dir, MOVIE_USER, PENALTY, model_dir)
     return ErrorMonitor(spark, job.path, model).catch_up(replayed_feed(job, data_dir, n_batches))

@@ -1,5 +1,6 @@
 """What jobs write beside their result, and that a stop at any point changes neither."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,20 +8,27 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from reelrate import sql_fragments as sql
 from reelrate.plans.comparisons import (
     four_effect_run,
     model_comparison_run,
     packaged_comparison_run,
     report_results_run,
+    split_sensitivity_run,
 )
-from reelrate.plans.export import export_to_tables, load_ratings_export
+from reelrate.plans.export import export_to_tables, load_ratings_export, prepare_train_validation
 from reelrate.plans.reports import exploration_report, ratings_range_audit
+from reelrate.plans.saved_models import compare_models, score_saved_models
+from reelrate.plans.training import fit_age_model, fit_week_genre_model, load_model, predict_age_model, tune_then_test
 from reelrate.plans.updates import CurrentRatings, ModelHistory, merge_rating_feed, refresh_movie_user_model
 from reelrate.queries.genres_sql import TOP_GENRES_BY_MEAN
 from reelrate.queries.tuning import penalty_sweep_movie_user
 from reelrate.sources.tables import RATING_FEED, RATINGS
+from reelrate.storage import files
+from reelrate.storage.versioned import version_path
+from reelrate.streaming.scoring import stream_predict_ratings
 from tests.compare import assert_same_table, run_sql, statement_of
-from tests.odd_tables import read_rated, write_tables
+from tests.odd_tables import odd_rows, read_rated, write_tables
 from tests.stops import stopped_at
 
 
@@ -65,6 +73,74 @@ def test_tables_made_from_an_export_give_the_same_tuning_as_the_export_itself(sp
     assert (best.penalty, best.rmse) == pytest.approx((tuned["penalty"], tuned["rmse"]))
 
 
+def test_a_prepared_split_reports_its_coverage_and_ranges(spark, odd_dir, tmp_path):
+    split = stop_and_restart(spark, prepare_train_validation, odd_dir, tmp_path, "coverage")
+    assert list(written(tmp_path, "coverage").iloc[0]) == [(split.split_name == "validation").sum(), 0]
+    ranges = written(tmp_path, "ranges").set_index("measure")
+    for measure in ("rating", "release_year", "rating_year"):
+        assert list(ranges.loc[measure, ["q1", "q2", "q3"]]) == list(split[measure].quantile([0.25, 0.5, 0.75]))
+
+
+@pytest.mark.parametrize(
+    ("job", "settings"),
+    [
+        (model_comparison_run, {"seed": 9, "share": 0.25, "grid": [1, 30]}),
+        (report_results_run, {"seed": 9, "share": 0.25, "grid": [1, 30]}),
+        (packaged_comparison_run, {"seed": 9, "share": 0.25, "grid": [1, 30]}),
+        (four_effect_run, {"seed": 9, "share": 0.25, "penalty": 2}),
+        (penalty_sweep_movie_user, {"grid": [1, 30]}),
+    ],
+)
+def test_other_settings_give_what_the_sql_gives_with_them(spark, odd_dir, job, settings):
+    statement = statement_of(job).replace(sql.GRID, "[1, 30]").replace("[5.5]", "[2]")
+    statement = re.sub(r"concat_ws\('\|', \d+", "concat_ws('|', 9", re.sub(r"\d+\) AS drawn", "4) AS drawn", statement))
+    assert_same_table(job(spark, odd_dir, **settings).toArrow(), run_sql(statement, odd_dir))
+
+
+def test_split_sensitivity_records_its_settings_and_refuses_others(spark, tmp_path):
+    export, output = write_tables(tmp_path / "export", rating_lines=odd_rows()["rating_lines"]), tmp_path / "out"
+    settings = {"seeds": [-3], "percentages": [50, 100], "grid": [2, 40], "penalty": 2}
+    half, everything = sorted(split_sensitivity_run(spark, export, str(output), **settings).collect())
+    assert everything == (-3, 100, half.train_rows + half.validation_rows, 0, None, None, None, None)
+    curve = written(output, "tuning_curves").query("holdout_percent == 50").set_index("penalty").rmse
+    assert (half.best_penalty, half.best_rmse) == (curve.idxmin(), curve.min())
+    assert half.fixed_rmse == pytest.approx(curve[2])
+    assert [list(grid) for grid in written(output, "results").grid] == [[2, 40]] * 2
+    assert set(written(output, "quarantine").reason) == {"bad_number", "field_count", "off_scale"}
+    with pytest.raises(ValueError, match="use a new folder"):
+        split_sensitivity_run(spark, export, str(output), **settings | {"seeds": [3]})
+
+
+def test_saved_models_score_without_the_ratings_and_stay_unchanged(spark, odd_dir, tmp_path):
+    folders = [str(tmp_path / "models" / name) for name in ("age", "week")]
+    fit_age_model(spark, odd_dir, folders[0])
+    with stopped_at("week/model"):
+        fit_week_genre_model(spark, odd_dir, folders[1])
+    with pytest.raises(FileNotFoundError, match=folders[1]):
+        compare_models(spark, folders, odd_dir)
+    fit_week_genre_model(spark, odd_dir, folders[1])
+
+    later, others = spark.newSession(), {name: rows for name, rows in odd_rows().items() if name != "ratings"}
+    no_ratings = write_tables(tmp_path / "data", **others)
+    with keeping_files(tmp_path / "models"):
+        comparison = compare_models(later, folders, no_ratings, str(tmp_path / "out")).toArrow()
+        for job in (predict_age_model, stream_predict_ratings):
+            predicted = job(later, no_ratings, model_dir=folders[0])
+            assert_same_table(predicted.toArrow(), run_sql(statement_of(job), odd_dir))
+    assert_same_table(comparison, run_sql(statement_of(score_saved_models), odd_dir))
+    scored = written(tmp_path / "out", "predictions").prediction.notna()
+    assert [scored.sum(), (~scored).sum()] == list(comparison.to_pandas()[["n_scored", "n_unscored"]].sum())
+    with pytest.raises(ValueError, match=re.escape("not movie+user+age")):
+        predict_age_model(later, no_ratings, model_dir=folders[1])
+
+
+def test_the_tuned_model_is_saved_as_refitted_on_ratings_and_probe(spark, odd_dir, tmp_path):
+    penalty = tune_then_test(spark, odd_dir, str(tmp_path)).first().penalty
+    known = f"(FROM {sql.TRAIN} UNION ALL BY NAME FROM {sql.LABELLED_PROBE})"
+    terms = sql.model_terms(known, sql.MOVIE_USER).replace("[5.5]", f"[{penalty}]")
+    assert_same_table(load_model(spark, str(tmp_path)).terms().toArrow(), run_sql(terms, odd_dir))
+
+
 def test_model_comparison(spark, small_dir, tmp_path):
     board = stop_and_restart(spark, model_comparison_run, small_dir, tmp_path, "leaderboard").set_index("model")
     curve = written(tmp_path, "tuning_curve")
@@ -126,7 +202,8 @@ def test_a_stopped_merge_leaves_the_last_version_and_goes_on(spark, odd_dir, tmp
     with stopped_at("changes/", 2):
         merge_rating_feed(spark, odd_dir, str(tmp_path))
     current = CurrentRatings(spark, str(tmp_path / "current_ratings"))
-    so_far = f"(SELECT * FROM rating_feed WHERE logged_at < {current.table.latest_version()})"
+    span = files.read_json(spark, version_path(f"{tmp_path}/batches", current.table.latest_version()))
+    so_far = f"(SELECT * FROM rating_feed WHERE logged_at <= {span['last']})"
     statement = statement_of(merge_rating_feed)
     assert_same_table(current.read().toArrow(), run_sql(statement.replace("rating_feed", so_far), odd_dir))
 
@@ -146,6 +223,15 @@ def test_a_withdrawal_outlasts_an_older_vote_that_a_later_run_brings(spark, tmp_
     assert merge_rating_feed(spark, data_dir, str(tmp_path / "out")).collect() == [(1, 2, 1.0, 10, 9)]
 
 
+@pytest.mark.parametrize("job", [merge_rating_feed, refresh_movie_user_model])
+def test_a_later_run_takes_in_events_of_the_last_second_already_read(spark, tmp_path, job):
+    events = [(1, 1, 2, 4.0, 90, 100), (2, 1, 3, 1.0, 90, 100), (3, 1, 4, 2.0, 90, 100), (4, 1, 5, 5.0, 90, 101)]
+    data_dir = write_tables(tmp_path / "data", ratings=[(1, 1, 3.0, 10)])
+    for arrived in (1, 2, 4):
+        write_tables(tmp_path / "data", rating_feed=events[:arrived])
+        assert_same_table(job(spark, data_dir, str(tmp_path / "out")).toArrow(), run_sql(statement_of(job), data_dir))
+
+
 def test_a_stopped_refresh_neither_skips_nor_repeats_events(spark, odd_dir, tmp_path):
     stop_and_restart(spark, refresh_movie_user_model, odd_dir, tmp_path, "models/", 3)
     history = ModelHistory(str(tmp_path), RATINGS.read(spark, odd_dir))

@@ -4,11 +4,13 @@ from collections import Counter
 
 import pytest
 
-from reelrate.operators.frames import SchemaError, conform, small_table
+from reelrate.operators.frames import SchemaError, small_table
+from reelrate.plans.importing import import_stored_ratings
 from reelrate.queries.rows import load_packaged_ratings, read_movie_lines, read_rating_lines
-from reelrate.sources.feed import batches_since
-from reelrate.sources.tables import RATING_FEED, RATINGS
+from reelrate.sources.feed import pending_batches
+from reelrate.sources.tables import RATING_FEED
 from reelrate.sources.text_export import RATING_FILES, catalogue_of
+from tests.odd_tables import write_tables
 
 
 def test_rating_files_are_read_in_place(spark, tmp_path):
@@ -48,21 +50,42 @@ def test_all_schema_faults_are_named(spark, tmp_path):
         load_packaged_ratings(spark, str(tmp_path))
 
 
-def test_a_foreign_table_is_renamed_and_converted(spark):
-    foreign = small_table(spark, [(1, 2.0, "3.5", 4), (1, 2.0, "NA", 4)], "who INT, what DOUBLE, rating STRING, at INT")
-    ours = conform(foreign, RATINGS.schema, {"who": "user_id", "what": "movie_id", "at": "rated_at"})
-    assert ours.schema == RATINGS.schema
-    assert ours.collect() == [(1, 2, 3.5, 4), (1, 2, None, 4)]
+@pytest.mark.parametrize("start", ["\ufeff", "\x1b", "\x1b\ufeff"])
+def test_an_archived_line_is_the_same_at_the_start_of_a_file_and_further_on(spark, tmp_path, start):
+    line = f"{start}1::2::4::10"
+    data_dir = write_tables(tmp_path, rating_lines=[("a.dat", line)] * 2)
+    assert [row[:2] for row in read_rating_lines(spark, data_dir).collect()] == [(line, "bad_number")] * 2
 
 
-def test_batches_cover_the_feed_once_from_any_start(spark, odd_dir):
+def test_a_foreign_table_is_renamed_converted_and_checked(spark, tmp_path):
+    rows = [(4, 1, 2.0, 3.5, "Old"), (9, 1, 2.0, None, "New"), (None, 5, 3.0, 1.0, None)]
+    rows += [(4, None, 2.0, 1.0, "A"), *((99, 1, movie, 1.0, "A") for movie in (2.5, float("nan"), 2.0**63))]
+    foreign = small_table(spark, rows, "timestamp INT, `user.id` SMALLINT, movieId DOUBLE, rating FLOAT, title STRING")
+    foreign.selectExpr("*", "'Drama' AS genres", "'surplus' AS user_id").write.parquet(str(tmp_path / "stored"))
+    columns = {"user_id": "user.id", "movie_id": "movieId", "rated_at": "timestamp"}
+
+    imported = import_stored_ratings(spark, str(tmp_path), str(tmp_path / "out"), table="stored", columns=columns)
+    assert Counter(imported.collect()) == Counter(
+        [(1, 2, 3.5, 4, "New", "Drama"), (1, 2, None, 9, "New", "Drama"), (5, 3, 1.0, None, None, "Drama")]
+    )
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).collect()
+    assert Counter(row.reason for row in quarantine) == {"null_user_id": 1, "inexact_movie_id": 3}
+    with pytest.raises(SchemaError, match="user_id is string, which can't become bigint; movie_id is missing"):
+        import_stored_ratings(spark, str(tmp_path), table="stored")
+
+
+def test_batches_cover_the_feed_once_and_an_unfinished_one_comes_again(spark, odd_dir, tmp_path):
     feed = RATING_FEED.read(spark, odd_dir)
-    batches = dict(batches_since(feed, 0, 4))
+
+    def sizes(folder, applied, n_batches, rows=feed):
+        return {n: batch.count() for n, batch in pending_batches(rows, str(tmp_path / folder), applied, n_batches)}
+
+    whole = sizes("whole", 0, 4)
     # A third of the rows were logged in one second, which no cut can divide, so two cuts coincide.
-    assert len(batches) == 3
-    assert sum(batch.count() for batch in batches.values()) == feed.count()
+    assert list(whole) == [1, 2, 3] and sum(whole.values()) == feed.count()
+    assert not sizes("whole", 3, 3)
 
-    first = min(batches)
-    assert sum(batch.count() for _, batch in batches_since(feed, first, 3)) == feed.count() - batches[first].count()
-    assert not list(batches_since(feed, max(batches), 3))
-    assert not list(batches_since(feed.where("false"), 0, 3))
+    next(pending_batches(feed, str(tmp_path / "stopped"), 0, 4))
+    resumed = sizes("stopped", 0, 3)
+    assert resumed[1] == whole[1] and sum(resumed.values()) == feed.count()
+    assert not sizes("empty", 0, 3, feed.where("false"))
