@@ -9,8 +9,9 @@ per first byte of the ticket shows where the quota runs out, and only the rows t
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -26,6 +27,8 @@ from reelrate.operators.quantiles import quantile, with_positions
 from reelrate.storage.scratch import materialize
 
 _COPIES_PER_PIECE = 10_000
+_MOST_LISTED_COUNTS = 25_000
+_QUARTILES = (0, 0.25, 0.5, 0.75, 1)
 
 
 def draw_at_random(rows: DataFrame, label: str, share: Fraction, seed: int) -> DataFrame:
@@ -97,9 +100,8 @@ def _draw_lowest(ticketed: DataFrame, label: str, share: Fraction, order: Sequen
     share = Fraction(str(share))
     if not 0 < share <= 1:
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
-    counts = with_positions(ticketed.groupBy(label, "_byte").agg(F.count("*").alias("n")), label)
-    stratum = _quartile_stratum(counts, label)
-    last_byte, still_needed = _where_quotas_end(counts.withColumn("stratum", stratum), share)
+    stratum, cells = _strata(ticketed.groupBy(label, "_byte").agg(F.count("*").alias("n")), label)
+    last_byte, still_needed = _where_quotas_end(cells, share)
 
     marked = ticketed.withColumn("stratum", stratum)
     settled = marked.where(f"_byte != {last_byte}").withColumn("drawn", F.expr(f"_byte < {last_byte}"))
@@ -109,22 +111,44 @@ def _draw_lowest(ticketed: DataFrame, label: str, share: Fraction, order: Sequen
     return settled.select(*columns).unionByName(materialize(decided.select(*columns)))
 
 
-def _quartile_stratum(counts: DataFrame, label: str) -> Column:
-    points = counts.agg(*(quantile(label, probability) for probability in (0, 0.25, 0.5, 0.75, 1))).first()
-    inner_cuts = sorted({point for point in points if point is not None})[1:-1]
-    return F.expr(" + ".join(["1", *(f"int(`{label}` > {sql_double(cut)})" for cut in inner_cuts)]))
+def _strata(counts: DataFrame, label: str) -> tuple[Column, list[tuple[int, int, int]]]:
+    """From ``(label, byte, n)``: a row's stratum, and ``(stratum, byte, n)`` for at most 4 times 256 cells."""
+    listed = sorted(counts.take(_MOST_LISTED_COUNTS + 1))
+    if len(listed) > _MOST_LISTED_COUNTS:
+        counts = with_positions(counts, label)
+        stratum = _stratum(label, _inner_cuts(counts.agg(*(quantile(label, share) for share in _QUARTILES)).first()))
+        return stratum, sorted(counts.withColumn("stratum", stratum).groupBy("stratum", "_byte").sum("n").collect())
 
+    # Star ratings take so few values that their counts need no further job.
+    ends = list(accumulate(n for *_, n in listed))
 
-def _where_quotas_end(counts: DataFrame, share: Fraction) -> tuple[str, str]:
+    def quartile(share: float) -> float:
+        position = (ends[-1] - 1) * share
+        low, high = (listed[bisect_right(ends, index)][0] for index in (math.floor(position), math.ceil(position)))
+        return low + (high - low) * (position % 1)
+
+    cuts, cells = _inner_cuts(map(quartile, _QUARTILES) if listed else ()), Counter()
+    for value, byte, n in listed:
+        cells[bisect_left(cuts, value) + 1, byte] += n
+    return _stratum(label, cuts), sorted((*cell, n) for cell, n in cells.items())
+
+
+def _inner_cuts(quartiles: Iterable[float]) -> list[float]:
+    return sorted(set(quartiles))[1:-1]
+
+
+def _stratum(label: str, cuts: Sequence[float]) -> Column:
+    return F.expr(" + ".join(["1", *(f"int(`{label}` > {sql_double(cut)})" for cut in cuts)]))
+
+
+def _where_quotas_end(cells: Sequence[tuple[int, int, int]], share: Fraction) -> tuple[str, str]:
     """SQL for a row's stratum: the last ticket byte to draw from, and how many rows to draw from that one."""
-    # At most four strata times 256 bytes.
-    cells = sorted(counts.groupBy("stratum", "_byte").agg(F.sum("n").alias("n")).collect())
     last_byte = still_needed = "0"
-    for stratum, group in groupby(cells, itemgetter("stratum")):
-        in_order = list(group)
-        before = [0, *accumulate(cell["n"] for cell in in_order)]
+    for stratum, group in groupby(cells, itemgetter(0)):
+        _, ticket_bytes, sizes = zip(*group, strict=True)
+        before = [0, *accumulate(sizes)]
         quota = math.ceil(before[-1] * share)
         last = bisect_left(before, quota) - 1
-        last_byte = f"if(stratum = {stratum}, {in_order[last]['_byte']}, {last_byte})"
+        last_byte = f"if(stratum = {stratum}, {ticket_bytes[last]}, {last_byte})"
         still_needed = f"if(stratum = {stratum}, {quota - before[last]}, {still_needed})"
     return last_byte, still_needed

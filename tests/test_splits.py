@@ -60,6 +60,14 @@ def test_nothing_but_copies_is_one_stratum(at_scale):
         assert sorted(draw.groupBy("stratum", "drawn").count().collect()) == [(1, False, 23_250), (1, True, 1_750)]
 
 
+def test_strata_are_the_same_when_the_labels_are_too_many_to_list(spark, monkeypatch):
+    rows = spark.range(402).selectExpr("id", "sqrt(id % 150) AS rating")
+    listed = sorted(draw_by_md5(rows, "rating", Fraction(1, 3), 1, ["id"]).collect())
+    assert [row.stratum for row in listed] == list(strata(pd.Series([row.rating for row in listed])))
+    monkeypatch.setattr("reelrate.operators.sampling._MOST_LISTED_COUNTS", 10)
+    assert sorted(draw_by_md5(rows, "rating", Fraction(1, 3), 1, ["id"]).collect()) == listed
+
+
 def test_md5_draw_takes_the_lowest_digests(at_scale):
     rng = random.Random(3)
     table = pd.DataFrame([(rng.randrange(2000), rng.gauss(3, 1)) for _ in range(3000)], columns=["user_id", "rating"])
