@@ -12,7 +12,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,12 +22,17 @@ from reelrate.session import get_session
 
 
 def find_commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir, …)`` among the queries, jobs and streams, by name."""
+    """The queries, jobs and streams over ratings, by name."""
     modules = [
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming, queries)
         for module in pkgutil.iter_modules(package.__path__)
     ]
+    return commands_in(*modules)
+
+
+def commands_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``(spark, data_dir, …)`` in the modules, by name."""
     return {
         name: function
         for module in modules
@@ -37,9 +43,11 @@ def find_commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, commands: Mapping[str, Callable[..., DataFrame]] | None = None
+) -> None:
     """Run the command that ``arguments`` names and show the start of its result."""
-    commands = find_commands()
+    commands = commands or find_commands()
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.name is None:
@@ -69,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelrate", description="Movie-rating analytics and prediction on Spark.")
+    parser = argparse.ArgumentParser(prog="reelrate", description="Run a query or job on Spark.")
     parser.add_argument("name", nargs="?", help="the query or job; leave it out for a list")
     parser.add_argument("data_dir", nargs="?", help="the folder with the input tables or the text export")
     parser.add_argument("output_dir", nargs="?", help="where to write; a job resumes if it finds its own work there")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Any, Protocol, Self
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrate.operators.frames import concurrently
 from reelrate.storage import files
-from reelrate.storage.scratch import shared_folder
+from reelrate.storage.scratch import new_scratch_folder
 
 _log = logging.getLogger(__name__)
 
@@ -33,14 +32,14 @@ class JobFolder:
     A step's output appears under its name only when it is complete, so a job that is started again
     on the same folder reads what is finished and computes the rest. The folder remembers the job,
     its settings and the names, sizes and times of its input files, and refuses a run that differs in any.
-    Without ``path``, a new folder is made below ``spark.checkpoint.dir``.
+    Without ``path``, the job works in a scratch folder that is removed when the application ends.
     """
 
     def __init__(
         self, spark: SparkSession, job: str, path: str | None, inputs: Sequence[str] = (), **settings: Any
     ) -> None:
         self.spark = spark
-        self.path = path or f"{shared_folder(spark)}/reelrate-output/{job}-{uuid.uuid4().hex}"
+        self.path = path or new_scratch_folder(spark)
         found = [files.fingerprint(spark, pattern) for pattern in inputs]
         self._claim({"job": job, "inputs": found, "settings": settings})
 
