@@ -22,14 +22,15 @@ DOCUMENTS, LABELS, PAGES, EMBEDDINGS = (
 
 
 def one_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Leave out rows without an id. Of rows that share one, keep the greatest, comparing column by column.
+    """Leave out rows without an id. Of rows that share one, keep that whose values, as text, sort last.
 
     Only the ids are shuffled unless one does repeat.
     """
     named = rows.where(F.col(key).isNotNull())
     if not named.select(key).groupBy(key).count().where("count > 1").count():
         return named
-    return named.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    row = F.struct("*")
+    return named.groupBy(key).agg(F.max_by(row, row.cast("string")).alias("row")).select("row.*")
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

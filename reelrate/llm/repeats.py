@@ -58,11 +58,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, block_rows: int = 819
     def cut(texts: pa.Array, points: pa.Array) -> pa.Array:
         return _cut_texts(texts, points, min_length)
 
-    passed = F.struct(*(docs[name] for name in docs.drop("removed", "kept_bytes", "kept_text").columns))
+    rows = docs.drop("removed", "kept_bytes", "kept_text").select("doc_id", F.struct("*").alias("passed"))
     # Marked so that a caller's filter on the result doesn't get its own copy of the call.
-    added = cut.asNondeterministic()(docs["text"], edges["points"])
-    joined = docs.join(edges, "doc_id", "left")
-    return joined.select(passed.alias("passed"), added.alias("added")).select("passed.*", "added.*")
+    added = cut.asNondeterministic()("passed.text", "points").alias("added")
+    return rows.join(edges, "doc_id", "left").select("passed", added).select("passed.*", "added.*")
 
 
 def _edges_of_repeats(texts: DataFrame, length: int, block_rows: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import runpy
 from collections import Counter
 
 import pandas as pd
@@ -56,3 +57,9 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, small_dir):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, small_dir, name, stage):
     assert stage(spark, small_table(spark, [], SCHEMA), small_dir).collect() == []
+
+
+def test_the_command_line_lists_the_corpus_queries(monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["reelrate.llm"])
+    runpy.run_module("reelrate.llm", run_name="__main__")
+    assert {"document_toxicity", "page_text"} <= {line.split()[0] for line in capsys.readouterr().out.splitlines()}

@@ -112,7 +112,7 @@ def test_missing_and_repeated_ids_clashing_columns_and_an_empty_table(spark):
     text = prose(random.Random(5), 90)
     rows = [(1, text, "x", "y"), (1, text, "x", "y"), (None, text, "x", "y"), (2, None, None, None)]
     docs = small_table(spark, rows, "doc_id BIGINT, text STRING, points STRING, removed STRING")
-    found = by_id(remove_repeats(docs))
+    found = by_id(remove_repeats(docs.selectExpr("*", "map(1, 2) AS `odd.name`")))
     assert {doc: (row.points, row.removed, row.kept_text) for doc, row in found.items()} == {
         1: ("x", [], text),
         2: (None, [], ""),
