@@ -10,6 +10,8 @@ _NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
@@ -65,7 +67,7 @@ _PARAGRAPHS = {
 # The title blocks with which the long licence texts begin.
 _TITLES = {
     "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
-    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
     "GPL-2.0": "GNU General Public License Version 2, June 1991",
     "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
     "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",

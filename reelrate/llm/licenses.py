@@ -18,6 +18,7 @@ from reelrate.storage.scratch import materialize
 
 UNRECOGNIZED = "NOASSERTION"
 
+_FEWEST_SHARED_TERMS = 2  # a line that only says "mit" is German, not a notice
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*(\.[0-9]+)?)?(\.(lesser|markdown|md|rst|txt))?$"
 
 
@@ -79,6 +80,7 @@ def best_notice(
     Both are null below a cosine of ``threshold``. "All rights reserved" counts only where nothing else
     matches, as it often precedes a licence, and ties go to the identifier that sorts first. Terms are
     weighted by their rarity among the templates, so a file's result doesn't depend on the other files.
+    A match needs one of the template's terms that the fewest licences use, or any "under the terms of" would do.
     """
     matcher = _Matcher(sorted(templates), threshold)
     return text_function(matcher.match, "license STRING, score DOUBLE")(text)
@@ -93,11 +95,15 @@ class _Matcher:
         words = Words(pa.array([text for _, text in templates], pa.string()))
         self.terms, term = np.unique(words.hashes, return_inverse=True)
         template, term, frequency = _term_frequencies(words.owners, term)
-        # One more entry, with the highest weight, stands for all terms that no template has.
-        self.idf = 1 + np.log((1 + len(templates)) / (1 + np.bincount(term, minlength=len(self.terms) + 1)))
+        idf = 1 + np.log((1 + len(templates)) / (1 + np.bincount(term)))
+        # Terms that no template has weigh like an average one, or a project's name would drown a short notice.
+        self.idf = np.append(idf, idf[term].mean())
         self.vectors = np.zeros((len(self.terms), len(templates)))
         self.vectors[term, template] = frequency * self.idf[term]
         self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=0), 1)
+        users = sum(self.vectors[:, self.licenses == name].any(axis=1) for name in set(self.licenses))
+        specificity = (self.vectors > 0) / users[:, None]
+        self.is_telling = specificity == specificity.max(axis=0)
 
     def match(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -129,7 +135,9 @@ class _Matcher:
         offsets = run_offsets(passage[entries])
         template, score = np.zeros(len(offsets) - 1, int), np.zeros(len(offsets) - 1)
         for index, own in enumerate(np.split(entries, offsets[1:])[:-1]):
-            products = weight[own] @ self.vectors[term[own]]
+            rows = self.vectors[term[own]]
+            named = self.is_telling[term[own]].any(axis=0) & (np.count_nonzero(rows, axis=0) >= _FEWEST_SHARED_TERMS)
+            products = weight[own] @ rows * named
             template[index], score[index] = products.argmax(), products.max()
         passage = passage[entries[offsets[:-1]]]
         score = np.round(score / np.sqrt(squares[passage]), 9)

@@ -25,13 +25,15 @@ def notices(spark, texts, **options):
 def test_scores_are_tf_idf_cosines(spark):
     bags = [Counter(re.findall("[a-z0-9]+", text.lower())) for _, text in TEMPLATES]
     spread = Counter(term for bag in bags for term in bag)
+    idf = {term: 1 + math.log((1 + len(bags)) / (1 + count)) for term, count in spread.items()}
+    average = sum(map(idf.get, spread.elements())) / spread.total()
 
     def unit(bag):
-        weights = {t: (1 + math.log(n)) * (1 + math.log((1 + len(bags)) / (1 + spread[t]))) for t, n in bag.items()}
+        weights = {term: (1 + math.log(count)) * idf.get(term, average) for term, count in bag.items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     rng, templates = random.Random(1), list(map(unit, bags))
-    lines = [rng.choices(list(bag.elements()), k=len(bag)) + prose(rng, 2, "xyz").split() for bag in bags]
+    lines = [[*bag.elements(), rng.choice(list(bag)), *prose(rng, 2, "xyz").split()] for bag in bags]
     expected = [
         max(sum(weight * template.get(term, 0) for term, weight in vector.items()) for template in templates)
         for vector in map(unit, map(Counter, lines))
@@ -51,6 +53,11 @@ def test_notices_are_found_anywhere_and_told_apart(spark):
         long: None,
         "The license of the work.\nVersion 2.\nThe.": None,
         f"{long}\n{MIT}": "MIT",
+        "Mit.": None,
+        "This file is distributed under the terms of the contract.": None,
+        "This file is distributed under the terms of the Acme License.": None,
+        "Widget is released under the MIT License.": "MIT",
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/": "Apache-2.0",
         header: "LGPL-2.1",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0.": "CC-BY-4.0",
