@@ -118,9 +118,11 @@ class Texts:
         return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
-def _cuts(values: pa.Array, limit: int) -> Iterable[tuple[int, int]]:
+def _cuts(values: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    return pairwise(run_offsets(offsets_of(sizes)[:-1] // limit))
+    yield from pairwise(run_offsets(offsets_of(sizes)[:-1] // limit))
+    # A worker outlives its task, and Arrow would hold on to its peak through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

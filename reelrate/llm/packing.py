@@ -79,7 +79,7 @@ def _pieces(
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
         ids, offsets = state["encoder"].encode(batch["text"])
-        ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
         doc, piece = unfold(-(-totals // capacity))
         lengths = np.minimum(totals[doc] - piece * capacity, capacity)
         bounds = offsets_of(lengths)

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrate.llm.batches import Texts, bounded, offsets_of, records, run_offsets, unfold, whole_groups
+from reelrate.llm.batches import Texts, bounded, offsets_of, run_offsets, unfold, whole_groups
 from reelrate.llm.inputs import one_per_id
 from reelrate.llm.prefix_free import HASHED_BYTES, parse, repeated_starts, window_for
 from reelrate.operators.frames import union_all
@@ -32,7 +32,6 @@ from reelrate.storage.scratch import Scratch
 
 # An excerpt stands for the suffixes at its first `suffixes` bytes; its trigger starts at byte `trigger_at`.
 _EXCERPT = "block BIGINT, excerpt BINARY, suffixes INT, trigger_at INT, copies BIGINT, doc_id BIGINT, start INT"
-_CUT_TEXT = "removed ARRAY<STRUCT<start: INT, end: INT>>, kept_bytes BINARY, kept_text STRING"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _EXCERPTS_SORTED_AT_ONCE, _EXCERPTS_COPIED_AT_ONCE = 2048, 32_768
 _SUFFIXES_PER_CUT = (16, 1)
@@ -52,20 +51,37 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, block_rows: int = 819
     if min_length < 2 * HASHED_BYTES:
         raise ValueError(f"min_length must be at least {2 * HASHED_BYTES}")
     docs = one_per_id(docs, "doc_id")
-    edges = _edges_of_repeats(docs.select(F.col("doc_id").cast("long"), "text"), min_length, block_rows)
+    spans = _repeated_spans(docs.select(F.col("doc_id").cast("long"), "text"), min_length, block_rows)
+    rows = docs.drop("removed", "kept_bytes", "kept_text").select("doc_id", F.struct("*").alias("passed"))
+    # As a generated column, the bytes are copied once; a caller's filter would inline a plain one for every span.
+    data = "explode(array(binary(coalesce(passed.text, '')))) AS data"
+    return (
+        rows.join(spans, "doc_id", "left")
+        .selectExpr("passed", data, "coalesce(removed, array()) AS removed")
+        .select("passed.*", "removed", _kept(0).cast("binary").alias("kept_bytes"), _kept(3).alias("kept_text"))
+    )
 
-    @F.arrow_udf(_CUT_TEXT)
-    def cut(texts: pa.Array, points: pa.Array) -> pa.Array:
-        return _cut_texts(texts, points, min_length)
 
-    rows = docs.drop("removed", "kept_bytes", "kept_text").select("doc_id", F.struct("*").alias("passed"))
-    # Marked so that a caller's filter on the result doesn't get its own copy of the call.
-    added = cut.asNondeterministic()("passed.text", "points").alias("added")
-    return rows.join(edges, "doc_id", "left").select("passed", added).select("passed.*", "added.*")
+def _kept(margin: int) -> Column:
+    """``data`` without the ``removed`` ranges, each widened by up to ``margin`` bytes to whole characters."""
+
+    def edge(at: Column, step: int, steps: int) -> Column:
+        inside_character = F.substring("data", at + 1, 1).between(b"\x80", b"\xbf")
+        return F.when(inside_character, edge(at + step, step, steps - 1)).otherwise(at) if steps else at
+
+    starts = F.array_prepend(F.transform("removed.end", lambda at: edge(at, 1, margin)), 0)
+    ends = F.array_append(F.transform("removed.start", lambda at: edge(at, -1, margin)), F.length("data"))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring("data", start + 1, end - start).cast("string"))
+    return F.array_join(pieces, "")
+
 
+def _repeated_spans(texts: DataFrame, length: int, block_rows: int) -> DataFrame:
+    """``doc_id, removed`` for the documents that share a trigger."""
+
+    @F.arrow_udf("ARRAY<STRUCT<start: INT, end: INT>>")
+    def covered(edges: pa.Array) -> pa.Array:
+        return pa.array([_covered(points.values.to_numpy(), length) for points in edges], _SPANS)
 
-def _edges_of_repeats(texts: DataFrame, length: int, block_rows: int) -> DataFrame:
-    """Per document, a list of ``points``; a suffix is repeated if an odd number of them lie at or before it."""
     with Scratch(texts.sparkSession) as scratch:
         lone = (
             texts.mapInArrow(partial(_triggers, length=length), "block BIGINT, doc_id BIGINT, phrase INT")
@@ -86,7 +102,7 @@ def _edges_of_repeats(texts: DataFrame, length: int, block_rows: int) -> DataFra
         )
         ranges = shared.where("block IS NULL").select(*unique.columns).unionByName(unique)
         points = F.flatten(F.collect_list(F.array("start", F.col("start") + F.col("suffixes"))))
-        return scratch.keep(ranges.groupBy("doc_id").agg(points.alias("points")))
+        return scratch.keep(ranges.groupBy("doc_id").agg(covered(points).alias("removed")))
 
 
 def _in_bounded_blocks(excerpts: DataFrame, length: int, block_rows: int, scratch: Scratch) -> DataFrame:
@@ -196,24 +212,12 @@ def _unique_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         )
 
 
-def _cut_texts(texts: pa.Array, points: pa.Array, length: int) -> pa.Array:
-    removed, kept_bytes, kept_texts = [], [], []
-    for text, edges in zip(texts.cast(pa.large_binary()), points):
-        data, spans = text.as_py() or b"", _covered(edges.values.to_numpy(), length) if edges.is_valid else []
-        bounds = [0, *(edge for span in spans for edge in span), len(data)]
-        pieces = [data[start:end] for start, end in zip(bounds[::2], bounds[1::2])]
-        removed.append(spans)
-        kept_bytes.append(b"".join(pieces))
-        kept_texts.append("".join(piece.decode(errors="ignore") for piece in pieces))
-    return records(
-        removed=pa.array(removed, _SPANS),
-        kept_bytes=pa.array(kept_bytes, pa.binary()),
-        kept_text=pa.array(kept_texts, pa.string()),
-    )
-
-
 def _covered(points: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """The maximal ranges of bytes that the repeated suffixes cover with their first ``length`` bytes."""
+    """The maximal ranges of bytes that the repeated suffixes cover with their first ``length`` bytes.
+
+    ``points`` are the edges of the compared stretches and of the unique ones within them, so a suffix is
+    repeated if an odd number of them lie at or before it.
+    """
     values, counts = np.unique(points, return_counts=True)
     spans: list[tuple[int, int]] = []
     for start, end in values[counts % 2 == 1].reshape(-1, 2).tolist():

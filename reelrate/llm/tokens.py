@@ -7,12 +7,13 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from reelrate.llm.batches import Texts, lists, offsets_of
+from reelrate.llm.batches import Texts
 
-_MOST_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 40
+_CACHE_BYTES = 24 << 20
+_ENCODED_AT_ONCE = 2048
 
 # The normalizers and the split rule of tokenizers that drop white space and part letters from punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -41,34 +42,42 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.wordwise = _is_wordwise(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        # Flat arrays take a fraction of the memory of a dictionary. A word's row is found by its hash.
+        self._words = pa.array([""], pa.large_string())
+        self._ids = self._encode_each(self._words)
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, as little-endian unsigned 32-bit numbers, and each text's offset."""
+        """The ids of all texts end to end, as unsigned 32-bit numbers, and each text's offset."""
         if not self.wordwise:
-            return self._encode_each(values.fill_null("").to_pylist())
+            ids = self._encode_each(values.fill_null(""))
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         texts = Texts.of(values)
         cuts = _word_cuts(texts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.bytes)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
 
-    def _look_up(self, words: list[str]) -> pa.ListArray:
-        packed = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        ids, offsets = self._encode_each([words[index] for index in missing])
-        data, bounds = ids.tobytes(), (4 * offsets).tolist()
-        for index, start, end in zip(missing, bounds, bounds[1:]):
-            packed[index] = data[start:end]
-        if len(self._known) < _MOST_CACHED_WORDS:
-            self._known.update((words[at], packed[at]) for at in missing if len(words[at]) <= _LONGEST_CACHED_WORD)
-        found = Texts.of(pa.array(packed, pa.large_binary()))
-        return lists(found.offsets // 4, found.bytes.view("<u4"))
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return pa.array(encoded, pa.list_(pa.uint32())).values.to_numpy(), offsets_of(list(map(len, encoded)))
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        spelled = Texts.of(words)
+        hashes = spelled.hashes(spelled.offsets[:-1], spelled.offsets[1:])
+        places = self._hashes.searchsorted(hashes)
+        rows = self._rows[places]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False))
+        missing = missing[np.argsort(hashes[missing])]
+        rows[missing] = len(self._words) + np.arange(len(missing))
+        ids = pa.concat_arrays([self._ids, self._encode_each(words.take(missing))])
+        if self._words.nbytes + ids.nbytes <= _CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(missing)]), ids
+            self._hashes = np.insert(self._hashes, places[missing], hashes[missing])
+            self._rows = np.insert(self._rows, places[missing], rows[missing])
+        return ids.take(rows)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        parts = (texts.slice(start, _ENCODED_AT_ONCE).to_pylist() for start in range(0, len(texts), _ENCODED_AT_ONCE))
+        encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return pa.array([encoding.ids for part in encoded for encoding in part], pa.list_(pa.uint32()))
 
 
 def _is_wordwise(definition: dict) -> bool:

@@ -73,7 +73,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, wind
         chosen = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", per_class)
         distinct = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
         sample = scratch.store(distinct.repartition(2 * per_class // _SAMPLE_ROWS_PER_TASK + 1))
-        tagger = fit_tagger(mark_cue_words(sample), windows)
+        # Two Python steps in one task would double the workers, which then stay for good.
+        tagger = fit_tagger(scratch.store(mark_cue_words(sample)), windows)
 
         def evidence(texts: pa.Array) -> pa.Array:
             words = Words(texts)
