@@ -8,6 +8,7 @@ targets. All of it is DataFrame operations; only a few numbers per domain reach
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -155,9 +156,10 @@ def draw(docs: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _words(docs: DataFrame) -> DataFrame:
-    """A row with the hash of each word in place of ``text``, and at least one row, with null, per document."""
-    split = docs.withColumn("word", F.explode_outer(F.split("text", r"\s+"))).drop("text")
-    return split.withColumn("word", F.when(F.col("word") != "", F.xxhash64("word")))
+    """A row per word with its hash, ignoring case and closing punctuation. A text without words gets a null row."""
+    split = docs.withColumn("word", F.explode_outer(F.split(F.lower("text"), r"\s+"))).drop("text")
+    bare = F.rtrim("word", F.lit(string.punctuation))
+    return split.withColumn("word", F.when(F.col("word") != "", F.xxhash64(bare)))
 
 
 def _token_sums(rows: DataFrame, values: Sequence[Column]) -> list[float]:
