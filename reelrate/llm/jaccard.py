@@ -20,6 +20,10 @@ from reelrate.llm.shingles import rare_first_sets
 from reelrate.storage.scratch import Scratch
 
 _SUFFIX_FILTER_DEPTH = 2
+_ANCHOR_LINKS = 8  # a set with so many links stands in for its partners
+_PAIR = ["doc_id", "other_id"]
+# Prefix rows that agree in these form a class. How many there are depends on a text's length, not on its copies.
+_CLASS = ["token", "anchor", "n_shingles", "beyond"]
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, hot_count: int = 1000) -> DataFrame:
@@ -32,19 +36,22 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, h
     without ``doc_id`` are left out, and rows that share one count as one document.
 
     Each set first meets only the most central set of each of its prefix shingles, which connects a large
-    group of near copies in linear work. The full join then skips pairs that are connected already.
+    group of near copies in linear work. The full join then skips pairs that are connected already, and
+    tells large groups apart by comparing their centres.
     """
     share = Fraction(str(threshold))
     with Scratch(docs.sparkSession) as scratch:
         members, sets = rare_first_sets(_texts(docs), n, share, hot_count, scratch)
         tried = scratch.store(_verified(_pairs_with_hubs(sets, share, scratch), sets, share))
-        components = connected_components(tried.where("linked").select("doc_id", "other_id"))
-
-        apart = _pairs_across(with_component(sets, "doc_id", components, "component"), share, scratch)
-        untried = scratch.store(apart.join(tried, ["doc_id", "other_id"], "left_anti"))
-        if not untried.isEmpty():
-            further = _verified(untried, sets, share).where("linked").select("doc_id", "other_id")
-            components = connected_components(components.union(further))
+        components = connected_components(tried.where("linked").select(_PAIR))
+
+        rows = _contested_prefixes(with_component(sets, "doc_id", components, "component"), share, scratch)
+        if not rows.isEmpty():
+            anchored = scratch.store(_with_anchors(rows, tried.where("linked"), scratch))
+            untried = _pairs_by_class(anchored, sets, share, scratch).join(tried, _PAIR, "left_anti")
+            further = scratch.store(_verified(untried, sets, share).where("linked").select(_PAIR))
+            if not further.isEmpty():
+                components = connected_components(components.union(further))
         grouped = with_component(scratch.keep(members), "representative", components)
     return grouped.select("doc_id", "n_shingles", "component_id", F.expr("doc_id = component_id AS kept"))
 
@@ -61,8 +68,9 @@ def similar_pairs(
     share = Fraction(str(threshold))
     with Scratch(docs.sparkSession) as scratch:
         members, sets = rare_first_sets(_texts(docs), n, share, hot_count, scratch)
-        candidates = _pairs_across(sets.withColumn("component", F.col("doc_id")), share, scratch)
-        return scratch.keep(_verified(candidates, sets, share).where("linked").drop("linked")), scratch.keep(members)
+        rows = _contested_prefixes(sets.withColumn("component", F.col("doc_id")), share, scratch)
+        links = _verified(_candidates(_across_components(rows), share), sets, share).where("linked")
+        return scratch.keep(links.select(*_PAIR, "jaccard")), scratch.keep(members)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -70,14 +78,14 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, share: Fraction) -> DataFrame:
-    """A row for each prefix token, with the number of tokens ``remaining`` from it on."""
+    """A row for each prefix token, with the numbers of ``shared`` tokens and of those ``remaining`` from it on."""
     needed = f"int((n_shingles * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
     prefix = F.expr(f"slice(tokens, 1, size(tokens) - {needed} + 1)")
     return (
         sets.withColumns({"shared": F.size("tokens"), "tokens": prefix})
         .select("*", F.posexplode("tokens").alias("position", "token"))
         .withColumn("remaining", F.col("shared") - F.col("position"))
-        .drop("tokens", "shared", "position")
+        .drop("tokens", "position")
     )
 
 
@@ -91,17 +99,29 @@ def _enough(overlap: Column, sizes: Column, share: Fraction) -> Column:
     return overlap.cast("long") * (share.numerator + share.denominator) >= sizes * share.numerator
 
 
-def _candidates(joined: DataFrame, share: Fraction) -> DataFrame:
-    """The distinct pairs of prefix rows ``x`` and ``y`` that pass the length and positional filters.
+def _needed(sizes: Column, share: Fraction) -> Column:
+    """The least overlap that is :func:`_enough`."""
+    whole = share.numerator + share.denominator
+    return F.call_function("div", sizes * share.numerator + whole - 1, F.lit(whole))
+
+
+def _passes_filters(share: Fraction) -> Column:
+    """The length and positional filters on prefix rows ``x`` and ``y``.
 
     A similar pair passes at its first common token, after which all of its overlap lies.
     """
     sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
     by_length = F.least(*sizes) * share.denominator >= F.greatest(*sizes) * share.numerator
-    by_position = _enough(F.least("x.remaining", "y.remaining"), sizes[0] + sizes[1], share)
-    ids = "x.doc_id", "y.doc_id"
-    passed = joined.where(by_length & by_position)
-    return passed.select(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_id")).distinct()
+    return by_length & _enough(F.least("x.remaining", "y.remaining"), sizes[0] + sizes[1], share)
+
+
+def _ordered_pair(first: str, second: str) -> list[Column]:
+    return [F.least(first, second).alias("doc_id"), F.greatest(first, second).alias("other_id")]
+
+
+def _candidates(joined: DataFrame, share: Fraction) -> DataFrame:
+    """The distinct pairs of documents among joined prefix rows that pass the filters."""
+    return joined.where(_passes_filters(share)).select(_ordered_pair("x.doc_id", "y.doc_id")).distinct()
 
 
 def _pairs_with_hubs(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
@@ -112,8 +132,8 @@ def _pairs_with_hubs(sets: DataFrame, share: Fraction, scratch: Scratch) -> Data
     return _candidates(prefixes.alias("x").join(hubs.alias("y"), "token").where("x.doc_id != y.doc_id"), share)
 
 
-def _pairs_across(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
-    """All candidates whose ``component`` differs. Sets in the component of a token's hub never meet each other."""
+def _contested_prefixes(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+    """The prefix rows through which a set may link to another ``component``, with the ``main`` one of each token."""
     prefixes = _prefixes(sets, share)
     contested = scratch.store(
         prefixes.groupBy("token")
@@ -125,33 +145,77 @@ def _pairs_across(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFra
         .where("contested")
     )
     hopeful = _enough(F.col("remaining"), F.col("n_shingles") + F.col("smallest"), share)
-    rows = scratch.store(prefixes.join(contested, "token").where(hopeful))
+    return scratch.store(prefixes.join(contested, "token").where(hopeful).drop("smallest", "contested"))
+
+
+def _across_components(rows: DataFrame) -> DataFrame:
+    """Join prefix rows ``x`` and ``y`` of different components. Those of a token's main one never meet each other."""
     joined = rows.where("component != main").alias("x").join(rows.alias("y"), "token")
-    return _candidates(joined.where("y.component = y.main OR x.component < y.component"), share)
+    return joined.where("y.component = y.main OR x.component < y.component")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """Add ``linked`` and, unless the suffix filter rules the pair out, its ``jaccard``."""
+def _with_anchors(rows: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add a set's best-connected partner, or else itself, as ``anchor``, and how many tokens it has ``beyond`` that."""
+    ends = links.selectExpr("doc_id", "other_id AS anchor", "overlap").union(links.select(*_PAIR[::-1], "overlap"))
+    anchors = scratch.store(ends.groupBy("anchor").count().where(F.col("count") >= _ANCHOR_LINKS))
+    best = F.max(F.struct("count", "anchor", "overlap")).alias("best")
+    chosen = scratch.store(ends.join(anchors, "anchor").groupBy("doc_id").agg(best))
+    return rows.join(chosen, "doc_id", "left").selectExpr(
+        *rows.columns, "coalesce(best.anchor, doc_id) AS anchor", "coalesce(shared - best.overlap, 0) AS beyond"
+    )
+
+
+def _pairs_by_class(rows: DataFrame, sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
+    """The candidates across components, without pairing the members of classes whose anchors are too far apart.
+
+    Two sets share at most what their anchors do, plus what each has beyond its anchor.
+    """
+    totals = F.max("remaining").alias("remaining"), F.min("doc_id").alias("doc_id"), F.count("*").alias("members")
+    classes = scratch.store(rows.groupBy(*_CLASS, "component", "main").agg(*totals))
+    meetings = _across_components(classes).where(_passes_filters(share))
+    lone = F.expr("x.members = 1 AND y.members = 1")
+    keys = {side: F.struct("token", *(f"{side}.{name}" for name in _CLASS[1:])) for side in "xy"}
+    needed = _needed(F.expr("x.n_shingles + y.n_shingles"), share) - F.expr("x.beyond + y.beyond")
+    crowded = scratch.store(
+        meetings.where(~lone).select(
+            *_ordered_pair("x.anchor", "y.anchor"),
+            *(key.alias(f"{side}_class") for side, key in keys.items()),
+            needed.alias("needed"),
+        )
+    )
+    anchors = _with_overlap(crowded.groupBy(_PAIR).agg(F.min("needed").alias("least")), sets, F.col("least"))
+    close = crowded.join(scratch.store(anchors.select(*_PAIR, "overlap")), _PAIR).where("overlap >= needed")
+    members = close.select("x_class", "y_class")
+    for side in keys:
+        members = members.join(rows.withColumn(f"{side}_class", F.struct(*_CLASS)).alias(side), f"{side}_class")
+    return scratch.store(_candidates(meetings.where(lone), share).union(_candidates(members, share)).distinct())
+
+
+def _with_overlap(pairs: DataFrame, sets: DataFrame, needed: Column) -> DataFrame:
+    """Add two sets' summed ``sizes``, and their ``overlap`` unless the suffix filter puts it below ``needed``."""
 
     @F.arrow_udf("BIGINT")
-    def overlap_of(first: pa.Array, second: pa.Array, sizes: pa.Array) -> pa.Array:
-        needed = -(-sizes.to_numpy() * share.numerator // (share.numerator + share.denominator))
-        overlaps = (_overlap(x.values.to_numpy(), y.values.to_numpy(), k) for x, y, k in zip(first, second, needed))
-        return pa.array(overlaps, pa.int64())
+    def overlap_of(first: pa.Array, second: pa.Array, least: pa.Array) -> pa.Array:
+        triples = zip(first, second, least.to_numpy())
+        return pa.array((_overlap(x.values.to_numpy(), y.values.to_numpy(), k) for x, y, k in triples), pa.int64())
 
-    others = sets.toDF("other_id", "other_shingles", "other_tokens")
-    sizes, overlap = F.col("n_shingles") + F.col("other_shingles"), F.col("overlap")
     return (
         pairs.join(sets, "doc_id")
-        .join(others, "other_id")
+        .join(sets.toDF("other_id", "other_shingles", "other_tokens"), "other_id")
+        .withColumn("sizes", F.col("n_shingles") + F.col("other_shingles"))
         # Marked so that a filter on the result doesn't get its own copy of the call.
-        .withColumn("overlap", overlap_of.asNondeterministic()("tokens", "other_tokens", sizes))
-        .select(
-            "doc_id",
-            "other_id",
-            (overlap / (sizes - overlap)).alias("jaccard"),
-            F.coalesce(_enough(overlap, sizes, share), F.lit(False)).alias("linked"),
-        )
+        .withColumn("overlap", overlap_of.asNondeterministic()("tokens", "other_tokens", needed))
+    )
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
+    """Add ``linked`` and, unless the suffix filter rules the pair out, its ``overlap`` and ``jaccard``."""
+    sizes, overlap = F.col("sizes"), F.col("overlap")
+    return _with_overlap(pairs, sets, _needed(sizes, share)).select(
+        *_PAIR,
+        "overlap",
+        (overlap / (sizes - overlap)).alias("jaccard"),
+        F.coalesce(_enough(overlap, sizes, share), F.lit(False)).alias("linked"),
     )
 
 

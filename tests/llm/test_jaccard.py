@@ -10,6 +10,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelrate.llm import jaccard as join
 from reelrate.llm.components import connected_components
 from reelrate.llm.jaccard import near_duplicate_groups, overlap_bound, similar_pairs
 from reelrate.llm.queries import text_near_duplicates
@@ -51,6 +52,14 @@ def families(seed: int) -> list[str]:
     return texts
 
 
+def crowds(size: int) -> tuple[list[str], list[str]]:
+    """Six passages, and a crowd of near copies of each text that leaves one out. No two crowds link."""
+    rng = random.Random(4)
+    passages = [prose(rng, 60) for _ in range(6)]
+    originals = [" ".join(chosen) for chosen in combinations(passages, 5)]
+    return passages, [f"{text} {prose(rng, 1 + copy % 3)} n{copy}" for text in originals for copy in range(size)]
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)))
 def test_the_suffix_filter_never_underestimates_and_tightens_with_depth(first, second):
@@ -73,6 +82,35 @@ def test_groups_match_brute_force_with_hot_shingles_and_no_broadcasts(at_scale):
     assert rows_of(found) == brute_force(dict(enumerate(texts)))[0]
 
 
+def test_crowds_that_almost_link_are_told_apart_in_linear_work(at_scale, monkeypatch):
+    compared, compare = [], join._with_overlap
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(join, "_with_overlap", counting)
+    _, texts = crowds(150)
+    found = rows_of(near_duplicate_groups(documents(at_scale, texts)))
+    assert all(component == doc - doc % 150 for doc, _, component, _ in found.values())
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_crowds_join_through_outlying_members_that_are_no_hubs(at_scale):
+    def text(*ranges: range) -> str:
+        return " ".join(f"w{number}" for numbers in ranges for number in numbers)
+
+    first, second = range(100), range(16, 116)
+    texts = [f"{text(words)} own{words.start}x{copy}" for words in (first, second) for copy in range(20)]
+    texts += [f"{text(range(7, 100), range(200, 207))} left{copy}" for copy in range(2)]
+    texts += [f"{text(range(16, 109), range(200, 207))} right{copy}" for copy in range(2)]
+    # As a text of its own, each word that the crowds have in common gets a hub that links with nothing.
+    texts += text(range(16, 100), range(200, 207)).split()
+    expected = brute_force(dict(enumerate(texts)), n=1)[0]
+    assert expected[39][2] == 0
+    assert rows_of(near_duplicate_groups(documents(at_scale, texts), n=1)) == expected
+
+
 def test_pairs_hold_every_link_between_different_sets_once(spark):
     texts = families(2)
     pairs, members = similar_pairs(documents(spark, texts), n=3, threshold=0.65)
