@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelrate.llm.batches import text_function
+from reelrate.llm.html_styles import StyleSheet, names_of
 from reelrate.llm.html_tree import BLOCKS, HEADINGS, LISTS, ROW_GROUPS, Element, build_tree
 
 # How browsers show elements by default: not at all, with white space kept, or with a margin above and below.
@@ -26,7 +27,6 @@ _WIDEST_COLUMN, _MOST_SPANNED = 80, 64  # bound the padding; a longer cell is st
 _COLUMN_GAP = 2
 
 _LOOSE_SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -41,13 +41,19 @@ def with_visible_text(pages: DataFrame, html: str = "html", name: str = "text")
 
 
 def visible_text(html: str | None) -> str:
-    """Render one page. Inline styles and the ``hidden`` attribute are heeded, style sheets and scripts are not."""
-    return "\n".join(_lines_of(build_tree((html or "").removeprefix("\ufeff").replace("\0", "")), _Style()))
+    """Render one page. Its own styles and the ``hidden`` attribute are heeded, linked files and scripts are not.
+
+    The body itself is always shown, as a page that hides it does so only until a script has run.
+    """
+    body, sheets = build_tree((html or "").removeprefix("\ufeff").replace("\0", ""))
+    return "\n".join(_lines_of(body, _Style(StyleSheet(sheets), (names_of(Element("html")), names_of(body)))))
 
 
 class _Style(NamedTuple):
     """What an element passes on to its children."""
 
+    sheet: StyleSheet
+    lineage: tuple[frozenset[str], ...]
     visible: bool = True
     preformatted: bool = False
 
@@ -96,8 +102,9 @@ class _Flow:
 
 
 def _lines_of(element: Element, style: _Style) -> list[str]:
+    """The content of an element, laid out by itself in the element's own style."""
     flow = _Flow()
-    _render(element, flow, style)
+    _render_children(element, flow, style)
     flow.end_line()
     while flow.lines and not flow.lines[-1]:
         flow.lines.pop()
@@ -112,8 +119,9 @@ def _appearance(element: Element, style: _Style) -> tuple[str, _Style]:
     display = "block" if tag in _ON_OWN_LINE else "inline"
     if tag in _PREFORMATTED:
         style = style._replace(preformatted=True)
-    if "style" in attributes:
-        declared = dict(_DECLARATION.findall(attributes["style"].lower()))
+    if style.sheet.rules or "style" in attributes:
+        style = style._replace(lineage=(*style.lineage, names_of(element)))
+        declared = style.sheet.properties(style.lineage, attributes.get("style", ""))
         display = declared.get("display", display)
         if declared.get("visibility") in ("collapse", "hidden", "visible"):
             style = style._replace(visible=declared["visibility"] == "visible")
@@ -203,12 +211,12 @@ def _grid(group: Element, style: _Style) -> list[list[_Cell]]:
     taken_until: dict[int, int] = {}
     for index, (row, row_style) in enumerate(_shown(group, style)):
         cells, column = [], 0
-        for cell, _ in _shown(row, row_style):
+        for cell, cell_style in _shown(row, row_style):
             while taken_until.get(column, 0) > index:
                 column += 1
             span, height = (min(max(_number(cell, name, 1), 1), _MOST_SPANNED) for name in ("colspan", "rowspan"))
             taken_until |= dict.fromkeys(range(column, column + span), index + height)
-            if lines := _lines_of(cell, row_style):
+            if lines := _lines_of(cell, cell_style):
                 cells.append(_Cell(column, span, lines))
             column += span
         rows.append(cells)

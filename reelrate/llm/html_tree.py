@@ -61,9 +61,9 @@ class Element:
         self.attributes = {name.lower(): double or single or bare for name, double, single, bare in found}
 
 
-def build_tree(html: str) -> Element:
-    """The body of a page. What belongs in the head stays in place, as none of it is ever shown."""
-    builder, position = _Builder(), 0
+def build_tree(html: str) -> tuple[Element, list[str]]:
+    """A page's body and its style sheets for the screen. What belongs in the head stays in place, unseen."""
+    builder, position, sheets = _Builder(), 0, []
     while found := _MARKUP.search(html, position):
         if found.start() > position:
             builder.add(_decoded(html[position : found.start()]))
@@ -77,8 +77,10 @@ def build_tree(html: str) -> Element:
             raw = html[position : _RAW_TEXT_END[tag].search(html, position).start()]
             builder.add(_decoded(raw) if tag == "textarea" else raw)
             position += len(raw)
+            if builder.is_in_active_style():
+                sheets.append(raw)
     builder.add(_decoded(html[position:]))
-    return builder.open[0]
+    return builder.open[0], sheets
 
 
 def _decoded(text: str) -> str:
@@ -123,6 +125,11 @@ class _Builder:
         elif not self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE) and tag == "p":
             self.add(Element("p"))
 
+    def is_in_active_style(self) -> bool:
+        """Whether the current element is a style sheet that applies on any screen."""
+        for_screen = self.open[-1].attributes.get("media", "").strip().lower() in ("", "all", "screen")
+        return self.open[-1].tag == "style" and for_screen and self._find(("template",)) is None
+
     def _start_table_part(self, element: Element) -> bool:
         if (depth := self._find(("table",), ("template",))) is None:
             return False

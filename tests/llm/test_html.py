@@ -48,6 +48,41 @@ def test_rendering(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(
+    ("css", "text"),
+    [
+        (".x {display: none}", "a"),
+        ("I, .other {display: none}", "a b"),
+        (".X, #x, b.z, div > i, p i {display: none}", "a b c"),
+        ("html body > div i {display: none}", "a b"),
+        ("div > * > #y {display: block}", "a b\nc"),
+        (".x.on {display: inline} .x {display: none}", "a b c"),
+        (".x {display: none} .on {display: inline}", "a b c"),
+        ("#y {visibility: visible} .x, .x i {visibility: hidden}", "a c"),
+        ("div {display: none}", "a b c"),
+        ("div {display: none !important}", ""),
+        ("body {display: none} i:hover, b + i, :not(p, i, a) {display: none}", "a b c"),
+        ("@import 'x'; i {display: none} @media print { b {display: none} } /* b {display: none} */", "a b"),
+        ("} , > , . {display: none} i {display: none} b {", "a b"),
+    ],
+)
+def test_style_sheets_cascade(css, text):
+    body = "<div style='display: block'>a <b class='x on'>b <i id=y>c</i></b></div>"
+    assert visible_text(f"{body}<style>{css}</style>") == text
+
+
+def test_style_sheets_reach_table_cells_unless_they_are_inactive():
+    sheet, table = "td.x {display: none}</style>", "<table><td class=x>a<td>b"
+    assert visible_text(f"<style>{sheet}{table}") == "b"
+    assert visible_text(f"<style media=print>{sheet}<template><style>{sheet}</template>{table}") == "a  b"
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"{}>,.#*@; b", "/*", "*/", "{display:block}"]), max_size=20))
+def test_no_word_is_lost_to_a_garbled_style_sheet(pieces):
+    assert visible_text(f"<style>{''.join(pieces)}</style>one <b>two</b>").split() == ["one", "two"]
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.tuples(st.sampled_from(["", "", "/"]), st.sampled_from(TAGS), st.booleans()), max_size=40))
 def test_no_word_is_lost_or_doubled_in_tag_soup(soup):
