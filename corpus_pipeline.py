@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from reelrate.llm.inputs import DOCUMENTS, LABELS, one_per_id
 from reelrate.llm.jaccard import near_duplicate_groups
 from reelrate.llm.mixing import draw, fit_rates, with_copies
-from reelrate.llm.packing import pack_pieces, token_pieces
+from reelrate.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from reelrate.llm.queries import DOMAIN_WEIGHTS, default_tokenizer, trained_domains, trained_toxicity
 from reelrate.llm.repeats import remove_repeats
 from reelrate.llm.toxicity import THRESHOLD
+from reelrate.operators.frames import union_all
 from reelrate.session import get_session
 from reelrate.sources.tables import paths
 from reelrate.storage.job_folder import JobFolder
@@ -76,17 +77,48 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result. Run again on ``output_dir``, it resumes."""
+    return _stage_results(_job(spark, data_dir, output_dir), data_dir)["packing"]
+
+
+def training_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Finish :func:`run`, then write ``sequences``: their token ids, and where each document lies in them."""
+    job = _job(spark, data_dir, output_dir)
+    results = _stage_results(job, data_dir)
+    pieces = token_pieces(results["mixing"], default_tokenizer(), with_ids=True)
+    return job.table("sequences", partial(assemble_sequences, results["packing"], pieces))
+
+
+def stage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Finish :func:`run`, and count per language the documents and characters that each stage before packing left."""
+    results = _stage_results(_job(spark, data_dir, output_dir), data_dir)
+    del results["packing"]
+    rows = union_all(
+        [
+            docs.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), "lang", "n_chars")
+            for step, (name, docs) in enumerate(results.items())
+        ]
+    )
+    totals = F.count("*").alias("n_documents"), F.sum("n_chars").alias("n_chars")
+    return rows.groupBy("step", "stage", "lang").agg(*totals).orderBy("step", "lang")
+
+
+def _job(spark: SparkSession, data_dir: str, output_dir: str | None) -> JobFolder:
     inputs = paths(data_dir, DOCUMENTS, LABELS)
     settings = {"threshold": THRESHOLD, "weights": DOMAIN_WEIGHTS, "share": MIXED_SHARE}
-    job = JobFolder(spark, "corpus_pipeline", output_dir, inputs, tokenizer=default_tokenizer(), **settings)
-    docs = DOCUMENTS.read(spark, data_dir)
+    return JobFolder(spark, "corpus_pipeline", output_dir, inputs, tokenizer=default_tokenizer(), **settings)
+
+
+def _stage_results(job: JobFolder, data_dir: str) -> dict[str, DataFrame]:
+    results = {"input": (docs := DOCUMENTS.read(job.spark, data_dir))}
     for name, stage in STAGES:
-        docs = job.table(name, partial(stage, spark, docs, data_dir))
-    return docs
+        results[name] = docs = job.table(name, partial(stage, job.spark, docs, data_dir))
+    return results
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with the tables documents and labels")
-    parser.add_argument("output_dir", help="where to write each stage's result")
-    run(get_session(), **vars(parser.parse_args())).show()
+    parser.add_argument("output_dir", help="where to write each stage's result and the sequences")
+    folders = vars(parser.parse_args())
+    training_sequences(get_session(), **folders)
+    stage_report(get_session(), **folders).show(100)

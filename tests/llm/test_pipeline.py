@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import runpy
+import zlib
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -37,6 +39,15 @@ def test_each_stage_does_its_work_on_what_the_last_kept_and_a_stopped_run_resume
     assert tokens.sum() / cut.text.str.split().str.len().sum() == pytest.approx(corpus_pipeline.MIXED_SHARE, abs=0.05)
     assert tokens[mixed.lang == "en"].sum() / tokens.sum() == pytest.approx(0.5, abs=0.05)
 
+    report = corpus_pipeline.stage_report(spark, medium_dir, str(tmp_path)).toPandas().groupby("step").n_documents.sum()
+    assert list(report) == list(map(len, (stored_texts(medium_dir), clean, distinct, cut, mixed)))
+    sequences = corpus_pipeline.training_sequences(spark, medium_dir, str(tmp_path)).toPandas()
+    ids = dict(zip(sequences.sequence_id, sequences.ids))
+    assert sum(map(len, ids.values())) == pieces.length.sum()
+    for piece in pieces.itertuples():
+        own = ids[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert zlib.crc32(np.asarray(own, "<u4")) == piece.ids_crc32
+
 
 def test_stages_take_odd_rows_and_clashing_columns(spark, small_dir):
     long = prose(random.Random(1), 160_000, "0123456789")
