@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from reelrate.llm.batches import Texts
+from reelrate.llm.batches import Texts, lists
 
 _CACHE_BYTES = 24 << 20
-_ENCODED_AT_ONCE = 2048
+_ENCODED_AT_ONCE, _JOINED_AT_ONCE = 2048, 256
+# Letters that normalizing only lower-cases, and between which the split rule never cuts.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_BYTE_LEVEL_SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
 
 # The normalizers and the split rule of tokenizers that drop white space and part letters from punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -42,6 +46,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.wordwise = _is_wordwise(json.loads(definition))
+        self._plain = _PlainWords(self._tokenizer) if self.wordwise else None
         # Flat arrays take a fraction of the memory of a dictionary. A word's row is found by its hash.
         self._words = pa.array([""], pa.large_string())
         self._ids = self._encode_each(self._words)
@@ -62,31 +67,59 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         spelled = Texts.of(words)
         hashes = spelled.hashes(spelled.offsets[:-1], spelled.offsets[1:])
-        places = self._hashes.searchsorted(hashes)
+        ascending, places = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        places[ascending] = self._hashes.searchsorted(hashes[ascending])
         rows = self._rows[places]
         missing = np.flatnonzero(pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False))
         missing = missing[np.argsort(hashes[missing])]
         rows[missing] = len(self._words) + np.arange(len(missing))
-        ids = pa.concat_arrays([self._ids, self._encode_each(words.take(missing))])
+        ids = pa.concat_arrays([self._ids, self._encode_new(words.take(missing))])
         if self._words.nbytes + ids.nbytes <= _CACHE_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, words.take(missing)]), ids
             self._hashes = np.insert(self._hashes, places[missing], hashes[missing])
             self._rows = np.insert(self._rows, places[missing], rows[missing])
         return ids.take(rows)
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(words, f"^[ \n]?[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._encode_each(words.filter(~plain)), self._plain.encode(words.filter(plain))])
+        return ids.take(np.argsort(np.argsort(plain, kind="stable")))
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = (texts.slice(start, _ENCODED_AT_ONCE).to_pylist() for start in range(0, len(texts), _ENCODED_AT_ONCE))
         encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
         return pa.array([encoding.ids for part in encoded for encoding in part], pa.list_(pa.uint32()))
 
 
+class _PlainWords:
+    """Hands words of plain letters straight to a tokenizer's model, many in one text. Its word ends part the ids."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.normalizer = normalizers.ByteLevel()
+        self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(_BYTE_LEVEL_SPACE)
+        vocabulary, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        lowered = pc.utf8_lower(pc.ascii_ltrim_whitespace(words)).cast(pa.string())
+        texts = pc.binary_join(lists([*range(0, len(words), _JOINED_AT_ONCE), len(words)], lowered), " ")
+        parts = (np.array(self._bare.encode_batch_fast([text])[0].ids, np.uint32) for text in texts.to_pylist())
+        ids = np.concatenate([np.empty(0, np.uint32), *parts])
+        return lists(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
+
+
 def _is_wordwise(definition: dict) -> bool:
     splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    added, model = [token["content"] for token in definition["added_tokens"]], definition["model"]
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and splitters[:1] == [_WORDWISE_SPLIT]
-        and all(splitter["type"] == "ByteLevel" for splitter in splitters[1:])
-        and not any(set(token["content"]) & set(" \n.,") for token in definition["added_tokens"])
+        and [(step["type"], step.get("add_prefix_space")) for step in splitters[1:]] == [("ByteLevel", False)]
+        and not any(token.isalpha() or set(token) & set(" \n.,") for token in added)
+        and bool(suffix := model.get("end_of_word_suffix"))
+        and all(byte + end in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet() for end in ("", suffix))
     )
 
 

@@ -63,6 +63,15 @@ def test_encoder_gives_the_ids_of_the_tokenizer(name, wordwise):
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 
 
+def test_words_encoded_in_bulk_keep_their_own_ids():
+    path, rng = Path(default_tokenizer()), random.Random(2)
+    characters = [chr(code) for code in range(0x41, 0x132)]
+    words = [rng.choice(["", " ", "\n"]) + "".join(rng.choices(characters, k=rng.randint(1, 4))) for _ in range(9000)]
+    ids, offsets = Encoder(path.read_text()).encode(pa.array(words))
+    expected = Tokenizer.from_file(str(path)).encode_batch(words, add_special_tokens=False)
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [encoding.ids for encoding in expected]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(1, 30) | st.integers(6, 14), min_size=1, max_size=8))
 def test_bin_completion_is_optimal_given_patience(sizes):
