@@ -75,6 +75,11 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def strings(self) -> pa.Array:
+        """The texts as a string array that shares their bytes."""
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.bytes)]
+        return pa.Array.from_buffers(pa.large_string(), len(self), buffers)
+
     @cached_property
     def eights(self) -> np.ndarray:
         """The eight bytes from every position on as one number, which orders as they do."""

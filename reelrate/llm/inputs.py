@@ -15,8 +15,9 @@ _COLUMNS = {
     "labels": {"doc_id": _ID, "quality": _FLAG, "toxic": _FLAG},
     "pages": {"page_id": _ID, "url": _TEXT, "html": _TEXT},
     "embeddings": {"vec_id": _ID, "embedding": ArrayType(FloatType()), "label": IntegerType()},
+    "benchmark": {"item_id": _ID, "text": _TEXT},
 }
-DOCUMENTS, LABELS, PAGES, EMBEDDINGS = (
+DOCUMENTS, LABELS, PAGES, EMBEDDINGS, BENCHMARK = (
     Table(name, StructType([StructField(*column) for column in columns.items()])) for name, columns in _COLUMNS.items()
 )
 

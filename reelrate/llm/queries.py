@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.llm.alignment import align_tokens, pair_counts, with_link_scores
+from reelrate.llm.contamination import find_contamination
 from reelrate.llm.embedding_dedup import embedding_groups
 from reelrate.llm.hamming_search import nearest_codes, sign_code
 from reelrate.llm.html_text import with_visible_text
-from reelrate.llm.inputs import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, is_held_out
+from reelrate.llm.inputs import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, is_held_out
 from reelrate.llm.jaccard import near_duplicate_groups
 from reelrate.llm.mixing import DomainClassifier, fit_domain_classifier, fit_rates, with_copies
 from reelrate.llm.packing import pack_pieces, token_pieces
 from reelrate.llm.quality import QualityClassifier, fit_quality, site_posteriors, url_levels
 from reelrate.llm.repeats import remove_repeats
 from reelrate.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
+from reelrate.llm.vector_codes import compress_vectors
+from reelrate.operators.lookup import Dimension, attach
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # The share of the training tokens that each language should have.
 DOMAIN_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 QUERY_EVERY = 20
@@ -119,3 +125,43 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | N
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
     return near_duplicate_groups(DOCUMENTS.read(spark, data_dir))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every embedding in four bytes, and give its error, that of its whole label and a digest of the codebooks."""
+    coded, books = compress_vectors(EMBEDDINGS.read(spark, data_dir), keep=["label"])
+    labels = Dimension.stored(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label")
+    digest = sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return attach(coded, labels).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def _aligned_paths(folder: str | None) -> list[str]:
+    return [os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES]
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document, and measure how usual its links are in the corpus."""
+    aligned = align_tokens(DOCUMENTS.read(spark, data_dir), *_aligned_paths(tokenizer_dir), ["notation", "links"])
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups > 0, sha2(notation, 256), '')"))
+    scored = with_link_scores(digested.drop("notation"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vocabulary_map(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count how often the ids of two tokenizers cover the same text, and mark each id's likeliest counterparts."""
+    return pair_counts(align_tokens(DOCUMENTS.read(spark, data_dir), *_aligned_paths(tokenizer_dir), ["links"]))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten consecutive words of a benchmark item, and digest those items."""
+    found = find_contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS ARRAY<STRING>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )

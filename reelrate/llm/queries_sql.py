@@ -89,3 +89,73 @@ SELECT doc_id, n_shingles, min(root) AS component_id, doc_id = min(root) AS kept
 FROM reached JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+
+def _assignment(step: int) -> str:
+    return f"""assigned_{step} AS MATERIALIZED (
+    SELECT vec_id, part, min((distance, entry))[2] AS entry, min(distance) AS distance
+    FROM (
+        SELECT vec_id, part, entry, sum((value - centre) * (value - centre)) AS distance
+        FROM components JOIN book_{step} USING (part, place) GROUP BY ALL)
+    GROUP BY ALL)"""
+
+
+def _lloyd_step(step: int) -> str:
+    return f"""{_assignment(step)},
+book_{step + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce((total - (total % n + n) % n) // n, centre)::BIGINT AS centre
+    FROM book_{step} LEFT JOIN (
+        SELECT part, entry, place, sum(value) AS total, count(*) AS n
+        FROM components JOIN assigned_{step} USING (vec_id, part) GROUP BY ALL
+    ) USING (part, entry, place))"""
+
+
+VECTOR_COMPRESSION = f"""
+WITH usable AS ({_USABLE_VECTORS}),
+components AS MATERIALIZED (
+    SELECT vec_id, place // (size // 4) AS part, place, floor(1024 * x)::BIGINT AS value
+    FROM (SELECT vec_id, len(vector) AS size, unnest(range(len(vector))) AS place, unnest(vector) AS x FROM usable)
+),
+book_0 AS MATERIALIZED (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, value AS centre FROM components
+    QUALIFY entry < 256
+),
+{", ".join(map(_lloyd_step, range(4)))},
+{_assignment(4)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error,
+    (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, place)) FROM book_4) AS codebooks_sha256
+FROM assigned_4 JOIN usable USING (vec_id)
+GROUP BY vec_id, label
+"""
+
+_PLAIN_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION = f"""
+WITH items AS (SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark WHERE size > 0),
+windows AS (
+    SELECT item_id, size, words[place : place + size - 1] AS passage
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS place FROM items)
+),
+texts AS MATERIALIZED (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+following AS (
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+),
+passages AS (
+    SELECT doc_id, place, ahead[: size] AS passage
+    FROM (SELECT *, unnest((SELECT list(DISTINCT size) FROM items)) AS size FROM following)
+),
+hits AS (SELECT doc_id, item_id, unnest(range(place, place + size)) AS word FROM passages JOIN windows USING (passage)),
+totals AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) AS listed
+    FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(listed, '')) AS items_sha256, totals.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN totals USING (doc_id)
+"""

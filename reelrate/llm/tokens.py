@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -33,34 +34,18 @@ _WORDWISE_SPLIT = {
 }
 
 
-class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer's JSON definition.
-
-    Where the definition shows that a word's ids don't depend on its neighbours, they are looked up in a
-    bounded cache, which is several times faster. Any other tokenizer gets the texts as they are.
-    """
+class WordCache:
+    """Remembers the ids that ``encode_new`` gave for words, up to a fixed number of bytes."""
 
-    def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.wordwise = _is_wordwise(json.loads(definition))
-        self._plain = _PlainWords(self._tokenizer) if self.wordwise else None
+    def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray]) -> None:
+        self._encode_new = encode_new
         # Flat arrays take a fraction of the memory of a dictionary. A word's row is found by its hash.
-        self._words = pa.array([""], pa.large_string())
-        self._ids = self._encode_each(self._words)
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([[]], pa.list_(pa.uint32()))
         self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
-    def encode(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, as unsigned 32-bit numbers, and each text's offset."""
-        if not self.wordwise:
-            ids = self._encode_each(values.fill_null(""))
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        texts = Texts.of(values)
-        cuts = _word_cuts(texts)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.bytes)]
-        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+    def encode(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between ``cuts``, which include the edges of the texts, and each text's offset."""
+        words = Texts(texts.bytes, cuts).strings().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
 
@@ -80,6 +65,31 @@ class Encoder:
             self._rows = np.insert(self._rows, places[missing], rows[missing])
         return ids.take(rows)
 
+
+class Encoder:
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer's JSON definition.
+
+    Where the definition shows that a word's ids don't depend on its neighbours, they are looked up in a
+    bounded cache, which is several times faster. Any other tokenizer gets the texts as they are.
+    """
+
+    def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.wordwise = _is_wordwise(json.loads(definition))
+        self._plain = _PlainWords(self._tokenizer) if self.wordwise else None
+        self._cache = WordCache(self._encode_new)
+
+    def encode(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, as unsigned 32-bit numbers, and each text's offset."""
+        if not self.wordwise:
+            ids = self._encode_each(values.fill_null(""))
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
+        texts = Texts.of(values)
+        return self._cache.encode(texts, _word_cuts(texts))
+
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         plain = pc.match_substring_regex(words, f"^[ \n]?[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
         ids = pa.concat_arrays([self._encode_each(words.filter(~plain)), self._plain.encode(words.filter(plain))])

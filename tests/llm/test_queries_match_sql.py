@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from reelrate.llm.queries import embedding_near_duplicates, nearest_sign_codes, repeat_removal, text_near_duplicates
+from reelrate.llm import queries
 from tests.compare import assert_same_table, run_sql, statement_of
 
 
-@pytest.mark.parametrize("query", [embedding_near_duplicates, nearest_sign_codes, repeat_removal, text_near_duplicates])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.benchmark_contamination,
+        queries.embedding_near_duplicates,
+        queries.nearest_sign_codes,
+        queries.repeat_removal,
+        queries.text_near_duplicates,
+        queries.vector_compression,
+    ],
+)
 def test_query_matches_its_sql(spark, small_dir, query):
     assert_same_table(query(spark, small_dir).toArrow(), run_sql(statement_of(query), small_dir))
