@@ -19,7 +19,7 @@ from reelrate.storage.scratch import materialize
 def flag_unseen(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a boolean ``unseen_<key>`` per key: does no row of ``train`` have the row's value?"""
     both = train.select(*keys, F.lit(True).alias("_trains")).union(rows.select(*keys, F.lit(False)))
-    return _flag(rows, both, keys, F.col("_trains"))
+    return _flag(rows, both, keys, ~F.bool_or("_trains"))
 
 
 def keep_known(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,14 +32,24 @@ def keep_unseen(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataF
     return flag_unseen(rows, train, keys).where(_any_unseen(keys)).select(*rows.columns)
 
 
-def assign_splits(draw: DataFrame, keys: Sequence[str], held_out: str, cold: str) -> DataFrame:
+def assign_splits(
+    draw: DataFrame, keys: Sequence[str], held_out: str, cold: str, source: DataFrame | None = None
+) -> DataFrame:
     """Add ``split_name`` to a draw.
 
     Undrawn rows are "train". A drawn row is named ``held_out`` if each of its keys occurs in some
     undrawn row, and ``cold`` otherwise; pass "train" there to give such rows back to training.
+
+    A draw that has scattered the rows of a level would shuffle a key for nearly each of them. Given the
+    ``source`` that it was made from, the levels are counted there, and unseen if the drawn rows use them up.
     """
-    undrawn = draw.where("NOT drawn").withColumn("split_name", F.lit("train"))
-    flagged = _flag(draw.where("drawn"), draw, keys, ~F.col("drawn"))
+    drawn, undrawn = draw.where("drawn"), draw.where("NOT drawn").withColumn("split_name", F.lit("train"))
+    if source is None:
+        flagged = _flag(drawn, draw, keys, F.bool_and("drawn"))
+    else:
+        drawn = materialize(drawn)
+        signed = source.select(*keys, F.lit(1).alias("_sign")).union(drawn.select(*keys, F.lit(-1)))
+        flagged = _flag(drawn, signed, keys, F.sum("_sign") == 0)
     name = F.when(_any_unseen(keys), cold).otherwise(held_out)
     return undrawn.unionByName(flagged.select(*draw.columns, name.alias("split_name")))
 
@@ -56,10 +66,10 @@ def _any_unseen(keys: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"`unseen_{key}`" for key in keys))
 
 
-def _flag(rows: DataFrame, levels: DataFrame, keys: Sequence[str], trains: Column) -> DataFrame:
-    """Flag the rows whose value of a key occurs in ``levels``, but never where ``trains`` holds."""
+def _flag(rows: DataFrame, levels: DataFrame, keys: Sequence[str], is_unseen: Column) -> DataFrame:
+    """Flag the rows whose value of a key has rows in ``levels`` over which the aggregate ``is_unseen`` holds."""
     flags = {key: f"unseen_{key}" for key in keys}
-    per_key = (levels.groupBy(key).agg(F.bool_and(~trains).alias(flag)) for key, flag in flags.items())
+    per_key = (levels.groupBy(key).agg(is_unseen.alias(flag)) for key, flag in flags.items())
     unseen = materialize(union_all(per_key).where(_any_unseen(keys)))
     dimensions = [Dimension(unseen.where(F.col(flag)).select(key, flag), key) for key, flag in flags.items()]
     return attach(rows, *dimensions).fillna(False, subset=list(flags.values()))

@@ -92,7 +92,7 @@ class Facts:
             if dimension.broadcast_side is not None:
                 joined = null_safe_join(joined, dimension.broadcast_side, dimension.keys, how, dimension.never_null)
             elif (hot := self._hot(dimension.keys)) is not None:
-                joined = _salted_join(joined, dimension, hot, how)
+                joined = _salted_join(_spread(joined, dimension.keys, hot), dimension, hot, how).drop("_salt")
             else:
                 joined = null_safe_join(joined, dimension.rows, dimension.keys, how, dimension.never_null)
         return joined
@@ -107,6 +107,29 @@ class Facts:
             return joined.repartition(*keys)
         return _spread(joined, keys, hot).repartition(*keys, "_salt").drop("_salt")
 
+    def count_copies(self, name: str, dimension: Dimension | None = None) -> DataFrame:
+        """Every distinct row once, with its match in ``dimension`` and its number of copies, in a single shuffle.
+
+        Copies share their key, so where the join needs a shuffle, that one brings them together as well. Only
+        the few rows with enough copies to crowd a task are counted before it.
+        """
+        columns, total = self.rows.columns, F.sum(name).alias(name)
+        rows = self.rows.withColumn(name, F.lit(1).cast("long"))
+        if dimension is None or dimension.broadcast_side is not None:
+            counted = rows.groupBy(*columns).agg(total)
+            return counted if dimension is None else self.attach(dimension, onto=counted)
+
+        if (crowds := self._hot(tuple(columns))) is not None:
+            marked = _salted(rows, columns, crowds, "_pieces")
+            crowded = marked.where("_salt IS NOT NULL").groupBy(*columns).agg(total)
+            rows = marked.where("_salt IS NULL").drop("_salt").unionByName(crowded)
+        if (hot := self._hot(dimension.keys)) is None:
+            joined = null_safe_join(rows, dimension.rows, dimension.keys, "left", dimension.never_null)
+        else:
+            salt = f"pmod(hash({', '.join(f'`{column}`' for column in columns)}), coalesce(_pieces, 1))"
+            joined = _salted_join(_salted(rows, dimension.keys, hot, salt), dimension, hot, "left")
+        return joined.groupBy(*joined.drop(name).columns).agg(total).drop("_salt")
+
     def _hot(self, keys: tuple[str, ...]) -> DataFrame | None:
         if keys not in self._hot_keys:
             self._hot_keys[keys] = None if self.rows.isStreaming else _find_hot_keys(self.rows, keys)
@@ -156,10 +179,9 @@ def _spread(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     return _salted(rows, keys, hot, f"int(pmod(bigint(hash(0{exact})) + spark_partition_id(), coalesce(_pieces, 1)))")
 
 
-def _salted_join(rows: DataFrame, dimension: Dimension, hot: DataFrame, how: str) -> DataFrame:
-    spread = _spread(rows, dimension.keys, hot)
+def _salted_join(spread: DataFrame, dimension: Dimension, hot: DataFrame, how: str) -> DataFrame:
     # Both sides must agree on which keys are hot, and equal numbers of different types hash differently.
-    alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in dimension.keys]
+    alike = [F.col(key).try_cast(spread.schema[key].dataType) for key in dimension.keys]
     copied = _salted(dimension.rows, alike, hot, _COPIED)
     keys, never_null = [*dimension.keys, "_salt"], [*dimension.never_null, "_salt"]
-    return null_safe_join(spread, copied, keys, how, never_null).drop("_salt")
+    return null_safe_join(spread, copied, keys, how, never_null)

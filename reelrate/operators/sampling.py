@@ -31,13 +31,17 @@ _MOST_LISTED_COUNTS = 25_000
 _QUARTILES = (0, 0.25, 0.5, 0.75, 1)
 
 
-def draw_at_random(rows: DataFrame, label: str, share: Fraction, seed: int) -> DataFrame:
+def draw_at_random(
+    rows: DataFrame, label: str, share: Fraction, seed: int, dimension: Dimension | None = None
+) -> DataFrame:
     """Add ``stratum``, and ``drawn``: true for ceil(n * share) rows of each stratum of the non-null ``label``.
 
-    Every row has the same chance. Exact copies are numbered first, so that each has its own ticket.
+    Every row has the same chance. Exact copies are numbered first, so that each has its own ticket, which
+    takes the one shuffle of the rows. That shuffle can also bring them the columns of a ``dimension``,
+    which have no bearing on the draw.
     """
     ticket = F.xxhash64(F.lit(seed), *rows.columns, "_copy")
-    ticketed = number_copies(rows, "_copy").withColumn("_byte", F.shiftright(ticket, 56).cast("int"))
+    ticketed = _numbered_copies(Facts(rows).count_copies("_copies", dimension), F.shiftright(ticket, 56).cast("int"))
     return _draw_lowest(ticketed, label, share, [ticket]).drop("_copy")
 
 
@@ -72,27 +76,24 @@ def _md5(seed: int, hashed: Sequence[str]) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(seed)), *(F.col(name).cast("string") for name in hashed)))
 
 
-def number_copies(rows: DataFrame, number: str) -> DataFrame:
-    """Number the exact copies of each row from 1. Of most rows, only a hash is shuffled to see that it is single."""
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    counts = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
-    repeated, facts = Dimension.stored(counts.where("_copies > 1"), "_hash", never_null=["_hash"]), Facts(hashed)
-    single, copies = (facts.attach(repeated, how=how).drop("_hash") for how in ("left_anti", "left_semi"))
-    return single.withColumn(number, F.lit(1)).unionByName(materialize(_numbered_in_groups(copies, number)))
-
-
-def _numbered_in_groups(rows: DataFrame, number: str) -> DataFrame:
-    """A large group of copies is unfolded by many tasks."""
-    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_last"))
-    is_small = F.col("_last") <= _COPIES_PER_PIECE
-    pieces = (
-        groups.where(~is_small)
-        .withColumn("_first", F.expr(f"explode(sequence(1, _last, {_COPIES_PER_PIECE}))"))
-        .withColumn("_last", F.expr(f"least(_last, _first + {_COPIES_PER_PIECE - 1})"))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_first")
-    )
-    spans = groups.where(is_small).withColumn("_first", F.lit(1)).unionByName(pieces)
-    return spans.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(number))
+def _numbered_copies(groups: DataFrame, byte: Column) -> DataFrame:
+    """Store each row as often as ``_copies`` says, with its number ``_copy`` from 1 and its ticket's first ``_byte``.
+
+    A group's first piece is unfolded where the group was counted, and any further ones by other tasks.
+    """
+
+    def unfolded(pieces: DataFrame) -> DataFrame:
+        numbers = F.expr(f"explode(sequence(_first, least(_copies, _first + {_COPIES_PER_PIECE - 1})))")
+        return materialize(pieces.withColumn("_copy", numbers).withColumn("_byte", byte).drop("_first"))
+
+    ticketed = unfolded(groups.withColumn("_first", F.lit(1)))
+    crowded = ticketed.where(f"_copies > {_COPIES_PER_PIECE} AND _copy = 1").select(*groups.columns)
+    if crowded.count():
+        firsts = F.expr(f"explode(sequence({_COPIES_PER_PIECE + 1}, _copies, {_COPIES_PER_PIECE}))")
+        pieces = crowded.withColumn("_first", firsts)
+        dealt = pieces.repartition(shuffle_partitions(groups.sparkSession), *pieces.columns)
+        ticketed = ticketed.unionByName(unfolded(dealt))
+    return ticketed.drop("_copies")
 
 
 def _draw_lowest(ticketed: DataFrame, label: str, share: Fraction, order: Sequence[Column | str]) -> DataFrame:

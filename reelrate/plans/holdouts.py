@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from reelrate.defaults import (
     VALIDATION_SHARE,
     term_name,
 )
-from reelrate.features import with_features
+from reelrate.features import catalogue_for, with_features
 from reelrate.operators.coverage import assign_splits
 from reelrate.operators.frames import union_all
 from reelrate.operators.lookup import Dimension, attach
@@ -26,43 +28,58 @@ from reelrate.storage.job_folder import JobFolder
 
 
 def holdout_return_cold(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = VALIDATION_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = VALIDATION_SEED,
+    share: Fraction | float = VALIDATION_SHARE,
 ) -> DataFrame:
     """Split the ratings 90/10, and give drawn rows with an unseen movie, user, week or genres back to training.
 
     Writes and returns ``split``, whose partitions are the training and the validation table.
     """
-    job = JobFolder(spark, "holdout_return_cold", output_dir, paths(data_dir, RATINGS, MOVIES), seed=seed)
+    inputs = paths(data_dir, RATINGS, MOVIES)
+    job = JobFolder(spark, "holdout_return_cold", output_dir, inputs, seed=seed, share=float(share))
 
     def split() -> DataFrame:
-        draw = draw_at_random(rated(RATINGS.read(spark, data_dir)), "rating", VALIDATION_SHARE, seed)
-        draw = with_features(draw, None, ["rating_week"])
-        named = assign_splits(draw, MOVIE_USER_WEEK, held_out="validation", cold="train")
-        return with_features(named, MOVIES.read(spark, data_dir), ["genres"]).select(
-            *VOTE_COLUMNS, "rating_week", "genres", "drawn", "split_name"
-        )
+        votes = rated(RATINGS.read(spark, data_dir))
+        genres = catalogue_for(votes, MOVIES.read(spark, data_dir), ["genres"])
+        draw = draw_at_random(votes, "rating", share, seed, genres)
+        named = assign_splits(_dated(draw), MOVIE_USER_WEEK, "validation", cold="train", source=_dated(votes))
+        return named.select(*VOTE_COLUMNS, "rating_week", "genres", "drawn", "split_name")
 
     return job.table("split", split, partition_by="split_name")
 
 
 def holdout_drop_cold(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = TEST_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = TEST_SEED,
+    share: Fraction | float = TEST_SHARE,
 ) -> DataFrame:
     """Split the stored joined table 80/20, and drop drawn rows with an unseen movie, user, week or genres.
 
     Writes and returns ``split``, whose partitions are the training table, the test table and the dropped rows.
     """
-    job = JobFolder(spark, "holdout_drop_cold", output_dir, paths(data_dir, PACKAGED_RATINGS), seed=seed)
+    inputs = paths(data_dir, PACKAGED_RATINGS)
+    job = JobFolder(spark, "holdout_drop_cold", output_dir, inputs, seed=seed, share=float(share))
 
     def split() -> DataFrame:
         votes = rated(PACKAGED_RATINGS.read(spark, data_dir)).drop("title")
-        draw = with_features(draw_at_random(votes, "rating", TEST_SHARE, seed), None, ["rating_week"])
-        named = assign_splits(draw, MOVIE_USER_WEEK_GENRES, held_out="test", cold="dropped")
+        draw = draw_at_random(votes, "rating", share, seed)
+        named = assign_splits(_dated(draw), MOVIE_USER_WEEK_GENRES, "test", cold="dropped", source=_dated(votes))
         return named.select(*VOTE_COLUMNS, "rating_week", "genres", "split_name")
 
     return job.table("split", split, partition_by="split_name")
 
 
+def _dated(votes: DataFrame) -> DataFrame:
+    return with_features(votes, None, ["rating_week"])
+
+
 def mutual_support_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, minimum: int = 20
 ) -> DataFrame:

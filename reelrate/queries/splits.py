@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrate.defaults import MOVIE_USER, MOVIE_USER_WEEK, VALIDATION_SEED, VALIDATION_SHARE
@@ -12,9 +14,11 @@ from reelrate.operators.sampling import draw_at_random
 from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATINGS, rated
 
 
-def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = VALIDATION_SEED) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, *, seed: int = VALIDATION_SEED, share: Fraction | float = VALIDATION_SHARE
+) -> DataFrame:
     """Every rated row with its stratum of the rating, and whether it is in the tenth that is held out."""
-    draw = draw_at_random(rated(RATINGS.read(spark, data_dir)), "rating", VALIDATION_SHARE, seed)
+    draw = draw_at_random(rated(RATINGS.read(spark, data_dir)), "rating", share, seed)
     return draw.withColumnRenamed("drawn", "held_out")
 
 

@@ -1,6 +1,11 @@
 """The results of :mod:`.splits`, stated in DuckDB SQL."""
 
 from reelrate import sql_fragments as sql
+from reelrate.sql_tickets import ticketed
+
+STRATIFIED_SPLIT = f"""
+SELECT user_id, movie_id, rating, rated_at, CAST(stratum AS INTEGER) AS stratum, drawn AS held_out
+FROM {sql.drawn_in_order(ticketed(sql.TRAIN, 1, sql.VOTE_COLUMNS), "ticket", 10)}"""
 
 KEEP_KNOWN_KEYS = f"""
 WITH train AS MATERIALIZED (SELECT * FROM {sql.featured(sql.TRAIN)})

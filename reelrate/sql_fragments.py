@@ -16,6 +16,7 @@ PLAIN_MODELS = ("mean", "movie", "user", "movie+user", "movie+user+age")
 _KEYS = {"movie": "movie_id", "user": "user_id", "age": "age", "week": "rating_week", "genres": "genres"}
 
 _VOTE = {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "rated_at": "bigint"}
+VOTE_COLUMNS = tuple(_VOTE)
 _TEXT = {"title": "string", "genres": "string"}
 TABLE_COLUMNS = {
     "ratings": _VOTE,
@@ -179,6 +180,12 @@ def binned(points: str, width: str) -> str:
 
 def held_out(rows: str, seed: int, one_in: int, keys: Sequence[str]) -> str:
     """The rows with ``drawn``, by MD5 within the strata of the rating, and ``known`` among the undrawn rows."""
+    order = f"md5(concat_ws('|', {seed}, user_id, movie_id, rated_at)), rating, genres NULLS LAST"
+    return drawn_in_order(rows, order, one_in, keys)
+
+
+def drawn_in_order(rows: str, order: str, one_in: int, keys: Sequence[str] = ()) -> str:
+    """Like :func:`held_out`, drawing the rows that come first in ``order``. Also adds ``stratum``."""
     known = " AND ".join(
         f"EXISTS (SELECT 1 FROM draw t WHERE NOT t.drawn AND t.{key} IS NOT DISTINCT FROM d.{key})" for key in keys
     )
@@ -189,8 +196,6 @@ def held_out(rows: str, seed: int, one_in: int, keys: Sequence[str]) -> str:
             SELECT * EXCLUDE (points), greatest(len(list_filter(points, lambda point: point < rating)), 1) AS stratum
             FROM (SELECT *, (SELECT points FROM cuts) AS points FROM votes)),
         draw AS MATERIALIZED (
-            SELECT *, row_number() OVER (
-                PARTITION BY stratum
-                ORDER BY md5(concat_ws('|', {seed}, user_id, movie_id, rated_at)), rating, genres NULLS LAST
-            ) <= ceil(count(*) OVER (PARTITION BY stratum) / {one_in}) AS drawn FROM strata)
-        SELECT *, {known} AS known FROM draw d)"""
+            SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY {order})
+                <= ceil(count(*) OVER (PARTITION BY stratum) / {one_in}) AS drawn FROM strata)
+        SELECT *, {known or "true"} AS known FROM draw d)"""

@@ -6,18 +6,23 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
 from reelrate.operators.coverage import keep_known, rows_not_in
 from reelrate.operators.frames import small_table
+from reelrate.operators.lookup import Dimension, Facts
 from reelrate.operators.sampling import draw_at_random, draw_by_md5
 from reelrate.operators.support import group_means
 from reelrate.plans.holdouts import holdout_drop_cold, holdout_return_cold, mutual_support_filter
 from reelrate.queries.splits import stratified_split
 from reelrate.sources.tables import RATINGS, VOTE_COLUMNS, rated
+from reelrate.sql_tickets import ticketed
+from tests.compare import assert_same_table, run_sql, statement_of
 from tests.odd_tables import read_rated, write_tables
+from tests.work import measured
 
 KEYS = ["movie_id", "user_id", "rating_week", "genres"]
 
@@ -53,6 +58,53 @@ def test_stratified_split_is_exact_fair_and_independent_of_the_layout(spark, at_
     assert Counter(stratified_split(spark, odd_dir, seed=2).collect()) != Counter(split.collect())
 
 
+@pytest.mark.parametrize(
+    ("query", "in_all"), [(stratified_split, 1.1), (holdout_return_cold, 1.6), (holdout_drop_cold, 2.2)]
+)
+def test_without_broadcasts_the_rows_are_shuffled_once(at_scale, data_root, tmp_path, query, in_all):
+    with measured(at_scale, tmp_path / "log") as work:
+        n_rows = query(at_scale, f"{data_root}/sf0.1").toArrow().num_rows
+    (_, largest), (_, second) = work.shuffled.most_common(2)
+    # The rest are counts, levels, and for each key the drawn share of the rows.
+    assert largest <= n_rows and second < 0.3 * n_rows and work.shuffled.total() < in_all * n_rows
+
+
+@pytest.mark.parametrize("query", [stratified_split, holdout_return_cold, holdout_drop_cold])
+def test_another_share_gives_what_the_sql_gives_with_it(spark, odd_dir, query):
+    statement = statement_of(query).replace("/ 10) AS drawn", "/ 4) AS drawn").replace("/ 5) AS drawn", "/ 4) AS drawn")
+    assert_same_table(query(spark, odd_dir, share=0.25).toArrow(), run_sql(statement, odd_dir))
+
+
+def test_the_tickets_in_sql_are_those_of_spark_for_texts_of_every_length(spark):
+    rows = [(-size << 50, size / 7, "aé|中Zq"[size % 5 :] * (size // 5)) for size in range(70)] + [(None, None, None)]
+    table = small_table(spark, rows, "n BIGINT, x DOUBLE, text STRING")
+    statement = f"SELECT ticket FROM {ticketed('given', -7, ['n', 'x'], ['text'])}"
+    found = duckdb.connect().register("given", table.toArrow()).sql(statement).fetchall()
+    expected = table.selectExpr("xxhash64(-7, n, x, text, 1L)").collect()
+    assert sorted(found) == sorted(expected)
+
+
+def test_copies_are_counted_and_joined_in_one_balanced_shuffle(at_scale, tmp_path):
+    at_scale.conf.set("spark.sql.shuffle.partitions", "12")
+    # A third of the rows are copies of one, another third share its key, and all others occur twice.
+    rows = at_scale.range(90_000, numPartitions=6).selectExpr(
+        "if(id % 3 = 2, nullif(id % 45000 % 1000, 5), 7) AS k", "if(id % 3 = 0, -1, id % 45000) AS v"
+    )
+    names = Dimension(at_scale.range(900).selectExpr("nullif(id, 5) AS k", "string(id) AS name"), "k")
+    with measured(at_scale, tmp_path / "log") as work:
+        counted = Facts(rows.dropna()).count_copies("n", Dimension(names.rows, "k", never_null=["k"])).collect()
+    assert work.shuffled.total() < 65_000 and max(map(max, work.received.values())) < 15_000
+    name_of = dict(names.rows.collect())
+    expected = [(k, v, name_of.get(k), n) for (k, v), n in Counter(rows.collect()).items()]
+    assert Counter(counted) == Counter(row for row in expected if row[0] is not None)
+    assert Counter(Facts(rows).count_copies("n", names).collect()) == Counter(expected)
+
+
+def test_a_draw_is_the_same_when_copies_are_unfolded_in_pieces(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("reelrate.operators.sampling._COPIES_PER_PIECE", 37)
+    assert_same_table(stratified_split(spark, odd_dir).toArrow(), run_sql(statement_of(stratified_split), odd_dir))
+
+
 def test_nothing_but_copies_is_one_stratum(at_scale):
     rows = at_scale.range(25_000, numPartitions=4).selectExpr("1L AS user_id", "4D AS rating")
     share = Fraction(7, 100)
