@@ -15,10 +15,11 @@ MOVIE_USER_WEEK = ("movie_id", "user_id", "rating_week")
 # Ordered keys, for which a level that training lacks borrows the effect of the nearest one.
 NEAREST_KEYS = ("age",)
 
-# The penalty of models with several effects, that of the movie effect alone, and the grid for tuning.
+# The penalty of models with several effects, that of the movie effect alone, and the grids for tuning.
 PENALTY = 5.5
 MOVIE_PENALTY = 3.0
 PENALTY_GRID = tuple(step / 4 for step in range(41))
+FINE_PENALTY_GRID = tuple(step / 20 for step in range(201))
 
 # The error in stars that a model has to stay below.
 TARGET_RMSE = 0.87

@@ -5,8 +5,8 @@ each, in order: a level's effect is the sum of what the earlier terms left unexp
 divided by the number of those rows plus a penalty. The penalty shrinks thinly supported levels.
 
 Models that reach the same key at the same depth share a stage: one aggregation, and one table with an
-effect for each of them. A grid of 41 penalties thus takes as many passes over the ratings as a single
-fit, and the ratings are never multiplied by the grid. The arithmetic is assembled as SQL text,
+effect for each of them. A grid of any length thus takes as many passes over the ratings as a single
+fit, and no shuffle of the ratings is multiplied by it. The arithmetic is assembled as SQL text,
 since hundreds of terms take seconds to build from ``Column`` objects.
 """
 
@@ -28,6 +28,7 @@ from reelrate.models.metrics import error_table
 from reelrate.operators.frames import concurrently
 from reelrate.operators.lookup import Dimension, Facts
 from reelrate.operators.nearest import attach_nearest
+from reelrate.operators.sums import Term, as_sql, many_sums
 from reelrate.sources.tables import IDS
 from reelrate.storage.scratch import materialize
 
@@ -82,6 +83,7 @@ class ModelFamily:
         self._members: dict[str, list[Spec]] = {}
         for term in dict.fromkeys(prefix for spec in self.specs for prefix in spec.prefixes()):
             self._members.setdefault(_stage(term), []).append(term)
+        self._places = {term: place for members in self._members.values() for place, term in enumerate(members)}
 
         self._tables: dict[str, Dimension] = {}
         self._carried: set[str] = set()
@@ -96,11 +98,7 @@ class ModelFamily:
 
     def effect(self, spec: Spec) -> str:
         """The last effect of the model; null for a level that training lacks."""
-        stage = _stage(spec)
-        if len(spec.keys) == 1:
-            return f"`{stage}_total` / (`{stage}_n` + {sql_double(spec.penalty)})"
-        members = self._members[stage]
-        return f"`{stage}_effects`" + (f"[{members.index(spec)}]" if len(members) > 1 else "")
+        return as_sql(self._effect(spec))
 
     def support(self, spec: Spec) -> str:
         """The number of training rows behind :meth:`effect`."""
@@ -108,7 +106,7 @@ class ModelFamily:
 
     def prediction(self, spec: Spec) -> str:
         """The mean plus all effects of the model, not clipped to the scale; null if one is null."""
-        return " + ".join([sql_double(self.mean), *map(self.effect, spec.prefixes())])
+        return as_sql(self._prediction(spec))
 
     def levels(self, spec: Spec) -> DataFrame:
         """A row per trained level of the model's last key, for :meth:`effect` and :meth:`support`."""
@@ -129,9 +127,20 @@ class ModelFamily:
             " AND ".join(["true", *(f"{self.support(term)} IS NOT NULL" for term in spec.prefixes())])
             for spec in self.specs
         ]
-        table = error_table(self.attach(rows), list(map(self.prediction, self.specs)), scorable, self.label)
+        table = error_table(self.attach(rows), list(map(self._prediction, self.specs)), scorable, self.label)
         return table.withColumn("penalty", F.expr(f"{sql_doubles(spec.penalty for spec in self.specs)}[position]"))
 
+    def _effect(self, spec: Spec) -> Term:
+        stage = _stage(spec)
+        if len(spec.keys) == 1:
+            return f"`{stage}_total` / (`{stage}_n` + ", float(spec.penalty), ")"
+        if len(self._members[stage]) == 1:
+            return (f"`{stage}_effects`",)
+        return f"`{stage}_effects`[", self._places[spec], "]"
+
+    def _prediction(self, spec: Spec) -> Term:
+        return sql_double(self.mean), *(part for term in spec.prefixes() for part in (" + ", *self._effect(term)))
+
     def _stages_at(self, depth: int) -> list[str]:
         return [stage for stage, members in self._members.items() if len(members[0].keys) == depth]
 
@@ -192,15 +201,14 @@ class ModelFamily:
 
     def _fit_later_effects(self, stage: str) -> Dimension:
         earlier_models = [Spec(member.keys[:-1], member.penalty) for member in self._members[stage]]
-        effects = ", ".join(
-            f"sum(`{self.label}` - ({self.prediction(model)})) / (count(*) + {sql_double(model.penalty)})"
-            for model in earlier_models
-        )
-        stored = f"array({effects})" if len(earlier_models) > 1 else effects
-        key = self._key(stage)
+        residuals = [(f"`{self.label}` - (", *self._prediction(model), ")") for model in earlier_models]
+        weights = [("count(*) + ", float(model.penalty)) for model in earlier_models]
+        key, effects = self._key(stage), f"{stage}_effects"
         rows = self._train.attach(*map(self._tables.get, self._inputs(stage)), how="inner")
         # Rows that carry only first effects are much narrower than their sums under a whole grid.
         if len(earlier_models) > _FEW_MODELS and len(earlier_models[0].keys) == 1:
             rows = self._train.gather(rows, key)
-        table = rows.groupBy(key).agg(F.count("*").alias(f"{stage}_n"), F.expr(stored).alias(f"{stage}_effects"))
+        table = many_sums(rows, [key], effects, residuals, weights, also={f"{stage}_n": "count(*)"})
+        if len(earlier_models) == 1:
+            table = table.withColumn(effects, F.col(effects)[0])
         return Dimension.stored(table, key, never_null=IDS)

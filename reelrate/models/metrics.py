@@ -7,11 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrate.operators.frames import union_all
-from reelrate.storage.scratch import materialize
+from reelrate.operators.sums import Term, many_sums
 
-# Spark generates no code for an aggregation with more than 100 fields.
-_MOST_SUMS = 70
 # Errors that agree to this many decimals differ only by the order in which rows were summed.
 _ERROR_DECIMALS = 12
 
@@ -24,7 +21,7 @@ def rmse(prediction: Column | str | float | None, label: str = "rating") -> Colu
 
 def error_table(
     scored: DataFrame,
-    predictions: Sequence[str],
+    predictions: Sequence[Term | str],
     scorable: Sequence[str],
     label: str = "rating",
     by: Sequence[str] = (),
@@ -34,27 +31,16 @@ def error_table(
     ``predictions`` are SQL expressions, and ``position`` counts them from 0. ``scorable`` gives for
     each a cheap SQL condition that holds just where it isn't null. Rows without a label are left out.
     """
-    labelled = scored.where(f"`{label}` IS NOT NULL")
-    if len(predictions) > _MOST_SUMS:
-        labelled = materialize(labelled)
-    groups = (slice(start, start + _MOST_SUMS) for start in range(0, len(predictions), _MOST_SUMS))
-    return union_all(_errors(labelled, predictions[some], scorable[some], label, by, some.start) for some in groups)
-
-
-def _errors(
-    labelled: DataFrame, predictions: Sequence[str], scorable: Sequence[str], label: str, by: Sequence[str], first: int
-) -> DataFrame:
-    squared = ", ".join(f"sum(pow({prediction} - `{label}`, 2))" for prediction in predictions)
+    terms = ((prediction,) if isinstance(prediction, str) else prediction for prediction in predictions)
+    squares = [("pow(", *term, f" - `{label}`, 2)") for term in terms]
     conditions = list(dict.fromkeys(scorable))
-    counts = ", ".join(f"count_if({condition})" for condition in conditions)
+    counts = {"n_rows": "count(*)", "counts": f"array({', '.join(f'count_if({test})' for test in conditions)})"}
     count_of = ", ".join(str(conditions.index(condition)) for condition in scorable)
     return (
-        labelled.groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({squared}) AS squared"), F.expr(f"array({counts}) AS counts"))
-        .selectExpr(*by, "n_rows", "counts", "posexplode(squared) AS (position, total)")
-        .withColumn("n_scored", F.expr(f"counts[array({count_of})[position]]"))
-        .withColumn("position", F.col("position") + first)
-        .selectExpr(*by, "position", "n_rows", "n_scored", "sqrt(try_divide(total, n_scored)) AS rmse")
+        many_sums(scored.where(f"`{label}` IS NOT NULL"), by, "squared", squares, also=counts)
+        .selectExpr("*", f"posexplode(array({count_of})) AS (position, condition)")
+        .withColumns({"n_rows": F.expr("coalesce(n_rows, 0)"), "n_scored": F.expr("coalesce(counts[condition], 0)")})
+        .selectExpr(*by, "position", "n_rows", "n_scored", "sqrt(try_divide(get(squared, position), n_scored)) AS rmse")
     )
 
 
@@ -68,7 +54,7 @@ def best_first(*penalties: str) -> list[Column]:
     return [F.round("rmse", _ERROR_DECIMALS).asc_nulls_last(), *map(F.col, penalties)]
 
 
-def mark_best(curve: DataFrame) -> DataFrame:
-    """Add ``is_best`` to a tuning curve of ``penalty`` and ``rmse``."""
-    is_first = F.row_number().over(Window.orderBy(*best_first("penalty"))) == 1
+def mark_best(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_best`` to a tuning curve of ``penalty`` and ``rmse``, or to one such curve per group of ``by``."""
+    is_first = F.row_number().over(Window.partitionBy(*by).orderBy(*best_first("penalty"))) == 1
     return curve.withColumn("is_best", is_first & F.col("rmse").isNotNull())

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrate.functions.numbers import sql_double, sql_doubles
+from reelrate.functions.numbers import sql_doubles
 from reelrate.models.metrics import error_table
 from reelrate.operators.lookup import Dimension, Facts
+from reelrate.operators.sums import Term, as_sql, many_sums
 from reelrate.sources.tables import IDS
 from reelrate.storage.scratch import materialize
 
@@ -45,7 +46,7 @@ class SlotModels:
         return self._scored().selectExpr(
             *self._rows.rows.columns,
             "mean",
-            f"{self._movie_effect(penalty)} AS movie_effect",
+            f"{as_sql(self._movie_effect(penalty))} AS movie_effect",
             "movie_ratings",
             f"_user_effects[{self.penalties.index(penalty)}] AS user_effect",
             "user_ratings",
@@ -54,7 +55,7 @@ class SlotModels:
     def errors(self, by: Sequence[str] = ()) -> DataFrame:
         """``(*by, penalty, n_rows, n_scored, rmse)``; a row is scored if its model knows its movie and user."""
         predictions = [
-            f"mean + {self._movie_effect(penalty)} + _user_effects[{position}]"
+            ("mean + ", *self._movie_effect(penalty), " + _user_effects[", position, "]")
             for position, penalty in enumerate(self.penalties)
         ]
         scorable = ["movie_ratings IS NOT NULL AND user_ratings IS NOT NULL"] * len(predictions)
@@ -78,21 +79,16 @@ class SlotModels:
     def _fit_users(self, trains_on: Sequence[Sequence[int]]) -> Dimension:
         slots = range(len(trains_on))
         trained = ", ".join(_int_array([model for model in slots if slot in trains_on[model]]) for slot in slots)
-        effects = ", ".join(
-            f"sum(rating - mean - {self._movie_effect(penalty)}) / (count(*) + {sql_double(penalty)})"
-            for penalty in self.penalties
-        )
+        residuals = [("rating - mean - ", *self._movie_effect(penalty)) for penalty in self.penalties]
+        weights = [("count(*) + ", float(penalty)) for penalty in self.penalties]
         rows = self._joined
         # Under a grid of penalties, a row's sums are far wider than the row.
         if len(self.penalties) > 1 and self._movies.broadcast_side is not None:
             rows = self._rows.gather(rows, "user_id")
-        repeated = rows.withColumn("slot", F.expr(f"explode(array({trained})[slot])"))
-        users = (
-            self._with_movie_totals(repeated)
-            .groupBy("user_id", "slot")
-            .agg(F.count("*").alias("user_ratings"), F.expr(f"array({effects}) AS _user_effects"))
-        )
-        return Dimension.stored(users, "user_id", "slot", never_null=["user_id", "slot"])
+        repeated = self._with_movie_totals(rows.withColumn("slot", F.expr(f"explode(array({trained})[slot])")))
+        keys = "user_id", "slot"
+        users = many_sums(repeated, keys, "_user_effects", residuals, weights, also={"user_ratings": "count(*)"})
+        return Dimension.stored(users, *keys, never_null=keys)
 
     def _scored(self) -> DataFrame:
         return self._rows.attach(self._users, onto=self._with_movie_totals(self._joined))
@@ -103,8 +99,8 @@ class SlotModels:
         ).withColumn("_movie_total", F.expr("_stars[slot] - movie_ratings * mean"))
 
     @staticmethod
-    def _movie_effect(penalty: float) -> str:
-        return f"_movie_total / (movie_ratings + {sql_double(penalty)})"
+    def _movie_effect(penalty: float) -> Term:
+        return "_movie_total / (movie_ratings + ", float(penalty), ")"
 
 
 def other_folds(n_folds: int) -> list[list[int]]:

@@ -47,7 +47,8 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, penalties: Sequence[flo
     The fold is (user_id + movie_id) modulo ``n_folds``, so repeated votes never score each other.
     """
     fold = F.expr(f"int(pmod(pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds}), {n_folds}))")
-    models = SlotModels(rated(ratings).withColumn("slot", fold), other_folds(n_folds), penalties)
+    distinct = [spec.penalty for spec in penalty_grid(MOVIE_USER, penalties)]
+    models = SlotModels(rated(ratings).withColumn("slot", fold), other_folds(n_folds), distinct)
     return mark_best(models.errors().drop("n_rows"))
 
 

@@ -8,6 +8,7 @@ from itertools import permutations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrate.defaults import (
+    FINE_PENALTY_GRID,
     MOVIE_USER,
     MOVIE_USER_AGE,
     MOVIE_USER_WEEK,
@@ -19,6 +20,7 @@ from reelrate.defaults import (
 from reelrate.features import training_table
 from reelrate.models.family import Spec
 from reelrate.models.lineup import PLAIN_MODELS, REGULARIZED_MOVIE, leaderboard, score_lineup, tuned
+from reelrate.models.metrics import mark_best
 from reelrate.models.tuning import backtest, cross_validate, penalty_sweep
 from reelrate.operators.coverage import keep_known
 from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATINGS
@@ -46,9 +48,18 @@ def penalty_sweep_week_genre(spark: SparkSession, data_dir: str, *, grid: Sequen
     return _sweep_with_catalogue(spark, data_dir, MOVIE_USER_WEEK_GENRES, grid)
 
 
-def cross_validated_penalty(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:
+def fine_penalty_sweep(spark: SparkSession, data_dir: str, *, grid: Sequence[float] = FINE_PENALTY_GRID) -> DataFrame:
+    """The tuning curves of the two-, three- and four-effect models in steps of 0.05, from one fit of them all."""
+    lineup = tuned(MOVIE_USER, MOVIE_USER_AGE, MOVIE_USER_WEEK_GENRES, grid=grid)
+    scores = score_lineup(*_train_and_probe(spark, data_dir, (*MOVIE_USER_WEEK_GENRES, "age")), lineup)
+    return mark_best(scores.select("model", "penalty", "n_scored", "rmse"), by=["model"])
+
+
+def cross_validated_penalty(
+    spark: SparkSession, data_dir: str, *, n_folds: int = 5, grid: Sequence[float] = PENALTY_GRID
+) -> DataFrame:
     """The movie and user model's tuning curve by cross-validation, which leaves the probe rows untouched."""
-    return cross_validate(RATINGS.read(spark, data_dir), n_folds)
+    return cross_validate(RATINGS.read(spark, data_dir), n_folds, grid)
 
 
 def effect_order_comparison(spark: SparkSession, data_dir: str, *, penalty: float = PENALTY) -> DataFrame:

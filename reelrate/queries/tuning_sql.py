@@ -9,8 +9,8 @@ _TRAIN = sql.featured(sql.TRAIN)
 _PROBE = sql.featured("probe_ratings")
 
 
-def _sweep(keys: tuple[str, ...]) -> str:
-    return f"SELECT penalty, n_scored, rmse, {sql.IS_BEST} AS is_best FROM {sql.errors(_TRAIN, _PROBE, keys, sql.GRID)}"
+def _sweep(keys: tuple[str, ...], grid: str = sql.GRID) -> str:
+    return f"SELECT penalty, n_scored, rmse, {sql.IS_BEST} AS is_best FROM {sql.errors(_TRAIN, _PROBE, keys, grid)}"
 
 
 def _rows(condition: str) -> str:
@@ -29,6 +29,13 @@ PENALTY_SWEEP_AGE = _sweep(sql.MOVIE_USER_AGE)
 
 PENALTY_SWEEP_WEEK_GENRE = _sweep(sql.MOVIE_USER_WEEK_GENRES)
 
+_FINE_GRID = "list_transform(range(201), lambda step: step / 20)"
+
+FINE_PENALTY_SWEEP = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, * FROM ({_sweep(keys, _FINE_GRID)})"
+    for model, keys in zip(_TUNED_MODELS, (sql.MOVIE_USER, sql.MOVIE_USER_AGE, sql.MOVIE_USER_WEEK_GENRES), strict=True)
+)
+
 _FOLD = "((CAST(user_id AS HUGEINT) + movie_id) % 5 + 5) % 5"
 _FOLD_ERRORS = " UNION ALL ".join(
     sql.errors(_rows(f"{_FOLD} <> {fold}"), _rows(f"{_FOLD} = {fold}"), sql.MOVIE_USER, sql.GRID) for fold in range(5)
