@@ -1,86 +1,108 @@
 """The part of CSS that decides whether and how text is shown: three properties, and their cascade.
 
-Selectors may combine tags, classes and ids, as descendants or children. Rules with any other selector
-and those within an at-rule such as ``@media`` depend on the reader's device or actions, and are ignored.
+Selectors may combine tags, classes and ids, as descendants or children. Rules with any other selector, and
+those for media other than every screen, depend on the reader's device or actions and are ignored.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from reelrate.llm.html_tree import Element
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)\s*(!\s*important)?")
+_EVERY_SCREEN = re.compile(r"\s*(?:(?:only\s+)?(?:all|screen)|not\s+(?:print|speech)|)\s*", re.IGNORECASE)
 _NAME = re.compile(r"\*|[.#]?[\w-]+")
 _SELECTOR = re.compile(r"[\w\s.#*>-]+")
 _STEP = re.compile(r"([^\s>]+)\s*(>?)")
-_INLINE = (1, 0, 0, 0)  # the specificity of a style attribute, above that of any selector
+_INLINE = (1, 0, 0, 0, 0)  # the rank of a style attribute, above that of any rule
 
+type _Declarations = list[tuple[str, str, str]]
 
-class _Rule(NamedTuple):
-    specificity: tuple[int, ...]
-    order: int
-    steps: list[tuple[frozenset[str], bool]]  # an element's names, and whether the next must be its child
-    declarations: list[tuple[str, str, str]]
 
-    def matches(self, lineage: Sequence[frozenset[str]]) -> bool:
-        places = [len(lineage)]
-        for index, (names, is_parent) in enumerate(reversed(self.steps)):
-            above = [place - 1 for place in places if place] if is_parent or not index else range(max(places))
-            if not (places := [place for place in above if names <= lineage[place]]):
-                return False
-        return True
+class Progress(NamedTuple):
+    """The numbers of the selector steps that may match next: on any element below, and on a child only."""
 
+    descendants: frozenset[int] = frozenset()
+    children: frozenset[int] = frozenset()
 
-class StyleSheet:
-    """The rules of a page's ``style`` elements that set one of the three properties."""
 
-    def __init__(self, sources: Iterable[str]) -> None:
-        self.rules: dict[str, list[_Rule]] = defaultdict(list)
-        for order, (selectors, body) in enumerate(block for source in sources for block in _blocks(source)):
-            if declarations := _DECLARATION.findall(body.lower()):
-                for selector in filter(_SELECTOR.fullmatch, selectors.split(",")):
-                    self._add(selector, order, declarations)
+class _Step(NamedTuple):
+    number: int
+    names: frozenset[str]
+    is_first: bool
+    is_parent: bool  # the next step must match a child
+    rule: tuple[tuple[int, ...], _Declarations] | None  # the rank and the declarations, at a selector's last step
+
 
-    def _add(self, selector: str, order: int, declarations: list[tuple[str, str, str]]) -> None:
+class StyleSheet:
+    """The rules of a page's ``style`` elements that set one of the three properties.
+
+    Selectors are matched step by step on the way down the tree, so an element's depth doesn't add to its cost.
+    """
+
+    def __init__(self, sheets: Iterable[Element]) -> None:
+        self.steps: dict[str, list[_Step]] = defaultdict(list)
+        self._count = 0
+        for sheet in sheets:
+            if _is_for_every_screen(sheet.attributes.get("media", "")):
+                for selectors, body in _blocks(sheet.children[0]):
+                    if declarations := _DECLARATION.findall(body.lower()):
+                        for selector in filter(_SELECTOR.fullmatch, selectors.split(",")):
+                            self._add(selector, declarations)
+
+    def _add(self, selector: str, declarations: _Declarations) -> None:
         steps = [
             (frozenset(name if name[0] in ".#" else name.lower() for name in _NAME.findall(compound)), bool(child))
             for compound, child in _STEP.findall(selector)
         ]
-        if steps and all(names for names, _ in steps):
+        if all(names for names, _ in steps):
             kinds = [name[0] for names, _ in steps for name in names if name != "*"]
-            specificity = 0, kinds.count("#"), kinds.count("."), len(kinds)
-            self.rules[min(steps[-1][0])].append(_Rule(specificity, order, steps, declarations))
-
-    def properties(self, lineage: Sequence[frozenset[str]], inline: str) -> dict[str, str]:
-        """The winning values for the last element of ``lineage``, whose style attribute is ``inline``."""
-        rules = [rule for name in lineage[-1] for rule in self.rules.get(name, ()) if rule.matches(lineage)]
-        rules.append(_Rule(_INLINE, 0, [], _DECLARATION.findall(inline.lower())))
+            rank = 0, kinds.count("#"), kinds.count("."), len(kinds), self._count
+            for place, (names, is_parent) in enumerate(steps):
+                rule = (rank, declarations) if place == len(steps) - 1 else None
+                self.steps[min(names)].append(_Step(self._count + place, names, not place, is_parent, rule))
+            self._count += len(steps)
+
+    def properties(self, element: Element, above: Progress) -> tuple[dict[str, str], Progress]:
+        """The winning values for an element, given its parent's progress, and the progress for its children."""
+        classes = (f".{name}" for name in element.attributes.get("class", "").split())
+        names = frozenset(("*", element.tag, f"#{element.attributes.get('id', '')}", *classes))
+        rules = [(_INLINE, _DECLARATION.findall(element.attributes.get("style", "").lower()))]
+        descendants, children = set(), set()
+        for step in (step for name in names for step in self.steps.get(name, ()) if step.names <= names):
+            if step.is_first or step.number in above.descendants or step.number in above.children:
+                if step.rule:
+                    rules.append(step.rule)
+                else:
+                    (children if step.is_parent else descendants).add(step.number + 1)
         ranked = sorted(
-            (bool(important), rule.specificity, rule.order, place, name, value)
-            for rule in rules
-            for place, (name, value, important) in enumerate(rule.declarations)
+            (bool(important), rank, place, name, value)
+            for rank, declarations in rules
+            for place, (name, value, important) in enumerate(declarations)
         )
-        return {name: value for *_, name, value in ranked}
+        reached = above.descendants if descendants <= above.descendants else above.descendants | descendants
+        return {name: value for *_, name, value in ranked}, Progress(reached, frozenset(children))
 
 
-def names_of(element: Element) -> frozenset[str]:
-    """The simple selectors that match an element."""
-    classes = (f".{name}" for name in element.attributes.get("class", "").split())
-    return frozenset(("*", element.tag, f"#{element.attributes.get('id', '')}", *classes))
+def _is_for_every_screen(media: str) -> bool:
+    return any(map(_EVERY_SCREEN.fullmatch, map(str.strip, media.split(","))))
 
 
 def _blocks(source: str) -> Iterator[tuple[str, str]]:
-    """The selectors and the body of each rule at the top level."""
+    """The selectors and the body of each rule that lies in no other, except in ``@media`` for every screen."""
     parts = re.split("([{}])", _COMMENT.sub("", source))
     depth, selectors = 0, ""
     for text, brace in zip(parts[::2], parts[1::2]):
         if brace == "{" and not depth:
-            selectors = text.rpartition(";")[2]
+            selectors = text.rpartition(";")[2].strip()
+            # Such a block is not counted, so its rules are at the top level and its closing brace is a stray one.
+            if selectors[:6].lower() == "@media" and _is_for_every_screen(selectors[6:]):
+                continue
         elif brace == "}" and depth == 1 and "@" not in selectors and "(" not in selectors:
             yield selectors, text
         depth = depth + 1 if brace == "{" else max(depth - 1, 0)

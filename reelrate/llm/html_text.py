@@ -3,72 +3,93 @@
 from __future__ import annotations
 
 import re
-import unicodedata
-from itertools import accumulate, zip_longest
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reelrate.llm.batches import text_function
-from reelrate.llm.html_styles import StyleSheet, names_of
+from reelrate.llm.html_styles import Progress, StyleSheet
+from reelrate.llm.html_tables import Aligned, Cell, table_lines
 from reelrate.llm.html_tree import BLOCKS, HEADINGS, LISTS, ROW_GROUPS, Element, build_tree
 
+WIDTH = 80
+
 # How browsers show elements by default: not at all, with white space kept, or with a margin above and below.
 _UNSEEN = frozenset(
-    "audio canvas datalist iframe noembed noframes noscript rp script style svg template title video".split()
+    "audio canvas datalist iframe noembed noframes noscript rp script style template title video".split()
 )
+_UNSEEN_IN_DRAWINGS = frozenset("clippath defs desc marker mask metadata pattern symbol".split())
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _ON_OWN_LINE = BLOCKS | {"caption", "option"}
 _INDENTED = frozenset({"blockquote", "dd"})
-
-_WIDEST_COLUMN, _MOST_SPANNED = 80, 64  # bound the padding; a longer cell is still written in full
-_COLUMN_GAP = 2
+# The HTML standard reads larger spans as these.
+_MOST_COLUMNS, _MOST_ROWS = 1000, 65534
 
 _LOOSE_SPACE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# A piece of rendering. Where a recursive function would call itself, it yields the piece to be done first.
+type _Work = Iterator[_Work]
 
-def with_visible_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
-    """Add the rendered text of the column ``html``, replacing a column called ``name``. Nothing is shuffled.
 
-    Every row stays, repeated ones too. A null or empty page gives an empty text, and broken, deeply
-    nested or very long markup is rendered as far as it goes.
+def with_visible_text(pages: DataFrame, html: str = "html", name: str = "text", width: int = WIDTH) -> DataFrame:
+    """Add the :func:`visible_text` of the column ``html``, replacing a column called ``name``. Nothing is shuffled.
+
+    Every row stays, repeated ones too. A null or empty page gives an empty text. Broken markup is mended
+    as browsers do, and a page of any length or depth of nesting is rendered whole, by the same rules.
     """
-    render = text_function(lambda batch: pa.array(map(visible_text, batch.to_pylist()), pa.string()), "STRING")
-    return pages.withColumn(name, render(html))
 
+    def render(batch: pa.Array) -> pa.Array:
+        return pa.array([visible_text(page, width) for page in batch.to_pylist()], pa.string())
+
+    return pages.withColumn(name, text_function(render, "STRING")(html))
 
-def visible_text(html: str | None) -> str:
+
+def visible_text(html: str | None, width: int = WIDTH) -> str:
     """Render one page. Its own styles and the ``hidden`` attribute are heeded, linked files and scripts are not.
 
-    The body itself is always shown, as a page that hides it does so only until a script has run.
+    The body itself is always shown, as a page that hides it does so only until a script has run. ``width``
+    bears on white space alone: table cells wrap at it, and no line is indented further.
     """
-    body, sheets = build_tree((html or "").removeprefix("\ufeff").replace("\0", ""))
-    return "\n".join(_lines_of(body, _Style(StyleSheet(sheets), (names_of(Element("html")), names_of(body)))))
+    body, sheets = build_tree((html or "").removeprefix("\N{BYTE ORDER MARK}").replace("\0", ""))
+    sheet, progress, flow = StyleSheet(sheets), Progress(), _Flow(width)
+    for root in (Element("html"), body) if sheet.steps else ():
+        _, progress = sheet.properties(root, progress)
+    stack = [_render_children(body, flow, _Style(sheet, progress))]
+    while stack:
+        if (inner := next(stack[-1], None)) is None:
+            stack.pop()
+        else:
+            stack.append(inner)
+    return "\n".join(flow.finish())
 
 
 class _Style(NamedTuple):
     """What an element passes on to its children."""
 
     sheet: StyleSheet
-    lineage: tuple[frozenset[str], ...]
+    progress: Progress
     visible: bool = True
     preformatted: bool = False
+    drawing: bool = False  # within SVG, where only certain elements show their text
 
 
 class _Flow:
     """Lines of text in the making."""
 
-    def __init__(self) -> None:
-        self.lines: list[str] = []
-        self.margins: list[str] = []  # a list marker turns into spaces once it is written
+    def __init__(self, width: int) -> None:
+        self.width = width
         self.numbers: list[int | None] = []  # of the next item of each open list
+        self._lines: list[str] = []
         self._pieces: list[str] = []
+        self._indents = [0]  # of the content of each open block
+        self._margins: list[str] = []  # of the innermost blocks, which have no line yet; later ones get spaces
         self._blank_line_due = False
 
-    def write(self, text: str, preformatted: bool) -> None:
+    def write(self, text: str, preformatted: bool = False) -> None:
         if preformatted:
             *whole, text = text.replace("\r\n", "\n").split("\n")
             for line in whole:
@@ -85,30 +106,48 @@ class _Flow:
         line = "".join(self._pieces).replace("\xa0", " ").replace("\xad", "").rstrip() if self._pieces else ""
         self._pieces.clear()
         if line:
-            if self._blank_line_due and self.lines and self.lines[-1]:
-                self.lines.append("")
-            self.lines.append("".join(self.margins) + line)
-            self.margins = [" " * len(margin) for margin in self.margins]
-            self._blank_line_due = False
-        elif even_if_empty and self.lines:
-            self.lines.append("")
+            self.add_lines([line])
+        elif even_if_empty and self._lines:
+            self._lines.append("")
         self._blank_line_due |= spaced
 
+    def add_lines(self, lines: list[str]) -> None:
+        """Add finished lines, of which the first isn't empty."""
+        if self._blank_line_due and self._lines and self._lines[-1]:
+            self._lines.append("")
+        if self._indents[-1]:
+            first = " " * min(self._indents[-1 - len(self._margins)], self.width) + "".join(self._margins)
+            margins = [first, *[" " * min(self._indents[-1], self.width)] * (len(lines) - 1)]
+            lines = list(map(_indented, margins, lines))
+        self._lines += lines
+        self._margins.clear()
+        self._blank_line_due = False
+
+    def open_block(self, margin: str, spaced: bool) -> None:
+        self.end_line(spaced)
+        self._indents.append(self._indents[-1] + len(margin))
+        self._margins.append(margin if margin.strip() or self._indents[-1] <= self.width else "")
+
+    def close_block(self, spaced: bool) -> None:
+        self.end_line(spaced)
+        self._indents.pop()
+        del self._margins[-1:]
+
     def marker(self, item: Element) -> str:
         if not self.numbers or self.numbers[-1] is None:
             return "* "
         self.numbers[-1] = (number := _number(item, "value", self.numbers[-1])) + 1
         return f"{number}. "
 
+    def finish(self) -> list[str]:
+        self.end_line()
+        while self._lines and not self._lines[-1]:
+            self._lines.pop()
+        return self._lines
 
-def _lines_of(element: Element, style: _Style) -> list[str]:
-    """The content of an element, laid out by itself in the element's own style."""
-    flow = _Flow()
-    _render_children(element, flow, style)
-    flow.end_line()
-    while flow.lines and not flow.lines[-1]:
-        flow.lines.pop()
-    return flow.lines
+
+def _indented(margin: str, line: str) -> str:
+    return line and (Aligned(margin + line) if isinstance(line, Aligned) else margin + line)
 
 
 def _appearance(element: Element, style: _Style) -> tuple[str, _Style]:
@@ -116,13 +155,16 @@ def _appearance(element: Element, style: _Style) -> tuple[str, _Style]:
     tag, attributes = element.tag, element.attributes
     if tag in _UNSEEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
         return "none", style
+    if style.drawing and tag in _UNSEEN_IN_DRAWINGS:
+        return "none", style
     display = "block" if tag in _ON_OWN_LINE else "inline"
     if tag in _PREFORMATTED:
         style = style._replace(preformatted=True)
-    if style.sheet.rules or "style" in attributes:
-        style = style._replace(lineage=(*style.lineage, names_of(element)))
-        declared = style.sheet.properties(style.lineage, attributes.get("style", ""))
-        display = declared.get("display", display)
+    elif tag in ("foreignobject", "svg", "text"):
+        style = style._replace(drawing=tag == "svg")
+    if style.sheet.steps or "style" in attributes:
+        declared, progress = style.sheet.properties(element, style.progress)
+        display, style = declared.get("display", display), style._replace(progress=progress)
         if declared.get("visibility") in ("collapse", "hidden", "visible"):
             style = style._replace(visible=declared["visibility"] == "visible")
         if "white-space" in declared:
@@ -130,73 +172,60 @@ def _appearance(element: Element, style: _Style) -> tuple[str, _Style]:
     return display, style
 
 
-def _render(element: Element, flow: _Flow, style: _Style) -> None:
-    tag = element.tag
-    display, style = _appearance(element, style)
-    if display == "none":
-        return
-    if tag == "br":
-        flow.end_line(even_if_empty=True)
-    elif display.startswith(("inline", "contents")) and tag != "table":
-        _render_children(element, flow, style)
-    else:
-        spaced = tag in _SPACED and not (tag in LISTS and flow.numbers)
-        flow.end_line(spaced)
-        flow.margins.append(flow.marker(element) if tag == "li" else "  " if tag in _INDENTED else "")
-        if tag in LISTS:
-            flow.numbers.append(_number(element, "start", 1) if tag == "ol" else None)
-        (_render_table if tag == "table" else _render_children)(element, flow, style)
-        if tag in LISTS:
-            flow.numbers.pop()
-        flow.end_line(spaced)
-        flow.margins.pop()
-
-
-def _render_children(element: Element, flow: _Flow, style: _Style) -> None:
+def _render_children(element: Element, flow: _Flow, style: _Style) -> _Work:
     folded = element.tag == "details" and "open" not in element.attributes
     for child in element.children:
         if isinstance(child, str):
-            if style.visible and not folded:
+            if style.visible and not folded and not style.drawing:
                 flow.write(child, style.preformatted)
-        elif not folded or child.tag == "summary":
-            _render(child, flow, style)
-
-
-def _number(element: Element, attribute: str, default: int) -> int:
-    found = _NUMBER.match(element.attributes.get(attribute, ""))
-    return int(found[1]) if found else default
+            continue
+        display, own_style = _appearance(child, style)
+        if display == "none" or (folded and child.tag != "summary"):
+            continue
+        if child.tag == "br":
+            flow.end_line(even_if_empty=True)
+        elif child.tag == "table" or not display.startswith(("inline", "contents")):
+            yield _render_block(child, flow, own_style)
+        elif style.drawing and not own_style.drawing:
+            yield _render_label(child, flow, own_style)
+        else:
+            yield _render_children(child, flow, own_style)
 
 
-class _Cell(NamedTuple):
-    column: int
-    span: int
-    lines: list[str]
+def _render_label(element: Element, flow: _Flow, style: _Style) -> _Work:
+    """The texts of a drawing have their own places, so they don't run together."""
+    flow.write(" ")
+    yield _render_children(element, flow, style)
+    flow.write(" ")
 
 
-def _render_table(table: Element, flow: _Flow, style: _Style) -> None:
-    rows = []
+def _render_block(element: Element, flow: _Flow, style: _Style) -> _Work:
+    tag = element.tag
+    spaced = tag in _SPACED and not (tag in LISTS and flow.numbers)
+    flow.open_block(flow.marker(element) if tag == "li" else "  " if tag in _INDENTED else "", spaced)
+    if tag in LISTS:
+        flow.numbers.append(_number(element, "start", 1) if tag == "ol" else None)
+    yield (_render_table if tag == "table" else _render_children)(element, flow, style)
+    if tag in LISTS:
+        flow.numbers.pop()
+    flow.close_block(spaced)
+
+
+def _render_table(table: Element, flow: _Flow, style: _Style) -> _Work:
+    groups = []
     for part, part_style in sorted(_shown(table, style), key=lambda pair: {"thead": 0, "tfoot": 2}.get(pair[0].tag, 1)):
-        if part.tag in ROW_GROUPS:
-            rows += _grid(part, part_style)
-        else:
-            _render(part, flow, style)
-
-    cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
-    widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for column, span, lines in cells:
-        needed = min(max(map(_width, lines)), _WIDEST_COLUMN) + _COLUMN_GAP
-        widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
-    stops = [0, *accumulate(widths)]
-
-    for row in rows:
-        for texts in zip_longest(*(cell.lines for cell in row)):
-            used = 0
-            for cell, text in zip(row, texts):
-                if text:
-                    padding = max(stops[cell.column] - used, _COLUMN_GAP if used else 0)
-                    flow.write(" " * padding + text, preformatted=True)
-                    used += padding + _width(text)
-            flow.end_line(even_if_empty=True)
+        if part.tag not in ROW_GROUPS:
+            yield _render_block(part, flow, part_style)
+            continue
+        groups.append(rows := [])
+        for row, row_style in _shown(part, part_style):
+            rows.append(cells := [])
+            for cell, cell_style in _shown(row, row_style):
+                yield _render_children(cell, own_flow := _Flow(flow.width), cell_style)
+                columns, height = min(_number(cell, "colspan", 1), _MOST_COLUMNS), _number(cell, "rowspan", 1)
+                cells.append(Cell(own_flow.finish(), max(columns, 1), min(height, _MOST_ROWS) if height >= 0 else 1))
+    if lines := table_lines(groups, flow.width):
+        flow.add_lines(lines)
 
 
 def _shown(parent: Element, style: _Style) -> list[tuple[Element, _Style]]:
@@ -205,26 +234,6 @@ def _shown(parent: Element, style: _Style) -> list[tuple[Element, _Style]]:
     return [(child, own_style) for child, display, own_style in looks if display != "none"]
 
 
-def _grid(group: Element, style: _Style) -> list[list[_Cell]]:
-    """The non-empty cells of each row, in the columns that the cells reaching down from above leave free."""
-    rows: list[list[_Cell]] = []
-    taken_until: dict[int, int] = {}
-    for index, (row, row_style) in enumerate(_shown(group, style)):
-        cells, column = [], 0
-        for cell, cell_style in _shown(row, row_style):
-            while taken_until.get(column, 0) > index:
-                column += 1
-            span, height = (min(max(_number(cell, name, 1), 1), _MOST_SPANNED) for name in ("colspan", "rowspan"))
-            taken_until |= dict.fromkeys(range(column, column + span), index + height)
-            if lines := _lines_of(cell, cell_style):
-                cells.append(_Cell(column, span, lines))
-            column += span
-        rows.append(cells)
-    return rows
-
-
-def _width(text: str) -> int:
-    """Columns on a terminal: two for wide East Asian characters and none for combining marks."""
-    if text.isascii():
-        return len(text)
-    return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in text if not unicodedata.combining(char))
+def _number(element: Element, attribute: str, default: int) -> int:
+    found = _NUMBER.match(element.attributes.get(attribute, ""))
+    return int(found[1]) if found else default

@@ -1,9 +1,12 @@
-"""A forgiving HTML tree builder, which supplies the tags that the HTML standard lets authors leave out."""
+"""A forgiving HTML tree builder, which supplies the tags that the HTML standard lets authors leave out.
+
+Trees may be of any depth. The open elements are indexed by tag and by kind, so that no tag has to search them.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections import Counter, defaultdict
 from html import unescape
 
 # Groups of elements from the HTML standard.
@@ -15,28 +18,38 @@ BLOCKS = (HEADINGS | LISTS).union(
 )
 CELLS = frozenset({"td", "th"})
 ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
 _FOREIGN = frozenset({"math", "svg"})
+_HTML_WITHIN_FOREIGN = frozenset("desc foreignobject mi mn mo ms mtext".split())
+_LEAVES_FOREIGN = BLOCKS | (_FORMATTING - {"a", "font"}) | {"br", "img", "span", "sub", "sup"}
 _WITHOUT_NODE = frozenset({"body", "col", "colgroup", "head", "html"})
 
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
-_SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
+_TABLE_SCOPE = frozenset({"table", "template"})
+_SEALED = CELLS | {"caption", "object", "template"}  # formatting carries neither into these nor out of them
+_SCOPE = _SEALED | {"button", "foreignobject", "table"}
 _STRUCTURE = _SCOPE | BLOCKS
 _ITEM_SCOPE = _STRUCTURE - {"address", "div", "p"}
+_DEFINITIONS, _ANNOTATIONS = frozenset({"dd", "dt"}), frozenset({"rp", "rt"})
 # For a start tag, the open elements that it ends and those beyond which it doesn't look for them.
 _ENDS = {
-    "a": ({"a"}, _STRUCTURE),
-    "dd": ({"dd", "dt"}, _ITEM_SCOPE),
-    "dt": ({"dd", "dt"}, _ITEM_SCOPE),
-    "li": ({"li"}, _ITEM_SCOPE),
-    "option": ({"option"}, _STRUCTURE),
-    "rp": ({"rp", "rt"}, {"ruby"}),
-    "rt": ({"rp", "rt"}, {"ruby"}),
-    "table": ({"table"}, _SCOPE),
+    "dd": (_DEFINITIONS, _ITEM_SCOPE),
+    "dt": (_DEFINITIONS, _ITEM_SCOPE),
+    "li": ("li", _ITEM_SCOPE),
+    "option": ("option", _STRUCTURE),
+    "rp": (_ANNOTATIONS, "ruby"),
+    "rt": (_ANNOTATIONS, "ruby"),
+    "table": ("table", _SCOPE),
 }
-_DEEPEST = 150  # as in browsers, elements nested deeper than a limit become siblings
+_KINDS = (
+    *(HEADINGS, _ANNOTATIONS, _DEFINITIONS, _FOREIGN, _HTML_WITHIN_FOREIGN),
+    *(_ITEM_SCOPE, _SCOPE, _STRUCTURE, _TABLE_SCOPE),
+)
+_EQUAL_REOPENED = 3  # the standard reopens no more equal formatting elements than this
+_SEEN_BY_STYLES = ("class", "hidden", "id", "style")
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ( (?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' )? )*+ ) (?:>|\Z)
@@ -60,13 +73,19 @@ class Element:
         found = reversed(_ATTRIBUTE.findall(attributes)) if attributes else ()
         self.attributes = {name.lower(): double or single or bare for name, double, single, bare in found}
 
+    def around(self, children: list[Element | str]) -> Element:
+        """A copy with other children."""
+        copy = Element(self.tag)
+        copy.attributes, copy.children = self.attributes, children
+        return copy
+
 
-def build_tree(html: str) -> tuple[Element, list[str]]:
-    """A page's body and its style sheets for the screen. What belongs in the head stays in place, unseen."""
+def build_tree(html: str) -> tuple[Element, list[Element]]:
+    """A page's body and its ``style`` elements outside templates. What belongs in the head stays in place, unseen."""
     builder, position, sheets = _Builder(), 0, []
     while found := _MARKUP.search(html, position):
         if found.start() > position:
-            builder.add(_decoded(html[position : found.start()]))
+            builder.text(_decoded(html[position : found.start()]))
         position = found.end()
         closing, tag, attributes = found.groups()
         if tag is None or (tag := tag.lower()) in _WITHOUT_NODE:
@@ -75,11 +94,11 @@ def build_tree(html: str) -> tuple[Element, list[str]]:
             builder.end(tag)
         elif builder.start(tag, attributes) and tag in _RAW_TEXT_END:
             raw = html[position : _RAW_TEXT_END[tag].search(html, position).start()]
-            builder.add(_decoded(raw) if tag == "textarea" else raw)
+            builder.open[-1].children.append(_decoded(raw) if tag == "textarea" else raw)
             position += len(raw)
-            if builder.is_in_active_style():
-                sheets.append(raw)
-    builder.add(_decoded(html[position:]))
+            if tag == "style" and not builder.find("template"):
+                sheets.append(builder.open[-1])
+    builder.text(_decoded(html[position:]))
     return builder.open[0], sheets
 
 
@@ -90,48 +109,101 @@ def _decoded(text: str) -> str:
 class _Builder:
     def __init__(self) -> None:
         self.open = [Element("body")]
-
-    def add(self, node: Element | str) -> None:
-        """Put a node into the current element, or before the table if it stands between that table's cells."""
-        if self.open[-1].tag not in _TABLE_FRAME or (table := self._find(("table",))) is None:
-            self.open[-1].children.append(node)
-        elif not isinstance(node, str) or node.strip():
-            self.open[table - 1].children.insert(-1, node)
+        # Per tag and kind, the depths at which one is open, after a 0 that stands for none.
+        self._depths: dict[str | frozenset[str], list[int]] = defaultdict(lambda: [0])
+        self._indexes: dict[str, list[list[int]]] = {}
+        # For the body and each open sealed element, the formatting that ended without its end tag and will go on.
+        self._interrupted: list[list[Element]] = [[]]
+
+    def find(self, wanted: str | frozenset[str], limit: str | frozenset[str] = "") -> int:
+        """The depth of the innermost open element of a tag or kind; 0 if there is none within the innermost limit."""
+        depth = self._depths[wanted][-1]
+        return depth if depth >= self._depths[limit][-1] else 0
+
+    def text(self, text: str) -> None:
+        if self.open[-1].tag not in _TABLE_FRAME or text.strip():
+            self._resume_formatting()
+            self._add(text)
 
     def start(self, tag: str, attributes: str = "") -> bool:
         """Handle a start tag, and tell whether it left an element open."""
         if tag in _TABLE_PARTS:
             return self._start_table_part(Element(tag, attributes))
-        if tag in _ENDS:
+        while (foreign := self.find(_FOREIGN, _HTML_WITHIN_FOREIGN)) and tag in _LEAVES_FOREIGN:
+            self._close_from(foreign)
+        if tag == "a":
+            self._end_formatting(tag)
+        elif tag in _ENDS:
             self._close(*_ENDS[tag])
         if tag in BLOCKS:
-            self._close(("p",), _SCOPE)
+            self._close("p", _SCOPE)
+        elif tag not in _RAW_TEXT_END:
+            self._resume_formatting()
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-            self.open.pop()
-        del self.open[_DEEPEST:]
-        self.add(element := Element(tag, attributes))
-        if tag in _VOID or (attributes.endswith("/") and (tag in _FOREIGN or self._find(_FOREIGN))):
+            self._pop()
+        self._add(element := Element(tag, attributes))
+        if tag in _VOID or (attributes.endswith("/") and (foreign or tag in _FOREIGN)):
             return False
-        self.open.append(element)
+        self._push(element)
         return True
 
     def end(self, tag: str) -> None:
-        if tag == "br":
+        if tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif tag == self.open[-1].tag:
+            self._pop()
+        elif tag == "br":
             self.start(tag)
         elif tag in _TABLE_PARTS or tag == "table":
-            self._close((tag,), ("table", "template"))
+            self._close(tag, _TABLE_SCOPE)
         elif tag == "template":
-            self._close((tag,), ())
-        elif not self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE) and tag == "p":
-            self.add(Element("p"))
+            self._close(tag)
+        elif tag not in _STRUCTURE:
+            self._close(tag, _STRUCTURE)
+        elif not self._close(HEADINGS if tag in HEADINGS else tag, _SCOPE) and tag == "p":
+            self._add(Element("p"))
+
+    def _add(self, node: Element | str) -> None:
+        """Put a node into the current element, or before the table if it stands between that table's cells."""
+        if self.open[-1].tag in _TABLE_FRAME:
+            self.open[self.find("table") - 1].children.insert(-1, node)
+        else:
+            self.open[-1].children.append(node)
 
-    def is_in_active_style(self) -> bool:
-        """Whether the current element is a style sheet that applies on any screen."""
-        for_screen = self.open[-1].attributes.get("media", "").strip().lower() in ("", "all", "screen")
-        return self.open[-1].tag == "style" and for_screen and self._find(("template",)) is None
+    def _end_formatting(self, tag: str) -> None:
+        """Blocks that began within the element stay open. They move out of it, and keep it around what they hold."""
+        interrupted = self._interrupted[-1]
+        for place in reversed(range(len(interrupted))):
+            if interrupted[place].tag == tag:
+                del interrupted[place]
+                return
+        if not (depth := self.find(tag, _SCOPE)):
+            return
+        self._close_from(max(self.find(_STRUCTURE), depth) + 1)
+        chain = [self._pop() for _ in range(depth, len(self.open))][::-1]
+        for parent, element in zip(chain, chain[1:]):
+            if element.tag in _STRUCTURE:
+                parent.children.pop()
+        for element in chain[1:]:
+            if element.tag in _FORMATTING:
+                self._open(element.around([]))
+            elif element.tag in _STRUCTURE:
+                element.children = [chain[0].around(element.children)] if element.children else []
+                self._open(element)
+
+    def _resume_formatting(self) -> None:
+        if self._interrupted[-1]:
+            seen, resumed = Counter(), []
+            for element in reversed(self._interrupted[-1]):
+                seen[look := (element.tag, *map(element.attributes.get, _SEEN_BY_STYLES))] += 1
+                if seen[look] <= _EQUAL_REOPENED:
+                    resumed.append(element)
+            self._interrupted[-1].clear()
+            for element in reversed(resumed):
+                self._open(element.around([]))
 
     def _start_table_part(self, element: Element) -> bool:
-        if (depth := self._find(("table",), ("template",))) is None:
+        if not (depth := self.find("table", "template")):
             return False
         for implied in ("tbody", "tr") if element.tag in CELLS else ("tbody",) if element.tag == "tr" else ():
             depth += 1
@@ -140,19 +212,42 @@ class _Builder:
         self._open_at(depth + 1, element)
         return True
 
+    def _open(self, element: Element) -> None:
+        self._add(element)
+        self._push(element)
+
     def _open_at(self, depth: int, element: Element) -> None:
-        self.open[depth - 1].children.append(element)
-        self.open[depth:] = [element]
-
-    def _find(self, tags: Container[str], limits: Container[str] = ()) -> int | None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in limits:
-                break
-        return None
-
-    def _close(self, tags: Container[str], limits: Container[str]) -> bool:
-        if depth := self._find(tags, limits):
-            del self.open[depth:]
-        return depth is not None
+        self._close_from(depth)
+        self.open[-1].children.append(element)
+        self._push(element)
+
+    def _close(self, wanted: str | frozenset[str], limit: str | frozenset[str] = "") -> bool:
+        if depth := self.find(wanted, limit):
+            self._close_from(depth)
+        return depth > 0
+
+    def _close_from(self, depth: int) -> None:
+        formatting = []
+        while len(self.open) > depth:
+            if (element := self._pop()).tag in _FORMATTING:
+                formatting.append(element)
+            elif element.tag in _SEALED:
+                formatting.clear()
+        self._interrupted[-1][:0] = reversed(formatting)
+
+    def _push(self, element: Element) -> None:
+        if (tag := element.tag) not in self._indexes:
+            self._indexes[tag] = [self._depths[tag], *(self._depths[kind] for kind in _KINDS if tag in kind)]
+        for depths in self._indexes[tag]:
+            depths.append(len(self.open))
+        self.open.append(element)
+        if tag in _SEALED:
+            self._interrupted.append([])
+
+    def _pop(self) -> Element:
+        element = self.open.pop()
+        for depths in self._indexes[element.tag]:
+            depths.pop()
+        if element.tag in _SEALED:
+            self._interrupted.pop()
+        return element

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from html import unescape
 
@@ -13,8 +14,9 @@ from hypothesis import strategies as st
 from reelrate.llm.html_text import visible_text, with_visible_text
 from reelrate.llm.queries import page_text
 from reelrate.operators.frames import small_table
+from tests.llm.plain_html import SHEET, markup, random_nodes, rendered
 
-TAGS = "a b blockquote br caption dd div h1 h2 li ol p pre table tbody td tfoot th thead tr ul".split()
+TAGS = "a b blockquote br caption dd div h1 h2 i li ol p pre span table tbody td tfoot th thead tr ul".split()
 
 
 @pytest.mark.parametrize(
@@ -42,10 +44,50 @@ TAGS = "a b blockquote br caption dd div h1 h2 li ol p pre table tbody td tfoot
         ("<table>stray<caption>cap<tfoot><td>z<thead><td>a<tr hidden><td>no</table>", "stray\n\ncap\na\nz"),
         ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"),
         ("<td>a</td></table></div>b<a href=", "ab"),
+        ("<div style='display:none'><b>SECRET</b></div>ok", "ok"),
+        ("<table><tr><td><b>a</b><td>b<tr><td>c<td>d</table><ol><li>e<li>f", "a  b\nc  d\n\n1. e\n2. f"),
+        ("<span><div hidden>x</span>SECRET</div>ok", "ok"),
+        ("<font><b><div hidden>x</font></b>SECRET</div>ok", "ok"),
+        ("<b hidden>x<i><div>y<p>z</b>a</p>b</div>c", "a\n\nb\nc"),
+        ("<p>a<b hidden>x<p>SECRET</b>b<ul><li><i hidden>x<li>SECRET</i>c", "a\n\nb\n\n* c"),
+        ("<table><td>a<b hidden>x<td>b</table>c<a hidden>x<div>y<a>d", "a  b\n\nc\nd"),
+        ("<svg><text>shown</text></svg>", "shown"),
+        ("<svg>x<desc>y</desc><defs><text>z</text></defs><text>a<tspan>b</tspan></text><text>c</svg>", "ab c"),
+        ("<svg><foreignObject><p>a</p></foreignObject>x<path><p>b", "a\n\nb"),
+        ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tbody><td>d<td>e", "a  b\n   c\nd  e"),
+        ("<table><td colspan=900>a<td>b<tr><td colspan=899>c<td>d<td>e", "a     b\nc  d  e"),
     ],
 )
-def test_rendering(html, text):
-    assert visible_text(html) == text
+@pytest.mark.parametrize("opening", ["", "<font>", "<section><span>"])
+def test_rendering(html, text, opening):
+    assert visible_text(opening * 2000 + html) == text
+
+
+@pytest.mark.parametrize("width", [16, 80])
+def test_generated_pages_match_a_plain_recursive_renderer(width):
+    for seed in range(1500):
+        nodes = random_nodes(random.Random(seed), 4)
+        assert visible_text(SHEET + markup(nodes), width) == rendered(nodes, width), seed
+
+
+def test_a_tall_cell_keeps_all_rows_beside_it():
+    lines = visible_text("<table><tr><td rowspan=70>tall" + "<td>x<tr>" * 71).splitlines()
+    assert lines == ["tall  x", *["      x"] * 69, "x"]
+
+
+def test_long_cells_wrap_within_their_column_unless_they_end_their_row():
+    words, wide = " ".join(["ninechars"] * 9), "中" * 45
+    lines = visible_text(f"<table><td>{words}<td>a<tr><td>{'x' * 90}<td>{words}<tr><td>{wide}<td>c").splitlines()
+    assert lines == [f"{words[:79]}   a", "ninechars", f"{'x' * 80}  {words}", "x" * 10, f"{wide[:40]}  c", wide[40:]]
+
+
+@pytest.mark.parametrize(
+    ("level", "last"),
+    [("<div class=a>w", "w"), ("<ol><li>w", " " * 80 + "1. w"), ("<dl><dd>w", " " * 80 + "w"), ("<table><td>w", "w")],
+)
+def test_very_deep_pages_keep_every_word_and_their_styles(level, last):
+    text = visible_text(f"<style>body * .x {{display: none}}</style>{level * 10_000}<i class=x>SECRET")
+    assert text.count("w") == 10_000 and text.splitlines()[-1] == last
 
 
 @pytest.mark.parametrize(
@@ -63,6 +105,9 @@ def test_rendering(html, text):
         ("div {display: none !important}", ""),
         ("body {display: none} i:hover, b + i, :not(p, i, a) {display: none}", "a b c"),
         ("@import 'x'; i {display: none} @media print { b {display: none} } /* b {display: none} */", "a b"),
+        ("@media screen{.x{display:none}}", "a"),
+        ("@MEDIA print, only screen { @media all { i {display: block} } } b {white-space: pre}", "a b\nc"),
+        ("@media screen and (max-width: 9px) { b {display: none} } @media not screen { i {display: none} }", "a b c"),
         ("} , > , . {display: none} i {display: none} b {", "a b"),
     ],
 )
