@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from reelrate.defaults import MOVIE_PENALTY
 from reelrate.functions.times import DAY_SECONDS, rating_week
-from reelrate.operators.frames import union_all
-from reelrate.sources.feed import DEFAULT_BATCHES, LATEST_VOTE_SCHEMA, PAIR, latest_votes
+from reelrate.sources.feed import DEFAULT_BATCHES
 from reelrate.sources.tables import RATING_FEED, paths, rated
 from reelrate.storage.job_folder import JobFolder
 from reelrate.storage.versioned import KeyedTable
-from reelrate.streaming.live_table import LiveTable, LiveTotals, first_occurrences, replayed_feed
+from reelrate.streaming.live_table import LiveTotals, first_occurrences, replayed_feed
+from reelrate.streaming.revisions import vote_changes
 
 # A vote is late if it is logged more than this many seconds after it was given.
 LATE_SECONDS = DAY_SECONDS
@@ -75,45 +75,30 @@ class WeeklyFigures(LiveTotals):
         )
 
 
-class UserFigures(LiveTable):
+class UserFigures(LiveTotals):
     """Every user's standing and withdrawn ratings, and the mean of the standing ones.
 
     The state is kept per user and movie, so a shared account with millions of votes is spread out. A user's
-    totals move by the difference between the old and the new vote of each pair in a batch.
+    totals move by the difference between the old and the new vote of each pair in a batch. Both come from
+    Spark's state, so a batch reads no stored table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.votes = KeyedTable(spark, f"{folder}/votes", LATEST_VOTE_SCHEMA, PAIR)
-        schema = "user_id BIGINT, n_standing BIGINT, n_withdrawn BIGINT, mean_rating DOUBLE, stars DOUBLE"
-        self.users = KeyedTable(spark, f"{folder}/users", schema, ["user_id"])
+        schema = "user_id BIGINT, n_standing BIGINT, n_withdrawn BIGINT, mean_rating DOUBLE"
+        self.table = KeyedTable(spark, f"{folder}/users", schema, ["user_id"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        return latest_votes(stream)
-
-    def commit(self, batch: DataFrame, version: int) -> None:
-        voters = self.users.read(only=batch.select("user_id").distinct())
-        figures = (
-            union_all([voters, _counted(self.votes.read(only=batch), -1), _counted(batch, 1)])
+        n_standing = "sum(if(rating IS NULL, 0, sign))"
+        return (
+            vote_changes(stream)
             .groupBy("user_id")
-            .agg(*(F.sum(name).alias(name) for name in ("n_standing", "n_withdrawn", "stars")))
-            .withColumn("mean_rating", F.try_divide("stars", "n_standing"))
+            .agg(
+                F.expr(n_standing).alias("n_standing"),
+                F.expr("sum(if(rating IS NULL, sign, 0))").alias("n_withdrawn"),
+                F.expr(f"try_divide(sum(sign * rating), {n_standing})").alias("mean_rating"),
+            )
         )
-        # In this order, a batch that is repeated after a stop still finds the old votes if it needs them.
-        self.users.upsert(version, figures)
-        self.votes.upsert(version, batch)
-
-    def read(self) -> DataFrame:
-        return self.users.read().drop("stars")
-
-
-def _counted(votes: DataFrame, sign: int) -> DataFrame:
-    return votes.selectExpr(
-        "user_id",
-        f"{sign} * bigint(rating IS NOT NULL) AS n_standing",
-        f"{sign} * bigint(rating IS NULL) AS n_withdrawn",
-        f"{sign} * rating AS stars",
-    )
 
 
 def stream_movie_effects(

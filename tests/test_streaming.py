@@ -18,6 +18,7 @@ from reelrate.streaming.votes import (
 from tests.compare import assert_same_table, run_sql, statement_of
 from tests.odd_tables import write_tables
 from tests.stops import stopped_at
+from tests.work import measured
 
 YEAR = 365 * 86_400
 
@@ -28,7 +29,6 @@ YEAR = 365 * 86_400
         (stream_movie_effects, "movies/changes"),
         (stream_weekly_ratings, "weeks/changes"),
         (stream_current_ratings, "users/changes"),
-        (stream_current_ratings, "votes/changes"),
         (stream_predict_ratings, "predictions"),
         (stream_load_rating_lines, "quarantine"),
     ],
@@ -40,7 +40,10 @@ def test_a_stop_inside_a_batch(at_scale, odd_dir, tmp_path, job, output):
     assert len(list((tmp_path / "checkpoint/commits").glob("[0-9]*"))) > 1
 
 
-@pytest.mark.parametrize(("job", "table"), [(stream_error_monitor, ErrorMonitor), (stream_movie_effects, LiveTotals)])
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(stream_error_monitor, ErrorMonitor), (stream_movie_effects, LiveTotals), (stream_current_ratings, LiveTotals)],
+)
 def test_a_stop_between_storing_a_batch_and_recording_it(spark, odd_dir, tmp_path, monkeypatch, job, table):
     commit = table.commit
 
@@ -85,6 +88,18 @@ def test_a_withdrawal_outlasts_an_older_vote_in_a_running_stream(at_scale, tmp_p
         running.stop()
 
 
+def test_a_batch_of_revisions_reads_nothing_but_its_own_events(at_scale, tmp_path):
+    users, landing = UserFigures(at_scale, str(tmp_path / "out")), tmp_path / "in"
+    # Neighbouring event ids of this size are equal as doubles.
+    deliver(at_scale, users, landing, "a", [(2**62 + 2 * n, n % 50, n, 2.0, None, 50) for n in range(500)])
+    revisions = [(2**62 + 1, 0, 0, 4.0, None, 60), (2**62 + 3, 1, 1, None, None, 60), (2**62 - 1, 2, 2, 5.0, None, 60)]
+    write_tables(landing / "b", rating_feed=revisions)
+    with measured(at_scale, tmp_path / "log") as work:
+        users.start(stream_feed(at_scale, str(landing), 1)).awaitTermination()
+    assert work.rows_read == 3
+    assert sorted(users.read().collect())[:3] == [(0, 10, 0, 2.2), (1, 9, 1, 2.0), (2, 10, 0, 2.0)]
+
+
 def test_a_second_run_loads_only_new_files(spark, tmp_path):
     export, output = tmp_path / "export", str(tmp_path / "out")
     export.mkdir()
