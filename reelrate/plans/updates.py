@@ -1,12 +1,14 @@
 """Jobs that take in the vote feed batch by batch.
 
-Each batch makes one version, and the folder ``batches`` records its span of ``logged_at``. Run again on
-the same folder, a job goes on from there, whether it was stopped or the feed has grown since. The feed
-may grow in its last second and after it; one that grows elsewhere is a case for :mod:`reelrate.streaming`.
+Each batch makes one version, and the folder ``deliveries`` records which files of the feed it was cut from.
+Run again on the same folder, a job finishes what it had begun and then takes in the files that have landed
+or changed since, whenever their events were logged. The result is always that of a fresh run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from reelrate.sources.feed import (
 from reelrate.sources.tables import RATING_FEED, RATINGS, paths, rated
 from reelrate.storage import files
 from reelrate.storage.job_folder import JobFolder
-from reelrate.storage.scratch import materialized
-from reelrate.storage.versioned import BatchLog, KeyedTable, list_versions, version_path
+from reelrate.storage.scratch import Scratch
+from reelrate.storage.versioned import BatchLog, SortedTable, list_versions, version_path
 
 _CHANGE = "CASE WHEN rating IS NULL THEN 'delete' WHEN held.rating IS NULL THEN 'insert' ELSE 'update' END"
 
@@ -40,7 +42,7 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, f"{LATEST_VOTE_SCHEMA}, change STRING", PAIR)
+        self.table = SortedTable(spark, folder, f"{LATEST_VOTE_SCHEMA}, change STRING", PAIR)
 
     def create(self, ratings: DataFrame) -> None:
         """Store version 0, unless it is there."""
@@ -49,8 +51,9 @@ class CurrentRatings:
 
     def apply(self, version: int, events: DataFrame) -> None:
         """Merge a batch of events. Those that are applied already, or are outdated, change nothing."""
-        with materialized(latest_votes(events), events.sparkSession) as votes:
-            held = self.table.read(only=votes)
+        with Scratch(events.sparkSession) as scratch:
+            votes = scratch.store(latest_votes(events))
+            held = self.table.lookup(votes, scratch)
             changes = (
                 votes.join(held.select(*PAIR, precedence().alias("held")), PAIR, "left")
                 .where(F.col("held").isNull() | (precedence() > F.col("held")))
@@ -111,8 +114,7 @@ def merge_rating_feed(
     job = JobFolder(spark, "merge_rating_feed", output_dir, paths(data_dir, RATINGS))
     current = CurrentRatings(spark, job.path_of("current_ratings"))
     current.create(RATINGS.read(spark, data_dir))
-    feed = RATING_FEED.read(spark, data_dir)
-    for version, events in pending_batches(feed, job.path_of("batches"), current.table.latest_version(), n_batches):
+    for version, events in _pending(job, data_dir, current.table.latest_version(), n_batches):
         current.apply(version, events)
     return current.read()
 
@@ -129,7 +131,10 @@ def refresh_movie_user_model(
     job = JobFolder(spark, "refresh_movie_user_model", output_dir, paths(data_dir, RATINGS), penalty=penalty)
     history = ModelHistory(job.path, RATINGS.read(spark, data_dir))
     history.create(penalty)
-    feed = RATING_FEED.read(spark, data_dir)
-    for version, events in pending_batches(feed, job.path_of("batches"), history.versions()[-1], n_batches):
+    for version, events in _pending(job, data_dir, history.versions()[-1], n_batches):
         history.apply(version, events)
     return history.latest().terms()
+
+
+def _pending(job: JobFolder, data_dir: str, applied: int, n_batches: int) -> Iterator[tuple[int, DataFrame]]:
+    return pending_batches(job.spark, RATING_FEED.path(data_dir), job.path_of("deliveries"), applied, n_batches)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.operators.frames import require_columns, small_table
 from reelrate.sources.tables import RATING_FEED
 from reelrate.storage import files
-from reelrate.storage.versioned import list_versions, version_path
+from reelrate.storage.versioned import BatchLog
 
 DEFAULT_BATCHES = 3
 
 PAIR = ["user_id", "movie_id"]
 LATEST_VOTE_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT, event_id BIGINT"
 
+_FILE = ["path", "length", "modified"]
+_DELIVERY_SCHEMA = "path STRING, length BIGINT, modified BIGINT, ends ARRAY<BIGINT>"
+
 
 def distinct_events(feed: DataFrame) -> DataFrame:
     """Every event of a stored feed once."""
@@ -28,7 +33,7 @@ def precedence() -> Column:
 
 
 def latest_votes(votes: DataFrame) -> DataFrame:
-    """The winning vote of every user and movie, which may be a withdrawal. Works on streams too."""
+    """The winning vote of every user and movie, which may be a withdrawal."""
     winners = votes.groupBy(*PAIR).agg(F.max(precedence()).alias("winner"))
     return winners.select(*PAIR, "winner.rating", "winner.rated_at", "winner.event_id")
 
@@ -40,28 +45,43 @@ def batch_ends(feed: DataFrame, n_batches: int) -> list[int]:
     return [] if last is None else sorted({moment + 1 for moment in [*cuts[:-1], last]})
 
 
-def pending_batches(feed: DataFrame, folder: str, applied: int, n_batches: int) -> Iterator[tuple[int, DataFrame]]:
+def pending_batches(
+    spark: SparkSession, feed_path: str, folder: str, applied: int, n_batches: int
+) -> Iterator[tuple[int, DataFrame]]:
     """The batches of the feed that follow number ``applied``, each with its own number.
 
-    A batch's span of ``logged_at`` is recorded in ``folder`` before it is handed out, so an unfinished
-    one comes again with the same span. If the feed has grown since, the last recorded second is read once
-    more, as it may have gained events. Whoever applies the batches must ignore the events it has already.
+    The files that no earlier call has seen, by path, length and time, form a delivery, which is cut into
+    batches by ``logged_at``. All of its rows count, however long ago they were logged, and no other file is
+    read. A delivery is recorded in ``folder`` under the number of its first batch before that is handed out,
+    so an unfinished batch comes again with the same rows. A rewritten file is new, so whoever applies the
+    batches must ignore the events it has already.
     """
-    spark = feed.sparkSession
-    number = max(list_versions(spark, folder), default=0)
-    span = files.read_json(spark, version_path(folder, number)) if number else {"last": 0, "feed_rows": None}
-    if number > applied:
-        yield number, feed.where(F.col("logged_at").between(span["first"], span["last"]))
-
-    feed_rows = feed.count()
-    first = span["last"] + (span["feed_rows"] == feed_rows)
-    for end in batch_ends(feed, n_batches):
-        if end > first:
-            number += 1
-            with files.publishing(spark, version_path(folder, number)) as draft:
-                files.write_json(spark, draft, {"first": first, "last": end - 1, "feed_rows": feed_rows})
-            yield number, feed.where(F.col("logged_at").between(first, end - 1))
-            first = end
+    deliveries, number = BatchLog(spark, folder, _DELIVERY_SCHEMA), 1
+    present = files.listing(spark, feed_path).withColumn("modified", F.unix_millis("modificationTime")).select(_FILE)
+    if numbers := deliveries.versions():
+        last = deliveries.read(numbers[-1:])
+        ends = last.first().ends
+        if (number := numbers[-1] + len(ends)) > applied + 1:
+            rows = _read_files(present.join(last, _FILE, "left_semi"))
+            yield from (batch for batch in _cut(rows, numbers[-1], ends) if batch[0] > applied)
+        present = present.join(deliveries.read(), _FILE, "left_anti")
+
+    rows = _read_files(present)
+    if ends := batch_ends(rows, n_batches):
+        deliveries.append(number, present.withColumn("ends", F.lit(ends)))
+        yield from _cut(rows, number, ends)
+
+
+def _read_files(listed: DataFrame) -> DataFrame:
+    spark, paths = listed.sparkSession, [files.literal(path) for (path,) in listed.select("path").collect()]
+    if not paths:
+        return small_table(spark, [], RATING_FEED.schema.toDDL())
+    return require_columns(spark.read.parquet(*paths), RATING_FEED.schema, RATING_FEED.name)
+
+
+def _cut(rows: DataFrame, first: int, ends: Sequence[int]) -> Iterator[tuple[int, DataFrame]]:
+    for number, (start, end) in enumerate(pairwise([-(2**63), *ends]), first):
+        yield number, rows.where(F.col("logged_at").between(start, end - 1))
 
 
 def write_in_batches(feed: DataFrame, folder: str, n_batches: int) -> None:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -34,6 +35,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below a path."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def listing(spark: SparkSession, pattern: str) -> DataFrame:
     """``(path, length, modificationTime)`` of every data file at or below a path or glob pattern."""
     return spark.read.load(pattern, "binaryFile", recursiveFileLookup=True).drop("content")
@@ -91,9 +103,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, options: Mapping[str, int] | None = None
+) -> None:
     """Write a new Parquet table, and its schema, which an empty partitioned table would otherwise lack."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options or {}).parquet(path, partitionBy=partition_by)
     write_json(rows.sparkSession, f"{path}/_schema.json", rows.schema.jsonValue())
 
 

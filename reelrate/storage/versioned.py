@@ -6,7 +6,7 @@ complete version, and a batch that is offered a second time is ignored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,24 @@ from pyspark.sql.types import StructType
 
 from reelrate.operators.frames import shuffle_partitions, small_table
 from reelrate.operators.lookup import Dimension
+from reelrate.session import unless_set
 from reelrate.storage import files
+from reelrate.storage.scratch import Scratch
+
+# A lookup reads one page of each column per key, besides the page index and the dictionaries of its row group.
+_SMALL_PAGES = {
+    "parquet.page.row.count.limit": 500,
+    "parquet.block.size": 8 << 20,
+    "parquet.dictionary.page.size": 2048,
+}
+_MOST_PUSHED_KEYS = 8192
+# Parquet skips pages by single values, but reduces a longer list to its range. Spark passes on lists of up to
+# this length value by value, and is told not to write each value into its generated code.
+_KEYS_PER_LIST = 64
+_PUSH_KEYS = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(_KEYS_PER_LIST),
+    "spark.sql.optimizer.inSetSwitchThreshold": "0",
+}
 
 
 def version_path(folder: str, version: int) -> str:
@@ -30,10 +47,11 @@ def list_versions(spark: SparkSession, folder: str) -> list[int]:
 class BatchLog:
     """A table to which batches of rows are appended."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, options: Mapping[str, int] | None = None) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self._options = options or {}
 
     def versions(self) -> list[int]:
         """The numbers of the stored batches, oldest first."""
@@ -44,7 +62,7 @@ class BatchLog:
         path = version_path(self.folder, version)
         if not files.exists(self.spark, path):
             with files.publishing(self.spark, path) as draft:
-                rows.to(StructType.fromDDL(self.schema)).write.parquet(draft)
+                rows.to(StructType.fromDDL(self.schema)).write.options(**self._options).parquet(draft)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -57,9 +75,8 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per non-null key, where a batch replaces the rows with its keys.
 
-    A batch writes only its own rows. Every ``snapshot_every`` batches the table is written out whole,
-    so that a reader never has more than that many batches to lay over a snapshot. Snapshots are divided
-    into buckets by key, one per shuffle partition, and a lookup reads only the buckets of its keys.
+    A batch writes only its own rows, which readers lay over the last snapshot. The table is written out whole
+    after ``snapshot_every`` batches, or later while reading them after each one has cost less than that would.
     """
 
     def __init__(
@@ -86,53 +103,112 @@ class KeyedTable:
 
     def write_snapshot(self, version: int, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table at this version, unless that is done."""
-        path, buckets = version_path(self._snapshots, version), shuffle_partitions(self.spark)
+        path = version_path(self._snapshots, version)
         if not files.exists(self.spark, path):
             with files.publishing(self.spark, path) as draft:
-                # A bucket is just what a shuffle by key gives one task, so each gets a single file.
-                dealt = rows.to(self._schema).repartition(buckets, *self.keys)
-                files.write_table(dealt.withColumn("bucket", self._bucket(buckets)), draft, "bucket")
-                files.write_json(self.spark, f"{draft}/_buckets.json", buckets)
+                self._write_whole(rows.to(self._schema), draft)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys, unless the table has reached this version."""
         if self.has_reached(version):
             return
         self.changes.append(version, rows.withColumn("version", F.lit(version)))
-        if len(self._layers()[1]) >= self._snapshot_every:
+        if self._snapshot_is_due():
             self.write_snapshot(version, self.read())
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The last complete version, or just its rows with the keys of ``only``, which has each of them once."""
-        wanted = None if only is None else only.to(StructType([self._schema[key] for key in self.keys]))
+    def read(self) -> DataFrame:
+        """The last complete version."""
         snapshot, batches = self._layers()
-        base, changed = self._read_snapshot(snapshot, wanted), self.changes.read(batches)
-        if wanted is not None:
-            keys = Dimension(wanted, *self.keys).join_side
-            base, changed = (rows.join(keys, self.keys, "left_semi") for rows in (base, changed))
-        if not batches:
-            return base
+        base = None if snapshot is None else files.read_table(self.spark, snapshot)
+        return self._merged(base, self.changes.read(batches) if batches else None)
+
+    def _write_whole(self, rows: DataFrame, path: str) -> None:
+        files.write_table(rows, path)
+
+    def _merged(self, base: DataFrame | None, changed: DataFrame | None) -> DataFrame:
+        names = self._schema.names
+        if changed is None:
+            return (self.changes.read([]) if base is None else base).select(*names)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        newest = changed.withColumn("_age", age).where("_age = 1").drop("_age", "version")
-        if snapshot is None:
+        newest = changed.withColumn("_age", age).where("_age = 1").select(*names)
+        if base is None:
             return newest
         replaced = Dimension(changed.select(*self.keys).distinct(), *self.keys)
-        return newest.unionByName(base.join(replaced.join_side, self.keys, "left_anti"))
+        return newest.unionByName(base.select(*names).join(replaced.join_side, self.keys, "left_anti"))
 
-    def _read_snapshot(self, version: int | None, wanted: DataFrame | None) -> DataFrame:
-        if version is None:
-            return self.changes.read([]).drop("version")
-        path = version_path(self._snapshots, version)
-        rows = files.read_table(self.spark, path)
-        if wanted is not None:
-            touched = wanted.select(self._bucket(files.read_json(self.spark, f"{path}/_buckets.json"))).distinct()
-            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched.collect()]))
-        return rows.drop("bucket")
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.hash(*self.keys), F.lit(buckets))
-
-    def _layers(self) -> tuple[int | None, list[int]]:
-        """The last snapshot, if any, and the batches after it."""
-        snapshot = max(self.snapshot_versions(), default=None)
-        return snapshot, [version for version in self.changes.versions() if snapshot is None or version > snapshot]
+    def _snapshot_is_due(self) -> bool:
+        snapshot, batches = self._layers()
+        if len(batches) < self._snapshot_every:
+            return False
+        pending = sum(files.size(self.spark, version_path(self.changes.folder, version)) for version in batches)
+        return snapshot is None or len(batches) * pending >= files.size(self.spark, snapshot)
+
+    def _layers(self) -> tuple[str | None, list[int]]:
+        """The path of the last snapshot, if any, and the batches after it."""
+        if (snapshot := max(self.snapshot_versions(), default=None)) is None:
+            return None, self.changes.versions()
+        return version_path(self._snapshots, snapshot), [later for later in self.changes.versions() if later > snapshot]
+
+
+class SortedTable(KeyedTable):
+    """A keyed table whose files are sorted by the hash of the key, so that a few keys are cheap to look up.
+
+    A snapshot is divided into ranges of that hash, one bucket per shuffle partition.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 24
+    ) -> None:
+        super().__init__(spark, folder, schema, keys, snapshot_every)
+        self.changes = BatchLog(spark, self.changes.folder, f"{self.changes.schema}, key_hash INT", _SMALL_PAGES)
+
+    def upsert(self, version: int, rows: DataFrame) -> None:
+        dealt = self._hashed(rows).repartition(_bucket(shuffle_partitions(self.spark)))
+        super().upsert(version, dealt.sortWithinPartitions("key_hash"))
+
+    def lookup(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+        """The current rows with the keys of ``wanted``, which has each of them once and is read several times.
+
+        Only the buckets of the keys are opened. Up to some thousands of keys are also pushed down to the
+        reader, which then skips all pages but theirs, however large the table is.
+        """
+        (snapshot, batches), wanted = self._layers(), self._hashed(wanted.select(*self.keys))
+        hashes = sorted(value for (value,) in wanted.select("key_hash").take(_MOST_PUSHED_KEYS + 1))
+        # The test against all of them at once spares most rows of a page the many tests that find the page.
+        pushed = _is_any(hashes) & _in_short_lists(hashes) if 0 < len(hashes) <= _MOST_PUSHED_KEYS else F.lit(True)
+        keys = Dimension(wanted.drop("key_hash"), *self.keys).join_side
+
+        def matching(rows: DataFrame) -> DataFrame:
+            with unless_set(self.spark, _PUSH_KEYS):
+                return scratch.store(rows.where(pushed).join(keys, self.keys, "left_semi"))
+
+        base = None
+        if snapshot is not None:
+            touched = wanted.select(_bucket(files.read_json(self.spark, f"{snapshot}/_buckets.json"))).distinct()
+            buckets = [bucket for (bucket,) in touched.collect()]
+            base = matching(files.read_table(self.spark, snapshot).where(F.col("bucket").isin(buckets)))
+        return self._merged(base, matching(self.changes.read(batches)) if batches else None)
+
+    def _write_whole(self, rows: DataFrame, path: str) -> None:
+        buckets = shuffle_partitions(self.spark)
+        dealt = self._hashed(rows).withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket")
+        files.write_table(dealt.sortWithinPartitions("bucket", "key_hash"), path, "bucket", _SMALL_PAGES)
+        files.write_json(self.spark, f"{path}/_buckets.json", buckets)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_hash", F.hash(*(F.col(key).cast(self._schema[key].dataType) for key in self.keys)))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.expr(f"int(shiftright((key_hash + {2**31}L) * {buckets}, 32))")
+
+
+def _is_any(hashes: Sequence[int]) -> Column:
+    return F.expr(f"key_hash IN ({', '.join(map(str, hashes))})")
+
+
+def _in_short_lists(hashes: Sequence[int]) -> Column:
+    half = len(hashes) // 2
+    if len(hashes) <= _KEYS_PER_LIST:
+        return _is_any(hashes)
+    return _in_short_lists(hashes[:half]) | _in_short_lists(hashes[half:])

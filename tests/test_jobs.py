@@ -24,7 +24,6 @@ from reelrate.plans.updates import CurrentRatings, ModelHistory, merge_rating_fe
 from reelrate.queries.genres_sql import TOP_GENRES_BY_MEAN
 from reelrate.queries.tuning import penalty_sweep_movie_user
 from reelrate.sources.tables import RATING_FEED, RATINGS
-from reelrate.storage import files
 from reelrate.storage.versioned import version_path
 from reelrate.streaming.scoring import stream_predict_ratings
 from tests.compare import assert_same_table, run_sql, statement_of
@@ -202,8 +201,8 @@ def test_a_stopped_merge_leaves_the_last_version_and_goes_on(spark, odd_dir, tmp
     with stopped_at("changes/", 2):
         merge_rating_feed(spark, odd_dir, str(tmp_path))
     current = CurrentRatings(spark, str(tmp_path / "current_ratings"))
-    span = files.read_json(spark, version_path(f"{tmp_path}/batches", current.table.latest_version()))
-    so_far = f"(SELECT * FROM rating_feed WHERE logged_at <= {span['last']})"
+    ends = pd.read_parquet(version_path(f"{tmp_path}/deliveries", 1)).ends[0]
+    so_far = f"(SELECT * FROM rating_feed WHERE logged_at < {ends[current.table.latest_version() - 1]})"
     statement = statement_of(merge_rating_feed)
     assert_same_table(current.read().toArrow(), run_sql(statement.replace("rating_feed", so_far), odd_dir))
 
@@ -232,6 +231,27 @@ def test_a_later_run_takes_in_events_of_the_last_second_already_read(spark, tmp_
         assert_same_table(job(spark, data_dir, str(tmp_path / "out")).toArrow(), run_sql(statement_of(job), data_dir))
 
 
+@pytest.mark.parametrize(("job", "step"), [(merge_rating_feed, "changes/"), (refresh_movie_user_model, "models/")])
+def test_a_file_that_lands_late_gives_the_result_of_a_fresh_run(spark, tmp_path, job, step):
+    data_dir, output = write_tables(tmp_path / "data", ratings=[(1, 1, 3.0, 10)]), str(tmp_path / "out")
+    Path(RATING_FEED.path(data_dir)).mkdir()
+
+    def land(name: str, *events: tuple) -> None:
+        staged = Path(RATING_FEED.path(write_tables(tmp_path / "staging", rating_feed=events)))
+        Path(RATING_FEED.path(data_dir), f"{name}.parquet").write_bytes(staged.read_bytes())
+
+    land("first", (1, 1, 2, 4.0, 90, 100))
+    job(spark, data_dir, output)
+    land("late {1} 5%20", (2, 1, 3, 1.0, 90, 99), (3, 2, 3, 2.0, 40, 50), (1, 1, 2, 4.0, 90, 100))
+    with stopped_at(step):
+        job(spark, data_dir, output)
+    land("later still", (4, 1, 1, 5.0, 20, 20))
+    assert_same_table(job(spark, data_dir, output).toArrow(), run_sql(statement_of(job), data_dir))
+    before = sorted(Path(output).rglob("*"))
+    job(spark, data_dir, output)
+    assert sorted(Path(output).rglob("*")) == before
+
+
 def test_a_stopped_refresh_neither_skips_nor_repeats_events(spark, odd_dir, tmp_path):
     stop_and_restart(spark, refresh_movie_user_model, odd_dir, tmp_path, "models/", 3)
     history = ModelHistory(str(tmp_path), RATINGS.read(spark, odd_dir))

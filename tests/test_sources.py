@@ -77,15 +77,17 @@ def test_a_foreign_table_is_renamed_converted_and_checked(spark, tmp_path):
 def test_batches_cover_the_feed_once_and_an_unfinished_one_comes_again(spark, odd_dir, tmp_path):
     feed = RATING_FEED.read(spark, odd_dir)
 
-    def sizes(folder, applied, n_batches, rows=feed):
-        return {n: batch.count() for n, batch in pending_batches(rows, str(tmp_path / folder), applied, n_batches)}
+    def batches(folder, applied, n_batches, data_dir=odd_dir):
+        return pending_batches(spark, RATING_FEED.path(data_dir), str(tmp_path / folder), applied, n_batches)
+
+    def sizes(*arguments):
+        return {n: batch.count() for n, batch in batches(*arguments)}
 
     whole = sizes("whole", 0, 4)
     # A third of the rows were logged in one second, which no cut can divide, so two cuts coincide.
     assert list(whole) == [1, 2, 3] and sum(whole.values()) == feed.count()
     assert not sizes("whole", 3, 3)
 
-    next(pending_batches(feed, str(tmp_path / "stopped"), 0, 4))
-    resumed = sizes("stopped", 0, 3)
-    assert resumed[1] == whole[1] and sum(resumed.values()) == feed.count()
-    assert not sizes("empty", 0, 3, feed.where("false"))
+    next(batches("stopped", 0, 4))
+    assert sizes("stopped", 0, 3) == whole
+    assert not sizes("empty", 0, 3, write_tables(tmp_path / "data", rating_feed=[]))

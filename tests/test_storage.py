@@ -14,7 +14,8 @@ from reelrate.sources.tables import RATINGS
 from reelrate.storage import files
 from reelrate.storage.job_folder import JobFolder
 from reelrate.storage.scratch import Scratch, materialize, materialized, shared_folder
-from reelrate.storage.versioned import KeyedTable
+from reelrate.storage.versioned import KeyedTable, SortedTable
+from tests.work import measured
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -114,18 +115,49 @@ def test_a_folder_refuses_input_that_changed_without_changing_its_size(spark, tm
 
 
 def test_a_lookup_of_one_key_reads_only_its_bucket(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k BIGINT, v BIGINT", ["k"])
+    table = SortedTable(spark, str(tmp_path), "k BIGINT, v BIGINT", ["k"])
     table.write_snapshot(0, spark.range(200).selectExpr("id AS k", "-id AS v"))
     table.upsert(1, small_table(spark, [(8, 8)], "k INT, v INT"))
     others = [path for path in tmp_path.glob("snapshots/*/*/*.parquet") if 7 not in set(pd.read_parquet(path).k)]
     assert len(others) == 7
     for path in others:
         path.write_text("damaged on purpose, so that reading it would fail")
-    assert table.read(only=small_table(spark, [(7,)], "k INT")).collect() == [(7, -7)]
-
-
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k INT, v INT", ["k"], snapshot_every=2)
+    assert table.lookup(small_table(spark, [(7,)], "k INT"), Scratch(spark)).collect() == [(7, -7)]
+
+
+def test_a_lookup_reads_no_more_rows_from_a_table_five_times_as_large(spark, tmp_path):
+    rows_read = []
+    for size in (400_000, 2_000_000):
+        table = SortedTable(spark, str(tmp_path / str(size)), "k BIGINT, v BIGINT", ["k"])
+        table.write_snapshot(0, spark.range(size).selectExpr("id AS k", "id AS v"))
+        table.upsert(1, spark.range(0, size, 2).selectExpr("id AS k", "-id AS v"))
+        with measured(spark, tmp_path / f"log{size}") as work, Scratch(spark) as scratch:
+            found = table.lookup(spark.range(-1, 150).toDF("k"), scratch).collect()
+        assert sorted(found) == [(k, k if k % 2 else -k) for k in range(150)]
+        rows_read.append(work.rows_read)
+    assert rows_read[1] < 1.25 * rows_read[0] < 200_000
+
+
+def test_a_lookup_of_no_keys_or_of_too_many_to_push_down(at_scale, tmp_path):
+    table = SortedTable(at_scale, str(tmp_path), "k BIGINT, v BIGINT", ["k"])
+    assert table.lookup(at_scale.range(3).toDF("k"), Scratch(at_scale)).collect() == []
+    table.write_snapshot(0, at_scale.range(20_000).selectExpr("id AS k", "id AS v"))
+    for count in (0, 10_000):
+        found = table.lookup(at_scale.range(count).toDF("k"), Scratch(at_scale))
+        assert sorted(found.collect()) == [(k, k) for k in range(count)]
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k BIGINT, v BIGINT", ["k"], snapshot_every=2)
+    table.write_snapshot(0, spark.range(100_000).selectExpr("id AS k", "id AS v"))
+    for version, count in enumerate([1, 1, 1, 50_000], 1):
+        table.upsert(version, spark.range(count).selectExpr("id AS k", "-id AS v"))
+    assert table.snapshot_versions() == [0, 4]
+
+
+@pytest.mark.parametrize("kind", [KeyedTable, SortedTable])
+def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), "k INT, v INT", ["k"], snapshot_every=2)
     assert table.read().collect() == []
     expected = {}
     for version, changes in enumerate([{1: 1, 2: 1}, {2: None, 3: 2}, {1: 3}, {}, {3: 5, 4: 5}]):
@@ -133,7 +165,9 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         table.upsert(version, small_table(spark, [(1, -1)], "k INT, v INT"))
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert table.read(only=small_table(spark, [(1,), (9,)], "k INT")).collect() == [(1, expected[1])]
+        if kind is SortedTable:
+            found = table.lookup(small_table(spark, [(1,), (9,)], "k INT"), Scratch(spark))
+            assert found.collect() == [(1, expected[1])]
     assert table.snapshot_versions() == [1, 3]
 
     # What a writer leaves behind when it is killed is not a version.
