@@ -1,4 +1,9 @@
-"""Notices of common public licences, by SPDX identifier. A scan takes any other list of templates as well."""
+"""Notices and full texts of common public licences, by SPDX identifier. A scan takes other templates as well.
+
+The long texts lie unchanged in the folder ``license_texts``.
+"""
+
+from importlib.resources import files
 
 RESERVED = "LicenseRef-all-rights-reserved"
 
@@ -21,6 +26,7 @@ _NAMES = {
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MIT-0": ["MIT-0 License"],
     "MPL-2.0": ["Mozilla Public License, v. 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -32,33 +38,20 @@ _OPENINGS = [
     "This work is licensed under a",
 ]
 
-# The granting paragraphs of the licences' standard texts and file headers.
-_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
-conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
-list of conditions and the following disclaimer in the documentation and/or other materials provided with the
-distribution."""
+# The standard file headers.
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} License
 as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later
 version."""
-_PARAGRAPHS = {
+_HEADERS = {
     "AGPL-3.0": _GNU.format("Affero General Public", 3),
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
-    "BSD-2-Clause": _BSD,
-    "BSD-3-Clause": f"""{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to
-        endorse or promote products derived from this software without specific prior written permission.""",
+    "GPL-1.0": _GNU.format("General Public", 1),
     "GPL-2.0": _GNU.format("General Public", 2),
     "GPL-3.0": _GNU.format("General Public", 3),
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU.format("Library General Public", 2),
     "LGPL-2.1": _GNU.format("Lesser General Public", 2.1),
     "LGPL-3.0": _GNU.format("Lesser General Public", 3),
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction, including without
-        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-        Software, and to permit persons to whom the Software is furnished to do so, subject to the following
-        conditions:""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
@@ -68,6 +61,12 @@ _PARAGRAPHS = {
 _TITLES = {
     "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
     "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC-BY-4.0": "Attribution 4.0 International",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives 4.0 International",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike 4.0 International",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives 4.0 International",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
     "GPL-2.0": "GNU General Public License Version 2, June 1991",
     "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
     "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
@@ -75,9 +74,83 @@ _TITLES = {
     "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
-TEMPLATES = (
+NOTICES = (
     *((spdx, f"{opening} {name}") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *_PARAGRAPHS.items(),
+    *_HEADERS.items(),
     *_TITLES.items(),
 )
+
+# The clauses of the short licences.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
+_BSD_ENDORSEMENTS = [
+    f"{names} be used to endorse or promote products derived from this software without specific prior written "
+    "permission."
+    for names in (
+        "Neither the name of the copyright holder nor the names of its contributors may",
+        "The name of the author may not",
+    )
+]
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so"""
+_MIT_CONDITION = """subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software."""
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE {0} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted"""
+_ISC_CONDITION = "provided that the above copyright notice and this permission notice appear in all copies."
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE."""
+_DEDICATION = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law."""
+_SHORT_TEXTS = [
+    ("0BSD", f"{_ISC_GRANT}.", _ISC_DISCLAIMER),
+    ("BSD-2-Clause", _BSD_CONDITIONS, _BSD_DISCLAIMER),
+    *(("BSD-3-Clause", _BSD_CONDITIONS, f"3. {clause}", _BSD_DISCLAIMER) for clause in _BSD_ENDORSEMENTS),
+    *(
+        ("BSD-4-Clause", _BSD_CONDITIONS, f"3. {_BSD_ADVERTISING}", f"4. {clause}", _BSD_DISCLAIMER)
+        for clause in _BSD_ENDORSEMENTS
+    ),
+    ("ISC", f"{_ISC_GRANT}, {_ISC_CONDITION}", _ISC_DISCLAIMER),
+    ("MIT", f"{_MIT_GRANT}, {_MIT_CONDITION}", _MIT_DISCLAIMER.format("AUTHORS OR COPYRIGHT HOLDERS")),
+    ("MIT-0", f"{_MIT_GRANT}.", _MIT_DISCLAIMER.format("AUTHORS OR COPYRIGHT HOLDERS")),
+    ("Unlicense", _HEADERS["Unlicense"], _DEDICATION, _MIT_DISCLAIMER.format("AUTHORS")),
+]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The identifier and the whole text of each licence, some in more than one wording."""
+    stored = files("reelrate.llm").joinpath("license_texts").iterdir()
+    long = [(path.name.removesuffix(".txt"), path.read_text("utf-8")) for path in stored]
+    return sorted(long + [(spdx, "\n\n".join(clauses)) for spdx, *clauses in _SHORT_TEXTS])

@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrate.llm.batches import records, run_offsets, text_function
-from reelrate.llm.license_templates import RESERVED, TEMPLATES
-from reelrate.llm.words import Words
+from reelrate.llm.batches import bounded
+from reelrate.llm.license_matching import UNRECOGNIZED, LicenseMatcher
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.storage.scratch import materialize
 
-UNRECOGNIZED = "NOASSERTION"
-
-_FEWEST_SHARED_TERMS = 2  # a line that only says "mit" is German, not a notice
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][^.]*(\.[0-9]+)?)?(\.(lesser|markdown|md|rst|txt))?$"
 
 
-def scan_licenses(
-    files: DataFrame, key: str = "doc_id", templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.75
-) -> DataFrame:
+def scan_licenses(files: DataFrame, key: str = "doc_id", matcher: LicenseMatcher | None = None) -> DataFrame:
     """``key, path, license, score, inherited_from`` for every row of ``key, path, text``.
 
-    A file's own notice comes first; see :func:`best_notice`. Without one, the file takes the licence of
+    What a file itself says comes first; see :class:`LicenseMatcher`. Else the file takes the licence of
     the nearest folder at or above it that holds a licence file (LICENSE, COPYING and the like), whose path
     is ``inherited_from``. A licence file that matches no template still governs its folder, as
     ``NOASSERTION``. Among several in one folder the best score wins, then the smaller path. Where nothing
@@ -38,7 +28,7 @@ def scan_licenses(
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     governs = F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE)
-    notice = best_notice("text", templates, threshold)
+    notice = stated_license("text", governs, matcher)
     scanned = materialize(
         files.select(
             key,
@@ -72,79 +62,15 @@ def _nearest_grants(scanned: DataFrame) -> Dimension:
     return Dimension.stored(nearest.withColumnRenamed("own", "folder"), "folder")
 
 
-def best_notice(
-    text: Column | str, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.75
+def stated_license(
+    text: Column | str, is_license_file: Column | bool = False, matcher: LicenseMatcher | None = None
 ) -> Column:
-    """``license, score`` of the template closest to any line or paragraph of a text, or to all of it.
-
-    Both are null below a cosine of ``threshold``. "All rights reserved" counts only where nothing else
-    matches, as it often precedes a licence, and ties go to the identifier that sorts first. Terms are
-    weighted by their rarity among the templates, so a file's result doesn't depend on the other files.
-    A match needs one of the template's terms that the fewest licences use, or any "under the terms of" would do.
-    """
-    matcher = _Matcher(sorted(templates), threshold)
-    return text_function(matcher.match, "license STRING, score DOUBLE")(text)
-
-
-class _Matcher:
-    """The templates as unit TF-IDF vectors, with a row per term."""
-
-    def __init__(self, templates: Sequence[tuple[str, str]], threshold: float) -> None:
-        self.threshold = threshold
-        self.licenses = np.array([name for name, _ in templates])
-        words = Words(pa.array([text for _, text in templates], pa.string()))
-        self.terms, term = np.unique(words.hashes, return_inverse=True)
-        template, term, frequency = _term_frequencies(words.owners, term)
-        idf = 1 + np.log((1 + len(templates)) / (1 + np.bincount(term)))
-        # Terms that no template has weigh like an average one, or a project's name would drown a short notice.
-        self.idf = np.append(idf, idf[term].mean())
-        self.vectors = np.zeros((len(self.terms), len(templates)))
-        self.vectors[term, template] = frequency * self.idf[term]
-        self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=0), 1)
-        users = sum(self.vectors[:, self.licenses == name].any(axis=1) for name in set(self.licenses))
-        specificity = (self.vectors > 0) / users[:, None]
-        self.is_telling = specificity == specificity.max(axis=0)
-
-    def match(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        encoded = pa.array(words.hashes).dictionary_encode()
-        known = pc.index_in(encoded.dictionary, pa.array(self.terms)).fill_null(len(self.terms)).to_numpy()
-        newlines = np.flatnonzero(words.texts.bytes == ord("\n"))
-        breaks_before = np.bincount(words.starts.searchsorted(newlines), minlength=len(words.starts) + 1)[:-1]
-
-        found = []
-        for breaks in (1, 2, np.inf):
-            opens = (breaks_before >= breaks) | words.opens_text()
-            passage, template, score = self._matches(np.cumsum(opens) - 1, encoded.indices.to_numpy(), known)
-            found.append((words.owners[opens][passage], template, score))
-        text, template, score = map(np.concatenate, zip(*found))
-        order = np.lexsort((template, -score, self.licenses[template] == RESERVED, text))
-        best = order[run_offsets(text[order])[:-1]]
-        row = pc.index_in(np.arange(len(texts)), pa.array(text[best]))
-        return records(license=pa.array(self.licenses[template[best]]).take(row), score=pa.array(score[best]).take(row))
-
-    def _matches(self, passages: np.ndarray, terms: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The passages that reach the threshold, with their best templates and cosines."""
-        passage, term, frequency = _term_frequencies(passages, terms)
-        term = known[term]
-        weight, shared = frequency * self.idf[term], term < len(self.terms)
-        squares = np.bincount(passage, weight**2)
-        # A cosine can't exceed the share of a passage's length that lies in the templates' terms.
-        hopeful = np.bincount(passage, weight**2 * shared) >= self.threshold**2 * squares - 1e-9
-        entries = np.flatnonzero(hopeful[passage] & shared)
-        offsets = run_offsets(passage[entries])
-        template, score = np.zeros(len(offsets) - 1, int), np.zeros(len(offsets) - 1)
-        for index, own in enumerate(np.split(entries, offsets[1:])[:-1]):
-            rows = self.vectors[term[own]]
-            named = self.is_telling[term[own]].any(axis=0) & (np.count_nonzero(rows, axis=0) >= _FEWEST_SHARED_TERMS)
-            products = weight[own] @ rows * named
-            template[index], score[index] = products.argmax(), products.max()
-        passage = passage[entries[offsets[:-1]]]
-        score = np.round(score / np.sqrt(squares[passage]), 9)
-        return tuple(values[score >= self.threshold] for values in (passage, template, score))
+    """``license, score`` that a whole text states for itself, by ``matcher``; both are null if it states none."""
+    matcher = matcher or LicenseMatcher()
 
+    @F.arrow_udf("license STRING, score DOUBLE")
+    def match(texts: pa.Array, flags: pa.Array) -> pa.Array:
+        batches = bounded([pa.record_batch({"text": texts, "flag": flags})], "text")
+        return pa.concat_arrays([matcher.match(batch["text"], batch["flag"].to_pylist()) for batch in batches])
 
-def _term_frequencies(passages: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of passage and term, each with one plus the logarithm of its count."""
-    keys, counts = np.unique(passages << 32 | terms, return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, 1 + np.log(counts)
+    return match(F.make_valid_utf8(text), F.lit(is_license_file))

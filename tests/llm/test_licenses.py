@@ -6,39 +6,113 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
-from reelrate.llm.license_templates import RESERVED, TEMPLATES
-from reelrate.llm.licenses import UNRECOGNIZED, best_notice, scan_licenses
+from reelrate.llm.license_matching import UNRECOGNIZED, LicenseMatcher
+from reelrate.llm.license_templates import NOTICES, RESERVED, full_texts
+from reelrate.llm.licenses import scan_licenses, stated_license
 from reelrate.operators.frames import small_table
 from tests.llm.corpus import by_id, documents, prose
 
 FILES = "doc_id BIGINT, path STRING, text STRING"
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+TEXTS = dict(full_texts())
+HOLDER = "Copyright (c) 2019 Example Authors. All rights reserved.\n\n"
 
 
-def notices(spark, texts, **options):
-    return [tuple(found) for (found,) in documents(spark, texts).select(best_notice("text", **options)).collect()]
+def notices(spark, texts, /, is_license_file=False, **options):
+    stated = stated_license("text", is_license_file, LicenseMatcher(**options))
+    return [tuple(found) for (found,) in documents(spark, texts).select(stated).collect()]
 
 
-def test_scores_are_tf_idf_cosines(spark):
-    bags = [Counter(re.findall("[a-z0-9]+", text.lower())) for _, text in TEMPLATES]
-    spread = Counter(term for bag in bags for term in bag)
+def words_of(text):
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+def closest_among(templates, terms_of):
+    """A function that gives a text's closest template and the cosine, by comparing it with each."""
+    bags = [(name, Counter(terms_of(text))) for name, text in templates]
+    spread = Counter(term for _, bag in bags for term in bag)
     idf = {term: 1 + math.log((1 + len(bags)) / (1 + count)) for term, count in spread.items()}
     average = sum(map(idf.get, spread.elements())) / spread.total()
 
     def unit(bag):
         weights = {term: (1 + math.log(count)) * idf.get(term, average) for term, count in bag.items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
 
-    rng, templates = random.Random(1), list(map(unit, bags))
-    lines = [[*bag.elements(), rng.choice(list(bag)), *prose(rng, 2, "xyz").split()] for bag in bags]
-    expected = [
-        max(sum(weight * template.get(term, 0) for term, weight in vector.items()) for template in templates)
-        for vector in map(unit, map(Counter, lines))
-    ]
-    assert [score for _, score in notices(spark, list(map(" ".join, lines)), threshold=0.05)] == pytest.approx(expected)
+    def closest(text):
+        own = unit(Counter(terms_of(text)))
+        cosines = ((name, sum(own[term] * other[term] for term in own.keys() & other)) for name, other in vectors)
+        return max(cosines, key=lambda pair: pair[1])
+
+    vectors = [(name, unit(bag)) for name, bag in bags]
+    return closest
+
+
+def test_scores_are_tf_idf_cosines(spark):
+    rng, closest = random.Random(1), closest_among(NOTICES, words_of)
+    lines = [" ".join([*text.split(), prose(rng, 2, "xyz"), rng.choice(text.split())]) for _, text in NOTICES]
+    expected = [(name, pytest.approx(score)) for name, score in map(closest, lines)]
+    assert notices(spark, lines, threshold=0.05, texts=[]) == expected
+
+
+def test_choice_and_inheritance_match_brute_force_on_a_tree_of_real_wordings(at_scale):
+    rng, files = random.Random(3), {}
+    closest_text = closest_among(full_texts(), lambda text: pairwise(words_of(text)))
+    closest_notice = closest_among(NOTICES, words_of)
+
+    def folder():
+        return "".join(rng.choice(["a/", "b/", "c/", "d/"]) for _ in range(rng.randint(1, 4)))
+
+    for _, text in full_texts() * 3:
+        padding = prose(rng, int(len(text.split()) * rng.choice([0, 0.2, 0.6, 2])), "xyz")
+        files[f"{folder()}LICENSE"] = f"{padding} {' '.join(text.split())}"
+    for number in range(400):
+        line = f"{' '.join(rng.choice(NOTICES)[1].split())} {prose(rng, rng.choice([0, 4, 12, 40]), 'xyz')}"
+        files[f"{folder()}{number}.c"] = f"{prose(rng, 9, 'xyz')}\n{line * (number % 2)}"
+
+    own = {}
+    for path, text in files.items():
+        governs = path.endswith("LICENSE")
+        name, score = closest_text(text) if governs else closest_notice(text.splitlines()[-1])
+        own[path] = (name, pytest.approx(score)) if score >= 0.75 else (UNRECOGNIZED if governs else None, None)
+    expected = []
+    for doc, path in enumerate(files):
+        above = [other for other in files if other.endswith("LICENSE") and path.startswith(other[:-7])]
+        source = None if own[path][0] else max(above, key=len, default=None)
+        expected.append((doc, path, *own[source or path], source))
+    assert {name for _, _, name, _, source in expected if source} >= {UNRECOGNIZED, "BSD-3-Clause"}
+    table = small_table(at_scale, [(doc, *file) for doc, file in enumerate(files.items())], FILES)
+    assert sorted(scan_licenses(table).collect()) == expected
+
+
+@pytest.mark.parametrize("is_license_file", [False, True])
+def test_every_full_text_gets_its_own_identifier_also_in_a_comment(spark, is_license_file):
+    names, texts = zip(*full_texts())
+    code = "" if is_license_file else f"\n\n{prose(random.Random(4), 5000)}"
+    commented = [re.sub("(?m)^", " * ", HOLDER + text) + code for text in texts]
+    assert notices(spark, texts, is_license_file) == [(name, 1.0) for name in names]
+    assert [name for name, _ in notices(spark, commented, is_license_file)] == list(names)
+
+
+def test_licence_files_that_change_quote_or_bundle_a_text_never_get_another_licence(spark):
+    renamed = TEXTS["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1).replace("29 June", "19 November", 1)
+    cases = {
+        TEXTS["MIT"].replace("THE SOFTWARE IS", "The Software must serve peace.\n\nTHE SOFTWARE IS"): UNRECOGNIZED,
+        f"{TEXTS['MIT']}\n\nResale is prohibited.": UNRECOGNIZED,
+        re.sub(r"2\. [^.]*", "", TEXTS["BSD-2-Clause"]): UNRECOGNIZED,
+        f"BSD 2-Clause License\n\n{HOLDER}{TEXTS['BSD-3-Clause']}": UNRECOGNIZED,
+        TEXTS["GPL-3.0"].replace("Version 3", "Version 4", 1): UNRECOGNIZED,
+        renamed: "AGPL-3.0",
+        TEXTS["Apache-2.0"].partition("END OF TERMS")[0]: "Apache-2.0",
+        f"{HOLDER}{TEXTS['BSD-3-Clause']}\n\n{HOLDER}{TEXTS['GPL-3.0']}": "BSD-3-Clause",
+        f"{HOLDER}You may not copy this program. It includes a parser.\n\n{MIT}": None,
+        HOLDER.replace(". ", ".\n"): RESERVED,
+    }
+    assert [name for name, _ in notices(spark, list(cases), True)] == list(cases.values())
 
 
 def test_notices_are_found_anywhere_and_told_apart(spark):
@@ -61,12 +135,15 @@ def test_notices_are_found_anywhere_and_told_apart(spark):
         header: "LGPL-2.1",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-NC 3.0": UNRECOGNIZED,
+        "Licensed under the Apache License, Version 1.0.": UNRECOGNIZED,
+        "Released under the Eclipse Public License, v. 2.0": UNRECOGNIZED,
         "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
         "text\nALL RIGHTS RESERVED": RESERVED,
         f"{MIT}\n{APACHE}": "Apache-2.0",
     }
     assert [name for name, _ in notices(spark, list(cases))] == list(cases.values())
-    assert notices(spark, [text for _, text in TEMPLATES]) == [(name, 1.0) for name, _ in TEMPLATES]
+    assert notices(spark, [text for _, text in NOTICES]) == [(name, 1.0) for name, _ in NOTICES]
 
 
 def test_files_take_the_nearest_licence_above_them(at_scale):
