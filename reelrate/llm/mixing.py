@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrate.llm.inputs import one_per_id
+from reelrate.operators.lookup import Dimension, attach
 from reelrate.storage.scratch import Scratch, materialize
 
 _SMOOTHING = 0.5
@@ -29,7 +30,7 @@ class DomainClassifier:
 
     domains: Sequence[str]
     log_priors: Sequence[float]
-    words: DataFrame
+    words: Dimension
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, posterior`` for every document; tokens are the words between white space.
@@ -40,12 +41,10 @@ class DomainClassifier:
         other columns are ignored.
         """
         columns = [f"domain{index}" for index in range(len(self.domains))]
-        # The vocabulary has a fixed greatest size, so it is safe to broadcast.
         totals = (
-            _words(one_per_id(docs.select("doc_id", "text"), "doc_id"))
-            .join(F.broadcast(self.words), "word", "left")
+            attach(_words(one_per_id(docs.select("doc_id", "text"), "doc_id")), self.words)
             .groupBy("doc_id")
-            .agg(F.count("word").alias("n_tokens"), *(F.sum(name).alias(name) for name in columns))
+            .agg(F.count_if("is_word").alias("n_tokens"), *(F.sum(name).alias(name) for name in columns))
         )
         scores = [
             F.coalesce(F.try_divide(name, F.sqrt("n_tokens")), F.lit(0.0)) + prior
@@ -59,9 +58,9 @@ class DomainClassifier:
 
 
 def fit_domain_classifier(
-    docs: DataFrame, labels: DataFrame, domains: Sequence[str], sample_rows: int = 5000, vocabulary: int = 20_000
+    docs: DataFrame, labels: DataFrame, domains: Sequence[str], sample_rows: int = 5000
 ) -> DomainClassifier:
-    """Learn the ``vocabulary`` commonest words of at most ``sample_rows`` rows of ``labels(doc_id, domain)``.
+    """Learn from every word of at most ``sample_rows`` rows of ``labels(doc_id, domain)``.
 
     The rows are picked by hash among those with one of the ``domains``; a domain without any is left out.
     """
@@ -72,16 +71,15 @@ def fit_domain_classifier(
         columns = {f"domain{index}": domain for index, domain in enumerate(sizes)}
         counts = materialize(
             _words(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-            .where("word IS NOT NULL")
+            .where("is_word")
             .groupBy("word")
             .agg(F.count("*").alias("uses"), *(F.count_if(F.col("domain") == d).alias(c) for c, d in columns.items()))
-            .orderBy(F.desc("uses"), "word")
-            .limit(vocabulary)
         )
     totals = counts.agg(F.count("*"), *(F.sum(F.col(name) + _SMOOTHING).alias(name) for name in columns)).first()
     likelihoods = (F.log((F.col(name) + _SMOOTHING) / (totals[name] or 1)).alias(name) for name in columns)
     log_priors = [math.log(size / sum(sizes.values())) for size in sizes.values()]
-    return DomainClassifier(list(sizes), log_priors, counts.select("word", *likelihoods))
+    words = Dimension(counts.select("word", *likelihoods), "word", never_null=["word"])
+    return DomainClassifier(list(sizes), log_priors, words)
 
 
 def fit_rates(
@@ -156,10 +154,11 @@ def draw(docs: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _words(docs: DataFrame) -> DataFrame:
-    """A row per word with its hash, ignoring case and closing punctuation. A text without words gets a null row."""
+    """A row per word with its hash, ignoring case and closing punctuation. Every text has a row, word or not."""
     split = docs.withColumn("word", F.explode_outer(F.split(F.lower("text"), r"\s+"))).drop("text")
     bare = F.rtrim("word", F.lit(string.punctuation))
-    return split.withColumn("word", F.when(F.col("word") != "", F.xxhash64(bare)))
+    is_word = F.coalesce(F.col("word") != "", F.lit(False))
+    return split.withColumns({"is_word": is_word, "word": F.xxhash64(F.when(is_word, bare))})
 
 
 def _token_sums(rows: DataFrame, values: Sequence[Column]) -> list[float]:

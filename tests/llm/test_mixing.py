@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -64,6 +66,45 @@ def test_classifier_on_mixed_null_empty_repeated_and_very_long_rows(spark):
     assert Counter(draw(docs, copies).collect()) == {(2, " \n", 1, 2): 3, (5, "unseen", 1, 2): 1}
 
 
+def plain_posteriors(labelled, texts):
+    def words(text):
+        return [word.rstrip(string.punctuation) for word in (text or "").lower().split()]
+
+    sizes = Counter(domain for domain, _ in labelled)
+    counts = {name: Counter(word for own, text in labelled if own == name for word in words(text)) for name in sizes}
+    known = set().union(*counts.values())
+    for own in map(words, texts):
+        odds = {}
+        for name, count in counts.items():
+            total = count.total() + len(known) / 2
+            likelihood = sum(math.log((count[word] + 0.5) / total) for word in own if word in known)
+            odds[name] = sizes[name] * math.exp(likelihood / math.sqrt(len(own) or 1))
+        yield {name: value / sum(odds.values()) for name, value in odds.items()}
+
+
+def posteriors_of(spark, labelled, texts):
+    domains, examples = zip(*labelled)
+    labels = small_table(spark, list(enumerate(domains)), "doc_id BIGINT, domain STRING")
+    classifier = fit_domain_classifier(documents(spark, examples), labels, "abc")
+    return [row.posterior for _, row in sorted(by_id(classifier.posteriors(documents(spark, texts))).items())]
+
+
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_posteriors_equal_a_plain_naive_bayes(request, session):
+    rng, letters = random.Random(3), {"a": "xxY", "b": "xyy!", "c": "Xy."}
+    labelled = [(domain, prose(rng, 200, letters[domain])) for domain in rng.choices("aaabbc", k=40)]
+    texts = [None, " ", "... ", *(prose(rng, size, "xXyz.") for size in range(60)), "xy " * 3000]
+    expected = list(map(pytest.approx, plain_posteriors(labelled, texts)))
+    assert posteriors_of(request.getfixturevalue(session), labelled, texts) == expected
+
+
+def test_domains_that_differ_only_in_their_rarest_words_are_told_apart(spark):
+    common = " ".join(f"w{number}" for number in range(25_000))
+    rare = {domain: " ".join(f"{domain}{number}" for number in range(30)) for domain in "ab"}
+    found = posteriors_of(spark, [(domain, f"{common} {common} {rare[domain]}") for domain in rare], [*rare.values()])
+    assert found[0]["a"] > 0.99 and found[1]["b"] > 0.99
+
+
 def test_without_labels_all_rates_equal_the_budget_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, ["one two", None])
     classifier = fit_domain_classifier(docs, small_table(spark, [], "doc_id BIGINT, domain STRING"), "abc")
