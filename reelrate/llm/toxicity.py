@@ -20,6 +20,7 @@ from reelrate.llm.crf import FEATURE_BITS, ChainCrf
 from reelrate.llm.fitting import fit_logistic, sigmoid
 from reelrate.llm.inputs import labelled_sample
 from reelrate.llm.words import Words
+from reelrate.operators.lookup import Dimension, attach
 from reelrate.storage.scratch import Scratch
 
 THRESHOLD = 0.7
@@ -34,7 +35,6 @@ _SAMPLE_ROWS_PER_TASK = 1000
 # A cue is this many times as common in toxic documents as in clean ones. Several of them must also rest
 # on it, in that it has at least the given share of the evidence of their strongest cue.
 _CUE_LIFT, _CUE_DOCUMENTS, _CUE_SHARE = 25, 3, 0.3
-_MOST_CUES = 100_000
 
 _SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
@@ -131,13 +131,14 @@ def _find_cues(sample: DataFrame) -> np.ndarray:
         uses.groupBy("cue")
         .agg(F.sum("toxic").alias("support"), F.sum(1 - F.col("toxic")).alias("clean"))
         .where(F.col("support") >= F.greatest(F.col("clean") * (_CUE_LIFT * n_toxic / n_clean), F.lit(_CUE_DOCUMENTS)))
-        .orderBy(F.desc("support"), "cue")
-        .limit(_MOST_CUES)
     )
     # The rare words of a much-copied toxic text look telling too, but its real cues far outweigh them.
     leading = F.col("support") >= _CUE_SHARE * F.max("support").over(Window.partitionBy("example"))
-    votes = uses.where("toxic = 1").join(F.broadcast(telling), "cue").withColumn("leading", leading).where("leading")
-    return votes.groupBy("cue").count().where(F.col("count") >= _CUE_DOCUMENTS).toArrow()["cue"].to_numpy()
+    with Scratch(sample.sparkSession) as scratch:
+        supports = Dimension(scratch.store(telling.drop("clean")), "cue", never_null=["cue"])
+        votes = attach(uses.where("toxic = 1"), supports, how="inner").withColumn("leading", leading).where("leading")
+        # These are at most the features of the sample, whose size the caller bounds.
+        return votes.groupBy("cue").count().where(F.col("count") >= _CUE_DOCUMENTS).toArrow()["cue"].to_numpy()
 
 
 def _features(words: Words) -> np.ndarray:

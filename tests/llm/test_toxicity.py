@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import random
+import shutil
 import zlib
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from reelrate.llm import toxicity
 from reelrate.llm.crf import forward_backward
 from reelrate.llm.queries import document_toxicity
-from reelrate.llm.toxicity import THRESHOLD, ToxicityModel, fit_tagger, fit_toxicity
+from reelrate.llm.toxicity import THRESHOLD, ToxicityModel, fit_tagger, fit_toxicity, mark_cue_words
+from reelrate.llm.words import Words
 from reelrate.operators.frames import small_table
 from tests.llm.corpus import documents, prose
 
@@ -66,6 +71,30 @@ def test_offsets_point_at_the_insults_in_any_case_and_script(spark, model):
     assert score > THRESHOLD and spans == ["ZORKHEAD", "flumwit"]
 
 
+def test_scores_follow_from_the_marginals_of_all_taggings(spark, model):
+    rng, tagger = random.Random(4), model.tagger
+    texts = [" ".join(rng.choices([*INSULTS, *prose(rng, 12).split()], k=1 + size % 9)) for size in range(45)]
+    weights, expected = dict(zip(tagger.slots.tolist(), tagger.weights.tolist())), []
+    for words in map(str.split, texts):
+        slots = [toxicity._slots(Words(pa.array([word]))).ravel() for word in words]
+        scores = [tagger.bias + sum(weights.get(slot, 0) for slot in own) for own in slots]
+        taggings = np.array(list(product([0, 1], repeat=len(words))))
+        odds = np.exp(taggings @ scores + tagger.cohesion * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+        marginals = sorted(odds @ taggings / odds.sum(), reverse=True)
+        evidence = [*[*marginals, 0][:2], min(10 * math.sqrt(np.mean(np.square(marginals))), 1)]
+        expected.append(1 / (1 + math.exp(-model.weights @ evidence - model.intercept)))
+    assert min(expected) < THRESHOLD < max(expected)
+    assert [score for score, _ in assessed(spark, model, texts)] == pytest.approx(expected)
+
+
+def test_every_word_with_a_cue_is_marked_however_many_cues_there_are(at_scale):
+    # The numbers stand in for a very large vocabulary of insults.
+    words = " ".join(f"{number:06d}"[::-1] for number in range(110_000))
+    rows = [(f"{words} {ending}", 1) for ending in "abc"] + [("a b c", 0)]
+    marked = mark_cue_words(small_table(at_scale, rows, "text STRING, toxic INT"))
+    assert sorted(spans for (spans,) in marked.select("spans").collect()) == [[], *[[(0, len(words))]] * 3]
+
+
 def test_null_empty_and_very_long_texts(spark, model):
     long = prose(random.Random(3), 200_000)
     null, empty, clean, toxic = assessed(spark, model, [None, "", long, f"{long} quaxxer and zorkhead"])
@@ -80,6 +109,15 @@ def test_a_model_of_empty_tables_rejects_nothing(spark):
     assert assessed(spark, untaught, []) == []
 
 
+def test_held_out_labels_have_no_bearing_on_any_score(spark, medium_dir, tmp_path):
+    labels = pd.read_parquet(f"{medium_dir}/labels.parquet")
+    held_out = np.array([zlib.crc32(str(doc).encode()) % 3 == 1 for doc in labels.doc_id])
+    labels.assign(toxic=labels.toxic.mask(held_out, 1 - labels.toxic)).to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{medium_dir}/documents.parquet", tmp_path)
+    given, flipped = (sorted(document_toxicity(spark, folder).collect()) for folder in (medium_dir, str(tmp_path)))
+    assert any(row.predicted for row in given) and flipped == given
+
+
 def test_query_is_accurate_on_held_out_labels(spark, medium_dir):
     scored = document_toxicity(spark, medium_dir).toPandas()
     assert len(scored) == len(pd.read_parquet(f"{medium_dir}/documents.parquet"))
