@@ -13,8 +13,10 @@ import pytest
 
 import corpus_pipeline
 from reelrate.llm.inputs import DOCUMENTS
+from reelrate.llm.mixing import fit_rates, with_copies
+from reelrate.llm.queries import DOMAIN_WEIGHTS, trained_domains
 from reelrate.operators.frames import small_table
-from tests.llm.corpus import prose, stored_texts
+from tests.llm.corpus import by_id, prose, stored_texts
 from tests.stops import stopped_at
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -62,7 +64,19 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, small_dir):
     assert texts["toxicity"] >= Counter(rows[:5])
     assert texts["near_duplicates"] == Counter([*rows[:3], (4, copied)])
     assert texts["repeated_passages"] == Counter(rows[:3])
-    assert texts["mixing"] <= Counter([*rows[:3], *rows[5:]])
+    assert texts["mixing"] and texts["mixing"] <= Counter([*rows[:3], *rows[5:]])
+
+
+def test_mixing_draws_null_and_empty_texts_like_any_others_and_each_once(spark, small_dir):
+    blank = [(10_000 + doc, [None, ""][doc % 2], None, None, None) for doc in range(400)]
+    docs = DOCUMENTS.read(spark, small_dir).union(small_table(spark, blank * 2, SCHEMA))
+    mixed = by_id(corpus_pipeline.mix_domains(spark, docs, small_dir))
+    posteriors = trained_domains(spark, small_dir).posteriors(docs)
+    rates = by_id(with_copies(fit_rates(posteriors, DOMAIN_WEIGHTS, corpus_pipeline.MIXED_SHARE, max_rate=1)))
+    assert set(mixed) == {doc for doc, row in rates.items() if row.copies}
+    (rate,) = {rates[doc].rate for doc, *_ in blank}
+    drawn = Counter(row.text for doc, row in mixed.items() if doc >= 10_000)
+    assert rate > 0.3 and drawn == pytest.approx({None: 200 * rate, "": 200 * rate}, abs=25)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

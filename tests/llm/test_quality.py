@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,41 @@ def posteriors(spark, rows):
     return site_posteriors(table, "id", F.col("p"), {name: F.col(name) for name in LEVELS})
 
 
+def plain_signals(text):
+    data, words = text.encode(), [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+    lines, n_bytes, n_words = [line for line in text.split("\n") if line], len(data) or 1, len(words) or 1
+    kinds = "[A-Z]", "[0-9]", "[.,]", r"[\x00-\x20]"
+    capitals, digits, stops, spaces = (len(re.findall(kind, text)) / n_bytes for kind in kinds)
+    return [
+        *(math.log(1 + len(words)), capitals, digits, stops),
+        1 - stops - spaces - sum(map(len, words)) / n_bytes,
+        sum(map(len, words)) / n_words,
+        sum(len(word) <= 3 for word in words) / n_words,
+        sum(first == second for first, second in pairwise(words)) / n_words,
+        *(1 - len(set(items)) / len(items) if items else 0 for items in (words, lines)),
+        len(lines) / n_words,
+    ]
+
+
+def test_probabilities_follow_from_signals_counted_text_by_text(spark):
+    rng = random.Random(5)
+    pieces = ["The ", "the ", "Éclair ", "42 ", "so, ", "end.\n", "end.\n\n", "#_ ", "“q” ", "\t"]
+    texts = ["", *("".join(rng.choices(pieces, k=size % 40)) + prose(rng, size % 3) for size in range(200))]
+    labels = [(doc, int(text.count("end") < 3)) for doc, text in enumerate(texts)]
+    docs = documents(spark, texts)
+    model = fit_quality(docs, small_table(spark, labels, "doc_id BIGINT, quality INT"))
+    expected = []
+    for signals in map(plain_signals, texts):
+        ramps = [
+            min(max((signal - low) / max(high - low, 1e-9), 0), 1) - 0.5
+            for lows, highs in pairwise(model.knots)
+            for signal, low, high in zip(signals, lows, highs, strict=True)
+        ]
+        expected.append(1 / (1 + math.exp(-model.weights @ ramps - model.intercept)))
+    assert min(expected) < 0.1 and max(expected) > 0.9
+    assert [value for (value,) in docs.select(model.probability("text")).collect()] == pytest.approx(expected)
+
+
 def test_posteriors_follow_the_hierarchical_formulas(at_scale):
     rng = np.random.default_rng(1)
     host, path = rng.zipf(1.5, 3000) % 40, rng.integers(0, 4, 3000)
