@@ -3,9 +3,15 @@
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes what the one before it kept. All but the last return the columns of ``documents`` and
-drop any others. Null and empty texts pass the first three stages unchanged, and an empty table stays
-empty. Rows without ``doc_id`` and repeats of one go at the first stage that compares documents. The
-classifiers learn from the labelled documents in the data folder, whatever a stage is given.
+drop any others. The classifiers learn from the labelled documents in the data folder, whatever a stage
+is given.
+
+Every stage reads texts whole, however long; only packing cuts them, into pieces that it all keeps. Null
+and empty texts pass the first three stages unchanged. Mixing draws them at the rate of a text that shows
+no language, and packing gives each a piece with just the end token. Ties: a score at the toxicity threshold
+is toxic, a similarity at the threshold links, the smallest id of a group of copies stays, and a repeated
+passage goes from all its places. Rows without ``doc_id`` and repeats of one go at the first stage that
+compares documents, and an empty table stays empty.
 """
 
 from __future__ import annotations
