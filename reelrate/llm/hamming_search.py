@@ -6,7 +6,8 @@ in every segment is at least m (r + 1) away. Each pass therefore looks up the se
 bits from the query's, and a query is finished once its k-th verified distance lies below that bound.
 
 The index is spread over cells by the leading bits of each segment, and a query visits only the cells
-within its radius. The other bits are looked up inside the cell.
+within its radius. The other bits are looked up inside the cell. Only as many bytes are indexed as the median
+code has. Any further ones are its tail, which can only add to a distance, so the bound holds all the same.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrate.llm.batches import offsets_of, run_offsets, streamed_groups, unfold
+from reelrate.llm.batches import Texts, offsets_of, run_offsets, streamed_groups, unfold
 from reelrate.llm.inputs import one_per_id
 from reelrate.operators.frames import union_all
 from reelrate.operators.lookup import Dimension, attach
@@ -31,6 +32,8 @@ from reelrate.storage.scratch import Scratch
 _LONGEST_SEGMENT, _SHORTEST_SEGMENT = 32, 4
 _FEWEST_CELL_BITS, _MOST_CELL_BITS = 3, 16
 _LOOKUPS_AT_ONCE = 1 << 18
+_MOST_INDEXED_BYTES = 128
+_ANY_DISTANCE = 2**31 - 1
 
 
 def sign_code(embedding: str) -> Column:
@@ -64,12 +67,13 @@ class _Layout:
     def inner_bits(self) -> list[int]:
         return [end - start - self.cell_bits for start, end in self.bounds]
 
-    def split(self, code: str) -> Column:
+    def split(self, code: str) -> list[Column]:
+        """The segments of a code as ``parts``, and its ``tail``."""
         padded, parts = F.rpad(code, self.bits // 8, F.lit(b"\0")), []
         for start, end in self.bounds:
             covering = F.substring(padded, start // 8 + 1, (end + 7) // 8 - start // 8)
             parts.append(F.shiftright(F.conv(F.hex(covering), 16, 10).cast("long"), -end % 8) % (1 << end - start))
-        return F.array(*parts)
+        return [F.array(*parts).alias("parts"), F.substr(code, F.lit(self.bits // 8 + 1)).alias("tail")]
 
     def cells(self) -> Column:
         """For each segment, its number and its leading bits as one number."""
@@ -81,8 +85,9 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, cell_rows: i
     """``query_id, rank, vec_id, distance``: the ``k`` rows nearest to each query, both given as ``vec_id, code``.
 
     Ties go to the smaller id, a query is not its own neighbour, and it gets all rows if there are fewer
-    than ``k``. Shorter codes are padded with zeros. Rows and queries with a null id or code are left out,
-    those that share an id count once, and other columns are ignored. A task holds about ``cell_rows`` rows.
+    than ``k``. Shorter codes count as padded with zeros, and a very long one makes no other longer. Rows and
+    queries with a null id or code are left out, those that share an id count once, and other columns are
+    ignored. A task holds about ``cell_rows`` rows.
     """
     rows, queries = (
         one_per_id(side.select(F.col("vec_id").cast("long"), "code"), "vec_id").where("code IS NOT NULL")
@@ -92,13 +97,13 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, cell_rows: i
         # Of the rows with one code, only the first k and a stand-in for the query itself can ever be returned.
         among_copies = F.row_number().over(Window.partitionBy("code").orderBy("vec_id"))
         eligible = scratch.store(rows.withColumn("copy", among_copies).where(F.col("copy") <= k + 1).drop("copy"))
-        width = eligible.union(queries).agg(F.max(F.length("code"))).first()[0]
-        layout = _Layout.choose(eligible.count(), width or 1, cell_rows)
+        n_rows, width = eligible.agg(F.count("*"), F.percentile_approx(F.length("code"), 0.5)).first()
+        layout = _Layout.choose(n_rows, min(width or 1, _MOST_INDEXED_BYTES), cell_rows)
         index, directory = _build_index(eligible, layout, cell_rows, scratch)
 
         nothing = F.array().cast("array<struct<distance: int, vec_id: bigint>>").alias("best")
-        pending = queries.select(F.col("vec_id").alias("query_id"), layout.split("code").alias("parts"), nothing)
-        kth_distance = F.coalesce(F.get("best", k - 1)["distance"], F.lit(layout.bits))
+        pending = queries.select(F.col("vec_id").alias("query_id"), *layout.split("code"), nothing)
+        kth_distance = F.coalesce(F.get("best", k - 1)["distance"], F.lit(_ANY_DISTANCE))
         finished = []
         for radius in count():
             probes = _probes(pending.withColumn("bound", kth_distance), directory, layout, radius)
@@ -111,8 +116,8 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, cell_rows: i
                 .agg(F.collect_set(F.struct("distance", "vec_id")).alias("found"))
             )
             best = F.slice(F.sort_array(F.array_union("best", F.coalesce("found", "best"))), 1, k).alias("best")
-            state = scratch.store(pending.join(found, "query_id", "left").select("query_id", "parts", best))
-            covered = kth_distance < layout.segments * (radius + 1)
+            state = scratch.store(pending.join(found, "query_id", "left").select("query_id", "parts", "tail", best))
+            covered = F.least(kth_distance, F.lit(layout.bits)) < layout.segments * (radius + 1)
             finished.append(state.where(covered))
             if (pending := state.where(~covered)).isEmpty():
                 break
@@ -122,11 +127,11 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, cell_rows: i
 
 def _build_index(rows: DataFrame, layout: _Layout, cell_rows: int, scratch: Scratch) -> tuple[DataFrame, Dimension]:
     """One entry per row and segment, and the number of shards into which each occupied cell is cut."""
-    entries = rows.select("vec_id", layout.split("code").alias("parts")).withColumn("cell", F.explode(layout.cells()))
+    entries = rows.select("vec_id", *layout.split("code")).withColumn("cell", F.explode(layout.cells()))
     shards = F.ceil(F.count("*") / (2 * cell_rows)).alias("shards")
     directory = Dimension(scratch.store(entries.groupBy("cell").agg(shards)), "cell")
     shard = _shard(F.pmod(F.xxhash64("vec_id"), "shards"))
-    return scratch.store(attach(entries, directory).select(shard, "vec_id", "parts")), directory
+    return scratch.store(attach(entries, directory).select(shard, "vec_id", "parts", "tail")), directory
 
 
 def _shard(number: Column) -> Column:
@@ -137,7 +142,7 @@ def _probes(pending: DataFrame, directory: Dimension, layout: _Layout, radius: i
     """Send each query to the shards within ``radius``, with the ``flips`` left for the bits inside."""
     masks = [mask for mask in range(1 << layout.cell_bits) if mask.bit_count() <= radius]
     visits = (
-        pending.select("query_id", "parts", "bound", F.posexplode(layout.cells()).alias("segment", "home"))
+        pending.select("query_id", "parts", "tail", "bound", F.posexplode(layout.cells()).alias("segment", "home"))
         # What this segment finds first differs by more than `radius` in each earlier one.
         .where(F.col("segment") + layout.segments * radius <= F.col("bound"))
         .withColumn("mask", F.explode(F.from_json(F.lit(str(masks)), "array<bigint>")))
@@ -146,7 +151,7 @@ def _probes(pending: DataFrame, directory: Dimension, layout: _Layout, radius: i
     return (
         attach(visits, directory, how="inner")
         .withColumn("number", F.expr("explode(sequence(0, shards - 1))"))
-        .select(_shard(F.col("number")), F.col("query_id").alias("vec_id"), "parts", "flips", "bound")
+        .select(_shard(F.col("number")), F.col("query_id").alias("vec_id"), "parts", "tail", "flips", "bound")
     )
 
 
@@ -169,6 +174,15 @@ def _parts(rows: pa.RecordBatch) -> np.ndarray:
     return np.ascontiguousarray(rows["parts"].flatten().to_numpy().reshape(len(rows), -1).T, np.uint32)
 
 
+def _ones(tails: pa.Array) -> np.ndarray:
+    joined = Texts.of(tails)
+    return np.diff(offsets_of(np.bitwise_count(joined.bytes))[joined.offsets]).astype(np.int32)
+
+
+def _common_ones(first: pa.Scalar, second: pa.Scalar) -> int:
+    return (int.from_bytes(first.as_py(), "little") & int.from_bytes(second.as_py(), "little")).bit_count()
+
+
 class _HashTable:
     """The entries of one shard, addressed by the inner bits of their segment."""
 
@@ -179,6 +193,8 @@ class _HashTable:
         addresses = parts[self.segment] % self.size
         order = np.argsort(addresses)
         self.parts, self.ids = parts[:, order], entries["vec_id"].to_numpy()[order]
+        self.tails = entries["tail"].take(order)
+        self.tail_ones = _ones(self.tails)
         self.counts = np.bincount(addresses, minlength=self.size)
         self.starts = offsets_of(self.counts)
 
@@ -193,6 +209,10 @@ class _HashTable:
             lookup, place = unfold(self.counts[addresses])
             query, entry = lookup // max(len(masks), 1), self.starts[addresses[lookup]] + place
             distance = np.bitwise_count(parts.take(query, 1) ^ self.parts.take(entry, 1)).sum(axis=0, dtype=np.int32)
+            own_ones, other_ones = _ones(block["tail"])[query], self.tail_ones[entry]
+            distance += own_ones + other_ones
+            for pair in np.flatnonzero((own_ones > 0) & (other_ones > 0)):
+                distance[pair] -= 2 * _common_ones(block["tail"][query[pair]], self.tails[entry[pair]])
 
             close = np.flatnonzero(distance <= block["bound"].to_numpy()[query])
             close = close[ids[query[close]] != self.ids[entry[close]]]
