@@ -7,6 +7,7 @@ spread over several tasks and only those keys' table rows copied.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
@@ -31,12 +32,16 @@ class Dimension:
 
     ``rows`` may be read more than once, so it should be cheap; use :meth:`stored` otherwise.
     The keys that the caller declares ``never_null`` get plain equality, which Spark joins faster.
+    ``most_bytes`` lowers the limit for a broadcast, for a table that is large beside the rows it would spare a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, never_null: Collection[str] = ()) -> None:
+    def __init__(
+        self, rows: DataFrame, *keys: str, never_null: Collection[str] = (), most_bytes: float = math.inf
+    ) -> None:
         self.rows = rows
         self.keys = keys
         self.never_null = never_null
+        self._most_bytes = most_bytes
 
     @classmethod
     def stored(cls, rows: DataFrame, *keys: str, never_null: Collection[str] = ()) -> Dimension:
@@ -53,7 +58,7 @@ class Dimension:
         if self.rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= automatic:
             return self.rows  # the planner broadcasts it unasked
         limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return F.broadcast(self.rows) if measure_bytes(self.rows) <= limit else None
+        return F.broadcast(self.rows) if measure_bytes(self.rows) <= min(limit, self._most_bytes) else None
 
     @property
     def join_side(self) -> DataFrame:
