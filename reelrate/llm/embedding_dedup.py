@@ -1,14 +1,13 @@
 """Exact near-duplicate detection among embeddings, comparing tiles of vectors in the order of their principal axes.
 
-Unit vectors are sorted along the first axis and cut into tiles, and only tiles that lie close enough on
-it meet. Their products are summed a few axes at a time. The rest of a product is at most the product of
-the two remaining norms, so vectors, and soon whole blocks, drop out once the threshold is beyond reach.
-Links never leave a task: it reports only their counts and a spanning forest.
+The vectors of one label and length are sorted along a curve through their leading axes, and cut into tiles
+and those into blocks. A task gets two blocks whose bounding boxes lie close enough, so a tile travels and is
+rotated once per block that it meets, not once per tile. :mod:`.vector_tiles` compares them. Links never leave
+a task: it reports only their counts and a spanning forest.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,21 +20,24 @@ from pyspark.sql import functions as F
 from reelrate.llm.batches import streamed_groups
 from reelrate.llm.components import connected_components, with_component
 from reelrate.llm.inputs import one_per_id
+from reelrate.llm.vector_tiles import Tile, curve_places, leading, principal_axes, reach_of, tile_links
+from reelrate.operators.lookup import Dimension, attach
 from reelrate.storage.scratch import Scratch
 
-_BLOCK_ROWS = 256
-_FIRST_AXES = 8
-_SLACK = 1e-9  # far above the rounding error of a rotation, so that no bound cuts off a true link
-_TILES_PER_TASK = 4
+# These bound the memory of the application and of a task. Other lengths keep the order of their components.
+_ROTATED_LENGTHS, _SAMPLED_NUMBERS, _BLOCK_NUMBERS = 4, 1 << 20, 1 << 23
 _SALTS = 16
 
-_TILE = "group BIGINT, tile BIGINT, low DOUBLE, high DOUBLE, ids BINARY, copies BINARY, vectors BINARY"
+_TILE = (
+    "group BIGINT, block BIGINT, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>,"
+    "length INT, ids BINARY, copies BINARY, vectors BINARY"
+)
 _COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 2048, sample_rows: int = 10_000
+    vectors: DataFrame, threshold: float = 0.93, tile_rows: int = 512, block_tiles: int = 64, sample_rows: int = 10_000
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding, label``.
 
@@ -45,7 +47,8 @@ def embedding_groups(
     has a null or non-finite component, or with one of another length. Rows without ``vec_id`` are left
     out, rows that share one count once, and other columns are ignored.
 
-    The axes come from at most ``sample_rows`` vectors. They and ``tile_rows`` affect only the speed.
+    Each length has its own axes and tiles, so a very long vector costs only its own size. The axes come from
+    at most ``sample_rows`` vectors. They, ``tile_rows`` and ``block_tiles`` affect only the speed.
     """
     columns = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label"
     rows = one_per_id(vectors.select(*columns), "vec_id")
@@ -55,7 +58,12 @@ def embedding_groups(
             .groupBy("label", "embedding")
             .agg(F.min("vec_id").alias("representative"), F.count("*").alias("copies"))
         )
-        found = scratch.store(_compare_tiles(distinct, threshold, tile_rows, sample_rows, scratch))
+        grouped = distinct.withColumn("group", F.xxhash64("label", F.size("embedding"))).drop("label")
+        sizes = scratch.store(grouped.groupBy("group", F.size("embedding").alias("length")).count().where("count > 1"))
+        paired = attach(grouped, Dimension(sizes.select("group"), "group", never_null=["group"]), how="left_semi")
+        axes = vectors.sparkSession.sparkContext.broadcast(_axes_by_length(distinct, sizes, sample_rows))
+        tiles = scratch.store(_tiled(paired, sizes, axes, tile_rows, block_tiles))
+        found = scratch.store(_compared(tiles, axes, threshold, scratch))
         components = connected_components(found.select("representative", "root"))
         links = scratch.keep(found.groupBy("representative").agg(F.sum("links").alias("links")))
         copied = scratch.keep(distinct.where("copies > 1"))
@@ -70,142 +78,124 @@ def embedding_groups(
     )
 
 
-def _compare_tiles(
-    distinct: DataFrame, threshold: float, tile_rows: int, sample_rows: int, scratch: Scratch
-) -> DataFrame:
-    """Per pair of tiles and linked vector, its number of ``links`` there and the ``root`` that they lead to."""
-    count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = distinct.select("embedding").sample(min(1.0, sample_rows / max(count, 1)), seed=0).limit(sample_rows)
-    axes = _principal_axes(sample.toArrow()["embedding"].combine_chunks(), width)
-    first_axis = axes[:, 0].copy()
-
-    @F.arrow_udf("DOUBLE")
-    def lead(embeddings: pa.Array) -> pa.Array:
-        return pa.array(_unit(_matrix(embeddings, width)) @ first_axis)
-
-    order = "group", "lead", "representative"
-    tiles = scratch.store(
-        distinct.withColumns({"group": F.xxhash64("label", F.size("embedding")), "lead": lead("embedding")})
-        .drop("label")
-        .repartitionByRange(count // (_TILES_PER_TASK * tile_rows) + 1, *order)
+def _axes_by_length(vectors: DataFrame, sizes: DataFrame, sample_rows: int) -> dict[int, np.ndarray]:
+    axes = {}
+    lengths = sizes.groupBy("length").agg(F.sum("count").alias("n"))
+    for length, count in lengths.orderBy(F.desc("n"), "length").take(_ROTATED_LENGTHS):
+        wanted = min(sample_rows, _SAMPLED_NUMBERS // length)
+        alike = vectors.select("embedding").where(F.size("embedding") == length)
+        if sample := alike.sample(min(1.0, wanted / count), seed=0).limit(wanted).toArrow():
+            axes[length] = principal_axes(_matrix(sample["embedding"].combine_chunks()))
+    return axes
+
+
+def _tiled(vectors: DataFrame, sizes: DataFrame, axes: Broadcast, tile_rows: int, block_tiles: int) -> DataFrame:
+    @F.arrow_udf("BIGINT")
+    def place(embeddings: pa.Array) -> pa.Array:
+        lengths, places = embeddings.value_lengths().to_numpy(), np.zeros(len(embeddings), np.int64)
+        for length in np.unique(lengths).tolist():
+            alike = lengths == length
+            places[alike] = curve_places(leading(_matrix(embeddings.filter(alike)), axes.value.get(length)))
+        return pa.array(places)
+
+    # A range that is a little too large would leave a second, tiny block, so they are meant to be four fifths full.
+    blocks = f"sum(count * greatest(1 / {tile_rows * block_tiles}, length / {_BLOCK_NUMBERS}))"
+    order = "group", "place", "representative"
+    return (
+        vectors.withColumn("place", place("embedding"))
+        .repartitionByRange(int(1.25 * (sizes.selectExpr(blocks).first()[0] or 0)) + 1, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_tiles, width=width, tile_rows=tile_rows), _TILE)
+        .mapInArrow(partial(_tiles, axes=axes, tile_rows=tile_rows, block_tiles=block_tiles), _TILE)
     )
-    contents = tiles.select("tile", F.struct("ids", "copies", "vectors"))
-    shared_axes = distinct.sparkSession.sparkContext.broadcast(axes)
+
+
+def _compared(tiles: DataFrame, axes: Broadcast, threshold: float, scratch: Scratch) -> DataFrame:
+    """Per pair of blocks and linked vector, its number of ``links`` there and the ``root`` that they lead to."""
+    meetings = scratch.store(_meetings(tiles, reach_of(threshold)))
+    cores = tiles.sparkSession.sparkContext.defaultParallelism
     return (
-        _neighbouring_tiles(tiles, math.sqrt(max(2 - 2 * threshold, 0) + _SLACK))
-        .join(contents.toDF("first_tile", "first"), "first_tile")
-        .join(contents.toDF("second_tile", "second"), "second_tile")
-        .mapInArrow(
-            partial(_links, axes=shared_axes, threshold=threshold), "representative BIGINT, links BIGINT, root BIGINT"
-        )
+        tiles.drop("group", "low", "high")
+        .join(meetings, "block")
+        # Spark would merge tasks by their bytes, which say little about the work on a pair of blocks.
+        .repartition(cores + meetings.where("first != second").count(), "first", "second")
+        .groupBy("first", "second")
+        .applyInArrow(lambda pair: _links(pair, axes, threshold), "representative BIGINT, links BIGINT, root BIGINT")
     )
 
 
-def _neighbouring_tiles(tiles: DataFrame, reach: float) -> DataFrame:
-    """The pairs of tiles of one group that are within ``reach`` on the first axis, by a salted band join."""
-    cells = F.sequence(F.floor(F.col("low") / reach), F.floor(F.col("high") / reach) + 1)
-    extents = tiles.select("group", "tile", "low", "high")
-    lower = extents.withColumn("cell", F.explode(cells)).withColumn("salt", F.pmod(F.hash("tile"), F.lit(_SALTS)))
-    upper = extents.withColumn("cell", F.floor(F.col("low") / reach))
-    upper = upper.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+def _meetings(tiles: DataFrame, reach: float) -> DataFrame:
+    """``first, second, block``: each block of every pair of one group whose boxes are within ``reach``.
+
+    They are found by a salted band join on the first axis.
+    """
+    extreme = "transform(get(collect_list({0}), 0), (_, axis) -> {1}(transform(collect_list({0}), box -> box[axis])))"
+    corners = (F.expr(extreme.format(*side)).alias(side[0]) for side in (("low", "array_min"), ("high", "array_max")))
+    boxes = tiles.groupBy("group", "block").agg(*corners)
+    first_cell, last_cell = (F.floor(F.col(corner)[0] / reach) for corner in ("low", "high"))
+    lower = boxes.withColumn("cell", F.explode(F.sequence(first_cell, last_cell + 1)))
+    lower = lower.withColumn("salt", F.pmod(F.hash("block"), F.lit(_SALTS)))
+    upper = boxes.withColumn("cell", first_cell).withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    gaps = "transform(x.low, (_, axis) -> greatest(x.low[axis] - y.high[axis], y.low[axis] - x.high[axis], 0))"
     return (
         lower.alias("x")
         .join(upper.alias("y"), ["group", "cell", "salt"])
-        .where(F.expr("(x.low, x.tile) <= (y.low, y.tile)") & (F.col("y.low") - F.col("x.high") <= reach))
-        .selectExpr("x.tile AS first_tile", "y.tile AS second_tile")
+        .where("x.low[0] < y.low[0] OR (x.low[0] = y.low[0] AND x.block <= y.block)")
+        .where(F.expr(f"aggregate({gaps}, 0D, (total, gap) -> total + gap * gap)") <= reach**2)
+        .selectExpr("x.block AS first", "y.block AS second")
+        .withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
     )
 
 
-def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows, padded with zeros."""
-    matrix = np.zeros((len(embeddings), width))
-    matrix[np.arange(width) < embeddings.value_lengths().to_numpy()[:, None]] = embeddings.flatten().to_numpy()
-    return matrix
-
-
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two is exact, and keeps the squares of extreme components finite and non-zero.
-    scaled = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _principal_axes(embeddings: pa.Array, width: int) -> np.ndarray:
-    """An orthonormal basis as columns, from the direction that holds most of the vectors' length down."""
-    units = _unit(_matrix(embeddings, width))
-    return np.ascontiguousarray(np.linalg.eigh(units.T @ units).eigenvectors[:, ::-1])
-
-
-def _tiles(batches: Iterator[pa.RecordBatch], width: int, tile_rows: int) -> Iterator[pa.RecordBatch]:
-    for part in (part for group in streamed_groups(batches, "group") for part in group):
-        for rows in (part.slice(start, tile_rows) for start in range(0, len(part), tile_rows)):
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows."""
+    return embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
+
+
+def _runs(parts: Iterator[pa.RecordBatch], tile_rows: int) -> Iterator[pa.RecordBatch]:
+    """Recut the batches of one group to whole tiles."""
+    pending = None
+    for part in parts:
+        pending = part if pending is None else pa.concat_batches([pending, part])
+        size = min(tile_rows, _BLOCK_NUMBERS // len(part["embedding"][0]) + 1)
+        while len(pending) > size:
+            yield pending[:size]
+            pending = pending[size:]
+    yield pending
+
+
+def _tiles(
+    batches: Iterator[pa.RecordBatch], axes: Broadcast, tile_rows: int, block_tiles: int
+) -> Iterator[pa.RecordBatch]:
+    for group in streamed_groups(batches, "group"):
+        room = 0
+        for rows in _runs(group, tile_rows):
+            matrix = _matrix(rows["embedding"])
+            if not room:
+                block, room = rows["representative"][:1], min(block_tiles, max(_BLOCK_NUMBERS // matrix.size, 1))
+            room -= 1
+            corners = leading(matrix, axes.value.get(matrix.shape[1]))
+            with np.errstate(over="ignore"):
+                narrow = matrix.astype(np.float32)
             yield pa.record_batch(
                 {
                     "group": rows["group"][:1],
-                    "tile": rows["representative"][:1],
-                    "low": rows["lead"][:1],
-                    "high": rows["lead"][-1:],
+                    "block": block,
+                    "low": [corners.min(axis=0)],
+                    "high": [corners.max(axis=0)],
+                    "length": pa.array([matrix.shape[1]], pa.int32()),
                     "ids": [rows["representative"].to_numpy().tobytes()],
                     "copies": [rows["copies"].to_numpy().tobytes()],
-                    "vectors": [_unit(_matrix(rows["embedding"], width)).tobytes()],
+                    "vectors": [(narrow if np.array_equal(narrow, matrix) else matrix).tobytes()],
                 }
             )
 
 
-class Tile:
-    """Unit vectors, their coordinates on the axes, and the norm of those from each axis on."""
-
-    def __init__(self, units: np.ndarray, axes: np.ndarray) -> None:
-        self.units = units
-        self.rotated = units @ axes
-        squares = np.pad(self.rotated**2, ((0, 0), (0, 1)))
-        self.suffix_norms = np.sqrt(np.cumsum(squares[:, ::-1], axis=1)[:, ::-1])
-
-    def blocks(self) -> list[np.ndarray]:
-        """The row numbers, in runs whose products fit into the processor's cache."""
-        return np.split(np.arange(len(self.units)), range(_BLOCK_ROWS, len(self.units), _BLOCK_ROWS))
-
-
-def similar_rows(x: Tile, rows: np.ndarray, y: Tile, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-    """The pairs among ``rows`` of ``x`` and ``columns`` of ``y`` whose cosine reaches ``threshold``."""
-    width = x.units.shape[1]
-    products, done = np.zeros((len(rows), len(columns))), 0
-    while done < width and len(rows):
-        upto = min(max(2 * done, _FIRST_AXES), width)
-        products += x.rotated[rows, done:upto] @ y.rotated[columns, done:upto].T
-        possible = products + np.outer(x.suffix_norms[rows, upto], y.suffix_norms[columns, upto]) >= threshold - _SLACK
-        live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-        rows, columns, products = rows[live_rows], columns[live_columns], products[live_rows][:, live_columns]
-        done = upto
-    first, second = np.nonzero(x.units[rows] @ y.units[columns].T >= threshold)
-    return rows[first], columns[second]
-
-
-def _links(batches: Iterator[pa.RecordBatch], axes: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:
-    for pair in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(len(batch))):
-        alone = pair["first_tile"] == pair["second_tile"]
-        sides = [pair["first"]] if alone else [pair["first"], pair["second"]]
-        ids, copies = (np.frombuffer(b"".join(side[name] for side in sides), np.int64) for name in ("ids", "copies"))
-        tiles = [Tile(np.frombuffer(side["vectors"]).reshape(-1, len(axes.value)), axes.value) for side in sides]
-        x, y = tiles[0], tiles[-1]
-        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for index, rows in enumerate(x.blocks()):
-            for columns in y.blocks()[index if alone else 0 :]:
-                first, second = similar_rows(x, rows, y, columns, threshold)
-                second = second + len(ids) - len(y.units)
-                first, second = first[first < second], second[first < second]
-                np.add.at(links, first, copies[second])
-                np.add.at(links, second, copies[first])
-                root = _united(root, first, second)
-        yield pa.record_batch({"representative": ids, "links": links, "root": ids[root]}).filter(links > 0)
-
-
-def _united(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The roots of a flat forest after joining the trees of each pair."""
-    while (apart := root[first] != root[second]).any():
-        first, second = root[first[apart]], root[second[apart]]
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
+def _links(pair: pa.Table, axes: Broadcast, threshold: float) -> pa.Table:
+    sides: dict[int, list[Tile]] = {}
+    for row in (pair.slice(index, 1).to_pylist()[0] for index in range(len(pair))):
+        ids, copies = (np.frombuffer(row[name], np.int64) for name in ("ids", "copies"))
+        matrix = np.frombuffer(row["vectors"], f"f{len(row['vectors']) // len(ids) // row['length']}")
+        tile = Tile(ids, copies, matrix.reshape(len(ids), -1), axes.value.get(row["length"]))
+        sides.setdefault(row["block"], []).append(tile)
+    ids, links, roots = tile_links(list(sides.values()), threshold)
+    return pa.table({"representative": ids, "links": links, "root": roots}).filter(links > 0)

@@ -26,7 +26,7 @@ _PAIR = ["doc_id", "other_id"]
 _CLASS = ["token", "anchor", "n_shingles", "beyond"]
 
 
-def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, hot_count: int = 1000) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document, by the similarity of ``text``.
 
     Two documents link when the Jaccard similarity of their sets of ``n``-word shingles is at least
@@ -41,7 +41,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, h
     """
     share = Fraction(str(threshold))
     with Scratch(docs.sparkSession) as scratch:
-        members, sets = rare_first_sets(_texts(docs), n, share, hot_count, scratch)
+        members, sets = rare_first_sets(_texts(docs), n, share, scratch)
         tried = scratch.store(_verified(_pairs_with_hubs(sets, share, scratch), sets, share))
         components = connected_components(tried.where("linked").select(_PAIR))
 
@@ -56,9 +56,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, h
     return grouped.select("doc_id", "n_shingles", "component_id", F.expr("doc_id = component_id AS kept"))
 
 
-def similar_pairs(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, hot_count: int = 1000
-) -> tuple[DataFrame, DataFrame]:
+def similar_pairs(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Every link of :func:`near_duplicate_groups` between different sets, and who has which set.
 
     Returns ``doc_id, other_id, jaccard`` between representatives, the smaller id first, and
@@ -67,7 +65,7 @@ def similar_pairs(
     """
     share = Fraction(str(threshold))
     with Scratch(docs.sparkSession) as scratch:
-        members, sets = rare_first_sets(_texts(docs), n, share, hot_count, scratch)
+        members, sets = rare_first_sets(_texts(docs), n, share, scratch)
         rows = _contested_prefixes(sets.withColumn("component", F.col("doc_id")), share, scratch)
         links = _verified(_candidates(_across_components(rows), share), sets, share).where("linked")
         return scratch.keep(links.select(*_PAIR, "jaccard")), scratch.keep(members)

@@ -1,40 +1,33 @@
 """Word shingles of every document, ordered from the rarest in the corpus to the commonest.
 
 A shingle is a 56-bit hash. As a *token* it also carries the logarithm of its document frequency in the
-bits above, so that sorting tokens puts rare shingles first. Postings travel as one row of arrays per
-batch and bucket, since a row for each would make the shuffle several times the size of the corpus.
+bits above, so that sorting tokens puts rare shingles first. Most shingles never travel: exact copies send
+none, and a short stretch of every other set is enough to prove that most sets link with nothing. Equal
+shingles are merged on their way, so no task grows with the frequency of a shingle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrate.llm.batches import BATCH_BYTES, GOLDEN, Texts, bounded, lists, offsets_of, records, run_offsets, scramble
-from reelrate.operators.frames import shuffle_partitions
+from reelrate.llm.batches import GOLDEN, Texts, bounded, lists, offsets_of, run_offsets, scramble
+from reelrate.llm.shared_hashes import count_shared
+from reelrate.operators.lookup import Dimension, attach
 from reelrate.storage.scratch import Scratch
 
 _HASH_BITS = 56
-_POSTINGS_PER_BUCKET = 1_000_000
-_MOST_HOT_SHINGLES = 500_000  # bounds their broadcast at 8 MB; any further ones are counted like the rest
-_FREQUENT_IN_BATCH = 3
-_BATCH_BYTES = 2 * BATCH_BYTES
-
-_POSTINGS = "bucket INT, tokens ARRAY<BIGINT>, doc_ids ARRAY<BIGINT>"
-_SUMMARY = (
-    "documents ARRAY<STRUCT<doc_id: BIGINT, n_shingles: BIGINT, fingerprint: BINARY>>,"
-    "frequent ARRAY<STRUCT<shingle: BIGINT, count: BIGINT>>"
-)
+_BROADCAST_BYTES = 8 << 20
+_EVIDENCE = Fraction(1, 10)  # the share of a set that its stretch must have in common with other stretches
 
 
 def shingle_sets(values: pa.Array, n: int) -> list[np.ndarray]:
@@ -59,131 +52,75 @@ def shingle_sets(values: pa.Array, n: int) -> list[np.ndarray]:
     return [values[run_offsets(values)[:-1]] for values in ordered]
 
 
-def rare_first_sets(
-    texts: DataFrame, n: int, threshold: Fraction, hot_count: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
+def rare_first_sets(texts: DataFrame, n: int, threshold: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Two stored tables for ``(doc_id, text)`` rows with distinct ids.
 
     The first has ``doc_id, n_shingles, representative`` for every document; the representative is the
-    smallest id with the same non-empty set. The second has ``doc_id, n_shingles, tokens`` for the
-    representatives. Shingles that no other document has would come first and can match nothing, so
-    ``tokens`` leaves them out, and a set that can't reach ``threshold`` without them has no row.
-
-    Shingles found in ``hot_count`` documents or more get their frequency beforehand and are then spread
-    by document, so that no bucket grows with them.
+    smallest id with the same non-empty set. The second has ``doc_id, n_shingles, tokens`` for those
+    representatives that may reach ``threshold`` with another, and frequencies are counted among these.
+    Shingles that none of the others has would come first and can match nothing, so ``tokens`` leaves them out.
     """
-    spark = texts.sparkSession
-    summaries = scratch.store(texts.mapInArrow(partial(_summaries, n=n), _SUMMARY))
-    documents = summaries.select(F.inline("documents"))
+    stretch = min(1 - threshold + _EVIDENCE, 1)
+    schema = "doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, hashes BINARY"
+    summaries = scratch.store(texts.mapInArrow(partial(_summaries, n=n, share=stretch), schema))
     copied = scratch.store(
-        documents.where("n_shingles > 0")
+        summaries.where("n_shingles > 0")
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     columns = "doc_id", "n_shingles", F.coalesce("representative", "doc_id").alias("representative")
-    members = scratch.store(documents.join(copied, "fingerprint", "left").select(*columns))
-
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(shuffle_partitions(spark), total // _POSTINGS_PER_BUCKET)
-    hot = spark.sparkContext.broadcast(_hot_shingles(summaries.select(F.inline("frequent")), hot_count))
-
-    def count_bucket(postings: pa.Table) -> pa.Table:
-        return _shared_postings(postings, buckets)
-
-    @F.arrow_udf("INT")
-    def bucket_of(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(_bucket_of(doc_ids.to_numpy(), buckets))
-
-    postings = texts.mapInArrow(partial(_postings, n=n, buckets=buckets, hot=hot), _POSTINGS)
-    shared = scratch.store(postings.groupBy("bucket").applyInArrow(count_bucket, _POSTINGS))
-    owners = members.where("doc_id = representative").withColumn("bucket", bucket_of("doc_id"))
+    members = scratch.store(summaries.join(copied, "fingerprint", "left").select(*columns))
+    hopeful = scratch.store(_hopeful(summaries, members, stretch, threshold, scratch))
+    scratch.release(summaries, copied)
+
+    chosen = texts.join(Dimension(hopeful, "doc_id").join_side, "doc_id", "left_semi")
+    whole = scratch.store(chosen.mapInArrow(partial(_whole_sets, n=n), "doc_id BIGINT, shingles ARRAY<BIGINT>"))
+    postings = whole.selectExpr("doc_id", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle")
+    rarity = F.least(F.floor(3 * F.log2("count")), F.lit(127)).alias("rarity")
+    shared = scratch.store(postings.groupBy("shingle").count().where("count > 1").select("shingle", rarity))
     sets = scratch.store(
-        shared.groupBy("bucket")
-        .cogroup(owners.groupBy("bucket"))
-        .applyInArrow(
-            lambda rows, docs: _sets(rows, docs, threshold), "doc_id BIGINT, n_shingles BIGINT, tokens ARRAY<BIGINT>"
-        )
+        attach(postings, Dimension(shared, "shingle", never_null=["shingle"], most_bytes=_BROADCAST_BYTES), how="inner")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.shiftleft("rarity", _HASH_BITS) + F.col("shingle"))).alias("tokens"))
+        .where(F.size("tokens").cast("long") * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
     )
-    scratch.release(summaries, copied, shared)
+    scratch.release(hopeful, whole, shared)
     return members, sets
 
 
-def _summaries(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", _BATCH_BYTES):
-        sets = shingle_sets(batch["text"], n)
-        documents = records(
-            doc_id=batch["doc_id"],
-            n_shingles=pa.array(map(len, sets), pa.int64()),
-            fingerprint=pa.array([blake2b(shingles, digest_size=16).digest() for shingles in sets]),
-        )
-        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        frequent = records(shingle=shingles, count=counts).filter(counts >= _FREQUENT_IN_BATCH)
-        yield pa.record_batch(
-            {"documents": lists([0, len(documents)], documents), "frequent": lists([0, len(frequent)], frequent)}
-        )
-
+def _hopeful(
+    summaries: DataFrame, members: DataFrame, stretch: Fraction, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """The ids of the representatives whose lowest shingles, a ``stretch`` of the set, don't rule out every link.
 
-def _hot_shingles(frequent: DataFrame, hot_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hot shingles and their tokens."""
-    totals = frequent.groupBy("shingle").agg(F.sum("count").alias("count")).where(F.col("count") >= hot_count)
-    hot = totals.orderBy(F.desc("count"), "shingle").limit(_MOST_HOT_SHINGLES).toArrow()
-    return hot["shingle"].to_numpy(), _tokens(hot["shingle"].to_numpy(), hot["count"].to_numpy())
-
-
-def _tokens(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    return np.minimum(3 * np.log2(frequencies), 127).astype(np.int64) << _HASH_BITS | shingles
-
-
-def _bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((scramble(keys.view(np.uint64)) >> 32) * buckets >> 32).astype(np.int32)
-
-
-def _packed(bucket: np.ndarray, tokens: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket. Postings keep their order, in which the ids compress well."""
-    order = np.sort(bucket.astype(np.int64) << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
-    offsets = run_offsets(bucket[order])
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[offsets[:-1]]],
-            "tokens": lists(offsets, tokens[order]),
-            "doc_ids": lists(offsets, doc_ids[order]),
-        }
-    )
+    A similar set lacks at most 1 - ``threshold`` of a set, and the lowest shingles that the two have in common
+    lie in both stretches. So the rest of a stretch must occur in others.
+    """
+    copies = Dimension(scratch.store(members.where("doc_id != representative").select("doc_id")), "doc_id")
+    originals = summaries.select("doc_id", "hashes").join(copies.join_side, "doc_id", "left_anti")
+    total = members.where("doc_id = representative").agg(F.sum("n_shingles")).first()[0] or 0
+    rest = stretch - (1 - threshold)
+    enough = F.col("shared") * rest.denominator >= F.col("n_shingles") * rest.numerator
+    return members.join(count_shared(originals, int(total * stretch)), "doc_id").where(enough).select("doc_id")
 
 
-def _unpacked(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return pc.list_flatten(postings["tokens"]).to_numpy(), pc.list_flatten(postings["doc_ids"]).to_numpy()
+def _summaries(batches: Iterator[pa.RecordBatch], n: int, share: Fraction) -> Iterator[pa.RecordBatch]:
+    """The size and a digest of each text's set, and its lowest ``share`` of shingles."""
+    for batch in bounded(batches, "text"):
+        sets = shingle_sets(batch["text"], n)
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_shingles": pa.array(map(len, sets), pa.int64()),
+                "fingerprint": pa.array([blake2b(shingles, digest_size=16).digest() for shingles in sets]),
+                "hashes": pa.array([shingles[: math.ceil(len(shingles) * share)].tobytes() for shingles in sets]),
+            }
+        )
 
 
-def _postings(batches: Iterator[pa.RecordBatch], n: int, buckets: int, hot: Broadcast) -> Iterator[pa.RecordBatch]:
-    hot_shingles, hot_tokens = hot.value
-    for batch in bounded(batches, "text", _BATCH_BYTES):
+def _whole_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text"):
         sets = shingle_sets(batch["text"], n)
-        tokens, doc_ids = np.concatenate(sets), np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
-        found = pc.index_in(tokens, pa.array(hot_shingles)).fill_null(-1).to_numpy()
-        is_hot = found >= 0
-        tokens[is_hot] = hot_tokens[found[is_hot]]
-        yield _packed(_bucket_of(np.where(is_hot, doc_ids, tokens), buckets), tokens, doc_ids)
-
-
-def _shared_postings(postings: pa.Table, buckets: int) -> pa.Table:
-    """Count a bucket's shingles, and send those that occur more than once back to their documents as tokens."""
-    shingles, doc_ids = _unpacked(postings)
-    _, inverse, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    is_hot = shingles >> _HASH_BITS > 0
-    shared = np.flatnonzero(is_hot | (counts > 1)[inverse])
-    tokens = np.where(is_hot[shared], shingles[shared], _tokens(shingles[shared], counts[inverse[shared]]))
-    return pa.table(_packed(_bucket_of(doc_ids[shared], buckets), tokens, doc_ids[shared]))
-
-
-def _sets(postings: pa.Table, owners: pa.Table, threshold: Fraction) -> pa.Table:
-    tokens, doc_ids = _unpacked(postings)
-    owner = pc.index_in(doc_ids, owners["doc_id"].combine_chunks()).fill_null(len(owners)).to_numpy()
-    counts = np.bincount(owner, minlength=len(owners) + 1)[:-1]
-    able = (counts > 0) & (counts * threshold.denominator >= owners["n_shingles"].to_numpy() * threshold.numerator)
-    wanted = np.flatnonzero(np.append(able, False)[owner])
-    tokens, offsets = tokens[wanted[np.argsort(owner[wanted])]], offsets_of(counts[able])
-    for start, end in pairwise(offsets.tolist()):
-        tokens[start:end].sort()
-    return owners.select(["doc_id", "n_shingles"]).filter(able).append_column("tokens", lists(offsets, tokens))
+        shingles = lists(offsets_of(list(map(len, sets))), np.concatenate(sets))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})

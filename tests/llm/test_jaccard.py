@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,8 +18,12 @@ from reelrate.llm import jaccard as join
 from reelrate.llm.components import connected_components
 from reelrate.llm.jaccard import near_duplicate_groups, overlap_bound, similar_pairs
 from reelrate.llm.queries import text_near_duplicates
+from reelrate.llm.shared_hashes import count_shared
+from reelrate.llm.shingles import rare_first_sets, shingle_sets
 from reelrate.operators.frames import small_table
+from reelrate.storage.scratch import Scratch
 from tests.llm.corpus import by_id, documents, prose, smallest_reachable, stored_texts
+from tests.work import measured
 
 
 def shingles(text: str | None, n: int) -> set[tuple[bytes, ...]]:
@@ -78,10 +86,62 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
 
 def test_groups_match_brute_force_with_hot_shingles_and_no_broadcasts(at_scale):
     texts = families(1)
-    found = near_duplicate_groups(documents(at_scale, texts).repartition(3), hot_count=30)
+    found = near_duplicate_groups(documents(at_scale, texts).repartition(3))
     assert rows_of(found) == brute_force(dict(enumerate(texts)))[0]
 
 
+@pytest.mark.parametrize("percent", [5, 50, 80])
+def test_no_link_is_lost_when_the_unshared_shingles_have_the_lowest_hashes(spark, percent):
+    rng, texts = random.Random(percent), []
+    for pair in range(150):
+        words = [f"p{pair}w{number}" for number in range(rng.randint(1, 60))]
+        words = [words[place] for place in np.argsort(np.concatenate(shingle_sets(pa.array(words), 1)))]
+        unshared = len(words) * (100 - percent) // 100
+        own = rng.randint(0, unshared)
+        texts += [" ".join(words[:own] + words[unshared:]), " ".join(words[own:])]
+    found = near_duplicate_groups(documents(spark, texts), n=1, threshold=percent / 100)
+    assert [row[2] for _, row in sorted(rows_of(found).items())] == [doc - doc % 2 for doc in range(300)]
+
+
+def shuffles_of(docs, folder):
+    with measured(docs.sparkSession, folder) as work, Scratch(docs.sparkSession) as scratch:
+        n_sets = rare_first_sets(docs, 1, Fraction(4, 5), scratch)[1].count()
+    return work, n_sets
+
+
+def test_exact_copies_send_no_shingles_and_unrelated_texts_only_a_stretch(spark, tmp_path):
+    texts = [" ".join(f"t{text}w{number}" for number in range(20_000)) for text in range(5)]
+    work, n_sets = shuffles_of(documents(spark, texts * 10), tmp_path / "log")
+    assert n_sets == 0 and work.bytes_shuffled < 0.3 * 8 * 5 * 20_000
+
+
+@pytest.mark.parametrize("fan_out_bits", [12, 4, 2])
+def test_shared_hashes_are_all_found_and_travel_in_long_rows_at_any_number_of_levels(
+    at_scale, monkeypatch, tmp_path, fan_out_bits
+):
+    monkeypatch.setattr("reelrate.llm.shared_hashes._FAN_OUT_BITS", fan_out_bits)
+    monkeypatch.setattr("reelrate.llm.shared_hashes._HASHES_PER_BUCKET", 400)
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 2**56, 60_000)
+    sets = {doc: np.unique([*pool[: doc % 3], *rng.choice(pool, doc % 50)]).astype(int) for doc in range(-900, 900)}
+    holders = Counter(np.concatenate(list(sets.values())))
+    rows = small_table(at_scale, [(doc, own.tobytes()) for doc, own in sets.items()], "doc_id BIGINT, hashes BINARY")
+    with measured(at_scale, tmp_path / "log") as work:
+        found = Counter(dict(count_shared(rows, holders.total()).collect()))
+    expected = Counter(doc for doc, own in sets.items() for value in own if holders[value] > 1)
+    assert found >= expected and (found - expected).total() < holders.total() / 100
+    *levels, _ = (records for _, records in sorted(work.shuffled.items()) if records)
+    assert len(levels) == -(-7 // fan_out_bits) and max(levels) <= 2**7 * 2**fan_out_bits
+
+
+def test_a_shingle_that_all_documents_have_is_spread_over_the_tasks(at_scale, tmp_path):
+    at_scale.conf.set("spark.sql.shuffle.partitions", "32")
+    at_scale.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    text = "concat_ws(' ', 'common', id, transform(sequence(1, 8), n -> concat(id div 2, '.', n))) AS text"
+    work, n_sets = shuffles_of(at_scale.range(8000).selectExpr("id AS doc_id", text), tmp_path / "log")
+    assert n_sets == 8000 and max(map(max, work.received.values())) < 8000
+
+
 def test_crowds_that_almost_link_are_told_apart_in_linear_work(at_scale, monkeypatch):
     compared, compare = [], join._with_overlap
 

@@ -9,11 +9,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelrate.llm import embedding_dedup
 from reelrate.llm.embedding_dedup import embedding_groups
 from reelrate.llm.hamming_search import nearest_codes, sign_code
 from reelrate.llm.queries import embedding_near_duplicates, nearest_sign_codes
 from reelrate.operators.frames import small_table
 from tests.llm.corpus import smallest_reachable
+from tests.work import measured
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 CODES = "vec_id BIGINT, code BINARY"
@@ -35,17 +37,59 @@ def all_pairs_neighbours(rows, queries, k):
     return sorted(found)
 
 
-def test_groups_match_all_pairs_across_many_tiles_with_a_crowd_of_copies(at_scale):
+@pytest.mark.parametrize(("tile_rows", "block_tiles", "sample_rows"), [(270, 64, 100), (50, 3, 100), (100, 1, 2)])
+def test_groups_match_all_pairs_across_many_tiles_with_a_crowd_of_copies(
+    at_scale, tile_rows, block_tiles, sample_rows
+):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(150, 24)) * 0.85 ** np.arange(24)
     matrix = centres[rng.integers(0, 150, 1800)] + rng.normal(0, 0.1, (1800, 24))
     matrix[:300], matrix[300:600] = matrix[-1], matrix[-2] + rng.normal(0, 0.01, (300, 24))
     ids, labels = rng.permutation(1800).tolist(), rng.integers(0, 4, 1800) // 3
     table = small_table(at_scale, list(zip(ids, matrix.tolist(), labels.tolist())), VECTORS)
-    found = embedding_groups(table, tile_rows=270, sample_rows=100)
+    found = embedding_groups(table, tile_rows=tile_rows, block_tiles=block_tiles, sample_rows=sample_rows)
     assert sorted(found.collect()) == all_pairs_groups(ids, matrix, labels, 0.93)
 
 
+def test_cosines_a_hair_from_the_threshold_are_decided_in_double_precision(spark):
+    rng, rows = np.random.default_rng(2), []
+    for pair in range(200):
+        (first, across), cosine = np.linalg.qr(rng.normal(size=(200, 2))).Q.T, 0.93 + (-1) ** pair * 1e-12
+        second = cosine * first + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, first.tolist(), 0), (2 * pair + 1, second.tolist(), 0)]
+    found = sorted(embedding_groups(small_table(spark, rows, VECTORS), tile_rows=64).collect())
+    assert [row.n_links for row in found] == [1, 1, 0, 0] * 100
+
+
+def test_very_long_vectors_change_no_other_row_and_no_tile_width(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    matrix, long = rng.normal(size=(300, 3)), rng.normal(size=60_000)
+    rows = [(vec, vector, 1) for vec, vector in enumerate(matrix.tolist())]
+    rows += [(300, long.tolist(), 1), (301, long.tolist(), 2), (302, (long + 0.1).tolist(), 2)]
+    with measured(spark, tmp_path / "log") as work:
+        found = sorted(embedding_groups(small_table(spark, rows, VECTORS)).collect())
+    assert found[:300] == all_pairs_groups(list(range(300)), matrix, np.ones(300), 0.93)
+    assert found[300:] == [(300, 0, 300, True), (301, 1, 301, True), (302, 1, 301, False)]
+    assert work.bytes_shuffled < 5 * 3 * long.nbytes
+
+
+def test_blocks_and_their_boxes_cut_the_tiles_that_travel(at_scale, monkeypatch):
+    sent, meetings = [], embedding_dedup._meetings
+
+    def counting(tiles, reach):
+        sent.append(meetings(tiles, reach).join(tiles, "block").count() / tiles.count())
+        return meetings(tiles, reach)
+
+    monkeypatch.setattr(embedding_dedup, "_meetings", counting)
+    rng = np.random.default_rng(4)
+    for width, block_tiles in [(64, 1), (64, 8), (3, 1)]:
+        matrix = rng.normal(size=(3000, width))
+        table = small_table(at_scale, [(vec, vector, 0) for vec, vector in enumerate(matrix.tolist())], VECTORS)
+        found = embedding_groups(table, 0.9999, tile_rows=50, block_tiles=block_tiles)
+        assert sorted(found.collect()) == all_pairs_groups(list(range(3000)), matrix, np.zeros(3000), 0.9999)
+    assert sent[1] < sent[0] / 5 and sent[2] < sent[0] / 4
+
+
 def test_vectors_that_link_with_nothing_and_a_tie_at_the_threshold(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(vec, embedding, 1) for vec, embedding in enumerate(unusable * 2)]
@@ -70,6 +114,17 @@ def test_neighbours_match_all_pairs_with_ties_and_a_crowd_of_copies(at_scale, wi
     assert sorted(found.collect()) == all_pairs_neighbours(rows, queries, 5)
 
 
+def test_very_long_codes_are_searched_exactly_and_make_no_other_longer(spark, tmp_path):
+    rng = random.Random(5)
+    rows, long = [(vec, rng.randbytes(rng.choice([2, 2, 2, 3, 1]))) for vec in range(300)], rng.randbytes(7500)
+    rows += [(300, long), (301, long[:-1]), (302, rows[0][1].ljust(7000, b"\0") + b"\1")]
+    table, padded = small_table(spark, rows, CODES), [(vec, code.ljust(7500, b"\0")) for vec, code in rows]
+    with measured(spark, tmp_path / "log") as work:
+        found = sorted(nearest_codes(table, table.where("vec_id % 20 = 0"), 3).collect())
+    assert found == all_pairs_neighbours(padded, padded[::20], 3)
+    assert work.bytes_shuffled < len(rows) * len(long)
+
+
 def test_search_with_too_few_null_short_and_repeated_rows_and_none(spark):
     rows = [(1, b"\0\0"), (1, b"\0\0"), (2, b"\xff\xff"), (3, b"\x80"), (4, None), (None, b"\0\0")]
     table = small_table(spark, rows, CODES).selectExpr("*", "'clash' AS distance", "0 AS parts")
