@@ -67,11 +67,13 @@ class Dimension:
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """Count the bytes that a table of numbers, texts, vectors and arrays of numbers takes in memory."""
+    """Count the bytes that a table of numbers, texts, arrays of either, and vectors takes in memory."""
     sizes = [f"{8 * (len(rows.columns) + 2)}L"]
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif kind in ("array<string>", "array<binary>"):
+            sizes.append(f"coalesce(aggregate(`{name}`, 16L, (n, text) -> n + 16 + nvl(octet_length(text), 0)), 0)")
         elif kind.startswith("array"):
             sizes.append(f"coalesce(16 + 8L * array_size(`{name}`), 0)")
         elif kind == "vector":
@@ -146,6 +148,11 @@ def attach(rows: DataFrame, *dimensions: Dimension, how: str = "left") -> DataFr
     return Facts(rows).attach(*dimensions, how=how)
 
 
+def join_matches(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """An inner join with a table that may have several rows per key, balanced as :func:`attach` is."""
+    return Facts(rows).attach(Dimension(table, *keys, never_null=keys), how="inner")
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, never_null: Collection[str] = ()
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrate.operators.frames import small_table
-from reelrate.operators.lookup import BROADCAST_BYTES_SETTING, Dimension, attach, measure_bytes
+from reelrate.operators.lookup import BROADCAST_BYTES_SETTING, Dimension, attach, join_matches, measure_bytes
 
 N_ROWS = 30_000
 
@@ -58,6 +58,19 @@ def test_a_table_is_broadcast_only_within_the_measured_limit(spark):
     assert Dimension(table, "id").broadcast_side is None
 
 
+def test_the_texts_inside_an_array_count_towards_the_size(spark):
+    table = small_table(spark, [(["x" * 5000, None, "y" * 5000],), (None,)], "words ARRAY<STRING>")
+    assert 10_000 < measure_bytes(table) < 10_200
+
+
+def test_a_row_meets_each_of_several_matches_once_and_null_meets_none(at_scale):
+    rows, names, dimension = skewed(at_scale)
+    twice = dimension.rows.union(dimension.rows.withColumn("name", F.upper("name")))
+    keys = [key for (key,) in rows.collect() if key is not None and key in names]
+    expected = Counter((key, name) for key in keys for name in (names[key], names[key].upper()))
+    assert Counter(join_matches(rows, twice, "k").collect()) == expected
+
+
 def test_empty_sides(at_scale):
     rows, _, dimension = skewed(at_scale)
     assert attach(rows.where("k < 0"), dimension).count() == 0
