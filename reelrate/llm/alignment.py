@@ -12,7 +12,6 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from reelrate.llm.batches import BATCH_BYTES, Texts, bounded, lists, offsets_of, records, run_offsets, unfold
 from reelrate.llm.byte_tokens import ByteTokenizer, load_tokenizer, read_tokenizer
 from reelrate.llm.inputs import one_per_id
-from reelrate.operators.lookup import Dimension, attach
 from reelrate.storage.scratch import Scratch
 
 ID_BITS = 20
@@ -34,6 +32,7 @@ OUTPUTS = {
     "links": "ARRAY<STRUCT<pair: BIGINT, n_links: BIGINT>>",
 }
 _SEPARATORS = (",", "|", ";", "")
+_COMMON_PAIRS = 1 << 20
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, outputs: Sequence[str] = tuple(OUTPUTS)) -> DataFrame:
@@ -82,9 +81,9 @@ def with_link_scores(aligned: DataFrame) -> DataFrame:
     with Scratch(aligned.sparkSession) as scratch:
         stored = scratch.store(aligned.drop("n_links", "n_best", "count_sum"))
         pair = (F.shiftleft(F.col("a_id").cast("long"), ID_BITS) + F.col("b_id")).alias("pair")
-        counts = Dimension(pair_counts(stored).select(pair, "n_documents", "is_best"), "pair", never_null=["pair"])
+        counts = pair_counts(stored).select(pair, "n_documents", "is_best")
         scores = (
-            attach(stored.select("doc_id", F.inline("links")), counts)
+            _with_counts(stored.select("doc_id", F.inline("links")), counts)
             .groupBy("doc_id")
             .agg(
                 F.sum("n_links").alias("n_links"),
@@ -105,6 +104,19 @@ def coalesce(starts: np.ndarray, ends: np.ndarray, sides: np.ndarray) -> np.ndar
     return groups
 
 
+def _with_counts(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """Look up the pair of every link. The pairs grow with the corpus, but few of them make nearly all links.
+
+    No more than ``_COMMON_PAIRS`` can each have that share of the rows, so those are broadcast at any size.
+    Only the links of the others are shuffled, and none of these is a hot key.
+    """
+    total = counts.agg(F.sum("n_documents")).first()[0] or 0
+    is_common = F.col("n_documents") > total // _COMMON_PAIRS
+    common = F.broadcast(counts.where(is_common))
+    rare = links.join(common, "pair", "left_anti").join(counts.where(~is_common).hint("merge"), "pair")
+    return links.join(common, "pair").unionByName(rare)
+
+
 class _Side:
     """One tokenizer's tokens of a batch of texts, with their byte ranges in the texts laid end to end."""
 

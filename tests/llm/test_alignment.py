@@ -25,6 +25,7 @@ from reelrate.llm.byte_tokens import byte_level_alphabet, load_tokenizer, read_t
 from reelrate.llm.queries import ALIGNED_FILES, tokenizer_alignment, vocabulary_map
 from reelrate.operators.frames import small_table
 from tests.llm.corpus import by_id, documents, prose, stored_texts
+from tests.work import measured
 
 PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES]
 WIDE_SPACES = [chr(point) for point in (0x85, 0xA0, 0x1680, 0x2003, 0x205F, 0x3000)]
@@ -144,13 +145,19 @@ def test_a_group_that_never_closes_is_counted_without_listing_its_links(spark):
     assert sorted(with_link_scores(align_tokens(documents(spark, texts), *PATHS, ["links"])).collect()) == expected
 
 
-def test_scores_with_ties_and_a_crowd_of_copies_need_no_broadcast_of_the_counts(at_scale):
+@pytest.mark.parametrize(("common_pairs", "crowd_travels"), [(1, True), (200, False)])
+def test_scores_with_ties_and_a_crowd_of_copies_whose_links_travel_only_if_none_is_common(
+    at_scale, monkeypatch, tmp_path, common_pairs, crowd_travels
+):
+    monkeypatch.setattr("reelrate.llm.alignment._COMMON_PAIRS", common_pairs)
     rng = random.Random(2)
-    texts = [None, *(prose(rng, 15) for _ in range(100)), *["the " * 30 + "unbelievably"] * 1500]
+    texts = [None, *(prose(rng, 15) for _ in range(100)), *["the " * 30 + "a b c d e f g h i j unbelievably"] * 1500]
     aligned = align_tokens(documents(at_scale, texts), *PATHS, ["links"])
     rows, pairs = plain_results(dict(enumerate(texts)))
     assert max(Counter(a for a, *_, is_best in pairs if is_best).values()) > 1
-    assert sorted(with_link_scores(aligned).collect()) == [row[:-1] for row in rows]
+    with measured(at_scale, tmp_path / "log") as work:
+        assert sorted(with_link_scores(aligned).collect()) == [row[:-1] for row in rows]
+    assert (max(work.shuffled.values()) > 10 * 1500) == crowd_travels
     assert sorted(pair_counts(aligned).collect()) == pairs
 
 
