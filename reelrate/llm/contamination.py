@@ -6,7 +6,7 @@ Bounds on length and position then leave one stretch of the document per match,
 window word by word. Hashes only propose candidates; the result is exact.
 
 The benchmark may be of any size. Tasks get a Bloom filter of it, and of the corpus only the few words around
-each occurrence of a prefix are shuffled.
+each occurrence of a prefix are shuffled. The occurrences of a passage that many documents quote are spread out.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reelrate.llm.batches import GOLDEN, Texts, bounded, lists, offsets_of, records, scramble, unfold
 from reelrate.llm.bloom import bloom_filter, may_hold
 from reelrate.llm.inputs import one_per_id
+from reelrate.operators.lookup import join_matches
 from reelrate.storage.scratch import Scratch
 
 _SHINGLE_WORDS = 3
@@ -59,10 +60,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
         seen = scratch.store(texts.mapInArrow(look, f"doc_id BIGINT, n_words BIGINT, sightings {_SIGHTINGS}"))
         hits = scratch.store(_verified(seen.select("doc_id", "n_words", F.inline("sightings")), prefixes))
 
-        owners = scratch.store(windows.select("words", "item_id").where("item_id IS NOT NULL").distinct())
-        named = hits.join(owners, "words").groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("ids"))
+        named = _items_hit(hits, windows.join(prefixes, "words", "left_semi"), scratch)
         found = seen.drop("sightings").join(_spans(hits), "doc_id", "left").join(named, "doc_id", "left")
-        filled = "coalesce(n_hit, 0) AS n_hit", "coalesce(spans, array()) AS spans", "coalesce(ids, array()) AS item_ids"
+        filled = "nvl(n_hit, 0) AS n_hit", "nvl(spans, array()) AS spans", "nvl(item_ids, array()) AS item_ids"
         return scratch.keep(found.selectExpr("doc_id", "n_words", *filled))
 
 
@@ -93,7 +93,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, sizes: Sequence[int], scratc
 def _verified(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
     """``doc_id, start, end, words`` for every occurrence of a window."""
     return (
-        sightings.join(prefixes, "shingle")
+        join_matches(sightings, prefixes, "shingle")
         .where("size(words) <= n_words")
         .where("offset <= position AND size(words) - offset <= n_words - position")
         .where("if(offset <= before, slice(context, int(before - offset) + 1, size(words)) = words, false)")
@@ -101,6 +101,13 @@ def _verified(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _items_hit(hits: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per document, the ``item_ids`` of the windows that occur in it."""
+    owners = scratch.store(windows.select("words", "item_id").where("item_id IS NOT NULL").distinct())
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    return join_matches(hits.select("doc_id", "words"), owners, "words").groupBy("doc_id").agg(item_ids)
+
+
 def _spans(hits: DataFrame) -> DataFrame:
     """Merge each document's occurrences where they overlap or touch."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

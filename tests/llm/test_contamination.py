@@ -17,6 +17,7 @@ from reelrate.llm.contamination import find_contamination, without_spans
 from reelrate.llm.queries import benchmark_contamination
 from reelrate.operators.frames import small_table
 from tests.llm.corpus import documents, prose, stored_texts
+from tests.work import measured
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -97,6 +98,16 @@ def test_a_phrase_that_all_items_and_documents_share_is_not_joined_on(at_scale,
     assert candidates == [200]
 
 
+def test_a_passage_that_half_the_documents_quote_is_spread_over_the_tasks(at_scale, tmp_path):
+    at_scale.conf.set("spark.sql.shuffle.partitions", "16")
+    docs = at_scale.range(20_000).selectExpr("id AS doc_id", "concat(id, if(id % 2 = 0, ' a b c d', '')) AS text")
+    items = small_table(at_scale, [(1, "a b c d"), (2, "A, B, C, D"), (3, "b c e")], ITEMS)
+    with measured(at_scale, tmp_path / "log") as work:
+        rows = sorted(find_contamination(docs, items).collect())
+    assert rows == [(doc, 1, 0, [], []) if doc % 2 else (doc, 5, 4, [(1, 5)], [1, 2]) for doc in range(20_000)]
+    assert max(map(max, work.received.values())) < 5000
+
+
 def test_invalid_bytes_missing_and_repeated_ids_clashing_columns_and_empty_tables(spark):
     # Two texts are corrupted on purpose.
     rows = [(1, b"a \xff b"), (1, b"a \xff b"), (2, b"a \xfe b"), (None, b"a \xff b")]
