@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrate.llm.batches import BATCH_BYTES, Texts, bounded, lists, offsets_of, records, run_offsets, unfold
+from reelrate.llm.batches import Texts, bounded, lists, offsets_of, records, run_offsets, unfold
 from reelrate.llm.byte_tokens import ByteTokenizer, load_tokenizer, read_tokenizer
 from reelrate.llm.inputs import one_per_id
 from reelrate.storage.scratch import Scratch
@@ -33,6 +33,7 @@ OUTPUTS = {
 }
 _SEPARATORS = (",", "|", ";", "")
 _COMMON_PAIRS = 1 << 20
+_BATCH_BYTES = 1 << 18  # the intervals and links of a batch take about a hundred times its bytes
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str, outputs: Sequence[str] = tuple(OUTPUTS)) -> DataFrame:
@@ -207,7 +208,7 @@ def _distinct(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _aligned(batches: Iterator[pa.RecordBatch], shared: Broadcast, outputs: list[str]) -> Iterator[pa.RecordBatch]:
     state = shared.value
-    for batch in bounded(batches, "text", BATCH_BYTES):
+    for batch in bounded(batches, "text", _BATCH_BYTES):
         if "aligner" not in state:
             state["aligner"] = _Aligner(state["files"])
         found = _Alignment(state["aligner"], Texts.of(batch["text"]))
