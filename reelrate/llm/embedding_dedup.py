@@ -65,16 +65,25 @@ def embedding_groups(
         tiles = scratch.store(_tiled(paired, sizes, axes, tile_rows, block_tiles))
         found = scratch.store(_compared(tiles, axes, threshold, scratch))
         components = connected_components(found.select("representative", "root"))
-        links = scratch.keep(found.groupBy("representative").agg(F.sum("links").alias("links")))
-        copied = scratch.keep(distinct.where("copies > 1"))
-    members = rows.join(copied, ["label", "embedding"], "left").select(
-        "vec_id", F.coalesce("representative", "vec_id").alias("representative"), "copies"
-    )
-    return with_component(members, "representative", components).join(links, "representative", "left").selectExpr(
-        "vec_id",
-        "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
-        "component_id",
-        "vec_id = component_id AS kept",
+        links = found.groupBy("representative").agg(F.sum("links").alias("links"))
+        linked = scratch.keep(with_component(links, "representative", components, "component"))
+        return _per_row(rows, distinct, linked, scratch)
+
+
+def _per_row(rows: DataFrame, distinct: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give every row the outcome of its vector. Copies, of which there may be any number, take one balanced join."""
+    keys = "label", "embedding"
+    outcome = "nvl(links, 0) + copies - 1 AS n_links", "nvl(component, representative) AS component_id"
+    copied = distinct.where("copies > 1").join(linked, "representative", "left").selectExpr(*keys, *outcome)
+    return (
+        attach(rows, Dimension(scratch.keep(copied), *keys, never_null=keys))
+        .join(linked.withColumnRenamed("representative", "vec_id"), "vec_id", "left")
+        .selectExpr(
+            "vec_id",
+            "coalesce(n_links, links, 0) AS n_links",
+            "coalesce(component_id, component, vec_id) AS component_id",
+        )
+        .withColumn("kept", F.expr("vec_id = component_id"))
     )
 
 

@@ -51,6 +51,21 @@ def test_groups_match_all_pairs_across_many_tiles_with_a_crowd_of_copies(
     assert sorted(found.collect()) == all_pairs_groups(ids, matrix, labels, 0.93)
 
 
+def test_no_task_receives_all_copies_of_a_vector_that_fills_the_table(at_scale, tmp_path):
+    at_scale.conf.set("spark.sql.shuffle.partitions", "8")
+    rows = at_scale.range(30_000, numPartitions=4).selectExpr(
+        "id AS vec_id",
+        "CASE WHEN id = 0 THEN array(1D, 0.1D) WHEN id < 3 THEN array(0D, 1D) WHEN id = 3 THEN array(-1D, 0D)"
+        " ELSE array(1D, double(if(id % 2 = 0, '0', '-0'))) END AS embedding",
+        "0 AS label",
+    )
+    with measured(at_scale, tmp_path / "log") as work:
+        found = sorted(embedding_groups(rows).collect())
+    assert found[:4] == [(0, 29_996, 0, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert found[4:] == [(vec, 29_996, 0, False) for vec in range(4, 30_000)]
+    assert max(map(max, work.received.values())) < 12_000
+
+
 def test_cosines_a_hair_from_the_threshold_are_decided_in_double_precision(spark):
     rng, rows = np.random.default_rng(2), []
     for pair in range(200):
