@@ -33,7 +33,7 @@ def keep_unseen(rows: DataFrame, train: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def assign_splits(
-    draw: DataFrame, keys: Sequence[str], held_out: str, cold: str, source: DataFrame | None = None
+    draw: DataFrame, keys: Sequence[str], held_out: Column | str, cold: str, source: DataFrame | None = None
 ) -> DataFrame:
     """Add ``split_name`` to a draw.
 

@@ -3,7 +3,8 @@
 The strata are the right-closed intervals between the distinct extremes and quartiles of a label.
 ``sampleBy`` gives approximate sizes and follows the partitioning. Here every row gets a seeded hash
 as its ticket, and each stratum draws its lowest tickets. The strata are not sorted for that: a count
-per first byte of the ticket shows where the quota runs out, and only the rows there are ranked.
+per first byte of the ticket shows where the quota runs out, and only the rows there are ranked. Several
+parts, such as folds, are consecutive runs of the same tickets, so they need no further shuffle of all rows.
 """
 
 from __future__ import annotations
@@ -40,9 +41,29 @@ def draw_at_random(
     takes the one shuffle of the rows. That shuffle can also bring them the columns of a ``dimension``,
     which have no bearing on the draw.
     """
+    return _as_draw(deal_at_random(rows, label, [share], seed, dimension))
+
+
+def deal_at_random(
+    rows: DataFrame, label: str, shares: Sequence[Fraction | float], seed: int, dimension: Dimension | None = None
+) -> DataFrame:
+    """Add ``stratum`` and ``part``: the place in ``shares`` of the part that takes a row, or their number for the rest.
+
+    The first j parts of a stratum together have ceil(n * their shares) rows, so no part is a whole row away
+    from its share. Parts nest: those j hold just the rows that :func:`draw_at_random` draws with their summed
+    share and the same seed. A test set therefore stays what it was when a tuning set is added after it.
+    """
+    bounds = _bounds(shares)
     ticket = F.xxhash64(F.lit(seed), *rows.columns, "_copy")
     ticketed = _numbered_copies(Facts(rows).count_copies("_copies", dimension), F.shiftright(ticket, 56).cast("int"))
-    return _draw_lowest(ticketed, label, share, [ticket]).drop("_copy")
+    return _deal_in_order(ticketed, label, bounds, [ticket]).drop("_copy")
+
+
+def deal_folds(rows: DataFrame, label: str, n_folds: int, seed: int) -> DataFrame:
+    """Add ``stratum`` and a ``fold`` from 0. Within a stratum, the sizes of the folds differ by at most one."""
+    if n_folds < 2:
+        raise ValueError(f"there must be at least two folds, not {n_folds}")
+    return deal_at_random(rows, label, [Fraction(1, n_folds)] * (n_folds - 1), seed).withColumnRenamed("part", "fold")
 
 
 def draw_by_md5(
@@ -60,11 +81,12 @@ def draw_by_md5(
     digests cost more than all that follows, so the rows are stored with their :func:`md5_byte`, unless
     they come with it in the column ``stored_byte``.
     """
+    bounds = _bounds([share])
     if stored_byte is None:
         ticketed = materialize(rows.withColumn("_byte", md5_byte(seed, hashed)))
     else:
         ticketed = rows.withColumnRenamed(stored_byte, "_byte")
-    return _draw_lowest(ticketed, label, share, [_md5(seed, hashed), *then])
+    return _as_draw(_deal_in_order(ticketed, label, bounds, [_md5(seed, hashed), *then]))
 
 
 def md5_byte(seed: int, hashed: Sequence[str]) -> Column:
@@ -96,20 +118,36 @@ def _numbered_copies(groups: DataFrame, byte: Column) -> DataFrame:
     return ticketed.drop("_copies")
 
 
-def _draw_lowest(ticketed: DataFrame, label: str, share: Fraction, order: Sequence[Column | str]) -> DataFrame:
-    """Draw the rows that come first in ``order``, whose leading byte is in the column ``_byte``."""
-    share = Fraction(str(share))
-    if not 0 < share <= 1:
-        raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
+def _bounds(shares: Sequence[Fraction | float]) -> list[Fraction]:
+    """The exact share of a stratum at which each part ends."""
+    exact = [Fraction(str(share)) for share in shares]
+    if min(exact, default=0) <= 0 or sum(exact) > 1:
+        raise ValueError(f"a share to draw must be above 0 and all together at most 1, not {list(map(str, exact))}")
+    return list(accumulate(exact))
+
+
+def _as_draw(dealt: DataFrame) -> DataFrame:
+    """Turn the last column, the part, into ``drawn``."""
+    named = dealt.toDF(*dealt.columns[:-1], "drawn")
+    return named.withColumn("drawn", F.col("drawn") == 0)
+
+
+def _deal_in_order(
+    ticketed: DataFrame, label: str, bounds: Sequence[Fraction], order: Sequence[Column | str]
+) -> DataFrame:
+    """Cut every stratum at ``bounds`` along ``order``, whose leading byte is in the column ``_byte``."""
     stratum, cells = _strata(ticketed.groupBy(label, "_byte").agg(F.count("*").alias("n")), label)
-    last_byte, still_needed = _where_quotas_end(cells, share)
+    ends = [_where_quotas_end(cells, bound) for bound in bounds]
+    at_an_end = F.expr(" OR ".join(f"_byte = {byte}" for byte, _ in ends))
+    by_byte = " + ".join(f"int(_byte > {byte})" for byte, _ in ends)
+    by_rank = " + ".join(f"int(_byte = {byte} AND _rank > {needed})" for byte, needed in ends)
 
     marked = ticketed.withColumn("stratum", stratum)
-    settled = marked.where(f"_byte != {last_byte}").withColumn("drawn", F.expr(f"_byte < {last_byte}"))
-    ranked = with_row_numbers(marked.where(f"_byte = {last_byte}"), order, "_rank", by=["stratum"])
-    decided = ranked.withColumn("drawn", F.expr(f"_rank <= {still_needed}"))
-    columns = [*ticketed.drop("_byte").columns, "stratum", "drawn"]
-    return settled.select(*columns).unionByName(materialize(decided.select(*columns)))
+    columns = [*ticketed.drop("_byte").columns, "stratum"]
+    settled = marked.where(~at_an_end).select(*columns, F.expr(f"{by_byte} AS _part"))
+    ranked = with_row_numbers(marked.where(at_an_end), order, "_rank", by=["stratum", "_byte"])
+    decided = materialize(ranked.select(*columns, F.expr(f"{by_byte} + {by_rank} AS _part")))
+    return settled.unionByName(decided).toDF(*columns, "part")
 
 
 def _strata(counts: DataFrame, label: str) -> tuple[Column, list[tuple[int, int, int]]]:

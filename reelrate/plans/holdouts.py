@@ -21,7 +21,7 @@ from reelrate.features import catalogue_for, with_features
 from reelrate.operators.coverage import assign_splits
 from reelrate.operators.frames import union_all
 from reelrate.operators.lookup import Dimension, attach
-from reelrate.operators.sampling import draw_at_random
+from reelrate.operators.sampling import deal_at_random, draw_at_random
 from reelrate.operators.support import mutual_support
 from reelrate.sources.tables import MOVIES, PACKAGED_RATINGS, RATINGS, VOTE_COLUMNS, paths, rated
 from reelrate.storage.job_folder import JobFolder
@@ -76,6 +76,37 @@ def holdout_drop_cold(
     return job.table("split", split, partition_by="split_name")
 
 
+def holdout_three_way(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = VALIDATION_SEED,
+    test_share: Fraction | float = VALIDATION_SHARE,
+    tuning_share: Fraction | float = VALIDATION_SHARE,
+    drop_cold: bool = False,
+) -> DataFrame:
+    """Split the ratings 80/10/10, so that the rows that choose a penalty are not those that measure its error.
+
+    The rows drawn for the test are those that :func:`holdout_return_cold` draws. A test or tuning row whose
+    movie, user, week or genres no undrawn row has goes back to training, or is dropped with ``drop_cold``.
+    Writes and returns ``split``, which has a partition per ``split_name``.
+    """
+    settings = {"seed": seed, "shares": [float(test_share), float(tuning_share)], "drop_cold": drop_cold}
+    job = JobFolder(spark, "holdout_three_way", output_dir, paths(data_dir, RATINGS, MOVIES), **settings)
+
+    def split() -> DataFrame:
+        votes = rated(RATINGS.read(spark, data_dir))
+        genres = catalogue_for(votes, MOVIES.read(spark, data_dir), ["genres"])
+        dealt = deal_at_random(votes, "rating", [test_share, tuning_share], seed, genres)
+        draw = dealt.selectExpr("*", "array('test', 'tuning', 'train')[part] AS drawn_for", "part < 2 AS drawn")
+        cold = "dropped" if drop_cold else "train"
+        named = assign_splits(_dated(draw), MOVIE_USER_WEEK, F.col("drawn_for"), cold, source=_dated(votes))
+        return named.select(*VOTE_COLUMNS, "rating_week", "genres", "drawn_for", "split_name")
+
+    return job.table("split", split, partition_by="split_name")
+
+
 def _dated(votes: DataFrame) -> DataFrame:
     return with_features(votes, None, ["rating_week"])
 

@@ -16,3 +16,9 @@ HOLDOUT_DROP_COLD = f"""
 SELECT user_id, movie_id, rating, rated_at, rating_week, genres,
        CASE WHEN NOT drawn THEN 'train' WHEN known THEN 'test' ELSE 'dropped' END AS split_name
 FROM {sql.drawn_in_order(_PACKAGED_VOTES, "ticket", 5, sql.MOVIE_USER_WEEK_GENRES)}"""
+
+HOLDOUT_THREE_WAY = f"""
+SELECT user_id, movie_id, rating, rated_at, rating_week, genres,
+       CASE WHEN place <= ceil(stratum_rows / 10) THEN 'test' WHEN drawn THEN 'tuning' ELSE 'train' END AS drawn_for,
+       if(known, drawn_for, 'train') AS split_name
+FROM {sql.drawn_in_order(_VOTES, "ticket", 5, sql.MOVIE_USER_WEEK_GENRES)}"""

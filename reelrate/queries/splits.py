@@ -10,7 +10,7 @@ from reelrate.defaults import MOVIE_USER, MOVIE_USER_WEEK, VALIDATION_SEED, VALI
 from reelrate.features import movie_cells, with_features
 from reelrate.operators.coverage import flag_unseen, keep_known, keep_unseen
 from reelrate.operators.nearest import with_nearest
-from reelrate.operators.sampling import draw_at_random
+from reelrate.operators.sampling import deal_folds, draw_at_random
 from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATINGS, rated
 
 
@@ -22,6 +22,11 @@ def stratified_split(
     return draw.withColumnRenamed("drawn", "held_out")
 
 
+def stratified_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 5, seed: int = VALIDATION_SEED) -> DataFrame:
+    """Every rated row with its stratum of the rating and one of five random folds, equally large in each stratum."""
+    return deal_folds(rated(RATINGS.read(spark, data_dir)), "rating", n_folds, seed)
+
+
 def keep_known_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe rows that the four-effect model can score: training has their movie, user, week and genres."""
     known = keep_known(*_probe_and_train(spark, data_dir), MOVIE_USER_WEEK)

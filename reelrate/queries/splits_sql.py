@@ -7,6 +7,11 @@ STRATIFIED_SPLIT = f"""
 SELECT user_id, movie_id, rating, rated_at, CAST(stratum AS INTEGER) AS stratum, drawn AS held_out
 FROM {sql.drawn_in_order(ticketed(sql.TRAIN, 1, sql.VOTE_COLUMNS), "ticket", 10)}"""
 
+STRATIFIED_FOLDS = f"""
+SELECT user_id, movie_id, rating, rated_at, CAST(stratum AS INTEGER) AS stratum,
+       CAST((place - 1) * 5 // stratum_rows AS INTEGER) AS fold
+FROM {sql.drawn_in_order(ticketed(sql.TRAIN, 1, sql.VOTE_COLUMNS), "ticket", 5)}"""
+
 KEEP_KNOWN_KEYS = f"""
 WITH train AS MATERIALIZED (SELECT * FROM {sql.featured(sql.TRAIN)})
 SELECT probe_id, user_id, movie_id, rating, rating_week, genres FROM {sql.featured("probe_ratings")} p

@@ -185,7 +185,7 @@ def held_out(rows: str, seed: int, one_in: int, keys: Sequence[str]) -> str:
 
 
 def drawn_in_order(rows: str, order: str, one_in: int, keys: Sequence[str] = ()) -> str:
-    """Like :func:`held_out`, drawing the rows that come first in ``order``. Also adds ``stratum``."""
+    """Like :func:`held_out`, drawing the rows that come first in ``order``. Adds ``stratum`` and a ``place`` in it."""
     known = " AND ".join(
         f"EXISTS (SELECT 1 FROM draw t WHERE NOT t.drawn AND t.{key} IS NOT DISTINCT FROM d.{key})" for key in keys
     )
@@ -196,6 +196,7 @@ def drawn_in_order(rows: str, order: str, one_in: int, keys: Sequence[str] = ())
             SELECT * EXCLUDE (points), greatest(len(list_filter(points, lambda point: point < rating)), 1) AS stratum
             FROM (SELECT *, (SELECT points FROM cuts) AS points FROM votes)),
         draw AS MATERIALIZED (
-            SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY {order})
-                <= ceil(count(*) OVER (PARTITION BY stratum) / {one_in}) AS drawn FROM strata)
+            SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY {order}) AS place,
+                   count(*) OVER (PARTITION BY stratum) AS stratum_rows, place <= ceil(stratum_rows / {one_in}) AS drawn
+            FROM strata)
         SELECT *, {known or "true"} AS known FROM draw d)"""

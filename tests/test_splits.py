@@ -14,10 +14,10 @@ import pytest
 from reelrate.operators.coverage import keep_known, rows_not_in
 from reelrate.operators.frames import small_table
 from reelrate.operators.lookup import Dimension, Facts
-from reelrate.operators.sampling import draw_at_random, draw_by_md5
+from reelrate.operators.sampling import deal_at_random, deal_folds, draw_at_random, draw_by_md5
 from reelrate.operators.support import group_means
-from reelrate.plans.holdouts import holdout_drop_cold, holdout_return_cold, mutual_support_filter
-from reelrate.queries.splits import stratified_split
+from reelrate.plans.holdouts import holdout_drop_cold, holdout_return_cold, holdout_three_way, mutual_support_filter
+from reelrate.queries.splits import stratified_folds, stratified_split
 from reelrate.sources.tables import RATINGS, VOTE_COLUMNS, rated
 from reelrate.sql_tickets import ticketed
 from tests.compare import assert_same_table, run_sql, statement_of
@@ -59,7 +59,14 @@ def test_stratified_split_is_exact_fair_and_independent_of_the_layout(spark, at_
 
 
 @pytest.mark.parametrize(
-    ("query", "in_all"), [(stratified_split, 1.1), (holdout_return_cold, 1.6), (holdout_drop_cold, 2.2)]
+    ("query", "in_all"),
+    [
+        (stratified_split, 1.1),
+        (stratified_folds, 1.1),
+        (holdout_return_cold, 1.6),
+        (holdout_drop_cold, 2.2),
+        (holdout_three_way, 2.2),
+    ],
 )
 def test_without_broadcasts_the_rows_are_shuffled_once(at_scale, data_root, tmp_path, query, in_all):
     with measured(at_scale, tmp_path / "log") as work:
@@ -143,6 +150,42 @@ def test_cold_rows_return_to_training(at_scale, odd_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "split/split_name=train")) == (~held_out).sum()
 
 
+def test_parts_are_runs_of_the_tickets_even_where_several_end_in_one_byte(at_scale):
+    rows = at_scale.range(3000, numPartitions=3).selectExpr("id", "double(id % 7 div 2) AS rating")
+    shares = [Fraction(1, 3), Fraction(1, 5000), Fraction(1, 1000), Fraction(1, 1000), Fraction(1, 2)]
+    dealt = deal_at_random(rows, "rating", shares, 4).selectExpr("*", "xxhash64(4, id, rating, 1L) AS ticket")
+    result = dealt.toPandas().sort_values("ticket")
+    assert sorted(result.id) == list(range(3000)) and (result.stratum == strata(result.rating)).all()
+    for _, parts in result.groupby("stratum").part:
+        ends = [math.ceil(len(parts) * bound) for bound in np.cumsum(shares)]
+        assert list(parts) == list(np.searchsorted(ends, np.arange(len(parts)), "right"))
+
+
+@pytest.mark.parametrize(("n_rows", "sizes"), [(0, []), (3, [1, 1, 1]), (20_003, [4000, 4000, 4001, 4001, 4001])])
+def test_copies_of_one_row_are_dealt_evenly_into_folds(spark, n_rows, sizes):
+    folds = deal_folds(spark.range(n_rows).selectExpr("4D AS rating"), "rating", 5, 1)
+    assert sorted(size for _, size in folds.groupBy("fold").count().collect()) == sizes
+
+
+@pytest.mark.parametrize("shares", [[], [0.5, 0], [0.7, 0.4], [-0.1]])
+def test_impossible_shares_are_refused(spark, shares):
+    with pytest.raises(ValueError, match="share"):
+        deal_at_random(spark.range(1), "id", shares, 1)
+
+
+def test_a_tuning_set_leaves_the_test_draw_as_it_was(spark, odd_dir, tmp_path):
+    result = holdout_three_way(spark, odd_dir, str(tmp_path), tuning_share=0.15, drop_cold=True).toPandas()
+    drawn = result.drawn_for != "train"
+    assert_exact_draw(result, drawn, read_rated(odd_dir), 4)
+    assert (result.split_name == result.drawn_for.where(is_known(result, drawn), "dropped")).all()
+    assert set(result.split_name) == {"train", "tuning", "test", "dropped"}
+    assert len(pd.read_parquet(tmp_path / "split/split_name=tuning")) == (result.split_name == "tuning").sum()
+
+    two_way, columns = run_sql(statement_of(holdout_return_cold), odd_dir).to_pandas(), list(VOTE_COLUMNS)
+    tests = result[result.drawn_for == "test"], two_way[two_way.drawn]
+    pd.testing.assert_frame_equal(*(rows[columns].sort_values(columns, ignore_index=True) for rows in tests))
+
+
 def test_cold_rows_are_dropped(spark, odd_dir):
     result = holdout_drop_cold(spark, odd_dir).toPandas()
     drawn = result.split_name != "train"
