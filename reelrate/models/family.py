@@ -121,13 +121,13 @@ class ModelFamily:
         """Join all fitted tables. With ``how="inner"``, only rows that every model can score remain."""
         return attach_nearest(rows, list(self._tables.values()), self.nearest, how)
 
-    def errors(self, rows: DataFrame) -> DataFrame:
-        """Score all models in one pass: ``(position, n_rows, n_scored, rmse, penalty)``, as in ``specs``."""
+    def errors(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Score all models in one pass: ``(*by, position, n_rows, n_scored, rmse, penalty)``, as in ``specs``."""
         scorable = [
             " AND ".join(["true", *(f"{self.support(term)} IS NOT NULL" for term in spec.prefixes())])
             for spec in self.specs
         ]
-        table = error_table(self.attach(rows), list(map(self._prediction, self.specs)), scorable, self.label)
+        table = error_table(self.attach(rows), list(map(self._prediction, self.specs)), scorable, self.label, by)
         return table.withColumn("penalty", F.expr(f"{sql_doubles(spec.penalty for spec in self.specs)}[position]"))
 
     def _effect(self, spec: Spec) -> Term:

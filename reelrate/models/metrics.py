@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrate.operators.sums import Term, many_sums
 
 # Errors that agree to this many decimals differ only by the order in which rows were summed.
-_ERROR_DECIMALS = 12
+ERROR_DECIMALS = 12
 
 
 def rmse(prediction: Column | str | float | None, label: str = "rating") -> Column:
@@ -51,7 +51,7 @@ def strictly(errors: DataFrame) -> DataFrame:
 
 def best_first(*penalties: str) -> list[Column]:
     """The order of candidates: lowest error first, and the smallest penalties on ties."""
-    return [F.round("rmse", _ERROR_DECIMALS).asc_nulls_last(), *map(F.col, penalties)]
+    return [F.round("rmse", ERROR_DECIMALS).asc_nulls_last(), *map(F.col, penalties)]
 
 
 def mark_best(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:

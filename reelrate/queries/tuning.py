@@ -15,9 +15,11 @@ from reelrate.defaults import (
     MOVIE_USER_WEEK_GENRES,
     PENALTY,
     PENALTY_GRID,
+    VALIDATION_SEED,
     model_name,
 )
 from reelrate.features import training_table
+from reelrate.models.confidence import cross_validate_stratified, sweep_with_confidence
 from reelrate.models.family import Spec
 from reelrate.models.lineup import PLAIN_MODELS, REGULARIZED_MOVIE, leaderboard, score_lineup, tuned
 from reelrate.models.metrics import mark_best
@@ -62,6 +64,26 @@ def cross_validated_penalty(
     return cross_validate(RATINGS.read(spark, data_dir), n_folds, grid)
 
 
+def penalty_confidence(
+    spark: SparkSession, data_dir: str, *, keys: Sequence[str] = MOVIE_USER_AGE, grid: Sequence[float] = PENALTY_GRID
+) -> DataFrame:
+    """The movie, user and age model's tuning curve with standard errors, and which penalties may be the best."""
+    ratings, probe, movies = (table.read(spark, data_dir) for table in (RATINGS, PROBE_RATINGS, MOVIES))
+    return sweep_with_confidence(ratings, probe, keys, grid, movies)
+
+
+def stratified_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_folds: int = 5,
+    seed: int = VALIDATION_SEED,
+    grid: Sequence[float] = PENALTY_GRID,
+) -> DataFrame:
+    """The movie and user model's tuning curve over five stratified random folds, with its spread between them."""
+    return cross_validate_stratified(RATINGS.read(spark, data_dir), n_folds, grid, seed)
+
+
 def effect_order_comparison(spark: SparkSession, data_dir: str, *, penalty: float = PENALTY) -> DataFrame:
     """The probe error for each of the six orders in which movie, user and genres effects can be fitted."""
     keys = (*MOVIE_USER, "genres")

@@ -3,7 +3,7 @@
 from itertools import permutations
 
 from reelrate import sql_fragments as sql
-from reelrate.queries.splits_sql import KEEP_KNOWN_KEYS
+from reelrate.queries.splits_sql import KEEP_KNOWN_KEYS, STRATIFIED_FOLDS
 
 _TRAIN = sql.featured(sql.TRAIN)
 _PROBE = sql.featured("probe_ratings")
@@ -47,6 +47,48 @@ SELECT *, {sql.IS_BEST} AS is_best FROM (
            sqrt(sum(n_scored * rmse * rmse) / sum(n_scored)) AS rmse
     FROM ({_FOLD_ERRORS}) GROUP BY penalty)"""
 
+
+def _jackknifed(groups: str) -> str:
+    """The curve of ``(grp, penalty, n, squared)``, and its spread when the groups are left out one by one."""
+    return f"""
+    WITH cells AS MATERIALIZED (SELECT * FROM ({groups}) WHERE n > 0),
+    curve AS MATERIALIZED (
+        SELECT *, {sql.IS_BEST} AS is_best FROM (
+            SELECT penalty, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_scored, sqrt(sum(squared) / sum(n)) AS rmse
+            FROM (SELECT unnest(CAST({sql.GRID} AS DOUBLE[])) AS penalty) LEFT JOIN cells USING (penalty)
+            GROUP BY penalty)),
+    replicates AS MATERIALIZED (
+        SELECT a.grp, penalty, sqrt(sum(b.squared) / sum(b.n)) AS rmse
+        FROM cells a JOIN cells b USING (penalty) WHERE a.grp <> b.grp GROUP BY ALL),
+    spread AS (
+        SELECT r.penalty, sqrt((count(*) - 1) * var_pop(r.rmse)) AS standard_error,
+               sqrt((count(*) - 1) * var_pop(r.rmse - best.rmse)) AS excess_error
+        FROM replicates r JOIN replicates best USING (grp)
+        WHERE best.penalty = (SELECT penalty FROM curve WHERE is_best) GROUP BY r.penalty)
+    SELECT *, round(excess - 2 * excess_error, 12) <= 0 AS is_plausible FROM (
+        SELECT penalty, n_scored, rmse, standard_error, rmse - (SELECT rmse FROM curve WHERE is_best) AS excess,
+               excess_error, is_best
+        FROM curve LEFT JOIN spread USING (penalty))"""
+
+
+PENALTY_CONFIDENCE = _jackknifed(f"""
+    WITH {sql.fitted(_TRAIN, sql.MOVIE_USER_AGE, sql.GRID)}
+    SELECT (user_id % 101 + 101) % 101 AS grp, penalty, count(prediction - rating) AS n,
+           sum(pow(prediction - rating, 2)) AS squared
+    FROM {sql.scored(_PROBE, sql.MOVIE_USER_AGE, sql.GRID)} GROUP BY ALL""")
+
+
+def _stratified_fold(fold: int) -> str:
+    train, test = (f"(SELECT * FROM folds WHERE fold {comparison} {fold})" for comparison in ("<>", "="))
+    return f"""
+    SELECT {fold} AS grp, penalty, n_scored AS n, n_scored * rmse * rmse AS squared
+    FROM {sql.errors(train, test, sql.MOVIE_USER, sql.GRID)}"""
+
+
+STRATIFIED_CROSS_VALIDATION = _jackknifed(
+    f"WITH folds AS MATERIALIZED ({STRATIFIED_FOLDS}) {' UNION ALL '.join(map(_stratified_fold, range(5)))}"
+)
+
 EFFECT_ORDER_COMPARISON = " UNION ALL ".join(
     f"SELECT '{'+'.join(keys).replace('_id', '')}' AS fit_order, n_scored, rmse FROM {sql.errors(_TRAIN, _PROBE, keys)}"
     for keys in permutations(("movie_id", "user_id", "genres"))
