@@ -6,7 +6,8 @@ Bounds on length and position then leave one stretch of the document per match,
 window word by word. Hashes only propose candidates; the result is exact.
 
 The benchmark may be of any size. Tasks get a Bloom filter of it, and of the corpus only the few words around
-each occurrence of a prefix are shuffled. The occurrences of a passage that many documents quote are spread out.
+each occurrence of a prefix are shuffled. The occurrences of a passage that many documents quote are spread out,
+and so are the items that share a phrase or a whole window, as those written from one template do.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from reelrate.llm.batches import GOLDEN, Texts, bounded, lists, offsets_of, records, scramble, unfold
 from reelrate.llm.bloom import bloom_filter, may_hold
 from reelrate.llm.inputs import one_per_id
-from reelrate.operators.lookup import join_matches
+from reelrate.operators.lookup import Dimension, attach, join_matches
 from reelrate.storage.scratch import Scratch
 
 _SHINGLE_WORDS = 3
+_ITEMS_PER_PIECE = 512
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 _WINDOW = "words ARRAY<BINARY>, shingles ARRAY<BIGINT>"
@@ -60,7 +62,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
         seen = scratch.store(texts.mapInArrow(look, f"doc_id BIGINT, n_words BIGINT, sightings {_SIGHTINGS}"))
         hits = scratch.store(_verified(seen.select("doc_id", "n_words", F.inline("sightings")), prefixes))
 
-        named = _items_hit(hits, windows.join(prefixes, "words", "left_semi"), scratch)
+        named = _items_hit(hits, attach(windows, _by("words", prefixes), how="left_semi"), scratch)
         found = seen.drop("sightings").join(_spans(hits), "doc_id", "left").join(named, "doc_id", "left")
         filled = "nvl(n_hit, 0) AS n_hit", "nvl(spans, array()) AS spans", "nvl(item_ids, array()) AS item_ids"
         return scratch.keep(found.selectExpr("doc_id", "n_words", *filled))
@@ -78,6 +80,10 @@ def without_spans(text: Column | str, spans: Column | str) -> Column:
     return F.when(text.isNotNull(), cut(text, spans).cast("string"))
 
 
+def _by(key: str, table: DataFrame) -> Dimension:
+    return Dimension(table, key, never_null=[key])
+
+
 def _prefixes(windows: DataFrame, texts: DataFrame, sizes: Sequence[int], scratch: Scratch) -> DataFrame:
     """``words, shingle, offset``: each distinct window's rarest shingle, unless the corpus lacks one of them."""
     placed = F.posexplode("shingles").alias("offset", "shingle")
@@ -86,7 +92,7 @@ def _prefixes(windows: DataFrame, texts: DataFrame, sizes: Sequence[int], scratc
     counted = texts.select("text").mapInArrow(count, "shingle BIGINT, n BIGINT")
     frequencies = scratch.store(counted.groupBy("shingle").agg(F.sum("n").alias("n")))
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("rarest")
-    chosen = shingles.join(frequencies, "shingle", "left").groupBy("words").agg(rarest)
+    chosen = attach(shingles, _by("shingle", frequencies)).groupBy("words").agg(rarest)
     return chosen.where("rarest.n > 0").select("words", "rarest.shingle", "rarest.offset")
 
 
@@ -102,10 +108,21 @@ def _verified(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _items_hit(hits: DataFrame, windows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per document, the ``item_ids`` of the windows that occur in it."""
+    """Per document, the ``item_ids`` of the windows that occur in it.
+
+    The items of a window that very many share are cut into pieces, each of which a document meets on its own.
+    """
     owners = scratch.store(windows.select("words", "item_id").where("item_id IS NOT NULL").distinct())
+    pieces = F.ceil(F.count("*") / _ITEMS_PER_PIECE).alias("pieces")
+    crowded = _by("words", scratch.store(owners.groupBy("words").agg(pieces).where("pieces > 1")))
+    quoted, keys = hits.select("doc_id", "words"), ["words"]
+    if not crowded.rows.isEmpty():
+        own, every = "pmod(xxhash64(item_id), nvl(pieces, 1))", "explode(sequence(0, nvl(pieces, 1) - 1))"
+        owners = scratch.store(attach(owners, crowded).selectExpr("words", "item_id", f"{own} AS piece"))
+        quoted = scratch.store(attach(quoted.distinct(), crowded).selectExpr("doc_id", "words", f"{every} AS piece"))
+        keys.append("piece")
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    return join_matches(hits.select("doc_id", "words"), owners, "words").groupBy("doc_id").agg(item_ids)
+    return join_matches(quoted, owners, *keys).groupBy("doc_id").agg(item_ids)
 
 
 def _spans(hits: DataFrame) -> DataFrame:

@@ -108,6 +108,16 @@ def test_a_passage_that_half_the_documents_quote_is_spread_over_the_tasks(at_sca
     assert max(map(max, work.received.values())) < 5000
 
 
+def test_a_phrase_and_a_window_that_crowd_the_benchmark_are_spread_over_the_tasks(at_scale, tmp_path):
+    at_scale.conf.set("spark.sql.shuffle.partitions", "16")
+    items = at_scale.range(24_000).selectExpr("id AS item_id", "concat('a b c ', if(id % 2 = 0, 0, id)) AS text")
+    docs = documents(at_scale, ["a b c 0 " * 300, "a b c 7", "a b c"])
+    with measured(at_scale, tmp_path / "log") as work:
+        rows = sorted(find_contamination(docs, items).select("doc_id", "n_hit", "item_ids").collect())
+    assert rows == [(0, 1200, list(range(0, 24_000, 2))), (1, 4, [7]), (2, 0, [])]
+    assert max(map(max, work.received.values())) < 6000
+
+
 def test_invalid_bytes_missing_and_repeated_ids_clashing_columns_and_empty_tables(spark):
     # Two texts are corrupted on purpose.
     rows = [(1, b"a \xff b"), (1, b"a \xff b"), (2, b"a \xfe b"), (None, b"a \xff b")]
