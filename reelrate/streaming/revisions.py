@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+STATE_SHARDS = 4096
+
 _WITHDRAWN = "double('-inf')"
 # In order of precedence. Nulls are replaced, since pandas would turn a column of integers that has one into doubles.
 _VOTE = {
@@ -18,14 +22,19 @@ _VOTE = {
 }
 
 
-def vote_changes(stream: DataFrame) -> DataFrame:
+def vote_changes(stream: DataFrame, shards: int = STATE_SHARDS) -> DataFrame:
     """``user_id, movie_id, rating, sign``: 1 for each vote that comes to stand, and -1 for the one it replaces.
 
     The latest ``rated_at`` of a user and movie wins, null being the earliest, and then the larger ``event_id``.
     A withdrawal is a vote with a null rating. Outdated and repeated events give no row. The state holds the one
     standing vote of each pair, and a storm of events on one pair is thinned out where it is read.
+
+    Spark calls Python once per key of the state, so the pairs are hashed into ``shards`` keys, at 40 bytes a
+    pair. A batch rewrites the shards that it touches; choose enough of them to keep each to some ten thousand
+    pairs. The number must stay the same for the life of a checkpoint.
     """
     pair, vote = ["user_id", "movie_id"], list(_VOTE)
+    record = np.dtype([(name, "<f8" if name == "rating" else "<i8") for name in [*pair, *vote]])
 
     def best_of_each_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -33,21 +42,30 @@ def vote_changes(stream: DataFrame) -> DataFrame:
             best = ordered.group_by(pair, use_threads=False).aggregate([(name, "last") for name in vote])
             yield from best.rename_columns([*pair, *vote]).cast(batch.schema).to_batches()
 
-    def revise(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = max(row for frame in events for row in zip(*(frame[name].tolist() for name in vote)))
-        if not state.exists or best[:2] > state.get[:2]:
-            replaced = [(*key, state.get[-1], -1)] if state.exists else []
-            state.update(best)
-            yield pd.DataFrame([(*key, best[-1], 1), *replaced], columns=[*pair, "rating", "sign"])
+    def revise(_: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = np.frombuffer(state.get[0] if state.exists else b"", record)
+        arrived = (np.rec.fromarrays([frame[name].values for name in record.names], record) for frame in events)
+        rows = np.concatenate([held, *arrived])
+        users, movies, times, event_ids, ratings = (rows[name] for name in record.names)
+        stood = np.arange(len(rows)) < len(held)
+        order = np.lexsort((ratings, stood, event_ids, times, movies, users))
+        earlier, later = order[:-1], order[1:]
+        stands = np.ones(len(rows), bool)
+        stands[earlier] = (users[earlier] != users[later]) | (movies[earlier] != movies[later])
+        if (changed := stands != stood).any():
+            state.update((rows[stands].tobytes(),))
+            columns = {name: rows[name][changed] for name in [*pair, "rating"]}
+            yield pd.DataFrame(columns | {"sign": np.where(stands[changed], 1, -1)})
 
     votes = stream.selectExpr(*pair, *(f"{value} AS {name}" for name, value in _VOTE.items()))
     changes = (
         votes.mapInArrow(best_of_each_pair, votes.schema)
-        .groupBy(*pair)
+        .withColumn("shard", F.pmod(F.xxhash64(*pair), F.lit(shards)))
+        .groupBy("shard")
         .applyInPandasWithState(
             revise,
             "user_id BIGINT, movie_id BIGINT, rating DOUBLE, sign BIGINT",
-            votes.select(*vote).schema,
+            "votes BINARY",
             "append",
             GroupStateTimeout.NoTimeout,
         )

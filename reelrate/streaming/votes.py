@@ -16,7 +16,7 @@ from reelrate.sources.tables import RATING_FEED, paths, rated
 from reelrate.storage.job_folder import JobFolder
 from reelrate.storage.versioned import KeyedTable
 from reelrate.streaming.live_table import LiveTotals, first_occurrences, replayed_feed
-from reelrate.streaming.revisions import vote_changes
+from reelrate.streaming.revisions import STATE_SHARDS, vote_changes
 
 # A vote is late if it is logged more than this many seconds after it was given.
 LATE_SECONDS = DAY_SECONDS
@@ -78,20 +78,21 @@ class WeeklyFigures(LiveTotals):
 class UserFigures(LiveTotals):
     """Every user's standing and withdrawn ratings, and the mean of the standing ones.
 
-    The state is kept per user and movie, so a shared account with millions of votes is spread out. A user's
+    The state is sharded by user and movie, so a shared account with millions of votes is spread out. A user's
     totals move by the difference between the old and the new vote of each pair in a batch. Both come from
-    Spark's state, so a batch reads no stored table.
+    Spark's state, so a batch reads no stored table. A folder must always be opened with the same ``shards``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shards: int = STATE_SHARDS) -> None:
         super().__init__(spark, folder)
+        self.shards = shards
         schema = "user_id BIGINT, n_standing BIGINT, n_withdrawn BIGINT, mean_rating DOUBLE"
         self.table = KeyedTable(spark, f"{folder}/users", schema, ["user_id"])
 
     def updates(self, stream: DataFrame) -> DataFrame:
         n_standing = "sum(if(rating IS NULL, 0, sign))"
         return (
-            vote_changes(stream)
+            vote_changes(stream, self.shards)
             .groupBy("user_id")
             .agg(
                 F.expr(n_standing).alias("n_standing"),
@@ -118,8 +119,13 @@ def stream_weekly_ratings(
 
 
 def stream_current_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    n_batches: int = DEFAULT_BATCHES,
+    shards: int = STATE_SHARDS,
 ) -> DataFrame:
     """Stream the stored feed into every user's standing ratings, as votes are given, revised and withdrawn."""
-    job = JobFolder(spark, "stream_current_ratings", output_dir, paths(data_dir, RATING_FEED))
-    return UserFigures(spark, job.path).catch_up(replayed_feed(job, data_dir, n_batches))
+    job = JobFolder(spark, "stream_current_ratings", output_dir, paths(data_dir, RATING_FEED), shards=shards)
+    return UserFigures(spark, job.path, shards).catch_up(replayed_feed(job, data_dir, n_batches))

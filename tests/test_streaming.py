@@ -100,6 +100,16 @@ def test_a_batch_of_revisions_reads_nothing_but_its_own_events(at_scale, tmp_pat
     assert sorted(users.read().collect())[:3] == [(0, 10, 0, 2.2), (1, 9, 1, 2.0), (2, 10, 0, 2.0)]
 
 
+def test_the_state_has_a_key_per_shard_however_many_pairs_there_are(at_scale, tmp_path):
+    users, landing = UserFigures(at_scale, str(tmp_path / "out"), shards=3), tmp_path / "in"
+    deliver(at_scale, users, landing, "a", [(n, n % 2, n, 2.0, 50, 50) for n in range(36_000)])
+    write_tables(landing / "b", rating_feed=[(-1 - n, n % 2, n, None, 40 + 20 * (n % 2), 60) for n in range(1000)])
+    query = users.start(stream_feed(at_scale, str(landing), 1))
+    query.awaitTermination()
+    assert max(step["numRowsUpdated"] for step in query.lastProgress["stateOperators"]) == 3
+    assert sorted(users.read().collect()) == [(0, 18_000, 0, 2.0), (1, 17_500, 500, 2.0)]
+
+
 def test_a_second_run_loads_only_new_files(spark, tmp_path):
     export, output = tmp_path / "export", str(tmp_path / "out")
     export.mkdir()
