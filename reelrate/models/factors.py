@@ -1,11 +1,13 @@
 """Matrix factorization of what the additive model leaves unexplained.
 
 The factors are fitted by alternating least squares, written as aggregations: the normal equations
-of a user or movie are sums over its ratings, so they are combined inside each task and only one
-small system per id is shuffled and solved. MLlib's ALS gathers all ratings of a movie in one task,
-which a movie with a third of them rules out, and it needs ids that fit in 32 bits.
+of a user or movie are sums over its ratings. The ratings stay in blocks of users, so an alternation
+moves only a movie's factors to each block that has it, and one small system back. MLlib's ALS gathers
+all ratings of a movie in one task, which a movie with a third of them rules out, and it needs ids that
+fit in 32 bits.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -15,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrate.defaults import PENALTY
+from reelrate.functions.numbers import sql_double
 from reelrate.functions.vectors import dot
-from reelrate.models.bias import BiasModel, BiasRegressor
+from reelrate.models.bias import BiasModel
+from reelrate.models.pairs import RatedPairs
+from reelrate.operators.blocks import in_place
 from reelrate.operators.frames import concurrently
-from reelrate.operators.lookup import Dimension, Facts, attach
-from reelrate.sources.tables import IDS, rated
+from reelrate.operators.lookup import Dimension, Facts
+from reelrate.sources.tables import IDS
 from reelrate.storage import files
 from reelrate.storage.scratch import Scratch
 
@@ -51,14 +57,13 @@ class FactorModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``."""
-        with_factors = attach(
-            rows,
+        with_factors = Facts(rows).attach(
             Dimension(self.movies.withColumnRenamed("factors", "_movie"), "movie_id", never_null=IDS),
             Dimension(self.users.withColumnRenamed("factors", "_user"), "user_id", never_null=IDS),
+            onto=self.bias.transform(rows),
         )
         taste = F.coalesce(dot("_user", "_movie"), F.lit(0.0))
-        additive = self.bias.transform(with_factors)
-        return additive.select(*rows.columns, (F.col("prediction") + taste).alias("prediction"))
+        return with_factors.select(*rows.columns, (F.col("prediction") + taste).alias("prediction"))
 
     def save(self, path: str) -> None:
         """Write the additive model and both factor tables to a new folder."""
@@ -81,40 +86,61 @@ class FactorModel:
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings) -> FactorModel:
     """Fit the model. A user's repeated votes on a movie are averaged, so they weigh as one opinion."""
-    bias = BiasRegressor(unseenAsAverage=True).fit(ratings)
-    scored = bias.transform(rated(ratings))
-    pairs = scored.groupBy("user_id", "movie_id").agg(F.expr("avg(rating - prediction) AS residual"))
-    with Scratch(ratings.sparkSession) as scratch:
-        by_user = Facts(scratch.store(_in_order(pairs, "user_id", "movie_id")))
-        by_movie = Facts(scratch.store(_in_order(by_user.rows, "movie_id", "user_id")))
+    spark, refit = ratings.sparkSession, partial(_refit_users, settings=settings)
+    with Scratch(spark) as scratch, in_place(spark):
+        pairs = RatedPairs(ratings, scratch, values_per_id=settings.rank)
+        blocks, bias = pairs.blocks, pairs.additive_model(PENALTY)
+        bias.set(bias.unseenAsAverage, True)
+        effects = (
+            Dimension(table.selectExpr(key, f"effect AS {key}_effect"), key, never_null=IDS)
+            for key, table in bias.effects.items()
+        )
+        residual = f"stars / n - ({sql_double(bias.mean)} + movie_id_effect + user_id_effect) AS residual"
+        blocks.replace(blocks.attach(*effects).selectExpr("_block", *IDS, residual))
 
         # Movies start from a hash of their id, spread evenly from -0.5 to 0.5.
         start = ", ".join(f"xxhash64({settings.seed}, {axis}, movie_id) / pow(2, 64)" for axis in range(settings.rank))
-        with_movies = by_user.rows.withColumn("factors", F.expr(f"array({start})"))
-        users = scratch.store(_refit(with_movies, "user_id", settings))
-        for remaining in reversed(range(settings.iterations)):
-            movies = scratch.store(_refit(_with_factors(by_movie, users, "movie_id"), "movie_id", settings))
-            if remaining:
-                scratch.release(users)
-                users = scratch.store(_refit(_with_factors(by_user, movies, "user_id"), "user_id", settings))
-                scratch.release(movies)
-        return FactorModel(bias, scratch.keep(users), scratch.keep(movies))
+        with_movies = blocks.rows.withColumn("factors", F.expr(f"array({start})"))
+        movies = None
+        for _ in range(settings.iterations - 1):
+            with_users = blocks.with_per_user(blocks.rows, with_movies, refit)
+            superseded, movies = movies, scratch.store(_refit_movies(with_users, settings))
+            scratch.release(superseded)
+            with_movies = pairs.with_values(movies, "movie_id")
+        users = scratch.keep(blocks.per_user(with_movies, refit))
+        scratch.release(movies)
+        return FactorModel(bias, users, scratch.keep(_refit_movies(pairs.with_values(users, "user_id"), settings)))
+
+
+def _terms(rank: int) -> list[str]:
+    """What a pair adds to the normal equations of the ridge regression of ``residual`` on ``factors``."""
+    moments = [f"factors[{axis}] * residual" for axis in range(rank)]
+    products = [f"factors[{row}] * factors[{column}]" for row, column in zip(*np.triu_indices(rank), strict=True)]
+    return moments + products
+
+
+def _sums(terms: Iterable[str]) -> str:
+    return f"array({', '.join(f'sum({term})' for term in terms)})"
 
 
-def _in_order(pairs: DataFrame, *order: str) -> DataFrame:
-    """With an id's pairs side by side, a task completes its sums. The second column divides a hot id."""
-    return pairs.repartitionByRange(*order).sortWithinPartitions(*order)
+def _refit_users(pairs: DataFrame, keys: list[str], settings: FactorSettings) -> DataFrame:
+    return _solved(pairs, keys, _terms(settings.rank), settings)
 
 
-def _with_factors(pairs: Facts, factors: DataFrame, key: str) -> DataFrame:
-    """Join the other side's ``(id, factors)``, and restore the grouping by ``key`` if that takes a shuffle."""
-    other_side = Dimension(factors, factors.columns[0], never_null=IDS)
-    joined = pairs.attach(other_side, how="inner")
-    return pairs.gather(joined, key) if other_side.broadcast_side is None else joined
+def _refit_movies(pairs: DataFrame, settings: FactorSettings) -> DataFrame:
+    """Many movies have a single pair in a block. That is sent as it is, being far smaller than its sums."""
+    terms, factors = _terms(settings.rank), (f"factors[{axis}]" for axis in range(settings.rank))
+    parts = pairs.groupBy("_block", "movie_id").agg(
+        F.expr("if(count(*) = 1, sum(residual), NULL) AS residual"),
+        F.expr(f"if(count(*) = 1, {_sums(factors)}, {_sums(terms)}) AS numbers"),
+    )
+    gathered = parts.drop("_block").repartition("movie_id").withColumn("factors", F.col("numbers"))
+    added = (f"if(residual IS NULL, numbers[{place}], {term})" for place, term in enumerate(terms))
+    return _solved(gathered, ["movie_id"], added, settings)
 
 
-def _refit(pairs: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
-    """For every value of ``key``, the ridge regression of ``residual`` on the other side's ``factors``."""
+def _solved(parts: DataFrame, keys: list[str], terms: Iterable[str], settings: FactorSettings) -> DataFrame:
+    """For every group of ``keys``, the ``factors`` that solve the normal equations which ``terms`` add up to."""
     rank, penalty = settings.rank, settings.penalty
     rows, columns = np.triu_indices(rank)
 
@@ -126,7 +152,5 @@ def _refit(pairs: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
         solved = np.linalg.solve(gram + penalty * np.eye(rank), flat[:, :rank, None])
         return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * rank, solved.ravel())
 
-    moments = [f"sum(factors[{axis}] * residual)" for axis in range(rank)]
-    products = [f"sum(factors[{row}] * factors[{column}])" for row, column in zip(rows, columns, strict=True)]
-    equations = pairs.groupBy(key).agg(F.expr(f"array({', '.join(moments + products)}) AS sums"))
-    return equations.select(key, solve("sums").alias("factors"))
+    equations = parts.groupBy(*keys).agg(F.expr(f"{_sums(terms)} AS sums"))
+    return equations.select(*keys, solve("sums").alias("factors"))

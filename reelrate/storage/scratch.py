@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,8 @@ from reelrate.storage import files
 
 # Once a step is written, nothing reads its shuffle files again. Spark would keep them until a garbage collection.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# With several files open at once, a task need not sort its rows by bucket first.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, new_scratch_folder(rows.sparkSession), rows.sparkSession)
 
 
+class Bucketed(NamedTuple):
+    """Rows to be stored so that their scan is known to be partitioned by ``key``. A task should hold few buckets."""
+
+    rows: DataFrame
+    buckets: int
+    key: str
+
+
 class Scratch:
     """The intermediate tables of one computation. Those not kept are removed at the end of its ``with`` block."""
 
@@ -59,11 +69,14 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.release_all()
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame | Bucketed) -> DataFrame:
         """Like :func:`materialize`, but the table and the shuffle files behind it are given back early."""
         folder = new_scratch_folder(self.spark)
-        with unless_set(rows.sparkSession, _DROP_SHUFFLE_FILES):
-            table = _stored(rows, folder, self.spark)
+        if isinstance(rows, Bucketed):
+            table = _stored_in_buckets(*rows, folder)
+        else:
+            with unless_set(rows.sparkSession, _DROP_SHUFFLE_FILES):
+                table = _stored(rows, folder, self.spark)
         self._folders[table] = folder
         return table
 
@@ -96,3 +109,14 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _stored_in_buckets(rows: DataFrame, buckets: int, key: str, folder: str) -> DataFrame:
+    """Only a catalog table can have buckets. Its scan keeps them, and its files stay, when the name is dropped."""
+    spark, name = rows.sparkSession, f"reelrate_{uuid.uuid4().hex}"
+    with unless_set(spark, _DROP_SHUFFLE_FILES | _WRITE_UNSORTED):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
