@@ -14,7 +14,7 @@ from reelrate.models.factors import FactorModel
 from reelrate.operators.frames import shuffle_partitions
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.operators.ordering import with_running_totals
-from reelrate.operators.vector_search import CELL_SIZE, PotentialTiers, SphereCells, top_matches
+from reelrate.operators.vector_search import CELL_SIZE, PotentialTiers, SphereCells, best_first, top_matches
 from reelrate.sources.tables import IDS, rated
 from reelrate.storage.scratch import materialize
 
@@ -105,15 +105,16 @@ def recommend_by_factors(model: FactorModel, ratings: DataFrame, k: int, cell_si
         "movie_id AS item_id", "array_append(factors, effect) AS vector"
     )
     already_rated = rated(ratings).selectExpr("user_id AS query_id", "movie_id AS item_id")
+    effects = model.bias.effects["user_id"].selectExpr("user_id AS query_id", "effect")
+    lists = top_matches(users.join(effects, "query_id"), PotentialTiers(movies, users, cell_size), k, already_rated)
     # Scores that differ in their last bit can give equal predictions, so those are ranked again.
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id"))
-    return (
-        top_matches(users, PotentialTiers(movies, users, cell_size), k, already_rated)
-        .withColumnsRenamed({"query_id": "user_id", "item_id": "movie_id"})
-        .join(model.bias.effects["user_id"], "user_id")
-        .withColumn("prediction", F.expr(f"{sql_double(model.bias.mean)} + effect + score"))
-        .select("user_id", place.alias("place"), "movie_id", "prediction")
-    )
+    predictions = best_first("matches", F.expr(f"{sql_double(model.bias.mean)} + effect"))
+    return _listed(lists, predictions).toDF("user_id", "place", "movie_id", "prediction")
+
+
+def _listed(lists: DataFrame, matches: Column) -> DataFrame:
+    """``(query_id, place, item_id, score)`` for each of the ``matches``."""
+    return lists.select("query_id", F.posexplode(matches)).selectExpr("query_id", "pos + 1 AS place", "col.*")
 
 
 def alike_movies(model: FactorModel, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -135,8 +136,8 @@ def alike_movies(model: FactorModel, k: int, cell_size: int = CELL_SIZE) -> Data
         .where(F.col("copy") <= k + 1)
         .drop("copy")
     )
-    themselves = model.movies.selectExpr("movie_id AS query_id", "movie_id AS item_id")
-    matches = top_matches(queries, SphereCells(items, cell_size), k, themselves)
+    lists = top_matches(queries, SphereCells(items, cell_size), k + 1)
+    matches = _listed(lists, F.slice(F.filter("matches", lambda match: match.item_id != F.col("query_id")), 1, k))
     smallest = [movie for (movie,) in model.movies.select("movie_id").orderBy("movie_id").take(k + 1)]
     others = F.slice(F.array_remove(F.lit(smallest).cast("array<bigint>"), F.col("movie_id")), 1, k)
     blank = model.movies.where(length("factors") == 0).select("movie_id", F.posexplode(others))

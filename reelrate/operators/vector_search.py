@@ -1,8 +1,9 @@
 """The exact top-k inner products of every query, without scoring all query-item pairs.
 
-An index divides the items into cells. A query is first scored in its home cell, which gives it a
-k-th best score to beat, and then in just those cells that the index can't rule out. Large cells are
-cut into shards and crowds of visitors into slabs, so that each numpy call gets a bounded block.
+An index divides the items into cells. A query is first scored in the most promising ones, which gives it a
+k-th best score to beat, and then in just those cells that the index can't rule out. These return only the
+matches that reach that score. Large cells are cut into shards and crowds of visitors into slabs, so that
+each numpy call gets a bounded block.
 
 Queries are ``(query_id, vector)`` and items ``(item_id, vector)``.
 """
@@ -19,27 +20,51 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from reelrate.functions.numbers import sql_double
 from reelrate.functions.vectors import length
-from reelrate.operators.lookup import Dimension, attach
+from reelrate.operators.lookup import Dimension, Facts, attach
 from reelrate.operators.ordering import with_running_totals
 from reelrate.storage.scratch import materialize
 
 CELL_SIZE = 1024
 _SHARD_SIZE = 4096
 _SLAB_SIZE = 8192
+_MOST_LEADERS = 1 << 18  # items of the first tiers, of which every task gets a copy
 _BLOCK = 256  # rows per matrix product, to stay within the processor's cache
 _SLACK = 1e-9  # keeps floating-point noise from ruling out a cell
 
+_MATCHES = "ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE>>"
+
+
+class CellSearch:
+    """Finds the ``k`` best matches of queries among the items of given cells, skipping the pairs in ``excluded``."""
+
+    def __init__(self, items: DataFrame, k: int, excluded: DataFrame | None) -> None:
+        self.k = k
+        self.excluded = excluded
+        sizes = items.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {_SHARD_SIZE})) AS shards"))
+        self._shards = Dimension.stored(sizes, "cell", never_null=["cell"])
+        own_shard = "int(pmod(xxhash64(item_id), shards)) AS shard"
+        self._items = attach(items, self._shards).selectExpr("item_id", "vector", "cell", own_shard)
+
+    def best(self, visitors: DataFrame) -> DataFrame:
+        """``(query_id, matches)`` from ``(query_id, vector, threshold, cell)``, for queries that have any."""
+        each_shard = "explode(sequence(0, shards - 1)) AS shard"
+        placed = attach(visitors, self._shards, how="inner")
+        visits = materialize(placed.select("query_id", "vector", "threshold", "cell", "shards"))
+        found = _search_shards(visits.selectExpr("*", each_shard).drop("shards"), self._items, self.excluded, self.k)
+        lists = _best(found, self.k).groupBy("query_id").agg(F.expr("collect_list(struct(item_id, score)) AS found"))
+        return lists.select("query_id", best_first("found").alias("matches"))
+
 
 class Index(Protocol):
     """Items divided into cells."""
 
     items: DataFrame  # stored, with a column "cell"
 
-    def at_home(self, queries: DataFrame) -> DataFrame:
-        """``(query_id, vector, cell)`` with the most promising cell of each query."""
+    def first_lists(self, queries: DataFrame, search: CellSearch) -> DataFrame:
+        """The queries with their ``matches`` in the most promising cells, the first of which is their ``home``."""
 
     def in_reach(self, queries: DataFrame) -> DataFrame:
-        """``(query_id, vector, home, cell)`` for all cells that may hold a score of a query's ``threshold``."""
+        """``(query_id, vector, threshold, cell)`` for all other cells that may hold a score of the ``threshold``."""
 
 
 class PotentialTiers:
@@ -48,6 +73,7 @@ class PotentialTiers:
     An item can score at most its offset plus the product of the two lengths. The items are ranked by
     that potential for a typical query, and each tier is twice as large as the one before. A tier keeps
     its highest potential for a few query lengths, and its longest item to extend those to any length.
+    The first tiers settle most queries, so they are sent to the queries rather than these to them.
     """
 
     def __init__(self, items: DataFrame, queries: DataFrame, cell_size: int = CELL_SIZE) -> None:
@@ -61,14 +87,24 @@ class PotentialTiers:
         ceilings = ", ".join(f"max(offset + {sql_double(step)} * reach)" for step in self._lengths)
         # Doubling sizes leave fewer than 64 tiers.
         self._tiers = self.items.groupBy("cell").agg(F.max("reach"), F.expr(f"array({ceilings})")).collect()
+        self._leading_tiers = max(1, int(math.log2(_MOST_LEADERS // cell_size + 1)))
 
     @staticmethod
     def _reach() -> Column:
         """The length of the factors."""
         return length(F.expr("slice(vector, 1, size(vector) - 1)"))
 
-    def at_home(self, queries: DataFrame) -> DataFrame:
-        return queries.select("query_id", "vector", F.lit(0).alias("cell"))
+    def first_lists(self, queries: DataFrame, search: CellSearch) -> DataFrame:
+        leaders = self.items.where(F.col("cell") < self._leading_tiers)
+        if search.excluded is None:
+            asking = queries.withColumn("skipped", F.lit(None).cast("array<bigint>"))
+        else:
+            among = search.excluded.join(F.broadcast(leaders.select("item_id")), "item_id", "left_semi")
+            skipped = among.groupBy("query_id").agg(F.collect_set("item_id").alias("skipped"))
+            asking = queries.join(skipped, "query_id", "left")
+        scan = _tier_scanner(leaders.select("item_id", "vector", "cell").toArrow(), self._lengths, search.k)
+        schema = f"{queries.schema.toNullable().toDDL()}, matches {_MATCHES}"
+        return asking.select(*queries.columns, "skipped").mapInArrow(scan, schema).withColumn("home", F.lit(0))
 
     def in_reach(self, queries: DataFrame) -> DataFrame:
         def bound(longest: float, ceilings: list[float]) -> str:
@@ -78,9 +114,61 @@ class PotentialTiers:
             )
             return f"least({', '.join(steps)})"
 
-        cells = ["0", *(f"if({bound(*tier)} >= threshold, {cell}, NULL)" for cell, *tier in self._tiers)]
+        later = (tier for tier in self._tiers if tier["cell"] >= self._leading_tiers)
+        cells = ["int(NULL)", *(f"if({bound(*tier)} >= threshold, {cell}, NULL)" for cell, *tier in later)]
         cell = f"explode(array_compact(array({', '.join(cells)}))) AS cell"
-        return queries.withColumn("reach", self._reach()).selectExpr("query_id", "vector", "home", cell)
+        return queries.withColumn("reach", self._reach()).selectExpr("query_id", "vector", "threshold", cell)
+
+
+def _tier_scanner(leaders: pa.Table, lengths: list[float], k: int) -> Callable:
+    """For ``mapInArrow``: replaces each query's ``skipped`` by its ``matches`` among the leaders, tier by tier."""
+    steps, shards = np.array(lengths), []
+    leaders = leaders.sort_by([("cell", "ascending"), ("item_id", "ascending")]).combine_chunks()
+    _, starts, sizes = np.unique(leaders["cell"].to_numpy(), return_index=True, return_counts=True)
+    for start, size in zip(starts, sizes, strict=True):
+        for shard in leaders.slice(start, size).to_batches(_SHARD_SIZE):
+            matrix = shard["vector"].flatten().to_numpy().reshape(len(shard), -1)
+            reaches = np.linalg.norm(matrix[:, :-1], axis=1)
+            ceilings = (matrix[:, -1] + steps[:, None] * reaches).max(axis=1)
+            shards.append((shard["item_id"].to_numpy(), matrix, ceilings, reaches.max()))
+
+    def matches_of(block: pa.RecordBatch) -> pa.Array:
+        vectors = block["vector"].flatten().to_numpy().reshape(len(block), -1)
+        beyond = np.maximum(np.linalg.norm(vectors[:, :-1], axis=1)[:, None] - steps, 0)
+        skipped = block["skipped"].flatten().to_numpy()
+        skippers = np.repeat(np.arange(len(block)), block["skipped"].value_lengths().fill_null(0))
+        best_ids, best_scores = np.zeros((len(block), k), np.int64), np.full((len(block), k), -np.inf)
+        for item_ids, matrix, ceilings, longest in shards:
+            thresholds = best_scores.min(axis=1, initial=np.inf) - _SLACK
+            if not (in_reach := (ceilings + beyond * longest).min(axis=1) >= thresholds).any():
+                continue
+            scores = vectors[in_reach] @ matrix.T
+            places = np.minimum(np.searchsorted(item_ids, skipped), len(item_ids) - 1)
+            here = (item_ids[places] == skipped) & in_reach[skippers]
+            scores[in_reach.cumsum()[skippers[here]] - 1, places[here]] = -np.inf
+            improved = scores.max(axis=1) >= thresholds[in_reach]
+            rows, scores = np.flatnonzero(in_reach)[improved], scores[improved]
+            ids, values = [best_ids[rows]], [best_scores[rows]]
+            for _ in range(min(k, len(item_ids))):
+                best = np.arange(len(rows)), scores.argmax(axis=1)
+                # Unlike a matrix product, this gives equal vectors the same last bit in whichever shard they lie.
+                exact = (vectors[rows] * matrix[best[1]]).sum(axis=1)
+                ids.append(item_ids[best[1]])
+                values.append(np.where(scores[best] > -np.inf, exact, -np.inf))
+                scores[best] = -np.inf
+            ids, values = np.column_stack(ids), np.column_stack(values)
+            order = np.lexsort((ids, -values))[:, :k]
+            best_ids[rows], best_scores[rows] = (np.take_along_axis(part, order, 1) for part in (ids, values))
+        found = best_scores > -np.inf
+        pairs = pa.StructArray.from_arrays([best_ids[found], best_scores[found]], ["item_id", "score"])
+        return pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()).astype(np.int32), pairs)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            matches = [matches_of(block) for block in pa.table(batch).to_batches(_BLOCK)]
+            yield batch.drop_columns("skipped").append_column("matches", pa.concat_arrays(matches))
+
+    return scan
 
 
 class SphereCells:
@@ -99,13 +187,16 @@ class SphereCells:
         # A region's own centre is among those of its cells, so none is left without.
         is_centre = F.col("query_id").isin([row["query_id"] for row in picked]) | (F.hash("query_id") % cell_size == 0)
         self._centres = materialize(self._in_regions(items.where(is_centre)))
-        self.items = materialize(self.at_home(items).withColumnRenamed("query_id", "item_id"))
+        self.items = materialize(self._in_cells(items).withColumnRenamed("query_id", "item_id"))
 
-    def at_home(self, queries: DataFrame) -> DataFrame:
-        return self._in_cells(queries.select("query_id", "vector"))
+    def first_lists(self, queries: DataFrame, search: CellSearch) -> DataFrame:
+        homes = materialize(self._in_cells(queries))
+        found = search.best(homes.withColumn("threshold", F.lit(-math.inf)))
+        lists = homes.withColumnRenamed("cell", "home").join(found, "query_id", "left")
+        return lists.withColumn("matches", F.coalesce("matches", F.array()))
 
     def in_reach(self, queries: DataFrame) -> DataFrame:
-        return self._in_cells(queries.select("query_id", "vector", "home", "threshold")).drop("threshold")
+        return self._in_cells(queries.select("query_id", "vector", "home", "threshold")).where("cell != home")
 
     def _in_regions(self, points: DataFrame) -> DataFrame:
         regions, route = self._regions, _router()
@@ -147,27 +238,24 @@ def _router() -> Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[pa.Record
     return route
 
 
-def top_matches(queries: DataFrame, index: Index, k: int, excluded: DataFrame) -> DataFrame:
-    """``(query_id, place, item_id, score)`` for each query's ``k`` best items, the smaller id on ties.
+def top_matches(queries: DataFrame, index: Index, k: int, excluded: DataFrame | None = None) -> DataFrame:
+    """The queries with ``matches``: ``(item_id, score)`` of their ``k`` best items, the smaller id on ties.
 
-    The pairs ``(query_id, item_id)`` in ``excluded`` are skipped.
+    The pairs ``(query_id, item_id)`` in ``excluded`` are skipped. Queries may have further columns.
     """
-    sizes = index.items.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {_SHARD_SIZE})) AS shards"))
-    shards = Dimension.stored(sizes, "cell", never_null=["cell"])
-    own_shard = "int(pmod(xxhash64(item_id), shards)) AS shard"
-    items = attach(index.items, shards).selectExpr("item_id", "vector", "cell", own_shard)
+    search = CellSearch(index.items, k, excluded)
+    first = materialize(index.first_lists(queries, search))
+    threshold = F.coalesce(F.get("matches", k - 1)["score"], F.lit(-math.inf))
+    further = search.best(index.in_reach(first.withColumn("threshold", threshold))).toDF("query_id", "further")
+    merged = F.when(F.isnull("further"), F.col("matches")).otherwise(best_first(F.concat("matches", "further")))
+    both = attach(first, Dimension.stored(further, "query_id", never_null=["query_id"]))
+    return both.select(*queries.columns, F.slice(merged, 1, k).alias("matches"))
 
-    def visits(visitors: DataFrame) -> DataFrame:
-        each_shard = "explode(sequence(0, shards - 1)) AS shard"
-        return materialize(attach(visitors, shards, how="inner").selectExpr("query_id", "vector", "cell", each_shard))
 
-    first = visits(index.at_home(queries))
-    at_home = materialize(_best(_search_shards(first, items, excluded, k), k))
-    thresholds = at_home.where(F.col("place") == k).selectExpr("query_id", "score AS threshold")
-    settled = first.where("shard = 0").withColumnRenamed("cell", "home")
-    challenged = settled.join(thresholds, "query_id", "left").fillna(-math.inf, subset=["threshold"])
-    further = visits(index.in_reach(challenged).where("cell != home"))
-    return _best(at_home.drop("place").unionByName(_search_shards(further, items, excluded, k)), k)
+def best_first(matches: Column | str, offset: Column | float = 0.0) -> Column:
+    """The matches with ``offset`` added to their scores, by falling score and then by id."""
+    keys = F.transform(matches, lambda one: F.struct((-(offset + one.score)).alias("loss"), one.item_id.alias("id")))
+    return F.transform(F.sort_array(keys), lambda key: F.struct(key.id.alias("item_id"), (-key.loss).alias("score")))
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -175,8 +263,8 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.select("query_id", place.alias("place"), "item_id", "score").where(F.col("place") <= k)
 
 
-def _search_shards(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best matches of every visit of a query to a shard."""
+def _search_shards(visits: DataFrame, items: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
+    """The ``k`` best matches of every visit of a query to a shard, as far as they reach its ``threshold``."""
 
     def score_block(visitors: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("item_id")
@@ -186,27 +274,36 @@ def _search_shards(visits: DataFrame, items: DataFrame, excluded: DataFrame, k:
         for batch in visitors.to_batches(_BLOCK):
             scores = batch["vector"].flatten().to_numpy().reshape(len(batch), -1) @ matrix
             rows = np.arange(len(batch))
-            skipped_rows = np.repeat(rows, batch["skipped"].value_lengths().fill_null(0))
-            scores[skipped_rows, np.searchsorted(item_ids, batch["skipped"].flatten())] = -np.inf
+            if "skipped" in batch.schema.names:
+                skipped_rows = np.repeat(rows, batch["skipped"].value_lengths().fill_null(0))
+                scores[skipped_rows, np.searchsorted(item_ids, batch["skipped"].flatten())] = -np.inf
+            too_low = batch["threshold"].to_numpy() - _SLACK
             for _ in range(min(k, len(shard))):
                 best = scores.argmax(axis=1)
                 score = scores[rows, best]
                 matches = pa.table({"query_id": batch["query_id"], "item_id": item_ids[best], "score": score})
-                found.append(matches.filter(score > -np.inf))
+                found.append(matches.filter(score > too_low))
+                if not len(found[-1]):
+                    break
                 scores[rows, best] = -np.inf
         return pa.concat_tables(found).combine_chunks()
 
     shard = ["cell", "shard"]
+    slabs = _slabs(visits, *shard)
+    if excluded is not None and not visits.isEmpty():
+        visits = _with_skipped(visits, items, excluded, shard)
+    blocks = _in_slabs(visits, items, slabs)
+    return blocks.applyInArrow(score_block, "query_id BIGINT, item_id BIGINT, score DOUBLE")
+
+
+def _with_skipped(visits: DataFrame, items: DataFrame, excluded: DataFrame, shard: list[str]) -> DataFrame:
+    """Add the items that each visit must skip. The pairs of queries that visit nothing are dropped first."""
     visit = ["query_id", *shard]
+    visitors = Dimension.stored(visits.select("query_id").distinct(), "query_id", never_null=["query_id"])
     places = Dimension(items.select("item_id", *shard), "item_id", never_null=["item_id"])
-    located = attach(excluded, places, how="inner")
-    skipped = (
-        attach(located, Dimension(visits.select(*visit), *visit), how="left_semi")
-        .groupBy(*visit)
-        .agg(F.collect_set("item_id").alias("skipped"))
-    )
-    blocks = _in_slabs(visits.join(skipped, visit, "left"), items, _slabs(visits, *shard))
-    return blocks.applyInArrow(score_block, "query_id BIGINT, item_id BIGINT, score DOUBLE")
+    pairs = Facts(excluded)
+    located = pairs.attach(places, how="inner", onto=pairs.attach(visitors, how="left_semi"))
+    return visits.join(located.groupBy(*visit).agg(F.collect_set("item_id").alias("skipped")), visit, "left")
 
 
 def _slabs(visitors: DataFrame, *place: str) -> Dimension:

@@ -142,6 +142,13 @@ def test_factor_recommendations_are_exact(random_model):
     assert sorted(found.collect()) == best_unrated(pd.DataFrame(additive + users @ movies.T), pairs, 10)
 
 
+def test_factor_recommendations_are_exact_beyond_the_leading_tiers(random_model, monkeypatch):
+    monkeypatch.setattr(vector_search, "_MOST_LEADERS", 48)
+    model, ratings, pairs, users, movies, additive = random_model
+    found = recommend_by_factors(model, ratings, 10, cell_size=16)
+    assert sorted(found.collect()) == best_unrated(pd.DataFrame(additive + users @ movies.T), pairs, 10)
+
+
 def test_alike_movies_are_exact(random_model):
     model, _, _, _, movies, _ = random_model
     lengths = np.linalg.norm(movies, axis=1)

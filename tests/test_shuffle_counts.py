@@ -39,3 +39,7 @@ def full_shuffles(at_scale, dense_dir, tmp_path):
 
 def test_alternating_factors_leaves_the_pairs_in_place(full_shuffles):
     assert full_shuffles("matrix_factorization_ratings", iterations=2) == 1
+
+
+def test_skipping_rated_movies_takes_no_shuffle_of_all_ratings(full_shuffles):
+    assert full_shuffles("factor_recommendations", iterations=1) == 1
