@@ -43,3 +43,7 @@ def test_alternating_factors_leaves_the_pairs_in_place(full_shuffles):
 
 def test_skipping_rated_movies_takes_no_shuffle_of_all_ratings(full_shuffles):
     assert full_shuffles("factor_recommendations", iterations=1) == 1
+
+
+def test_similar_movies_shuffle_the_ratings_once(full_shuffles):
+    assert full_shuffles("similar_movies", iterations=1) == 1
