@@ -8,6 +8,10 @@ Models that reach the same key at the same depth share a stage: one aggregation,
 effect for each of them. A grid of any length thus takes as many passes over the ratings as a single
 fit, and no shuffle of the ratings is multiplied by it. The arithmetic is assembled as SQL text,
 since hundreds of terms take seconds to build from ``Column`` objects.
+
+Models of three or more effects pass over the ratings several times, so a large training set is laid out in
+blocks of users and never shuffled again. The user effects of a grid outweigh the ratings themselves. They are
+then not stored at all, but summed anew within each block that needs them.
 """
 
 from __future__ import annotations
@@ -25,12 +29,13 @@ from reelrate.defaults import MOVIE
 from reelrate.features import catalogue_for, with_features
 from reelrate.functions.numbers import sql_double, sql_doubles
 from reelrate.models.metrics import error_table
+from reelrate.operators.blocks import ROWS_PER_BLOCK, UserBlocks, block_size, in_place
 from reelrate.operators.frames import concurrently
 from reelrate.operators.lookup import Dimension, Facts
 from reelrate.operators.nearest import attach_nearest
 from reelrate.operators.sums import Term, as_sql, many_sums
 from reelrate.sources.tables import IDS
-from reelrate.storage.scratch import materialize
+from reelrate.storage.scratch import Scratch, materialize
 
 # With more models than this in one aggregation, its sums are far wider than a rating.
 _FEW_MODELS = 8
@@ -65,7 +70,8 @@ class ModelFamily:
     :meth:`attach` joins the fitted tables to rows; :meth:`effect`, :meth:`support` and
     :meth:`prediction` give SQL expressions over the result. For the keys in ``nearest``, a level that
     training lacks is replaced by the closest one that it has. Given the catalogue ``movies``, the keys
-    after a model's first may also be features that ``train`` doesn't have yet.
+    after a model's first may also be features that ``train`` doesn't have yet. If ``train`` is the rows of
+    ``blocks``, and these have all keys and labels, they are used where they lie.
     """
 
     def __init__(
@@ -75,6 +81,7 @@ class ModelFamily:
         label: str = "rating",
         nearest: Sequence[str] = (),
         movies: DataFrame | None = None,
+        blocks: UserBlocks | None = None,
     ) -> None:
         self.specs = list(specs)
         self.label = label
@@ -87,14 +94,17 @@ class ModelFamily:
 
         self._tables: dict[str, Dimension] = {}
         self._carried: set[str] = set()
+        self._blocks = blocks
+        self._unstored: dict[str, DataFrame] = {}
         self.n_ratings, self.mean = self._fit_first_effects()
-        if movies is not None:
-            self._add_features(movies)
-        for depth in range(2, max(len(spec.keys) for spec in self.specs) + 1):
-            self._carry_large_tables(depth)
-            stages = self._stages_at(depth)
-            fits = [partial(self._fit_later_effects, stage) for stage in stages]
-            self._tables.update(zip(stages, concurrently(train.sparkSession, fits), strict=True))
+        if blocks is not None or self._needs_blocks():
+            with in_place(train.sparkSession):
+                self._blocks = blocks or self._lay_out_blocks(movies)
+                self._fit_later_stages()
+        else:
+            if movies is not None:
+                self._add_features(movies)
+            self._fit_later_stages()
 
     def effect(self, spec: Spec) -> str:
         """The last effect of the model; null for a level that training lacks."""
@@ -119,7 +129,14 @@ class ModelFamily:
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join all fitted tables. With ``how="inner"``, only rows that every model can score remain."""
-        return attach_nearest(rows, list(self._tables.values()), self.nearest, how)
+        if self._blocks is None:
+            return attach_nearest(rows, list(self._tables.values()), self.nearest, how)
+        stored = [table for stage, table in self._tables.items() if stage not in self._unstored]
+        blocks = self._blocks.alongside(rows)
+        joined = self._with_unstored(attach_nearest(blocks.rows, stored, self.nearest, how, blocks), self._unstored)
+        for stage in self._unstored if how == "inner" else ():
+            joined = joined.where(f"`{stage}_n` IS NOT NULL")
+        return joined.drop("_block")
 
     def errors(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Score all models in one pass: ``(*by, position, n_rows, n_scored, rmse, penalty)``, as in ``specs``."""
@@ -128,6 +145,9 @@ class ModelFamily:
             for spec in self.specs
         ]
         table = error_table(self.attach(rows), list(map(self._prediction, self.specs)), scorable, self.label, by)
+        if self._blocks is not None:
+            with in_place(rows.sparkSession):
+                table = materialize(table)
         return table.withColumn("penalty", F.expr(f"{sql_doubles(spec.penalty for spec in self.specs)}[position]"))
 
     def _effect(self, spec: Spec) -> Term:
@@ -152,6 +172,28 @@ class ModelFamily:
         earlier = {_stage(term) for member in self._members[stage] for term in member.prefixes()[:-1]}
         return sorted(earlier - self._carried)
 
+    def _needs_blocks(self) -> bool:
+        if not any(len(spec.keys) > 2 and set(IDS) <= set(spec.keys) for spec in self.specs):
+            return False
+        return self.n_ratings > ROWS_PER_BLOCK or any(table.broadcast_side is None for table in self._tables.values())
+
+    def _lay_out_blocks(self, movies: DataFrame | None) -> UserBlocks:
+        """Deal the training rows into blocks, where the catalogue comes to them."""
+        rows, keys = self._train.rows, list(dict.fromkeys(key for spec in self.specs for key in spec.keys))
+        width = max(len(members) for stage, members in self._members.items() if self._key(stage) in IDS)
+        scratch, size = Scratch(rows.sparkSession), block_size(width)
+        if movies is None or set(keys) <= set(rows.columns):
+            return UserBlocks.of(rows.select(*keys, self.label), scratch, size)
+        blocks = UserBlocks.of(rows, scratch, size)
+        described = with_features(blocks.attach(catalogue_for(rows, movies, keys)), None, keys)
+        blocks.replace(described.select("_block", *keys, self.label))
+        return blocks
+
+    def _with_unstored(self, rows: DataFrame, stages: Iterable[str]) -> DataFrame:
+        for stage in stages:
+            rows = self._blocks.with_per_user(rows, self._unstored[stage], partial(self._sum_effects, stage))
+        return rows
+
     def _add_features(self, movies: DataFrame) -> None:
         """A large catalogue meets the movie totals first, so that one shuffle of the ratings brings both."""
         keys = list(dict.fromkeys(key for spec in self.specs for key in spec.keys))
@@ -199,16 +241,41 @@ class ModelFamily:
             self._tables[stage] = Dimension(levels, key, never_null=IDS)
         return n_ratings, mean
 
+    def _fit_later_stages(self) -> None:
+        fit = self._fit_later_effects if self._blocks is None else self._fit_in_blocks
+        for depth in range(2, max(len(spec.keys) for spec in self.specs) + 1):
+            if self._blocks is None:
+                self._carry_large_tables(depth)
+            stages = self._stages_at(depth)
+            fits = [partial(fit, stage) for stage in stages]
+            self._tables.update(zip(stages, concurrently(self._train.rows.sparkSession, fits), strict=True))
+
     def _fit_later_effects(self, stage: str) -> Dimension:
-        earlier_models = [Spec(member.keys[:-1], member.penalty) for member in self._members[stage]]
-        residuals = [(f"`{self.label}` - (", *self._prediction(model), ")") for model in earlier_models]
-        weights = [("count(*) + ", float(model.penalty)) for model in earlier_models]
-        key, effects = self._key(stage), f"{stage}_effects"
+        key, members = self._key(stage), self._members[stage]
         rows = self._train.attach(*map(self._tables.get, self._inputs(stage)), how="inner")
         # Rows that carry only first effects are much narrower than their sums under a whole grid.
-        if len(earlier_models) > _FEW_MODELS and len(earlier_models[0].keys) == 1:
+        if len(members) > _FEW_MODELS and len(members[0].keys) == 2:
             rows = self._train.gather(rows, key)
-        table = many_sums(rows, [key], effects, residuals, weights, also={f"{stage}_n": "count(*)"})
-        if len(earlier_models) == 1:
-            table = table.withColumn(effects, F.col(effects)[0])
-        return Dimension.stored(table, key, never_null=IDS)
+        return Dimension.stored(self._sum_effects(stage, rows, [key]), key, never_null=IDS)
+
+    def _fit_in_blocks(self, stage: str) -> Dimension:
+        key, inputs, sum_effects = self._key(stage), self._inputs(stage), partial(self._sum_effects, stage)
+        rows = self._blocks.attach(*(self._tables[name] for name in inputs if name not in self._unstored), how="inner")
+        rows = self._with_unstored(rows, [name for name in inputs if name in self._unstored])
+        if self._unstored.keys() & inputs:
+            rows = rows.where("user_id IS NOT NULL")
+        if key != "user_id":
+            return Dimension.stored(sum_effects(rows, [key]), key, never_null=IDS)
+        table = self._blocks.per_user(rows, sum_effects)
+        if len(self._members[stage]) <= _FEW_MODELS or key in self.nearest:
+            return Dimension.stored(table, key, never_null=IDS)
+        self._unstored[stage] = rows
+        return Dimension(table, key, never_null=IDS)
+
+    def _sum_effects(self, stage: str, rows: DataFrame, by: list[str]) -> DataFrame:
+        earlier_models = [Spec(member.keys[:-1], member.penalty) for member in self._members[stage]]
+        residuals = [(f"`{self.label}` - (", *self._prediction(model), ")") for model in earlier_models]
+        weights = [("count(*) + ", float(model.penalty)) for model in earlier_models]
+        effects = f"{stage}_effects"
+        table = many_sums(rows, by, effects, residuals, weights, also={f"{stage}_n": "count(*)"})
+        return table.withColumn(effects, F.col(effects)[0]) if len(earlier_models) == 1 else table

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrate.operators.blocks import UserBlocks
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.operators.ordering import CHUNK, ordered_chunks
 
@@ -30,9 +31,16 @@ def with_nearest(
 
 
 def attach_nearest(
-    rows: DataFrame, dimensions: Sequence[Dimension], nearest: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimensions: Sequence[Dimension],
+    nearest: Sequence[str],
+    how: str = "left",
+    blocks: UserBlocks | None = None,
 ) -> DataFrame:
-    """Attach single-key dimensions, matching the keys in ``nearest`` by distance and the others exactly."""
+    """Attach single-key dimensions, matching the keys in ``nearest`` by distance and the others exactly.
+
+    Rows that derive from ``blocks`` stay in them.
+    """
     lookups, matches = [], []
     for index, dimension in enumerate(dimensions):
         (key,) = dimension.keys
@@ -43,7 +51,8 @@ def attach_nearest(
             matches.append(matched)
         else:
             lookups.append(dimension)
-    return attach(rows, *lookups, how=how).drop(*matches)
+    joined = attach(rows, *lookups, how=how) if blocks is None else blocks.attach(*lookups, how=how, onto=rows)
+    return joined.drop(*matches)
 
 
 def _nearest_listed(key: str, listed: list, kind: str) -> Column:

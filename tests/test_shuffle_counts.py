@@ -37,6 +37,10 @@ def full_shuffles(at_scale, dense_dir, tmp_path):
     return count
 
 
+def test_six_orders_of_fitting_share_one_shuffle_after_the_catalogue_join(full_shuffles):
+    assert full_shuffles("effect_order_comparison") == 2
+
+
 def test_alternating_factors_leaves_the_pairs_in_place(full_shuffles):
     assert full_shuffles("matrix_factorization_ratings", iterations=2) == 1
 
