@@ -3,6 +3,7 @@
 The rows are divided into slots, such as folds or years, and each slot gets a model trained on some
 of the others. All of these models are fitted in two passes. A rating is joined with its movie once
 and only then repeated for the models that it trains, straight into a partial aggregation.
+The ratings lie in blocks of users, so the many effects of a user are fitted and used in the same task.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 
 from reelrate.functions.numbers import sql_doubles
 from reelrate.models.metrics import error_table
-from reelrate.operators.lookup import Dimension, Facts
+from reelrate.operators.blocks import UserBlocks, block_size, in_place
+from reelrate.operators.lookup import Dimension
 from reelrate.operators.sums import Term, as_sql, many_sums
 from reelrate.sources.tables import IDS
-from reelrate.storage.scratch import materialize
+from reelrate.storage.scratch import Scratch, materialize
+
+# A block has several times as many movies as users, so a slot's movie totals weigh as much as this many effects.
+_MOVIE_TOTALS = 12
 
 
 class SlotModels:
@@ -29,22 +34,23 @@ class SlotModels:
 
     def __init__(self, rows: DataFrame, trains_on: Sequence[Sequence[int]], penalties: Sequence[float]) -> None:
         self.penalties = penalties
-        self._rows = Facts(rows)
+        self._trains_on = trains_on
+        size = block_size(len(trains_on) * (len(penalties) + _MOVIE_TOTALS) // 2)
+        self.blocks = UserBlocks.of(rows, Scratch(rows.sparkSession), size)
         self._movies = self._total_movies(trains_on)
         slots = range(len(trains_on))
         counts = ", ".join(f"coalesce(sum(_counts[{slot}]), 0)" for slot in slots)
         means = ", ".join(f"try_divide(sum(_stars[{slot}]), sum(_counts[{slot}]))" for slot in slots)
         self.n_ratings, self.means = self._movies.rows.selectExpr(f"array({counts})", f"array({means})").first()
-        self._joined = self._rows.attach(self._movies, how="inner")
-        if self._movies.broadcast_side is None:
-            # The join scatters each user's rows. They are gathered again, once, for both fitting and scoring.
-            self._joined = materialize(self._rows.gather(self._joined, "user_id").sortWithinPartitions("user_id"))
-        self._users = self._fit_users(trains_on)
+        self._joined = self.blocks.attach(self._movies, how="inner")
 
     def decomposed(self, penalty: float) -> DataFrame:
-        """The rows with the ``mean``, effects and training counts of their own slot's model; null if unseen."""
+        """The rows with the ``mean``, effects and training counts of their own slot's model; null if unseen.
+
+        They are still in their ``blocks``, so compute them within ``in_place``.
+        """
         return self._scored().selectExpr(
-            *self._rows.rows.columns,
+            *self.blocks.rows.columns,
             "mean",
             f"{as_sql(self._movie_effect(penalty))} AS movie_effect",
             "movie_ratings",
@@ -59,39 +65,37 @@ class SlotModels:
             for position, penalty in enumerate(self.penalties)
         ]
         scorable = ["movie_ratings IS NOT NULL AND user_ratings IS NOT NULL"] * len(predictions)
-        return error_table(self._scored(), predictions, scorable, by=by).selectExpr(
+        errors = error_table(self._scored(), predictions, scorable, by=by).selectExpr(
             *by, f"{sql_doubles(self.penalties)}[position] AS penalty", "n_rows", "n_scored", "rmse"
         )
+        with in_place(errors.sparkSession):
+            return materialize(errors)
 
     def _total_movies(self, trains_on: Sequence[Sequence[int]]) -> Dimension:
-        def per_model(column: str) -> str:
-            sums = (f"sum(if(slot IN ({', '.join(map(str, slots)) or 'NULL'}), {column}, 0))" for slots in trains_on)
-            return f"array({', '.join(sums)})"
+        def per_model(column: str, nothing: str) -> str:
+            sums = (" + ".join([nothing, *(f"{column}[{slot}]" for slot in slots)]) for slots in trains_on)
+            return f"array({', '.join(sums)}) AS {column}"
 
+        slots = range(len(trains_on))
+        counts = ", ".join(f"count_if(slot = {slot})" for slot in slots)
+        stars = ", ".join(f"sum(if(slot = {slot}, rating, 0))" for slot in slots)
         totals = (
-            self._rows.rows.groupBy("movie_id", "slot")
-            .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-            .groupBy("movie_id")
-            .agg(F.expr(per_model("n")).alias("_counts"), F.expr(per_model("stars")).alias("_stars"))
+            self.blocks.rows.groupBy("movie_id")
+            .agg(F.expr(f"array({counts}) AS _counts"), F.expr(f"array({stars}) AS _stars"))
+            .selectExpr("movie_id", per_model("_counts", "0L"), per_model("_stars", "0D"))
         )
         return Dimension.stored(totals, "movie_id", never_null=IDS)
 
-    def _fit_users(self, trains_on: Sequence[Sequence[int]]) -> Dimension:
-        slots = range(len(trains_on))
+    def _fit_users(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        trains_on, slots = self._trains_on, range(len(self._trains_on))
         trained = ", ".join(_int_array([model for model in slots if slot in trains_on[model]]) for slot in slots)
         residuals = [("rating - mean - ", *self._movie_effect(penalty)) for penalty in self.penalties]
         weights = [("count(*) + ", float(penalty)) for penalty in self.penalties]
-        rows = self._joined
-        # Under a grid of penalties, a row's sums are far wider than the row.
-        if len(self.penalties) > 1 and self._movies.broadcast_side is not None:
-            rows = self._rows.gather(rows, "user_id")
         repeated = self._with_movie_totals(rows.withColumn("slot", F.expr(f"explode(array({trained})[slot])")))
-        keys = "user_id", "slot"
-        users = many_sums(repeated, keys, "_user_effects", residuals, weights, also={"user_ratings": "count(*)"})
-        return Dimension.stored(users, *keys, never_null=keys)
+        return many_sums(repeated, [*keys, "slot"], "_user_effects", residuals, weights, {"user_ratings": "count(*)"})
 
     def _scored(self) -> DataFrame:
-        return self._rows.attach(self._users, onto=self._with_movie_totals(self._joined))
+        return self.blocks.with_per_user(self._with_movie_totals(self._joined), self._joined, self._fit_users, "slot")
 
     def _with_movie_totals(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(

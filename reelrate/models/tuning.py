@@ -59,7 +59,7 @@ def backtest(ratings: DataFrame, first_year: int, last_year: int, penalty: float
     slots = range(last_year - origin + 1)
     year = rating_year()
     rows = rated(ratings).where(year <= last_year).withColumn("slot", F.greatest(year - origin, F.lit(0)))
-    models = SlotModels(rows, [range(slot) for slot in slots], [penalty])
+    models = SlotModels(rows.select(*MOVIE_USER, "rating", "slot"), [range(slot) for slot in slots], [penalty])
     years = small_table(
         ratings.sparkSession, [(slot, models.n_ratings[slot]) for slot in slots[1:]], "slot INT, n_train BIGINT"
     )

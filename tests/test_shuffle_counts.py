@@ -37,6 +37,10 @@ def full_shuffles(at_scale, dense_dir, tmp_path):
     return count
 
 
+def test_a_backtest_fits_and_scores_all_years_in_place(full_shuffles):
+    assert full_shuffles("yearly_backtest") == 1
+
+
 def test_six_orders_of_fitting_share_one_shuffle_after_the_catalogue_join(full_shuffles):
     assert full_shuffles("effect_order_comparison") == 2
 
