@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelrate.defaults import MOVIE, MOVIE_USER, NEAREST_KEYS, PENALTY, term_name
 from reelrate.functions.numbers import sql_double
 from reelrate.models.family import ModelFamily, Spec
+from reelrate.operators.blocks import UserBlocks
 from reelrate.operators.frames import concurrently, small_table, union_all
 from reelrate.operators.lookup import Dimension
 from reelrate.operators.nearest import attach_nearest
@@ -44,6 +45,7 @@ class BiasRegressor(Estimator, _BiasParams):
     """Fits the mean and one shrunk effect per key. Rows without a label are ignored.
 
     Given the catalogue ``movies``, the keys after the first may be features that the rows don't have yet.
+    To fit the rows of ``blocks``, which must all have a label, name those too; no rating is shuffled then.
     """
 
     def __init__(
@@ -56,9 +58,11 @@ class BiasRegressor(Estimator, _BiasParams):
         labelCol: str = "rating",
         predictionCol: str = "prediction",
         movies: DataFrame | None = None,
+        blocks: UserBlocks | None = None,
     ) -> None:
         super().__init__()
         self._movies = movies
+        self._blocks = blocks
         self._set(
             keyCols=keyCols,
             penalty=penalty,
@@ -70,7 +74,7 @@ class BiasRegressor(Estimator, _BiasParams):
 
     def _fit(self, dataset: DataFrame) -> BiasModel:
         spec = Spec(tuple(self.getOrDefault(self.keyCols)), self.getPenalty())
-        family = ModelFamily(dataset, [spec], self.getLabelCol(), movies=self._movies)
+        family = ModelFamily(dataset, [spec], self.getLabelCol(), movies=self._movies, blocks=self._blocks)
         effects = {term.keys[-1]: family.effects(term) for term in spec.prefixes()}
         return self._copyValues(BiasModel(dataset.sparkSession, family.n_ratings, family.mean, effects, spec.penalty))
 
@@ -102,17 +106,21 @@ class BiasModel(Model, _BiasParams):
             for key, table in effects.items()
         ]
 
-    def decompose(self, rows: DataFrame) -> DataFrame:
+    def decompose(self, rows: DataFrame, blocks: UserBlocks | None = None) -> DataFrame:
         """Predict, and add each term's effect and training count, as in ``movie_effect`` and ``movie_ratings``."""
         terms = [f"`{term_name(key)}_effect`" for key in self.effects]
         if self.getOrDefault(self.unseenAsAverage):
             terms = [f"coalesce({term}, 0)" for term in terms]
-        looked_up = attach_nearest(rows, self._lookups, self.getOrDefault(self.nearestCols))
+        looked_up = attach_nearest(rows, self._lookups, self.getOrDefault(self.nearestCols), blocks=blocks)
         return looked_up.withColumn(self.getPredictionCol(), F.expr(" + ".join([sql_double(self.mean), *terms])))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def transform_within(self, blocks: UserBlocks, rows: DataFrame) -> DataFrame:
+        """Like ``transform``, for rows that derive from ``blocks`` and are to stay in them."""
+        return self._transform(rows, blocks)
+
+    def _transform(self, dataset: DataFrame, blocks: UserBlocks | None = None) -> DataFrame:
         rows = dataset.drop(self.getPredictionCol())
-        return self.decompose(rows).select(*rows.columns, self.getPredictionCol())
+        return self.decompose(rows, blocks).select(*rows.columns, self.getPredictionCol())
 
     def terms(self, level: str = "level_id", level_type: str = "bigint") -> DataFrame:
         """The whole model as one table ``(term, level, n_ratings, effect)``, with a row for the mean."""

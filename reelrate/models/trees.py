@@ -8,12 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +17,12 @@ from reelrate.features import with_features
 from reelrate.functions.genres import genre_set
 from reelrate.functions.titles import release_year
 from reelrate.models.bias import BiasModel, BiasRegressor
+from reelrate.models.ensembles import Ensemble, EnsembleSettings, fit_ensemble
 from reelrate.models.slots import SlotModels, other_folds
-from reelrate.operators.frames import concurrently, shuffle_partitions
+from reelrate.operators.blocks import in_place
 from reelrate.operators.lookup import Dimension, attach
-from reelrate.sources.tables import IDS, rated
+from reelrate.sources.tables import IDS, VOTE_COLUMNS, rated
 from reelrate.storage import files
-from reelrate.storage.scratch import materialize
 
 _FOLDS = 5
 # What stands in for a missing value: no effect and no support, or a time outside the possible range.
@@ -41,23 +36,16 @@ _MISSING = {
     "age": -10_000,
 }
 _INPUTS = {f"_x_{name}": f"double(coalesce({name}, {missing})) AS _x_{name}" for name, missing in _MISSING.items()}
-_TREE_SETTINGS = {
-    "featuresCol": "_features",
-    "labelCol": "_residual",
-    "predictionCol": "_correction",
-    "minInstancesPerNode": 50,
-}
 
 
-def boosted_trees(n_trees: int = 6, depth: int = 4, step: float = 0.5, seed: int = 1) -> Estimator:
+def boosted_trees(n_trees: int = 6, depth: int = 4, step: float = 0.5, seed: int = 1) -> EnsembleSettings:
     """Gradient-boosted trees for :func:`fit_trees`."""
-    # Spark fits each later tree to twice the residual, the gradient of the squared error.
-    return GBTRegressor(maxIter=n_trees, maxDepth=depth, stepSize=step / 2, seed=seed, **_TREE_SETTINGS)
+    return EnsembleSettings(n_trees, depth, seed, step)
 
 
-def random_forest(n_trees: int = 10, depth: int = 6, seed: int = 1) -> Estimator:
+def random_forest(n_trees: int = 10, depth: int = 6, seed: int = 1) -> EnsembleSettings:
     """A random forest for :func:`fit_trees`."""
-    return RandomForestRegressor(numTrees=n_trees, maxDepth=depth, seed=seed, **_TREE_SETTINGS)
+    return EnsembleSettings(n_trees, depth, seed)
 
 
 @dataclass(frozen=True)
@@ -66,60 +54,62 @@ class TreeModel:
 
     bias: BiasModel
     genres: Sequence[str]
-    trees: PipelineModel
+    trees: Ensemble
 
     def transform(self, rows: DataFrame, movies: DataFrame) -> DataFrame:
         """Add ``prediction``."""
-        described = self.bias.decompose(_with_catalogue(rows, movies, self.genres))
-        corrected = self.trees.transform(described.selectExpr("*", *_INPUTS.values()))
-        return corrected.select(*rows.columns, F.expr("prediction + _correction AS prediction"))
+        described = _with_inputs(self.bias.decompose(attach(rows, _catalogue(movies, self.genres))))
+        correction = self.trees.predict(list(_INPUTS), "_genres")
+        return described.select(*rows.columns, (F.col("prediction") + correction).alias("prediction"))
 
     def save(self, path: str) -> None:
         """Write all parts to a new folder."""
         spark = self.bias.spark
-        concurrently(spark, [partial(self.bias.save, f"{path}/bias"), partial(self.trees.save, f"{path}/trees")])
+        self.bias.save(f"{path}/bias")
+        files.write_json(spark, f"{path}/trees.json", self.trees.as_json())
         files.write_json(spark, f"{path}/genres.json", list(self.genres))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
         """Read a model that :meth:`save` wrote."""
         genres = files.read_json(spark, f"{path}/genres.json")
-        return cls(BiasModel.load(spark, f"{path}/bias"), genres, PipelineModel.load(f"{path}/trees"))
+        trees = Ensemble.from_json(files.read_json(spark, f"{path}/trees.json"))
+        return cls(BiasModel.load(spark, f"{path}/bias"), genres, trees)
 
 
-def fit_trees(ratings: DataFrame, movies: DataFrame, ensemble: Estimator) -> TreeModel:
+def fit_trees(ratings: DataFrame, movies: DataFrame, ensemble: EnsembleSettings) -> TreeModel:
     """Fit ``ensemble``, from :func:`boosted_trees` or :func:`random_forest`, on all rated rows."""
-    bias = BiasRegressor(unseenAsAverage=True).fit(ratings)
+    folded = rated(ratings).withColumn("slot", F.expr(f"int(pmod(xxhash64(user_id, movie_id), {_FOLDS}))"))
+    folds = SlotModels(folded, other_folds(_FOLDS), [PENALTY])
+    bias = BiasRegressor(unseenAsAverage=True, blocks=folds.blocks).fit(folds.blocks.rows)
     if not bias.n_ratings:
         raise ValueError("there are no ratings to learn from")
     genres = _all_genres(movies)
-    folded = rated(ratings).withColumn("slot", F.expr(f"int(pmod(xxhash64(user_id, movie_id), {_FOLDS}))"))
-    out_of_fold = SlotModels(folded, other_folds(_FOLDS), [PENALTY]).decomposed(PENALTY)
+    out_of_fold = folds.blocks.attach(_catalogue(movies, genres), onto=folds.decomposed(PENALTY))
 
     # Scoring sees the counts of all folds, so those of the other folds are scaled up to match.
     counts = {name: F.col(name) * _FOLDS / (_FOLDS - 1) for name in ("movie_ratings", "user_ratings")}
     baseline = F.expr("_x_movie_effect + _x_user_effect") + bias.mean
-    examples = (
-        _with_catalogue(out_of_fold.withColumns(counts), movies, genres)
-        .selectExpr("rating", "_genres", *_INPUTS.values())
-        .select(*_INPUTS, "_genres", (F.col("rating") - baseline).alias("_residual"))
+    examples = _with_inputs(out_of_fold.withColumns(counts)).withColumns(
+        {"label": F.col("rating") - baseline, "draw": F.xxhash64(*VOTE_COLUMNS)}
     )
-    # MLlib reads its input several times and keeps its partitioning, so the rows are stored evenly spread.
-    examples = materialize(examples.repartition(shuffle_partitions(ratings.sparkSession)))
-    assembler = VectorAssembler(inputCols=[*_INPUTS, "_genres"], outputCol="_features")
-    return TreeModel(bias, genres, Pipeline(stages=[assembler, ensemble]).fit(examples))
+    with in_place(ratings.sparkSession):
+        return TreeModel(bias, genres, fit_ensemble(examples, list(_INPUTS), "_genres", len(genres), ensemble))
 
 
 def _all_genres(movies: DataFrame) -> list[str]:
     return sorted(name for (name,) in movies.select(F.explode(genre_set())).distinct().collect())
 
 
-def _with_catalogue(rows: DataFrame, movies: DataFrame, genres: Sequence[str]) -> DataFrame:
-    """Add the release year, the age, and a sparse vector of genre indicators, which is built once per movie."""
-    vocabulary = list(genres) or [""]  # MLlib refuses an empty one
-    indicators = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="names", outputCol="_genres")
-    described = indicators.transform(movies.withColumn("names", F.coalesce(genre_set(), F.array())))
-    catalogue = described.select("movie_id", release_year().alias("release_year"), "_genres")
-    unlisted = array_to_vector(F.array_repeat(F.lit(0.0), len(vocabulary)))
-    joined = attach(rows, Dimension(catalogue, "movie_id", never_null=IDS))
-    return with_features(joined.withColumn("_genres", F.coalesce("_genres", unlisted)), None, ["age"])
+def _catalogue(movies: DataFrame, genres: Sequence[str]) -> Dimension:
+    """Every movie's release year, and the places of its genres among ``genres``."""
+    names = F.lit(list(genres)).cast("array<string>")
+    places = F.array_remove(F.transform(genre_set(), lambda name: F.array_position(names, name).cast("int") - 1), -1)
+    described = movies.select("movie_id", release_year().alias("release_year"), places.alias("_genres"))
+    return Dimension(described, "movie_id", never_null=IDS)
+
+
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    """Add what the trees read to rows that have their effects and the columns of the catalogue."""
+    described = with_features(rows.withColumn("_genres", F.coalesce("_genres", F.array())), None, ["age"])
+    return described.selectExpr("*", *_INPUTS.values())

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrate.defaults import TARGET_RMSE
+from reelrate.models.ensembles import EnsembleSettings
 from reelrate.models.factors import FactorModel, FactorSettings, fit_factors
 from reelrate.models.metrics import rmse
 from reelrate.models.trees import TreeModel, boosted_trees, fit_trees, random_forest
@@ -48,7 +48,7 @@ def random_forest_ratings(
     return _predict_with_trees(job, data_dir, random_forest(**settings))
 
 
-def _predict_with_trees(job: JobFolder, data_dir: str, ensemble: Estimator) -> DataFrame:
+def _predict_with_trees(job: JobFolder, data_dir: str, ensemble: EnsembleSettings) -> DataFrame:
     movies = MOVIES.read(job.spark, data_dir)
     model = job.model(TreeModel, lambda: fit_trees(RATINGS.read(job.spark, data_dir), movies, ensemble))
     return _predict_probe(job, data_dir, lambda probe: model.transform(probe, movies), model.bias.mean)
