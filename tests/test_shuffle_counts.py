@@ -50,6 +50,11 @@ def test_boosted_trees_shuffle_their_examples_once(full_shuffles, monkeypatch):
     assert full_shuffles("boosted_trees_ratings", n_trees=2, depth=2) == 1
 
 
+def test_a_forest_shuffles_its_examples_once(full_shuffles, monkeypatch):
+    monkeypatch.setattr("reelrate.models.ensembles._QUANTILE_ROWS", 1000)
+    assert full_shuffles("random_forest_ratings", n_trees=2, depth=2) == 1
+
+
 def test_alternating_factors_leaves_the_pairs_in_place(full_shuffles):
     assert full_shuffles("matrix_factorization_ratings", iterations=2) == 1
 
