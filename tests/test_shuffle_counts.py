@@ -45,6 +45,10 @@ def test_six_orders_of_fitting_share_one_shuffle_after_the_catalogue_join(full_s
     assert full_shuffles("effect_order_comparison") == 2
 
 
+def test_a_grid_of_three_models_takes_one_shuffle_after_the_catalogue_join(full_shuffles):
+    assert full_shuffles("fine_penalty_sweep", grid=range(9)) == 2
+
+
 def test_boosted_trees_shuffle_their_examples_once(full_shuffles, monkeypatch):
     monkeypatch.setattr("reelrate.models.ensembles._QUANTILE_ROWS", 1000)
     assert full_shuffles("boosted_trees_ratings", n_trees=2, depth=2) == 1
