@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrate.defaults import model_name
-from reelrate.features import with_features
+from reelrate.features import catalogue_for, with_features
 from reelrate.models.metrics import rmse
+from reelrate.operators.blocks import UserBlocks, in_place
 from reelrate.operators.frames import concurrently, small_table
 from reelrate.plans.training import fit_age_model, fit_week_genre_model, load_model
 from reelrate.sources.feed import distinct_events
 from reelrate.sources.tables import MOVIES, PROBE_RATINGS, RATING_FEED, VOTE_COLUMNS, paths, rated
 from reelrate.storage.job_folder import JobFolder
+from reelrate.storage.scratch import Scratch
 
 
 def score_saved_models(
@@ -51,10 +53,12 @@ def compare_models(
 
     def predictions() -> DataFrame:
         keys = [key for model in models for key in model.effects]
-        votes = with_features(_rated_votes(spark, data_dir), MOVIES.read(spark, data_dir), keys)
+        blocks = UserBlocks.of(_rated_votes(spark, data_dir, scratch), scratch)
+        catalogue = catalogue_for(blocks.rows, MOVIES.read(spark, data_dir), keys)
+        votes = with_features(blocks.attach(catalogue), None, keys)
         columns = [f"prediction_{index}" for index in range(len(models))]
         for model, column in zip(models, columns, strict=True):
-            votes = model.transform(votes).withColumnRenamed(model.getPredictionCol(), column)
+            votes = model.transform_within(blocks, votes).withColumnRenamed(model.getPredictionCol(), column)
         shared = F.size(F.array_compact(F.array(*columns))) == len(models)
         each = F.explode(F.map_from_arrays(F.lit(names), F.array(*columns))).alias("model", "prediction")
         return votes.select("source_table", "row_id", "rating", shared.alias("shared"), each)
@@ -76,12 +80,14 @@ def compare_models(
         pairs = small_table(spark, list(product(names, sources)), "model STRING, source_table STRING")
         return pairs.join(totals, pairs.columns, "left").fillna(0, ["n_scored", "n_unscored", "n_shared"])
 
-    return job.table("comparison", comparison)
+    with Scratch(spark) as scratch, in_place(spark):
+        return job.table("comparison", comparison)
 
 
-def _rated_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rated_votes(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
     """The rated probe rows and events, each with its table and its id there."""
-    probe, events = PROBE_RATINGS.read(spark, data_dir), distinct_events(RATING_FEED.read(spark, data_dir))
+    probe = PROBE_RATINGS.read(spark, data_dir)
+    events = scratch.store(distinct_events(RATING_FEED.read(spark, data_dir)).drop("logged_at"))
     votes = probe.select(F.lit(PROBE_RATINGS.name), "probe_id", *VOTE_COLUMNS).union(
         events.select(F.lit(RATING_FEED.name), "event_id", *VOTE_COLUMNS)
     )

@@ -69,3 +69,7 @@ def test_skipping_rated_movies_takes_no_shuffle_of_all_ratings(full_shuffles):
 
 def test_similar_movies_shuffle_the_ratings_once(full_shuffles):
     assert full_shuffles("similar_movies", iterations=1) == 1
+
+
+def test_each_of_the_two_saved_models_takes_one_shuffle(full_shuffles):
+    assert full_shuffles("score_saved_models") == 2
