@@ -41,6 +41,10 @@ def test_a_backtest_fits_and_scores_all_years_in_place(full_shuffles):
     assert full_shuffles("yearly_backtest") == 1
 
 
+def test_stratified_folds_add_only_the_shuffle_of_their_draw(full_shuffles):
+    assert full_shuffles("stratified_cross_validation", grid=[1, 2]) == 2
+
+
 def test_six_orders_of_fitting_share_one_shuffle_after_the_catalogue_join(full_shuffles):
     assert full_shuffles("effect_order_comparison") == 2
 
