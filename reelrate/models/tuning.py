@@ -48,7 +48,8 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, penalties: Sequence[flo
     """
     fold = F.expr(f"int(pmod(pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds}), {n_folds}))")
     distinct = [spec.penalty for spec in penalty_grid(MOVIE_USER, penalties)]
-    models = SlotModels(rated(ratings).withColumn("slot", fold), other_folds(n_folds), distinct)
+    rows = rated(ratings).select(*MOVIE_USER, "rating", fold.alias("slot"))
+    models = SlotModels(rows, other_folds(n_folds), distinct)
     return mark_best(models.errors().drop("n_rows"))
 
 

@@ -41,6 +41,10 @@ def test_a_backtest_fits_and_scores_all_years_in_place(full_shuffles):
     assert full_shuffles("yearly_backtest") == 1
 
 
+def test_cross_validation_fits_and_scores_all_folds_in_place(full_shuffles):
+    assert full_shuffles("cross_validated_penalty", grid=[1, 2]) == 1
+
+
 def test_stratified_folds_add_only_the_shuffle_of_their_draw(full_shuffles):
     assert full_shuffles("stratified_cross_validation", grid=[1, 2]) == 2
 
