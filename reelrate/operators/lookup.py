@@ -8,7 +8,7 @@ spread over several tasks and only those keys' table rows copied.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _SAMPLED_SHARE = 0.01  # of the rows, when looking for hot keys
 _FEWEST_SAMPLED_ROWS = 10  # that make a key hot; fewer say nothing about its share
 _PIECES_PER_TASK = 4  # a hot key is cut into pieces of a quarter of an average task
+_FILTER_WORDS = 1 << 21  # of 64 bits, in the filter that stands in for a table too large to broadcast
 
 _COPIED = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
 
@@ -65,6 +66,24 @@ class Dimension:
         """The table for a plain join with rows that have no hot key: broadcast if it is small enough."""
         return self.rows if self.broadcast_side is None else self.broadcast_side
 
+    def sieve(self, rows: DataFrame, how: str) -> DataFrame:
+        """A "left_semi" or "left_anti" join with rows that have no hot or null key, and are cheap to read twice.
+
+        If the table is too large, a bitmap of its keys' hashes is broadcast in its place. Only the rows that
+        pass it are shuffled for the exact test. A crowded bitmap lets more through, and loses none.
+        """
+        keys = list(self.keys)
+        if self.broadcast_side is not None:
+            return rows.join(self.broadcast_side, keys, how)
+        hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_WORDS)), hashed.bitwiseAND(63).cast("int")
+        marks = self.rows.select(word.alias("_word"), bit.alias("_bit"))
+        bitmap = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+        marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+        passes = F.bit_get(F.coalesce("_bits", F.lit(0)), bit) == 1
+        tested = marked.where(passes).select(*rows.columns).join(self.rows, keys, how)
+        return tested if how == "left_semi" else tested.unionByName(marked.where(~passes).select(*rows.columns))
+
 
 def measure_bytes(rows: DataFrame) -> int:
     """Count the bytes that a table of numbers, texts, arrays of either, and vectors takes in memory."""
@@ -114,6 +133,14 @@ class Facts:
             return joined.repartition(*keys)
         return _spread(joined, keys, hot).repartition(*keys, "_salt").drop("_salt")
 
+    def thinned(self, reduce: Callable[[DataFrame], DataFrame], *keys: str) -> DataFrame:
+        """The rows, with those of the few keys that would crowd a task replaced by what ``reduce`` leaves of them."""
+        if (hot := self._hot(keys)) is None:
+            return self.rows
+        marked = _salted(self.rows, keys, hot, "_pieces")
+        crowded, others = (marked.where(test).drop("_salt") for test in ("_salt IS NOT NULL", "_salt IS NULL"))
+        return others.unionByName(reduce(crowded))
+
     def count_copies(self, name: str, dimension: Dimension | None = None) -> DataFrame:
         """Every distinct row once, with its match in ``dimension`` and its number of copies, in a single shuffle.
 

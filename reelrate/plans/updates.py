@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelrate.defaults import MOVIE_USER, PENALTY
 from reelrate.models.bias import BiasModel, BiasRegressor
 from reelrate.models.updates import refreshed
-from reelrate.operators.lookup import Dimension
+from reelrate.operators.lookup import Dimension, Facts
 from reelrate.sources.feed import (
     DEFAULT_BATCHES,
     LATEST_VOTE_SCHEMA,
@@ -25,7 +25,7 @@ from reelrate.sources.feed import (
     pending_batches,
     precedence,
 )
-from reelrate.sources.tables import RATING_FEED, RATINGS, paths, rated
+from reelrate.sources.tables import RATING_FEED, RATINGS, VOTE_COLUMNS, paths, rated
 from reelrate.storage import files
 from reelrate.storage.job_folder import JobFolder
 from reelrate.storage.scratch import Scratch
@@ -46,8 +46,14 @@ class CurrentRatings:
 
     def create(self, ratings: DataFrame) -> None:
         """Store version 0, unless it is there."""
-        stored = rated(ratings).withColumn("event_id", F.lit(None).cast("long"))
-        self.table.write_snapshot(0, latest_votes(stored).withColumn("change", F.lit("insert")))
+        if 0 in self.table.snapshot_versions():
+            return
+
+        def inserts(votes: DataFrame, within: list[str]) -> DataFrame:
+            return latest_votes(votes, within).withColumn("change", F.lit("insert"))
+
+        stored = rated(ratings).select(*VOTE_COLUMNS, F.lit(None).cast("long").alias("event_id"))
+        self.table.write_reduced(0, Facts(stored).thinned(latest_votes, *PAIR), inserts)
 
     def apply(self, version: int, events: DataFrame) -> None:
         """Merge a batch of events. Those that are applied already, or are outdated, change nothing."""

@@ -32,10 +32,13 @@ def precedence() -> Column:
     return F.struct("rated_at", "event_id", "rating")
 
 
-def latest_votes(votes: DataFrame) -> DataFrame:
-    """The winning vote of every user and movie, which may be a withdrawal."""
-    winners = votes.groupBy(*PAIR).agg(F.max(precedence()).alias("winner"))
-    return winners.select(*PAIR, "winner.rating", "winner.rated_at", "winner.event_id")
+def latest_votes(votes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The winning vote of every user and movie, which may be a withdrawal.
+
+    Votes that are partitioned by a column that follows from the pair stay where they are if ``within`` names it.
+    """
+    winners = votes.groupBy(*within, *PAIR).agg(F.max(precedence()).alias("winner"))
+    return winners.select(*within, *PAIR, "winner.rating", "winner.rated_at", "winner.event_id")
 
 
 def batch_ends(feed: DataFrame, n_batches: int) -> list[int]:

@@ -6,7 +6,7 @@ complete version, and a batch that is offered a second time is ignored.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,7 +134,7 @@ class KeyedTable:
         if base is None:
             return newest
         replaced = Dimension(changed.select(*self.keys).distinct(), *self.keys)
-        return newest.unionByName(base.select(*names).join(replaced.join_side, self.keys, "left_anti"))
+        return newest.unionByName(replaced.sieve(base.select(*names), "left_anti"))
 
     def _snapshot_is_due(self) -> bool:
         snapshot, batches = self._layers()
@@ -166,6 +166,17 @@ class SortedTable(KeyedTable):
         dealt = self._hashed(rows).repartition(_bucket(shuffle_partitions(self.spark)))
         super().upsert(version, dealt.sortWithinPartitions("key_hash"))
 
+    def write_reduced(self, version: int, rows: DataFrame, reduce: Callable[[DataFrame, list[str]], DataFrame]) -> None:
+        """Like :meth:`write_snapshot`, for rows whose keys repeat, in the one shuffle that a snapshot takes anyway.
+
+        ``reduce`` makes the table's row of each key. It must also group by, and keep, the columns that it is given.
+        """
+        path, place = version_path(self._snapshots, version), ["bucket", "key_hash"]
+        if not files.exists(self.spark, path):
+            columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
+            with files.publishing(self.spark, path) as draft:
+                self._write_dealt(reduce(self._dealt(rows), place).select(*columns, *place), draft)
+
     def lookup(self, wanted: DataFrame, scratch: Scratch) -> DataFrame:
         """The current rows with the keys of ``wanted``, which has each of them once and is read several times.
 
@@ -176,11 +187,11 @@ class SortedTable(KeyedTable):
         hashes = sorted(value for (value,) in wanted.select("key_hash").take(_MOST_PUSHED_KEYS + 1))
         # The test against all of them at once spares most rows of a page the many tests that find the page.
         pushed = _is_any(hashes) & _in_short_lists(hashes) if 0 < len(hashes) <= _MOST_PUSHED_KEYS else F.lit(True)
-        keys = Dimension(wanted.drop("key_hash"), *self.keys).join_side
+        keys = Dimension(wanted.drop("key_hash"), *self.keys)
 
         def matching(rows: DataFrame) -> DataFrame:
             with unless_set(self.spark, _PUSH_KEYS):
-                return scratch.store(rows.where(pushed).join(keys, self.keys, "left_semi"))
+                return scratch.store(keys.sieve(rows.where(pushed).drop("key_hash"), "left_semi"))
 
         base = None
         if snapshot is not None:
@@ -190,10 +201,17 @@ class SortedTable(KeyedTable):
         return self._merged(base, matching(self.changes.read(batches)) if batches else None)
 
     def _write_whole(self, rows: DataFrame, path: str) -> None:
+        self._write_dealt(self._dealt(rows), path)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """A hash doesn't compress, so it is computed again after the shuffle."""
         buckets = shuffle_partitions(self.spark)
-        dealt = self._hashed(rows).withColumn("bucket", _bucket(buckets)).repartitionById(buckets, "bucket")
+        placed = self._hashed(rows).withColumn("bucket", _bucket(buckets)).drop("key_hash")
+        return self._hashed(placed.repartitionById(buckets, "bucket"))
+
+    def _write_dealt(self, dealt: DataFrame, path: str) -> None:
         files.write_table(dealt.sortWithinPartitions("bucket", "key_hash"), path, "bucket", _SMALL_PAGES)
-        files.write_json(self.spark, f"{path}/_buckets.json", buckets)
+        files.write_json(self.spark, f"{path}/_buckets.json", shuffle_partitions(self.spark))
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("key_hash", F.hash(*(F.col(key).cast(self._schema[key].dataType) for key in self.keys)))

@@ -71,6 +71,14 @@ def test_a_row_meets_each_of_several_matches_once_and_null_meets_none(at_scale):
     assert Counter(join_matches(rows, twice, "k").collect()) == expected
 
 
+@pytest.mark.parametrize(("how", "matched"), [("left_semi", True), ("left_anti", False)])
+def test_a_sieve_is_exact_even_if_its_bitmap_is_crowded(at_scale, monkeypatch, how, matched):
+    monkeypatch.setattr("reelrate.operators.lookup._FILTER_WORDS", 4)
+    thirds = Dimension(at_scale.range(0, 900, 3).selectExpr("int(id) AS id"), "id")
+    found = thirds.sieve(at_scale.range(900), how)
+    assert sorted(found.collect()) == [(n,) for n in range(900) if (n % 3 == 0) == matched]
+
+
 def test_empty_sides(at_scale):
     rows, _, dimension = skewed(at_scale)
     assert attach(rows.where("k < 0"), dimension).count() == 0

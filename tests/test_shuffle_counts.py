@@ -81,3 +81,7 @@ def test_similar_movies_shuffle_the_ratings_once(full_shuffles):
 
 def test_each_of_the_two_saved_models_takes_one_shuffle(full_shuffles):
     assert full_shuffles("score_saved_models") == 2
+
+
+def test_batches_of_a_merge_leave_the_stored_ratings_in_place(full_shuffles):
+    assert full_shuffles("merge_rating_feed") == 1
