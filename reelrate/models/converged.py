@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from reelrate.defaults import PENALTY
 from reelrate.functions.numbers import sql_double
 from reelrate.models.bias import BiasModel
-from reelrate.operators.lookup import Dimension, Facts
-from reelrate.sources.tables import IDS, rated
+from reelrate.models.pairs import RatedPairs
+from reelrate.operators.blocks import in_place
 from reelrate.storage.scratch import Scratch
 
 
@@ -36,7 +36,7 @@ def fit_converged(
     """
     if penalty <= 0:
         raise ValueError("the joint optimum is unique only under a positive penalty")
-    with Scratch(ratings.sparkSession) as scratch:
+    with Scratch(ratings.sparkSession) as scratch, in_place(ratings.sparkSession):
         system = _MovieSystem(ratings, penalty, scratch)
         state = stored = system.start()
         size, error_bound = _residual_size(state)
@@ -79,16 +79,15 @@ class _MovieSystem:
 
     def __init__(self, ratings: DataFrame, penalty: float, scratch: Scratch) -> None:
         self._scratch = scratch
-        pairs = rated(ratings).groupBy("user_id", "movie_id")
-        totals = scratch.store(pairs.agg(F.count("*").alias("n"), F.sum("rating").alias("stars")))
-        self.n_ratings, self.mean = totals.selectExpr("coalesce(sum(n), 0)", "try_divide(sum(stars), sum(n))").first()
-        self._pairs = Facts(totals.withColumn("total", F.expr(f"stars - n * {sql_double(self.mean)}")))
+        self._pairs = RatedPairs(ratings, scratch)
+        self.n_ratings, self.mean = self._pairs.n_ratings, self._pairs.mean
+        self._total = f"stars - n * {sql_double(self.mean)}"
         self._penalty = sql_double(penalty)
 
     def start(self) -> DataFrame:
         """A row per movie with the effect 0, its residual, and the matrix's diagonal entry and row sum."""
-        users = self._pairs.rows.groupBy("user_id").agg(
-            F.expr(f"sum(n) + {self._penalty} AS user_weight"), F.sum("total").alias("user_total")
+        users = self._pairs.per_user(
+            self._pairs.blocks.rows, f"sum(n) + {self._penalty} AS user_weight", f"sum({self._total}) AS user_total"
         )
         movies = (
             self._pairs_with(self._scratch.store(users), "user_id")
@@ -104,11 +103,9 @@ class _MovieSystem:
 
     def with_response(self, state: DataFrame) -> DataFrame:
         """Set ``response`` to the product of the matrix with the column ``direction``."""
-        pulls = self._scratch.store(
-            self._pairs_with(state.select("movie_id", "direction"), "movie_id")
-            .groupBy("user_id")
-            .agg(F.expr(f"sum(n * direction) / (sum(n) + {self._penalty}) AS pull"))
-        )
+        directed = self._pairs_with(state.select("movie_id", "direction"), "movie_id")
+        pull = f"sum(n * direction) / (sum(n) + {self._penalty}) AS pull"
+        pulls = self._scratch.store(self._pairs.per_user(directed, pull))
         absorbed = self._pairs_with(pulls, "user_id").groupBy("movie_id").agg(F.expr("sum(n * pull) AS absorbed"))
         response = F.expr(f"(n_ratings + {self._penalty}) * direction - absorbed")
         stored = self._scratch.store(state.join(absorbed, "movie_id").withColumn("response", response).drop("absorbed"))
@@ -117,14 +114,11 @@ class _MovieSystem:
 
     def user_effects(self, movies: DataFrame) -> DataFrame:
         """The best user effects under the given movie effects."""
-        return (
-            self._pairs_with(movies.select("movie_id", "effect"), "movie_id")
-            .groupBy("user_id")
-            .agg(
-                F.sum("n").alias("n_ratings"),
-                F.expr(f"sum(total - n * effect) / (sum(n) + {self._penalty}) AS effect"),
-            )
+        return self._pairs.per_user(
+            self._pairs_with(movies.select("movie_id", "effect"), "movie_id"),
+            "sum(n) AS n_ratings",
+            f"sum(total - n * effect) / (sum(n) + {self._penalty}) AS effect",
         )
 
     def _pairs_with(self, values: DataFrame, key: str) -> DataFrame:
-        return self._pairs.attach(Dimension(values, key, never_null=IDS), how="inner")
+        return self._pairs.with_values(values, key).withColumn("total", F.expr(self._total))

@@ -85,3 +85,7 @@ def test_each_of_the_two_saved_models_takes_one_shuffle(full_shuffles):
 
 def test_batches_of_a_merge_leave_the_stored_ratings_in_place(full_shuffles):
     assert full_shuffles("merge_rating_feed") == 1
+
+
+def test_converging_leaves_the_pairs_in_place(full_shuffles):
+    assert full_shuffles("converged_bias_model") == 1
