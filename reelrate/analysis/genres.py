@@ -14,30 +14,33 @@ from pyspark.sql import functions as F
 from reelrate.features import movie_cells
 from reelrate.functions.genres import FLAGGED_GENRES, cleaned_genres, genre_indicators, genre_pieces, genre_set
 from reelrate.functions.numbers import denoised, is_whole_star
-from reelrate.operators.lookup import Dimension, attach, null_safe_join
+from reelrate.operators.blocks import UserBlocks, in_place
+from reelrate.operators.lookup import Dimension, null_safe_join
 from reelrate.operators.ordering import first_rows
 from reelrate.operators.quantiles import quantile, with_positions
-from reelrate.sources.tables import rated
+from reelrate.sources.tables import IDS, rated
+from reelrate.storage.scratch import Scratch
 
 
 def genre_reach(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Exact numbers of rows, movies and users per piece of the genre strings; null stands for no genres."""
-    pieces = genre_pieces(cleaned_genres())
-    volume = (
-        movie_cells(ratings, movies, ["genres"])
-        .select("movie_id", "n_rows", F.explode_outer(pieces).alias("genre"))
-        .groupBy("genre")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("movie_id").alias("n_movies"))
-    )
-    described = movies.select("movie_id", F.array_distinct(pieces).alias("pieces"))
-    catalogue = Dimension(described, "movie_id", never_null=["movie_id"])
-    audience = (
-        attach(ratings, catalogue)
-        .select("user_id", F.explode_outer("pieces").alias("genre"))
-        .groupBy("genre")
-        .agg(F.count_distinct("user_id").alias("n_users"))
-    )
-    return null_safe_join(volume, audience, ["genre"], "inner")
+    """Exact numbers of rows, movies and users per piece of the genre strings; null stands for no genres.
+
+    The ratings are dealt into blocks of users, so a task remembers the genres of one block's users only.
+    """
+    spark, pieces = ratings.sparkSession, genre_pieces(cleaned_genres())
+    with Scratch(spark) as scratch, in_place(spark):
+        blocks = UserBlocks.of(ratings.select(*IDS, "rating"), scratch)
+        volume = (
+            movie_cells(blocks.rows, movies, ["genres"])
+            .select("movie_id", "n_rows", F.explode_outer(pieces).alias("genre"))
+            .groupBy("genre")
+            .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("movie_id").alias("n_movies"))
+        )
+        described = blocks.attach(Dimension(movies.select("movie_id", "genres"), "movie_id", never_null=IDS))
+        seen = described.withColumn("genre", F.explode_outer(F.array_distinct(pieces)))
+        once_each = blocks.per_user(seen, lambda rows, keys: rows.select(*keys, "genre").distinct())
+        audience = once_each.groupBy("genre").agg(F.count("user_id").alias("n_users"))
+        return scratch.keep(null_safe_join(volume, audience, ["genre"], "inner"))
 
 
 def indicator_totals(cells: DataFrame, names: Sequence[str] = FLAGGED_GENRES) -> DataFrame:

@@ -89,3 +89,7 @@ def test_batches_of_a_merge_leave_the_stored_ratings_in_place(full_shuffles):
 
 def test_converging_leaves_the_pairs_in_place(full_shuffles):
     assert full_shuffles("converged_bias_model") == 1
+
+
+def test_the_genres_of_a_user_are_counted_where_the_user_lies(full_shuffles):
+    assert full_shuffles("genre_counts") == 1
