@@ -146,8 +146,9 @@ class ModelFamily:
         ]
         table = error_table(self.attach(rows), list(map(self._prediction, self.specs)), scorable, self.label, by)
         if self._blocks is not None:
+            curves = table.groupBy(*by).agg(F.collect_list(F.struct(*table.drop(*by).columns)).alias("_curve"))
             with in_place(rows.sparkSession):
-                table = materialize(table)
+                table = materialize(curves).select(*by, F.inline("_curve"))
         return table.withColumn("penalty", F.expr(f"{sql_doubles(spec.penalty for spec in self.specs)}[position]"))
 
     def _effect(self, spec: Spec) -> Term:

@@ -13,12 +13,12 @@ N_USERS, N_MOVIES = 200, 100
 
 @pytest.fixture(scope="module")
 def dense_dir(tmp_path_factory) -> str:
-    """Every user has rated every movie. The votes, titles and genres are made up for the test."""
+    """All pairs but the last are rated. The votes, titles and genres are made up for the test."""
     pairs = product(range(N_USERS), range(N_MOVIES))
     votes = [(user, movie, 1.0 + user * movie % 5, 10**9 + (user + movie) % 9 * 10**7) for user, movie in pairs]
     return write_tables(
         tmp_path_factory.mktemp("dense"),
-        ratings=votes,
+        ratings=votes[:-1],
         movies=[(n, f"Film {n} ({1990 + n % 7})", f"g{n % 30}|h{n % 11}") for n in range(N_MOVIES)],
         probe_ratings=[(n, *vote) for n, vote in enumerate(votes[::97])],
         rating_feed=[(n, *vote, vote[-1]) for n, vote in enumerate(votes[::89])],
@@ -57,6 +57,10 @@ def test_a_grid_of_three_models_takes_one_shuffle_after_the_catalogue_join(full_
     assert full_shuffles("fine_penalty_sweep", grid=range(9)) == 2
 
 
+def test_the_leaderboard_takes_one_shuffle_after_the_catalogue_join(full_shuffles):
+    assert full_shuffles("model_leaderboard") == 2
+
+
 def test_boosted_trees_shuffle_their_examples_once(full_shuffles, monkeypatch):
     monkeypatch.setattr("reelrate.models.ensembles._QUANTILE_ROWS", 1000)
     assert full_shuffles("boosted_trees_ratings", n_trees=2, depth=2) == 1
