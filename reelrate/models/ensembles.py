@@ -3,7 +3,8 @@
 The method is MLlib's: numbers are cut into bins at their quantiles, each pass over the rows counts and totals
 the labels per open node and bin, and a node takes the split that removes the most squared error. MLlib caches
 a Java object per row and runs out of memory on large tables. Here the binned rows are stored in packs, at a
-byte per number, and a task holds only a few packs and its histograms. Every row is read in every pass.
+byte per number, and a task holds only a few packs and its histograms. Every row is read in every pass,
+but only those on the smaller side of a split are tallied: the other side is what they leave of their parent.
 """
 
 import math
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrate.operators.packs import NARROW_ROWS, PACK_FILES, gathered, map_packs, tables_in, to_pack
 from reelrate.session import unless_set
 from reelrate.storage.scratch import Scratch
 
@@ -23,6 +25,7 @@ _BINS = 32
 _FEWEST_ROWS_PER_NODE = 50
 _QUANTILE_ROWS = 20_000  # that place the edges of the bins
 _GAIN_DECIMALS = 12  # beyond these, gains differ only by the order in which rows were summed
+_PACK_BYTES = 4 << 20
 _FEW_PACKS = {
     "spark.sql.parquet.columnarReaderBatchSize": "32",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
@@ -69,10 +72,16 @@ class Ensemble:
     def predict(self, numbers: Sequence[str], flags: str) -> Column:
         """The prediction from columns like those that :func:`fit_ensemble` was given."""
         encode, descend = self._encoder(), self._descender()
+        leaves = [[node.value for node in tree] for tree in self.trees]
 
         @F.arrow_udf("double")
         def predicted(values: pa.Array, raised: pa.Array) -> pa.Array:
-            return pa.array(sum(leaves[at] for at, leaves in descend(*encode(values, raised))))
+            ends = descend(encode(values.flatten().to_numpy().reshape(len(values), len(numbers)).T), raised)
+            total = np.zeros(len(values))
+            for tree, own in enumerate(leaves):
+                for node, rows in ends(tree, np.arange(len(values))).items():
+                    total[rows] += own[node]
+            return pa.array(total)
 
         return predicted(F.array(*numbers).cast("array<float>"), flags)
 
@@ -89,11 +98,14 @@ class Ensemble:
         """This function and the next are local so that tasks get a copy of them and need not import the library."""
         edges = [np.array(own) for own in self.edges]
 
-        def encode(numbers: pa.Array, flags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The bins by number and row, and the row and index of every raised flag."""
-            columns = numbers.flatten().to_numpy().reshape(len(numbers), len(edges)).T
-            bins = np.array(list(map(np.searchsorted, edges, columns)), np.uint8)
-            return bins, np.repeat(np.arange(len(flags)), flags.value_lengths()), flags.flatten().to_numpy()
+        def encode(columns: Sequence[np.ndarray]) -> np.ndarray:
+            """The bins by number and row."""
+            bins = np.zeros((len(edges), len(columns[0])), np.uint8)
+            for line, own, column in zip(bins, edges, columns, strict=True):
+                column = column.astype(float)
+                for edge in own:
+                    line += ~(column <= edge)
+            return bins
 
         return encode
 
@@ -103,19 +115,27 @@ class Ensemble:
         # All flags that no node tests share one spare line.
         line_of = np.full(n_numbers + self.n_flags, len(tested))
         line_of[tested] = np.arange(len(tested))
-        tables = [list(map(np.array, zip(*map(astuple, tree), strict=True))) for tree in self.trees]
-
-        def descend(bins: np.ndarray, flagged: np.ndarray, flags: np.ndarray) -> Iterator[tuple]:
-            """Per tree, the node where each row ends, and the values of all nodes."""
-            rows = np.arange(bins.shape[1])
-            lines = np.zeros((len(tested) + 1, len(rows)), np.uint8)
+        splits = [
+            [(at, node.left, int(line_of[node.feature]), node.cut) for at, node in enumerate(tree) if node.left != at]
+            for tree in self.trees
+        ]
+
+        def descend(bins: np.ndarray, raised: pa.Array) -> Callable[[int, np.ndarray], dict[int, np.ndarray]]:
+            """For these rows, a function that deals some of them to the nodes of a tree where they end."""
+            lines = np.zeros((len(tested) + 1, len(raised)), np.uint8)
             lines[:n_numbers] = bins
-            lines[line_of[n_numbers:][flags], flagged] = 1
-            for lefts, levels, values, features, cuts in tables:
-                at, starts = np.zeros_like(rows), line_of[features] * len(rows)
-                for _ in range(levels[-1]):
-                    at = lefts.take(at) + (lines.take(starts.take(at) + rows) > cuts.take(at))
-                yield at, values
+            flagged = np.repeat(np.arange(len(raised)), raised.value_lengths().to_numpy())
+            lines.ravel()[(line_of[n_numbers:] * len(raised)).take(raised.flatten().to_numpy()) + flagged] = 1
+
+            def ends(tree: int, rows: np.ndarray) -> dict[int, np.ndarray]:
+                nodes = {0: rows}
+                for at, left, line, cut in splits[tree]:
+                    own = nodes.pop(at)
+                    above = lines[line].take(own) > cut
+                    nodes[left], nodes[left + 1] = own.compress(~above), own.compress(above)
+                return nodes
+
+            return ends
 
         return descend
 
@@ -130,9 +150,10 @@ def fit_ensemble(
     """
     spark, singles = rows.sparkSession, (F.col(name).cast("float") for name in [*numbers, "label"])
     with Scratch(spark) as scratch:
-        examples = scratch.store(rows.select(*singles, flags, F.hash("draw", F.lit(settings.seed)).alias("draw")))
-        model = Ensemble(_bin_edges(examples, numbers), n_flags, [])
-        packs = scratch.store(_packed(examples.select(F.array(*numbers), flags, "label", "draw"), model))
+        with unless_set(spark, PACK_FILES | NARROW_ROWS):
+            examples = scratch.store(_packed(rows.select(*singles, flags, F.hash("draw", F.lit(settings.seed)))))
+            model = Ensemble(_bin_edges(examples, len(numbers)), n_flags, [])
+            packs = scratch.store(_binned(examples, model))
         scratch.release(examples)
         with unless_set(spark, _FEW_PACKS):
             if settings.step is None:
@@ -143,10 +164,17 @@ def fit_ensemble(
             return model
 
 
-def _bin_edges(examples: DataFrame, numbers: Sequence[str]) -> list[list[float]]:
+def _bin_edges(examples: DataFrame, n_numbers: int) -> list[list[float]]:
     """Midpoints between neighbouring values: all of them if they are few, or else those after the quantiles."""
-    stride = examples.agg(F.approx_count_distinct("draw")).first()[0] // _QUANTILE_ROWS or 1
-    sample = examples.where(F.col("draw") % stride == 0).select("draw", *numbers).distinct().toArrow()
+    draws = map_packs(examples, lambda table: table.select(["draw"]), "draw INT")
+    stride = draws.agg(F.approx_count_distinct("draw")).first()[0] // _QUANTILE_ROWS or 1
+    numbers = _number_names(n_numbers)
+
+    def drawn(table: pa.Table) -> pa.Table:
+        return table.select(["draw", *numbers]).filter(table["draw"].to_numpy() % stride == 0)
+
+    schema = ", ".join(["draw INT", *(f"{name} FLOAT" for name in numbers)])
+    sample = map_packs(examples, drawn, schema).distinct().toArrow()
 
     def edges(column: np.ndarray) -> list[float]:
         values = np.unique(column)
@@ -158,18 +186,30 @@ def _bin_edges(examples: DataFrame, numbers: Sequence[str]) -> list[list[float]]
     return [edges(sample[name].to_numpy().astype(float)) for name in numbers]
 
 
-def _packed(examples: DataFrame, model: Ensemble) -> DataFrame:
-    """One row for each batch of examples, with their columns as bytes."""
-    encode, names = model._encoder(), ["bins", "n_raised", "flags", "labels", "draws"]
+def _number_names(count: int) -> list[str]:
+    return [f"number_{place}" for place in range(count)]
+
+
+def _packed(examples: DataFrame) -> DataFrame:
+    """Packs of the rows, whose columns are the numbers and then the label, the flags and the draw."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, raised, labels, draws = batch.columns
-            bins, _, flags = encode(numbers, raised)
-            parts = bins, raised.value_lengths().to_numpy(), flags, labels.to_numpy(), draws.to_numpy()
-            yield pa.record_batch([[part.tobytes()] for part in parts], names)
+        for table in gathered(batches, _PACK_BYTES):
+            yield pa.record_batch({"pack": [to_pack(table)]})
+
+    named = examples.toDF(*_number_names(len(examples.columns) - 3), "label", "flags", "draw")
+    return named.mapInArrow(pack, "pack BINARY")
+
+
+def _binned(examples: DataFrame, model: Ensemble) -> DataFrame:
+    """The packs with a bin in place of each number."""
+    encode, n_numbers = model._encoder(), len(model.edges)
+
+    def binned(table: pa.Table) -> pa.Table:
+        bins = encode([column.to_numpy() for column in table.columns[:n_numbers]])
+        return pa.table({"pack": [to_pack(pa.table([*bins, *table.columns[n_numbers:]], table.column_names))]})
 
-    return examples.mapInArrow(pack, ", ".join(f"{name} BINARY" for name in names))
+    return map_packs(examples, binned, "pack BINARY")
 
 
 def _grow(
@@ -181,10 +221,18 @@ def _grow(
     bootstraps = None if chance is None else chance.integers(0, 2**32, count, np.uint32) | np.uint32(1)
     n_numbers, n_features = len(model.edges), len(model.edges) + model.n_flags
     feature_of = np.concatenate([np.repeat(np.arange(n_numbers), _BINS), np.arange(n_numbers, n_features)])
+    # The nodes to tally, by tree and place. Each but a root has a sibling, and the histogram of their parent.
+    smaller = {(tree, 0): None for tree in range(count)}
     for level in range(max(depth, 1)):
-        if not (open_nodes := [(tree, node) for tree in trees for node in tree if node.level == level]):
+        if not smaller:
             break
-        for (tree, node), cells in zip(open_nodes, _histograms(packs, grown, count, level, bootstraps), strict=True):
+        histograms = dict(zip(smaller, _histograms(packs, grown, count, list(smaller), bootstraps), strict=True))
+        for own, (sibling, parent) in smaller.items() if level else ():
+            rest = parent - histograms[own]
+            histograms[sibling] = np.where(rest[:, :1] > 0, rest, 0)
+        smaller = {}
+        for (number, at), cells in sorted(histograms.items()):
+            tree, node = trees[number], trees[number][at]
             whole = cells[:_BINS].sum(axis=0)
             node.value = float(weight * whole[1] / max(whole[0], 1))
             up_to = cells[: n_numbers * _BINS].reshape(n_numbers, _BINS, 2).cumsum(axis=1).reshape(-1, 2)
@@ -197,6 +245,8 @@ def _grow(
                 node.cut = best % _BINS if node.feature < n_numbers else 0
                 for n, total in (lefts[best], whole - lefts[best]):
                     tree.append(Node(len(tree), level + 1, float(weight * total / n)))
+                side = int(2 * lefts[best, 0] > whole[0])
+                smaller[number, node.left + side] = (number, node.left + 1 - side), cells
     return grown
 
 
@@ -207,44 +257,48 @@ def _gains(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     return np.where(np.minimum(n_left, n_right) >= _FEWEST_ROWS_PER_NODE, gains.round(_GAIN_DECIMALS), 0)
 
 
-def _histograms(packs: DataFrame, model: Ensemble, count: int, level: int, bootstraps: np.ndarray | None) -> np.ndarray:
-    """For the last ``count`` trees, the count and residual total per node of ``level`` and per bin or flag."""
-    descend, n_numbers, n_bins = model._descender(), len(model.edges), _BINS
-    n_finished, width = len(model.trees) - count, n_numbers * _BINS + model.n_flags
-    n_closed = [sum(node.level < level for node in tree) for tree in model.trees[n_finished:]]
-    n_open = [sum(node.level == level for node in tree) for tree in model.trees[n_finished:]]
+def _histograms(
+    packs: DataFrame, model: Ensemble, count: int, nodes: Sequence[tuple[int, int]], bootstraps: np.ndarray | None
+) -> np.ndarray:
+    """The count and residual total per bin or flag of ``nodes``, which are given in order of the last trees."""
+    descend, n_numbers, n_bins, n_flags = model._descender(), len(model.edges), _BINS, model.n_flags
+    width = n_numbers * _BINS + n_flags
+    finished = [[node.value for node in tree] for tree in model.trees[:-count]]
+    wanted = {tree: [at for own, at in nodes if own == tree] for tree, _ in nodes}
     poisson = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
     times_drawn = np.searchsorted(poisson, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Each tree's first histogram takes the rows that have ended in a leaf further up.
-        tallies = [np.zeros((2, size + 1, width)) for size in n_open]
-        for pack in (pack for batch in batches for pack in batch.to_pylist()):
-            residuals = np.frombuffer(pack["labels"], np.float32).astype(float)
-            bins = np.frombuffer(pack["bins"], np.uint8).reshape(n_numbers, len(residuals)).astype(np.intp)
-            flagged = np.repeat(np.arange(len(residuals)), np.frombuffer(pack["n_raised"], np.int32))
-            flags = np.frombuffer(pack["flags"], np.int32).astype(np.intp)
-            for tree, (at, values) in enumerate(descend(bins, flagged, flags), -n_finished):
-                if tree < 0:
-                    residuals -= values.take(at)
-                    continue
-                weights = np.ones(len(at))
-                if bootstraps is not None:
-                    weights *= times_drawn.take(np.frombuffer(pack["draws"], np.uint32) * bootstraps[tree] >> 16)
-                nodes = np.maximum(at - (n_closed[tree] - 1), 0)
-                in_bins = bins + nodes * n_bins
-                in_flags = nodes.take(flagged) * (width - n_numbers * n_bins) + flags
-                for sums, terms in zip(tallies[tree], (weights, weights * residuals), strict=True):
+        tallies = {tree: np.zeros((2, len(own), width)) for tree, own in wanted.items()}
+        for table in tables_in(batches):
+            bins = np.array([column.to_numpy() for column in table.columns[:n_numbers]])
+            raised, draws = table["flags"].combine_chunks(), table["draw"].to_numpy().view(np.uint32)
+            n_raised, flags = (part.to_numpy().astype(np.intp) for part in (raised.value_lengths(), raised.flatten()))
+            ends, residuals, stops = descend(bins, raised), table["label"].to_numpy().astype(float), n_raised.cumsum()
+            for tree, values in enumerate(finished):
+                for at, rows in ends(tree, np.arange(len(table))).items():
+                    residuals[rows] -= values[at]
+            for tree, own in wanted.items():
+                times = np.ones_like(draws) if bootstraps is None else times_drawn.take(draws * bootstraps[tree] >> 16)
+                members = ends(len(finished) + tree, np.flatnonzero(times > 0))
+                rows = np.concatenate([members[at] for at in own])
+                places = np.repeat(np.arange(len(own)), [len(members[at]) for at in own])
+                weights, lengths = times.take(rows).astype(float), n_raised.take(rows)
+                flagged = np.repeat(np.arange(len(rows)), lengths)
+                entries = (stops.take(rows) - lengths.cumsum()).take(flagged) + np.arange(len(flagged))
+                in_bins = bins.take(rows, axis=1) + places * n_bins
+                in_flags = places.take(flagged) * n_flags + flags.take(entries)
+                for sums, terms in zip(tallies[tree], (weights, weights * residuals.take(rows)), strict=True):
                     parts = np.split(sums, np.arange(1, n_numbers + 1) * n_bins, axis=1)
                     summed = [terms] * n_numbers + [terms.take(flagged)]
                     for part, cells, added in zip(parts, [*in_bins, in_flags], summed, strict=True):
                         part += np.bincount(cells, added, part.size).reshape(part.shape)
-        counts, totals = np.concatenate([sums[:, 1:] for sums in tallies], axis=1).reshape(2, -1)
+        counts, totals = np.concatenate(list(tallies.values()), axis=1).reshape(2, -1)
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"cell": filled, "n": counts[filled], "total": totals[filled]})
 
     partial_sums = packs.mapInArrow(tally, "cell BIGINT, n DOUBLE, total DOUBLE")
     cells, *sums = (column.to_numpy() for column in partial_sums.groupBy("cell").sum("n", "total").toArrow().columns)
-    histograms = np.zeros((sum(n_open) * width, 2))
+    histograms = np.zeros((len(nodes) * width, 2))
     histograms[cells] = np.transpose(sums)
     return histograms.reshape(-1, width, 2)

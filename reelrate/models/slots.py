@@ -1,26 +1,46 @@
 """Score every rating with a movie and user model that has not seen it.
 
 The rows are divided into slots, such as folds or years, and each slot gets a model trained on some
-of the others. All of these models are fitted in two passes. A rating is joined with its movie once
-and only then repeated for the models that it trains, straight into a partial aggregation.
-The ratings lie in blocks of users, so the many effects of a user are fitted and used in the same task.
+of the others. All of these models are fitted in two passes, the first of which totals the movies.
+The ratings lie in packed blocks of users. In the second pass, a task fits the many effects of a few users at
+a time and scores their rows at once, so its memory doesn't grow with the users times the models.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrate.functions.numbers import sql_doubles
-from reelrate.models.metrics import error_table
-from reelrate.operators.blocks import UserBlocks, block_size, in_place
+from reelrate.operators.blocks import ROWS_PER_BLOCK, UserBlocks, block_size
 from reelrate.operators.lookup import Dimension
-from reelrate.operators.sums import Term, as_sql, many_sums
+from reelrate.operators.packs import (
+    Block,
+    PackedBlocks,
+    Run,
+    SharedSums,
+    as_arrays,
+    as_matrix,
+    groups_of,
+    places,
+    user_runs,
+)
+from reelrate.operators.sums import many_sums
 from reelrate.sources.tables import IDS
 from reelrate.storage.scratch import Scratch, materialize
 
+# Tasks carry the code that they run, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A block has several times as many movies as users, so a slot's movie totals weigh as much as this many effects.
 _MOVIE_TOTALS = 12
 
@@ -34,42 +54,45 @@ class SlotModels:
 
     def __init__(self, rows: DataFrame, trains_on: Sequence[Sequence[int]], penalties: Sequence[float]) -> None:
         self.penalties = penalties
-        self._trains_on = trains_on
-        size = block_size(len(trains_on) * (len(penalties) + _MOVIE_TOTALS) // 2)
+        size = min(ROWS_PER_BLOCK, block_size(len(trains_on) * _MOVIE_TOTALS))
         self.blocks = UserBlocks.of(rows, Scratch(rows.sparkSession), size)
         self._movies = self._total_movies(trains_on)
         slots = range(len(trains_on))
         counts = ", ".join(f"coalesce(sum(_counts[{slot}]), 0)" for slot in slots)
         means = ", ".join(f"try_divide(sum(_stars[{slot}]), sum(_counts[{slot}]))" for slot in slots)
         self.n_ratings, self.means = self._movies.rows.selectExpr(f"array({counts})", f"array({means})").first()
-        self._joined = self.blocks.attach(self._movies, how="inner")
+        self._packed = PackedBlocks(self.blocks, self.blocks.rows.where("movie_id IS NOT NULL"))
+        trains = np.array([[slot in own for slot in slots] for own in trains_on])
+        self._grid = _Grid(trains, np.array([mean or 0.0 for mean in self.means]), list(map(float, penalties)))
+        self._shared = self._packed.shared_sums(self._grid.user_sums, movies=self._movies)
 
-    def decomposed(self, penalty: float) -> DataFrame:
+    def decomposed(self, penalty: float, catalogue: Dimension | None = None) -> DataFrame:
         """The rows with the ``mean``, effects and training counts of their own slot's model; null if unseen.
 
-        They are still in their ``blocks``, so compute them within ``in_place``.
+        They also get the columns of their movie in the ``catalogue``, without leaving their blocks for it.
         """
-        return self._scored().selectExpr(
-            *self.blocks.rows.columns,
-            "mean",
-            f"{as_sql(self._movie_effect(penalty))} AS movie_effect",
-            "movie_ratings",
-            f"_user_effects[{self.penalties.index(penalty)}] AS user_effect",
-            "user_ratings",
-        )
+        tables, fields = {"movies": self._movies}, self.blocks.rows.drop("_block").schema.fields
+        if catalogue is not None:
+            tables["catalogue"], fields = catalogue, fields + catalogue.rows.drop("movie_id").schema.fields
+        terms = "movie_effect DOUBLE, movie_ratings BIGINT, user_effect DOUBLE, user_ratings BIGINT"
+        decompose = partial(self._grid.terms, self._shared, self.penalties.index(penalty), catalogue is not None)
+        rows = self._packed.map(decompose, f"{StructType(fields).toNullable().toDDL()}, {terms}", **tables)
+        return rows.withColumn("mean", F.expr(f"{sql_doubles(self.means)}[slot]"))
 
     def errors(self, by: Sequence[str] = ()) -> DataFrame:
         """``(*by, penalty, n_rows, n_scored, rmse)``; a row is scored if its model knows its movie and user."""
-        predictions = [
-            ("mean + ", *self._movie_effect(penalty), " + _user_effects[", position, "]")
-            for position, penalty in enumerate(self.penalties)
-        ]
-        scorable = ["movie_ratings IS NOT NULL AND user_ratings IS NOT NULL"] * len(predictions)
-        errors = error_table(self._scored(), predictions, scorable, by=by).selectExpr(
-            *by, f"{sql_doubles(self.penalties)}[position] AS penalty", "n_rows", "n_scored", "rmse"
+        fields = self.blocks.rows.select(*by, F.lit(0).cast("long").alias("n_rows")).schema.toNullable()
+        schema = f"{fields.toDDL()}, n_scored BIGINT, squared ARRAY<DOUBLE>"
+        parts = self._packed.map(partial(self._grid.errors, self._shared, list(by)), schema, movies=self._movies)
+        counts = {name: f"sum({name})" for name in ("n_rows", "n_scored")}
+        squares = [("squared[", position, "]") for position in range(len(self.penalties))]
+        errors = (
+            many_sums(parts, by, "squared", squares, also=counts)
+            .selectExpr("*", f"posexplode({sql_doubles(self.penalties)}) AS (position, penalty)")
+            .fillna(0, list(counts))
+            .selectExpr(*by, "penalty", *counts, "sqrt(try_divide(get(squared, position), n_scored)) AS rmse")
         )
-        with in_place(errors.sparkSession):
-            return materialize(errors)
+        return materialize(errors)
 
     def _total_movies(self, trains_on: Sequence[Sequence[int]]) -> Dimension:
         def per_model(column: str, nothing: str) -> str:
@@ -86,31 +109,75 @@ class SlotModels:
         )
         return Dimension.stored(totals, "movie_id", never_null=IDS)
 
-    def _fit_users(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        trains_on, slots = self._trains_on, range(len(self._trains_on))
-        trained = ", ".join(_int_array([model for model in slots if slot in trains_on[model]]) for slot in slots)
-        residuals = [("rating - mean - ", *self._movie_effect(penalty)) for penalty in self.penalties]
-        weights = [("count(*) + ", float(penalty)) for penalty in self.penalties]
-        repeated = self._with_movie_totals(rows.withColumn("slot", F.expr(f"explode(array({trained})[slot])")))
-        return many_sums(repeated, [*keys, "slot"], "_user_effects", residuals, weights, {"user_ratings": "count(*)"})
-
-    def _scored(self) -> DataFrame:
-        return self.blocks.with_per_user(self._with_movie_totals(self._joined), self._joined, self._fit_users, "slot")
 
-    def _with_movie_totals(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            "*", f"{sql_doubles(self.means)}[slot] AS mean", "nullif(_counts[slot], 0) AS movie_ratings"
-        ).withColumn("_movie_total", F.expr("_stars[slot] - movie_ratings * mean"))
-
-    @staticmethod
-    def _movie_effect(penalty: float) -> Term:
-        return "_movie_total / (movie_ratings + ", float(penalty), ")"
+class _Grid(NamedTuple):
+    """What a task does with a block. ``trains[model, slot]`` says whether a slot's rows train a model."""
+
+    trains: np.ndarray
+    means: np.ndarray
+    penalties: list[float]
+
+    def user_sums(self, block: Block) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Per model and user, the training count and then what each penalty's movie effects leave in total."""
+        return ((run.ids, sums) for run, _, _, sums in self._runs(block, block.table("rows")))
+
+    def terms(self, shared: SharedSums, position: int, has_catalogue: bool, block: Block) -> Iterator[pa.Table]:
+        """The rows with their effects and counts under one of the penalties."""
+        rows = block.table("rows")
+        names, penalty = rows.column_names, self.penalties[position]
+        catalogue = block.table("catalogue") if has_catalogue else rows.select(["movie_id"]).slice(0, 0)
+        listed = places(rows["movie_id"], catalogue["movie_id"])
+        catalogue = catalogue.drop_columns("movie_id").combine_chunks()
+        rows = rows.append_column("_listed", pa.array(listed, mask=listed < 0))
+        for run, movie_counts, movie_totals, sums in self._runs(block, rows):
+            sums, slots = shared.complete(run.ids, sums), run.column("slot")
+            columns = {name: run.rows[name] for name in names}
+            columns |= {name: catalogue[name].take(run.rows["_listed"]) for name in catalogue.column_names}
+            users = sums[slots, 0, run.owners], sums[slots, 1 + position, run.owners]
+            for term, (counts, totals) in {"movie": (movie_counts, movie_totals), "user": users}.items():
+                columns[f"{term}_effect"] = pa.array(totals / (np.maximum(counts, 1) + penalty), mask=counts == 0)
+                columns[f"{term}_ratings"] = pa.array(counts.astype(np.int64), mask=counts == 0)
+            yield pa.table(columns)
+
+    def errors(self, shared: SharedSums, by: list[str], block: Block) -> Iterator[pa.Table]:
+        """Per group of ``by``, the numbers of rows and of scored rows, and the squared error under each penalty."""
+        rows = block.table("rows")
+        keys, members = groups_of(rows, by)
+        n_rows = np.bincount(members)
+        n_scored, squared = np.zeros_like(n_rows), np.zeros((len(self.penalties), len(n_rows)))
+        for run, counts, totals, sums in self._runs(block, rows.append_column("_member", pa.array(members))):
+            users = np.concatenate(shared.complete(run.ids, sums), axis=1)
+            slots = run.column("slot")
+            owners = slots * len(run.ids) + run.owners
+            scored = np.flatnonzero((counts > 0) & (users[0, owners] > 0))
+            centred = (run.column("rating") - self.means[slots])[scored]
+            owners, counts, totals, groups = (own[scored] for own in (owners, counts, totals, run.column("_member")))
+            n_scored += np.bincount(groups, minlength=len(n_rows))
+            supports = users[0, owners]
+            for total, penalty, user_totals in zip(squared, self.penalties, users[1:], strict=True):
+                left = centred - totals / (counts + penalty) - user_totals.take(owners) / (supports + penalty)
+                total += np.bincount(groups, left * left, len(n_rows))
+        yield pa.table(keys | {"n_rows": n_rows, "n_scored": n_scored, "squared": as_arrays(squared.T)})
+
+    def _runs(self, block: Block, rows: pa.Table) -> Iterator[tuple[Run, np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of users, the count and centred total of each row's movie in its own model, and the users' sums."""
+        movies = block.table("movies").combine_chunks()
+        all_counts, all_stars = (as_matrix(movies[name], len(self.means)) for name in ("_counts", "_stars"))
+        for run in user_runs(rows.append_column("_movie", pa.array(places(rows["movie_id"], movies["movie_id"])))):
+            counts, stars = (np.array(own[run.column("_movie")].T, float, order="C") for own in (all_counts, all_stars))
+            totals = stars - counts * self.means[:, None]
+            trains = self.trains[:, run.column("slot")] & run.rows["user_id"].is_valid().to_numpy()
+            sums = np.empty((len(self.means), 1 + len(self.penalties), len(run.ids)))
+            for model, mean in enumerate(self.means):
+                sums[model, 0] = run.total(trains[model])
+                centred = run.total((run.column("rating") - mean) * trains[model])
+                supports, taken = np.maximum(counts[model], 1), totals[model] * trains[model]
+                for position, penalty in enumerate(self.penalties, 1):
+                    sums[model, position] = centred - run.total(taken / (supports + penalty))
+            own = run.column("slot"), np.arange(len(run.rows))
+            yield run, counts[own], totals[own], sums
 
 
 def other_folds(n_folds: int) -> list[list[int]]:
     """The ``trains_on`` of cross-validation: every fold is scored by a model of all the others."""
     return [[other for other in range(n_folds) if other != fold] for fold in range(n_folds)]
-
-
-def _int_array(values: Sequence[int]) -> str:
-    return f"CAST(array({', '.join(map(str, values))}) AS ARRAY<INT>)"

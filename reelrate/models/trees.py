@@ -19,7 +19,6 @@ from reelrate.functions.titles import release_year
 from reelrate.models.bias import BiasModel, BiasRegressor
 from reelrate.models.ensembles import Ensemble, EnsembleSettings, fit_ensemble
 from reelrate.models.slots import SlotModels, other_folds
-from reelrate.operators.blocks import in_place
 from reelrate.operators.lookup import Dimension, attach
 from reelrate.sources.tables import IDS, VOTE_COLUMNS, rated
 from reelrate.storage import files
@@ -85,7 +84,7 @@ def fit_trees(ratings: DataFrame, movies: DataFrame, ensemble: EnsembleSettings)
     if not bias.n_ratings:
         raise ValueError("there are no ratings to learn from")
     genres = _all_genres(movies)
-    out_of_fold = folds.blocks.attach(_catalogue(movies, genres), onto=folds.decomposed(PENALTY))
+    out_of_fold = folds.decomposed(PENALTY, _catalogue(movies, genres))
 
     # Scoring sees the counts of all folds, so those of the other folds are scaled up to match.
     counts = {name: F.col(name) * _FOLDS / (_FOLDS - 1) for name in ("movie_ratings", "user_ratings")}
@@ -93,8 +92,7 @@ def fit_trees(ratings: DataFrame, movies: DataFrame, ensemble: EnsembleSettings)
     examples = _with_inputs(out_of_fold.withColumns(counts)).withColumns(
         {"label": F.col("rating") - baseline, "draw": F.xxhash64(*VOTE_COLUMNS)}
     )
-    with in_place(ratings.sparkSession):
-        return TreeModel(bias, genres, fit_ensemble(examples, list(_INPUTS), "_genres", len(genres), ensemble))
+    return TreeModel(bias, genres, fit_ensemble(examples, list(_INPUTS), "_genres", len(genres), ensemble))
 
 
 def _all_genres(movies: DataFrame) -> list[str]:

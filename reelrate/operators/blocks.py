@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import threading
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -100,7 +100,7 @@ class UserBlocks:
         dealt = rows.withColumn("_file", file.cast("int")).repartitionById(n_files, "_file")
         if summed:
             dealt = dealt.groupBy("_file", *keys).agg(*sums)
-        self.rows = self._store(dealt.select(*rows.columns, layout.label(F.col("_file")).alias("_block")))
+        self.rows = self.store(dealt.select(*rows.columns, layout.label(F.col("_file")).alias("_block")))
 
     @classmethod
     def of(
@@ -122,13 +122,22 @@ class UserBlocks:
         layout.shared_users.extend(sorted(position for position, _ in crowding))
         return cls(rows, scratch, layout, n_rows // n_blocks // _ROWS_PER_FILE + 1, summed)
 
+    @property
+    def shares_users(self) -> bool:
+        """Whether any account is shared out among the blocks."""
+        return bool(self._layout.shared_users)
+
+    def is_shared(self) -> Column:
+        """Whether a row belongs to such an account."""
+        return self._layout.is_shared()
+
     def alongside(self, rows: DataFrame) -> UserBlocks:
         """Other rows in the same blocks."""
         return UserBlocks(rows, self._scratch, self._layout)
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows``, which are those of the blocks with other values beside their keys, in their stead."""
-        superseded, self.rows = self.rows, self._store(rows)
+        superseded, self.rows = self.rows, self.store(rows)
         self._scratch.release(superseded)
 
     def attach(self, *dimensions: Dimension, how: str = "left", onto: DataFrame | None = None) -> DataFrame:
@@ -139,7 +148,7 @@ class UserBlocks:
             if key not in IDS and dimension.broadcast_side is not None:
                 joined = null_safe_join(joined, F.broadcast(dimension.rows), [key], how, dimension.never_null)
             else:
-                sent = self._addressed(dimension, rows).repartition(len(self._layout.labels), "_block")
+                sent = self.deliver(self.routed(dimension, rows).withColumn("_block", F.explode("_to")).drop("_to"))
                 never_null = ["_block", *dimension.never_null]
                 joined = null_safe_join(joined, sent.hint("shuffle_hash"), ["_block", key], how, never_null)
         return joined
@@ -160,24 +169,27 @@ class UserBlocks:
         joined = null_safe_join(joined, F.broadcast(shared.withColumnsRenamed(names)), keys[1:], "left", keys)
         return joined.withColumns({name: F.coalesce(name, names[name]) for name in names}).drop(*names.values())
 
-    def _store(self, rows: DataFrame) -> DataFrame:
-        return self._scratch.store(Bucketed(rows, len(self._layout.labels), "_block"))
+    def store(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Write rows that lie in their ``_block``, so that later passes find them there."""
+        return self._scratch.store(Bucketed(rows, len(self._layout.labels), "_block", options))
 
-    def _summaries(self, rows: DataFrame, summarize: PerUser) -> tuple[DataFrame, DataFrame | None]:
-        is_shared = self._layout.is_shared()
-        own = summarize(rows.where(~is_shared), ["_block", "user_id"])
-        return own, summarize(rows.where(is_shared), ["user_id"]) if self._layout.shared_users else None
+    def deliver(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to where their ``_block`` is read."""
+        return rows.repartition(len(self._layout.labels), "_block")
 
-    def _addressed(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
-        """A copy of each of the table's rows for every block in which ``rows`` have its key."""
+    def routed(self, dimension: Dimension, rows: DataFrame | None = None) -> DataFrame:
+        """The table with ``_to``: the blocks whose rows, or ``rows`` that derive from them, have each key."""
         (key,), layout = dimension.keys, self._layout
         if key == "user_id":
             own = F.array(layout.label(layout.position()))
-            table = dimension.rows.withColumn("_to", F.when(layout.is_shared(), F.lit(layout.labels)).otherwise(own))
-        else:
-            routes = self._blocks_by(key) if key in self.rows.columns else self._find_blocks(rows, key)
-            table = null_safe_join(dimension.rows, routes, [key], "inner", dimension.never_null)
-        return table.withColumn("_block", F.explode("_to")).drop("_to")
+            return dimension.rows.withColumn("_to", F.when(layout.is_shared(), F.lit(layout.labels)).otherwise(own))
+        routes = self._blocks_by(key) if key in self.rows.columns else self._find_blocks(rows, key)
+        return null_safe_join(dimension.rows, routes, [key], "inner", dimension.never_null)
+
+    def _summaries(self, rows: DataFrame, summarize: PerUser) -> tuple[DataFrame, DataFrame | None]:
+        is_shared = self._layout.is_shared()
+        own = summarize(rows.where(~is_shared), ["_block", "user_id"])
+        return own, summarize(rows.where(is_shared), ["user_id"]) if self._layout.shared_users else None
 
     def _blocks_by(self, key: str) -> DataFrame:
         with self._routing:

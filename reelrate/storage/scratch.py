@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple, Self
 
@@ -54,6 +54,7 @@ class Bucketed(NamedTuple):
     rows: DataFrame
     buckets: int
     key: str
+    options: Mapping[str, str] | None = None
 
 
 class Scratch:
@@ -111,11 +112,14 @@ def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _stored_in_buckets(rows: DataFrame, buckets: int, key: str, folder: str) -> DataFrame:
+def _stored_in_buckets(
+    rows: DataFrame, buckets: int, key: str, options: Mapping[str, str] | None, folder: str
+) -> DataFrame:
     """Only a catalog table can have buckets. Its scan keeps them, and its files stay, when the name is dropped."""
     spark, name = rows.sparkSession, f"reelrate_{uuid.uuid4().hex}"
     with unless_set(spark, _DROP_SHUFFLE_FILES | _WRITE_UNSORTED):
-        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder, compression="zstd")
+        writer = rows.write.option("compression", "zstd").options(**options or {})
+        writer.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder)
     try:
         return spark.table(name)
     finally:
