@@ -1,34 +1,46 @@
 """Matrix factorization of what the additive model leaves unexplained.
 
 The factors are fitted by alternating least squares, written as aggregations: the normal equations
-of a user or movie are sums over its ratings. The ratings stay in blocks of users, so an alternation
-moves only a movie's factors to each block that has it, and one small system back. MLlib's ALS gathers
-all ratings of a movie in one task, which a movie with a third of them rules out, and it needs ids that
-fit in 32 bits.
+of a user or movie are sums over its ratings. The ratings stay in packed blocks of users, so an alternation
+moves only a movie's factors to each block that has it, and one small system back. A task goes through its
+block one shard of movies at a time, so it holds the equations of its users but not those of its movies.
+MLlib's ALS gathers all ratings of a movie in one task, which a movie with a third of them rules out, and it
+needs ids that fit in 32 bits.
 """
 
-from collections.abc import Iterable
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrate.defaults import PENALTY
-from reelrate.functions.numbers import sql_double
 from reelrate.functions.vectors import dot
 from reelrate.models.bias import BiasModel
 from reelrate.models.pairs import RatedPairs
 from reelrate.operators.blocks import in_place
 from reelrate.operators.frames import concurrently
 from reelrate.operators.lookup import Dimension, Facts
+from reelrate.operators.packs import Block, PackedBlocks, SharedSums, as_arrays, as_matrix, from_pack, places, to_pack
 from reelrate.sources.tables import IDS
 from reelrate.storage import files
 from reelrate.storage.scratch import Scratch
 
+# Tasks carry the code that they run, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_RATINGS_PER_SHARD = 2_000_000
+_SOLVED_AT_ONCE = 1 << 14
+_MOVIE_SUMS = "_part INT, sums BINARY, pairs BINARY"
+
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -86,71 +98,147 @@ class FactorModel:
 
 def fit_factors(ratings: DataFrame, settings: FactorSettings) -> FactorModel:
     """Fit the model. A user's repeated votes on a movie are averaged, so they weigh as one opinion."""
-    spark, refit = ratings.sparkSession, partial(_refit_users, settings=settings)
+    spark = ratings.sparkSession
     with Scratch(spark) as scratch, in_place(spark):
         pairs = RatedPairs(ratings, scratch, values_per_id=settings.rank)
         blocks, bias = pairs.blocks, pairs.additive_model(PENALTY)
         bias.set(bias.unseenAsAverage, True)
-        effects = (
-            Dimension(table.selectExpr(key, f"effect AS {key}_effect"), key, never_null=IDS)
-            for key, table in bias.effects.items()
+        n_shards = max(spark.sparkContext.defaultParallelism, pairs.n_ratings // _RATINGS_PER_SHARD)
+        shard = F.pmod(F.xxhash64("movie_id"), F.lit(n_shards)).cast("int")
+        schemas = {key: f"{key} {kind}, factors ARRAY<DOUBLE>" for key, kind in blocks.rows.select(*IDS).dtypes}
+
+        def by_movie(table: DataFrame) -> Dimension:
+            return Dimension(table.withColumn("_part", shard), "movie_id", never_null=IDS)
+
+        def by_user(table: DataFrame) -> Dimension:
+            return Dimension(table.dropna(subset="user_id"), "user_id", never_null=IDS)
+
+        packed = PackedBlocks(
+            blocks,
+            blocks.rows.dropna(subset=IDS).selectExpr("_block", *IDS, "stars / n AS rating").withColumn("_part", shard),
+            movie_effects=by_movie(bias.effects["movie_id"].drop("n_ratings")),
+            user_effects=by_user(bias.effects["user_id"].drop("n_ratings")),
         )
-        residual = f"stars / n - ({sql_double(bias.mean)} + movie_id_effect + user_id_effect) AS residual"
-        blocks.replace(blocks.attach(*effects).selectExpr("_block", *IDS, residual))
+        scratch.release(blocks.rows)
+        steps = _Alternation(settings.rank, settings.penalty, bias.mean)
+
+        def solved_movies(parts: DataFrame) -> DataFrame:
+            return parts.groupBy("_part").applyInArrow(lambda own: steps.movies(own), schemas["movie_id"])
 
         # Movies start from a hash of their id, spread evenly from -0.5 to 0.5.
         start = ", ".join(f"xxhash64({settings.seed}, {axis}, movie_id) / pow(2, 64)" for axis in range(settings.rank))
-        with_movies = blocks.rows.withColumn("factors", F.expr(f"array({start})"))
-        movies = None
+        movies = bias.effects["movie_id"].selectExpr("movie_id", f"array({start}) AS factors")
         for _ in range(settings.iterations - 1):
-            with_users = blocks.with_per_user(blocks.rows, with_movies, refit)
-            superseded, movies = movies, scratch.store(_refit_movies(with_users, settings))
+            shared = packed.shared_sums(steps.user_sums, movies=by_movie(movies))
+            parts = packed.map(partial(steps.both_halves, shared), _MOVIE_SUMS, movies=by_movie(movies))
+            superseded, movies = movies, scratch.store(solved_movies(parts))
             scratch.release(superseded)
-            with_movies = pairs.with_values(movies, "movie_id")
-        users = scratch.keep(blocks.per_user(with_movies, refit))
+        shared = packed.shared_sums(steps.user_sums, movies=by_movie(movies))
+        users = scratch.keep(packed.map(partial(steps.users, shared), schemas["user_id"], movies=by_movie(movies)))
         scratch.release(movies)
-        return FactorModel(bias, users, scratch.keep(_refit_movies(pairs.with_values(users, "user_id"), settings)))
-
-
-def _terms(rank: int) -> list[str]:
-    """What a pair adds to the normal equations of the ridge regression of ``residual`` on ``factors``."""
-    moments = [f"factors[{axis}] * residual" for axis in range(rank)]
-    products = [f"factors[{row}] * factors[{column}]" for row, column in zip(*np.triu_indices(rank), strict=True)]
-    return moments + products
-
+        parts = packed.map(steps.second_half, _MOVIE_SUMS, users=by_user(users))
+        return FactorModel(bias, users, scratch.keep(solved_movies(parts)))
 
-def _sums(terms: Iterable[str]) -> str:
-    return f"array({', '.join(f'sum({term})' for term in terms)})"
 
-
-def _refit_users(pairs: DataFrame, keys: list[str], settings: FactorSettings) -> DataFrame:
-    return _solved(pairs, keys, _terms(settings.rank), settings)
-
-
-def _refit_movies(pairs: DataFrame, settings: FactorSettings) -> DataFrame:
-    """Many movies have a single pair in a block. That is sent as it is, being far smaller than its sums."""
-    terms, factors = _terms(settings.rank), (f"factors[{axis}]" for axis in range(settings.rank))
-    parts = pairs.groupBy("_block", "movie_id").agg(
-        F.expr("if(count(*) = 1, sum(residual), NULL) AS residual"),
-        F.expr(f"if(count(*) = 1, {_sums(factors)}, {_sums(terms)}) AS numbers"),
-    )
-    gathered = parts.drop("_block").repartition("movie_id").withColumn("factors", F.col("numbers"))
-    added = (f"if(residual IS NULL, numbers[{place}], {term})" for place, term in enumerate(terms))
-    return _solved(gathered, ["movie_id"], added, settings)
-
-
-def _solved(parts: DataFrame, keys: list[str], terms: Iterable[str], settings: FactorSettings) -> DataFrame:
-    """For every group of ``keys``, the ``factors`` that solve the normal equations which ``terms`` add up to."""
-    rank, penalty = settings.rank, settings.penalty
-    rows, columns = np.triu_indices(rank)
-
-    @F.arrow_udf("array<double>")
-    def solve(sums: pa.Array) -> pa.Array:
-        flat = sums.flatten().to_numpy().reshape(len(sums), rank + len(rows))
-        gram = np.empty((len(sums), rank, rank))
-        gram[:, rows, columns] = gram[:, columns, rows] = flat[:, rank:]
-        solved = np.linalg.solve(gram + penalty * np.eye(rank), flat[:, :rank, None])
-        return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * rank, solved.ravel())
-
-    equations = parts.groupBy(*keys).agg(F.expr(f"{_sums(terms)} AS sums"))
-    return equations.select(*keys, solve("sums").alias("factors"))
+@dataclass(frozen=True)
+class _Alternation:
+    """What tasks do with a block of users, and with what all blocks have to say about a shard of movies."""
+
+    rank: int
+    penalty: float
+    mean: float | None
+
+    @property
+    def n_terms(self) -> int:
+        return self.rank * (self.rank + 3) // 2
+
+    def user_sums(self, block: Block) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """The normal equations of the users who have pairs here."""
+        if block.parts:
+            ids = pa.concat_arrays([block.table("rows", part)["user_id"].unique() for part in block.parts])
+            users = block.table("user_effects")
+            users = users.filter(pc.is_in(users["user_id"], ids))
+            yield users["user_id"], self._sum_users(block, users)
+
+    def users(self, shared: SharedSums, block: Block) -> Iterator[pa.Table]:
+        """The factors of the block's users, from those of the "movies"."""
+        users = block.table("user_effects").combine_chunks()
+        factors = self._solve(shared.complete(users["user_id"], self._sum_users(block, users)))
+        own = np.flatnonzero((places(users["user_id"], shared.ids) < 0) | block.is_first)
+        for start in range(0, len(own), _SOLVED_AT_ONCE):
+            some = own[start : start + _SOLVED_AT_ONCE]
+            yield pa.table({"user_id": users["user_id"].take(some), "factors": as_arrays(factors[some])})
+
+    def both_halves(self, shared: SharedSums, block: Block) -> Iterator[pa.Table]:
+        """The block's part of the movies' equations, under user factors that are refitted on the way."""
+        users = block.table("user_effects")
+        factors = self._solve(shared.complete(users["user_id"], self._sum_users(block, users)))
+        return self._sum_movies(block, users, factors)
+
+    def second_half(self, block: Block) -> Iterator[pa.Table]:
+        """The block's part of the movies' equations, under the factors of the "users"."""
+        users, fitted = block.table("user_effects"), block.table("users")
+        factors = as_matrix(fitted["factors"], self.rank)[places(users["user_id"], fitted["user_id"])]
+        return self._sum_movies(block, users, factors)
+
+    def movies(self, parts: pa.Table) -> pa.Table:
+        """The factors of a shard's movies."""
+        sums, pairs = (pa.concat_tables(map(from_pack, parts[name])) for name in ("sums", "pairs"))
+        ids = pa.chunked_array([pa.concat_arrays([own["movie_id"].unique() for own in (sums, pairs)]).unique()])
+        summed, paired = (places(own["movie_id"], ids).astype(np.intp) for own in (sums, pairs))
+        *factors, residuals = (column.to_numpy() for column in pairs.columns[1:])
+        totals = [
+            np.bincount(summed, total.to_numpy(), len(ids)) + np.bincount(paired, term, len(ids))
+            for total, term in zip(sums.columns[1:], self._terms(factors, residuals), strict=True)
+        ]
+        return pa.table({"movie_id": ids, "factors": as_arrays(self._solve(np.array(totals)))})
+
+    def _shards(self, block: Block, users: pa.Table) -> Iterator[tuple]:
+        """Per shard, its number and movies, and each pair's place among these and ``users``, and its residual."""
+        index, user_effects = pd.Index(users["user_id"].to_numpy()), users["effect"].to_numpy()
+        for part in block.parts:
+            pairs, movies = block.table("rows", part), block.table("movie_effects", part)
+            movie = places(pairs["movie_id"], movies["movie_id"]).astype(np.intp)
+            user = index.get_indexer(pairs["user_id"].to_numpy())
+            additive = self.mean + movies["effect"].to_numpy().take(movie) + user_effects.take(user)
+            yield part, movies["movie_id"], movie, user, pairs["rating"].to_numpy() - additive
+
+    def _sum_users(self, block: Block, users: pa.Table) -> np.ndarray:
+        sums = np.zeros((self.n_terms, len(users)))
+        for part, ids, movie, user, residuals in self._shards(block, users):
+            fitted = block.table("movies", part)
+            factors = as_matrix(fitted["factors"], self.rank).T.take(places(ids, fitted["movie_id"])[movie], axis=1)
+            for total, term in zip(sums, self._terms(factors, residuals), strict=True):
+                np.add.at(total, user, term)
+        return sums
+
+    def _sum_movies(self, block: Block, users: pa.Table, user_factors: np.ndarray) -> Iterator[pa.Table]:
+        """Many movies have only a pair or two in a block. Those are sent as they are, being smaller than their sums."""
+        for part, ids, movie, user, residuals in self._shards(block, users):
+            factors = user_factors.take(user, axis=0).T
+            frequent = np.bincount(movie, minlength=len(ids)) * (self.rank + 1) >= self.n_terms
+            rare = np.flatnonzero(~frequent[movie])
+            totals = (np.bincount(movie, term, len(ids))[frequent] for term in self._terms(factors, residuals))
+            sent = {
+                "sums": [ids.filter(frequent), *totals],
+                "pairs": [ids.take(movie[rare]), *factors[:, rare], residuals[rare]],
+            }
+            tables = (pa.table(own, ["movie_id", *map(str, range(len(own) - 1))]) for own in sent.values())
+            yield pa.table([[part], *([to_pack(table)] for table in tables)], ["_part", *sent])
+
+    def _terms(self, factors: np.ndarray | list[np.ndarray], residuals: np.ndarray) -> Iterator[np.ndarray]:
+        """What each pair adds to the normal equations of the ridge regression of ``residuals`` on ``factors``."""
+        yield from (line * residuals for line in factors)
+        yield from (factors[row] * factors[column] for row, column in zip(*np.triu_indices(self.rank), strict=True))
+
+    def _solve(self, sums: np.ndarray) -> np.ndarray:
+        """A row of factors for each column of summed terms."""
+        rank, (rows, columns) = self.rank, np.triu_indices(self.rank)
+        factors = np.empty((sums.shape[1], rank))
+        for start in range(0, len(factors), _SOLVED_AT_ONCE):
+            flat = sums[:, start : start + _SOLVED_AT_ONCE].T
+            gram = np.empty((len(flat), rank, rank))
+            gram[:, rows, columns] = gram[:, columns, rows] = flat[:, rank:]
+            solved = np.linalg.solve(gram + self.penalty * np.eye(rank), flat[:, :rank, None])
+            factors[start : start + len(flat)] = solved[:, :, 0]
+        return factors

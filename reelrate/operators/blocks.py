@@ -27,6 +27,7 @@ ROWS_PER_BLOCK = 2_000_000
 
 _VALUES_PER_ID = 128  # that a task can hold for a block of that size
 _ROWS_PER_FILE = 4_000_000
+_SUMMED_PER_FILE = 1_000_000  # rows, all of which a task holds in a hash table
 _SAMPLED_PER_BLOCK = 400  # rows, when looking for accounts that would fill half a block
 
 # Lets Spark join two tables that are partitioned alike by only one of the join's keys.
@@ -120,7 +121,8 @@ class UserBlocks:
         counts = rows.select("user_id").sample(share, seed=0).groupBy(layout.position()).count()
         crowding = counts.where(F.col("count") > _SAMPLED_PER_BLOCK / 2).collect()
         layout.shared_users.extend(sorted(position for position, _ in crowding))
-        return cls(rows, scratch, layout, n_rows // n_blocks // _ROWS_PER_FILE + 1, summed)
+        rows_per_file = _SUMMED_PER_FILE if summed else _ROWS_PER_FILE
+        return cls(rows, scratch, layout, n_rows // n_blocks // rows_per_file + 1, summed)
 
     @property
     def shares_users(self) -> bool:

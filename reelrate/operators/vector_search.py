@@ -22,12 +22,14 @@ from reelrate.functions.numbers import sql_double
 from reelrate.functions.vectors import length
 from reelrate.operators.lookup import Dimension, Facts, attach
 from reelrate.operators.ordering import with_running_totals
+from reelrate.operators.packs import as_matrix, gathered
 from reelrate.storage.scratch import materialize
 
 CELL_SIZE = 1024
 _SHARD_SIZE = 4096
 _SLAB_SIZE = 8192
-_MOST_LEADERS = 1 << 18  # items of the first tiers, of which every task gets a copy
+_MOST_LEADERS = 1 << 18  # the most promising items, of which every task gets a copy
+_BUNDLED_BYTES = 16 << 20  # of queries, that a task sorts into bundles of like directions
 _BLOCK = 256  # rows per matrix product, to stay within the processor's cache
 _SLACK = 1e-9  # keeps floating-point noise from ruling out a cell
 
@@ -61,10 +63,10 @@ class Index(Protocol):
     items: DataFrame  # stored, with a column "cell"
 
     def first_lists(self, queries: DataFrame, search: CellSearch) -> DataFrame:
-        """The queries with their ``matches`` in the most promising cells, the first of which is their ``home``."""
+        """The queries with their ``matches`` among the most promising items."""
 
     def in_reach(self, queries: DataFrame) -> DataFrame:
-        """``(query_id, vector, threshold, cell)`` for all other cells that may hold a score of the ``threshold``."""
+        """``(query_id, vector, threshold, cell)`` for all cells where another item may score the ``threshold``."""
 
 
 class PotentialTiers:
@@ -77,8 +79,8 @@ class PotentialTiers:
     """
 
     def __init__(self, items: DataFrame, queries: DataFrame, cell_size: int = CELL_SIZE) -> None:
-        typical = queries.agg(F.sqrt(F.avg(self._reach() ** 2))).first()[0] or 0.0
-        measured = items.withColumns({"offset": F.element_at("vector", -1), "reach": self._reach()})
+        typical = queries.agg(F.sqrt(F.avg(_reach() ** 2))).first()[0] or 0.0
+        measured = items.withColumns({"offset": F.element_at("vector", -1), "reach": _reach()})
         potential = F.col("offset") + typical * F.col("reach")
         ranked = with_running_totals(measured, [potential.desc(), "item_id"], {"rank": F.lit(1)})
         tier = F.expr(f"int(log2((rank - 1) DIV {cell_size} + 1)) AS cell")
@@ -89,22 +91,10 @@ class PotentialTiers:
         self._tiers = self.items.groupBy("cell").agg(F.max("reach"), F.expr(f"array({ceilings})")).collect()
         self._leading_tiers = max(1, int(math.log2(_MOST_LEADERS // cell_size + 1)))
 
-    @staticmethod
-    def _reach() -> Column:
-        """The length of the factors."""
-        return length(F.expr("slice(vector, 1, size(vector) - 1)"))
-
     def first_lists(self, queries: DataFrame, search: CellSearch) -> DataFrame:
         leaders = self.items.where(F.col("cell") < self._leading_tiers)
-        if search.excluded is None:
-            asking = queries.withColumn("skipped", F.lit(None).cast("array<bigint>"))
-        else:
-            among = search.excluded.join(F.broadcast(leaders.select("item_id")), "item_id", "left_semi")
-            skipped = among.groupBy("query_id").agg(F.collect_set("item_id").alias("skipped"))
-            asking = queries.join(skipped, "query_id", "left")
         scan = _tier_scanner(leaders.select("item_id", "vector", "cell").toArrow(), self._lengths, search.k)
-        schema = f"{queries.schema.toNullable().toDDL()}, matches {_MATCHES}"
-        return asking.select(*queries.columns, "skipped").mapInArrow(scan, schema).withColumn("home", F.lit(0))
+        return _among_leaders(queries, leaders, search.excluded, scan)
 
     def in_reach(self, queries: DataFrame) -> DataFrame:
         def bound(longest: float, ceilings: list[float]) -> str:
@@ -117,7 +107,24 @@ class PotentialTiers:
         later = (tier for tier in self._tiers if tier["cell"] >= self._leading_tiers)
         cells = ["int(NULL)", *(f"if({bound(*tier)} >= threshold, {cell}, NULL)" for cell, *tier in later)]
         cell = f"explode(array_compact(array({', '.join(cells)}))) AS cell"
-        return queries.withColumn("reach", self._reach()).selectExpr("query_id", "vector", "threshold", cell)
+        return queries.withColumn("reach", _reach()).selectExpr("query_id", "vector", "threshold", cell)
+
+
+def _reach() -> Column:
+    """The length of the vector without its last coordinate."""
+    return length(F.expr("slice(vector, 1, size(vector) - 1)"))
+
+
+def _among_leaders(queries: DataFrame, leaders: DataFrame, excluded: DataFrame | None, scan: Callable) -> DataFrame:
+    """The queries with the ``matches`` that ``scan`` finds for them, given the leaders that each must skip."""
+    if excluded is None:
+        asking = queries.withColumn("skipped", F.lit(None).cast("array<bigint>"))
+    else:
+        among = excluded.join(F.broadcast(leaders.select("item_id")), "item_id", "left_semi")
+        skipped = among.groupBy("query_id").agg(F.collect_set("item_id").alias("skipped"))
+        asking = queries.join(skipped, "query_id", "left")
+    schema = f"{queries.schema.toNullable().toDDL()}, matches {_MATCHES}"
+    return asking.select(*queries.columns, "skipped").mapInArrow(scan, schema)
 
 
 def _tier_scanner(leaders: pa.Table, lengths: list[float], k: int) -> Callable:
@@ -178,25 +185,40 @@ class SphereCells:
     sphere into regions. The second stays in a table and divides each region into cells. On either level, a
     centre is ruled out if the plane between it and the query's nearest centre is further away than the
     query's k-th neighbour so far.
+
+    That rules out little for a query that is far from all items, as one on the equator is from items near a pole.
+    The items closest to the equator, where the last coordinate is 0, are therefore kept out of the cells. These
+    leaders are sent to the queries, and only a query whose list any other item could still enter visits cells.
     """
 
     def __init__(self, items: DataFrame, cell_size: int = CELL_SIZE) -> None:
         items = materialize(items.selectExpr("item_id AS query_id", "vector"))
-        picked = items.orderBy(F.xxhash64("query_id")).take(math.isqrt(items.count() // cell_size) + 1)
+        # The hash decides between items of equal reach, and keeps equal vectors on one side.
+        ranked = items.withColumn("rank", _reach() + F.xxhash64("vector") * (_SLACK / 2**64))
+        share = _MOST_LEADERS / max(items.count(), 1)
+        cut = ranked.approxQuantile("rank", [1 - share], share / 8)[0] if share < 1 else -math.inf
+        self._leaders, items = (ranked.where(test).drop("rank") for test in (ranked.rank > cut, ranked.rank <= cut))
+        n_items, self._longest = items.agg(F.count("*"), F.max(_reach())).first()
+        picked = items.orderBy(F.xxhash64("query_id")).take(math.isqrt(n_items // cell_size) + 1)
         self._regions = np.unique([row["vector"] for row in picked], axis=0)
         # A region's own centre is among those of its cells, so none is left without.
         is_centre = F.col("query_id").isin([row["query_id"] for row in picked]) | (F.hash("query_id") % cell_size == 0)
         self._centres = materialize(self._in_regions(items.where(is_centre)))
-        self.items = materialize(self._in_cells(items).withColumnRenamed("query_id", "item_id"))
+        self.items = materialize(self._in_cells(items, self._centres).withColumnRenamed("query_id", "item_id"))
 
     def first_lists(self, queries: DataFrame, search: CellSearch) -> DataFrame:
-        homes = materialize(self._in_cells(queries))
-        found = search.best(homes.withColumn("threshold", F.lit(-math.inf)))
-        lists = homes.withColumnRenamed("cell", "home").join(found, "query_id", "left")
-        return lists.withColumn("matches", F.coalesce("matches", F.array()))
+        scan = _bundle_scanner(self._leaders.toArrow(), search.k)
+        leaders = self._leaders.withColumnRenamed("query_id", "item_id")
+        return _among_leaders(queries, leaders, search.excluded, scan)
 
     def in_reach(self, queries: DataFrame) -> DataFrame:
-        return self._in_cells(queries.select("query_id", "vector", "home", "threshold")).where("cell != home")
+        ceiling = _reach() * F.lit(self._longest).cast("double") + F.abs(F.element_at("vector", -1)) + _SLACK
+        unsettled = queries.where(ceiling >= F.col("threshold")).select("query_id", "vector", "threshold")
+        axes = range(self._regions.shape[-1])
+        corners = (F.array(*(end(F.col("vector")[axis]) for axis in axes)) for end in (F.min, F.max))
+        boxes = self.items.groupBy("cell").agg(*corners).toDF("query_id", "low", "high")
+        filled = {corner: F.coalesce(corner, "vector") for corner in ("low", "high")}
+        return self._in_cells(unsettled, self._centres.join(boxes, "query_id", "left").withColumns(filled))
 
     def _in_regions(self, points: DataFrame) -> DataFrame:
         regions, route = self._regions, _router()
@@ -207,19 +229,92 @@ class SphereCells:
 
         return points.mapInArrow(place, f"{points.schema.toDDL()}, cell BIGINT").withColumnRenamed("cell", "region")
 
-    def _in_cells(self, points: DataFrame) -> DataFrame:
-        route, columns = _router(), points.columns
+    def _in_cells(self, points: DataFrame, cells: DataFrame) -> DataFrame:
+        """Points with a ``threshold`` go only where the box around a cell's items, ``low`` to ``high``, allows it."""
+        route, columns, slack = _router(), points.columns, _SLACK
 
         def place(visitors: pa.Table, centres: pa.Table) -> pa.Table:
             centres = centres.sort_by("query_id")
             matrix = centres["vector"].combine_chunks().flatten().to_numpy().reshape(len(centres), -1)
-            return pa.Table.from_batches(route(visitors.select(columns), matrix, centres["query_id"].to_numpy()))
+            names = centres["query_id"].to_numpy()
+            routed = route(visitors.select(columns), matrix, names)
+            if "threshold" not in columns:
+                return pa.Table.from_batches(routed)
+            low, high = (as_matrix(centres[corner], matrix.shape[1]) for corner in ("low", "high"))
+
+            def promising(visits: pa.RecordBatch) -> pa.RecordBatch:
+                vectors, at = as_matrix(visits["vector"], matrix.shape[1]), np.searchsorted(names, visits["cell"])
+                best = np.maximum(vectors * low[at], vectors * high[at]).sum(axis=1)
+                return visits.filter(best + slack >= visits["threshold"].to_numpy())
+
+            return pa.Table.from_batches(map(promising, routed))
 
         visitors = materialize(self._in_regions(points))
-        blocks = _in_slabs(visitors, self._centres, _slabs(visitors, "region"))
+        blocks = _in_slabs(visitors, cells, _slabs(visitors, "region"))
         return blocks.applyInArrow(place, f"{points.schema.toDDL()}, cell BIGINT")
 
 
+def _bundle_scanner(leaders: pa.Table, k: int) -> Callable:
+    """For ``mapInArrow``: replaces each unit query's ``skipped`` by its ``matches`` among the unit leaders.
+
+    Queries are halved along their widest axis into bundles. The leaders nearest to a bundle's centre give each
+    query a score to beat, and by the triangle inequality only those within a certain angle of the centre can.
+    """
+    block_rows, shard_size, slack, n_bytes = _BLOCK, _SHARD_SIZE, _SLACK, _BUNDLED_BYTES
+    item_ids, values = leaders["query_id"].to_numpy(), leaders["vector"].combine_chunks().flatten().to_numpy()
+
+    def bundles(vectors: np.ndarray) -> Iterator[np.ndarray]:
+        waiting = [np.arange(len(vectors))]
+        while waiting:
+            if len(rows := waiting.pop()) <= block_rows:
+                yield rows
+            else:
+                widest = vectors[rows, np.ptp(vectors[rows], axis=0).argmax()]
+                waiting += np.split(rows[widest.argpartition(len(rows) // 2)], [len(rows) // 2])
+
+    def angle(cosine: np.ndarray) -> np.ndarray:
+        return np.arccos(np.clip(cosine - slack, -1, 1))
+
+    def matches_of(vectors: np.ndarray, skipped: pa.Array) -> pa.Array:
+        matrix, centre = values.reshape(-1, vectors.shape[1]), vectors[(vectors @ vectors.sum(axis=0)).argmax()]
+        skippers = np.repeat(np.arange(len(vectors)), skipped.value_lengths().fill_null(0))
+        unwanted, closeness, offsets = skipped.flatten().to_numpy(), matrix @ centre, angle(vectors @ centre)
+        rows, ids, scores = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0)
+        thresholds, left, size = np.full(len(vectors), -np.inf), np.arange(len(matrix)), max(block_rows, k)
+        while len(left):
+            some, left = np.split(left[(-closeness[left]).argpartition(min(size, len(left) - 1))], [size])
+            some = some[item_ids[some].argsort()]
+            products = vectors @ matrix[some].T
+            at = np.minimum(np.searchsorted(item_ids[some], unwanted), len(some) - 1)
+            here = item_ids[some[at]] == unwanted
+            products[skippers[here], at[here]] = -np.inf
+            if len(some) >= k:
+                thresholds = np.maximum(thresholds, np.partition(products, -k, axis=1)[:, -k])
+            askers, found = np.divmod(np.flatnonzero(products > thresholds[:, None] - slack), len(some))
+            # Unlike a matrix product, this gives equal vectors the same last bit wherever they lie.
+            exact = (vectors[askers] * matrix[some[found]]).sum(axis=1)
+            rows, ids, scores = map(np.concatenate, ((rows, askers), (ids, item_ids[some[found]]), (scores, exact)))
+            order = np.lexsort((ids, -scores, rows))
+            ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+            last = order[ranks == k - 1]
+            thresholds[rows[last]] = scores[last]
+            rows, ids, scores = (part[order[ranks < k]] for part in (rows, ids, scores))
+            left = left[closeness[left] >= np.cos(min((offsets + angle(thresholds)).max(), np.pi)) - slack]
+            size = max(size, min(4 * size, shard_size))
+        pairs = pa.StructArray.from_arrays([ids, scores], ["item_id", "score"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)).astype(np.int32), pairs)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches, n_bytes):
+            (batch,) = table.to_batches()
+            vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            for rows in bundles(vectors):
+                own = batch.take(rows)
+                yield own.drop_columns("skipped").append_column("matches", matches_of(vectors[rows], own["skipped"]))
+
+    return scan
+
+
 def _router() -> Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]:
     """The function is local so that tasks get a copy of it and need not import the library."""
     block_rows, slack = _BLOCK, _SLACK

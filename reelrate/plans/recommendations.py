@@ -42,7 +42,10 @@ def similar_movies(
     def with_titles() -> DataFrame:
         titles = MOVIES.read(spark, data_dir).select("movie_id", "title")
         own = Dimension(titles, "movie_id")
-        other = Dimension(titles.toDF("similar_movie_id", "similar_title"), "similar_movie_id")
+        # Few movies are anyone's neighbour, so their titles can be broadcast long after the catalogue can't.
+        listed = pairs.select("similar_movie_id").distinct()
+        similar = titles.toDF("similar_movie_id", "similar_title").join(listed, "similar_movie_id")
+        other = Dimension.stored(similar, "similar_movie_id")
         return attach(pairs, own, other).select(
             "movie_id", "title", "place", "similar_movie_id", "similar_title", "similarity"
         )
