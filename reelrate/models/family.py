@@ -11,7 +11,8 @@ since hundreds of terms take seconds to build from ``Column`` objects.
 
 Models of three or more effects pass over the ratings several times, so a large training set is laid out in
 blocks of users and never shuffled again. The user effects of a grid outweigh the ratings themselves. They are
-then not stored at all, but summed anew within each block that needs them.
+then not stored at all, but summed anew within each block that needs them: by ``grids`` for the later effects and
+the errors, and in SQL where they are to be attached to rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +29,21 @@ from pyspark.sql import functions as F
 from reelrate.defaults import MOVIE
 from reelrate.features import catalogue_for, with_features
 from reelrate.functions.numbers import sql_double, sql_doubles
+from reelrate.models.grids import Grid, Model, Stage
 from reelrate.models.metrics import error_table
 from reelrate.operators.blocks import ROWS_PER_BLOCK, UserBlocks, block_size, in_place
 from reelrate.operators.frames import concurrently
 from reelrate.operators.lookup import Dimension, Facts
-from reelrate.operators.nearest import attach_nearest
+from reelrate.operators.nearest import attach_nearest, with_nearest
+from reelrate.operators.packs import PackedBlocks, SharedSums
 from reelrate.operators.sums import Term, as_sql, many_sums
 from reelrate.sources.tables import IDS
 from reelrate.storage.scratch import Scratch, materialize
 
 # With more models than this in one aggregation, its sums are far wider than a rating.
 _FEW_MODELS = 8
+# Arrow tells values of these types apart exactly as Spark does.
+_PLAIN_TYPES = {"boolean", "tinyint", "smallint", "int", "bigint", "string", "date"}
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,10 @@ def _stage(spec: Spec) -> str:
     return f"_{len(spec.keys)}_{spec.keys[-1]}"
 
 
+def _are_plain(rows: DataFrame, columns: Iterable[str]) -> bool:
+    return all(kind in _PLAIN_TYPES for _, kind in rows.select(*columns).dtypes)
+
+
 class ModelFamily:
     """Additive models fitted on the labelled rows of ``train``.
 
@@ -140,11 +149,14 @@ class ModelFamily:
 
     def errors(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Score all models in one pass: ``(*by, position, n_rows, n_scored, rmse, penalty)``, as in ``specs``."""
-        scorable = [
-            " AND ".join(["true", *(f"{self.support(term)} IS NOT NULL" for term in spec.prefixes())])
-            for spec in self.specs
-        ]
-        table = error_table(self.attach(rows), list(map(self._prediction, self.specs)), scorable, self.label, by)
+        if self._is_packable() and _are_plain(rows, [*by, *map(self._key, self._members)]):
+            table = self._grid_errors(rows, by)
+        else:
+            scorable = [
+                " AND ".join(["true", *(f"{self.support(term)} IS NOT NULL" for term in spec.prefixes())])
+                for spec in self.specs
+            ]
+            table = error_table(self.attach(rows), list(map(self._prediction, self.specs)), scorable, self.label, by)
         if self._blocks is not None:
             curves = table.groupBy(*by).agg(F.collect_list(F.struct(*table.drop(*by).columns)).alias("_curve"))
             with in_place(rows.sparkSession):
@@ -173,6 +185,16 @@ class ModelFamily:
         earlier = {_stage(term) for member in self._members[stage] for term in member.prefixes()[:-1]}
         return sorted(earlier - self._carried)
 
+    def _has_user_grid(self) -> bool:
+        """Whether the only effects of ids after the first are one grid of user effects."""
+        later = [stage for stage, members in self._members.items() if members[0].keys[1:] and self._key(stage) in IDS]
+        is_grid = [*map(self._key, later)] == ["user_id"] and len(self._members[later[0]]) > _FEW_MODELS
+        return is_grid and "user_id" not in self.nearest
+
+    def _is_packable(self) -> bool:
+        keys = map(self._key, self._members)
+        return bool(self._unstored) and self._has_user_grid() and _are_plain(self._blocks.rows, keys)
+
     def _needs_blocks(self) -> bool:
         if not any(len(spec.keys) > 2 and set(IDS) <= set(spec.keys) for spec in self.specs):
             return False
@@ -182,7 +204,7 @@ class ModelFamily:
         """Deal the training rows into blocks, where the catalogue comes to them."""
         rows, keys = self._train.rows, list(dict.fromkeys(key for spec in self.specs for key in spec.keys))
         width = max(len(members) for stage, members in self._members.items() if self._key(stage) in IDS)
-        scratch, size = Scratch(rows.sparkSession), block_size(width)
+        scratch, size = Scratch(rows.sparkSession), ROWS_PER_BLOCK if self._has_user_grid() else block_size(width)
         if movies is None or set(keys) <= set(rows.columns):
             return UserBlocks.of(rows.select(*keys, self.label), scratch, size)
         blocks = UserBlocks.of(rows, scratch, size)
@@ -248,6 +270,9 @@ class ModelFamily:
             if self._blocks is None:
                 self._carry_large_tables(depth)
             stages = self._stages_at(depth)
+            if self._is_packable():
+                self._tables.update(self._fit_after_grid(stages))
+                continue
             fits = [partial(fit, stage) for stage in stages]
             self._tables.update(zip(stages, concurrently(self._train.rows.sparkSession, fits), strict=True))
 
@@ -273,6 +298,79 @@ class ModelFamily:
         self._unstored[stage] = rows
         return Dimension(table, key, never_null=IDS)
 
+    def _model(self, spec: Spec) -> Model:
+        return tuple((_stage(term), self._places[term]) for term in spec.prefixes())
+
+    @cached_property
+    def _packed(self) -> tuple[PackedBlocks, Grid, SharedSums]:
+        stages = {
+            stage: Stage(
+                self._key(stage),
+                [self._model(member)[:-1] for member in members],
+                [float(member.penalty) for member in members],
+                self._inputs(stage),
+            )
+            for stage, members in self._members.items()
+        }
+        packed, grid = PackedBlocks(self._blocks), Grid(self.mean or 0.0, self.label, stages, list(self._unstored))
+        tables = {stage: self._tables[stage] for stage in grid.stored_inputs([])}
+        return packed, grid, packed.shared_sums(grid.user_sums, **tables)
+
+    def _fit_after_grid(self, stages: list[str]) -> dict[str, Dimension]:
+        """Fit all stages of one depth in a single pass over the packed blocks."""
+        (packed, grid, shared), keys = self._packed, list(map(self._key, stages))
+        levels = self._blocks.rows.select(*keys).schema.toNullable().toDDL()
+        parts = packed.map(
+            partial(grid.level_sums, shared, stages),
+            f"{levels}, _stage STRING, _n BIGINT, _totals ARRAY<DOUBLE>",
+            **{stage: self._tables[stage] for stage in grid.stored_inputs(stages)},
+        )
+        totals = [("get(_totals, ", place, ")") for place in range(max(len(self._members[stage]) for stage in stages))]
+        sums = materialize(many_sums(parts, ["_stage", *keys], "_totals", totals, also={"_n": "sum(_n)"}))
+
+        def table(stage: str, key: str) -> Dimension:
+            penalties = grid.stages[stage].penalties
+            effects = f"transform({sql_doubles(penalties)}, (penalty, place) -> _totals[place] / (_n + penalty))"
+            effects += "[0]" if len(penalties) == 1 else ""
+            columns = f"`{key}`", f"_n AS `{stage}_n`", f"{effects} AS `{stage}_effects`"
+            return Dimension(sums.where(F.col("_stage") == stage).selectExpr(*columns), key, never_null=IDS)
+
+        return dict(zip(stages, map(table, stages, keys), strict=True))
+
+    def _grid_errors(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The ``error_table`` of all models, from rows that are sent to the blocks of their users."""
+        (packed, grid, shared), rows = self._packed, rows.where(F.col(self.label).isNotNull())
+        columns = {stage: self._key(stage) for stage in self._tables if stage not in self._unstored}
+        for stage, key in columns.items():
+            if key in self.nearest:
+                columns[stage] = f"_nearest{stage}"
+                rows = with_nearest(rows, self._tables[stage].rows, key, columns[stage])
+        user = F.col("user_id").try_cast(self._blocks.rows.schema["user_id"].dataType).alias("_user")
+        test = self._blocks.alongside(rows.select(*dict.fromkeys(["user_id", *columns.values(), *by, self.label])))
+
+        def routed(stage: str) -> DataFrame:
+            table, key, column = self._tables[stage], self._key(stage), columns[stage]
+            lookup = Dimension(table.rows.withColumnRenamed(key, column), column, never_null=IDS)
+            sent = test.routed(lookup).withColumnRenamed(column, key)
+            return sent.unionByName(self._blocks.routed(table)) if stage in grid.stored_inputs([]) else sent
+
+        tables = concurrently(rows.sparkSession, [partial(routed, stage) for stage in columns])
+        groups = rows.select(*by, F.lit(0).cast("long").alias("n_rows")).schema.toNullable().toDDL()
+        parts = packed.map(
+            partial(grid.errors, shared, list(map(self._model, self.specs)), columns, list(by)),
+            f"{groups}, n_scored ARRAY<BIGINT>, squared ARRAY<DOUBLE>",
+            test=test.rows.select("*", user),
+            **dict(zip(columns, tables, strict=True)),
+        )
+        sums = parts.select(*by, "n_rows", F.posexplode(F.arrays_zip("n_scored", "squared")).alias("position", "_own"))
+        sums = sums.select(*by, "position", "n_rows", "_own.*")
+        if not by:
+            unscored = f"explode(sequence(0, {len(self.specs) - 1}))", "0L", "0L", "0D"
+            sums = sums.union(rows.sparkSession.range(1, numPartitions=1).selectExpr(*unscored))
+        totals = "sum(n_rows) AS n_rows", "sum(n_scored) AS n_scored"
+        error = F.expr("sqrt(try_divide(sum(squared), sum(n_scored))) AS rmse")
+        return sums.groupBy(*by, "position").agg(*map(F.expr, totals), error)
+
     def _sum_effects(self, stage: str, rows: DataFrame, by: list[str]) -> DataFrame:
         earlier_models = [Spec(member.keys[:-1], member.penalty) for member in self._members[stage]]
         residuals = [(f"`{self.label}` - (", *self._prediction(model), ")") for model in earlier_models]
