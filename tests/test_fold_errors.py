@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from reelrate.models.confidence import cross_validate_stratified
+from reelrate.models.tuning import cross_validate
 from reelrate.operators.sampling import deal_folds
 from tests.wide_votes import out_of_fold, wide_votes, widest_sum
 from tests.work import measured
@@ -23,3 +24,12 @@ def test_stratified_folds_take_no_hash_table_of_users(spark, tmp_path):
     dealt = deal_folds(rows, "rating", 3, 2).toPandas()
     assert sorted(curve) == plain_curve(dealt, dealt.fold)
     assert widest_sum(work, "user_id") <= 1
+
+
+def test_folds_by_id_take_no_hash_table_of_users(at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelrate.operators.packs._ROWS_PER_RUN", 50)
+    rows, votes = wide_votes(at_scale)
+    with measured(at_scale, tmp_path / "log") as work:
+        curve = cross_validate(rows, 5, GRID).select("penalty", "n_scored", "rmse").collect()
+    assert sorted(curve) == plain_curve(votes, (votes.user_id + votes.movie_id) % 5)
+    assert widest_sum(work, "user_id") == 0
