@@ -23,6 +23,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _SAMPLED_SHARE = 0.01  # of the rows, when looking for hot keys
 _FEWEST_SAMPLED_ROWS = 10  # that make a key hot; fewer say nothing about its share
 _PIECES_PER_TASK = 4  # a hot key is cut into pieces of a quarter of an average task
+_COUNTED_PER_TASK = 500_000  # rows, all of which a task holds in hash tables to find their copies
 _FILTER_WORDS = 1 << 21  # of 64 bits, in the filter that stands in for a table too large to broadcast
 
 _COPIED = "explode(sequence(0, coalesce(_pieces, 1) - 1))"
@@ -147,22 +148,42 @@ class Facts:
         Copies share their key, so where the join needs a shuffle, that one brings them together as well. Only
         the few rows with enough copies to crowd a task are counted before it.
         """
-        columns, total = self.rows.columns, F.sum(name).alias(name)
-        rows = self.rows.withColumn(name, F.lit(1).cast("long"))
         if dimension is None or dimension.broadcast_side is not None:
-            counted = rows.groupBy(*columns).agg(total)
+            counted = self._count_in_bounded_tasks(name)
             return counted if dimension is None else self.attach(dimension, onto=counted)
 
-        if (crowds := self._hot(tuple(columns))) is not None:
-            marked = _salted(rows, columns, crowds, "_pieces")
-            crowded = marked.where("_salt IS NOT NULL").groupBy(*columns).agg(total)
-            rows = marked.where("_salt IS NULL").drop("_salt").unionByName(crowded)
+        columns = self.rows.columns
+        rows = self._count_crowds(name, self._hot(tuple(columns)))
         if (hot := self._hot(dimension.keys)) is None:
             joined = null_safe_join(rows, dimension.rows, dimension.keys, "left", dimension.never_null)
         else:
-            salt = f"pmod(hash({', '.join(f'`{column}`' for column in columns)}), coalesce(_pieces, 1))"
-            joined = _salted_join(_salted(rows, dimension.keys, hot, salt), dimension, hot, "left")
-        return joined.groupBy(*joined.drop(name).columns).agg(total).drop("_salt")
+            joined = _salted_join(_salted(rows, dimension.keys, hot, _salt_of_copies(columns)), dimension, hot, "left")
+        return _summed(joined, name).drop("_salt")
+
+    def _count_in_bounded_tasks(self, name: str) -> DataFrame:
+        """Most rows have no copy, so a large table is dealt into enough tasks before any of them counts.
+
+        It is dealt by its first column. Rows that share that stay together, and so compress alike at any size.
+        """
+        spark, columns, n_rows = self.rows.sparkSession, self.rows.columns, self.rows.count()
+        if n_rows <= _COUNTED_PER_TASK:
+            return _summed(self._count_crowds(name, None), name)
+        fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        n_tasks, keys = max(fewest, -(-n_rows // _COUNTED_PER_TASK)), columns[:1]
+        if (hot := _find_hot_keys(self.rows, keys, n_tasks)) is None:
+            return _summed(self._count_crowds(name, None).repartition(n_tasks, *keys), name)
+        rows = self._count_crowds(name, _find_hot_keys(self.rows, columns, n_tasks))
+        dealt = _salted(rows, keys, hot, _salt_of_copies(columns)).repartition(n_tasks, *keys, "_salt")
+        return _summed(dealt, name).drop("_salt")
+
+    def _count_crowds(self, name: str, crowds: DataFrame | None) -> DataFrame:
+        """The rows with a count of 1, but each of the ``crowds`` only once, with its number of copies."""
+        rows = self.rows.withColumn(name, F.lit(1).cast("long"))
+        if crowds is None:
+            return rows
+        marked = _salted(rows, self.rows.columns, crowds, "_pieces")
+        crowded, others = (marked.where(test).drop("_salt") for test in ("_salt IS NOT NULL", "_salt IS NULL"))
+        return others.unionByName(_summed(crowded, name))
 
     def _hot(self, keys: tuple[str, ...]) -> DataFrame | None:
         if keys not in self._hot_keys:
@@ -189,13 +210,22 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _summed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*rows.drop(name).columns).agg(F.sum(name).alias(name))
+
+
+def _salt_of_copies(columns: Sequence[str]) -> str:
+    """SQL for a salt that rows share if they agree in all of these columns."""
+    return f"pmod(hash({', '.join(f'`{column}`' for column in columns)}), coalesce(_pieces, 1))"
+
+
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame | None:
     """The hash of every hot key with the number of pieces to cut it into, or None if no key is hot.
 
     The sample only decides where rows are sent; it has no bearing on the result of a join.
     """
     spark = rows.sparkSession
-    pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+    pieces = _PIECES_PER_TASK * (n_tasks or shuffle_partitions(spark))
     sample = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(_SAMPLED_SHARE, seed=0)
     counts = sample.groupBy("_key_hash").count()
     needed = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())

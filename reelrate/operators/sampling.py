@@ -30,6 +30,8 @@ from reelrate.storage.scratch import materialize
 _COPIES_PER_PIECE = 10_000
 _MOST_LISTED_COUNTS = 25_000
 _QUARTILES = (0, 0.25, 0.5, 0.75, 1)
+# Dictionaries of ids overflow in large tables, and the default codec does little for what is then written plainly.
+_DENSE_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def draw_at_random(
@@ -106,7 +108,7 @@ def _numbered_copies(groups: DataFrame, byte: Column) -> DataFrame:
 
     def unfolded(pieces: DataFrame) -> DataFrame:
         numbers = F.expr(f"explode(sequence(_first, least(_copies, _first + {_COPIES_PER_PIECE - 1})))")
-        return materialize(pieces.withColumn("_copy", numbers).withColumn("_byte", byte).drop("_first"))
+        return materialize(pieces.withColumn("_copy", numbers).withColumn("_byte", byte).drop("_first"), _DENSE_FILES)
 
     ticketed = unfolded(groups.withColumn("_first", F.lit(1)))
     crowded = ticketed.where(f"_copies > {_COPIES_PER_PIECE} AND _copy = 1").select(*groups.columns)

@@ -40,12 +40,12 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the written result.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the result, written with these Parquet ``options``.
 
     This cuts the lineage, and the planner knows the true size of what it joins afterwards.
     """
-    return _stored(rows, new_scratch_folder(rows.sparkSession), rows.sparkSession)
+    return _stored(rows, new_scratch_folder(rows.sparkSession), rows.sparkSession, options)
 
 
 class Bucketed(NamedTuple):
@@ -107,8 +107,8 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         yield scratch.store(rows)
 
 
-def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _stored(rows: DataFrame, folder: str, spark: SparkSession, options: Mapping[str, str] | None = None) -> DataFrame:
+    rows.write.mode("append").options(**options or {}).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
