@@ -58,7 +58,8 @@ def cross_validate_stratified(
     """
     distinct = [spec.penalty for spec in penalty_grid(MOVIE_USER, penalties)]
     folds = deal_folds(rated(ratings), "rating", n_folds, seed).selectExpr(*MOVIE_USER, "rating", "fold AS slot")
-    return jackknifed_curve(SlotModels(folds, other_folds(n_folds), distinct).errors(by=["slot"]), "slot", distinct)
+    models = SlotModels(folds, other_folds(n_folds), distinct, errors_only=True)
+    return jackknifed_curve(models.errors(by=["slot"]), "slot", distinct)
 
 
 def jackknifed_curve(errors: DataFrame, group: str, penalties: Sequence[float]) -> DataFrame:

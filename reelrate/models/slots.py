@@ -2,8 +2,9 @@
 
 The rows are divided into slots, such as folds or years, and each slot gets a model trained on some
 of the others. All of these models are fitted in two passes, the first of which totals the movies.
-The ratings lie in packed blocks of users. In the second pass, a task fits the many effects of a few users at
-a time and scores their rows at once, so its memory doesn't grow with the users times the models.
+The ratings lie in packed blocks of users, whose parts share one copy of those totals. In the second pass, a task
+fits the many effects of a few users at a time and scores their rows at once, so its memory doesn't grow with
+the users times the models.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,23 +27,22 @@ from reelrate.operators.blocks import ROWS_PER_BLOCK, UserBlocks, block_size
 from reelrate.operators.lookup import Dimension
 from reelrate.operators.packs import (
     Block,
+    KeySums,
     PackedBlocks,
     Run,
     SharedSums,
     as_arrays,
-    as_matrix,
     groups_of,
     places,
     user_runs,
 )
 from reelrate.operators.sums import many_sums
-from reelrate.sources.tables import IDS
 from reelrate.storage.scratch import Scratch, materialize
 
 # Tasks carry the code that they run, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block has several times as many movies as users, so a slot's movie totals weigh as much as this many effects.
+# A part has several times as many movies as users, so a slot's movie totals weigh as much as this many effects.
 _MOVIE_TOTALS = 12
 
 
@@ -49,29 +50,36 @@ class SlotModels:
     """For each slot ``s`` and penalty, a model trained on the slots ``trains_on[s]``.
 
     ``rows`` needs a non-null ``rating`` and a ``slot`` from 0 to ``len(trains_on) - 1``.
-    ``n_ratings[s]`` and ``means[s]`` describe the training rows of slot ``s``.
+    ``n_ratings[s]`` and ``means[s]`` describe the training rows of slot ``s``. With ``errors_only``, the rows are
+    stored only as packs and in fewer blocks, so ``blocks`` is not for other fits, and there is no :meth:`decomposed`.
     """
 
-    def __init__(self, rows: DataFrame, trains_on: Sequence[Sequence[int]], penalties: Sequence[float]) -> None:
+    def __init__(
+        self, rows: DataFrame, trains_on: Sequence[Sequence[int]], penalties: Sequence[float], errors_only: bool = False
+    ) -> None:
         self.penalties = penalties
-        size = min(ROWS_PER_BLOCK, block_size(len(trains_on) * _MOVIE_TOTALS))
-        self.blocks = UserBlocks.of(rows, Scratch(rows.sparkSession), size)
-        self._movies = self._total_movies(trains_on)
-        slots = range(len(trains_on))
-        counts = ", ".join(f"coalesce(sum(_counts[{slot}]), 0)" for slot in slots)
-        means = ", ".join(f"try_divide(sum(_stars[{slot}]), sum(_counts[{slot}]))" for slot in slots)
-        self.n_ratings, self.means = self._movies.rows.selectExpr(f"array({counts})", f"array({means})").first()
+        self._errors_only = errors_only
+        slots, scratch = range(len(trains_on)), Scratch(rows.sparkSession)
+        n_rows, self.n_ratings, self.means = _training_totals(rows, trains_on)
+        size = min(ROWS_PER_BLOCK, block_size(len(slots) * _MOVIE_TOTALS))
+        if errors_only:
+            self.blocks = UserBlocks.in_parts(rows, scratch, n_rows, size)
+        else:
+            self.blocks = UserBlocks.of(rows, scratch, size)
         self._packed = PackedBlocks(self.blocks, self.blocks.rows.where("movie_id IS NOT NULL"))
+        movies = self._packed.add_up("movie_id", 2 * len(slots), partial(_sums_by_slot, len(slots)))
         trains = np.array([[slot in own for slot in slots] for own in trains_on])
-        self._grid = _Grid(trains, np.array([mean or 0.0 for mean in self.means]), list(map(float, penalties)))
-        self._shared = self._packed.shared_sums(self._grid.user_sums, movies=self._movies)
+        self._grid = _Grid(trains, np.array([mean or 0.0 for mean in self.means]), list(map(float, penalties)), movies)
+        self._shared = self._packed.shared_sums(self._grid.user_sums)
 
     def decomposed(self, penalty: float, catalogue: Dimension | None = None) -> DataFrame:
         """The rows with the ``mean``, effects and training counts of their own slot's model; null if unseen.
 
         They also get the columns of their movie in the ``catalogue``, without leaving their blocks for it.
         """
-        tables, fields = {"movies": self._movies}, self.blocks.rows.drop("_block").schema.fields
+        if self._errors_only:
+            raise ValueError("these models were fitted for their errors only")
+        tables, fields = {}, self.blocks.rows.drop("_block").schema.fields
         if catalogue is not None:
             tables["catalogue"], fields = catalogue, fields + catalogue.rows.drop("movie_id").schema.fields
         terms = "movie_effect DOUBLE, movie_ratings BIGINT, user_effect DOUBLE, user_ratings BIGINT"
@@ -83,7 +91,7 @@ class SlotModels:
         """``(*by, penalty, n_rows, n_scored, rmse)``; a row is scored if its model knows its movie and user."""
         fields = self.blocks.rows.select(*by, F.lit(0).cast("long").alias("n_rows")).schema.toNullable()
         schema = f"{fields.toDDL()}, n_scored BIGINT, squared ARRAY<DOUBLE>"
-        parts = self._packed.map(partial(self._grid.errors, self._shared, list(by)), schema, movies=self._movies)
+        parts = self._packed.map(partial(self._grid.errors, self._shared, list(by)), schema)
         counts = {name: f"sum({name})" for name in ("n_rows", "n_scored")}
         squares = [("squared[", position, "]") for position in range(len(self.penalties))]
         errors = (
@@ -94,21 +102,6 @@ class SlotModels:
         )
         return materialize(errors)
 
-    def _total_movies(self, trains_on: Sequence[Sequence[int]]) -> Dimension:
-        def per_model(column: str, nothing: str) -> str:
-            sums = (" + ".join([nothing, *(f"{column}[{slot}]" for slot in slots)]) for slots in trains_on)
-            return f"array({', '.join(sums)}) AS {column}"
-
-        slots = range(len(trains_on))
-        counts = ", ".join(f"count_if(slot = {slot})" for slot in slots)
-        stars = ", ".join(f"sum(if(slot = {slot}, rating, 0))" for slot in slots)
-        totals = (
-            self.blocks.rows.groupBy("movie_id")
-            .agg(F.expr(f"array({counts}) AS _counts"), F.expr(f"array({stars}) AS _stars"))
-            .selectExpr("movie_id", per_model("_counts", "0L"), per_model("_stars", "0D"))
-        )
-        return Dimension.stored(totals, "movie_id", never_null=IDS)
-
 
 class _Grid(NamedTuple):
     """What a task does with a block. ``trains[model, slot]`` says whether a slot's rows train a model."""
@@ -116,10 +109,12 @@ class _Grid(NamedTuple):
     trains: np.ndarray
     means: np.ndarray
     penalties: list[float]
+    movies: KeySums
 
     def user_sums(self, block: Block) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Per model and user, the training count and then what each penalty's movie effects leave in total."""
-        return ((run.ids, sums) for run, _, _, sums in self._runs(block, block.table("rows")))
+        for part in block.parts:
+            yield from ((run.ids, sums) for run, _, _, sums in self._runs(block, block.table("rows", part)))
 
     def terms(self, shared: SharedSums, position: int, has_catalogue: bool, block: Block) -> Iterator[pa.Table]:
         """The rows with their effects and counts under one of the penalties."""
@@ -140,8 +135,10 @@ class _Grid(NamedTuple):
             yield pa.table(columns)
 
     def errors(self, shared: SharedSums, by: list[str], block: Block) -> Iterator[pa.Table]:
-        """Per group of ``by``, the numbers of rows and of scored rows, and the squared error under each penalty."""
-        rows = block.table("rows")
+        """Per part and group of ``by``, the numbers of rows and of scored rows, and each penalty's squared error."""
+        return (self._errors(shared, by, block, block.table("rows", part)) for part in block.parts)
+
+    def _errors(self, shared: SharedSums, by: list[str], block: Block, rows: pa.Table) -> pa.Table:
         keys, members = groups_of(rows, by)
         n_rows = np.bincount(members)
         n_scored, squared = np.zeros_like(n_rows), np.zeros((len(self.penalties), len(n_rows)))
@@ -157,14 +154,13 @@ class _Grid(NamedTuple):
             for total, penalty, user_totals in zip(squared, self.penalties, users[1:], strict=True):
                 left = centred - totals / (counts + penalty) - user_totals.take(owners) / (supports + penalty)
                 total += np.bincount(groups, left * left, len(n_rows))
-        yield pa.table(keys | {"n_rows": n_rows, "n_scored": n_scored, "squared": as_arrays(squared.T)})
+        return pa.table(keys | {"n_rows": n_rows, "n_scored": n_scored, "squared": as_arrays(squared.T)})
 
     def _runs(self, block: Block, rows: pa.Table) -> Iterator[tuple[Run, np.ndarray, np.ndarray, np.ndarray]]:
         """Runs of users, the count and centred total of each row's movie in its own model, and the users' sums."""
-        movies = block.table("movies").combine_chunks()
-        all_counts, all_stars = (as_matrix(movies[name], len(self.means)) for name in ("_counts", "_stars"))
-        for run in user_runs(rows.append_column("_movie", pa.array(places(rows["movie_id"], movies["movie_id"])))):
-            counts, stars = (np.array(own[run.column("_movie")].T, float, order="C") for own in (all_counts, all_stars))
+        movies, members = self._movies(block, rows)
+        for run in user_runs(rows.append_column("_movie", pa.array(members))):
+            counts, stars = np.split(np.ascontiguousarray(movies[run.column("_movie")].T), 2)
             totals = stars - counts * self.means[:, None]
             trains = self.trains[:, run.column("slot")] & run.rows["user_id"].is_valid().to_numpy()
             sums = np.empty((len(self.means), 1 + len(self.penalties), len(run.ids)))
@@ -177,6 +173,31 @@ class _Grid(NamedTuple):
             own = run.column("slot"), np.arange(len(run.rows))
             yield run, counts[own], totals[own], sums
 
+    def _movies(self, block: Block, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """For each movie of the rows, its count in every model and then its stars; and each row's place among them."""
+        by_slot, members = self.movies.look_up(block, rows)
+        by_model = np.empty(by_slot.shape[::-1])
+        for column, (sums, slots) in enumerate(product(np.split(by_slot, 2), self.trains)):
+            by_model[:, column] = sums.sum(axis=0, where=slots[:, None])
+        return by_model, members
+
+
+def _training_totals(rows: DataFrame, trains_on: Sequence[Sequence[int]]) -> Row:
+    """The number of all rows, each model's number of training rows, and their means."""
+    by_slot = rows.groupBy("slot").agg(F.count("*").alias("n"), F.expr("sum(double(rating)) AS stars"))
+    counts, stars = (
+        [F.zeroifnull(F.sum(F.when(F.col("slot").isin(list(own)), F.col(name)))) for own in trains_on]
+        for name in ("n", "stars")
+    )
+    return by_slot.agg(F.zeroifnull(F.sum("n")), F.array(*counts), F.array(*map(F.try_divide, stars, counts))).first()
+
+
+def _sums_by_slot(n_slots: int, rows: pa.Table, movies: np.ndarray, n_movies: int) -> np.ndarray:
+    """A line for the movies' counts in each slot, and then one for their stars in each."""
+    cells = rows["slot"].to_numpy().astype(np.intp) * n_movies + movies
+    sums = [np.bincount(cells, weights, n_slots * n_movies) for weights in (None, rows["rating"].to_numpy())]
+    return np.array(sums, float).reshape(2 * n_slots, n_movies)
+
 
 def other_folds(n_folds: int) -> list[list[int]]:
     """The ``trains_on`` of cross-validation: every fold is scored by a model of all the others."""

@@ -49,7 +49,7 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5, penalties: Sequence[flo
     fold = F.expr(f"int(pmod(pmod(user_id, {n_folds}) + pmod(movie_id, {n_folds}), {n_folds}))")
     distinct = [spec.penalty for spec in penalty_grid(MOVIE_USER, penalties)]
     rows = rated(ratings).select(*MOVIE_USER, "rating", fold.alias("slot"))
-    models = SlotModels(rows, other_folds(n_folds), distinct)
+    models = SlotModels(rows, other_folds(n_folds), distinct, errors_only=True)
     return mark_best(models.errors().drop("n_rows"))
 
 
@@ -60,7 +60,8 @@ def backtest(ratings: DataFrame, first_year: int, last_year: int, penalty: float
     slots = range(last_year - origin + 1)
     year = rating_year()
     rows = rated(ratings).where(year <= last_year).withColumn("slot", F.greatest(year - origin, F.lit(0)))
-    models = SlotModels(rows.select(*MOVIE_USER, "rating", "slot"), [range(slot) for slot in slots], [penalty])
+    earlier = [range(slot) for slot in slots]
+    models = SlotModels(rows.select(*MOVIE_USER, "rating", "slot"), earlier, [penalty], errors_only=True)
     years = small_table(
         ratings.sparkSession, [(slot, models.n_ratings[slot]) for slot in slots[1:]], "slot INT, n_train BIGINT"
     )

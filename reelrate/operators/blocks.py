@@ -28,7 +28,8 @@ ROWS_PER_BLOCK = 2_000_000
 _VALUES_PER_ID = 128  # that a task can hold for a block of that size
 _ROWS_PER_FILE = 4_000_000
 _SUMMED_PER_FILE = 1_000_000  # rows, all of which a task holds in a hash table
-_SAMPLED_PER_BLOCK = 400  # rows, when looking for accounts that would fill half a block
+_SAMPLED_PER_BLOCK = 400  # rows, when looking for accounts that would fill half a block, or half a part
+_PARTS_PER_BLOCK = 8  # all of them packed take about as much memory as one that is unpacked
 
 # Lets Spark join two tables that are partitioned alike by only one of the join's keys.
 _IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
@@ -69,6 +70,18 @@ class _Layout:
     shared_users: list[int]
     user_type: DataType
 
+    @classmethod
+    def of(cls, rows: DataFrame, n_rows: int, n_blocks: int, parts_per_block: int = 1) -> _Layout:
+        candidates = rows.sparkSession.range(64 * n_blocks, numPartitions=1).selectExpr("int(id) AS label")
+        labels = candidates.groupBy(F.pmod(F.hash("label"), F.lit(n_blocks))).agg(F.min("label")).collect()
+        layout = cls(sorted(label for _, label in labels), [], rows.schema["user_id"].dataType)
+        # The sample only decides where rows are kept; it has no bearing on any result.
+        share = min(1.0, _SAMPLED_PER_BLOCK * n_blocks * parts_per_block / max(n_rows, 1))
+        counts = rows.select("user_id").sample(share, seed=0).groupBy(layout.position()).count()
+        crowding = counts.where(F.col("count") > _SAMPLED_PER_BLOCK / 2).collect()
+        layout.shared_users.extend(sorted(position for position, _ in crowding))
+        return layout
+
     def position(self) -> Column:
         return F.shiftright(F.xxhash64(F.col("user_id").try_cast(self.user_type)), 1)
 
@@ -80,10 +93,19 @@ class _Layout:
 
 
 class UserBlocks:
-    """Stored ``rows`` with a ``user_id``, and the column ``_block``, which whatever is derived from them must keep."""
+    """Stored ``rows`` with a ``user_id``, and the column ``_block``, which whatever is derived from them must keep.
+
+    Rows ``in_parts`` also have a ``_part`` of whole users. They are not stored: they are to be read once, and packed.
+    """
 
     def __init__(
-        self, rows: DataFrame, scratch: Scratch, layout: _Layout, files_per_block: int = 1, summed: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        scratch: Scratch,
+        layout: _Layout,
+        files_per_block: int = 1,
+        summed: Sequence[str] = (),
+        in_parts: bool = False,
     ) -> None:
         self._scratch = scratch
         self._layout = layout
@@ -96,12 +118,13 @@ class UserBlocks:
         # A shared account is spread by its ids and times, and copies by their partition; a retried task repeats both.
         exact = [name for name, kind in rows.dtypes if kind == "bigint"]
         salt = F.hash(F.lit(0), *exact).cast("long") + (0 if summed else F.spark_partition_id())
-        n_files = len(layout.labels) * files_per_block
+        self.n_files = n_files = len(layout.labels) * files_per_block
         file = F.pmod(layout.position() + F.when(layout.is_shared(), salt).otherwise(0), F.lit(n_files))
         dealt = rows.withColumn("_file", file.cast("int")).repartitionById(n_files, "_file")
         if summed:
             dealt = dealt.groupBy("_file", *keys).agg(*sums)
-        self.rows = self.store(dealt.select(*rows.columns, layout.label(F.col("_file")).alias("_block")))
+        placed = dealt.select(*rows.columns, layout.label(F.col("_file")).alias("_block"), "_file")
+        self.rows = placed.withColumnRenamed("_file", "_part") if in_parts else self.store(placed.drop("_file"))
 
     @classmethod
     def of(
@@ -111,19 +134,23 @@ class UserBlocks:
 
         If columns are to be ``summed``, rows that agree in all the others become one.
         """
-        spark, n_rows = rows.sparkSession, rows.count()
-        n_blocks = max(spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_block))
-        candidates = spark.range(64 * n_blocks, numPartitions=1).selectExpr("int(id) AS label")
-        labels = candidates.groupBy(F.pmod(F.hash("label"), F.lit(n_blocks))).agg(F.min("label")).collect()
-        layout = _Layout(sorted(label for _, label in labels), [], rows.schema["user_id"].dataType)
-        # The sample only decides where rows are kept; it has no bearing on any result.
-        share = min(1.0, _SAMPLED_PER_BLOCK * n_blocks / max(n_rows, 1))
-        counts = rows.select("user_id").sample(share, seed=0).groupBy(layout.position()).count()
-        crowding = counts.where(F.col("count") > _SAMPLED_PER_BLOCK / 2).collect()
-        layout.shared_users.extend(sorted(position for position, _ in crowding))
+        n_rows = rows.count()
+        n_blocks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows // rows_per_block))
+        layout = _Layout.of(rows, n_rows, n_blocks)
         rows_per_file = _SUMMED_PER_FILE if summed else _ROWS_PER_FILE
         return cls(rows, scratch, layout, n_rows // n_blocks // rows_per_file + 1, summed)
 
+    @classmethod
+    def in_parts(cls, rows: DataFrame, scratch: Scratch, n_rows: int, rows_per_part: int) -> UserBlocks:
+        """Deal the ``n_rows`` rows into blocks of several parts of at most about that size.
+
+        The parts of a block share one copy of what is sent to it, so more rows make more parts before more blocks.
+        """
+        n_parts, n_cores = max(1, -(-n_rows // rows_per_part)), rows.sparkSession.sparkContext.defaultParallelism
+        n_blocks = n_cores * -(-n_parts // (n_cores * _PARTS_PER_BLOCK))
+        parts_per_block = -(-n_parts // n_blocks)
+        return cls(rows, scratch, _Layout.of(rows, n_rows, n_blocks, parts_per_block), parts_per_block, in_parts=True)
+
     @property
     def shares_users(self) -> bool:
         """Whether any account is shared out among the blocks."""

@@ -10,12 +10,15 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +46,10 @@ NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 _BYTES_AT_ONCE = 32 << 20  # that a task gathers before it deals them into packs
 _ROWS_PER_RUN = 1 << 15  # to stay within the processor's cache
 _ADDRESS = ("_block", "_to", "_part", "_shared")
+_ADDRESSED_PACKS = "_block INT, _part INT, pack BINARY"
+
+# From rows, each one's place among their distinct keys, and the number of those: sums with a column for each key.
+type Summarize = Callable[[pa.Table, np.ndarray, int], np.ndarray]
 
 
 def to_pack(table: pa.Table) -> bytes:
@@ -161,7 +168,8 @@ class Block:
         self._schemas = schemas
         self._packs = defaultdict(list)
         for batch in filter(len, batches):
-            self.is_first = batch["_block"][0].as_py() == 0
+            self.label = batch["_block"][0].as_py()
+            self.is_first = self.label == 0
             for name, part, pack in zip(batch["name"].tolist(), batch["_part"].tolist(), batch["pack"], strict=True):
                 self._packs[name, part].append(pack)
         self.parts = sorted(part for name, part in self._packs if name == "rows")
@@ -170,6 +178,75 @@ class Block:
         """One part of the block's own "rows", or of a table that was sent to it."""
         return pa.concat_tables([*map(from_pack, self._packs[name, part])] or [self._schemas[name].empty_table()])
 
+    def packs(self, name: str, part: int) -> list[pa.BinaryScalar]:
+        """One part of a table, still packed."""
+        return self._packs[name, part]
+
+
+class KeySums(NamedTuple):
+    """For each value of a non-null ``key``, ``width`` sums over all blocks.
+
+    The keys are hashed to shards. A block sends each shard one pack with its own sums, and gets one back with
+    the totals of the same keys. No task sees more keys than a part has rows, and no hash table of Spark holds any.
+    """
+
+    key: str
+    width: int
+    n_shards: int
+
+    @property
+    def name(self) -> str:
+        """The table of a block that has its totals, with a part for each shard."""
+        return f"sums by {self.key}"
+
+    def own_sums(self, summarize: Summarize, block: Block) -> Iterator[pa.Table]:
+        """The block's pack for each shard."""
+        waiting = defaultdict(list)
+        for part in block.parts:
+            rows = block.table("rows", part)
+            keys, members, shards = self._sharded(rows)
+            sums = summarize(rows, members, len(keys))
+            for shard, own in shards:
+                columns = {"key": keys.take(own)} | {str(line): values for line, values in enumerate(sums[:, own])}
+                waiting[shard].append(pa.scalar(to_pack(pa.table(columns))))
+        for shard, packs in waiting.items():
+            pack = _to_dense_pack(self._added(map(from_pack, packs)).sort_by("key"))
+            yield pa.table({"_block": [block.label], "_part": [shard], "pack": [pack]})
+
+    def totals(self, shard: pa.Table) -> pa.Table:
+        """The packs that a shard was sent, each with the totals in place of its block's sums."""
+        shard = shard.sort_by("_block")
+        sent = list(map(_from_dense_pack, shard["pack"]))
+        totals = self._added(sent)
+        found = places(pa.concat_tables(sent)["key"], totals["key"])
+        bounds = pairwise(np.cumsum([0, *map(len, sent)]))
+        packs = [_to_dense_pack(totals.take(found[first:last])) for first, last in bounds]
+        return shard.drop_columns("pack").append_column("pack", pa.array(packs))
+
+    def look_up(self, block: Block, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The totals, with a column for each distinct key of some ``rows`` of the block, and each row's column."""
+        keys, members, shards = self._sharded(rows)
+        sums = np.empty((self.width, len(keys)))
+        for shard, own in shards:
+            (totals,) = map(_from_dense_pack, block.packs(self.name, shard))
+            found = places(keys.take(own), totals["key"])
+            sums[:, own] = [line.to_numpy()[found] for line in totals.columns[1:]]
+        return sums, members
+
+    def _sharded(self, rows: pa.Table) -> tuple[pa.Array, np.ndarray, list[tuple[int, np.ndarray]]]:
+        """The distinct keys, each row's place among them, and the places of each shard's keys."""
+        encoded = rows[self.key].combine_chunks().dictionary_encode()
+        shards = pd.util.hash_array(encoded.dictionary.to_numpy(zero_copy_only=False)) % np.uint64(self.n_shards)
+        order = np.argsort(shards)
+        met, firsts = np.unique(shards[order], return_index=True)
+        owns = (order[first:last] for first, last in pairwise([*firsts, len(order)]))
+        return encoded.dictionary, encoded.indices.to_numpy(), list(zip(met.tolist(), owns, strict=True))
+
+    def _added(self, tables: Iterable[pa.Table]) -> pa.Table:
+        lines = list(map(str, range(self.width)))
+        sums = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([(line, "sum") for line in lines])
+        return pa.table({"key": sums["key"]} | {line: sums[f"{line}_sum"] for line in lines}).combine_chunks()
+
 
 class PackedBlocks:
     """The rows of ``blocks``, or ``rows`` that derive from them, stored as packs beside the ``tables`` they need.
@@ -193,6 +270,15 @@ class PackedBlocks:
         """The rows that ``function`` makes of each block."""
         return self._map(self._packs, function, schema, self._addressed(tables))
 
+    def add_up(self, key: str, width: int, summarize: Summarize) -> KeySums:
+        """Total what ``summarize`` makes of every part by ``key``, and store with each block the totals of its keys."""
+        sums = KeySums(key, width, self._blocks.n_files)
+        sent = self.map(partial(sums.own_sums, summarize), _ADDRESSED_PACKS).repartitionById(sums.n_shards, "_part")
+        totals = sent.groupBy("_part").applyInArrow(lambda shard: sums.totals(shard), _ADDRESSED_PACKS)
+        named = self._blocks.deliver(totals).withColumns({"_shared": F.lit(False), "name": F.lit(sums.name)})
+        self._packs = self._packs.unionByName(self._blocks.store(named, PACK_FILES | {"compression": "none"}))
+        return sums
+
     def shared_sums(
         self, function: Callable[[Block], Iterable[tuple[pa.Array, np.ndarray]]], /, **tables: Dimension
     ) -> SharedSums:
@@ -246,6 +332,19 @@ class PackedBlocks:
         return self._beside(packs, sent).groupBy("_block").applyInArrow(apply, schema)
 
 
+def _to_dense_pack(sums: pa.Table) -> bytes:
+    """An ascending ``key`` and its sums as Parquet, whose encodings make them far smaller than :func:`to_pack` does."""
+    encodings = dict.fromkeys(sums.column_names, "BYTE_STREAM_SPLIT")
+    encodings["key"] = "DELTA_BINARY_PACKED" if pa.types.is_integer(sums["key"].type) else "PLAIN"
+    sink, bare = pa.BufferOutputStream(), dict.fromkeys(("use_dictionary", "write_statistics", "store_schema"), False)
+    pq.write_table(sums, sink, compression="zstd", column_encoding=encodings, **bare)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_dense_pack(pack: pa.BinaryScalar) -> pa.Table:
+    return pq.ParquetFile(pack.as_buffer()).read(use_threads=False)
+
+
 def _schemas(tables: Mapping[str, DataFrame]) -> dict[str, pa.Schema]:
     return {name: to_arrow_schema(rows.drop(*_ADDRESS).schema) for name, rows in tables.items()}
 

@@ -19,6 +19,7 @@ class Work:
     bytes_read: int = 0
     rows_read: int = 0
     bytes_shuffled: int = 0
+    bytes_written: int = 0
     shuffled: Counter = field(default_factory=Counter)
     received: defaultdict = field(default_factory=lambda: defaultdict(list))
     plans: list[dict] = field(default_factory=list)
@@ -51,6 +52,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
             work.bytes_read += metrics["Input Metrics"]["Bytes Read"]
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
             work.shuffled[event["Stage ID"]] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.received[event["Stage ID"]].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
     work.plans.extend(final_plans.values())
